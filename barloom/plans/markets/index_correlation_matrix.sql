@@ -1,0 +1,4 @@
+SELECT index_code, code, n, r, r_squared, slope, intercept,
+    printf('y = %.2f * x + %.2f', slope, intercept) AS caption
+FROM ${level_regressions}
+WHERE source = 'index' AND index_code <> code

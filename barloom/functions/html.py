@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*+>|\z))"
+_HIDDEN = r"(?is)<(?=[!s][-ct])(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*+>|\z))"
 
 # Control characters that mark the start of a row and of a cell while the tags are stripped.
 _ROW, _CELL = "\x01", "\x02"
@@ -63,7 +63,8 @@ def link_in_cell(html: Column, cell_class: str) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """The text with numeric character references and the known named ones resolved."""
-    return F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
+    pieces = F.regexp_extract_all(text, F.lit("&[^&]*+|[^&]++"), 0)
+    return F.array_join(F.transform(pieces, _decode_leading_entity), "")
 
 
 def _decode_leading_entity(piece: Column) -> Column:

@@ -58,4 +58,4 @@ def percent_change(new: ColumnOrName, old: ColumnOrName) -> Column:
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """``value`` held within the limits; null stays null."""
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)))

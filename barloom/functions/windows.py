@@ -4,7 +4,8 @@ All of them share one partitioning and one ordering, so any number of them costs
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,23 +13,28 @@ from pyspark.sql import types as T
 
 from barloom.functions.numeric import ColumnOrName
 
+Keys = tuple[str, ...]
+
 TICKER = ("code",)
 
 # Up to this many bars, Spark's own sliding frame is faster than any way around it.
 _SHORT_FRAME = 32
 
 
-def in_date_order(keys: Sequence[str] = TICKER) -> WindowSpec:
+@cache
+def in_date_order(keys: Keys = TICKER) -> WindowSpec:
     """Each series from its oldest row to its newest."""
     return Window.partitionBy(*keys).orderBy("date")
 
 
-def so_far(keys: Sequence[str] = TICKER) -> WindowSpec:
+@cache
+def so_far(keys: Keys = TICKER) -> WindowSpec:
     """The current row and all before it."""
     return in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def whole_series(keys: Sequence[str] = TICKER) -> WindowSpec:
+@cache
+def whole_series(keys: Keys = TICKER) -> WindowSpec:
     """Every row of the series."""
     return in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -40,16 +46,6 @@ def last_bars(period: int) -> WindowSpec:
     return in_date_order().rowsBetween(1 - period, Window.currentRow)
 
 
-def last_months(months: int) -> WindowSpec:
-    """The rows after the same day ``months`` calendar months earlier, through the current one.
-
-    On an axis where every month is 31 days long, that is a range of fixed width. The days that a
-    short month lacks hold no rows, which gives the usual clamping to the month's end.
-    """
-    day = (F.year("date") * 12 + F.month("date")) * 31 + F.dayofmonth("date")
-    return Window.partitionBy(*TICKER).orderBy(day).rangeBetween(1 - 31 * months, 0)
-
-
 def bar_number() -> Column:
     """The row's position in its series, from 1 at the oldest."""
     return F.row_number().over(in_date_order())
@@ -60,33 +56,33 @@ def bars_after() -> Column:
     return F.count("*").over(whole_series()) - bar_number()
 
 
-def previous(value: ColumnOrName, bars: int = 1, keys: Sequence[str] = TICKER) -> Column:
+def previous(value: ColumnOrName, bars: int = 1, keys: Keys = TICKER) -> Column:
     """The value ``bars`` rows earlier."""
     return F.lag(value, bars).over(in_date_order(keys))
 
 
-def following(value: ColumnOrName, bars: int = 1, keys: Sequence[str] = TICKER) -> Column:
+def following(value: ColumnOrName, bars: int = 1, keys: Keys = TICKER) -> Column:
     """The value ``bars`` rows later."""
     return F.lead(value, bars).over(in_date_order(keys))
 
 
-def running_sum(value: ColumnOrName, keys: Sequence[str] = TICKER) -> Column:
+def running_sum(value: ColumnOrName, keys: Keys = TICKER) -> Column:
     """The sum of the non-null values so far."""
     return F.sum(value).over(so_far(keys))
 
 
-def fill_forward(value: ColumnOrName, keys: Sequence[str] = TICKER) -> Column:
+def fill_forward(value: ColumnOrName, keys: Keys = TICKER) -> Column:
     """The value, or else the latest non-null one before it."""
     return F.last(value, ignorenulls=True).over(so_far(keys))
 
 
-def last_before(value: ColumnOrName, keys: Sequence[str] = TICKER) -> Column:
+def last_before(value: ColumnOrName, keys: Keys = TICKER) -> Column:
     """The latest non-null value among the earlier rows."""
     earlier = in_date_order(keys).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(earlier)
 
 
-def fill_backward(value: ColumnOrName, keys: Sequence[str] = TICKER) -> Column:
+def fill_backward(value: ColumnOrName, keys: Keys = TICKER) -> Column:
     """The value, or else the next non-null one.
 
     The series is walked newest first, because a frame that is open at its end is quadratic.
@@ -120,6 +116,21 @@ def rolling_mean(rows: DataFrame, column: str, period: int) -> Column:
     return rolling_sum(rows, column, period).cast("double") / period
 
 
+def sum_over_months(value: Column, months: int) -> Column:
+    """The sum of an exact value after the same day ``months`` months earlier, through this row.
+
+    On an axis where every month is 31 days long, that day lies a fixed distance back. The days that
+    a short month lacks hold no rows, which gives the usual clamping to the month's end.
+    """
+    day = (F.year("date") * 12 + F.month("date")) * 31 + F.dayofmonth("date")
+    axis = Window.partitionBy(*TICKER).orderBy(day)
+    through_today, expired = (
+        F.sum(value).over(axis.rangeBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, -31 * months)
+    )
+    return through_today - F.zeroifnull(expired)
+
+
 def rolling_max(value: ColumnOrName, period: int) -> Column:
     """The highest of the last ``period`` values, or of all so far if there are fewer."""
     return _rolling_extreme(value, period, F.max, F.greatest)

@@ -51,9 +51,16 @@ SCREENS = TableSpec(
 
 def write_report(store: Store, landed: Tables, base_date: dt.date) -> DataFrame:
     """Replace the current report with that of ``base_date``, and return it as stored."""
-    stored = (table.read() for table in (store.prices, store.flows, store.companies))
+    earliest = base_date - dt.timedelta(days=31 * flows.LOOKBACK_MONTHS)
+    report = flows.correlation_report(
+        store.prices.read_between(earliest, base_date),
+        store.flows.read_between(earliest, base_date),
+        store.companies.read(),
+        landed["market_caps"],
+        base_date,
+    )
     table = store.table(REPORT)
-    table.replace(flows.correlation_report(*stored, landed["market_caps"], base_date))
+    table.replace(report)
     return table.read()
 
 
@@ -97,4 +104,4 @@ def _file_picks(store: Store, picks: DataFrame, base_date: dt.date) -> DataFrame
     """Replace the picks of one date, even with none, and keep those of other dates."""
     table = store.table(SCREENS)
     table.replace_between(picks.withColumn("base_date", F.lit(base_date)), base_date, base_date)
-    return table.read_between(base_date, base_date).drop("base_date")
+    return table.read_dates([base_date]).drop("base_date")

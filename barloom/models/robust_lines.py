@@ -9,6 +9,7 @@ from barloom.functions.numeric import all_present
 from barloom.operators.returns import daily_returns
 
 _RELATIVE_TOLERANCE = 1e-12
+_LEAST_DAMPING = 1e-6
 
 
 def fit_robust_lines(
@@ -67,7 +68,7 @@ def huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, f
         step = np.linalg.lstsq(curvature, downhill)[0]
         trial = loss_of(line + step)
         if trial < loss:
-            line, loss, damping = line + step, trial, damping / 8
+            line, loss, damping = line + step, trial, max(damping / 8, _LEAST_DAMPING)
         elif damping < 1:
             damping = min(damping * 4, 1.0)
         else:

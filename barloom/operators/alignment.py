@@ -20,10 +20,10 @@ from barloom.functions.windows import (
     so_far,
     whole_series,
 )
-from barloom.operators.skew import BROADCAST_ROWS
+from barloom.operators.skew import broadcast_if_small
 from barloom.schemas import BAR_KEY
 
-_PAIR = ["index_code", "code"]
+_PAIR = ("index_code", "code")
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class IndexCalendar:
     last_day: int
 
     @classmethod
-    def of(cls, indices: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> "IndexCalendar":
+    def of(cls, indices: DataFrame) -> "IndexCalendar":
         """The calendar of series of closes. It is broadcast only if its row count allows."""
         day = F.unix_date("date")
         count, first, last = indices.agg(F.count_distinct("code"), F.min(day), F.max(day)).first()
@@ -71,8 +71,8 @@ class IndexCalendar:
             }
         )
         days = described.drop("date", "close").withColumnRenamed("code", "index_code")
-        is_small = count * (last_day - first_day + 1) <= broadcast_rows
-        return cls(F.broadcast(days) if is_small else days, first_day, last_day)
+        size = count * (last_day - first_day + 1)
+        return cls(broadcast_if_small(days, size), first_day, last_day)
 
     def day_of(self, date: ColumnOrName) -> Column:
         """The calendar's ``day`` that speaks for a date; its ends stand for all dates beyond."""

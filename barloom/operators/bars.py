@@ -33,15 +33,15 @@ def finite_series(landed: DataFrame, column: str = "close") -> DataFrame:
 
 
 def join_series(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Inner join of two series tables on code and date, partitioned by code for later windows.
+    """Left join of two series tables on code and date, partitioned by code for later windows.
 
     A plain join would shuffle by code and date, and the windows by code once more. Stacking the
     two tables and merging the rows of each day needs only the second shuffle.
     """
-    stacked = left.unionByName(right, allowMissingColumns=True).repartition("code")
+    marked = left.withColumn("_in_left", F.lit(True))
+    stacked = marked.unionByName(right, allowMissingColumns=True).repartition("code")
     values = [F.max(name).alias(name) for name in stacked.columns if name not in BAR_KEY]
-    days = stacked.groupBy(*BAR_KEY).agg(*values, F.count("*").alias("_sides"))
-    return days.where(F.col("_sides") == 2).drop("_sides")
+    return stacked.groupBy(*BAR_KEY).agg(*values).where("_in_left").drop("_in_left")
 
 
 def ticker_history(prices: DataFrame, code: str) -> DataFrame:

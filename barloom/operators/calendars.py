@@ -26,12 +26,20 @@ def trailing_months(rows: DataFrame, base_date: dt.date, months: int) -> DataFra
     return rows.where((date > F.add_months(F.lit(base_date), -months)) & (date <= base_date))
 
 
+def distinct_dates(rows: DataFrame, column: str = "date") -> list[dt.date]:
+    """The dates that occur, in order: at most one per calendar day, however large the table is."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+
 def numbered_dates(rows: DataFrame) -> DataFrame:
-    """The distinct dates of ``rows``, each with its ``day_no`` from 0 and the ``next_date``.
+    """The distinct dates of ``rows``, with ``day_no`` from 0, ``next_date`` and ``last_date``.
 
-    There is at most one row per calendar day however large the table is, so it is broadcast.
+    There is at most one row per calendar day however large the table is, so it may be broadcast.
     """
     dates = rows.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
-    numbered = dates.select("dates", F.posexplode("dates").alias("day_no", "date"))
-    next_date = F.get("dates", F.col("day_no") + 1)
-    return F.broadcast(numbered.select("date", "day_no", next_date.alias("next_date")))
+    return dates.select("dates", F.posexplode("dates").alias("day_no", "date")).select(
+        "date",
+        "day_no",
+        F.get("dates", F.col("day_no") + 1).alias("next_date"),
+        F.element_at("dates", -1).alias("last_date"),
+    )

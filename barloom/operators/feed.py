@@ -14,36 +14,38 @@ from barloom.schemas import BAR_KEY, OHLCV, PERCENT
 EXCHANGE = "exchange"
 PORTAL = "portal"
 
+_DELIVERY = ("feed_id", *BAR_KEY, *OHLCV, "chg")
+
 
 def from_provider(feed: DataFrame, provider: str) -> DataFrame:
     """The deliveries of one provider."""
     return feed.where(F.col("provider") == provider)
 
 
-def _stored_change() -> Column:
-    """``chg`` in the stored type; null if it is not finite or too large."""
-    return F.col("chg").try_cast(PERCENT)
+def _change_fits(percent_per_unit: int = 1) -> Column:
+    """Whether ``chg`` is finite and, in percent, small enough for the stored type."""
+    return F.abs("chg") < 10.0 ** (PERCENT.precision - PERCENT.scale) / percent_per_unit
 
 
 def exchange_deliveries(feed: DataFrame) -> DataFrame:
-    """The exchange's complete deliveries, in the stored types. Its change is in percent."""
-    rows = from_provider(feed, EXCHANGE).withColumn("chg", _stored_change())
-    complete = rows.where(all_present(*BAR_KEY, *OHLCV, "traded_value", "chg"))
-    return complete.select("feed_id", *BAR_KEY, *OHLCV, "chg")
+    """The exchange's complete deliveries. Its change is in percent; the price table rounds it."""
+    complete = all_present(*BAR_KEY, *OHLCV, "traded_value") & _change_fits()
+    return from_provider(feed, EXCHANGE).where(complete).select(*_DELIVERY)
+
+
+def portal_deliveries(feed: DataFrame) -> DataFrame:
+    """The portal's complete deliveries. Its change is a fraction."""
+    complete = all_present(*BAR_KEY, *OHLCV) & is_finite("chg")
+    return from_provider(feed, PORTAL).where(complete).select(*_DELIVERY)
 
 
-def portal_deliveries(feed: DataFrame, stored_type: bool = True) -> DataFrame:
-    """The portal's complete deliveries, with its change turned from a fraction into percent.
+def portal_bars(feed: DataFrame, universe: DataFrame) -> DataFrame:
+    """The portal's final bars with a change that fits the price table, in percent.
 
-    For the stored type the fraction is cut to seven decimals first, so that the product is exact.
-    Otherwise the change stays a double.
+    The fraction is rounded to seven decimals before it is scaled, so that the product is exact.
     """
-    fraction = F.col("chg")
-    exact = (fraction.try_cast("decimal(20,7)") * 100).cast(PERCENT)
-    rows = from_provider(feed, PORTAL).where(is_finite(fraction))
-    converted = rows.withColumn("chg", exact if stored_type else fraction * 100)
-    complete = converted.where(all_present(*BAR_KEY, *OHLCV, "chg"))
-    return complete.select("feed_id", *BAR_KEY, *OHLCV, "chg")
+    bars = final_bars(portal_deliveries(feed).where(_change_fits(100)), universe)
+    return bars.withColumn("chg", (F.col("chg").cast("decimal(20,7)") * 100).cast(PERCENT))
 
 
 def final_bars(deliveries: DataFrame, universe: DataFrame | None = None) -> DataFrame:
@@ -68,7 +70,7 @@ def check_deliveries(feed: DataFrame, universe: DataFrame) -> DataFrame:
         F.when(~all_present(*BAR_KEY), "missing_key")
         .when(F.col("listed").isNull(), "not_listed")
         .when(~all_present(*OHLCV, "traded_value", "chg"), "missing_value")
-        .when(_stored_change().isNull(), "bad_change")
+        .when(~_change_fits(), "bad_change")
     )
     return rows.select(*feed.columns, reason.alias("reason"))
 

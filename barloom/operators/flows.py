@@ -3,7 +3,7 @@
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.investors import (
@@ -17,9 +17,10 @@ from barloom.functions.investors import (
 )
 from barloom.functions.numeric import all_present, total, total_of_present
 from barloom.functions.statistics import Moments
-from barloom.functions.windows import last_months, rolling_mean, running_sum, whole_series
+from barloom.functions.windows import rolling_mean, running_sum, whole_series
 from barloom.operators.bars import caps_on, closes, join_series
 from barloom.operators.calendars import on_date, trailing_months
+from barloom.operators.correlations import trailing_correlations
 from barloom.operators.investor_trades import major_net_buying
 from barloom.operators.listings import with_sector_as_of
 from barloom.operators.reversals import forward_outcomes
@@ -44,40 +45,35 @@ class Screen:
         return (F.col("leader") != "") & (F.col("market_cap") > self.min_market_cap)
 
     def selects(self) -> Column:
-        """Whether a row is a candidate and was bought heavily enough; never null."""
-        return (self.is_candidate() & (F.col("buy_power") > self.min_buy_power)).eqNullSafe(True)
+        """Whether a row is a candidate and was bought heavily enough."""
+        bought = all_present("buy_power") & (F.col("buy_power") > self.min_buy_power)
+        return self.is_candidate() & bought
 
 
 DEFAULT_SCREEN = Screen()
 
 
-def with_net_buying(series: DataFrame, flows: DataFrame) -> DataFrame:
-    """The days of ``series`` that have complete flows, with ``inst_net`` and ``foreign_net``."""
+def _with_any_net_buying(series: DataFrame, flows: DataFrame) -> DataFrame:
     nets = net_by_side()
     known = flows.where(all_present(*MAJOR_INVESTORS)).withColumns(nets).select(*BAR_KEY, *nets)
     return join_series(series, known)
 
 
+def with_net_buying(series: DataFrame, flows: DataFrame) -> DataFrame:
+    """The days of ``series`` that have complete flows, with ``inst_net`` and ``foreign_net``."""
+    return _with_any_net_buying(series, flows).where(all_present("inst_net"))
+
+
 def changes_with_net_buying(prices: DataFrame, flows: DataFrame) -> DataFrame:
     """The days that have both a change ``chg``, as a double, and complete flows."""
     changes = prices.where(all_present("chg")).select(*BAR_KEY, F.col("chg").cast("double"))
     return with_net_buying(changes, flows)
 
 
-def _accumulated(prices: DataFrame, flows: DataFrame) -> DataFrame:
-    days = with_net_buying(closes(prices), flows)
+def _accumulated(days: DataFrame) -> DataFrame:
     return days.withColumns({f"{side}_cum": running_sum(f"{side}_net") for side in SIDES})
 
 
-def _correlated(days: DataFrame, frame: WindowSpec) -> DataFrame:
-    names = {f"corr_{side}": f"{side}_cum" for side in SIDES}
-    moments = {name: Moments.over("close", cum, frame).as_struct() for name, cum in names.items()}
-    correlations = {name: Moments.from_struct(name).r for name in names}
-    return days.withColumns(moments).withColumns(
-        {"days": Moments.from_struct("corr_inst").n, **correlations}
-    )
-
-
 def _leader(threshold: float) -> Column:
     return leading_side("corr_inst", "corr_foreign", threshold)
 
@@ -94,12 +90,16 @@ def flow_panel(
     Each row also holds the five-day means of the sums and the ticker's correlations of the close
     with them over the whole look-back.
     """
-    days = _accumulated(*(trailing_months(table, base_date, months) for table in (prices, flows)))
+    prices, flows = (trailing_months(table, base_date, months) for table in (prices, flows))
+    days = _accumulated(with_net_buying(closes(prices), flows))
     averages = {
         f"{side}_cum_ma{AVERAGED_DAYS}": rolling_mean(days, f"{side}_cum", AVERAGED_DAYS)
         for side in SIDES
     }
-    panel = _correlated(days.withColumns(averages), whole_series()).drop("days")
+    correlations = {
+        f"corr_{side}": Moments.over("close", f"{side}_cum", whole_series()).r for side in SIDES
+    }
+    panel = days.withColumns(averages | correlations)
     names = companies.where(all_present("name")).select("code", "name")
     return names.join(panel, "code")
 
@@ -122,17 +122,16 @@ def correlation_report(
 
 
 def leader_history(
-    prices: DataFrame,
-    flows: DataFrame,
-    months: int = LOOKBACK_MONTHS,
-    threshold: float = LEADER_CORRELATION,
+    days: DataFrame, months: int = LOOKBACK_MONTHS, threshold: float = LEADER_CORRELATION
 ) -> DataFrame:
-    """The correlations and the leader as the report would have shown them on each past day.
+    """Add the correlations and the leader that the report would have shown on each of ``days``.
 
+    ``days`` have a close and net buying; those for which it would have had no row are left out.
     Correlation ignores a constant offset, so one running sum serves every look-back.
     """
-    correlated = _correlated(_accumulated(prices, flows), last_months(months))
-    defined = (F.col("days") >= AVERAGED_DAYS) & all_present("corr_inst", "corr_foreign")
+    partners = {f"corr_{side}": f"{side}_cum" for side in SIDES}
+    correlated = trailing_correlations(_accumulated(days), "close", partners, months)
+    defined = (F.col("days") >= AVERAGED_DAYS) & all_present(*partners)
     return correlated.where(defined).withColumn("leader", _leader(threshold))
 
 
@@ -169,11 +168,10 @@ def past_picks(
     prices: DataFrame, flows: DataFrame, market_caps: DataFrame, screen: Screen = DEFAULT_SCREEN
 ) -> DataFrame:
     """The ticker-days that the screen would have selected by the stored flows, with outcomes."""
-    led = leader_history(prices, flows).withColumn("major_net", total("inst_net", "foreign_net"))
-    scored = with_daily_buy_power(led, market_caps).where(screen.is_candidate())
-    picks = scored.where(screen.selects()).select(*BAR_KEY, "leader", "buy_power")
-    bars = prices.select(*BAR_KEY, "high", "close").join(picks, list(BAR_KEY), "left")
-    return forward_outcomes(bars).where(all_present("leader"))
+    bars = forward_outcomes(_with_any_net_buying(prices.select(*BAR_KEY, "high", "close"), flows))
+    history = leader_history(bars.where(all_present("close", "inst_net")))
+    nets = history.withColumn("major_net", total("inst_net", "foreign_net"))
+    return with_daily_buy_power(nets, market_caps).where(screen.selects())
 
 
 def sector_totals(flows: DataFrame, listings: DataFrame) -> DataFrame:

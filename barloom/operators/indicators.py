@@ -18,7 +18,14 @@ from barloom.functions.windows import (
     rolling_sum,
 )
 from barloom.operators.bars import latest_bars
-from barloom.operators.smoothing import Average, exponential, smooth, wilder
+from barloom.operators.smoothing import (
+    Average,
+    Recursive,
+    add_recursive,
+    exponential,
+    smooth,
+    wilder,
+)
 
 
 def moving_averages(
@@ -86,16 +93,18 @@ def bollinger_bands(
     ``below_band`` tells whether the ``probe`` price lies under the lower band. On whole prices it
     is decided on squares of exact sums, so a price that only touches the band is never below it.
     """
-    total, spread = F.col("_total"), F.col("_spread")
-    summed = bars.withColumn("_total", rolling_sum(bars, "close", period))
+    close, total, spread = F.col("close"), F.col("_total"), F.col("_spread")
+    sums = {"_total": rolling_sum(bars, "close", period)}
     # The spread is the variance times the square of the period.
     if is_exact(bars, "close"):
         wide, factor = Decimal(1), Decimal(str(deviations))
-        summed = summed.withColumn("_square", F.col("close") * wide * F.col("close"))
-        spreads = rolling_sum(summed, "_square", period) * period - total * wide * total
+        squared = bars.withColumn("_square", close * wide * close)
+        summed = squared.withColumns({**sums, "_squares": rolling_sum(squared, "_square", period)})
+        summed = summed.withColumn("_spread", F.col("_squares") * period - total * wide * total)
     else:
         wide, factor = 1.0, float(deviations)
-        spreads = F.var_pop("close").over(last_bars(period)) * period**2
+        variance = F.var_pop(close).over(last_bars(period))
+        summed = bars.withColumns({**sums, "_spread": variance * period**2})
     reach = F.sqrt(spread) * deviations
     depth = (total - F.col(probe) * period) * wide
     bands = {
@@ -104,7 +113,7 @@ def bollinger_bands(
         "lower_band": (total - reach) / period,
         "below_band": (depth > 0) & (depth * depth > spread * factor**2),
     }
-    return summed.withColumn("_spread", spreads).withColumns(bands).select(*bars.columns, *bands)
+    return summed.withColumns(bands).select(*bars.columns, *bands)
 
 
 def slow_stochastic(
@@ -127,51 +136,81 @@ def slow_stochastic(
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Add ``macd_line`` (fast minus slow average), its ``signal_line`` and their ``histogram``."""
-    averaged = smooth(bars, _fast=exponential("close", fast), _slow=exponential("close", slow))
-    line = averaged.withColumn("macd_line", F.col("_fast") - F.col("_slow")).drop("_fast", "_slow")
-    signalled = smooth(line, signal_line=exponential("macd_line", signal))
-    return signalled.withColumn("histogram", F.col("macd_line") - F.col("signal_line"))
+    return add_recursive(bars, _macd(fast, slow, signal))
 
 
 def zero_seeded_rsi(bars: DataFrame, period: int = 14) -> DataFrame:
     """Add ``rsi`` from averages that start at zero on the first bar; shown from bar ``period``."""
-    move = F.zeroifnull(F.col("close") - previous("close"))
-    moved = bars.withColumns({"_move": move, "_warm": bar_number() >= period})
-    indexed = _relative_strength(moved, period, seed_bars=1)
-    return indexed.withColumn("rsi", F.when(F.col("_warm"), F.col("rsi"))).drop("_warm")
+    inputs = {name: F.zeroifnull(move) for name, move in _moves().items()}
+    indicator = Recursive(
+        inputs={**inputs, "_warm": bar_number() >= period},
+        averages={"_gain": Average("_rise", 1 / period, 1), "_loss": Average("_fall", 1 / period, 1)},
+        derived={"rsi": F.when(F.col("_warm"), _relative_strength())},
+    )
+    return add_recursive(bars, indicator)
 
 
 def wilder_rsi(bars: DataFrame, period: int = 14, smoothing: int = 10) -> DataFrame:
     """Add ``rsi`` seeded with the mean of the first moves, and its average ``rsi_smoothed``."""
-    moved = bars.withColumn("_move", F.col("close") - previous("close"))
-    indexed = _relative_strength(moved, period, seed_bars=period)
-    return smooth(indexed, rsi_smoothed=wilder("rsi", smoothing))
+    return add_recursive(bars, _wilder_rsi(period, smoothing))
+
+
+def average_true_range(bars: DataFrame, period: int = 14) -> DataFrame:
+    """Add ``true_range``, the bar's range widened to the close before, and its average ``atr``."""
+    return add_recursive(bars, _average_true_range(period))
+
+
+def latest_values(bars: DataFrame) -> DataFrame:
+    """The close and the whole indicator set, at the usual periods, on each series' last bar.
+
+    Only the recursive indicators need the whole history; the others see the last 25 bars.
+    """
+    recursive = add_recursive(
+        bars,
+        Recursive(averages={"ema25": exponential("close", 25)}),
+        _macd(12, 26, 9),
+        _wilder_rsi(14, 10),
+        _average_true_range(14),
+    )
+    recent = moving_averages(latest_bars(recursive, 25), [15], prefix="sma")
+    return latest_bars(slow_stochastic(weighted_average(recent, 25, "wma25")), 1).select(
+        *("code", "date", "close", "sma15", "ema25", "wma25", "slow_k", "slow_d"),
+        *("macd_line", "signal_line", "histogram", "rsi", "rsi_smoothed", "atr"),
+    )
 
 
-def _relative_strength(moved: DataFrame, period: int, seed_bars: int) -> DataFrame:
-    move, gain, loss = F.col("_move"), F.col("_gain"), F.col("_loss")
-    averaged = smooth(
-        moved.withColumns({"_rise": (F.abs(move) + move) / 2, "_fall": (F.abs(move) - move) / 2}),
-        _gain=Average("_rise", 1 / period, seed_bars),
-        _loss=Average("_fall", 1 / period, seed_bars),
+def _macd(fast: int, slow: int, signal: int) -> Recursive:
+    return Recursive(
+        averages={"_fast": exponential("close", fast), "_slow": exponential("close", slow)},
+        derived={"macd_line": F.col("_fast") - F.col("_slow")},
+        then=Recursive(
+            averages={"signal_line": exponential("macd_line", signal)},
+            derived={"histogram": F.col("macd_line") - F.col("signal_line")},
+        ),
     )
-    rsi = F.when(loss == 0, 100.0).otherwise(100 - 100 / (1 + F.try_divide(gain, loss)))
-    return averaged.withColumn("rsi", rsi).drop("_move", "_rise", "_fall", "_gain", "_loss")
 
 
-def average_true_range(bars: DataFrame, period: int = 14) -> DataFrame:
-    """Add ``true_range``, the bar's range widened to the close before, and its average ``atr``."""
-    before = F.col("_close_before")
+def _wilder_rsi(period: int, smoothing: int) -> Recursive:
+    return Recursive(
+        inputs=_moves(),
+        averages={"_gain": wilder("_rise", period), "_loss": wilder("_fall", period)},
+        derived={"rsi": _relative_strength()},
+        then=Recursive(averages={"rsi_smoothed": wilder("rsi", smoothing)}),
+    )
+
+
+def _average_true_range(period: int) -> Recursive:
+    before = previous("close")
     true_range = F.when(before.isNotNull(), F.greatest("high", before) - F.least("low", before))
-    ranged = bars.withColumn("_close_before", previous("close")).withColumn("true_range", true_range)
-    return smooth(ranged.drop("_close_before"), atr=wilder("true_range", period))
+    return Recursive(inputs={"true_range": true_range}, averages={"atr": wilder("true_range", period)})
 
 
-def latest_values(bars: DataFrame) -> DataFrame:
-    """The close and the whole indicator set, at the usual periods, on each series' last bar."""
-    measured = moving_averages(bars, [15], prefix="sma")
-    measured = weighted_average(exponential_average(measured, 25, "ema25"), 25, "wma25")
-    for add in (slow_stochastic, macd, wilder_rsi, average_true_range):
-        measured = add(measured)
-    added = [name for name in measured.columns if name not in (*bars.columns, "raw_k", "true_range")]
-    return latest_bars(measured, 1).select("code", "date", "close", *added)
+def _moves() -> dict[str, Column]:
+    """How far the close rose and fell since the bar before; null on the first bar."""
+    close, before = F.col("close"), previous("close")
+    return {"_rise": F.greatest(close, before) - before, "_fall": before - F.least(close, before)}
+
+
+def _relative_strength() -> Column:
+    gain, loss = F.col("_gain"), F.col("_loss")
+    return F.when(loss == 0, 100.0).otherwise(100 - 100 / (1 + F.try_divide(gain, loss)))

@@ -1,4 +1,4 @@
-"""The trades and the daily accounts that a rule's fills add up to, one account per ticker.
+"""The trades and the daily accounts that fills add up to, one account per ticker and rule.
 
 Money is summed in whole won and commission is applied to the sums, so nothing drifts.
 """
@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numeric import percent_of, relative_change
 from barloom.functions.windows import (
-    bar_number,
     fill_forward,
     following,
+    in_date_order,
     last_before,
     running_sum,
     so_far,
 )
-from barloom.operators.rules import FLAT, LONG, Rule
+from barloom.operators.rules import FLAT, LONG
 
+ACCOUNT = ("code", "rule_id")
 
-def _profits(
-    rule: Rule, side: Column, shares: Column, entry_price: Column, exit_price: Column
-) -> dict[str, Column]:
-    gross = side * shares * (exit_price - entry_price)
-    net = (gross - shares * (entry_price + exit_price) * rule.commission).cast("double")
+
+def _profits(position: Column, entry_price: Column, exit_price: Column) -> dict[str, Column]:
+    """Profits of a closed ``position``: a number of shares, negative when short."""
+    shares = F.abs(position)
+    gross = position * (exit_price - entry_price)
+    net = (gross - shares * (entry_price + exit_price) * F.col("commission")).cast("double")
     return {
         "gross_profit": gross,
         "net_profit": net,
@@ -30,56 +32,53 @@ def _profits(
     }
 
 
-def trades(bars: DataFrame, rule: Rule) -> DataFrame:
-    """One row per trade, numbered per ticker. An open trade has no exit and no profit."""
-    side = F.col("fill_side")
-    paired = (
-        rule.fills(bars)
-        .where(side.isNotNull())
-        .withColumns({"exit_date": following("date"), "exit_price": following("fill_price")})
+def trades(fills: DataFrame) -> DataFrame:
+    """One row per trade, numbered per account. An open trade has no exit and no profit."""
+    side, price = F.col("side"), F.col("price")
+    paired = fills.where(side.isNotNull()).withColumns(
+        {"exit_date": following("date", keys=ACCOUNT), "exit_price": following(price, keys=ACCOUNT)}
     )
-    profits = _profits(rule, side, F.col("fill_shares"), F.col("fill_price"), F.col("exit_price"))
+    profits = _profits(side * F.col("shares"), price, F.col("exit_price"))
     return paired.where(side != FLAT).select(
-        "code",
-        bar_number().alias("trade_no"),
+        *ACCOUNT,
+        F.row_number().over(in_date_order(ACCOUNT)).alias("trade_no"),
         F.when(side == LONG, "long").otherwise("short").alias("side"),
         F.col("date").alias("entry_date"),
-        F.col("fill_price").alias("entry_price"),
-        F.col("fill_shares").alias("shares"),
+        price.alias("entry_price"),
+        "shares",
         "exit_date",
         "exit_price",
         *(value.alias(name) for name, value in profits.items()),
     )
 
 
-def accounts(bars: DataFrame, rule: Rule) -> DataFrame:
+def accounts(fills: DataFrame) -> DataFrame:
     """``holding``, ``cash``, ``equity`` and ``drawdown`` after every bar. Cash may go negative.
 
     A bar that closes a trade of at least one share also carries that trade's ``entry_date`` and
     profits, so that statistics of equity and of trades need only one pass.
     """
-    price, holding, released = F.col("fill_price"), F.col("holding"), F.col("released")
-    position = F.col("fill_side") * F.col("fill_shares")
-    held = rule.fills(bars).withColumns(
+    price, holding, released = F.col("price"), F.col("holding"), F.col("released")
+    position, filled = F.col("side") * F.col("shares"), price.isNotNull()
+    held = fills.withColumns(
         {
-            "holding": F.zeroifnull(fill_forward(position)),
-            "released": F.when(price.isNotNull(), F.zeroifnull(last_before(position))),
-            "entry_price": last_before(price),
-            "entry_date": last_before(F.when(price.isNotNull(), F.col("date"))),
+            "holding": F.zeroifnull(fill_forward(position, ACCOUNT)),
+            "released": F.when(filled, F.zeroifnull(last_before(position, ACCOUNT))),
+            "entry_price": last_before(price, ACCOUNT),
+            "entry_date": last_before(F.when(filled, F.col("date")), ACCOUNT),
         }
     )
-    received = F.zeroifnull(running_sum((released - holding) * price))
-    turnover = F.zeroifnull(running_sum((F.abs(released) + F.abs(holding)) * price))
-    closed_side = F.when(released > 0, 1).when(released < 0, -1)
+    received = F.zeroifnull(running_sum((released - holding) * price, ACCOUNT))
+    turnover = F.zeroifnull(running_sum((F.abs(released) + F.abs(holding)) * price, ACCOUNT))
     settled = held.withColumns(
         {
-            "cash": rule.cash + received - turnover * float(rule.commission),
-            "entry_date": F.when(closed_side.isNotNull(), F.col("entry_date")),
-            **_profits(rule, closed_side, F.abs(released), F.col("entry_price"), price),
+            "cash": F.col("start_value") + received - turnover * F.col("commission").cast("double"),
+            "entry_date": F.when(released != 0, F.col("entry_date")),
+            **_profits(F.nullifzero(released), F.col("entry_price"), price),
         }
     )
     return (
         settled.withColumn("equity", F.col("cash") + holding * F.col("close"))
-        .withColumn("drawdown", relative_change("equity", F.max("equity").over(so_far())))
-        .drop("fill_side", "fill_shares", "fill_price", "released", "entry_price")
+        .withColumn("drawdown", relative_change("equity", F.max("equity").over(so_far(ACCOUNT))))
+        .drop("commission", "side", "shares", "price", "released", "entry_price")
     )

@@ -63,7 +63,8 @@ def with_market(rows: DataFrame, companies: DataFrame) -> DataFrame:
 
 def latest_sectors(listings: DataFrame) -> DataFrame:
     """Each code's ``sector`` in the last snapshot that holds it."""
-    return latest_rows(listings, ["code"], F.struct("date", "listing_id")).select("code", "sector")
+    entries = listings.select(*BAR_KEY, "listing_id", "sector")
+    return latest_rows(entries, ["code"], "date", "listing_id").select("code", "sector")
 
 
 def with_sector_as_of(series: DataFrame, listings: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def history(listings: DataFrame) -> DataFrame:
     """
     described = F.struct("name", "market", "sector")
     entries = latest_rows(listings.drop("industry"), BAR_KEY, "listing_id").join(
-        numbered_dates(listings), "date"
+        F.broadcast(numbered_dates(listings)), "date"
     )
     continues = (previous("next_date") == F.col("date")) & (previous(described) == described)
     stays_listed = following("date").eqNullSafe(F.col("next_date"))

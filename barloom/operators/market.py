@@ -36,7 +36,7 @@ def breadth(
         )
     )
     net_advances = F.col("advancers") - F.col("decliners")
-    return days.withColumn("advance_decline_line", running_sum(net_advances, ["market"]))
+    return days.withColumn("advance_decline_line", running_sum(net_advances, ("market",)))
 
 
 def lowest_disparities(bars: DataFrame, period: int = 60, places: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Statistics of trading rules: per ticker from the daily accounts, and across the market."""
+"""Statistics of trading rules: per account from its daily values, and across the market."""
 
 import math
 from collections.abc import Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numeric import all_present, is_finite, percent_change, percent_of
 from barloom.functions.windows import fill_forward, following, previous, whole_series
+from barloom.operators.ledger import ACCOUNT
 from barloom.operators.medians import exact_medians
 from barloom.operators.returns import BARS_PER_YEAR
 from barloom.session import materialize
@@ -17,84 +18,88 @@ def _win_rate_pct() -> Column:
     return percent_of(F.count_if(F.col("trade_return_pct") > 0), F.count("trade_return_pct"))
 
 
-def summary(accounts: DataFrame, cash: int) -> DataFrame:
+def _per_account(accounts: DataFrame, **figures: Column) -> DataFrame:
+    return accounts.groupBy(*ACCOUNT).agg(*(value.alias(name) for name, value in figures.items()))
+
+
+def summary(accounts: DataFrame) -> DataFrame:
     """Final value, return against buy-and-hold, drawdown, exposure and closed-trade statistics."""
-    start, final = F.lit(float(cash)), F.max_by("equity", "date")
-    return accounts.groupBy("code").agg(
-        start.alias("start_value"),
-        final.alias("final_value"),
-        percent_change(final, start).alias("return_pct"),
-        percent_change(F.max_by("close", "date"), F.min_by("close", "date")).alias("buy_hold_pct"),
-        F.min("drawdown").alias("max_drawdown"),
-        percent_of(F.count_if(F.col("holding") != 0), F.count("*")).alias("exposure_pct"),
-        F.count("trade_return_pct").alias("trades"),
-        _win_rate_pct().alias("win_rate_pct"),
-        F.max("trade_return_pct").alias("best_trade_pct"),
-        F.min("trade_return_pct").alias("worst_trade_pct"),
-        F.avg("trade_return_pct").alias("mean_trade_pct"),
+    start, final = F.max("start_value"), F.max_by("equity", "date")
+    return _per_account(
+        accounts,
+        start_value=start,
+        final_value=final,
+        return_pct=percent_change(final, start),
+        buy_hold_pct=percent_change(F.max_by("close", "date"), F.min_by("close", "date")),
+        max_drawdown=F.min("drawdown"),
+        exposure_pct=percent_of(F.count_if(F.col("holding") != 0), F.count("*")),
+        trades=F.count("trade_return_pct"),
+        win_rate_pct=_win_rate_pct(),
+        best_trade_pct=F.max("trade_return_pct"),
+        worst_trade_pct=F.min("trade_return_pct"),
+        mean_trade_pct=F.avg("trade_return_pct"),
     )
 
 
-def risk_statistics(accounts: DataFrame, cash: int, bars_per_year: int = BARS_PER_YEAR) -> DataFrame:
-    """Risk figures per ticker. A figure that is undefined for a ticker is null.
+def risk_statistics(accounts: DataFrame, bars_per_year: int = BARS_PER_YEAR) -> DataFrame:
+    """Risk figures per account. A figure that is undefined for an account is null.
 
     - ``annual_return_pct`` compounds the growth per bar over a year; a ruined account gives -100.
     - ``annual_volatility_pct`` scales the sample deviation of the bar returns to a year. Bars that
       start without positive equity have no return.
     - The Sharpe, Sortino and Calmar ratios divide the annual return by that volatility, by its
       downside part and by the deepest drawdown. The risk-free rate is zero.
-    - A drawdown lasts from a peak until equity regains it, or until the last bar. Durations are
-      calendar days.
+    - A drawdown is a fraction and lasts from a peak until equity regains it, or until the last
+      bar. Durations are calendar days.
     - Over the closed trades, ``profit_factor`` is winning over losing returns, ``expectancy_pct``
       the mean return, and ``system_quality`` the t-statistic of the profits.
     """
+    zero, before = F.lit(0.0), previous("equity", keys=ACCOUNT)
+    bars = accounts.withColumn("bar_return", F.when(before > 0, percent_change("equity", before)))
     bar_return, trade_return = F.col("bar_return"), F.col("trade_return_pct")
-    before = F.col("equity_before")
-    bars = _with_drawdown_spells(accounts.withColumn("equity_before", previous("equity"))).withColumn(
-        "bar_return", F.when(before > 0, percent_change("equity", before))
-    )
-    growth = F.greatest(F.max_by("equity", "date") / cash, F.lit(0.0))
+
+    growth = F.greatest(F.max_by("equity", "date") / F.max("start_value"), zero)
     compounded = (F.pow(growth, F.try_divide(F.lit(bars_per_year), F.count("*") - 1)) - 1) * 100
     annual = F.when(is_finite(compounded), compounded)
     volatility = F.stddev_samp(bar_return) * math.sqrt(bars_per_year)
-    downside = F.sqrt(F.avg(bar_return * F.least(bar_return, F.lit(0.0))) * bars_per_year)
-    won, lost = F.sum(F.greatest(trade_return, F.lit(0.0))), F.sum(F.least(trade_return, F.lit(0.0)))
+    downside = F.sqrt(F.avg(bar_return * F.least(bar_return, zero)) * bars_per_year)
+    won, lost = F.sum(F.greatest(trade_return, zero)), -F.sum(F.least(trade_return, zero))
     trade_days = F.datediff("date", "entry_date")
-    quality = F.try_divide(F.avg("net_profit"), F.stddev_samp("net_profit"))
-    figures = {
-        "bars": F.count("*"),
-        "duration_days": F.datediff(F.max("date"), F.min("date")),
-        "peak_value": F.max("equity"),
-        "annual_return_pct": annual,
-        "annual_volatility_pct": volatility,
-        "sharpe_ratio": F.try_divide(annual, volatility),
-        "sortino_ratio": F.try_divide(annual, downside),
-        "calmar_ratio": F.try_divide(annual, F.min("drawdown") * -100),
-        "max_drawdown": F.min("drawdown"),
-        "mean_drawdown": F.avg("spell_depth"),
-        "max_drawdown_days": F.max("spell_days"),
-        "mean_drawdown_days": F.avg("spell_days"),
-        "trades": F.count(trade_return),
-        "max_trade_days": F.max(trade_days),
-        "mean_trade_days": F.avg(trade_days),
-        "profit_factor": F.try_divide(won, -lost),
-        "expectancy_pct": F.avg(trade_return),
-        "system_quality": quality * F.sqrt(F.count(trade_return)),
-    }
-    return bars.groupBy("code").agg(*(figure.alias(name) for name, figure in figures.items()))
+    steadiness = F.try_divide(F.avg("net_profit"), F.stddev_samp("net_profit"))
+    return _per_account(
+        _with_drawdown_spells(bars),
+        bars=F.count("*"),
+        duration_days=F.datediff(F.max("date"), F.min("date")),
+        peak_value=F.max("equity"),
+        annual_return_pct=annual,
+        annual_volatility_pct=volatility,
+        sharpe_ratio=F.try_divide(annual, volatility),
+        sortino_ratio=F.try_divide(annual, downside),
+        calmar_ratio=F.try_divide(annual, F.min("drawdown") * -100),
+        max_drawdown=F.min("drawdown"),
+        mean_drawdown=F.avg("spell_depth"),
+        max_drawdown_days=F.max("spell_days"),
+        mean_drawdown_days=F.avg("spell_days"),
+        trades=F.count(trade_return),
+        max_trade_days=F.max(trade_days),
+        mean_trade_days=F.avg(trade_days),
+        profit_factor=F.try_divide(won, lost),
+        expectancy_pct=F.avg(trade_return),
+        system_quality=steadiness * F.sqrt(F.count(trade_return)),
+    )
 
 
 def _with_drawdown_spells(accounts: DataFrame) -> DataFrame:
     """Put the depth and length of each spell under a peak on the spell's last bar."""
-    drawdown = F.col("drawdown")
-    ends_spell = (drawdown != 0) & (F.zeroifnull(following(drawdown)) == 0)
+    drawdown, date = F.col("drawdown"), F.col("date")
+    ends_spell = (drawdown != 0) & (F.zeroifnull(following(drawdown, keys=ACCOUNT)) == 0)
     marked = accounts.withColumns(
         {
-            "peak_date": fill_forward(F.when(drawdown == 0, F.col("date"))),
-            "spell_end": F.when(ends_spell, F.coalesce(following("date"), "date")),
+            "peak_date": fill_forward(F.when(drawdown == 0, date), ACCOUNT),
+            "spell_end": F.when(ends_spell, F.coalesce(following(date, keys=ACCOUNT), date)),
         }
     )
-    depth = F.min(drawdown).over(whole_series(["code", "peak_date"]))
+    depth = F.min(drawdown).over(whole_series((*ACCOUNT, "peak_date")))
     return marked.withColumns(
         {
             "spell_depth": F.when(all_present("spell_end"), depth),

@@ -73,32 +73,29 @@ def missing_days(prices: DataFrame, companies: DataFrame) -> DataFrame:
     Trading days are the dates on which any ticker has a bar. A ticker ends at its last bar or at
     its company's ``last_update``, whichever is later; ``at_end`` marks a run that nothing follows.
     """
-    calendar = numbered_dates(prices)
-    after = prices.select(*BAR_KEY).withColumn("resumes", following("date")).join(calendar, "date")
-    breaks = after.where(~F.col("next_date").eqNullSafe(F.col("resumes")))
-    gaps = breaks.join(companies.select("code", "last_update"), "code", "left").select(
-        "code",
-        F.col("day_no").alias("day_no_before"),
-        F.col("next_date").alias("gap_start"),
-        F.coalesce(F.date_sub("resumes", 1), "last_update").alias("expected_through"),
-        F.col("resumes").isNull().alias("at_end"),
+    calendar, resumes = numbered_dates(prices), F.col("resumes")
+    breaks = (
+        prices.select(*BAR_KEY, following("date").alias("resumes"))
+        .join(F.broadcast(calendar), "date")
+        .where(~F.col("next_date").eqNullSafe(resumes))
+        .join(companies.select("code", "last_update"), "code", "left")
+    )
+    expected_through = F.coalesce(F.date_sub(resumes, 1), "last_update")
+    gaps = breaks.where(expected_through >= F.col("next_date")).withColumn(
+        "day", F.least(expected_through, "last_date")
     )
     until_next = F.sequence("date", F.coalesce(F.date_sub("next_date", 1), "date"))
-    trading_day_as_of = calendar.select(
-        F.explode(until_next).alias("day"), F.col("date").alias("gap_end"), "day_no"
+    latest_trading_day = calendar.select(
+        F.explode(until_next).alias("day"),
+        F.col("date").alias("gap_end"),
+        F.col("day_no").alias("end_day_no"),
     )
-    last_day = prices.agg(F.max("date")).scalar()
-    return (
-        gaps.where(F.col("expected_through") >= F.col("gap_start"))
-        .withColumn("day", F.least("expected_through", last_day))
-        .join(F.broadcast(trading_day_as_of), "day")
-        .select(
-            "code",
-            "gap_start",
-            "gap_end",
-            (F.col("day_no") - F.col("day_no_before")).cast("long").alias("missing_days"),
-            "at_end",
-        )
+    return gaps.join(F.broadcast(latest_trading_day), "day").select(
+        "code",
+        F.col("next_date").alias("gap_start"),
+        "gap_end",
+        (F.col("end_day_no") - F.col("day_no")).cast("long").alias("missing_days"),
+        resumes.isNull().alias("at_end"),
     )
 
 
@@ -122,11 +119,13 @@ def compare_flows(from_files: DataFrame, from_trades: DataFrame) -> DataFrame:
 
 def compare_bars(scraped: DataFrame, stored: DataFrame) -> DataFrame:
     """Per scraped ticker, on how many dates the stored bar is equal, different or unmatched."""
-    sides = (
-        bars.select(*BAR_KEY, F.struct(*OHLCV).alias(name))
-        for name, bars in (("scraped", scraped), ("stored", stored))
+
+    def as_one_value(bars: DataFrame, name: str) -> DataFrame:
+        return bars.select(*BAR_KEY, F.struct(*OHLCV).alias(name))
+
+    dates = as_one_value(scraped, "scraped").join(
+        as_one_value(stored, "stored"), list(BAR_KEY), "full"
     )
-    dates = next(sides).join(next(sides), list(BAR_KEY), "full")
     differs = F.col("scraped") != F.col("stored")
     counts = dates.groupBy("code").agg(
         F.count_if(~differs).alias("same"),

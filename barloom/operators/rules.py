@@ -1,11 +1,11 @@
 """Trading rules as table transformations: bars in, the same bars with their fills out.
 
-A *fill* closes whatever is held and opens the next position at one price. It is three columns that
-are null on other bars: ``fill_side`` (1 long, -1 short, 0 flat), ``fill_shares`` and
-``fill_price``. Every order fills and the stake is fixed, so no trade depends on the cash that
-earlier ones left.
+A *fill* closes whatever is held and opens the next position at one price. It is a struct of
+``side`` (1 long, -1 short, 0 flat), ``shares`` and ``price``, and null on bars without a trade.
+Every order fills and the stake is fixed, so no trade depends on the cash that earlier ones left.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Protocol
@@ -29,8 +29,8 @@ class Rule(Protocol):
     cash: int
     commission: Decimal
 
-    def fills(self, bars: DataFrame) -> DataFrame:
-        """Code, date, close and the fill columns for every traded bar."""
+    def with_fill(self, bars: DataFrame) -> DataFrame:
+        """The given bars and columns with one more, ``fill``."""
 
 
 @dataclass(frozen=True)
@@ -45,15 +45,13 @@ class RsiRule:
     overbought: float = 70
     first_bar: int = 60
 
-    def fills(self, bars: DataFrame) -> DataFrame:
-        """Fills sized by the starting cash over the close."""
+    def with_fill(self, bars: DataFrame) -> DataFrame:
+        """Fills are sized by the starting cash over the close."""
         rsi = F.col("rsi")
         side = F.when(rsi < self.oversold, LONG).when(rsi > self.overbought, SHORT)
-        return fill_at_close(
-            indicators.zero_seeded_rsi(bars.withColumn("bar_no", bar_number()), self.period),
-            side=F.when(F.col("bar_no") >= self.first_bar, side),
-            shares=F.floor(self.cash / F.col("close")),
-        )
+        fill = at_close(side, shares=F.floor(self.cash / F.col("close")))
+        indexed = indicators.zero_seeded_rsi(bars, self.period)
+        return indexed.withColumn("fill", F.when(bar_number() >= self.first_bar, fill))
 
 
 @dataclass(frozen=True)
@@ -66,11 +64,11 @@ class BollingerRule:
     period: int = 20
     deviations: float = 2
 
-    def fills(self, bars: DataFrame) -> DataFrame:
-        """Fills at the next open, sized by the starting cash over the lower band."""
+    def with_fill(self, bars: DataFrame) -> DataFrame:
+        """Fills come at the next open and are sized by the starting cash over the lower band."""
         banded = indicators.bollinger_bands(bars, self.period, self.deviations, probe="low")
         held = positions(banded, F.col("below_band"), F.col("high") < F.col("mid_band"))
-        return fill_at_next_open(held, F.floor(F.try_divide(F.lit(self.cash), "lower_band")))
+        return held.withColumn("fill", at_next_open(F.floor(self.cash / F.col("lower_band"))))
 
 
 @dataclass(frozen=True)
@@ -84,31 +82,47 @@ class AverageRule:
     stake: int = 10
     first_bar: int = 34
 
-    def fills(self, bars: DataFrame) -> DataFrame:
-        """Fills at the next open."""
+    def with_fill(self, bars: DataFrame) -> DataFrame:
+        """Fills come at the next open."""
         side = F.when(bar_number() >= self.first_bar, indicators.side_of_average(bars, self.period))
         held = positions(bars.withColumn("side", side), F.col("side") > 0, F.col("side") < 0)
-        return fill_at_next_open(held, F.lit(self.stake))
+        return held.withColumn("fill", at_next_open(F.lit(self.stake)))
+
+
+def at_close(side: Column, shares: Column) -> Column:
+    """A fill at the close of every bar on which ``side`` is not null."""
+    return _fill(side, shares, "close")
 
 
-def fill_at_close(bars: DataFrame, side: Column, shares: Column) -> DataFrame:
-    """Fill at the close of every bar on which ``side`` is not null."""
-    return _fills(bars, side, shares, "close")
+def at_next_open(shares: Column) -> Column:
+    """A fill of the previous bar's ``action`` at this bar's open, buying that bar's ``shares``."""
+    action = previous("action")
+    side = F.when(action == "enter", LONG).when(action == "exit", FLAT)
+    return _fill(side, previous(F.when(F.col("action") == "enter", shares).otherwise(0)), "open")
 
 
-def fill_at_next_open(held: DataFrame, shares: Column) -> DataFrame:
-    """Fill each ``action`` of a long-only position at the following bar's open, if there is one."""
-    side = F.when(F.col("action") == "enter", LONG).when(F.col("action") == "exit", FLAT)
-    bought = F.when(side == LONG, shares).otherwise(0)
-    return _fills(held, previous(side), previous(bought), "open")
+def _fill(side: Column, shares: Column, price: str) -> Column:
+    parts = side.alias("side"), shares.cast("long").alias("shares"), F.col(price).alias("price")
+    return F.when(side.isNotNull(), F.struct(*parts))
 
 
-def _fills(bars: DataFrame, side: Column, shares: Column, price: str) -> DataFrame:
-    filled = F.col("fill_side").isNotNull()
-    return bars.withColumns({"fill_side": side, "fill_shares": shares.cast("long")}).select(
-        *BAR_KEY,
-        "close",
-        "fill_side",
-        F.when(filled, F.col("fill_shares")).alias("fill_shares"),
-        F.when(filled, F.col(price)).alias("fill_price"),
-    )
+def fills(bars: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per traded bar and rule, with the rule's terms and the parts of its fill, if any.
+
+    The rules are worked out side by side, so any number of them takes one scan and one shuffle.
+    """
+    entries = []
+    for rule in rules:
+        fill = f"_fill{len(entries)}"
+        bars = rule.with_fill(bars).select(*bars.columns, F.col("fill").alias(fill))
+        entries.append(
+            [
+                F.lit(rule.name).alias("rule_id"),
+                F.lit(float(rule.cash)).alias("start_value"),
+                F.lit(rule.commission).alias("commission"),
+                *(F.col(f"{fill}.{part}").alias(part) for part in ("side", "shares", "price")),
+            ]
+        )
+    if len(entries) == 1:
+        return bars.select(*BAR_KEY, "close", *entries[0])
+    return bars.select(*BAR_KEY, "close", F.inline(F.array(*map(F.struct, entries))))

@@ -15,6 +15,11 @@ BROADCAST_ROWS = 500_000
 _SPLIT_KEYS = 10_000
 
 
+def broadcast_if_small(rows: DataFrame, at_most_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if the known bound on its rows allows it."""
+    return F.broadcast(rows) if at_most_rows <= BROADCAST_ROWS else rows
+
+
 def salted_join(
     facts: DataFrame,
     other: DataFrame,
@@ -46,15 +51,9 @@ def salted_join(
     return joined.drop("_slice")
 
 
-def look_up(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join a narrow ``table``: broadcast if counting shows it small, else salted."""
     table = materialize(table)
-    if table.count() <= broadcast_rows:
+    if table.count() <= BROADCAST_ROWS:
         return facts.join(F.broadcast(table), list(keys), "left")
     return salted_join(facts, table, keys, spread_by, "left")

@@ -7,13 +7,12 @@ of a double.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import all_present
-from barloom.functions.windows import last_before, running_sum, so_far
+from barloom.functions.windows import bar_number, last_before, running_sum, so_far
 
 # Within a block the scale factor stays below 1e280, and across one a value decays by at least 1e40.
 _LARGEST_SCALE = 280 * math.log(10)
@@ -37,6 +36,17 @@ class Average:
         """How much the logarithm of a value's influence falls with each bar."""
         return -math.log1p(-self.weight)
 
+    def step(self) -> Column:
+        """What a bar adds to the decayed average: nothing yet, the seed, or its weighted value."""
+        value = F.col(self.column).cast("double")
+        seen = F.count(value).over(so_far())
+        gap = F.raise_error(f"a recursive average met a null in the middle of {self.column}")
+        return (
+            F.when(value.isNull(), F.when(seen > 0, gap))
+            .when(seen > self.seed_bars, value * self.weight)
+            .when(seen == self.seed_bars, running_sum(value) / self.seed_bars)
+        )
+
 
 def exponential(column: str, period: int) -> Average:
     """The exponential moving average."""
@@ -49,9 +59,10 @@ def wilder(column: str, period: int) -> Average:
 
 
 def smooth(bars: DataFrame, **averages: Average) -> DataFrame:
-    """Add one column per average, null until it is seeded.
+    """Add one column per average, null until it is seeded. All of them share the same passes.
 
-    A row on which one of the inputs is null gets nulls and moves no average.
+    An input may begin with nulls, as the output of another average does. A null after that is an
+    error: leave such rows out first.
     """
     block_bars = int(_LARGEST_SCALE / max(average.decay_rate for average in averages.values()))
     slow = {name: a for name, a in averages.items() if a.decay_rate * block_bars < _NEGLIGIBLE}
@@ -59,26 +70,49 @@ def smooth(bars: DataFrame, **averages: Average) -> DataFrame:
         fast = {name: average for name, average in averages.items() if name not in slow}
         return smooth(smooth(bars, **fast), **slow)
 
-    counts = all_present(*(average.column for average in averages.values()))
-    seen, offset = F.col("_seen"), F.col("_seen") % block_bars
-    totals, scales, block_sums, results = {}, {}, {}, {}
+    offset = F.col("_position") % block_bars
+    ends_block = offset == block_bars - 1
+    steps, scales, block_sums, results = {}, {}, {}, {}
     for name, average in averages.items():
-        value, decay = F.col(average.column).cast("double"), 1 - average.weight
-        total, scale, block_sum = (f"_{name}_{part}" for part in ("total", "scale", "block_sum"))
-        step = F.when(seen == average.seed_bars, F.col(total) / average.seed_bars).when(
-            seen > average.seed_bars, value * average.weight
-        )
-        in_block = F.when(counts, F.col(block_sum) / F.col(scale))
-        block_before = F.zeroifnull(last_before(F.when(offset == block_bars - 1, in_block)))
-        totals[total] = running_sum(F.when(counts, value))
+        step, scale, block_sum = (f"_{name}_{part}" for part in ("step", "scale", "block_sum"))
+        decay = 1 - average.weight
+        in_block = F.col(block_sum) / F.col(scale)
+        block_before = F.zeroifnull(last_before(F.when(ends_block, in_block)))
+        steps[step] = average.step()
         scales[scale] = F.pow(decay, -offset)
-        block_sums[block_sum] = running_sum(F.when(counts, step * F.col(scale)), ["code", "_block"])
+        block_sums[block_sum] = running_sum(F.col(step) * F.col(scale), ("code", "_block"))
         results[name] = in_block + block_before * decay / F.col(scale)
 
     return (
-        bars.withColumns({"_seen": F.count_if(counts).over(so_far()), **totals})
-        .withColumns({"_block": F.floor(seen / block_bars), **scales})
+        bars.withColumns({"_position": bar_number(), **steps})
+        .withColumns({"_block": F.col("_position") - offset, **scales})
         .withColumns(block_sums)
         .withColumns(results)
-        .drop("_seen", "_block", *totals, *scales, *block_sums)
+        .drop("_position", "_block", *steps, *scales, *block_sums)
     )
+
+
+@dataclass(frozen=True, kw_only=True)
+class Recursive:
+    """An indicator: ``averages`` of some ``inputs``, columns ``derived`` from them, ``then`` more.
+
+    Columns whose names start with an underscore are intermediate.
+    """
+
+    inputs: dict[str, Column] = field(default_factory=dict)
+    averages: dict[str, Average]
+    derived: dict[str, Column] = field(default_factory=dict)
+    then: "Recursive | None" = None
+
+
+def add_recursive(bars: DataFrame, *indicators: Recursive) -> DataFrame:
+    """Add the columns of several indicators in as few passes as the deepest of them takes."""
+    inputs, averages, derived = {}, {}, {}
+    for indicator in indicators:
+        inputs |= indicator.inputs
+        averages |= indicator.averages
+        derived |= indicator.derived
+    result = smooth(bars.withColumns(inputs), **averages).withColumns(derived)
+    if later := [indicator.then for indicator in indicators if indicator.then]:
+        result = add_recursive(result, *later)
+    return result.drop(*(name for name in inputs | averages | derived if name.startswith("_")))

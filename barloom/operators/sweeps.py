@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import all_present
-from barloom.functions.windows import bar_number, fill_forward, following, last_before
+from barloom.functions.windows import TICKER, Keys, bar_number, fill_forward, following, last_before
 from barloom.operators.indicators import side_of_average
 from barloom.operators.rules import AverageRule
 
@@ -22,7 +22,7 @@ def rank_periods(
 ) -> DataFrame:
     """``entries``, ``profit`` and ``place`` by profit of each period, per ticker."""
     best_first = Window.partitionBy("code").orderBy(F.desc("profit"), "period")
-    results = _results(_with_sides(bars, periods, first_bar), ["code"], periods, stake)
+    results = _results(_with_sides(bars, periods, first_bar), TICKER, periods, stake)
     return results.withColumn("place", F.row_number().over(best_first))
 
 
@@ -41,7 +41,7 @@ def walk_forward(
     spans = _with_sides(bars, periods, first_bar).where(F.col("bar_no") >= first_bar)
     spans = spans.withColumn("training", F.col("date") <= train_until)
     profits = (
-        _results(spans, ["code", "training"], periods, stake)
+        _results(spans, ("code", "training"), periods, stake)
         .groupBy("code", "period")
         .agg(
             F.max(F.when(training, profit)).alias("train_profit"),
@@ -63,7 +63,7 @@ def _with_sides(bars: DataFrame, periods: Sequence[int], first_bar: int) -> Data
     )
 
 
-def _results(sided: DataFrame, keys: list[str], periods: Sequence[int], stake: int) -> DataFrame:
+def _results(sided: DataFrame, keys: Keys, periods: Sequence[int], stake: int) -> DataFrame:
     """Entries and profit per run of bars and period.
 
     A position decided on a bar is held from the next open to the open after that, or to the last

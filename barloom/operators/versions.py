@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from barloom.functions.numeric import ColumnOrName
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], rank: ColumnOrName) -> DataFrame:
-    """The row with the highest ``rank`` per key; rows of equal rank must be copies.
+def latest_rows(
+    rows: DataFrame, keys: Sequence[str], rank: ColumnOrName, *tie_breaks: ColumnOrName
+) -> DataFrame:
+    """The row with the highest ``rank``, then ``tie_breaks``, per key. Ties must be copies.
 
     This is an aggregate, not a window: each task first reduces its own share, so a key that is
-    polled all day sends one row per task through the shuffle.
+    polled all day sends one row per task through the shuffle. Under a single rank the columns are
+    picked one by one, which Spark can prune and aggregate by hashing.
     """
     values = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.max_by(name, rank).alias(name) for name in values))
+    if not tie_breaks:
+        return rows.groupBy(*keys).agg(*(F.max_by(name, rank).alias(name) for name in values))
+    winner = F.max_by(F.struct(*values), F.struct(rank, *tie_breaks))
+    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")

@@ -10,6 +10,7 @@ from barloom.functions.investors import leading_side, net_by_side
 from barloom.functions.numeric import total
 from barloom.jobs import reports
 from barloom.operators import custom, flows
+from barloom.operators.bars import closes
 from barloom.operators.calendars import between
 from barloom.operators.investor_trades import totals_by_investor
 from barloom.operators.listings import ticker_universe
@@ -72,7 +73,8 @@ def market_buy_power(
 def flow_leader_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's correlations and leader for every past day, without looking ahead."""
     tables = Tables(spark, data_dir)
-    history = flows.leader_history(tables["daily_price"], tables["daily_agent"])
+    days = flows.with_net_buying(closes(tables["daily_price"]), tables["daily_agent"])
+    history = flows.leader_history(days)
     return history.select(*BAR_KEY, "days", "corr_inst", "corr_foreign", "leader")
 
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from barloom.operators import ledger, performance, sweeps
 from barloom.operators.bars import traded
 from barloom.operators.listings import with_market
 from barloom.operators.positions import positions
-from barloom.operators.rules import AverageRule, BollingerRule, RsiRule, Rule
+from barloom.operators.rules import AverageRule, BollingerRule, RsiRule, Rule, fills
 from barloom.schemas import BAR_KEY
 from barloom.sources.tables import Tables
 
@@ -23,49 +22,51 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return traded(Tables(spark, data_dir)["daily_price"])
 
 
-def _for_each(rules: Sequence[Rule], evaluate: Callable[[Rule], DataFrame]) -> DataFrame:
-    results = (evaluate(rule).select(F.lit(rule.name).alias("rule_id"), "*") for rule in rules)
-    return reduce(DataFrame.unionByName, results)
+def _trades(spark: SparkSession, data_dir: str, *rules: Rule) -> DataFrame:
+    return ledger.trades(fills(_bars(spark, data_dir), rules))
+
+
+def _accounts(spark: SparkSession, data_dir: str, *rules: Rule) -> DataFrame:
+    return ledger.accounts(fills(_bars(spark, data_dir), rules))
 
 
 def rsi_rule_trades(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
     """The long and short trades of the RSI 30/70 rule, filled at the close with commission."""
-    return ledger.trades(_bars(spark, data_dir), rule).drop("trade_return_pct")
+    return _trades(spark, data_dir, rule).drop("rule_id", "trade_return_pct")
 
 
 def rsi_rule_equity(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
     """Holding, cash, equity and drawdown of the RSI rule after every bar."""
-    accounts = ledger.accounts(_bars(spark, data_dir), rule)
+    accounts = _accounts(spark, data_dir, rule)
     return accounts.select(*BAR_KEY, "close", "holding", "cash", "equity", "drawdown")
 
 
 def rsi_rule_summary(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
     """Per ticker, the RSI rule's final value, return, drawdown, exposure and trade statistics."""
-    return performance.summary(ledger.accounts(_bars(spark, data_dir), rule), rule.cash)
+    return performance.summary(_accounts(spark, data_dir, rule)).drop("rule_id")
 
 
 def rsi_rule_risk_statistics(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
     """Per ticker, the RSI rule's annual return and volatility, risk ratios and durations."""
-    return performance.risk_statistics(ledger.accounts(_bars(spark, data_dir), rule), rule.cash)
+    return performance.risk_statistics(_accounts(spark, data_dir, rule)).drop("rule_id")
 
 
 def bollinger_rule_trades(spark: SparkSession, data_dir: str, rule: Rule = BOLLINGER) -> DataFrame:
     """The trades of the Bollinger band rule, filled at the next open with commission."""
-    return ledger.trades(_bars(spark, data_dir), rule).drop("side", "trade_return_pct")
+    return _trades(spark, data_dir, rule).drop("rule_id", "side", "trade_return_pct")
 
 
 def sma_rule_trades(spark: SparkSession, data_dir: str, rule: Rule = AVERAGE) -> DataFrame:
     """The ten-share trades of the moving-average rule, filled at the next open."""
-    trades = ledger.trades(_bars(spark, data_dir), rule).withColumnRenamed("gross_profit", "profit")
-    return trades.drop("side", "net_profit", "trade_return_pct")
+    trades = _trades(spark, data_dir, rule).withColumnRenamed("gross_profit", "profit")
+    return trades.drop("rule_id", "side", "net_profit", "trade_return_pct")
 
 
 def rule_portfolio_values(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = (BOLLINGER, AVERAGE)
 ) -> DataFrame:
     """Holding, cash and portfolio value of the Bollinger and moving-average rules on every bar."""
-    bars = _bars(spark, data_dir)
-    return _for_each(rules, lambda rule: ledger.accounts(bars, rule)).select(
+    return _accounts(spark, data_dir, *rules).select(
         "rule_id", *BAR_KEY, "close", "holding", "cash", F.col("equity").alias("portfolio_value")
     )
 
@@ -73,21 +74,16 @@ def rule_portfolio_values(
 def rule_summaries(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = (BOLLINGER, AVERAGE)
 ) -> DataFrame:
-    """Per ticker, the starting and final value and trade statistics of those two rules."""
-    bars = _bars(spark, data_dir)
-    return _for_each(
-        rules, lambda rule: performance.summary(ledger.accounts(bars, rule), rule.cash)
-    )
+    """Per ticker, final value and trade statistics of the Bollinger and moving-average rules."""
+    return performance.summary(_accounts(spark, data_dir, *rules))
 
 
 def rule_comparison(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = (RSI, BOLLINGER, AVERAGE)
 ) -> DataFrame:
     """Win rate and returns of each rule's closed trades, by market."""
-    tables = Tables(spark, data_dir)
-    trades = _for_each(rules, lambda rule: ledger.trades(traded(tables["daily_price"]), rule))
-    by_market = with_market(trades, tables["company_info"])
-    return performance.compare_trades(by_market, ["rule_id", "market"])
+    trades = with_market(_trades(spark, data_dir, *rules), Tables(spark, data_dir)["company_info"])
+    return performance.compare_trades(trades, ["rule_id", "market"])
 
 
 def sma_period_sweep(

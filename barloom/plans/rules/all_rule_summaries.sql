@@ -1,6 +1,6 @@
 -- Each rule's summary per code.
 WITH by_bar AS (
-    SELECT rule_id, code, max(start)::DOUBLE AS start_value, arg_max(equity, date) AS final_value,
+    SELECT code, rule_id, max(start)::DOUBLE AS start_value, arg_max(equity, date) AS final_value,
         (final_value / start_value - 1) * 100 AS return_pct,
         (arg_max(close, date) / arg_min(close, date) - 1) * 100 AS buy_hold_pct,
         min(drawdown) AS max_drawdown, avg((holding <> 0)::INTEGER) * 100 AS exposure_pct

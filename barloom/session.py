@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Series compress well and their windows are costly, so small shuffles still want many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -6,6 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numeric import all_present
+
+_UNKNOWN = -1
+
 
 @dataclass(frozen=True)
 class Field:
@@ -35,23 +39,21 @@ def explode_rows(documents: DataFrame, layout: Sequence[Field]) -> DataFrame:
     per document, before it is exploded.
     """
     header = F.get("grid", 0)
-    bound = documents.withColumns(
-        {"width": F.size(header), **{field.position: _find(header, field) for field in layout}}
-    )
+    known_header = all_present(*(field.position for field in layout if field.required))
+    # The header's verdict is folded into the width. As a condition of its own, Spark would push it
+    # down to the scan and cut every document up a second time there.
+    bound = documents.withColumns({field.position: _find(header, field) for field in layout})
+    bound = bound.withColumn("width", F.when(known_header, F.size(header)).otherwise(_UNKNOWN))
     data_rows = F.slice("grid", 2, F.size("grid"))
-    rows = bound.select("*", F.posexplode_outer(data_rows).alias("row_no", "cells")).drop("grid")
-    known_header = F.lit(True)
-    for field in layout:
-        if field.required:
-            known_header &= F.col(field.position).isNotNull()
+    rows = bound.select("*", F.posexplode_outer(data_rows).alias("row_no", "cells"))
     return rows.withColumns(
         {
             "row_no": F.col("row_no") + 1,
-            "known_header": known_header,
-            "well_formed": known_header & F.size("cells").eqNullSafe(F.col("width")),
+            "known_header": F.col("width") != _UNKNOWN,
+            "well_formed": F.array_size("cells").eqNullSafe(F.col("width")),
             **{f.name: f.parse(F.try_element_at("cells", f.position)) for f in layout},
         }
-    )
+    ).drop("grid", "width")
 
 
 def _find(header: Column, field: Field) -> Column:

@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = 4
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -56,6 +57,16 @@ class Database:
         writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")
         writer.options(url=self.url, **{**options, **self.options}).save()
 
+    def add_unique_index(self, table: str, column: str) -> None:
+        """Index a key column, without which the database may join by nested scans."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            statement = f"CREATE UNIQUE INDEX {table}_key ON {table} ({self.quoted(column)})"
+            connection.createStatement().executeUpdate(statement)
+
     def query(
         self, sql: str, split_by: str | None = None, span: tuple[dt.date, dt.date] | None = None
     ) -> DataFrame:

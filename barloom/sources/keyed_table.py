@@ -1,29 +1,41 @@
 """Parquet tables with a primary key: upsert, insert, replace a date range or replace all.
 
-Every change is a Spark join over only the partitions that it touches, takes effect at once or not
+Every change is a Spark job over only the partitions that it touches, takes effect at once or not
 at all, and can be repeated without harm.
 """
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barloom.operators.skew import broadcast_if_small
 from barloom.schemas import LONG
 from barloom.session import materialize
 from barloom.sources.published import PERIOD, PublishedFolder, Version
+from barloom.sources.tables import Tables
+
+PeriodFilter = Callable[[int], bool]
+
+
+def _every_period(_period: int) -> bool:
+    return True
+
+
+def _no_period(_period: int) -> bool:
+    return False
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds and how it is laid out.
 
-    ``dated_by`` names the date that partitions it, by month or with ``daily`` by day; a key must
-    never move between dates. ``revision`` names an extra stored column with the id of the delivery
-    that a row came from.
+    ``dated_by`` names the date that partitions it, by month or with ``daily`` by day. It is never
+    null, and a key never moves to another date. ``revision`` names an extra stored column with the
+    id of the delivery that a row came from.
     """
 
     name: str
@@ -39,6 +51,12 @@ class TableSpec:
         extra = [T.StructField(self.revision, LONG)] if self.revision else []
         return T.StructType([*self.schema, *extra])
 
+    @property
+    def layout(self) -> str:
+        """The types and the partitioning in words, which are stored with the table."""
+        unit = f" by {'day' if self.daily else 'month'} of {self.dated_by}" if self.dated_by else ""
+        return self.stored_schema.simpleString() + unit
+
     def period(self) -> Column:
         """A row's partition: yyyyMM or yyyyMMdd as a number, or 0 in a table without dates."""
         if not self.dated_by:
@@ -51,6 +69,15 @@ class TableSpec:
         month = day.year * 100 + day.month
         return month * 100 + day.day if self.daily else month
 
+    def periods_of(self, days: Collection[dt.date]) -> PeriodFilter:
+        """Picks the partitions that hold one of ``days``."""
+        periods = set(map(self.period_of, days))
+        return lambda period: period in periods
+
+    def periods_between(self, start: dt.date, end: dt.date) -> PeriodFilter:
+        """Picks the partitions that hold a day from ``start`` through ``end``."""
+        return lambda period: self.period_of(start) <= period <= self.period_of(end)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -61,15 +88,25 @@ class Change:
     after: DataFrame
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """Rows to merge, with their number and what they touch: partitions, and rows within them."""
+
+    rows: DataFrame
+    size: int
+    periods: PeriodFilter
+    same_dates: Column
+
+
 class KeyedTable:
     """One table under ``root``. Rows given to it must have non-null keys, each at most once.
 
-    ``starts_as`` is an existing table to take over. It is read where it lies until the first
-    change, which copies it along in the same pass.
+    With ``starts_as`` it takes over the table of its name in another folder. That is read where it
+    lies until the first change, which copies it along in the same pass.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, starts_as: DataFrame | None = None
+        self, spark: SparkSession, root: str, spec: TableSpec, starts_as: Tables | None = None
     ):
         self.spark = spark
         self.spec = spec
@@ -79,40 +116,44 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether the table was created, written or taken over."""
-        return self._starts_as is not None or self.folder.current().number > 0
+        return self._starts_as is not None or self._current().number > 0
 
     def create(self) -> None:
         """Create the table empty, with its declared types, unless it exists."""
         if not self.exists():
-            self.folder.publish(Version(), {}, self.spec.stored_schema.simpleString())
+            self.folder.publish(Version(1, self.spec.layout))
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not affect the returned frame."""
-        return self._scan(self.folder.current()).select(*self.spec.schema.names)
+        return self._scan(self._current()).select(*self.spec.schema.names)
+
+    def read_dates(self, days: Collection[dt.date]) -> DataFrame:
+        """The rows of some dates, read from their partitions only."""
+        rows = self._scan(self._current(), self.spec.periods_of(days))
+        return rows.where(self._date.isin(*days)).select(*self.spec.schema.names)
 
     def read_between(self, start: dt.date, end: dt.date) -> DataFrame:
         """The rows dated from ``start`` through ``end``, read from their partitions only."""
-        version = self.folder.current()
-        rows = self._scan(version, self._periods_between(version, start, end))
-        return rows.where(self._dated(start, end)).select(*self.spec.schema.names)
+        rows = self._scan(self._current(), self.spec.periods_between(start, end))
+        return rows.where(self._date.between(start, end)).select(*self.spec.schema.names)
 
     def latest_date(self) -> dt.date | None:
         """The latest stored date, read from the latest partition only."""
-        version = self.folder.current()
-        newest = [max(version.partitions)] if version.partitions else None
-        return self._scan(version, newest).agg(F.max(self.spec.dated_by)).first()[0]
+        version = self._current()
+        newest = max(version.partitions, default=None)
+        rows = self._scan(version, lambda period: period == newest)
+        return rows.agg(F.max(self._date)).first()[0]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self.folder.current(), self._conform(rows), replacing=None)
+        self._write(self._current(), self._conform(rows), replacing=_every_period)
 
     def replace_between(self, rows: DataFrame, start: dt.date, end: dt.date = dt.date.max) -> None:
         """Delete the rows dated from ``start`` through ``end`` and insert those of ``rows``."""
-        version = self.folder.current()
-        periods = self._periods_between(version, start, end)
-        kept = self._scan(version, periods).where(~self._dated(start, end))
-        fresh = self._conform(rows).where(self._dated(start, end))
-        self._write(version, kept.unionByName(fresh), replacing=periods)
+        version, periods = self._current(), self.spec.periods_between(start, end)
+        in_range = self._date.between(start, end)
+        kept = self._scan(version, periods).where(~in_range)
+        self._write(version, kept.unionByName(self._conform(rows).where(in_range)), periods)
 
     def upsert(
         self, rows: DataFrame, newer_only: bool = False, delete_where: Column | None = None
@@ -122,63 +163,35 @@ class KeyedTable:
         With ``newer_only``, a row of a lower revision than the stored one is ignored. A row that
         meets ``delete_where`` removes its key instead.
         """
-        version, before = self.folder.current(), self.read()
-        batch = materialize(self._conform(rows))
-        periods = self._periods_of(version, batch)
-        stored = self._scan(version, periods)
+        version, before, batch = self._current(), self.read(), self._stage(rows)
+        stored, incoming = self._scan(version, batch.periods), batch.rows
         if newer_only:
-            batch = self._not_superseded(batch, stored)
-        kept = stored.join(batch, self._keys, "left_anti")
+            incoming = self._not_superseded(incoming, stored.where(batch.same_dates))
+        replaced_keys = broadcast_if_small(incoming.select(*self._keys), batch.size)
+        kept = stored.join(replaced_keys, self._keys, "left_anti")
         if delete_where is not None:
-            batch = batch.where(~delete_where.eqNullSafe(True))
-        self._write(version, kept.unionByName(batch), replacing=periods)
-        return Change(before, batch, self.read())
+            incoming = incoming.where(~delete_where.eqNullSafe(True))
+        self._write(version, kept.unionByName(incoming), replacing=batch.periods)
+        return Change(before, incoming, self.read())
 
     def insert(self, rows: DataFrame) -> Change:
-        """Add the rows whose key is not taken yet. No stored file is rewritten."""
-        version, before = self.folder.current(), self.read()
-        batch = materialize(self._conform(rows))
-        stored = self._scan(version, self._periods_of(version, batch))
-        fresh = batch.join(stored, self._keys, "left_anti")
-        self._write(version, fresh if version.number else stored.unionByName(fresh), replacing=())
+        """Add the rows whose key is not taken yet. No file of the table is rewritten."""
+        version, before, batch = self._current(), self.read(), self._stage(rows)
+        stored = self._scan(version, batch.periods)
+        fresh = batch.rows.join(stored.where(batch.same_dates), self._keys, "left_anti")
+        written = fresh if version.number else stored.unionByName(fresh)
+        self._write(version, written, replacing=_no_period)
         return Change(before, fresh, self.read())
 
-    def _not_superseded(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        revision, held = F.col(self.spec.revision), F.col("stored_revision")
-        revisions = stored.where(revision.isNotNull()).select(
-            *self._keys, revision.alias("stored_revision")
-        )
-        compared = batch.join(revisions, self._keys, "left")
-        return compared.where(held.isNull() | (revision >= held)).drop("stored_revision")
-
-    def _dated(self, start: dt.date, end: dt.date) -> Column:
-        return F.col(self.spec.dated_by).between(start, end)
-
-    def _periods_between(self, version: Version, start: dt.date, end: dt.date) -> list[int] | None:
-        if not version.number:
-            return None
-        first, last = self.spec.period_of(start), self.spec.period_of(end)
-        return [period for period in version.partitions if first <= period <= last]
-
-    def _periods_of(self, version: Version, rows: DataFrame) -> list[int] | None:
-        if not version.partitions or not self.spec.dated_by:
-            return None
-        return [row[0] for row in rows.select(self.spec.period()).distinct().collect()]
-
-    def _scan(self, version: Version, periods: Collection[int] | None = None) -> DataFrame:
-        """The stored rows of some periods, or of all if ``periods`` is None."""
-        if not version.number and self._starts_as is not None:
-            return self._conform(self._starts_as)
-        paths = [
-            f"{self.folder.path}/{name}"
-            for period, names in version.partitions.items()
-            if periods is None or period in periods
-            for name in names
-        ]
-        if not paths:
-            nulls = (F.lit(None).alias(name) for name in self.spec.schema.names)
-            return self._conform(self.spark.range(0).select(*nulls).limit(0))
-        return self.spark.read.schema(self.spec.stored_schema).parquet(*paths)
+    @property
+    def _date(self) -> Column:
+        return F.col(self.spec.dated_by)
+
+    def _current(self) -> Version:
+        version = self.folder.current()
+        if version.number and version.layout != self.spec.layout:
+            raise ValueError(f"{self.folder.path} holds {version.layout}, not {self.spec.layout}")
+        return version
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bind columns by name and cast them to the stored types."""
@@ -186,13 +199,38 @@ class KeyedTable:
             rows = rows.withColumn(self.spec.revision, F.lit(None))
         return rows.to(self.spec.stored_schema)
 
-    def _write(self, base: Version, rows: DataFrame, replacing: Collection[int] | None) -> None:
-        """Publish ``rows`` in place of some periods, or of all if ``replacing`` is None."""
+    def _stage(self, rows: DataFrame) -> _Batch:
+        """Compute a batch once. Only its row count per date leaves the cluster."""
+        rows = materialize(self._conform(rows))
+        if not self.spec.dated_by:
+            return _Batch(rows, rows.count(), _every_period, F.lit(True))
+        sizes = dict(rows.groupBy(self._date).count().collect())
+        return _Batch(rows, sum(sizes.values()), self.spec.periods_of(sizes), self._date.isin(*sizes))
+
+    def _not_superseded(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        revision, held = F.col(self.spec.revision), F.col("_held")
+        revisions = stored.where(revision.isNotNull()).select(*self._keys, revision.alias("_held"))
+        compared = incoming.join(revisions, self._keys, "left")
+        return compared.where(held.isNull() | (revision >= held)).drop("_held")
+
+    def _scan(self, version: Version, wanted: PeriodFilter = _every_period) -> DataFrame:
+        """The stored rows of the wanted periods, or all rows of a table yet to be taken over."""
+        if not version.number and self._starts_as is not None:
+            return self._conform(self._starts_as[self.spec.name])
+        paths = [
+            f"{self.folder.path}/{name}"
+            for period in filter(wanted, version.partitions)
+            for name in version.partitions[period]
+        ]
+        return self.spark.read.schema(self.spec.stored_schema).parquet(*paths)
+
+    def _write(self, base: Version, rows: DataFrame, replacing: PeriodFilter) -> None:
+        """Publish ``rows`` in place of some periods of ``base`` and in addition to the others."""
         # Rebalancing splits a large period over many tasks and merges small ones into few files.
         by_period = [PERIOD] if self.spec.dated_by else []
         arranged = rows.withColumn(PERIOD, self.spec.period()).hint("rebalance", *by_period)
         partitions = self.folder.write(arranged.sortWithinPartitions(PERIOD, *self._keys))
         for period, names in base.partitions.items():
-            if replacing is not None and period not in replacing:
+            if not replacing(period):
                 partitions[period] = names + partitions.get(period, [])
-        self.folder.publish(base, partitions, self.spec.stored_schema.simpleString())
+        self.folder.publish(Version(base.number + 1, self.spec.layout, partitions))

@@ -92,7 +92,7 @@ def checked_bar_lines(files: DataFrame) -> DataFrame:
 
 def accepted_bars(lines: DataFrame) -> DataFrame:
     """One bar per code and date from the checked lines: the last good one of the latest file."""
-    good = lines.where(F.col("reason").isNull())
+    good = lines.where(F.col("reason").isNull()).drop("reason", "line")
     return _last_line_wins(good).select(*BAR_KEY, *OHLCV, "adj_close", "chg", "file_id")
 
 
@@ -120,4 +120,4 @@ def _records(
 
 
 def _last_line_wins(lines: DataFrame) -> DataFrame:
-    return latest_rows(lines, BAR_KEY, F.struct("file_id", "row_no"))
+    return latest_rows(lines, BAR_KEY, "file_id", "row_no")

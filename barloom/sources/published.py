@@ -10,7 +10,8 @@ folder, and one small file then says which folders make up the table. Nothing is
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ class Version:
     """The folders of each period at one moment. Number 0 means that nothing is published."""
 
     number: int = 0
+    layout: str = ""
     partitions: Partitions = field(default_factory=dict)
 
 
@@ -31,22 +33,19 @@ class PublishedFolder:
     """A folder on any Hadoop file system, with one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def current(self) -> Version:
         """The latest published version."""
-        names = [name for name in self._list("versions") if name.endswith(".json")]
-        if not names:
+        number = self._latest_number()
+        if not number:
             return Version()
-        stream = self._files.open(self._at(f"versions/{max(names)}"))
-        try:
+        with closing(self._files.open(self._version_file(number))) as stream:
             content = json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
         partitions = {int(period): folders for period, folders in content["partitions"].items()}
-        return Version(content["number"], partitions)
+        return Version(number, content["layout"], partitions)
 
     def write(self, rows: DataFrame) -> Partitions:
         """Write rows by their ``period`` column into a new folder that no reader sees yet."""
@@ -54,25 +53,27 @@ class PublishedFolder:
         rows.write.partitionBy(PERIOD).parquet(f"{self.path}/{folder}")
         return {int(name.rpartition("=")[2]): [name] for name in self._partitions_in(folder)}
 
-    def publish(self, base: Version, partitions: Partitions, columns: str) -> None:
-        """Make ``partitions`` the version after ``base``, unless another writer got there first."""
-        number = base.number + 1
-        content = {"number": number, "columns": columns, "partitions": partitions}
+    def publish(self, version: Version) -> None:
+        """Make ``version`` the current one, unless another writer has taken its number."""
         draft = self._at(f"versions/{uuid.uuid4().hex}.draft")
-        final = self._at(f"versions/{number:010d}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(json.dumps(asdict(version)).encode())
+        final = self._version_file(version.number)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"{self.path} was changed by another writer; run the job again")
 
     def unused_folders(self) -> list[str]:
         """Partition folders that are superseded or were never published, for a retention job."""
         used = {name for names in self.current().partitions.values() for name in names}
-        written = {name for run in self._list("data") for name in self._partitions_in(f"data/{run}")}
-        return [f"{self.path}/{name}" for name in sorted(written - used)]
+        written = (self._partitions_in(f"data/{name}") for name in self._list("data"))
+        return [f"{self.path}/{name}" for name in sorted(set().union(*written) - used)]
+
+    def _latest_number(self) -> int:
+        """Hadoop returns the matches of a glob in order, so only the last one is looked at."""
+        found = self._files.globStatus(self._at("versions/*.json"))
+        if not found:
+            return 0
+        return int(found[len(found) - 1].getPath().getName().removesuffix(".json"))
 
     def _partitions_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._list(folder) if name.startswith(f"{PERIOD}=")]
@@ -83,5 +84,8 @@ class PublishedFolder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(path)]
 
+    def _version_file(self, number: int):
+        return self._at(f"versions/{number:010d}.json")
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

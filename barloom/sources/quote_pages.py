@@ -10,6 +10,7 @@ from barloom.functions.numeric import all_present
 from barloom.functions.text import number_after_last, parse_date, parse_grouped_digits
 from barloom.operators.versions import latest_rows
 from barloom.schemas import BAR_KEY, OHLCV
+from barloom.session import materialize
 from barloom.sources.headed_rows import Field, explode_rows
 from barloom.sources.tables import spread
 
@@ -26,6 +27,7 @@ QUOTE_LAYOUT = (
 # Class of the pager cell that links to a ticker's last page.
 LAST_PAGE_CELL = "pgRR"
 
+_PAGE_KEY = ["code", "page"]
 _PAGES_PER_CHUNK = 10_000
 
 
@@ -40,9 +42,7 @@ def scraped_bars(pages: DataFrame) -> DataFrame:
     complete = F.col("well_formed") & all_present(*(field.name for field in QUOTE_LAYOUT))
     rows = explode_rows(tables, QUOTE_LAYOUT).where(complete)
     bars = rows.select(*BAR_KEY, *OHLCV, "page", "fetch_id", "row_no")
-    return latest_rows(bars, BAR_KEY, F.struct("fetch_id", -F.col("row_no"))).drop(
-        "fetch_id", "row_no"
-    )
+    return latest_rows(bars, BAR_KEY, "fetch_id", -F.col("row_no")).drop("fetch_id", "row_no")
 
 
 def fetch_plan(pages: DataFrame) -> DataFrame:
@@ -52,21 +52,22 @@ def fetch_plan(pages: DataFrame) -> DataFrame:
     chunks, so that a pager that names a huge last page burdens no single task.
     """
     page, last_page = F.col("page"), F.col("last_page")
-    link = F.when(page == 1, html.link_in_cell(F.col("html"), LAST_PAGE_CELL))
+    link = F.when(page == 1, html.link_in_cell(F.col("html"), LAST_PAGE_CELL)).alias("link")
     usable = pages.where(html.has_table(F.col("html")))
-    first_pages = usable.where(page == 1).select("code", "fetch_id", "url", link.alias("link"))
-    pagers = latest_rows(first_pages, ["code"], "fetch_id").withColumn(
-        "last_page", F.greatest(number_after_last(F.col("link"), "="), F.lit(1))
+    landed = materialize(
+        latest_rows(usable.select("code", "page", "fetch_id", "url", link), _PAGE_KEY, "fetch_id")
+    )
+    pagers = landed.where(page == 1).select(
+        "code", "url", F.greatest(number_after_last(F.col("link"), "="), F.lit(1)).alias("last_page")
     )
     chunk_starts = F.sequence(F.lit(1), last_page.cast("long"), F.lit(_PAGES_PER_CHUNK))
     chunks = pagers.withColumn("start", F.explode(chunk_starts)).repartition("code", "start")
     numbers = F.sequence("start", F.least(F.col("start") + (_PAGES_PER_CHUNK - 1), last_page))
     planned = chunks.withColumn("page", F.explode(numbers.cast("array<int>")))
-    landed = usable.select("code", "page", F.lit(True).alias("landed")).distinct()
-    return planned.join(landed, ["code", "page"], "left").select(
+    return planned.join(landed.select(*_PAGE_KEY, "fetch_id"), _PAGE_KEY, "left").select(
         "code",
         "page",
         "last_page",
         F.regexp_replace("url", F.lit(r"=[^=]*+\z"), F.concat(F.lit("="), page)).alias("url"),
-        F.col("landed").isNotNull().alias("landed"),
+        F.col("fetch_id").isNotNull().alias("landed"),
     )

@@ -1,4 +1,6 @@
-"""The store: the company, price and flow tables under one root, and whatever jobs put beside them."""
+"""The store: the company, price and flow tables under one root, and what jobs put beside them."""
+
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -17,14 +19,18 @@ class Store:
     """Keyed tables under ``root``, on a file system that all executors share.
 
     ``starts_as`` names existing company, price and flow tables that the store takes over.
+    ``daily`` partitions dated tables by day instead of by month, so that a load rewrites only the
+    days that it brings. Choose it once a single day fills files of a good size.
     """
 
-    def __init__(self, spark: SparkSession, root: str, starts_as: Tables | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, starts_as: Tables | None = None, daily: bool = False
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.daily = daily
         self.companies, self.prices, self.flows = (
-            KeyedTable(spark, self.root, spec, starts_as[spec.name] if starts_as else None)
-            for spec in (COMPANIES, PRICES, FLOWS)
+            self.table(spec, starts_as) for spec in (COMPANIES, PRICES, FLOWS)
         )
 
     @classmethod
@@ -37,6 +43,7 @@ class Store:
         for table in (self.companies, self.prices, self.flows):
             table.create()
 
-    def table(self, spec: TableSpec) -> KeyedTable:
-        """Another table of the store, such as a report."""
-        return KeyedTable(self.spark, self.root, spec)
+    def table(self, spec: TableSpec, starts_as: Tables | None = None) -> KeyedTable:
+        """A table of the store, such as a report."""
+        laid_out = replace(spec, daily=spec.daily or self.daily)
+        return KeyedTable(self.spark, self.root, laid_out, starts_as)

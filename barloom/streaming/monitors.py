@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.numeric import all_present, is_finite
+from barloom.operators.calendars import distinct_dates
 from barloom.operators.feed import EXCHANGE, classify_arrivals, from_provider
 from barloom.schemas import BAR_KEY, DATE, FLAG, LONG, OHLCV, TEXT, TIME, schema_of
 from barloom.session import materialize
@@ -62,17 +63,14 @@ def _whole_units(seconds: int) -> Column:
 def watch_health(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``feed_health``: hourly counts of deliveries, incomplete bars and bars for past days.
 
-    New deliveries are noted in ``seen_deliveries``, and the hours of a batch are then counted again
+    New deliveries are noted in ``seen_deliveries``, and the days of a batch are then counted again
     from there, so a replayed batch changes nothing.
     """
     seen, health = store.table(SEEN_DELIVERIES), store.table(FEED_HEALTH)
 
     def count_hours(deliveries: DataFrame, _batch_id: int) -> None:
-        first, last = deliveries.agg(F.min("day"), F.max("day")).first()
-        if not first:
-            return
         seen.insert(deliveries.distinct())
-        hours = seen.read_between(first, last).groupBy("provider", "hour_start")
+        hours = seen.read_dates(distinct_dates(deliveries, "day")).groupBy("provider", "hour_start")
         health.upsert(
             hours.agg(
                 F.count("*").alias("deliveries"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.operators import investor_trades
-from barloom.operators.calendars import between
+from barloom.operators.calendars import distinct_dates
 from barloom.operators.feed import exchange_deliveries, final_bars
 from barloom.operators.flows import MARKET_BUY_POWER, with_daily_buy_power
 from barloom.schemas import BAR_KEY, DATE, DOUBLE, LONG, TEXT, schema_of
@@ -60,10 +60,8 @@ def alert_buy_power(
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
         changed = materialize(changed)
-        first, last = changed.agg(F.min("date"), F.max("date")).first()
-        if first:
-            scored = with_daily_buy_power(changed, between(market_caps, first, last))
-            alerts.upsert(scored, delete_where=withdrawn)
+        caps = market_caps.where(F.col("date").isin(distinct_dates(changed)))
+        alerts.upsert(with_daily_buy_power(changed, caps), delete_where=withdrawn)
 
     nets = investor_trades.major_net_buying(trades)
     writer = nets.writeStream.outputMode("update").foreachBatch(merge)

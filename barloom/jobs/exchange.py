@@ -6,9 +6,11 @@ Tickers without usable data are simply absent from a batch and never fail it.
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import starmap
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,17 +60,26 @@ def daily_load(
     prices: bool = True,
     flows: bool = True,
 ) -> dict[str, Change]:
-    """Run the loads that are switched on for ``base_date``, and tell what each table received."""
+    """Run the loads that are switched on for ``base_date``, and tell what each table received.
+
+    They write different tables, so they share the cluster instead of waiting for each other.
+    """
     store.create_tables()
     universe = materialize(ticker_universe(landed["listings"], base_date))
-    changes = {}
+    loads = {}
     if companies:
-        changes["company_info"] = load_companies(store, universe, base_date)
+        loads["company_info"] = load_companies, store
     if prices:
-        changes["daily_price"] = load_prices(store, landed["price_feed"], universe, base_date)
+        loads["daily_price"] = load_prices, store, landed["price_feed"]
     if flows:
-        changes["daily_agent"] = load_flows(store, landed["investor_trades"], universe, base_date)
-    return changes
+        loads["daily_agent"] = load_flows, store, landed["investor_trades"]
+    in_this_job = inheritable_thread_target(store.spark)
+    with ThreadPoolExecutor() as pool:
+        running = {
+            table: pool.submit(in_this_job(load), *inputs, universe, base_date)
+            for table, (load, *inputs) in loads.items()
+        }
+    return {table: change.result() for table, change in running.items()}
 
 
 def summarize(spark: SparkSession, changes: Mapping[str, Change]) -> DataFrame:

@@ -8,48 +8,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import clamp, total
-from barloom.functions.windows import bar_number, last_bars, previous, rolling_mean
+from barloom.functions.windows import bar_number, previous, rolling_mean
 from barloom.operators.reversals import TARGET_RATIO, forward_outcomes
 from barloom.schemas import BAR_KEY
 from barloom.session import materialize
 
 HISTORY_BARS = 60
-FEATURES = ("calm_20", "calm_60", "range_20", "day_reach", "reached", "trend_20", "trend_60")
+FEATURES = ("move_20", "move_60", "range_20", "day_reach", "reached", "trend_20", "trend_60")
 
-# A day's move counts as no less and no more than this, so that halts and splits do not dominate.
-_SMALLEST_MOVE, _LARGEST_MOVE = 0.002, 0.1
+
+def _basis_points(distance: Column, at_most: int) -> Column:
+    """A price distance as whole basis points of the close, capped so that no one day dominates."""
+    return clamp(F.abs(distance) / F.col("close") * 10_000, 20, at_most).cast("int")
 
 
 def labelled_bars(bars: DataFrame) -> DataFrame:
     """The traded bars with enough history and a finished horizon, with features and ``success``.
 
-    Features look back only: how far the target is in units of the usual daily move, the usual
-    daily range, how close the day's own high came, and where the close stands to its averages.
+    Features look back only: the logarithms of the usual daily move and range, how much of the way
+    to the target the day's own high went, and where the close stands against its averages.
     """
-    close, gain = F.col("close"), float(TARGET_RATIO - 1)
-    moves = bars.withColumns(
+    close = F.col("close")
+    days = bars.withColumns(
         {
             "bar_no": bar_number(),
-            "move": clamp(F.abs(close / previous("close") - 1), _SMALLEST_MOVE, _LARGEST_MOVE),
-            "range": clamp(F.abs(F.col("high") - F.col("low")) / close, _SMALLEST_MOVE, 1.0),
-            "day_reach": clamp((F.col("high") / close - 1) / gain, 0.0, 1.0),
-        }
-    )
-    described = moves.withColumns(
-        {
-            "range_20": F.log(F.avg("range").over(last_bars(20))),
-            "reached": (F.col("day_reach") == 1).cast("double"),
-            **{f"calm_{n}": F.log(gain / F.avg("move").over(last_bars(n))) for n in (20, 60)},
-            **{
-                f"trend_{n}": F.tanh(F.log(close / rolling_mean(moves, "close", n)) * 4)
-                for n in (20, 60)
-            },
+            "move": _basis_points(F.zeroifnull(close - previous("close")), at_most=1_000),
+            "range": _basis_points(F.col("high") - F.col("low"), at_most=3_000),
+            "day_reach": clamp((F.col("high") / close - 1) / float(TARGET_RATIO - 1), 0.0, 1.0),
         }
     )
+    features = {
+        "range_20": F.log(rolling_mean(days, "range", 20)),
+        "reached": (F.col("day_reach") == 1).cast("double"),
+    }
+    for period in (20, 60):
+        features[f"move_{period}"] = F.log(rolling_mean(days, "move", period))
+        features[f"trend_{period}"] = F.tanh(4 * F.log(close / rolling_mean(days, "close", period)))
     judged = (F.col("bar_no") >= HISTORY_BARS) & F.col("horizon_complete")
-    return forward_outcomes(described).where(judged).select(
-        *BAR_KEY, "horizon_end", "success", *FEATURES
-    )
+    labelled = forward_outcomes(days).withColumns(features).where(judged)
+    return labelled.select(*BAR_KEY, "horizon_end", "success", *FEATURES)
 
 
 def fit_probability(training: DataFrame) -> Column:

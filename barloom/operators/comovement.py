@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import all_present
+from barloom.operators.calendars import distinct_dates
 from barloom.operators.components import connected_components, local_components
-from barloom.operators.skew import salted_join
+from barloom.operators.skew import look_up
 from barloom.operators.tiles import BLOCK, assign_blocks, is_diagonal, sides_of
 from barloom.session import materialize
 
@@ -29,8 +30,7 @@ def change_vectors(prices: DataFrame, min_values: int = 40) -> DataFrame:
 
     Tickers with fewer than ``min_values`` changes or with a constant series are left out.
     """
-    days = prices.select(F.unix_date("date").alias("day")).distinct()
-    calendar = np.sort([row.day for row in days.collect()])
+    calendar = np.array(distinct_dates(prices), dtype="datetime64[D]").astype(np.int64)
 
     def standardize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +140,7 @@ def linked_groups(
     groups = connected_components(linked.select("code", "first")).toDF("code", "group_code")
     sizes = groups.groupBy("group_code").agg(F.count("*").alias("group_size"))
     links = linked.groupBy("code").agg(F.sum("links").alias("links"))
-    described = salted_join(groups, sizes, ["group_code"], "code").join(links, "code")
+    described = look_up(groups, sizes, ["group_code"], "code").join(links, "code")
     return members.join(described, "code", "left").select(
         "code",
         "sector",

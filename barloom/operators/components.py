@@ -9,7 +9,7 @@ from barloom.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column edge table with the smallest node of its ``component``.
+    """Each ``node`` that an edge joins to another, with the smallest node of its ``component``.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which take polylogarithmically many passes even on a long chain.
@@ -20,10 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(links.where(F.col("node") != F.col("peer")).distinct())
     while not _only_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
-    nodes = edges.select(F.explode(F.array(one, other)).alias("node")).distinct()
-    return nodes.join(links, "node", "left").select(
-        "node", F.coalesce("peer", "node").alias("component")
-    )
+    centres = links.select(F.col("peer").alias("node"), "peer").distinct()
+    return links.union(centres).toDF("node", "component")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -36,9 +36,8 @@ def correlation_matrices(watchlists: DataFrame, bars: DataFrame, tile_size: int
 
     A pair is correlated over the ``n`` dates that both tickers have.
     """
-    histories = bars.groupBy("code").agg(
-        F.collect_list(F.struct(F.unix_date("date").alias("day"), "close")).alias("history")
-    )
+    history = F.collect_list(F.struct(F.unix_date("date").alias("day"), "close"))
+    histories = watched(bars, watchlists).groupBy("code").agg(history.alias("history"))
     entries = assign_blocks(members(watchlists), ["list_id"], tile_size)
     placed = entries.withColumn("block", F.xxhash64("list_id", *BLOCK))
     blocks = salted_join(placed, histories, ["code"], "block", rows_per_slice=_ENTRIES_PER_SLICE)

@@ -28,22 +28,24 @@ def stream_buy_power_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of ticker-days on which major investors bought over 0.1 percent of value."""
     store, tables = Store.temporary(spark), Tables(spark, data_dir)
     trades = tables.stream("investor_trades")
-    upserts.alert_buy_power(store, trades, tables["market_caps"]).awaitTermination()
+    upserts.alert_buy_power(store, trades, lambda: tables["market_caps"]).awaitTermination()
     return store.table(upserts.BUY_POWER_ALERTS).read()
 
 
+def _tracked(spark: SparkSession, data_dir: str, tracker: signals.Tracker) -> DataFrame:
+    store = Store.temporary(spark)
+    signals.track(store, Tables(spark, data_dir).stream("daily_price"), tracker).awaitTermination()
+    return signals.read_reported(store, tracker).where(~F.col("late")).drop("late")
+
+
 def stream_sma_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-bar average, regime and buy or sell signal of each bar that arrived in time."""
-    store, tables = Store.temporary(spark), Tables(spark, data_dir)
-    signals.emit_sma_signals(store, tables.stream("daily_price")).awaitTermination()
-    return signals.read_output(store, "sma_signals").where(~F.col("late")).drop("late")
+    return _tracked(spark, data_dir, signals.AverageSignals())
 
 
 def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each bar on which a ticker's RSI entered the oversold or overbought zone."""
-    store, tables = Store.temporary(spark), Tables(spark, data_dir)
-    signals.emit_rsi_alerts(store, tables.stream("daily_price")).awaitTermination()
-    return signals.read_output(store, "rsi_alerts")
+    return _tracked(spark, data_dir, signals.RsiAlerts())
 
 
 def stream_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:

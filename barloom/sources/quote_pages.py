@@ -39,8 +39,9 @@ def scraped_bars(pages: DataFrame) -> DataFrame:
     tables = spread(pages).select(
         "fetch_id", "code", "page", html.first_table(F.col("html")).alias("grid")
     )
-    complete = F.col("well_formed") & all_present(*(field.name for field in QUOTE_LAYOUT))
-    rows = explode_rows(tables, QUOTE_LAYOUT).where(complete)
+    shaped = F.col("well_formed") & (F.size("cells") == len(QUOTE_LAYOUT))
+    complete = all_present(*(field.name for field in QUOTE_LAYOUT))
+    rows = explode_rows(tables, QUOTE_LAYOUT).where(shaped & complete)
     bars = rows.select(*BAR_KEY, *OHLCV, "page", "fetch_id", "row_no")
     return latest_rows(bars, BAR_KEY, "fetch_id", -F.col("row_no")).drop("fetch_id", "row_no")
 

@@ -5,148 +5,157 @@ ticker's last one is *late* and moves nothing: to apply a correction, run the ba
 the corrected table. Results are appended exactly once by Spark's file sink.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import ClassVar, Protocol
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barloom.operators.bars import closes
 from barloom.operators.rules import AverageRule, RsiRule
-from barloom.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, schema_of
+from barloom.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, schema_of
 from barloom.sources.store import Store
 from barloom.streaming import runs
 
-OUTPUTS = {
-    "sma_signals": {"sma": DOUBLE, "regime": TEXT, "action": TEXT, "holding": FLAG, "late": FLAG},
-    "rsi_alerts": {"rsi": DOUBLE, "zone": TEXT},
-}
+Types = dict[str, T.DataType]
+Step = tuple[dict[str, np.ndarray], tuple]
 
-Columns = dict[str, np.ndarray]
 
+class Tracker(Protocol):
+    """A calculation that follows one ticker's closes and writes to the folder ``name``.
 
-def emit_sma_signals(
-    store: Store,
-    prices: DataFrame,
-    period: int = AverageRule.period,
-    first_bar: int = AverageRule.first_bar,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Append every bar's average, regime, action and position to ``sma_signals``.
-
-    A late bar gets a row that is flagged ``late`` and has none of these.
+    ``columns`` are what it adds to a bar and ``memory`` what it carries from batch to batch. Only
+    bars with a value in the column ``reported_by`` are written.
     """
 
-    def advance(new: np.ndarray, bar_no: np.ndarray, memory: tuple | None) -> tuple[Columns, tuple]:
-        recent, was_holding = memory or ([], False)
+    name: ClassVar[str]
+    columns: ClassVar[Types]
+    memory: ClassVar[Types]
+    reported_by: ClassVar[str]
+
+    def advance(self, new: np.ndarray, bar_no: np.ndarray, *memory) -> Step:
+        """The columns for the ``new`` closes, and the memory after them. It starts without any."""
+
+
+@dataclass(frozen=True)
+class AverageSignals:
+    """Every bar's moving average, its regime, the resulting ``buy`` or ``sell``, and the position."""
+
+    period: int = AverageRule.period
+    first_bar: int = AverageRule.first_bar
+
+    name: ClassVar[str] = "sma_signals"
+    columns: ClassVar[Types] = {"sma": DOUBLE, "regime": TEXT, "action": TEXT, "holding": FLAG}
+    memory: ClassVar[Types] = {"recent": T.ArrayType(LONG), "held": FLAG}
+    reported_by: ClassVar[str] = "close"
+
+    def advance(
+        self, new: np.ndarray, bar_no: np.ndarray, recent: Sequence[int] = (), held: bool = False
+    ) -> Step:
+        """Compare each close with the exact sum of the latest ones."""
         known = np.concatenate([np.array(recent, np.int64), new])
-        totals = np.convolve(known, np.ones(period, np.int64))[len(recent) : len(known)]
-        side = np.where(bar_no >= period, np.sign(new * period - totals), 0)
-        decides = (side != 0) & (bar_no >= first_bar)
+        totals = np.convolve(known, np.ones(self.period, np.int64))[len(recent) : len(known)]
+        warm = bar_no >= self.period
+        side = np.where(warm, np.sign(new * self.period - totals), 0)
+        decides = (side != 0) & (bar_no >= self.first_bar)
         decided_at = np.maximum.accumulate(np.where(decides, np.arange(len(new)), -1))
-        holding = np.where(decided_at >= 0, side[decided_at] > 0, was_holding)
-        trades = np.diff(holding, prepend=was_holding)
+        holding = np.where(decided_at >= 0, side[decided_at] > 0, held)
+        trades = np.diff(holding, prepend=held)
         columns = {
-            "sma": np.where(bar_no >= period, totals / period, np.nan),
+            "sma": np.where(warm, totals / self.period, np.nan),
             "regime": np.where(side != 0, np.where(side > 0, "over", "under"), None),
             "action": np.where(trades, np.where(holding, "buy", "sell"), None),
             "holding": holding,
         }
-        return columns, (known[-period:].tolist(), bool(holding[-1]))
+        return columns, (known[-self.period :].tolist(), bool(holding[-1]))
 
-    signals = _per_ticker(
-        prices,
-        advance,
-        columns="sma double, regime string, action string, holding boolean",
-        memory="recent array<long>, holding boolean",
-    )
-    return _append(store, "sma_signals", signals, interval)
 
+@dataclass(frozen=True)
+class RsiAlerts:
+    """The bars on which the RSI enters the ``oversold`` or the ``overbought`` zone."""
 
-def emit_rsi_alerts(
-    store: Store,
-    prices: DataFrame,
-    period: int = RsiRule.period,
-    oversold: float = RsiRule.oversold,
-    overbought: float = RsiRule.overbought,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Append a row to ``rsi_alerts`` when a ticker's RSI enters the oversold or overbought zone."""
+    period: int = RsiRule.period
+    oversold: float = RsiRule.oversold
+    overbought: float = RsiRule.overbought
 
-    def smoothed(start: float, values: np.ndarray) -> np.ndarray:
-        series = pd.Series(np.concatenate([[start], values]))
-        return series.ewm(alpha=1 / period, adjust=False).mean().to_numpy()[1:]
+    name: ClassVar[str] = "rsi_alerts"
+    columns: ClassVar[Types] = {"rsi": DOUBLE, "zone": TEXT}
+    memory: ClassVar[Types] = {"close": LONG, "gain": DOUBLE, "loss": DOUBLE, "zone": TEXT}
+    reported_by: ClassVar[str] = "zone"
 
-    def advance(new: np.ndarray, bar_no: np.ndarray, memory: tuple | None) -> tuple[Columns, tuple]:
+    def advance(self, new: np.ndarray, bar_no: np.ndarray, *memory) -> Step:
+        """Carry the average gain and loss, which start at zero, over the new closes."""
         last_close, last_gain, last_loss, last_zone = memory or (new[0], 0.0, 0.0, "")
         move = np.diff(new, prepend=last_close)
-        gain, loss = smoothed(last_gain, move.clip(0)), smoothed(last_loss, (-move).clip(0))
-        rsi = 100 - 100 / (1 + np.divide(gain, loss, np.full(len(new), np.inf), where=loss > 0))
+        gain = self._smoothed(last_gain, np.maximum(move, 0))
+        loss = self._smoothed(last_loss, np.maximum(-move, 0))
+        rsi = 100 - 100 / (1 + np.divide(gain, loss, out=np.full(len(new), np.inf), where=loss > 0))
         zone = np.select(
-            [bar_no < period, rsi < oversold, rsi > overbought], ["", "oversold", "overbought"], ""
+            [bar_no < self.period, rsi < self.oversold, rsi > self.overbought],
+            ["", "oversold", "overbought"],
+            default="",
         )
         entered = (zone != "") & (zone != np.concatenate([[last_zone], zone[:-1]]))
-        memory = int(new[-1]), float(gain[-1]), float(loss[-1]), str(zone[-1])
-        return {"rsi": rsi, "zone": np.where(entered, zone, None)}, memory
-
-    bars = _per_ticker(
-        prices,
-        advance,
-        columns="rsi double, zone string",
-        memory="close long, gain double, loss double, zone string",
-    )
-    return _append(store, "rsi_alerts", bars.where(F.col("zone").isNotNull()), interval)
-
+        columns = {"rsi": rsi, "zone": np.where(entered, zone, None)}
+        return columns, (int(new[-1]), float(gain[-1]), float(loss[-1]), str(zone[-1]))
 
-def read_output(store: Store, name: str) -> DataFrame:
-    """All that was appended to ``sma_signals`` or ``rsi_alerts`` so far."""
-    schema = schema_of(code=TEXT, date=DATE, close=LONG, **OUTPUTS[name])
-    return store.spark.read.schema(schema).parquet(f"{store.root}/{name}")
+    def _smoothed(self, start: float, values: np.ndarray) -> np.ndarray:
+        series = pd.Series(np.concatenate([[start], values]))
+        return series.ewm(alpha=1 / self.period, adjust=False).mean().to_numpy()[1:]
 
 
-def _per_ticker(
-    prices: DataFrame,
-    advance: Callable[[np.ndarray, np.ndarray, tuple | None], tuple[Columns, tuple]],
-    columns: str,
-    memory: str,
-) -> DataFrame:
-    """Run ``advance(closes, bar numbers, memory)`` over each ticker's new bars, oldest first.
+def track(
+    store: Store, prices: DataFrame, tracker: Tracker, interval: str | None = None
+) -> StreamingQuery:
+    """Follow every ticker of a stream of bars, and append what the tracker reports to its folder.
 
-    It returns the bars' new ``columns`` and the ``memory`` to hand to its next call.
+    A late bar is flagged ``late`` and has nulls in the tracker's columns.
     """
 
     def step(_key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bars = pd.concat(parts, ignore_index=True)
-        order = np.lexsort((bars["close"], bars["day"]))
-        given = {name: bars[name].to_numpy()[order] for name in ("code", "day", "close")}
-        day = given["day"]
-        last_day, seen, *remembered = state.get if state.exists else (day[0] - 1, 0)
-        late = (day <= last_day) | (np.diff(day, prepend=last_day) == 0)
-        names = [column.split()[0] for column in columns.split(",")]
-        if not late.all():
-            fresh = {name: values[~late] for name, values in given.items()}
-            bar_no = seen + 1 + np.arange(len(fresh["day"]))
-            results, remembered = advance(fresh["close"], bar_no, tuple(remembered) or None)
-            state.update((int(day[-1]), int(bar_no[-1]), *remembered))
-            yield pd.DataFrame({**fresh, "late": False, **results})
-        if late.any():
-            stale = {name: values[late] for name, values in given.items()}
-            yield pd.DataFrame({**stale, "late": True, **dict.fromkeys(names)})
+        return _step(tracker, pd.concat(parts), state)
 
     bars = closes(prices).select("code", F.unix_date("date").alias("day"), "close")
-    stepped = bars.groupBy("code").applyInPandasWithState(
+    tracked = bars.groupBy("code").applyInPandasWithState(
         step,
-        outputStructType=f"code string, day int, close long, late boolean, {columns}",
-        stateStructType=f"last_day int, bars long, {memory}",
+        outputStructType=schema_of(code=TEXT, day=INT, close=LONG, **tracker.columns, late=FLAG),
+        stateStructType=schema_of(last_day=INT, bars=LONG, **tracker.memory),
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return stepped.withColumn("date", F.date_from_unix_date("day"))
-
-
-def _append(store: Store, name: str, rows: DataFrame, interval: str | None) -> StreamingQuery:
-    writer = rows.select("code", "date", "close", *OUTPUTS[name]).writeStream.format("parquet")
-    return runs.start(store, name, writer.option("path", f"{store.root}/{name}"), interval)
+    reported = tracked.dropna(subset=tracker.reported_by)
+    dated = reported.withColumn("date", F.date_from_unix_date("day")).to(_output_schema(tracker))
+    writer = dated.writeStream.format("parquet").option("path", f"{store.root}/{tracker.name}")
+    return runs.start(store, tracker.name, writer, interval)
+
+
+def read_reported(store: Store, tracker: Tracker) -> DataFrame:
+    """All that the tracker's stream has appended so far."""
+    return store.spark.read.schema(_output_schema(tracker)).parquet(f"{store.root}/{tracker.name}")
+
+
+def _output_schema(tracker: Tracker) -> T.StructType:
+    return schema_of(code=TEXT, date=DATE, close=LONG, **tracker.columns, late=FLAG)
+
+
+def _step(tracker: Tracker, arrived: pd.DataFrame, state: GroupState) -> Iterator[pd.DataFrame]:
+    """Put one ticker's new bars in order, set the late ones aside and advance over the rest."""
+    bars = {name: values.to_numpy() for name, values in arrived.items()}
+    order = np.lexsort((bars["close"], bars["day"]))
+    day = bars["day"][order]
+    last_day, seen, *memory = state.get if state.exists else (day[0] - 1, 0)
+    late = (day <= last_day) | (np.diff(day, prepend=last_day) == 0)
+    fresh, stale = ({name: bars[name][order[rows]] for name in bars} for rows in (~late, late))
+    if not late.all():
+        bar_no = seen + 1 + np.arange(len(fresh["day"]))
+        columns, memory = tracker.advance(fresh["close"], bar_no, *memory)
+        state.update((int(day[-1]), int(bar_no[-1]), *memory))
+        yield pd.DataFrame({**fresh, **columns, "late": False})
+    if late.any():
+        yield pd.DataFrame({**stale, **dict.fromkeys(tracker.columns), "late": True})

@@ -1,5 +1,7 @@
 """Streams that keep keyed tables current. Arrival order, repeats and replays do not matter."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,17 +52,20 @@ def upsert_flows(store: Store, trades: DataFrame, interval: str | None = None) -
 def alert_buy_power(
     store: Store,
     trades: DataFrame,
-    market_caps: DataFrame,
+    read_market_caps: Callable[[], DataFrame],
     min_buy_power: float = MARKET_BUY_POWER,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``buy_power_alerts`` to the ticker-days above the limit; later rows can withdraw one."""
+    """Keep ``buy_power_alerts`` to the ticker-days above the limit; later rows can withdraw one.
+
+    Market values are read anew for every batch, so a stream that runs for days sees the new ones.
+    """
     alerts = store.table(BUY_POWER_ALERTS)
     withdrawn = F.col("buy_power").isNull() | (F.col("buy_power") <= min_buy_power)
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
         changed = materialize(changed)
-        caps = market_caps.where(F.col("date").isin(distinct_dates(changed)))
+        caps = read_market_caps().where(F.col("date").isin(distinct_dates(changed)))
         alerts.upsert(with_daily_buy_power(changed, caps), delete_where=withdrawn)
 
     nets = investor_trades.major_net_buying(trades)

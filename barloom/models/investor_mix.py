@@ -34,8 +34,8 @@ def cluster_profiles(
     ``unsettled_share`` of the codes lie nearer to another cluster's mean than to their own.
     """
     profiles = materialize(profiles)
-    codes = profiles.count()
-    if codes < 2 or clusters < 2:
+    codes, varied = profiles.agg(F.count("*"), _varied()).first()
+    if not varied or clusters < 2:
         centres = [[0.0] * len(CLASSES)]
     else:
         points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
@@ -60,6 +60,11 @@ def cluster_profiles(
         centres = means
 
 
+def _varied() -> Column:
+    """Whether a group holds more than one distinct profile."""
+    return F.min("profile") != F.max("profile")
+
+
 def _distances(centres: Centres) -> Column:
     def distance_to(centre: Column) -> Column:
         gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
@@ -82,6 +87,5 @@ def _means(assigned: DataFrame) -> Centres:
 def _unlike_its_cluster(assigned: DataFrame, means: Centres) -> list[float] | None:
     """The profile farthest from its mean in a cluster of several distinct ones, if there is one."""
     farthest = F.max(F.struct(F.get(_distances(means), "cluster"), "profile"))
-    varied = F.min("profile") != F.max("profile")
-    found = assigned.groupBy("cluster").agg(F.when(varied, farthest).alias("farthest"))
+    found = assigned.groupBy("cluster").agg(F.when(_varied(), farthest).alias("farthest"))
     return found.agg(F.max("farthest")["profile"]).first()[0]

@@ -77,7 +77,8 @@ def python_rule(rule: Callable[..., Any], returns: str = "string") -> Callable[.
 
 
 def _arrays(rows: pa.Table, columns: Sequence[str]) -> list[np.ndarray]:
-    return [rows[column].to_numpy() for column in columns]
+    """Copies, because Arrow's own buffers are read-only."""
+    return [rows[column].to_numpy().copy() for column in columns]
 
 
 def median_absolute_deviation(closes: np.ndarray, period: int = 20) -> np.ndarray:

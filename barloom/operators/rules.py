@@ -111,6 +111,8 @@ def fills(bars: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The rules are worked out side by side, so any number of them takes one scan and one shuffle.
     """
+    if len({rule.name for rule in rules}) < len(rules):
+        raise ValueError("every rule needs a name of its own, as it keys the rule's accounts")
     entries = []
     for rule in rules:
         fill = f"_fill{len(entries)}"

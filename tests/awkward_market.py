@@ -142,6 +142,8 @@ def _feed(chance: random.Random) -> Iterator[tuple]:
         provider = chance.choice(("exchange", "exchange", "portal", "Exchange"))
         fetched_at = clock + dt.timedelta(minutes=4 * feed_id, microseconds=-(feed_id % 2))
         yield feed_id, fetched_at, provider, *_with_holes(chance, bar, 0.02)
+    # With the last fetch of investor trades, this leap gives the evening of the 30th a pick.
+    yield 900, fetched_at, "exchange", "twin", august(30), *[90_000] * 6, 1.0
 
 
 def _trades(chance: random.Random) -> Iterator[tuple]:
@@ -156,12 +158,17 @@ def _trades(chance: random.Random) -> Iterator[tuple]:
                     amounts = _with_holes(chance, (sell, buy, buy - sell), 0.02)
                     yield fetch_id, code, day, label, *amounts
     yield next(fetch_ids), "twin", august(4), "미분류", 1, 2, 1
+    fetch_id = next(fetch_ids)
+    for label in LABELS:
+        net = 10**13 if label == "외국인" else 0
+        yield fetch_id, "twin", august(30), label, 0, net, net
 
 
 def _caps(chance: random.Random) -> Iterator[tuple]:
     for code in CODES[:-2]:
         for day in weekdays("2023-07-03", "2023-08-31"):
-            yield code, day, chance.choice((None, 0, -5, 10**11, *[10**11 + 1, 3 * 10**11] * 6))
+            value = chance.choice((None, 0, -5, 10**11, *[10**11 + 1, 3 * 10**11] * 6))
+            yield code, day, 2 * 10**11 if code == "twin" else value
 
 
 def _listings(chance: random.Random) -> Iterator[tuple]:
@@ -174,7 +181,7 @@ def _listings(chance: random.Random) -> Iterator[tuple]:
                 name = chance.choice((f"이름's {code} ",) * 6 + ("1WR", "wr", None))
                 sector = chance.choice(("제조업",) * 6 + ("unknown", "", None))
                 if code in (HOT, "twin"):
-                    market, sector = "KOSDAQ", "제조업"
+                    market, name, sector = "KOSDAQ", name or code, "제조업"
                 yield next(listing_ids), day, code, market, name, sector, chance.choice(industries)
 
 

@@ -85,6 +85,13 @@ def stream(arguments: Arguments) -> None:
     start(store, rows, *settings, interval=arguments.every).awaitTermination()
 
 
+def sql(arguments: Arguments) -> DataFrame:
+    """Run a SQL query over the store's company_info, daily_price and daily_agent."""
+    store = Store(build_session(), arguments.store, daily=arguments.daily)
+    store.create_views()
+    return store.spark.sql(arguments.statement)
+
+
 def query(arguments: Arguments) -> DataFrame:
     """Run a ready-made query over the data folder."""
     return QUERIES[arguments.name](build_session(), arguments.data)
@@ -106,15 +113,16 @@ def _parser() -> argparse.ArgumentParser:
     data, store, dated, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the input tables")
     store.add_argument("--store", required=True, help="root folder of the store")
-    store.add_argument(
-        "--take-over",
-        action="store_true",
-        help="start tables that the store lacks as those of the data folder",
-    )
     store.add_argument("--daily", action="store_true", help="the store is partitioned by day")
     dated.add_argument("base_date", type=dt.date.fromisoformat, help="as 20230830 or 2023-08-30")
     output.add_argument("--output", help="new folder for the result; without it, rows are shown")
     output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    job = argparse.ArgumentParser(add_help=False, parents=[data, store])
+    job.add_argument(
+        "--take-over",
+        action="store_true",
+        help="start tables that the store lacks as those of the data folder",
+    )
 
     parser = argparse.ArgumentParser(prog="barloom")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -125,21 +133,22 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    switches = command(load, dated, data, store, output)
+    switches = command(load, dated, job, output)
     for flags in (("-c", "--companies"), ("-p", "--prices"), ("-i", "--flows"), ("--all",)):
         switches.add_argument(*flags, action="store_true")
-    command(catch_up, dated, data, store, output)
-    command(load_portal, data, store).add_argument(
+    command(catch_up, dated, job, output)
+    command(load_portal, job).add_argument(
         "--reload", action="store_true", help="delete from the latest date on instead of upserting"
     )
-    choices = command(analyse, dated, data, store, output)
+    choices = command(analyse, dated, job, output)
     for flags in (("-r", "--report"), ("-s", "--screen")):
         choices.add_argument(*flags, action="store_true")
-    command(evening, dated, data, store, output)
-    streams = command(stream, data, store)
+    command(evening, dated, job, output)
+    streams = command(stream, job)
     streams.add_argument("name", choices=STREAM_INPUTS)
     streams.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     streams.add_argument("--files-per-batch", type=int)
+    command(sql, store, output).add_argument("statement")
     command(query, data, output).add_argument("name", choices=QUERIES, metavar="name")
     command(list_queries)
     return parser

@@ -62,7 +62,7 @@ def link_in_cell(html: Column, cell_class: str) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """The text with numeric character references and the known named ones resolved."""
+    """The text with its numeric entities and the known named ones resolved."""
     pieces = F.regexp_extract_all(text, F.lit("&[^&]*+|[^&]++"), 0)
     return F.array_join(F.transform(pieces, _decode_leading_entity), "")
 

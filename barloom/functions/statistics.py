@@ -71,11 +71,6 @@ class Moments:
         return self.mean_y - self.slope * self.mean_x
 
 
-def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
-    """Aggregate Pearson correlation; null for a constant side or fewer than two pairs."""
-    return Moments.of(x, y).r
-
-
 def correlation_p_value(r: Column, freedom: Column) -> Column:
     """Two-sided p-value of a correlation, by Student's t with ``freedom`` degrees of freedom.
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.operators import feed as price_feed
 from barloom.schemas import DATE, INPUT_TABLES, INT, LONG, TEXT, schema_of
@@ -25,8 +24,8 @@ BAR_FILE_REJECTS = TableSpec(
 
 def validate_feed(store: Store, feed: DataFrame, universe: DataFrame, base_date: dt.date) -> None:
     """Write every exchange delivery to either ``feed_accepted`` or ``feed_rejects``."""
-    checked = materialize(price_feed.check_deliveries(feed, universe))
-    store.table(FEED_ACCEPTED).replace(checked.where(F.col("reason").isNull()))
+    checked = price_feed.check_deliveries(feed, universe)
+    store.table(FEED_ACCEPTED).replace(price_feed.accepted(checked), rebalance=False)
     store.table(FEED_REJECTS).replace(price_feed.rejects(checked, universe, base_date))
 
 

@@ -1,91 +1,86 @@
 """Clusters of tickers by which investor classes account for their net buying and selling."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import total
-from barloom.schemas import INVESTOR_LABELS
+from barloom.schemas import INVESTOR_CLASSES
 from barloom.session import materialize
 
-CLASSES = tuple(name for name in INVESTOR_LABELS if name != "tot")
-
 Centres = list[list[float]]
 
 
 def investor_profiles(flows: DataFrame) -> DataFrame:
     """Per code with any flow, the ``profile``: each class's share of all absolute net buying."""
     activity = flows.groupBy("code").agg(
-        *(F.sum(F.abs(F.zeroifnull(name).cast("double"))).alias(name) for name in CLASSES)
+        *(F.sum(F.abs(F.zeroifnull(name).cast("double"))).alias(name) for name in INVESTOR_CLASSES)
     )
-    active = activity.withColumn("overall", total(*CLASSES)).where(F.col("overall") > 0)
-    shares = (F.col(name) / F.col("overall") for name in CLASSES)
+    active = activity.withColumn("overall", total(*INVESTOR_CLASSES)).where(F.col("overall") > 0)
+    shares = (F.col(name) / F.col("overall") for name in INVESTOR_CLASSES)
     return active.select("code", F.array(*shares).alias("profile"))
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, unsettled_share: float = 0.005, seed: int = 1
+    profiles: DataFrame, clusters: int = 4, unsettled_share: float = 0.005, max_passes: int = 200
 ) -> DataFrame:
     """Each code's k-means ``cluster`` and its ``distance`` from the mean of that cluster.
 
-    No cluster is empty, and there are fewer only if there are fewer distinct profiles. Spark's
-    k-means promises neither that nor convergence, so Lloyd steps follow it until at most
-    ``unsettled_share`` of the codes lie nearer to another cluster's mean than to their own.
+    Lloyd passes run until at most ``unsettled_share`` of the codes lie nearer to another cluster's
+    mean than to their own. No cluster is empty, and there are fewer only if there are fewer
+    distinct profiles, on which Spark's own k-means fails. A pass is one aggregation that returns
+    a row per cluster.
     """
     profiles = materialize(profiles)
-    codes, varied = profiles.agg(F.count("*"), _varied()).first()
-    if not varied or clusters < 2:
-        centres = [[0.0] * len(CLASSES)]
-    else:
-        points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        fitted = KMeans(k=clusters, seed=seed, maxIter=50).fit(points)
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
-
-    while True:
-        assigned = profiles.withColumn("cluster", _nearest(centres))
-        means = _means(assigned) or centres
-        if len(means) < len(centres):
-            centres = means
-            continue
-        if len(centres) < clusters and (outlier := _unlike_its_cluster(assigned, means)):
-            centres = [*means, outlier]
-            continue
-        measured = assigned.withColumn("distances", _distances(means)).withColumn(
-            "distance", F.get("distances", "cluster")
-        )
-        unsettled = measured.where(F.array_min("distances") < F.col("distance")).count()
-        if unsettled <= codes * unsettled_share:
-            return measured.select("code", "cluster", "distance")
-        centres = means
-
-
-def _varied() -> Column:
-    """Whether a group holds more than one distinct profile."""
-    return F.min("profile") != F.max("profile")
-
-
-def _distances(centres: Centres) -> Column:
-    def distance_to(centre: Column) -> Column:
-        gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
-        return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap))
-
-    return F.transform(F.lit(centres), distance_to)
-
+    assigned_by, centres = None, _seeded(profiles, [], clusters)
+    for _ in range(max_passes):
+        means, moved_share = _lloyd_pass(profiles, centres, assigned_by or centres)
+        if assigned_by is not None and moved_share <= unsettled_share:
+            assigned = profiles.withColumn("cluster", _nearest(assigned_by))
+            distance = F.sqrt(F.get(_squared_distances(centres), "cluster"))
+            return assigned.select("code", "cluster", distance.alias("distance"))
+        if len(means) == len(centres):
+            assigned_by, centres = centres, means
+        else:
+            assigned_by, centres = None, _seeded(profiles, means, len(centres))
+    raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
+
+
+def _seeded(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
+    """Add centres by k-means++ (Arthur and Vassilvitskii, 2007) while distinct profiles remain.
+
+    The largest squared distance over an exponential variate is a draw in proportion to it. The
+    variate comes from a hash of the code, so a retried task draws the same.
+    """
+    while len(centres) < clusters:
+        gap = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
+        uniform = (F.pmod(F.xxhash64("code", F.lit(len(centres))), 2**40) + 0.5) / 2**40
+        drawn = profiles.where(gap > 0).orderBy(gap / F.log(uniform), "code").first()
+        if drawn is None:
+            break
+        centres = [*centres, drawn.profile]
+    return centres
+
+
+def _lloyd_pass(profiles: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
+    """The means of the non-empty clusters, and the share of codes that ``earlier`` put elsewhere."""
+    assigned = profiles.withColumns({"cluster": _nearest(centres), "was": _nearest(earlier)})
+    found = assigned.groupBy("cluster").agg(
+        F.array(*(F.avg(F.get("profile", at)) for at in range(len(INVESTOR_CLASSES)))).alias("mean"),
+        F.count("*").alias("size"),
+        F.count_if(F.col("cluster") != F.col("was")).alias("moved"),
+    )
+    rows = sorted(found.collect())
+    moved, size = sum(row.moved for row in rows), sum(row.size for row in rows)
+    return [row.mean for row in rows], moved / max(size, 1)
 
-def _nearest(centres: Centres) -> Column:
-    numbered = F.transform(_distances(centres), lambda gap, at: F.struct(gap, at.alias("cluster")))
-    return F.array_min(numbered)["cluster"]
 
+def _squared_distances(centres: Centres) -> Column:
+    def to_centre(centre: list[float]) -> str:
+        return " + ".join(f"pow(profile[{at}] - {share!r}D, 2)" for at, share in enumerate(centre))
 
-def _means(assigned: DataFrame) -> Centres:
-    """The mean profile of each non-empty cluster, in cluster order."""
-    mean = F.array(*(F.avg(F.get("profile", at)) for at in range(len(CLASSES))))
-    return [centre for _, centre in sorted(assigned.groupBy("cluster").agg(mean).collect())]
+    return F.expr(f"array({', '.join(map(to_centre, centres))})").cast("array<double>")
 
 
-def _unlike_its_cluster(assigned: DataFrame, means: Centres) -> list[float] | None:
-    """The profile farthest from its mean in a cluster of several distinct ones, if there is one."""
-    farthest = F.max(F.struct(F.get(_distances(means), "cluster"), "profile"))
-    found = assigned.groupBy("cluster").agg(F.when(_varied(), farthest).alias("farthest"))
-    return found.agg(F.max("farthest")["profile"]).first()[0]
+def _nearest(centres: Centres) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -28,8 +28,15 @@ def positive(bars: DataFrame, column: str = "close") -> DataFrame:
 
 
 def finite_series(landed: DataFrame, column: str = "close") -> DataFrame:
-    """Code, date and the finite values of ``column``, with repeated rows counted once."""
-    return landed.where(is_finite(column)).select(*BAR_KEY, column).distinct()
+    """Code, date and the finite values of ``column``, with repeated rows counted once.
+
+    Rows of one code and date must be copies, so a code's set of bars is bounded by the calendar.
+    Gathering it drops the copies before the shuffle and leaves the series partitioned by code,
+    where ``distinct`` would take a second shuffle.
+    """
+    bars = F.collect_set(F.struct("date", column)).alias("bars")
+    per_code = landed.where(is_finite(column)).groupBy("code").agg(bars)
+    return per_code.select("code", F.inline_outer("bars"))
 
 
 def join_series(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Trading calendars and date ranges."""
 
 import datetime as dt
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +21,15 @@ def on_date(rows: DataFrame, day: dt.date) -> DataFrame:
     return rows.where(F.col("date") == day)
 
 
+def is_one_of(days: Collection[dt.date], column: str = "date") -> Column:
+    """Whether a date column holds one of ``days``.
+
+    It is written as SQL because ``isin`` makes several calls into the JVM for every date.
+    """
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
+
+
 def trailing_months(rows: DataFrame, base_date: dt.date, months: int) -> DataFrame:
     """The rows after the day ``months`` calendar months before ``base_date``, through it."""
     date = F.col("date")

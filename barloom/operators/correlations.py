@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numeric import clamp
 from barloom.functions.windows import sum_over_months
+from barloom.operators.projection import with_costly_columns
 
 
 def trailing_correlations(
@@ -34,8 +35,6 @@ def trailing_correlations(
     def correlation(x: str, y: str) -> Column:
         return clamp(F.try_divide(comoment(x, y), F.sqrt(comoment(x, x) * comoment(y, y))), -1.0, 1.0)
 
-    return (
-        days.withColumns({"days": sum_over_months(F.lit(1), months), **sums})
-        .withColumns({name: correlation(column, partner) for name, partner in partners.items()})
-        .drop(*sums)
-    )
+    summed = days.withColumns({"days": sum_over_months(F.lit(1), months), **sums})
+    correlations = {name: correlation(column, partner) for name, partner in partners.items()}
+    return with_costly_columns(summed, correlations).drop(*sums)

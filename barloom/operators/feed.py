@@ -28,7 +28,7 @@ def _change_fits(percent_per_unit: int = 1) -> Column:
 
 
 def exchange_deliveries(feed: DataFrame) -> DataFrame:
-    """The exchange's complete deliveries. Its change is in percent; the price table rounds it."""
+    """The exchange's complete deliveries. Its change is in percent, and still a double."""
     complete = all_present(*BAR_KEY, *OHLCV, "traded_value") & _change_fits()
     return from_provider(feed, EXCHANGE).where(complete).select(*_DELIVERY)
 
@@ -63,9 +63,9 @@ def first_bars(deliveries: DataFrame) -> DataFrame:
 
 
 def check_deliveries(feed: DataFrame, universe: DataFrame) -> DataFrame:
-    """Each exchange delivery once, with the first ``reason`` to reject it or null if it passes."""
+    """The exchange's deliveries, with the first ``reason`` to reject each or null if it passes."""
     listed = universe.select("code", F.lit(True).alias("listed"))
-    rows = look_up(from_provider(feed, EXCHANGE).distinct(), listed, ["code"], "feed_id")
+    rows = look_up(from_provider(feed, EXCHANGE), listed, ["code"], "feed_id")
     reason = (
         F.when(~all_present(*BAR_KEY), "missing_key")
         .when(F.col("listed").isNull(), "not_listed")
@@ -75,6 +75,11 @@ def check_deliveries(feed: DataFrame, universe: DataFrame) -> DataFrame:
     return rows.select(*feed.columns, reason.alias("reason"))
 
 
+def accepted(checked: DataFrame) -> DataFrame:
+    """The passing deliveries, each once."""
+    return checked.where(F.col("reason").isNull()).drop("reason").distinct()
+
+
 def rejects(checked: DataFrame, universe: DataFrame, base_date: dt.date) -> DataFrame:
     """The failing deliveries, and a ``no_bar`` row per ticker with no good one on ``base_date``."""
     passes = F.col("reason").isNull()
@@ -82,7 +87,7 @@ def rejects(checked: DataFrame, universe: DataFrame, base_date: dt.date) -> Data
     silent = universe.join(served, "code", "left_anti").select(
         "code", F.lit(base_date).alias("date"), F.lit("no_bar").alias("reason")
     )
-    failing = checked.where(~passes).select("feed_id", *BAR_KEY, "reason")
+    failing = checked.where(~passes).select("feed_id", *BAR_KEY, "reason").distinct()
     return failing.unionByName(silent, allowMissingColumns=True)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.windows import fill_forward, previous, so_far
+from barloom.functions.windows import fill_forward, last_before, running_sum
 
 
 def positions(bars: DataFrame, enter_when: Column, exit_when: Column) -> DataFrame:
@@ -15,15 +15,17 @@ def positions(bars: DataFrame, enter_when: Column, exit_when: Column) -> DataFra
     A bar with one signal settles the position whatever it was, and a bar with both flips it. So
     the position is the last settled one, flipped once for every bar with both signals since.
     """
-    enters, exits, flips = F.col("entry_signal"), F.col("exit_signal"), F.col("_flips")
-    settled = fill_forward(F.when(enters != exits, enters.cast("int") - flips))
-    holding, changed = F.col("holding"), F.col("holding") != previous("holding").eqNullSafe(True)
+    signals = {"entry_signal": enter_when, "exit_signal": exit_when}
+    enters, exits = map(F.col, signals)
+    flip, flips = (enters & exits).cast("int"), F.col("_flips")
+    settled = F.when(enters != exits, enters.cast("int") - flips)
+    after = (F.zeroifnull(fill_forward(settled)) + flips) % 2 == 1
+    before = (F.zeroifnull(last_before(settled)) + flips - flip) % 2 == 1
+    holding, held = F.col("holding"), F.col("_held")
     return (
-        bars.withColumns(
-            {"entry_signal": enter_when.eqNullSafe(True), "exit_signal": exit_when.eqNullSafe(True)}
-        )
-        .withColumn("_flips", F.count_if(enters & exits).over(so_far()))
-        .withColumn("holding", (F.zeroifnull(settled) + flips) % 2 == 1)
-        .withColumn("action", F.when(changed, F.when(holding, "enter").otherwise("exit")))
-        .drop("_flips")
+        bars.withColumns({name: condition.eqNullSafe(True) for name, condition in signals.items()})
+        .withColumn("_flips", running_sum(flip))
+        .withColumns({"holding": after, "_held": before})
+        .withColumn("action", F.when(holding & ~held, "enter").when(held & ~holding, "exit"))
+        .drop("_flips", "_held")
     )

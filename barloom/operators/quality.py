@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barloom.functions.numeric import is_finite
+from barloom.functions.numeric import all_present, is_finite, total
 from barloom.functions.windows import following
 from barloom.operators.calendars import numbered_dates
-from barloom.schemas import BAR_KEY, INVESTOR_LABELS, OHLCV
+from barloom.schemas import BAR_KEY, INVESTOR_CLASSES, INVESTOR_LABELS, OHLCV
 
 _STATISTICS = {
     "min_value": F.min,
@@ -99,6 +99,52 @@ def missing_days(prices: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def bar_faults(prices: DataFrame) -> DataFrame:
+    """One row per stored bar and ``fault``. The zeros of a halted day are no fault."""
+    low, high = F.col("low"), F.col("high")
+    escapes = (F.least("open", "close") < low) | (F.greatest("open", "close") > high)
+    return _faults(
+        prices,
+        missing_value=~all_present(*OHLCV, "chg"),
+        negative_value=F.least(*OHLCV) < 0,
+        high_below_low=high < low,
+        outside_range=(low > 0) & (low <= high) & escapes,
+    )
+
+
+def flow_faults(flows: DataFrame) -> DataFrame:
+    """One row per stored flow row and ``fault``. What one class buys, another must have sold."""
+    all_classes = total(*INVESTOR_CLASSES)
+    return _faults(
+        flows,
+        missing_value=~all_present(*INVESTOR_LABELS),
+        wrong_total=all_classes != F.col("tot"),
+        unbalanced=all_classes != 0,
+    )
+
+
+def _faults(rows: DataFrame, **checks: Column) -> DataFrame:
+    labels = F.array(*(F.when(found, name) for name, found in checks.items()))
+    return rows.select(*BAR_KEY, F.explode(labels).alias("fault")).where(all_present("fault"))
+
+
+def flow_coverage(prices: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per date, how many tickers have a bar, flows, or only one of the two.
+
+    The price load catches up on a missed evening but the flow load does not, and the reports skip
+    such days without a word. These are the dates to backfill.
+    """
+    has_bar = prices.select(*BAR_KEY, F.lit(True).alias("bar"))
+    has_flow = flows.select(*BAR_KEY, F.lit(True).alias("flow"))
+    days = has_bar.join(has_flow, list(BAR_KEY), "full")
+    return days.groupBy("date").agg(
+        F.count("bar").alias("bars"),
+        F.count("flow").alias("flows"),
+        F.count_if(F.col("flow").isNull()).alias("bars_without_flows"),
+        F.count_if(F.col("bar").isNull()).alias("flows_without_bars"),
+    )
+
+
 def compare_flows(from_files: DataFrame, from_trades: DataFrame) -> DataFrame:
     """Every net value on which two sources disagree, over the code-days that both have."""
     joined = from_files.alias("files").join(from_trades.alias("trades"), list(BAR_KEY))
@@ -113,7 +159,7 @@ def compare_flows(from_files: DataFrame, from_trades: DataFrame) -> DataFrame:
     values = joined.select(*BAR_KEY, F.inline(F.array(*pairs)))
     file_net, trades_net = F.col("file_net"), F.col("trades_net")
     return values.where(~file_net.eqNullSafe(trades_net)).withColumn(
-        "difference", file_net - trades_net
+        "difference", F.try_subtract(file_net, trades_net)
     )
 
 

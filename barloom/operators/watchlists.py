@@ -57,14 +57,8 @@ def correlation_matrices(watchlists: DataFrame, bars: DataFrame, tile_size: int
 def _correlate_block(block: pa.Table) -> pa.Table:
     values, present = _on_common_dates(block["history"].combine_chunks())
     rows, columns = sides_of(block)
-    x, y, has_x, has_y = values[rows], values[columns].T, present[rows], present[columns].T
-    n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-    spread_x = n * ((x * x) @ has_y) - sum_x * sum_x
-    spread_y = n * (has_x @ (y * y)) - sum_y * sum_y
-    varies = (spread_x > 0) & (spread_y > 0)
-    r = (n * (x @ y) - sum_x * sum_y) / np.sqrt(np.where(varies, spread_x * spread_y, 1))
-
-    wanted = np.ones_like(varies)
+    n, r = _correlations(values[rows], present[rows], values[columns], present[columns])
+    wanted = np.ones(n.shape, dtype=bool)
     cell = np.nonzero(np.triu(wanted) if is_diagonal(block) else wanted)
     one, other = rows[cell[0]], columns[cell[1]]
     return pa.table(
@@ -73,16 +67,34 @@ def _correlate_block(block: pa.Table) -> pa.Table:
             "one": block["code"].take(one),
             "other": block["code"].take(other),
             "n": n[cell].astype(np.int64),
-            "r": pa.array(np.clip(r[cell], -1, 1), mask=~varies[cell]),
+            "r": pa.array(np.clip(r[cell], -1, 1), from_pandas=True),
         }
     )
 
 
+def _correlations(
+    x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Shared dates and correlation of every row of ``x`` with every row of ``y``; NaN if undefined."""
+    n, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
+    squares_x, squares_y = n * ((x * x) @ has_y.T), n * (has_x @ (y * y).T)
+    spread_x, spread_y = squares_x - sum_x * sum_x, squares_y - sum_y * sum_y
+    reliable = (spread_x > 1e-4 * squares_x) & (spread_y > 1e-4 * squares_y)
+    r = (n * (x @ y.T) - sum_x * sum_y) / np.sqrt(np.where(reliable, spread_x * spread_y, np.nan))
+    # A side that hardly moves on the shared dates loses its digits above, so it is taken directly.
+    for row, column in np.argwhere(~reliable & (n > 1) & (squares_x > 0) & (squares_y > 0)):
+        shared = has_x[row] * has_y[column] > 0
+        pair = np.stack([x[row, shared], y[column, shared]])
+        if np.ptp(pair, axis=1).all():
+            r[row, column] = np.corrcoef(pair)[0, 1]
+    return n, r
+
+
 def _on_common_dates(histories: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """A matrix of closes by ticker and date, zero where missing, and a matrix of which are present.
 
-    Closes are measured from a whole number near their mean. Sums of their products then stay exact,
-    so a constant stretch has a spread of exactly zero and a pair gets the same value in any block.
+    Closes are measured from a whole number near their mean. Sums of their products then stay exact
+    at any usual price, so a pair gets the same value in every block.
     """
     bars = histories.flatten()
     ticker = histories.value_parent_indices().to_numpy()

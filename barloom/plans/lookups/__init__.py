@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import bars, listings
+from barloom.operators import bars, listings, splits
 from barloom.sources.tables import Tables
 
 
@@ -55,3 +55,8 @@ def candle_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and yearly bars from the traded daily ones."""
     return bars.resample(bars.traded(Tables(spark, data_dir)["daily_price"]))
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits that show in the stored closes, and the closes adjusted for them."""
+    return splits.adjust_for_splits(Tables(spark, data_dir)["daily_price"])

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.jobs.validation import FEED_REJECTS, validate_feed
 from barloom.operators import investor_trades, quality
@@ -40,6 +41,22 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_days(tables["daily_price"], tables["company_info"])
 
 
+def stored_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars and flows that contradict themselves, with each fault."""
+    tables = Tables(spark, data_dir)
+    of_prices, of_flows = (
+        check(tables[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, check in (("daily_price", quality.bar_faults), ("daily_agent", quality.flow_faults))
+    )
+    return of_prices.unionByName(of_flows)
+
+
+def flow_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many stored bars lack their investor flows and the other way about."""
+    tables = Tables(spark, data_dir)
+    return quality.flow_coverage(tables["daily_price"], tables["daily_agent"])
+
+
 def reconcile_flow_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net values on which the flow files and the fetched investor trades disagree."""
     tables = Tables(spark, data_dir)

@@ -30,6 +30,7 @@ INVESTOR_LABELS = {
     "ef": ("기타외국인",),  # other foreign
     "tot": ("전체",),  # all classes
 }
+INVESTOR_CLASSES = tuple(name for name in INVESTOR_LABELS if name != "tot")
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:

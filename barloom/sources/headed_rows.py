@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import all_present
+from barloom.operators.projection import with_costly_columns
 
 _UNKNOWN = -1
 
@@ -46,14 +47,13 @@ def explode_rows(documents: DataFrame, layout: Sequence[Field]) -> DataFrame:
     bound = bound.withColumn("width", F.when(known_header, F.size(header)).otherwise(_UNKNOWN))
     data_rows = F.slice("grid", 2, F.size("grid"))
     rows = bound.select("*", F.posexplode_outer(data_rows).alias("row_no", "cells"))
-    return rows.withColumns(
-        {
-            "row_no": F.col("row_no") + 1,
-            "known_header": F.col("width") != _UNKNOWN,
-            "well_formed": F.array_size("cells").eqNullSafe(F.col("width")),
-            **{f.name: f.parse(F.try_element_at("cells", f.position)) for f in layout},
-        }
-    ).drop("grid", "width")
+    typed = {field.name: field.parse(F.try_element_at("cells", field.position)) for field in layout}
+    shape = {
+        "row_no": F.col("row_no") + 1,
+        "known_header": F.col("width") != _UNKNOWN,
+        "well_formed": F.array_size("cells").eqNullSafe(F.col("width")),
+    }
+    return with_costly_columns(rows.withColumns(shape).drop("grid", "width"), typed)
 
 
 def _find(header: Column, field: Field) -> Column:

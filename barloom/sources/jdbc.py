@@ -57,15 +57,19 @@ class Database:
         writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")
         writer.options(url=self.url, **{**options, **self.options}).save()
 
-    def add_unique_index(self, table: str, column: str) -> None:
-        """Index a key column, without which the database may join by nested scans."""
+    def add_unique_index(self, table: str, *columns: str) -> None:
+        """Index a table's key.
+
+        Without it the database may join by nested scans. It also fails the job if a lost task had
+        committed its rows before Spark ran it again, instead of leaving them in twice.
+        """
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
+        key = ", ".join(map(self.quoted, columns))
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            statement = f"CREATE UNIQUE INDEX {table}_key ON {table} ({self.quoted(column)})"
-            connection.createStatement().executeUpdate(statement)
+            connection.prepareStatement(f"CREATE UNIQUE INDEX {table}_key ON {table} ({key})").execute()
 
     def query(
         self, sql: str, split_by: str | None = None, span: tuple[dt.date, dt.date] | None = None

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barloom.operators.calendars import is_one_of
 from barloom.operators.skew import broadcast_if_small
 from barloom.schemas import LONG
 from barloom.session import materialize
 from barloom.sources.published import PERIOD, PublishedFolder, Version
 from barloom.sources.tables import Tables
 
+MAX_PIECES = 32
+
 PeriodFilter = Callable[[int], bool]
 
 
@@ -125,17 +128,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not affect the returned frame."""
-        return self._scan(self._current()).select(*self.spec.schema.names)
+        return self._read(_every_period)
 
     def read_dates(self, days: Collection[dt.date]) -> DataFrame:
         """The rows of some dates, read from their partitions only."""
-        rows = self._scan(self._current(), self.spec.periods_of(days))
-        return rows.where(self._date.isin(*days)).select(*self.spec.schema.names)
+        return self._read(self.spec.periods_of(days)).where(is_one_of(days, self.spec.dated_by))
 
     def read_between(self, start: dt.date, end: dt.date) -> DataFrame:
         """The rows dated from ``start`` through ``end``, read from their partitions only."""
-        rows = self._scan(self._current(), self.spec.periods_between(start, end))
-        return rows.where(self._date.between(start, end)).select(*self.spec.schema.names)
+        rows = self._read(self.spec.periods_between(start, end))
+        return rows.where(self._date.between(start, end))
 
     def latest_date(self) -> dt.date | None:
         """The latest stored date, read from the latest partition only."""
@@ -144,9 +146,9 @@ class KeyedTable:
         rows = self._scan(version, lambda period: period == newest)
         return rows.agg(F.max(self._date)).first()[0]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(self._current(), self._conform(rows), replacing=_every_period)
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole table. Rows that lie evenly already need no ``rebalance``."""
+        self._write(self._current(), self._conform(rows), _every_period, rebalance)
 
     def replace_between(self, rows: DataFrame, start: dt.date, end: dt.date = dt.date.max) -> None:
         """Delete the rows dated from ``start`` through ``end`` and insert those of ``rows``."""
@@ -175,12 +177,19 @@ class KeyedTable:
         return Change(before, incoming, self.read())
 
     def insert(self, rows: DataFrame) -> Change:
-        """Add the rows whose key is not taken yet. No file of the table is rewritten."""
+        """Add the rows whose key is not taken yet.
+
+        They go into files of their own, until a partition lies in so many pieces that it pays to
+        write it anew.
+        """
         version, before, batch = self._current(), self.read(), self._stage(rows)
         stored = self._scan(version, batch.periods)
         fresh = batch.rows.join(stored.where(batch.same_dates), self._keys, "left_anti")
-        written = fresh if version.number else stored.unionByName(fresh)
-        self._write(version, written, replacing=_no_period)
+        pieces = (len(names) for at, names in version.partitions.items() if batch.periods(at))
+        if version.number and max(pieces, default=0) < MAX_PIECES:
+            self._write(version, fresh, replacing=_no_period)
+        else:
+            self._write(version, stored.unionByName(fresh), replacing=batch.periods)
         return Change(before, fresh, self.read())
 
     @property
@@ -205,7 +214,8 @@ class KeyedTable:
         if not self.spec.dated_by:
             return _Batch(rows, rows.count(), _every_period, F.lit(True))
         sizes = dict(rows.groupBy(self._date).count().collect())
-        return _Batch(rows, sum(sizes.values()), self.spec.periods_of(sizes), self._date.isin(*sizes))
+        same_dates = is_one_of(sizes, self.spec.dated_by)
+        return _Batch(rows, sum(sizes.values()), self.spec.periods_of(sizes), same_dates)
 
     def _not_superseded(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
         revision, held = F.col(self.spec.revision), F.col("_held")
@@ -213,6 +223,10 @@ class KeyedTable:
         compared = incoming.join(revisions, self._keys, "left")
         return compared.where(held.isNull() | (revision >= held)).drop("_held")
 
+    def _read(self, wanted: PeriodFilter) -> DataFrame:
+        rows = self._scan(self._current(), wanted)
+        return rows.drop(self.spec.revision) if self.spec.revision else rows
+
     def _scan(self, version: Version, wanted: PeriodFilter = _every_period) -> DataFrame:
         """The stored rows of the wanted periods, or all rows of a table yet to be taken over."""
         if not version.number and self._starts_as is not None:
@@ -224,12 +238,15 @@ class KeyedTable:
         ]
         return self.spark.read.schema(self.spec.stored_schema).parquet(*paths)
 
-    def _write(self, base: Version, rows: DataFrame, replacing: PeriodFilter) -> None:
+    def _write(
+        self, base: Version, rows: DataFrame, replacing: PeriodFilter, rebalance: bool = True
+    ) -> None:
         """Publish ``rows`` in place of some periods of ``base`` and in addition to the others."""
-        # Rebalancing splits a large period over many tasks and merges small ones into few files.
-        by_period = [PERIOD] if self.spec.dated_by else []
-        arranged = rows.withColumn(PERIOD, self.spec.period()).hint("rebalance", *by_period)
-        partitions = self.folder.write(arranged.sortWithinPartitions(PERIOD, *self._keys))
+        rows = rows.withColumn(PERIOD, self.spec.period())
+        if rebalance:
+            # This splits a large period over many tasks and merges small ones into few files.
+            rows = rows.hint("rebalance", PERIOD) if self.spec.dated_by else rows.hint("rebalance")
+        partitions = self.folder.write(rows.sortWithinPartitions(PERIOD, *self._keys))
         for period, names in base.partitions.items():
             if not replacing(period):
                 partitions[period] = names + partitions.get(period, [])

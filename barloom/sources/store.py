@@ -43,6 +43,11 @@ class Store:
         for table in (self.companies, self.prices, self.flows):
             table.create()
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` see the company, price and flow tables as they are now."""
+        for table in (self.companies, self.prices, self.flows):
+            table.read().createOrReplaceTempView(table.spec.name)
+
     def table(self, spec: TableSpec, starts_as: Tables | None = None) -> KeyedTable:
         """A table of the store, such as a report."""
         laid_out = replace(spec, daily=spec.daily or self.daily)

@@ -28,6 +28,6 @@ class Tables:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Share documents among all cores if they were landed in too few files to keep them busy."""
+    """Share documents among all cores if their scan has too few tasks to keep them busy."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if len(documents.inputFiles()) < cores else documents
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.operators import investor_trades
-from barloom.operators.calendars import distinct_dates
+from barloom.operators.calendars import distinct_dates, is_one_of
 from barloom.operators.feed import exchange_deliveries, final_bars
 from barloom.operators.flows import MARKET_BUY_POWER, with_daily_buy_power
 from barloom.schemas import BAR_KEY, DATE, DOUBLE, LONG, TEXT, schema_of
@@ -65,7 +65,7 @@ def alert_buy_power(
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
         changed = materialize(changed)
-        caps = read_market_caps().where(F.col("date").isin(distinct_dates(changed)))
+        caps = read_market_caps().where(is_one_of(distinct_dates(changed)))
         alerts.upsert(with_daily_buy_power(changed, caps), delete_where=withdrawn)
 
     nets = investor_trades.major_net_buying(trades)

@@ -8,7 +8,6 @@ from barloom import session
 from barloom.cli import STREAM_INPUTS, main
 from barloom.jobs.reports import REPORT
 from barloom.plans.catalog import QUERIES
-from barloom.sources.store import Store
 from tests.comparison import assert_matches_definition
 
 
@@ -21,8 +20,9 @@ def test_loading_only_companies(spark, folders, awkward, tmp_path, capsys):
     main(["load", "20230830", "-c", *folders])
     shown = capsys.readouterr().out
     assert "company_info" in shown and "daily_price" not in shown
-    store = Store(spark, str(tmp_path / "store"))
-    assert_matches_definition(store.companies.read(), "load_company_info", awkward)
+    companies = str(tmp_path / "companies")
+    main(["sql", "SELECT * FROM company_info", *folders[2:4], "--output", companies])
+    assert_matches_definition(spark.read.parquet(companies), "load_company_info", awkward)
 
 
 def test_the_report_as_csv_and_then_its_screen(spark, folders, awkward, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.schemas import BAR_KEY, DATE, LONG, TEXT, schema_of
+from barloom.sources import keyed_table
 from barloom.sources.keyed_table import KeyedTable, TableSpec
 from tests.builders import day, frame, tuples
 from tests.failures import stopped_before_publishing
@@ -57,6 +58,14 @@ def test_insert_keeps_stored_rows_and_files(table):
     assert files < set(table.read().inputFiles())
 
 
+def test_many_inserts_are_compacted(table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PIECES", 2)
+    for code, pieces in (("8", 2), ("9", 1)):
+        table.insert(bars(table, (code, MARCH, 9)))
+        assert len(table.read_dates([MARCH]).inputFiles()) == pieces
+    assert tuples(table.read()) == [*STORED, ("8", MARCH, 9), ("9", MARCH, 9)]
+
+
 def test_replacing_a_range_also_clears_dates_that_get_no_row(table):
     table.replace_between(bars(table, ("8", day(41), 9), ("8", JANUARY, 9)), start=day(41))
     assert tuples(table.read()) == [*STORED[:2], ("8", day(41), 9)]

@@ -103,10 +103,11 @@ def assert_settled(profiles, clustered, clusters: int):
     assert len({(*point, label) for point, label in zip(points, labels)}) == len(np.unique(points, axis=0))
 
 
-def test_investor_mix_clusters_of_the_market(spark, data_root):
-    folder = str(data_root / "sf0.1")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_investor_mix_clusters_of_the_market(spark, data_root, size):
+    folder = str(data_root / size)
     profiles = spark.createDataFrame(run_sql(definition("investor_profiles"), folder))
-    assert_settled(profiles, models.investor_mix_clusters(spark, folder), clusters=4)
+    assert_settled(profiles, models.investor_mix_clusters(spark, folder), min(4, profiles.count()))
 
 
 @pytest.mark.parametrize(
@@ -120,5 +121,5 @@ def test_investor_mix_clusters_of_the_market(spark, data_root):
 )
 def test_clusters_are_never_empty(spark, shares, clusters):
     rows = [(f"{n:03}", [share, 1 - share] + [0.0] * 9) for n, share in enumerate(shares)]
-    profiles = frame(spark, rows, "code string, profile array<double>")
+    profiles = frame(spark, rows, "code string, profile array<double>").repartition(16, "profile")
     assert_settled(profiles, investor_mix.cluster_profiles(profiles), clusters)

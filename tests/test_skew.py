@@ -13,7 +13,7 @@ from barloom.operators.components import connected_components, local_components
 from barloom.operators.medians import exact_medians
 from barloom.operators.tiles import BLOCK, assign_blocks
 from barloom.plans.catalog import QUERIES
-from tests.builders import frame, tuples
+from tests.builders import frame, series, tuples
 from tests.comparison import assert_matches_definition
 
 
@@ -92,6 +92,16 @@ def test_watchlist_matrices_do_not_depend_on_the_tile_size(landed, awkward):
     assert_matches_definition(tiled, "watchlist_corr_matrix", awkward)
 
 
+def test_watchlist_correlations_survive_a_flat_stretch_far_from_the_mean(spark):
+    high = 10**11 + 7
+    bars = series(spark, "flat", close=[high] * 3 + [1] * 9)
+    bars = bars.union(series(spark, "near", close=[high, high + 1, high + 2] + [1] * 9))
+    bars = bars.union(series(spark, "short", close=[3, 2, 1]))
+    lists = frame(spark, [(1, "flat"), (1, "near"), (1, "short")], "list_id long, code string")
+    with_short = watchlists.correlation_matrices(lists, bars).where("code_b = 'short'")
+    assert tuples(with_short, "code_a", "r") == [("flat", None), ("near", -1), ("short", 1)]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(6).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 900)), (300, 300)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions import windows
 from barloom.operators import returns
 from barloom.operators.correlations import trailing_correlations
+from barloom.operators.splits import adjust_for_splits
 from tests.builders import day, frame, series, values
 
 
@@ -102,6 +103,14 @@ def test_drawdowns(spark):
     assert values(fallen, "max_drawdown") == [0, 0, -0.25, -0.5, -0.5]
 
 
+def test_splits_are_undone_but_a_jump_over_missing_days_is_not(spark):
+    split = series(spark, "A", close=[1_000, 220, 220, 2_200], chg=[0, 10, 0, 0])
+    gapped = series(spark, "B", close=[1_000, None, 200, 200], chg=[0, 0, 0, 0])
+    adjusted = adjust_for_splits(split.union(gapped))
+    assert values(adjusted, "split_ratio") == pytest.approx([None, 5, None, 0.1, None, None, None])
+    assert values(adjusted, "adj_close") == pytest.approx([2_000, *[2_200] * 3, 1_000, 200, 200])
+
+
 def test_rebasing_needs_the_exact_date(spark):
     rows = [("A", day(1), 5.0), ("A", day(2), 10.0), ("B", day(1), 3.0), ("C", day(2), 0.0)]
     bars = frame(spark, rows, "code string, date date, close double")

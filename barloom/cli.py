@@ -37,7 +37,7 @@ def load(arguments: Arguments) -> DataFrame:
         raise SystemExit("choose --companies, --prices, --flows or --all")
     store, landed = _open(arguments)
     changes = exchange.daily_load(store, landed, arguments.base_date, **switches)
-    return exchange.summarize(store.spark, changes)
+    return exchange.summarize(changes)
 
 
 def catch_up(arguments: Arguments) -> DataFrame:
@@ -128,8 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 

@@ -5,6 +5,7 @@ Spark's ``corr`` raises on a constant series in ANSI mode, so one halted stock w
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class Moments:
     covariance: Column
 
     @classmethod
-    def of(cls, x: ColumnOrName, y: ColumnOrName) -> "Moments":
+    def of(cls, x: ColumnOrName, y: ColumnOrName) -> Self:
         """Aggregates over the rows of a group where both values are present."""
         paired = all_present(x, y)
         x, y = (F.when(paired, as_column(side).cast("double")) for side in (x, y))
@@ -41,13 +42,13 @@ class Moments:
         return cls(F.count(x), F.avg(x), F.avg(y), var_x, var_y, F.covar_pop(x, y))
 
     @classmethod
-    def over(cls, x: ColumnOrName, y: ColumnOrName, frame: WindowSpec) -> "Moments":
+    def over(cls, x: ColumnOrName, y: ColumnOrName, frame: WindowSpec) -> Self:
         """Window aggregates over ``frame``, for values that are never null."""
         parts = F.count("*"), F.avg(x), F.avg(y), F.var_pop(x), F.var_pop(y), F.covar_pop(x, y)
         return cls(*(part.over(frame) for part in parts))
 
     @classmethod
-    def from_struct(cls, column: str) -> "Moments":
+    def from_struct(cls, column: str) -> Self:
         """The moments that an earlier step kept in a column with :meth:`as_struct`."""
         return cls(*(F.col(f"{column}.{name}") for name in cls.__dataclass_fields__))
 

@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import starmap
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators import feed as price_feed
@@ -82,12 +82,17 @@ def daily_load(
     return {table: change.result() for table, change in running.items()}
 
 
-def summarize(spark: SparkSession, changes: Mapping[str, Change]) -> DataFrame:
+def summarize(changes: Mapping[str, Change]) -> DataFrame:
     """Per table, its rows before and after, and how many loaded keys were new or replaced."""
 
     def counts(table: str, change: Change) -> DataFrame:
-        stages = (rows.agg(F.count("*")).scalar().alias(name) for name, rows in vars(change).items())
-        return spark.range(1).select(F.lit(table).alias("table_name"), *stages)
+        return change.after.agg(F.count("*").alias("after")).withColumns(
+            {
+                "table_name": F.lit(table),
+                "before": change.before.agg(F.count("*")).scalar(),
+                "loaded": change.loaded.agg(F.count("*")).scalar(),
+            }
+        )
 
     inserted = F.col("after") - F.col("before")
     return reduce(DataFrame.union, starmap(counts, changes.items())).select(

@@ -62,10 +62,11 @@ def _seeded(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
 
 
 def _lloyd_pass(profiles: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
-    """The means of the non-empty clusters, and the share of codes that ``earlier`` put elsewhere."""
+    """The means of the non-empty clusters, and the share of codes that changed cluster."""
     assigned = profiles.withColumns({"cluster": _nearest(centres), "was": _nearest(earlier)})
+    shares = (F.get("profile", at) for at in range(len(INVESTOR_CLASSES)))
     found = assigned.groupBy("cluster").agg(
-        F.array(*(F.avg(F.get("profile", at)) for at in range(len(INVESTOR_CLASSES)))).alias("mean"),
+        F.array(*map(F.avg, shares)).alias("mean"),
         F.count("*").alias("size"),
         F.count_if(F.col("cluster") != F.col("was")).alias("moved"),
     )

@@ -5,6 +5,7 @@ equi-join on the day, whatever the holidays, and stays partitioned by its own co
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ class IndexCalendar:
     last_day: int
 
     @classmethod
-    def of(cls, indices: DataFrame) -> "IndexCalendar":
+    def of(cls, indices: DataFrame) -> Self:
         """The calendar of series of closes. It is broadcast only if its row count allows."""
         day = F.unix_date("date")
         count, first, last = indices.agg(F.count_distinct("code"), F.min(day), F.max(day)).first()
@@ -143,9 +144,7 @@ def aligned_points(series: DataFrame, calendar: IndexCalendar) -> DataFrame:
     own_day = F.unix_date("date")
     since = F.coalesce(previous(own_day) + 1, F.least(own_day, F.lit(calendar.first_day)))
     until = F.greatest(own_day, F.when(following("date").isNull(), calendar.last_day))
-    spans = series.select(
-        "code", F.col("close").alias("y"), own_day.alias("own"), F.sequence(since, until).alias("days")
-    )
+    spans = series.withColumns({"own": own_day, "days": F.sequence(since, until)})
     covered = spans.withColumn("covered", F.explode_outer("days")).withColumns(
         {"date": F.date_from_unix_date("covered"), "y_filled": F.col("covered") != F.col("own")}
     )
@@ -154,7 +153,7 @@ def aligned_points(series: DataFrame, calendar: IndexCalendar) -> DataFrame:
         *_PAIR,
         "date",
         F.col("filled").alias("x"),
-        "y",
+        F.col("close").alias("y"),
         (~F.col("is_open")).alias("x_filled"),
         "y_filled",
     )
@@ -163,8 +162,11 @@ def aligned_points(series: DataFrame, calendar: IndexCalendar) -> DataFrame:
 def with_fitted(points: DataFrame) -> DataFrame:
     """Add ``fitted``, the value at ``x`` of each pair's least-squares line."""
     line = Moments.from_struct("moments")
-    described = points.withColumn("moments", Moments.over("x", "y", whole_series(_PAIR)).as_struct())
-    return described.withColumn("fitted", line.slope * F.col("x") + line.intercept).drop("moments")
+    return (
+        points.withColumn("moments", Moments.over("x", "y", whole_series(_PAIR)).as_struct())
+        .withColumn("fitted", line.slope * F.col("x") + line.intercept)
+        .drop("moments")
+    )
 
 
 def regress_returns(

@@ -6,6 +6,7 @@ Each ticker becomes a centred unit vector of its changes, so a correlation is a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,7 @@ class HashBands:
     bands: int
 
     @classmethod
-    def sized_for(cls, tickers: int, threshold: float, recall: float, bucket_size: int) -> "HashBands":
+    def sized_for(cls, tickers: int, threshold: float, recall: float, bucket_size: int) -> Self:
         """Enough bits to keep buckets near ``bucket_size``, and enough bands to reach ``recall``.
 
         ``recall`` is the chance of finding a pair right at the threshold; closer pairs do better.
@@ -89,6 +90,7 @@ def correlated_pairs(
 
     Only tickers that share a hash bucket are compared, and each comparison is exact. Buckets get
     more numerous as the market grows, and one that is crowded anyway is tiled, not cut short.
+    A pair is reported only by the first band in which it meets.
     """
     vectors = materialize(vectors)
     hashing = HashBands.sized_for(vectors.count(), threshold, recall, tile_size // 2)
@@ -99,16 +101,25 @@ def correlated_pairs(
 
     def verify(block: pa.Table) -> pa.Table:
         one, other, r = _links(block, threshold)
-        return pa.table({"one": block["code"].take(one), "other": block["code"].take(other), "r": r})
-
-    hashed = vectors.select("*", F.posexplode_outer(buckets("vector")).alias("band", "bucket"))
+        for bucket in _to_matrix(block["earlier"].combine_chunks()).T:
+            unseen = bucket[one] != bucket[other]
+            one, other, r = one[unseen], other[unseen], r[unseen]
+        codes = block["code"]
+        return pa.table({"one": codes.take(one), "other": codes.take(other), "r": r})
+
+    hashed = (
+        vectors.withColumn("buckets", buckets("vector"))
+        .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
+        .withColumn("earlier", F.slice("buckets", 1, F.col("band")))
+    )
     found = (
-        assign_blocks(hashed, ["band", "bucket"], tile_size)
+        assign_blocks(hashed.drop("buckets"), ["band", "bucket"], tile_size)
         .groupBy("band", "bucket", *BLOCK)
         .applyInArrow(verify, "one string, other string, r double")
     )
-    pair = F.least("one", "other").alias("code_a"), F.greatest("one", "other").alias("code_b")
-    return found.groupBy(*pair).agg(F.max("r").alias("r"))
+    return found.select(
+        F.least("one", "other").alias("code_a"), F.greatest("one", "other").alias("code_b"), "r"
+    )
 
 
 def linked_groups(

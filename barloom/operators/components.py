@@ -30,8 +30,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    around = _both_ways(links).groupBy("node").agg(F.min("peer").alias("low"), F.count("*").alias("n"))
-    return around.where((F.col("low") < F.col("node")) & (F.col("n") > 1)).isEmpty()
+    tangled = (F.min("peer") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_ways(links).groupBy("node").agg(tangled.alias("tangled"))
+    return nodes.where("tangled").isEmpty()
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def trailing_correlations(
         return centred.cast("double")
 
     def correlation(x: str, y: str) -> Column:
-        return clamp(F.try_divide(comoment(x, y), F.sqrt(comoment(x, x) * comoment(y, y))), -1.0, 1.0)
+        scale = F.sqrt(comoment(x, x) * comoment(y, y))
+        return clamp(F.try_divide(comoment(x, y), scale), -1.0, 1.0)
 
     summed = days.withColumns({"days": sum_over_months(F.lit(1), months), **sums})
     correlations = {name: correlation(column, partner) for name, partner in partners.items()}

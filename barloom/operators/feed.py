@@ -58,7 +58,7 @@ def final_bars(deliveries: DataFrame, universe: DataFrame | None = None) -> Data
 
 
 def first_bars(deliveries: DataFrame) -> DataFrame:
-    """The earliest delivery of each code and date."""
+    """The earliest delivery of each code and date: the latest under the reverse order of ids."""
     return latest_rows(deliveries, BAR_KEY, F.bitwise_not("feed_id"))
 
 

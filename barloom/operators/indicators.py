@@ -119,7 +119,7 @@ def bollinger_bands(
 def slow_stochastic(
     bars: DataFrame, period: int = 14, k_period: int = 3, d_period: int = 3
 ) -> DataFrame:
-    """Add ``raw_k``, the close's place in the recent range, and its means ``slow_k``, ``slow_d``."""
+    """Add ``raw_k``, the close's place in its range, and the means ``slow_k`` and ``slow_d``."""
     ranged = bars.withColumns(
         {
             "_floor": F.when(bar_number() >= period, rolling_min("low", period)),
@@ -144,7 +144,10 @@ def zero_seeded_rsi(bars: DataFrame, period: int = 14) -> DataFrame:
     inputs = {name: F.zeroifnull(move) for name, move in _moves().items()}
     indicator = Recursive(
         inputs={**inputs, "_warm": bar_number() >= period},
-        averages={"_gain": Average("_rise", 1 / period, 1), "_loss": Average("_fall", 1 / period, 1)},
+        averages={
+            "_gain": Average("_rise", weight=1 / period, seed_bars=1),
+            "_loss": Average("_fall", weight=1 / period, seed_bars=1),
+        },
         derived={"rsi": F.when(F.col("_warm"), _relative_strength())},
     )
     return add_recursive(bars, indicator)
@@ -202,7 +205,9 @@ def _wilder_rsi(period: int, smoothing: int) -> Recursive:
 def _average_true_range(period: int) -> Recursive:
     before = previous("close")
     true_range = F.when(before.isNotNull(), F.greatest("high", before) - F.least("low", before))
-    return Recursive(inputs={"true_range": true_range}, averages={"atr": wilder("true_range", period)})
+    return Recursive(
+        inputs={"true_range": true_range}, averages={"atr": wilder("true_range", period)}
+    )
 
 
 def _moves() -> dict[str, Column]:

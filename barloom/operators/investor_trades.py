@@ -58,7 +58,7 @@ def totals_by_investor(trades: DataFrame) -> DataFrame:
     newest_per_label = latest_rows(trades, [*BAR_KEY, "investor"], "fetch_id").repartition("code")
     newest_fetch = F.max("fetch_id").over(Window.partitionBy(*BAR_KEY))
     counted = newest_per_label.withColumn("counts", F.col("fetch_id") == newest_fetch)
-    usual_spelling = {other: usual for usual, *others in INVESTOR_LABELS.values() for other in others}
+    usual_spelling = {label: labels[0] for labels in INVESTOR_LABELS.values() for label in labels}
     return (
         counted.where("counts")
         .replace(usual_spelling, subset=["investor"])

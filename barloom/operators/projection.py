@@ -1,11 +1,18 @@
-"""Adding columns that are too costly to compute more than once."""
+"""Small reshapings that know nothing about markets."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def stack(label: str, **tables: DataFrame) -> DataFrame:
+    """The rows of all tables, led by a column ``label`` that names the table of each."""
+    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for columns that are filtered on afterwards.
 

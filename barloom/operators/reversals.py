@@ -66,7 +66,8 @@ def forward_outcomes(
     )
     complete, forward_high = F.col("horizon_end").isNotNull(), F.col("forward_high")
     numerator, denominator = target.as_integer_ratio()
-    success = (complete & (F.col("close") * numerator < forward_high * denominator)).eqNullSafe(True)
+    beats_target = F.col("close") * numerator < forward_high * denominator
+    success = complete & beats_target.eqNullSafe(True)
     return ahead.withColumns(
         {
             "horizon_complete": complete,

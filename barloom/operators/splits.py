@@ -16,10 +16,9 @@ from barloom.schemas import BAR_KEY
 def adjust_for_splits(prices: DataFrame, min_ratio: float = 1.4) -> DataFrame:
     """The positive closes with ``adj_close``, the close in terms of the latest bar's shares.
 
-    ``split_ratio`` is set on a bar whose close lies at least ``min_ratio`` times below or above what
-    its change implies: 5 for a five-for-one split, 0.1 for a merger of ten shares into one. The
-    default is beyond any one day's price limit. A bar that follows missing trading days is not
-    judged, since their changes are unknown.
+    ``split_ratio`` is set on a bar whose close lies at least ``min_ratio`` times below or above
+    what its change implies: 5 for a five-for-one split, 0.1 for a merger of ten shares into one.
+    A bar that follows missing trading days is not judged, since their changes are unknown.
     """
     day_no, ratio = F.col("day_no"), F.col("implied_ratio")
     bars = positive(prices).join(F.broadcast(numbered_dates(prices)), "date")
@@ -31,5 +30,6 @@ def adjust_for_splits(prices: DataFrame, min_ratio: float = 1.4) -> DataFrame:
     return (
         bars.withColumn("implied_ratio", implied_ratio)
         .withColumn("split_ratio", F.when(is_split, ratio))
-        .select(*BAR_KEY, "close", "split_ratio", (F.col("close") / later_splits).alias("adj_close"))
+        .select(*BAR_KEY, "close", "split_ratio")
+        .withColumn("adj_close", F.col("close") / later_splits)
     )

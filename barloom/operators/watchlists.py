@@ -75,7 +75,7 @@ def _correlate_block(block: pa.Table) -> pa.Table:
 def _correlations(
     x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Shared dates and correlation of every row of ``x`` with every row of ``y``; NaN if undefined."""
+    """Shared dates and correlation, NaN if undefined, of each row of ``x`` with each of ``y``."""
     n, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
     squares_x, squares_y = n * ((x * x) @ has_y.T), n * (has_x @ (y * y).T)
     spread_x, spread_y = squares_x - sum_x * sum_x, squares_y - sum_y * sum_y

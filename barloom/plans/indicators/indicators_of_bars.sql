@@ -21,13 +21,15 @@ WITH RECURSIVE moves AS (
         e12 + (close - e12) * if(bar_no <= 12, 1 / bar_no, 2 / 13) AS next_12,
         e25 + (close - e25) * if(bar_no <= 25, 1 / bar_no, 2 / 26),
         e26 + (close - e26) * if(bar_no <= 26, 1 / bar_no, 2 / 27) AS next_26,
-        if(bar_no < 26, 0, signal + (next_12 - next_26 - signal) * if(bar_no <= 34, 1 / (bar_no - 25), 2 / 10)),
+        if(bar_no < 26, 0, signal
+            + (next_12 - next_26 - signal) * if(bar_no <= 34, 1 / (bar_no - 25), 2 / 10)),
         gain0 + (rise - gain0) / 14,
         loss0 + (fall - loss0) / 14,
         gain + (rise - gain) / least(n, 14) AS next_gain,
         loss + (fall - loss) / least(n, 14) AS next_loss,
         if(bar_no < 15, 0, smoothed
-            + (if(next_loss = 0, 100, 100 - 100 / (1 + next_gain / next_loss)) - smoothed) / least(bar_no - 14, 10)),
+            + (if(next_loss = 0, 100, 100 - 100 / (1 + next_gain / next_loss)) - smoothed)
+            / least(bar_no - 14, 10)),
         ranged + (true_range - ranged) / least(n, 14)
     FROM steps s JOIN moves m ON m.code = s.code AND m.bar_no = s.n + 1
 ), measured AS (

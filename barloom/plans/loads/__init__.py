@@ -1,4 +1,4 @@
-"""Loads, each run on a new store that takes over the data folder's company, price and flow tables."""
+"""Loads, each run on a new store that takes over the data folder's stored tables."""
 
 import datetime as dt
 
@@ -22,7 +22,7 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Store, Tables]:
 def daily_load(spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE) -> DataFrame:
     """Load a day's companies, prices and flows, and count what changed in each table."""
     store, tables = _open(spark, data_dir)
-    return exchange.summarize(spark, exchange.daily_load(store, tables, base_date))
+    return exchange.summarize(exchange.daily_load(store, tables, base_date))
 
 
 def load_company_info(

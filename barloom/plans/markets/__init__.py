@@ -1,16 +1,24 @@
 """Comparisons across instruments: world series and indices, the whole market, and watchlists."""
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators import alignment, comovement, indicators, listings, market, returns, watchlists
+from barloom.operators import (
+    alignment,
+    comovement,
+    indicators,
+    listings,
+    market,
+    returns,
+    watchlists,
+)
 from barloom.operators.alignment import IndexCalendar
 from barloom.operators.bars import closes, finite_series, positive
 from barloom.operators.calendars import between, trailing_months
 from barloom.operators.flows import LOOKBACK_MONTHS
+from barloom.operators.projection import stack
 from barloom.sources.tables import Tables
 
 HISTORY_START = dt.date(2004, 1, 4)
@@ -21,13 +29,6 @@ def _series(tables: Tables, source: str, start: dt.date, column: str = "close")
     return finite_series(between(tables[f"{source}_price"], start), column)
 
 
-def _index_and_world(analyse: Callable[[str], DataFrame]) -> DataFrame:
-    index, world = (
-        analyse(source).select(F.lit(source).alias("source"), "*") for source in ("index", "world")
-    )
-    return index.unionByName(world)
-
-
 def rolling_drawdown(
     spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START
 ) -> DataFrame:
@@ -38,7 +39,7 @@ def rolling_drawdown(
         adjusted = positive(_series(tables, source, start, "adj_close"), "adj_close")
         return returns.drawdowns(adjusted, "adj_close")
 
-    return _index_and_world(analyse)
+    return stack("source", index=analyse("index"), world=analyse("world"))
 
 
 def rebase_series(
@@ -49,7 +50,11 @@ def rebase_series(
 ) -> DataFrame:
     """Every index and world series with its close of the base date as 100."""
     tables = Tables(spark, data_dir)
-    return _index_and_world(lambda source: returns.rebase(_series(tables, source, start), base_date))
+    return stack(
+        "source",
+        index=returns.rebase(_series(tables, "index", start), base_date),
+        world=returns.rebase(_series(tables, "world", start), base_date),
+    )
 
 
 def cumulative_returns(
@@ -63,7 +68,9 @@ def cumulative_returns(
     return returns.cumulative_returns(finite_series(world))
 
 
-def compare_indices(spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START) -> DataFrame:
+def compare_indices(
+    spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START
+) -> DataFrame:
     """The regression of every world series' level on every index's, holidays filled."""
     tables = Tables(spark, data_dir)
     calendar = IndexCalendar.of(_series(tables, "index", start))
@@ -119,8 +126,8 @@ def watchlist_trend_table(
     """The closes of every watchlist's listed tickers, with averages and disparities."""
     tables = Tables(spark, data_dir)
     names = listings.latest_snapshot(tables["listings"]).select("code", "name")
-    bars = closes(between(tables["daily_price"], start, end))
-    averaged = indicators.moving_averages(watchlists.watched(bars, tables["watchlists"]), (20, 60, 120))
+    prices = watchlists.watched(between(tables["daily_price"], start, end), tables["watchlists"])
+    averaged = indicators.moving_averages(closes(prices), (20, 60, 120))
     trends = names.join(indicators.disparities(averaged, (60, 120)), "code")
     return watchlists.per_list(tables["watchlists"], trends)
 

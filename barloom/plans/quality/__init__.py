@@ -3,11 +3,11 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.jobs.validation import FEED_REJECTS, validate_feed
 from barloom.operators import investor_trades, quality
 from barloom.operators.listings import ticker_universe
+from barloom.operators.projection import stack
 from barloom.schemas import OHLCV
 from barloom.sources.provider_files import daily_flows
 from barloom.sources.quote_pages import scraped_bars
@@ -44,11 +44,11 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars and flows that contradict themselves, with each fault."""
     tables = Tables(spark, data_dir)
-    of_prices, of_flows = (
-        check(tables[name]).select(F.lit(name).alias("table_name"), "*")
-        for name, check in (("daily_price", quality.bar_faults), ("daily_agent", quality.flow_faults))
+    return stack(
+        "table_name",
+        daily_price=quality.bar_faults(tables["daily_price"]),
+        daily_agent=quality.flow_faults(tables["daily_agent"]),
     )
-    return of_prices.unionByName(of_flows)
 
 
 def flow_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- The last good line of the latest flow file per code and date.
 WITH picked AS (
     SELECT file_id, line_no, code, cells[list_position(header, '날짜')] AS day, list_transform(
-        ['금융투자', '보험', '투신', '사모', '은행', '기타금융', '연기금 등', '기타법인', '개인', '외국인', '기타외국인', '전체'],
+        ['금융투자', '보험', '투신', '사모', '은행', '기타금융',
+            '연기금 등', '기타법인', '개인', '외국인', '기타외국인', '전체'],
         lambda h: cells[coalesce(list_position(header, h), list_position(header, replace(h, ' ', '')))]
     ) AS texts
     FROM ${file_lines}

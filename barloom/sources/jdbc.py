@@ -5,9 +5,12 @@ import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.session import is_local
+
 URL_SETTING = "spark.barloom.jdbc.url"
 
 
@@ -24,15 +27,15 @@ class Database:
     connections: int = 4
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
+    def of_session(cls, spark: SparkSession) -> Self:
         """The database named by ``spark.barloom.jdbc.url``, or else a new embedded one."""
         url = spark.conf.get(URL_SETTING, None)
         return cls(spark, url) if url else cls.embedded(spark)
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
+    def embedded(cls, spark: SparkSession) -> Self:
         """A new in-memory Derby database inside Spark's own process, for single-machine runs."""
-        if not spark._jsc.isLocal():
+        if not is_local(spark):
             raise ValueError(f"executors cannot reach an embedded database; set {URL_SETTING}")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty(
@@ -52,8 +55,9 @@ class Database:
         """
         options = {"dbtable": table, "numPartitions": self.connections, "batchsize": 10_000}
         if text_keys:
-            options["createTableColumnTypes"] = ", ".join(f"{key} VARCHAR(255)" for key in text_keys)
-        # Without a shuffle, the connection limit would also narrow the stage that computes the rows.
+            types = (f"{key} VARCHAR(255)" for key in text_keys)
+            options["createTableColumnTypes"] = ", ".join(types)
+        # Without a shuffle, the connection limit would also narrow the stage before the write.
         writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")
         writer.options(url=self.url, **{**options, **self.options}).save()
 
@@ -68,8 +72,9 @@ class Database:
         for name, value in self.options.items():
             properties.setProperty(name, value)
         key = ", ".join(map(self.quoted, columns))
+        statement = f"CREATE UNIQUE INDEX {table}_key ON {table} ({key})"
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.prepareStatement(f"CREATE UNIQUE INDEX {table}_key ON {table} ({key})").execute()
+            connection.prepareStatement(statement).execute()
 
     def query(
         self, sql: str, split_by: str | None = None, span: tuple[dt.date, dt.date] | None = None

@@ -65,7 +65,9 @@ def checked_bar_lines(files: DataFrame) -> DataFrame:
     """
     lines = _records(files, "bars", BAR_LAYOUT)
     date_index = F.col(_BAR_DATE.position) - 1
-    not_numbers = F.filter("cells", lambda cell, at: (at != date_index) & parse_decimal(cell).isNull())
+    not_numbers = F.filter(
+        "cells", lambda cell, index: (index != date_index) & parse_decimal(cell).isNull()
+    )
     file_fault = (
         F.when(F.col("code").isNull(), "missing_code")
         .when(~F.col("known_header"), "unreadable_file")

@@ -58,9 +58,8 @@ def fetch_plan(pages: DataFrame) -> DataFrame:
     landed = materialize(
         latest_rows(usable.select("code", "page", "fetch_id", "url", link), _PAGE_KEY, "fetch_id")
     )
-    pagers = landed.where(page == 1).select(
-        "code", "url", F.greatest(number_after_last(F.col("link"), "="), F.lit(1)).alias("last_page")
-    )
+    linked_page = F.greatest(number_after_last(F.col("link"), "="), F.lit(1))
+    pagers = landed.where(page == 1).select("code", "url", linked_page.alias("last_page"))
     chunk_starts = F.sequence(F.lit(1), last_page.cast("long"), F.lit(_PAGES_PER_CHUNK))
     chunks = pagers.withColumn("start", F.explode(chunk_starts)).repartition("code", "start")
     numbers = F.sequence("start", F.least(F.col("start") + (_PAGES_PER_CHUNK - 1), last_page))

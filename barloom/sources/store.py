@@ -1,6 +1,7 @@
 """The store: the company, price and flow tables under one root, and what jobs put beside them."""
 
 from dataclasses import replace
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -34,7 +35,7 @@ class Store:
         )
 
     @classmethod
-    def temporary(cls, spark: SparkSession, starts_as: Tables | None = None) -> "Store":
+    def temporary(cls, spark: SparkSession, starts_as: Tables | None = None) -> Self:
         """A new store in the session's shared folder."""
         return cls(spark, new_work_folder(spark, "store"), starts_as)
 

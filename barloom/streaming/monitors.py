@@ -88,7 +88,8 @@ def watch_health(store: Store, feed: DataFrame, interval: str | None = None) ->
         "date",
         (~(all_present(*BAR_KEY, *OHLCV) & is_finite("chg"))).alias("incomplete"),
     )
-    return runs.start(store, "feed_health", described.writeStream.foreachBatch(count_hours), interval)
+    writer = described.writeStream.foreachBatch(count_hours)
+    return runs.start(store, "feed_health", writer, interval)
 
 
 def watch_late_bars(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -1,17 +1,24 @@
 """How a stream is started: where it keeps its progress and state, and how often it fires."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barloom.session import is_local
 from barloom.sources.store import Store
 
 # No row is ever too late, so state is never evicted. It is kept on disk, not on the heap, and
-# saved as changes rather than as a whole. Settings that the session already has are respected.
+# saved as changes rather than as a whole.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LENDING = threading.Lock()
 
 
 def start(
@@ -24,12 +31,25 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{store.root}/progress/{name}").trigger(**trigger)
-    conf = store.spark.conf
-    added = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
-    try:
-        for key, value in added.items():
-            conf.set(key, value)
+    with _unless_set(store.spark, _STATE_SETTINGS | _state_partitions(store.spark)):
         return writer.start()
-    finally:
-        for key in added:
-            conf.unset(key)
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """One per core. The number is fixed for good, so a cluster that may grow gets at least 200."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200))}
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A stream keeps those that it starts with."""
+    with _LENDING:
+        lent = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in lent:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

@@ -7,6 +7,7 @@ the corrected table. Results are appended exactly once by Spark's file sink.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Protocol
 
 import numpy as np
@@ -45,7 +46,7 @@ class Tracker(Protocol):
 
 @dataclass(frozen=True)
 class AverageSignals:
-    """Every bar's moving average, its regime, the resulting ``buy`` or ``sell``, and the position."""
+    """Every bar's moving average and regime, any ``buy`` or ``sell``, and the position."""
 
     period: int = AverageRule.period
     first_bar: int = AverageRule.first_bar
@@ -117,13 +118,9 @@ def track(
 
     A late bar is flagged ``late`` and has nulls in the tracker's columns.
     """
-
-    def step(_key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _step(tracker, pd.concat(parts), state)
-
     bars = closes(prices).select("code", F.unix_date("date").alias("day"), "close")
     tracked = bars.groupBy("code").applyInPandasWithState(
-        step,
+        partial(_step, tracker),
         outputStructType=schema_of(code=TEXT, day=INT, close=LONG, **tracker.columns, late=FLAG),
         stateStructType=schema_of(last_day=INT, bars=LONG, **tracker.memory),
         outputMode="append",
@@ -144,18 +141,25 @@ def _output_schema(tracker: Tracker) -> T.StructType:
     return schema_of(code=TEXT, date=DATE, close=LONG, **tracker.columns, late=FLAG)
 
 
-def _step(tracker: Tracker, arrived: pd.DataFrame, state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put one ticker's new bars in order, set the late ones aside and advance over the rest."""
-    bars = {name: values.to_numpy() for name, values in arrived.items()}
-    order = np.lexsort((bars["close"], bars["day"]))
-    day = bars["day"][order]
-    last_day, seen, *memory = state.get if state.exists else (day[0] - 1, 0)
-    late = (day <= last_day) | (np.diff(day, prepend=last_day) == 0)
-    fresh, stale = ({name: bars[name][order[rows]] for name in bars} for rows in (~late, late))
-    if not late.all():
-        bar_no = seen + 1 + np.arange(len(fresh["day"]))
-        columns, memory = tracker.advance(fresh["close"], bar_no, *memory)
-        state.update((int(day[-1]), int(bar_no[-1]), *memory))
-        yield pd.DataFrame({**fresh, **columns, "late": False})
-    if late.any():
-        yield pd.DataFrame({**stale, **dict.fromkeys(tracker.columns), "late": True})
+def _step(
+    tracker: Tracker, key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Put one ticker's new bars in order, pass the late ones on and advance over the rest.
+
+    Only one bar per new day is held, however often a ticker's bars are sent again.
+    """
+    (code,) = key
+    last_day, seen, *memory = state.get if state.exists else (-np.inf, 0)
+    days = new = np.empty(0, np.int64)
+    for part in parts:
+        days, new = np.append(days, part["day"]), np.append(new, part["close"])
+        order = np.lexsort((new, days))
+        late = (days[order] <= last_day) | (np.diff(days[order], prepend=last_day) == 0)
+        if late.any():
+            stale = {"code": code, "day": days[order[late]], "close": new[order[late]]}
+            yield pd.DataFrame({**stale, **dict.fromkeys(tracker.columns), "late": True})
+        days, new = days[order[~late]], new[order[~late]]
+    if len(new):
+        columns, memory = tracker.advance(new, seen + 1 + np.arange(len(new)), *memory)
+        state.update((int(days[-1]), seen + len(new), *memory))
+        yield pd.DataFrame({"code": code, "day": days, "close": new, **columns, "late": False})

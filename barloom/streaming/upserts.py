@@ -18,7 +18,9 @@ from barloom.streaming import runs
 
 BUY_POWER_ALERTS = TableSpec(
     "buy_power_alerts",
-    schema_of(code=TEXT, date=DATE, fetch_id=LONG, major_net=LONG, market_cap=LONG, buy_power=DOUBLE),
+    schema_of(
+        code=TEXT, date=DATE, fetch_id=LONG, major_net=LONG, market_cap=LONG, buy_power=DOUBLE
+    ),
     keys=BAR_KEY,
     dated_by="date",
 )

@@ -138,7 +138,8 @@ def _feed(chance: random.Random) -> Iterator[tuple]:
     for feed_id in range(-50, 900):
         code = HOT if chance.random() < 0.34 else chance.choice((*CODES, "0000010 ", "0000099"))
         position = min(len(days) - 1, max(0, feed_id // 55 + chance.choice((0, 0, 0, -1, -9))))
-        bar = (code, days[position], *(chance.randint(0, 9) for _ in range(6)), chance.choice(changes))
+        amounts = [chance.randint(0, 9) for _ in range(6)]
+        bar = (code, days[position], *amounts, chance.choice(changes))
         provider = chance.choice(("exchange", "exchange", "portal", "Exchange"))
         fetched_at = clock + dt.timedelta(minutes=4 * feed_id, microseconds=-(feed_id % 2))
         yield feed_id, fetched_at, provider, *_with_holes(chance, bar, 0.02)
@@ -213,12 +214,16 @@ def _indices(chance: random.Random) -> Iterator[tuple]:
     yield from _closes(chance, "^TWO", [dt.date(2004, 1, 5), dt.date(2004, 1, 6)], [1.0, 2.0])
 
 
+def _cell(number: int | None) -> str:
+    return "N/A" if number is None else f"{number:,}"
+
+
 def _pages(prices: Rows) -> Iterator[tuple]:
     fetch_ids = count(1)
     for code in (HOT, "0000020", "short"):
         bars = [
-            (f"{day:%Y.%m.%d}", *(f"{n:,}" if n is not None else "N/A" for n in (c, 0, o, h, lo, v)))
-            for ticker, day, o, h, lo, c, v, _ in reversed(prices)
+            (f"{day:%Y.%m.%d}", *map(_cell, (close, 0, *open_high_low, volume)))
+            for ticker, day, *open_high_low, close, volume, _ in reversed(prices)
             if ticker == code
         ]
         pages = [bars[start : start + 11] for start in range(0, len(bars), 10)]
@@ -251,7 +256,7 @@ def _files() -> Rows:
         ("flows", None, "\n".join([flow_header, *flow_lines])),
         ("flows", "flat", None),
         ("bars", HOT, "Date,Open,High,Low,Close,Volume,Change\n2023-01-02,1,2,3,4,5,.01\n"),
-        ("bars", HOT, '"Date","Open","High","Low","Close","Volume"\n"20230102","6","7","8","9","1"'),
+        ("bars", HOT, '"Date","Open","High","Low","Close","Volume"\n"20230102","6","7","8","9",1'),
         ("bars", "twin", "Volume,Close,Low,High,Open,Date\n1,2,3,4,5e1,2023-01-03\n1,2,3\n"),
         ("bars", "flat", "<html>Too many requests</html>"),
         ("listing", None, 'Code,Name,Market\n007,"a,""b""\nc",KOSPI\n,x,y\n'),

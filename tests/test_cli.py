@@ -29,7 +29,9 @@ def test_the_report_as_csv_and_then_its_screen(spark, folders, awkward, tmp_path
     report, picks = str(tmp_path / "report"), str(tmp_path / "picks")
     main(["analyse", "2023-08-10", "-r", "-s", *folders, "--output", report, "--format", "csv"])
     main(["analyse", "2023-08-10", "-s", *folders, "--output", picks])
-    exported = spark.read.csv(report, REPORT.schema, header=True, enforceSchema=False, nullValue="-")
+    exported = spark.read.csv(
+        report, REPORT.schema, header=True, enforceSchema=False, nullValue="-"
+    )
     assert_matches_definition(exported, "flow_correlation_report", awkward)
     assert_matches_definition(spark.read.parquet(picks), "buy_power_screen", awkward)
 

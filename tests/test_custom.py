@@ -39,7 +39,9 @@ def test_an_indicator_must_keep_the_length(bars):
 
 
 def test_a_statistic_sees_all_rows_of_one_ticker(bars):
-    result = custom.apply_statistic(bars, lambda close, volume: close[0] + volume[-1], ["close", "volume"])
+    result = custom.apply_statistic(
+        bars, lambda close, volume: close[0] + volume[-1], ["close", "volume"]
+    )
     assert tuples(result) == [("A", 3, 3), ("B", 2, None)]
 
 

@@ -68,7 +68,8 @@ def test_groups_follow_chains_across_tiles_but_not_across_sectors(spark, tile_si
     loners = unit(chance.standard_normal((10, DAYS)))
     vectors = vector_frame(spark, np.vstack([chain, crowd, loners, crowd[:2]]))
     names = ["big"] * 80 + ["other", None]
-    sectors = frame(spark, [(f"{n:05}", s) for n, s in enumerate(names)], "code string, sector string")
+    listed = [(f"{number:05}", name) for number, name in enumerate(names)]
+    sectors = frame(spark, listed, "code string, sector string")
     groups = comovement.linked_groups(vectors, sectors, tile_size=tile_size)
     assert [row[2:] for row in tuples(groups)] == [
         *(("00000", 30, 1 if number in (0, 29) else 2) for number in range(30)),
@@ -85,13 +86,14 @@ def test_feed_summary_is_within_its_error_bounds(spark, data_root):
         folder,
     )
     estimates = tuples(approx_feed_summary(spark, folder))
-    for group, (*key, rows, codes, low, middle, high) in zip(exact.to_pylist(), estimates, strict=True):
+    for group, (*key, rows, codes, q1, q2, q3) in zip(exact.to_pylist(), estimates, strict=True):
         assert (*key, rows) == (group["provider"], group["date"], len(group["volumes"]))
         assert codes == pytest.approx(group["codes"], rel=0.05, abs=1)
         volumes = np.array([volume for volume in group["volumes"] if volume is not None])
-        for share, estimate in ((0.25, low), (0.5, middle), (0.75, high)):
+        for share, estimate in ((0.25, q1), (0.5, q2), (0.75, q3)):
             assert estimate in volumes
-            assert (volumes < estimate).mean() - 0.01 <= share <= (volumes <= estimate).mean() + 0.01
+            assert (volumes < estimate).mean() <= share + 0.01
+            assert (volumes <= estimate).mean() >= share - 0.01
 
 
 def test_feed_summary_of_a_large_day_and_an_empty_one(spark):

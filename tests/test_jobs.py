@@ -29,7 +29,7 @@ def test_the_daily_load_ends_the_same_after_a_stop_and_after_a_rerun(store, land
     with stopped_before_publishing("daily_price"):
         exchange.daily_load(store, landed, BASE_DATE)
     exchange.daily_load(store, landed, BASE_DATE)
-    rerun = exchange.summarize(store.spark, exchange.daily_load(store, landed, BASE_DATE))
+    rerun = exchange.summarize(exchange.daily_load(store, landed, BASE_DATE))
     assert tuples(rerun, "inserted") == [(0,)] * 3
     for table in (store.companies, store.prices, store.flows):
         assert_matches_definition(table.read(), f"load_{table.spec.name}", awkward)
@@ -76,7 +76,9 @@ def test_backfilling_twice_changes_nothing(store, landed, awkward):
         (portal.reload_prices, "reload_portal_prices", False),
     ],
 )
-def test_portal_loads_restart_and_stamp_companies(store, landed, awkward, job, result, keeps_delisted):
+def test_portal_loads_restart_and_stamp_companies(
+    store, landed, awkward, job, result, keeps_delisted
+):
     store.prices.replace(landed["daily_price"])
     with stopped_before_publishing("daily_price"):
         job(store, landed, august(31))

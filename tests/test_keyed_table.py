@@ -11,7 +11,8 @@ from barloom.sources.keyed_table import KeyedTable, TableSpec
 from tests.builders import day, frame, tuples
 from tests.failures import stopped_before_publishing
 
-SPEC = TableSpec("bars", schema_of(code=TEXT, date=DATE, close=LONG), BAR_KEY, "date", revision="id")
+SCHEMA = schema_of(code=TEXT, date=DATE, close=LONG)
+SPEC = TableSpec("bars", SCHEMA, BAR_KEY, "date", revision="id")
 JANUARY, FEBRUARY, MARCH = day(10), day(40), day(70)
 STORED = [("007", JANUARY, 1), ("007", FEBRUARY, 2), ("007", MARCH, 3)]
 
@@ -29,9 +30,10 @@ def bars(table, *rows):
 
 def test_upsert_replaces_whole_rows_and_rewrites_only_their_partitions(table):
     files = set(table.read().inputFiles())
-    change = table.upsert(bars(table, ("007", FEBRUARY, None), ("7", FEBRUARY, 9)))
+    emptied, added = ("007", FEBRUARY, None), ("7", FEBRUARY, 9)
+    change = table.upsert(bars(table, emptied, added))
     assert tuples(change.before) == STORED
-    assert tuples(change.after) == [STORED[0], ("007", FEBRUARY, None), STORED[2], ("7", FEBRUARY, 9)]
+    assert tuples(change.after) == [STORED[0], emptied, STORED[2], added]
     (superseded,) = table.folder.unused_folders()
     assert [superseded in file for file in files - set(change.after.inputFiles())] == [True]
 
@@ -99,7 +101,7 @@ def test_creating_gives_a_typed_empty_table_and_keeps_an_existing_one(spark, tmp
     assert not table.exists()
     table.create()
     assert table.exists()
-    assert (table.read().schema, table.read().count(), table.latest_date()) == (SPEC.schema, 0, None)
+    assert (table.read().schema, table.read().count(), table.latest_date()) == (SCHEMA, 0, None)
     table.upsert(bars(table, *STORED).select("close", "date", "code"))
     table.create()
     assert tuples(table.read()) == STORED

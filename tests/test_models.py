@@ -75,7 +75,8 @@ def test_the_outcome_model_ranks_held_out_bars(spark, data_root):
 
 def test_a_probability_uses_nothing_dated_after_its_bar(landed):
     bars, later = traded(landed["daily_price"]), F.col("date") > dt.date(2023, 2, 3)
-    altered = bars.withColumns({p: F.col(p) * F.when(later, 9).otherwise(1) for p in ("high", "close")})
+    factor = F.when(later, 9).otherwise(1)
+    altered = bars.withColumns({name: F.col(name) * factor for name in ("high", "close")})
     as_given, as_altered = (
         outcomes.score_after(version, CUTOFF).where(~later).drop("success").toArrow()
         for version in (bars, altered)
@@ -100,7 +101,8 @@ def assert_settled(profiles, clustered, clusters: int):
     own = to_centres[np.arange(len(points)), labels]
     assert distances == pytest.approx(own)
     assert (own <= to_centres.min(axis=1) + 1e-12).mean() >= 0.99
-    assert len({(*point, label) for point, label in zip(points, labels)}) == len(np.unique(points, axis=0))
+    placings = {(*point, label) for point, label in zip(points, labels)}
+    assert len(placings) == len(np.unique(points, axis=0))
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])

@@ -33,7 +33,11 @@ def plan_of(spark, awkward):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1_000)
     session.conf.set("spark.sql.debug.maxToStringFields", 1_000)
-    return lambda name: QUERIES[name](session, awkward)._jdf.queryExecution().executedPlan().toString()
+
+    def plan(name: str) -> str:
+        return QUERIES[name](session, awkward)._jdf.queryExecution().executedPlan().toString()
+
+    return plan
 
 
 @pytest.mark.parametrize("name", [name for name in ONE_SHUFFLE if name not in ACROSS_TICKERS])
@@ -65,7 +69,8 @@ def test_the_report_reads_only_its_columns_and_months(plan_of):
 
 
 def test_a_daily_ranking_is_cut_before_the_shuffle_by_date(plan_of):
-    assert re.search(r"Exchange hashpartitioning\(date.*\n.*WindowGroupLimit", plan_of("disparity_ranking"))
+    plan = plan_of("disparity_ranking")
+    assert re.search(r"Exchange hashpartitioning\(date.*\n.*WindowGroupLimit", plan)
 
 
 @pytest.mark.parametrize(

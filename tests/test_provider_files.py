@@ -48,7 +48,8 @@ def test_landed_listings_read_as_the_csv_module_reads_them(spark, data_root):
         for number, record in enumerate(records, start=1):
             named = {name.replace("Code", "Symbol"): value for name, value in zip(header, record)}
             if len(record) == len(header) and named.get("Symbol"):
-                expected.append((file.file_id, number, *(named.get(n) or None for n in LISTING_HEADER)))
+                fields = (named.get(name) or None for name in LISTING_HEADER)
+                expected.append((file.file_id, number, *fields))
     assert tuples(read_listing_files(spark, folder)) == sorted(expected)
 
 
@@ -61,7 +62,8 @@ def test_malformed_listing_records_are_skipped_but_counted(spark):
 def test_a_very_long_field_is_kept_whole(spark):
     industry = 'a "b",\n' * 100_000
     body = 'Code,Industry\n1,"' + industry.replace('"', '""') + '"'
-    assert provider_files.listing_records(files(spark, "listing", body)).first().industry == industry
+    read = provider_files.listing_records(files(spark, "listing", body))
+    assert read.first().industry == industry
 
 
 def test_every_provider_layout_gives_the_same_bar(spark, store):

@@ -101,7 +101,8 @@ def risk_by_hand(bars: pd.DataFrame, trades: pd.DataFrame) -> dict[str, float]:
     peaks = [at for at, drawdown in enumerate(bars["drawdown"]) if drawdown == 0]
     spells = [(start, end) for start, end in zip(peaks, [*peaks[1:], len(bars)]) if end > start + 1]
     depths = pd.Series([bars["drawdown"].iloc[start:end].min() for start, end in spells])
-    lengths = pd.Series([(dates[min(end, len(bars) - 1)] - dates[start]).days for start, end in spells])
+    end_dates = [*dates, dates[-1]]
+    lengths = pd.Series([(end_dates[end] - dates[start]).days for start, end in spells])
     held_days = pd.Series([span.days for span in trades["exit_date"] - trades["entry_date"]])
     gains = trades["return_pct"]
     return {

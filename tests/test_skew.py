@@ -50,7 +50,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(shuffling, how
         "stream_late_bars",
     ],
 )
-def test_results_hold_when_nothing_is_small_enough_to_broadcast(shuffling, awkward, monkeypatch, name):
+def test_results_hold_when_nothing_may_be_broadcast(shuffling, awkward, monkeypatch, name):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
     assert_matches_definition(QUERIES[name](shuffling, awkward), name, awkward)
 

@@ -64,7 +64,8 @@ def test_gaps_are_filled_from_the_next_close_and_else_from_the_last(spark):
     index = frame(spark, [("I", day(n), float(n)) for n in (2, 3, 6, 7)], CLOSES)
     inside = [("inside", day(n), 10.0 * n) for n in (3, 5)]
     around = [("around", day(n), 10.0 * n) for n in (-9, 20)]
-    points = alignment.aligned_points(frame(spark, inside + around, CLOSES), IndexCalendar.of(index))
+    world = frame(spark, inside + around, CLOSES)
+    points = alignment.aligned_points(world, IndexCalendar.of(index))
     assert tuples(points.where("code = 'inside'"), "date", "x", "y", "x_filled", "y_filled") == [
         (day(2), 2, 30, False, True),
         (day(3), 3, 30, False, False),

@@ -79,8 +79,8 @@ def test_buy_power_alerts_in_any_order(store, landing, landed, awkward):
 def test_a_later_fetch_withdraws_an_alert_for_good(spark, store, landing):
     caps = frame(spark, [("A", day(1), 1_000)], INPUT_TABLES["market_caps"])
     for fetch_id, label, expected in ((2, "투신", [(50,)]), (3, "개인", []), (2, "사모", [])):
-        row = arrow_table([(fetch_id, "A", day(1), label, 0, 50, 50)], INPUT_TABLES["investor_trades"])
-        trades = landing.add("investor_trades", row)
+        row = fetch_id, "A", day(1), label, 0, 50, 50
+        trades = landing.add("investor_trades", arrow_table([row], INPUT_TABLES["investor_trades"]))
         upserts.alert_buy_power(store, trades, lambda: caps).awaitTermination()
         assert tuples(store.table(upserts.BUY_POWER_ALERTS).read(), "major_net") == expected
 
@@ -92,7 +92,8 @@ def test_feed_health_counts_each_delivery_once_in_utc_hours(spark, store, landin
         run_with_one_failure(pieces, lambda feed: monitors.watch_health(store, feed), "feed_health")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert_matches_definition(store.table(monitors.FEED_HEALTH).read(), "stream_feed_monitor", awkward)
+    health = store.table(monitors.FEED_HEALTH).read()
+    assert_matches_definition(health, "stream_feed_monitor", awkward)
 
 
 def test_late_bars_are_counted_and_written_once(store, landing, awkward):
@@ -100,7 +101,8 @@ def test_late_bars_are_counted_and_written_once(store, landing, awkward):
     run_with_one_failure(pieces, lambda feed: monitors.watch_late_bars(store, feed), "arrivals")
     arrivals = store.table(monitors.ARRIVALS).read().drop("last_feed_id")
     assert_matches_definition(arrivals, "stream_late_bars", awkward)
-    written = store.table(monitors.LATE_BARS).read().groupBy("code").agg(F.count("*"), F.min("date"))
+    late_bars = store.table(monitors.LATE_BARS).read()
+    written = late_bars.groupBy("code").agg(F.count("*"), F.min("date"))
     counted = arrivals.where("late_rows > 0").select("code", "late_rows", "recompute_from")
     assert tuples(written) == tuples(counted)
 

@@ -20,7 +20,8 @@ def as_list(expected: pd.Series) -> list:
 
 def with_holes(length: int, kind: type = int) -> list:
     chance = random.Random(3)
-    return [None if chance.random() < 0.02 else kind(chance.uniform(-99, 99)) for _ in range(length)]
+    drawn = [kind(chance.uniform(-99, 99)) for _ in range(length)]
+    return [None if chance.random() < 0.02 else value for value in drawn]
 
 
 @pytest.mark.parametrize("kind", [int, float])
@@ -76,7 +77,8 @@ def test_month_look_back_clamps_to_short_months(spark, months):
         "days", windows.sum_over_months(F.col("close"), months)
     )
     dates = pd.date_range(day(1), periods=600)
-    expected = [((dates > end - pd.DateOffset(months=months)) & (dates <= end)).sum() for end in dates]
+    look_back = pd.DateOffset(months=months)
+    expected = [((dates > end - look_back) & (dates <= end)).sum() for end in dates]
     assert values(counted, "days") == expected
 
 

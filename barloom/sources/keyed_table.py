@@ -241,11 +241,16 @@ class KeyedTable:
     def _write(
         self, base: Version, rows: DataFrame, replacing: PeriodFilter, rebalance: bool = True
     ) -> None:
-        """Publish ``rows`` in place of some periods of ``base`` and in addition to the others."""
+        """Publish ``rows`` in place of some periods of ``base`` and in addition to the others.
+
+        Dated rows are shared out by ranges of period and key. That splits a large period over many
+        tasks, keeps small ones in few files, and lets a reader skip files by their range of keys.
+        """
         rows = rows.withColumn(PERIOD, self.spec.period())
-        if rebalance:
-            # This splits a large period over many tasks and merges small ones into few files.
-            rows = rows.hint("rebalance", PERIOD) if self.spec.dated_by else rows.hint("rebalance")
+        if self.spec.dated_by:
+            rows = rows.repartitionByRange(PERIOD, *self._keys)
+        elif rebalance:
+            rows = rows.hint("rebalance")
         partitions = self.folder.write(rows.sortWithinPartitions(PERIOD, *self._keys))
         for period, names in base.partitions.items():
             if not replacing(period):

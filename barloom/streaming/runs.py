@@ -10,8 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from barloom.session import is_local
 from barloom.sources.store import Store
 
-# No row is ever too late, so state is never evicted. It is kept on disk, not on the heap, and
-# saved as changes rather than as a whole.
+# State grows with the market, so it is kept on disk, not on the heap, and saved as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

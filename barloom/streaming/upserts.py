@@ -1,10 +1,15 @@
-"""Streams that keep keyed tables current. Arrival order, repeats and replays do not matter."""
+"""Streams that keep keyed tables current. Arrival order, repeats and replays do not matter.
+
+The streams of investor rows remember every day for good, so that no row is too late. With
+``forget_after``, such as ``"30 days"``, they drop the state and the rows of dates that lie further
+behind the newest one.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barloom.operators import investor_trades
 from barloom.operators.calendars import distinct_dates, is_one_of
@@ -40,14 +45,16 @@ def upsert_prices(store: Store, feed: DataFrame, interval: str | None = None) ->
     return runs.start(store, "prices", writer, interval)
 
 
-def upsert_flows(store: Store, trades: DataFrame, interval: str | None = None) -> StreamingQuery:
+def upsert_flows(
+    store: Store, trades: DataFrame, interval: str | None = None, forget_after: str | None = None
+) -> StreamingQuery:
     """Assemble fetches from investor rows, and store each day's latest complete one."""
 
     def merge(fetches: DataFrame, _batch_id: int) -> None:
         latest = investor_trades.latest_fetch(investor_trades.complete(fetches))
         store.flows.upsert(latest, newer_only=True)
 
-    writer = investor_trades.fetches(trades).writeStream.outputMode("update").foreachBatch(merge)
+    writer = _updates(trades, investor_trades.fetches, forget_after).foreachBatch(merge)
     return runs.start(store, "flows", writer, interval)
 
 
@@ -57,6 +64,7 @@ def alert_buy_power(
     read_market_caps: Callable[[], DataFrame],
     min_buy_power: float = MARKET_BUY_POWER,
     interval: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Keep ``buy_power_alerts`` to the ticker-days above the limit; later rows can withdraw one.
 
@@ -70,6 +78,15 @@ def alert_buy_power(
         caps = read_market_caps().where(is_one_of(distinct_dates(changed)))
         alerts.upsert(with_daily_buy_power(changed, caps), delete_where=withdrawn)
 
-    nets = investor_trades.major_net_buying(trades)
-    writer = nets.writeStream.outputMode("update").foreachBatch(merge)
+    writer = _updates(trades, investor_trades.major_net_buying, forget_after).foreachBatch(merge)
     return runs.start(store, "buy_power_alerts", writer, interval)
+
+
+def _updates(
+    trades: DataFrame, aggregate: Callable[[DataFrame], DataFrame], forget_after: str | None
+) -> DataStreamWriter:
+    """The rows of an aggregate by date that each batch changes."""
+    if forget_after:
+        timed = trades.withColumn("date", F.col("date").cast("timestamp"))
+        trades = timed.withWatermark("date", forget_after)
+    return aggregate(trades).withColumn("date", F.to_date("date")).writeStream.outputMode("update")

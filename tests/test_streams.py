@@ -85,6 +85,17 @@ def test_a_later_fetch_withdraws_an_alert_for_good(spark, store, landing):
         assert tuples(store.table(upserts.BUY_POWER_ALERTS).read(), "major_net") == expected
 
 
+def test_old_days_can_be_forgotten(spark, store, landing):
+    caps = frame(spark, [("A", day(n), 1_000) for n in (1, 2, 60)], INPUT_TABLES["market_caps"])
+    for fetch_id, number in enumerate((1, 60, 2)):
+        row = fetch_id, "A", day(number), "투신", 0, 50, 50
+        trades = landing.add("investor_trades", arrow_table([row], INPUT_TABLES["investor_trades"]))
+        stream = upserts.alert_buy_power(store, trades, lambda: caps, forget_after="30 days")
+        stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert tuples(store.table(upserts.BUY_POWER_ALERTS).read(), "date") == [(day(1),), (day(60),)]
+
+
 def test_feed_health_counts_each_delivery_once_in_utc_hours(spark, store, landing, awkward):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:

@@ -15,36 +15,45 @@ from barloom.operators.calendars import between
 from barloom.operators.investor_trades import totals_by_investor
 from barloom.operators.listings import ticker_universe
 from barloom.schemas import BAR_KEY
-from barloom.sources.store import Store
+from barloom.sources.store import take_over
 from barloom.sources.tables import Tables
 
 BASE_DATE = dt.date(2023, 8, 10)
 
 
 def flow_correlation_report(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
-    """How closely each price followed institutional and foreign buying, and which side leads."""
-    tables = Tables(spark, data_dir)
-    return reports.write_report(Store.temporary(spark, starts_as=tables), tables, base_date)
+    """How closely each price followed institutional and foreign buying, and which side leads.
+
+    Over four months, the close is correlated with the running sum of each side's net buying. A side
+    leads if its correlation is the larger one and above 0.8; its further buying is then worth
+    watching. The result replaces the stored report.
+    """
+    return reports.write_report(*take_over(spark, data_dir, root), base_date)
 
 
 def buy_power_screen(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
-    """The report's large, flow-led tickers that major investors bought heavily on the base date."""
-    tables = Tables(spark, data_dir)
-    store = Store.temporary(spark, starts_as=tables)
+    """The report's large, flow-led tickers that major investors bought heavily on the base date.
+
+    Large is above 100 billion won, and heavily is more than 0.2 percent of that value in a day. The
+    picks are filed under their date.
+    """
+    store, tables = take_over(spark, data_dir, root)
     reports.write_report(store, tables, base_date)
     return reports.write_screen(store, tables, base_date)
 
 
 def load_report_screen(
-    spark: SparkSession, data_dir: str, base_date: dt.date = dt.date(2023, 8, 30)
+    spark: SparkSession,
+    data_dir: str,
+    base_date: dt.date = dt.date(2023, 8, 30),
+    root: str | None = None,
 ) -> DataFrame:
     """The evening routine: load a day, report on the updated tables and mark the picks."""
-    tables = Tables(spark, data_dir)
-    judged = reports.evening_routine(Store.temporary(spark, starts_as=tables), tables, base_date)
+    judged = reports.evening_routine(*take_over(spark, data_dir, root), base_date)
     report_columns = "code", "name", "close", "corr_inst", "corr_foreign", "leader", "market_cap"
     return judged.select(*report_columns, "buy_power", "selected")
 

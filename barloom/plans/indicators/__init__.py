@@ -91,7 +91,11 @@ def custom_indicator(
 
 
 def reversal_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days when a falling average turned up on heavy volume, and whether 3.3 percent followed."""
+    """Days when a falling average turned up on heavy volume, and whether 3.3 percent followed.
+
+    The 20-bar average must rise after falling three times, on a rising day with more than twice the
+    usual volume. The signal succeeds if a high within 20 bars beats its close by that much.
+    """
     outcomes = reversals.forward_outcomes(reversals.reversal_signals(_prices(spark, data_dir)))
     return outcomes.where("signal").select(
         *BAR_KEY, "close", "volume", "ma20", "vma20", "forward_high", "horizon_complete", "status"

@@ -1,4 +1,4 @@
-"""Loads, each run on a new store that takes over the data folder's stored tables."""
+"""Loads into a store that takes over the data folder's company, price and flow tables."""
 
 import datetime as dt
 
@@ -7,111 +7,138 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.jobs import exchange, portal
 from barloom.operators.listings import ticker_universe
 from barloom.sources.jdbc import Database
-from barloom.sources.store import Store
+from barloom.sources.store import Store, take_over
 from barloom.sources.tables import Tables
 
 BASE_DATE = dt.date(2023, 8, 30)
 LOAD_DATE = dt.date(2023, 8, 31)
 
 
-def _open(spark: SparkSession, data_dir: str) -> tuple[Store, Tables]:
-    tables = Tables(spark, data_dir)
-    return Store.temporary(spark, starts_as=tables), tables
-
-
-def daily_load(spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE) -> DataFrame:
+def daily_load(
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
+) -> DataFrame:
     """Load a day's companies, prices and flows, and count what changed in each table."""
-    store, tables = _open(spark, data_dir)
+    store, tables = take_over(spark, data_dir, root)
     return exchange.summarize(exchange.daily_load(store, tables, base_date))
 
 
 def load_company_info(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
-    """The company table after upserting the day's listed companies."""
-    store, tables = _open(spark, data_dir)
+    """The company table after upserting the day's listed companies.
+
+    Delisted companies stay, so that their price history keeps a name.
+    """
+    store, tables = take_over(spark, data_dir, root)
     universe = ticker_universe(tables["listings"], base_date)
     return exchange.load_companies(store, universe, base_date).after
 
 
 def load_daily_price(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
-    """The price table after upserting the exchange's bars since its latest date."""
-    store, tables = _open(spark, data_dir)
+    """The price table after upserting the exchange's bars since its latest date.
+
+    A bar is delivered many times while it forms; the last complete delivery is the one stored.
+    """
+    store, tables = take_over(spark, data_dir, root)
     universe = ticker_universe(tables["listings"], base_date)
     return exchange.load_prices(store, tables["price_feed"], universe, base_date).after
 
 
 def load_daily_agent(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
-    """The flow table after upserting one day's net buying by investor class."""
-    store, tables = _open(spark, data_dir)
+    """The flow table after upserting one day's net buying by investor class.
+
+    A ticker whose latest fetch lacks a class is skipped, not completed from an older fetch.
+    """
+    store, tables = take_over(spark, data_dir, root)
     universe = ticker_universe(tables["listings"], base_date)
     return exchange.load_flows(store, tables["investor_trades"], universe, base_date).after
 
 
 def bootstrap_daily_price(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
-    """The price table after the first load into an empty store."""
-    store, tables = Store.temporary(spark), Tables(spark, data_dir)
+    """The price table after the first load into an empty store: all bars since 2022."""
+    store, tables = Store(spark, root), Tables(spark, data_dir)
     store.create_tables()
     universe = ticker_universe(tables["listings"], base_date)
     return exchange.load_prices(store, tables["price_feed"], universe, base_date).after
 
 
 def catch_up_prices(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
-    """Load every ticker from its own latest date, and tell what each one received."""
-    store, tables = _open(spark, data_dir)
+    """Load every ticker from its own latest date, and tell what each one received.
+
+    The daily load starts all tickers at one date, so it never returns for one that it skipped.
+    """
+    store, tables = take_over(spark, data_dir, root)
     universe = ticker_universe(tables["listings"], base_date)
     return exchange.catch_up_prices(store, tables["price_feed"], universe, base_date)
 
 
-def append_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Insert the exchange's bars without overwriting, and tell what became of each delivery."""
-    store, tables = _open(spark, data_dir)
+    store, tables = take_over(spark, data_dir, root)
     return exchange.append_bars(store, tables["price_feed"])
 
 
 def backfill_daily_agent(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
-    """The flow table after filling it from the downloaded flow files."""
-    store, tables = _open(spark, data_dir)
+    """The flow table after filling it from the downloaded files, which reach back many days."""
+    store, tables = take_over(spark, data_dir, root)
     return exchange.backfill_flows(store, tables["provider_files"], base_date).after
 
 
 def upsert_portal_prices(
-    spark: SparkSession, data_dir: str, load_date: dt.date | None = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    load_date: dt.date | None = LOAD_DATE,
+    root: str | None = None,
 ) -> DataFrame:
-    """The price table after upserting the portal's companies and bars."""
-    store, tables = _open(spark, data_dir)
+    """The price table after upserting the companies and bars of the portal, the second provider."""
+    store, tables = take_over(spark, data_dir, root)
     portal.upsert_prices(store, tables, load_date)
     return store.prices.read()
 
 
 def reload_portal_prices(
-    spark: SparkSession, data_dir: str, load_date: dt.date | None = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    load_date: dt.date | None = LOAD_DATE,
+    root: str | None = None,
 ) -> DataFrame:
-    """The price table after replacing everything from its latest date with the portal's bars."""
-    store, tables = _open(spark, data_dir)
+    """The price table after replacing everything from its latest date with the portal's bars.
+
+    Unlike an upsert, this also removes the unfinished bars that the portal does not replace.
+    """
+    store, tables = take_over(spark, data_dir, root)
     portal.reload_prices(store, tables, load_date)
     return store.prices.read()
 
 
 def clean_listing(
-    spark: SparkSession, data_dir: str, load_date: dt.date | None = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    load_date: dt.date | None = LOAD_DATE,
+    root: str | None = None,
 ) -> DataFrame:
-    """The company profiles, reloaded from the latest listing without warrants and apostrophes."""
-    return portal.reload_profiles(Store.temporary(spark), Tables(spark, data_dir), load_date)
+    """The company profiles, reloaded from the latest listing without warrants and apostrophes.
+
+    A ``load_date`` of None stamps them with today.
+    """
+    return portal.reload_profiles(Store(spark, root), Tables(spark, data_dir), load_date)
 
 
 def replace_sql_tables(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Replace a SQL database's tables with the portal's data, and read their join back."""
+    """Replace a SQL database's tables with the portal's data, and read their join back.
+
+    ``url`` is a JDBC address. Without one, the session's database is used.
+    """
     database = Database(spark, url) if url else Database.of_session(spark)
     portal.replace_database(database, Tables(spark, data_dir))
     return portal.named_prices(database)

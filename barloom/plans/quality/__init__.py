@@ -16,10 +16,16 @@ from barloom.sources.tables import Tables
 
 
 def feed_rejects(
-    spark: SparkSession, data_dir: str, base_date: dt.date = dt.date(2023, 8, 30)
+    spark: SparkSession,
+    data_dir: str,
+    base_date: dt.date = dt.date(2023, 8, 30),
+    root: str | None = None,
 ) -> DataFrame:
-    """The exchange's unusable deliveries, and the listed tickers without a bar on the base date."""
-    store, tables = Store.temporary(spark), Tables(spark, data_dir)
+    """The exchange's unusable deliveries, and the listed tickers without a bar on the base date.
+
+    The loads skip both silently. The passing deliveries are stored as ``feed_accepted``.
+    """
+    store, tables = Store(spark, root), Tables(spark, data_dir)
     universe = ticker_universe(tables["listings"], base_date)
     validate_feed(store, tables["price_feed"], universe, base_date)
     return store.table(FEED_REJECTS).read()

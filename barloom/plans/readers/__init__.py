@@ -18,9 +18,12 @@ def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider_files.listing_records(Tables(spark, data_dir)["provider_files"])
 
 
-def read_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One validated bar per ticker and date from the price files of all providers."""
-    return validate_bar_files(Store.temporary(spark), Tables(spark, data_dir)["provider_files"])
+def read_bar_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One validated bar per ticker and date from the price files of all providers.
+
+    Where files overlap the latest wins. Bad lines and files are stored as ``bar_file_rejects``.
+    """
+    return validate_bar_files(Store(spark, root), Tables(spark, data_dir)["provider_files"])
 
 
 def bar_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,62 +1,67 @@
-"""Streams, each run over everything in the data folder and returning what it stored."""
+"""Streams, each run over all that has arrived in the data folder and returning what it stored.
+
+Called again with the same ``root``, a stream resumes where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.sources.store import Store
+from barloom.sources.store import Store, take_over
 from barloom.sources.tables import Tables
 from barloom.streaming import monitors, signals, upserts
 
 
-def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The price table, kept current from the feed; late corrections replace older bars."""
-    tables = Tables(spark, data_dir)
-    store = Store.temporary(spark, starts_as=tables)
+    store, tables = take_over(spark, data_dir, root)
     upserts.upsert_prices(store, tables.stream("price_feed")).awaitTermination()
     return store.prices.read()
 
 
-def stream_agent_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_agent_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The flow table, kept current from investor rows as their fetches become complete."""
-    tables = Tables(spark, data_dir)
-    store = Store.temporary(spark, starts_as=tables)
+    store, tables = take_over(spark, data_dir, root)
     upserts.upsert_flows(store, tables.stream("investor_trades")).awaitTermination()
     return store.flows.read()
 
 
-def stream_buy_power_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_buy_power_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The live list of ticker-days on which major investors bought over 0.1 percent of value."""
-    store, tables = Store.temporary(spark), Tables(spark, data_dir)
+    store, tables = Store(spark, root), Tables(spark, data_dir)
     trades = tables.stream("investor_trades")
     upserts.alert_buy_power(store, trades, lambda: tables["market_caps"]).awaitTermination()
     return store.table(upserts.BUY_POWER_ALERTS).read()
 
 
-def _tracked(spark: SparkSession, data_dir: str, tracker: signals.Tracker) -> DataFrame:
-    store = Store.temporary(spark)
-    signals.track(store, Tables(spark, data_dir).stream("daily_price"), tracker).awaitTermination()
+def _tracked(store: Store, tables: Tables, tracker: signals.Tracker) -> DataFrame:
+    signals.track(store, tables.stream("daily_price"), tracker).awaitTermination()
     return signals.read_reported(store, tracker).where(~F.col("late")).drop("late")
 
 
-def stream_sma_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sma_signals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The 15-bar average, regime and buy or sell signal of each bar that arrived in time."""
-    return _tracked(spark, data_dir, signals.AverageSignals())
+    return _tracked(Store(spark, root), Tables(spark, data_dir), signals.AverageSignals())
 
 
-def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rsi_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """An alert for each bar on which a ticker's RSI entered the oversold or overbought zone."""
-    return _tracked(spark, data_dir, signals.RsiAlerts())
+    return _tracked(Store(spark, root), Tables(spark, data_dir), signals.RsiAlerts())
+
 
+def stream_late_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per ticker, how many bars were fresh, resent or late, and from when to recompute.
 
-def stream_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker, how many bars were fresh, resent or late, and from when to recompute."""
-    store, tables = Store.temporary(spark), Tables(spark, data_dir)
+    A late bar changes every indicator value after its date.
+    """
+    store, tables = Store(spark, root), Tables(spark, data_dir)
     monitors.watch_late_bars(store, tables.stream("price_feed")).awaitTermination()
     return store.table(monitors.ARRIVALS).read().drop("last_feed_id")
 
 
-def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Deliveries, incomplete bars and bars for past days, per provider and hour."""
-    store, tables = Store.temporary(spark), Tables(spark, data_dir)
+    store, tables = Store(spark, root), Tables(spark, data_dir)
     monitors.watch_health(store, tables.stream("price_feed")).awaitTermination()
     return store.table(monitors.FEED_HEALTH).read()

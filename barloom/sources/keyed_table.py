@@ -102,7 +102,7 @@ class _Batch:
 
 
 class KeyedTable:
-    """One table under ``root``. Rows given to it must have non-null keys, each at most once.
+    """One table under ``root``. Upserts and inserts refuse a batch with null or repeated keys.
 
     With ``starts_as`` it takes over the table of its name in another folder. That is read where it
     lies until the first change, which copies it along in the same pass.
@@ -209,13 +209,19 @@ class KeyedTable:
         return rows.to(self.spec.stored_schema)
 
     def _stage(self, rows: DataFrame) -> _Batch:
-        """Compute a batch once. Only its row count per date leaves the cluster."""
-        rows = materialize(self._conform(rows))
-        if not self.spec.dated_by:
-            return _Batch(rows, rows.count(), _every_period, F.lit(True))
-        sizes = dict(rows.groupBy(self._date).count().collect())
-        same_dates = is_one_of(sizes, self.spec.dated_by)
-        return _Batch(rows, sum(sizes.values()), self.spec.periods_of(sizes), same_dates)
+        """Compute a batch once and check its keys. Only its counts per date leave the cluster."""
+        rows, dated_by = materialize(self._conform(rows)), self.spec.dated_by
+        counted = (rows.groupBy(dated_by) if dated_by else rows).agg(
+            F.count("*").alias("rows"), F.count_distinct(*self._keys).alias("keys")
+        )
+        counts = counted.collect()
+        if any(count.rows != count.keys for count in counts):
+            raise ValueError(f"the batch for {self.spec.name} has a null or repeated key")
+        size = sum(count.rows for count in counts)
+        if not dated_by:
+            return _Batch(rows, size, _every_period, F.lit(True))
+        days = [count[dated_by] for count in counts]
+        return _Batch(rows, size, self.spec.periods_of(days), is_one_of(days, dated_by))
 
     def _not_superseded(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
         revision, held = F.col(self.spec.revision), F.col("_held")

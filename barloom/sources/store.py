@@ -1,7 +1,6 @@
 """The store: the company, price and flow tables under one root, and what jobs put beside them."""
 
 from dataclasses import replace
-from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -19,26 +18,26 @@ FLOWS = TableSpec("daily_agent", schemas.DAILY_AGENT, BAR_KEY, "date", revision=
 class Store:
     """Keyed tables under ``root``, on a file system that all executors share.
 
+    Without a root, it is a trial store in a new folder under ``spark.checkpoint.dir``.
     ``starts_as`` names existing company, price and flow tables that the store takes over.
     ``daily`` partitions dated tables by day instead of by month, so that a load rewrites only the
     days that it brings. Choose it once a single day fills files of a good size.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, starts_as: Tables | None = None, daily: bool = False
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        starts_as: Tables | None = None,
+        daily: bool = False,
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root else new_work_folder(spark, "store")
         self.daily = daily
         self.companies, self.prices, self.flows = (
             self.table(spec, starts_as) for spec in (COMPANIES, PRICES, FLOWS)
         )
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, starts_as: Tables | None = None) -> Self:
-        """A new store in the session's shared folder."""
-        return cls(spark, new_work_folder(spark, "store"), starts_as)
-
     def create_tables(self) -> None:
         """Create whichever of the company, price and flow tables is missing."""
         for table in (self.companies, self.prices, self.flows):
@@ -53,3 +52,9 @@ class Store:
         """A table of the store, such as a report."""
         laid_out = replace(spec, daily=spec.daily or self.daily)
         return KeyedTable(self.spark, self.root, laid_out, starts_as)
+
+
+def take_over(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[Store, Tables]:
+    """A store that starts as the stored tables of a data folder, and that folder's tables."""
+    tables = Tables(spark, data_dir)
+    return Store(spark, root, starts_as=tables), tables

@@ -18,7 +18,11 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            # The tests run many tiny jobs, which gain nothing from large pages or deep compilation.
             "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xmn500m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+            ),
             "spark.ui.showConsoleProgress": "false",
         },
     )

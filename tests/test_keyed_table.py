@@ -89,6 +89,12 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(table):
     assert table.upsert(batch).after.count() == 5
 
 
+@pytest.mark.parametrize("other_code", ["8", None])
+def test_a_batch_with_a_repeated_or_null_key_is_refused(table, other_code):
+    with pytest.raises(ValueError, match="null or repeated key"):
+        table.upsert(bars(table, ("8", MARCH, 1), (other_code, MARCH, 2)))
+
+
 def test_a_second_writer_is_refused(table):
     taken = table.folder.current()
     with pytest.raises(RuntimeError, match="another writer"):

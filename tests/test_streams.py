@@ -2,12 +2,14 @@
 
 import random
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.plans.catalog import QUERIES
 from barloom.schemas import DAILY_PRICE, INPUT_TABLES
 from barloom.sources.tables import Tables
 from barloom.streaming import monitors, signals, upserts
@@ -118,12 +120,12 @@ def test_late_bars_are_counted_and_written_once(store, landing, awkward):
     assert tuples(written) == tuples(counted)
 
 
-@pytest.mark.parametrize("tracker", [signals.AverageSignals(), signals.RsiAlerts()])
-def test_signals_carry_their_state_across_restarts(store, landing, awkward, tracker):
-    for prices in landing.in_pieces("daily_price", ordered_by="date"):
-        signals.track(store, prices, tracker).awaitTermination()
-    in_time = signals.read_reported(store, tracker).where("NOT late").drop("late")
-    assert_matches_definition(in_time, f"stream_{tracker.name}", awkward)
+@pytest.mark.parametrize("name", ["stream_sma_signals", "stream_rsi_alerts"])
+def test_signals_carry_their_state_across_restarts(spark, store, landing, awkward, name):
+    for _ in landing.in_pieces("daily_price", ordered_by="date"):
+        so_far = QUERIES[name](spark, landing.tables.folder, root=store.root)
+    assert len(list(Path(store.root).glob("progress/*/commits/[0-9]"))) == PIECES
+    assert_matches_definition(so_far, name, awkward)
 
 
 def test_a_running_stream_flags_late_bars_and_is_not_moved_by_them(store, landing):

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _HIDDEN = r"(?is)<(?=[!s][-ct])(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*+>|\z))"
 
-# Control characters that mark the start of a row and of a cell while the tags are stripped.
-_ROW, _CELL = "\x01", "\x02"
-
 # The named entities that can stand in a number, a date, a link or the white space around them.
 _ENTITY_NAMES = "nbsp ensp emsp thinsp numsp Tab NewLine comma period equals amp".split()
 
@@ -34,20 +31,19 @@ def first_table(html: Column) -> Column:
 
     A page without a table, or cut off before the table ends, gives no rows.
     """
-    table = F.regexp_extract(_visible(html), rf"(?is){_opening('table')}(.*?)</table\s*+>", 1)
-    for pattern, replacement in (
-        (_opening("tr"), _ROW),
-        (_opening("t[dh]"), _CELL),
-        (rf"<(?:/(?i:t[dhr])\s*+>[^<{_ROW}{_CELL}]*+|/?[a-zA-Z]{_ATTRIBUTES}>)", ""),
-    ):
-        table = F.regexp_replace(table, pattern, replacement)
-    padding = rf"(?U)\s(?:(?<={_CELL}\s)\s*+|(?<!\s\s)\s*+(?=[{_ROW}{_CELL}]|\z))"
-    text = F.regexp_replace(decode_entities(table), padding, "")
-    return F.transform(_pieces(text, _ROW), lambda row: _pieces(row, _CELL))
-
-
-def _pieces(text: Column, mark: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"{mark}([^{mark}]*+)"), 1)
+    content = r"(?:[^<]++|<(?!/(?i:table)\s*+>))*+"
+    table = F.regexp_extract(_visible(html), f"{_opening('table')}({content})<", 1)
+    # Every tag goes, with any text after the end of a cell. Of the tags that open a row or a cell,
+    # "<tr", "<td" and "<th" stay as marks to cut at.
+    tags = rf"(?i)(<t[rdh])(?=[\s/>]){_ATTRIBUTES}>|</t[rdh]\s*+>[^<]*+|</?[a-z]{_ATTRIBUTES}>"
+    marked = decode_entities(F.regexp_replace(table, tags, "$1"))
+    return F.transform(_cut(marked, "<tr"), lambda row: _cut(row, "<t[dh]"))
+
+
+def _cut(text: Column, mark: str) -> Column:
+    """The text after each mark, without the white space around it."""
+    piece = rf"(?iU){mark}\s*+((?:\s*+(?:[^\s<]++|(?!{mark})<))*+)"
+    return F.regexp_extract_all(text, F.lit(piece), 1)
 
 
 def link_in_cell(html: Column, cell_class: str) -> Column:

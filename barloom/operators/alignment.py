@@ -7,7 +7,7 @@ equi-join on the day, whatever the holidays, and stays partitioned by its own co
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import ColumnOrName, all_present, as_column, clamp, percent_change
@@ -135,6 +135,13 @@ def regression_table(groups: DataFrame) -> DataFrame:
     return groups.withColumns(line).withColumns(errors).drop("moments")
 
 
+def best_fits(lines: DataFrame) -> DataFrame:
+    """Of each series' regressions, the one with the highest ``r_squared``, if any has one."""
+    best_first = Window.partitionBy("code").orderBy(F.desc("r_squared"), "index_code")
+    placed = lines.withColumn("place", F.row_number().over(best_first))
+    return placed.where((F.col("place") == 1) & all_present("r_squared")).drop("place")
+
+
 def aligned_points(series: DataFrame, calendar: IndexCalendar) -> DataFrame:
     """The filled points ``x`` and ``y`` of each index and series on the union of their dates.
 

@@ -27,6 +27,9 @@ from barloom.operators.reversals import forward_outcomes
 from barloom.schemas import BAR_KEY
 
 SIDES = ("inst", "foreign")
+
+# The report's look-back, the correlation that makes a side the leader, the days over which running
+# sums are averaged, and the buy power in percent that stands out in the market at large.
 LOOKBACK_MONTHS = 4
 LEADER_CORRELATION = 0.8
 AVERAGED_DAYS = 5

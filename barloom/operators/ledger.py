@@ -82,3 +82,33 @@ def accounts(fills: DataFrame) -> DataFrame:
         .withColumn("drawdown", relative_change("equity", F.max("equity").over(so_far(ACCOUNT))))
         .drop("commission", "side", "shares", "price", "released", "entry_price")
     )
+
+
+def reinvested_accounts(fills: DataFrame) -> DataFrame:
+    """The ``equity`` after every bar if each trade stakes the whole account, not a fixed amount.
+
+    Shares may be fractional. Each closed trade then multiplies the account by a factor that does
+    not depend on its size, and the stake is a running product. An account that closes a trade with
+    nothing left stays at zero.
+    """
+    price, fee = F.col("price"), F.col("commission").cast("double")
+
+    def open_factor(side: Column, entry_price: Column, value: Column) -> Column:
+        return 1 + F.zeroifnull(side * relative_change(value, entry_price) - F.abs(side) * fee)
+
+    old_side, old_price = F.col("old_side"), F.col("old_price")
+    exit_fee = F.zeroifnull(F.abs(old_side) * fee * price / old_price)
+    closing = F.when(price.isNotNull(), open_factor(old_side, old_price, price) - exit_fee)
+    ruined = F.count_if(closing <= 0).over(so_far(ACCOUNT)) > 0
+    growth = F.when(ruined, 0).otherwise(F.exp(F.zeroifnull(running_sum(F.log(closing), ACCOUNT))))
+    held = fills.withColumns(
+        {
+            "old_side": last_before("side", ACCOUNT),
+            "old_price": last_before(price, ACCOUNT),
+            "open_factor": open_factor(
+                fill_forward("side", ACCOUNT), fill_forward(price, ACCOUNT), F.col("close")
+            ),
+        }
+    )
+    equity = F.col("start_value") * growth * F.col("open_factor")
+    return held.select(*ACCOUNT, "date", "close", equity.alias("equity"))

@@ -12,10 +12,11 @@ from barloom.operators.calendars import numbered_dates
 from barloom.operators.versions import latest_rows
 from barloom.schemas import BAR_KEY
 
+# The boards that the exchange loads cover, and what a warrant's name contains.
 MAIN_MARKETS = ("KOSPI", "KOSDAQ")
 WARRANT_MARK = "WR"
-UNKNOWN = "unknown"
 
+UNKNOWN = "unknown"
 PROFILE = ("code", "market", "name", "sector", "industry")
 
 

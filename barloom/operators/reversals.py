@@ -17,6 +17,7 @@ from barloom.functions.windows import (
 from barloom.operators.indicators import average_slope
 from barloom.schemas import BAR_KEY, OHLCV
 
+# A signal succeeds if the price gains 3.3 percent within twenty bars.
 HORIZON_BARS = 20
 TARGET_RATIO = Decimal("1.033")
 

@@ -19,6 +19,8 @@ from barloom.operators.positions import positions
 from barloom.schemas import BAR_KEY
 
 LONG, FLAT, SHORT = 1, 0, -1
+
+# The broker's fee, as a share of the value of each fill.
 COMMISSION = Decimal("0.00015")
 
 

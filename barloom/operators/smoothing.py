@@ -9,10 +9,10 @@ of a double.
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.windows import bar_number, last_before, running_sum, so_far
+from barloom.functions.windows import bar_number, running_sum, so_far
 
 # Within a block the scale factor stays below 1e280, and across one a value decays by at least 1e40.
 _LARGEST_SCALE = 280 * math.log(10)
@@ -71,13 +71,14 @@ def smooth(bars: DataFrame, **averages: Average) -> DataFrame:
         return smooth(smooth(bars, **fast), **slow)
 
     offset = F.col("_position") % block_bars
-    ends_block = offset == block_bars - 1
+    by_block = Window.partitionBy("code").orderBy("_block")
+    earlier_blocks = by_block.rangeBetween(Window.unboundedPreceding, -1)
     steps, scales, block_sums, results = {}, {}, {}, {}
     for name, average in averages.items():
         step, scale, block_sum = (f"_{name}_{part}" for part in ("step", "scale", "block_sum"))
         decay = 1 - average.weight
         in_block = F.col(block_sum) / F.col(scale)
-        block_before = F.zeroifnull(last_before(F.when(ends_block, in_block)))
+        block_before = F.zeroifnull(F.max_by(in_block, "date").over(earlier_blocks))
         steps[step] = average.step()
         scales[scale] = F.pow(decay, -offset)
         block_sums[block_sum] = running_sum(F.col(step) * F.col(scale), ("code", "_block"))

@@ -77,16 +77,11 @@ def compare_indices(
     return alignment.regress_levels(_series(tables, "world", start), calendar)
 
 
-def index_correlation_matrix(
-    spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START
-) -> DataFrame:
-    """Correlation and regression line of every market index on every other, with a caption."""
-    indices = _series(Tables(spark, data_dir), "index", start)
-    lines = alignment.regress_levels(indices, IndexCalendar.of(indices))
-    lines = lines.where(F.col("index_code") != F.col("code"))
-    equation = F.format_string("y = %.2f * x + %.2f", "slope", "intercept")
-    caption = F.when(F.col("slope").isNotNull(), equation).alias("caption")
-    return lines.select("index_code", "code", "n", "r", "r_squared", "slope", "intercept", caption)
+def closest_index(spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START) -> DataFrame:
+    """The index that explains most of each world series' level, with a caption for its chart."""
+    best = alignment.best_fits(compare_indices(spark, data_dir, start))
+    caption = F.format_string("%s x %s (R = %.2f)", "index_code", "code", "r").alias("caption")
+    return best.select("code", "index_code", "n", "r", "r_squared", "slope", "intercept", caption)
 
 
 def index_fit_points(

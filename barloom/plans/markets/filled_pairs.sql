@@ -1,20 +1,20 @@
--- Every index (x) with every series (y) on the union of their dates, filled backward, then forward.
-WITH series AS (
-    SELECT source, code, date, close FROM ${all_series} WHERE isfinite(close)
-), indices AS (
-    SELECT code AS index_code, date, close FROM series WHERE source = 'index'
+-- Every index (x) with every world series (y) on the union of their dates, with the gaps filled.
+WITH indices AS (
+    SELECT code AS index_code, date, close FROM ${all_series} WHERE source = 'index' AND isfinite(close)
+), world AS (
+    SELECT code, date, close FROM ${all_series} WHERE source = 'world' AND isfinite(close)
 ), pairs AS (
-    SELECT source, code, unnest((SELECT list(DISTINCT index_code) FROM indices)) AS index_code
-    FROM (SELECT DISTINCT source, code FROM series)
+    SELECT code, unnest((SELECT list(DISTINCT index_code) FROM indices)) AS index_code
+    FROM (SELECT DISTINCT code FROM world)
 ), xs AS (
     SELECT * FROM pairs JOIN indices USING (index_code)
 ), ys AS (
-    SELECT * FROM pairs JOIN series USING (source, code)
+    SELECT * FROM pairs JOIN world USING (code)
 )
-SELECT source, index_code, code, date,
-    coalesce(last_value(xs.close IGNORE NULLS) OVER back, last_value(xs.close IGNORE NULLS) OVER forth) AS x,
-    coalesce(last_value(ys.close IGNORE NULLS) OVER back, last_value(ys.close IGNORE NULLS) OVER forth) AS y,
+SELECT index_code, code, date,
+    coalesce(last(xs.close IGNORE NULLS) OVER back, last(xs.close IGNORE NULLS) OVER forth) AS x,
+    coalesce(last(ys.close IGNORE NULLS) OVER back, last(ys.close IGNORE NULLS) OVER forth) AS y,
     xs.close IS NULL AS x_filled, ys.close IS NULL AS y_filled
-FROM xs FULL JOIN ys USING (source, index_code, code, date)
-WINDOW back AS (PARTITION BY source, index_code, code ORDER BY date DESC),
-    forth AS (PARTITION BY source, index_code, code ORDER BY date)
+FROM xs FULL JOIN ys USING (index_code, code, date)
+WINDOW back AS (PARTITION BY index_code, code ORDER BY date DESC),
+    forth AS (PARTITION BY index_code, code ORDER BY date)

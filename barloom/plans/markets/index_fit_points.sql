@@ -1,3 +1,3 @@
 SELECT code, date, x, y, x_filled, y_filled, slope * x + intercept AS fitted
-FROM ${filled_pairs} JOIN ${level_regressions} USING (source, index_code, code)
-WHERE source = 'world' AND index_code = '^WEST'
+FROM ${filled_pairs} JOIN ${level_regressions} USING (index_code, code)
+WHERE index_code = '^WEST'

@@ -41,6 +41,11 @@ def rsi_rule_equity(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> Dat
     return accounts.select(*BAR_KEY, "close", "holding", "cash", "equity", "drawdown")
 
 
+def reinvested_rule_equity(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
+    """The RSI rule's equity after every bar if each trade stakes all that the account holds."""
+    return ledger.reinvested_accounts(fills(_bars(spark, data_dir), [rule])).drop("rule_id")
+
+
 def rsi_rule_summary(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
     """Per ticker, the RSI rule's final value, return, drawdown, exposure and trade statistics."""
     return performance.summary(_accounts(spark, data_dir, rule)).drop("rule_id")

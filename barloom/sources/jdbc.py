@@ -1,15 +1,15 @@
 """Tables in a SQL database, written and read in parallel over JDBC."""
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Self
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.session import is_local
+from barloom.session import is_local, new_work_folder
 
 URL_SETTING = "spark.barloom.jdbc.url"
 
@@ -34,14 +34,15 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
-        """A new in-memory Derby database inside Spark's own process, for single-machine runs."""
+        """A new Derby database in the shared folder. Only Spark's own process can open it."""
         if not is_local(spark):
             raise ValueError(f"executors cannot reach an embedded database; set {URL_SETTING}")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls(spark, f"jdbc:derby:memory:barloom{uuid.uuid4().hex};create=true")
+        folder = urlparse(new_work_folder(spark, "database")).path
+        return cls(spark, f"jdbc:derby:{folder};create=true")
 
     def quoted(self, column: str) -> str:
         """A column name as this database's SQL writes it."""

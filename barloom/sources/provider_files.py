@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions import csv
@@ -23,6 +23,7 @@ def _bar_date(field: Column) -> Column:
     return F.coalesce(parse_date(field, "-"), parse_date(field, ""))
 
 
+# The headers that the providers use in their listing, price and flow files.
 LISTING_LAYOUT = (
     Field("code", ("Code", "Symbol"), _text),
     Field("name", ("Name",), _text, required=False),
@@ -50,6 +51,26 @@ FLOW_LAYOUT = (
 )
 
 
+def from_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The CSV files under ``folder`` as a table of ``listing``, ``bars`` or ``flows`` files.
+
+    A price or flow file is named after its ticker, as in ``000020.csv``. Ids follow the time of
+    the download; a hash of the path tells the files of one millisecond apart.
+    """
+    files = spark.read.text(
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
+    )
+    downloaded_at = F.unix_millis("_metadata.file_modification_time")
+    file_id = downloaded_at * 2**20 + F.pmod(F.xxhash64("_metadata.file_path"), 2**20)
+    stem = F.regexp_replace(F.url_decode("_metadata.file_name"), r"\.csv\z", "")
+    return files.select(
+        file_id.alias("file_id"),
+        F.lit(kind).alias("kind"),
+        F.when(F.lit(kind != "listing"), stem).alias("code"),
+        F.col("value").alias("body"),
+    )
+
+
 def listing_records(files: DataFrame) -> DataFrame:
     """Every well-formed record with a code in the listing files, numbered within its file."""
     records = _records(files.drop("code"), "listing", LISTING_LAYOUT, multiline=True)

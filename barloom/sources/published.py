@@ -9,6 +9,7 @@ folder, and one small file then says which folders make up the table. Nothing is
 """
 
 import json
+import logging
 import uuid
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
@@ -19,6 +20,8 @@ PERIOD = "period"
 
 Partitions = dict[int, list[str]]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -61,6 +64,7 @@ class PublishedFolder:
         final = self._version_file(version.number)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"{self.path} was changed by another writer; run the job again")
+        _log.info("published version %d of %s", version.number, self.path)
 
     def unused_folders(self) -> list[str]:
         """Partition folders that are superseded or were never published, for a retention job."""

@@ -14,6 +14,7 @@ from barloom.session import materialize
 from barloom.sources.headed_rows import Field, explode_rows
 from barloom.sources.tables import spread
 
+# The headers of a quote page's table.
 QUOTE_LAYOUT = (
     Field("date", ("날짜",), partial(parse_date, separator=".")),
     Field("close", ("종가",), parse_grouped_digits),

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.jobs import exchange, portal, reports, validation
+from barloom.operators.bars import ticker_history
 from barloom.operators.flows import Screen
 from barloom.operators.listings import ticker_universe
 from barloom.plans.definitions import definition
 from barloom.sources.jdbc import URL_SETTING, Database
 from barloom.sources.store import Store
-from tests.awkward_market import august
+from tests.awkward_market import HOT, august
 from tests.builders import tuples
 from tests.comparison import assert_matches_definition, run_sql
 from tests.failures import stopped_before_publishing
@@ -108,6 +109,7 @@ def test_a_database_is_replaced_not_added_to(spark, landed, awkward):
     finally:
         spark.conf.unset(URL_SETTING)
     assert_matches_definition(stored, "replace_sql_tables", awkward)
+    assert set(tuples(ticker_history(stored, HOT), "code")) == {(HOT,)}
 
 
 def test_every_delivery_is_either_accepted_or_rejected(store, landed, universe):

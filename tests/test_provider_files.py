@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -83,6 +84,18 @@ def test_every_provider_layout_gives_the_same_bar(spark, store):
     assert store.table(BAR_FILE_REJECTS).read().isEmpty()
 
 
+def test_a_folder_of_downloads_is_read_with_the_latest_file_winning(spark, tmp_path):
+    downloads = {"b/000020.csv": 1, "a/000020.csv": 2, "a/^HOME.csv": 3, "a/notes.txt": 4}
+    for name, close in downloads.items():
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(f"{BAR_HEADER}\n2023-01-01,1,1,1,{close},1")
+        os.utime(path, (close, close))
+    landed = provider_files.from_folder(spark, str(tmp_path), "bars")
+    bars = provider_files.accepted_bars(provider_files.checked_bar_lines(landed))
+    assert tuples(bars, "code", "close") == [("000020", 2), ("^HOME", 3)]
+
+
 def test_bad_lines_are_stored_with_a_reason_and_hide_no_good_one(spark, store):
     bad_lines = {
         "2023-01-01,1,1,1": "field_count",

@@ -1,5 +1,7 @@
 """Reading scraped pages. Every page here is made up, and the damaged ones on purpose."""
 
+import random
+
 from barloom.schemas import INPUT_TABLES
 from barloom.sources import quote_pages
 from tests.builders import QUOTE_HEADER, day, frame, quote_page, tuples
@@ -32,6 +34,23 @@ def test_markup_does_not_change_a_bar(spark):
     assert tuples(bars) == [(code, day(2), 1100, 1300, 0, 1200, 7, 1) for code in sorted(variants)]
 
 
+def test_randomly_decorated_cells_read_back_as_they_were_written(spark):
+    chance = random.Random(8)
+
+    def decorated(text: str) -> str:
+        forms = ("{0}", "{0}", "&#{1};", "&#x{1:X};", "<b>{0}</b>", "<wbr/>{0}", "<tt id='>'>{0}")
+        padding = ("", " ", "\r\n\t", "&nbsp;", "\N{IDEOGRAPHIC SPACE}", "<br>", "<!--<td>-->")
+        written = [chance.choice(forms).format(character, ord(character)) for character in text]
+        return "".join([*chance.choices(padding, k=2), *written, *chance.choices(padding, k=2)])
+
+    bars = [(day(n), *(chance.getrandbits(n % 64) for _ in range(6))) for n in range(300)]
+    rows = [[f"{date:%Y.%m.%d}", *(f"{value:,}" for value in rest)] for date, *rest in bars]
+    page = quote_page([map(decorated, row) for row in rows], header=map(decorated, QUOTE_HEADER))
+    read = quote_pages.scraped_bars(first_pages(spark, any=page))
+    columns = "date", "close", "open", "high", "low", "volume"
+    assert tuples(read, *columns) == [(*bar[:2], *bar[3:]) for bar in bars]
+
+
 def test_unusable_pages_and_rows_give_nothing(spark):
     cells = ("-", "N/A", "", "-5", "1.5", "1 2", ",", "9" * 19, "&unknown;1", "&#xD800;")
     pages = first_pages(

@@ -75,6 +75,17 @@ def test_an_account_follows_its_trades(scripted_bars):
     assert values(account, "net_profit") == [None, None, None, 99.685, None, None]
 
 
+def test_a_reinvested_account_compounds_and_can_be_ruined(spark):
+    fills = series(
+        spark,
+        close=[10, 10, 20, 10, 40, 50],
+        side=[None, rules.LONG, rules.SHORT, None, rules.LONG, None],
+        price=[None, 10, 20, None, 40, None],
+    ).withColumns({"rule_id": F.lit("any"), "start_value": F.lit(100.0), "commission": F.lit(0)})
+    equity = values(ledger.reinvested_accounts(fills), "equity")
+    assert equity == pytest.approx([100, 100, 200, 300, 0, 0])
+
+
 def test_rules_side_by_side_keep_separate_accounts(scripted_bars):
     free, idle = Scripted("free", 0, Decimal(0)), rules.AverageRule(first_bar=99)
     summaries = performance.summary(ledger.accounts(rules.fills(scripted_bars, [free, idle])))

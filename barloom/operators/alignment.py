@@ -21,7 +21,7 @@ from barloom.functions.windows import (
     so_far,
     whole_series,
 )
-from barloom.operators.skew import broadcast_if_small
+from barloom.operators.skew import fits_broadcast
 from barloom.schemas import BAR_KEY
 
 _PAIR = ("index_code", "code")
@@ -72,8 +72,9 @@ class IndexCalendar:
             }
         )
         days = described.drop("date", "close").withColumnRenamed("code", "index_code")
-        size = count * (last_day - first_day + 1)
-        return cls(broadcast_if_small(days, size), first_day, last_day)
+        if fits_broadcast(count * (last_day - first_day + 1)):
+            days = F.broadcast(days)
+        return cls(days, first_day, last_day)
 
     def day_of(self, date: ColumnOrName) -> Column:
         """The calendar's ``day`` that speaks for a date; its ends stand for all dates beyond."""

@@ -15,9 +15,9 @@ BROADCAST_ROWS = 500_000
 _SPLIT_KEYS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame, at_most_rows: int) -> DataFrame:
-    """Mark a narrow table for broadcast if the known bound on its rows allows it."""
-    return F.broadcast(rows) if at_most_rows <= BROADCAST_ROWS else rows
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow table of that many rows may be broadcast."""
+    return row_count <= BROADCAST_ROWS
 
 
 def salted_join(
@@ -54,6 +54,6 @@ def salted_join(
 def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join a narrow ``table``: broadcast if counting shows it small, else salted."""
     table = materialize(table)
-    if table.count() <= BROADCAST_ROWS:
+    if fits_broadcast(table.count()):
         return facts.join(F.broadcast(table), list(keys), "left")
     return salted_join(facts, table, keys, spread_by, "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barloom.operators.calendars import is_one_of
-from barloom.operators.skew import broadcast_if_small
+from barloom.operators.skew import fits_broadcast
 from barloom.schemas import LONG
 from barloom.session import materialize
 from barloom.sources.published import PERIOD, PublishedFolder, Version
@@ -169,8 +169,11 @@ class KeyedTable:
         stored, incoming = self._scan(version, batch.periods), batch.rows
         if newer_only:
             incoming = self._not_superseded(incoming, stored.where(batch.same_dates))
-        replaced_keys = broadcast_if_small(incoming.select(*self._keys), batch.size)
-        kept = stored.join(replaced_keys, self._keys, "left_anti")
+        if fits_broadcast(batch.size):
+            kept = stored.join(F.broadcast(incoming.select(*self._keys)), self._keys, "left_anti")
+        else:
+            survivors = stored.where(batch.same_dates).join(incoming, self._keys, "left_anti")
+            kept = stored.where(~batch.same_dates).unionByName(survivors)
         if delete_where is not None:
             incoming = incoming.where(~delete_where.eqNullSafe(True))
         self._write(version, kept.unionByName(incoming), replacing=batch.periods)

@@ -41,7 +41,9 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(shuffling, how
 @pytest.mark.parametrize(
     "name",
     [
+        "load_company_info",
         "load_daily_price",
+        "stream_price_upsert",
         "feed_rejects",
         "compare_indices",
         "ticker_index_beta",

@@ -3,7 +3,9 @@
 import argparse
 import datetime as dt
 import inspect
+import typing
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,16 +19,20 @@ from barloom.streaming import monitors, signals, upserts
 
 Arguments = argparse.Namespace
 
-STREAM_INPUTS = {
-    "prices": "price_feed",
-    "flows": "investor_trades",
-    "buy-power-alerts": "investor_trades",
-    "feed-health": "price_feed",
-    "late-bars": "price_feed",
-    "sma-signals": "daily_price",
-    "rsi-alerts": "daily_price",
+# Each stream's input table and the function that starts it.
+STREAMS = {
+    "prices": ("price_feed", upserts.upsert_prices),
+    "flows": ("investor_trades", upserts.upsert_flows),
+    "buy-power-alerts": ("investor_trades", upserts.alert_buy_power),
+    "feed-health": ("price_feed", monitors.watch_health),
+    "late-bars": ("price_feed", monitors.watch_late_bars),
+    "sma-signals": ("daily_price", partial(signals.track, tracker=signals.AverageSignals())),
+    "rsi-alerts": ("daily_price", partial(signals.track, tracker=signals.RsiAlerts())),
 }
 
+# How a query parameter is read from text, by its declared type.
+_READERS = {dt.date: dt.date.fromisoformat, int: int, float: float, str: str}
+
 
 def load(arguments: Arguments) -> DataFrame:
     """Load a day's companies, prices or investor flows from the exchange into the store."""
@@ -72,17 +78,11 @@ def evening(arguments: Arguments) -> DataFrame:
 def stream(arguments: Arguments) -> None:
     """Start or resume a stream from the data folder into the store."""
     store, landed = _open(arguments)
-    start, *settings = {
-        "prices": (upserts.upsert_prices,),
-        "flows": (upserts.upsert_flows,),
-        "buy-power-alerts": (upserts.alert_buy_power, lambda: landed["market_caps"]),
-        "feed-health": (monitors.watch_health,),
-        "late-bars": (monitors.watch_late_bars,),
-        "sma-signals": (signals.track, signals.AverageSignals()),
-        "rsi-alerts": (signals.track, signals.RsiAlerts()),
-    }[arguments.name]
-    rows = landed.stream(STREAM_INPUTS[arguments.name], arguments.files_per_batch)
-    start(store, rows, *settings, interval=arguments.every).awaitTermination()
+    table, start = STREAMS[arguments.name]
+    if start is upserts.alert_buy_power:
+        start = partial(start, read_market_caps=lambda: landed["market_caps"])
+    rows = landed.stream(table, arguments.files_per_batch)
+    start(store, rows, interval=arguments.every).awaitTermination()
 
 
 def sql(arguments: Arguments) -> DataFrame:
@@ -94,7 +94,9 @@ def sql(arguments: Arguments) -> DataFrame:
 
 def query(arguments: Arguments) -> DataFrame:
     """Run a ready-made query over the data folder."""
-    return QUERIES[arguments.name](build_session(), arguments.data)
+    run = QUERIES[arguments.name]
+    parameters = dict(_parameter(run, setting) for setting in arguments.set)
+    return run(build_session(), arguments.data, **parameters)
 
 
 def list_queries(_arguments: Arguments) -> None:
@@ -103,6 +105,15 @@ def list_queries(_arguments: Arguments) -> None:
         print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def _parameter(run: Callable, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    declared = typing.get_type_hints(run).get(name)
+    for kind, read in _READERS.items():
+        if declared in (kind, kind | None):
+            return name, read(text)
+    raise SystemExit(f"{run.__name__} has no parameter {name} that can be set from here")
+
+
 def _open(arguments: Arguments) -> tuple[Store, Tables]:
     landed = Tables(build_session(), arguments.data)
     starts_as = landed if arguments.take_over else None
@@ -145,11 +156,13 @@ def _parser() -> argparse.ArgumentParser:
         choices.add_argument(*flags, action="store_true")
     command(evening, dated, job, output)
     streams = command(stream, job)
-    streams.add_argument("name", choices=STREAM_INPUTS)
+    streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     streams.add_argument("--files-per-batch", type=int)
     command(sql, store, output).add_argument("statement")
-    command(query, data, output).add_argument("name", choices=QUERIES, metavar="name")
+    queries = command(query, data, output)
+    queries.add_argument("name", choices=QUERIES, metavar="name")
+    queries.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     command(list_queries)
     return parser
 

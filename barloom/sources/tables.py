@@ -20,7 +20,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first; by default, all waiting files at once."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        # By default Spark ignores a new file that is dated a week before the newest one.
+        reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only when a glob names it.

@@ -5,9 +5,10 @@ from unittest.mock import Mock
 import pytest
 
 from barloom import session
-from barloom.cli import STREAM_INPUTS, main
+from barloom.cli import STREAMS, main
 from barloom.jobs.reports import REPORT
 from barloom.plans.catalog import QUERIES
+from barloom.sources.store import Store
 from tests.comparison import assert_matches_definition
 
 
@@ -42,12 +43,32 @@ def test_a_command_with_nothing_to_do_says_so(folders, command):
         main([command, "20230830", *folders])
 
 
-@pytest.mark.parametrize("name", STREAM_INPUTS)
+@pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_starts_and_saves_its_progress(folders, tmp_path, name):
     main(["stream", name, *folders])
     assert list(tmp_path.glob("store/progress/*/commits/0"))
 
 
+def test_a_query_takes_its_parameters(spark, awkward, capsys):
+    main(["query", "market_snapshot", "--data", awkward, "--set", "day=20220503"])
+    assert "2022-05-03" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no parameter colour"):
+        main(["query", "macd", "--data", awkward, "--set", "colour=red"])
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "result"),
+    [
+        (["catch-up", "20230830"], "flows", "backfill_daily_agent"),
+        (["load-portal", "--reload"], "prices", "reload_portal_prices"),
+    ],
+)
+def test_the_other_loads(spark, folders, awkward, tmp_path, command, table, result):
+    main([*command, *folders])
+    store = Store(spark, str(tmp_path / "store"))
+    assert_matches_definition(getattr(store, table).read(), result, awkward)
+
+
 def test_listing_the_queries(capsys):
     main(["list-queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

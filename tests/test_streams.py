@@ -1,5 +1,6 @@
 """Streams fed in pieces, stopped and resumed, must end like their batch definitions."""
 
+import os
 import random
 from collections.abc import Iterator
 from pathlib import Path
@@ -30,7 +31,12 @@ class Landing:
         """Land a file, and return the table as a stream."""
         target = self.folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, target / f"{len(list(target.iterdir()))}.parquet")
+        number = len(list(target.iterdir()))
+        pq.write_table(rows, target / f".{number}")
+        if number == 2:
+            # A file that is moved in from an archive keeps its old time.
+            os.utime(target / f".{number}", (1e9, 1e9))
+        (target / f".{number}").rename(target / f"{number}.parquet")
         return self.tables.stream(name)
 
     def in_pieces(self, name: str, ordered_by: str | None = None) -> Iterator:

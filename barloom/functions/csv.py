@@ -24,7 +24,7 @@ def records(body: Column, multiline: bool) -> Column:
     else:
         lines = F.split(text, "\n")
     filled = F.filter(lines, lambda line: line.rlike(r"\S"))
-    return F.transform(filled, lambda line: F.rtrim(line, F.lit("\r")))
+    return F.transform(filled, lambda line: F.regexp_replace(line, r"\r\z", ""))
 
 
 def fields(record: Column) -> Column:

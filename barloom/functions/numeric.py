@@ -1,6 +1,5 @@
 """Arithmetic that gives null, never an error or NaN, where a value is undefined."""
 
-import math
 import operator
 from functools import reduce
 
@@ -15,20 +14,19 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_finite(value: ColumnOrName) -> Column:
+def is_finite(column: str) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
-    value = as_column(value)
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    return F.expr(f"`{column}` IS NOT NULL AND abs(double(`{column}`)) < double('inf')")
 
 
-def all_present(*values: ColumnOrName) -> Column:
-    """Whether none of the values is null."""
-    return reduce(operator.and_, (as_column(value).isNotNull() for value in values))
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
-def all_positive(*values: ColumnOrName) -> Column:
-    """Whether every value is above zero."""
-    return reduce(operator.and_, (as_column(value) > 0 for value in values))
+def all_positive(*columns: str) -> Column:
+    """Whether every column is above zero."""
+    return F.expr(" AND ".join(f"`{name}` > 0" for name in columns))
 
 
 def total(*values: ColumnOrName) -> Column:

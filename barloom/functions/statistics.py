@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import ColumnOrName, all_present, as_column, clamp
+from barloom.functions.numeric import all_present, clamp
 
 # Beyond this value of r² times the degrees of freedom, a p-value is below 1e-17.
 _CERTAIN = 80
@@ -31,10 +31,10 @@ class Moments:
     covariance: Column
 
     @classmethod
-    def of(cls, x: ColumnOrName, y: ColumnOrName) -> Self:
+    def of(cls, x: str, y: str) -> Self:
         """Aggregates over the rows of a group where both values are present."""
         paired = all_present(x, y)
-        x, y = (F.when(paired, as_column(side).cast("double")) for side in (x, y))
+        x, y = (F.when(paired, F.col(side).cast("double")) for side in (x, y))
         # Merging partial variances can leave noise on a constant side; its extremes cannot.
         var_x, var_y = (
             F.when(F.min(side) < F.max(side), F.var_pop(side)).otherwise(0.0) for side in (x, y)
@@ -42,7 +42,7 @@ class Moments:
         return cls(F.count(x), F.avg(x), F.avg(y), var_x, var_y, F.covar_pop(x, y))
 
     @classmethod
-    def over(cls, x: ColumnOrName, y: ColumnOrName, frame: WindowSpec) -> Self:
+    def over(cls, x: str, y: str, frame: WindowSpec) -> Self:
         """Window aggregates over ``frame``, for values that are never null."""
         parts = F.count("*"), F.avg(x), F.avg(y), F.var_pop(x), F.var_pop(y), F.covar_pop(x, y)
         return cls(*(part.over(frame) for part in parts))

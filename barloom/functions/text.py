@@ -4,11 +4,11 @@ Spark's casts accept padding, partial dates and words such as ``NaN``, so the sh
 checked first.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import is_finite
-
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
@@ -36,7 +36,7 @@ def parse_grouped_digits(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
     number = text.try_cast("double")
-    return F.when(matches(text, _DECIMAL) & is_finite(number), number)
+    return F.when(matches(text, _DECIMAL) & (F.abs(number) < math.inf), number)
 
 
 def parse_date(text: Column, separator: str) -> Column:

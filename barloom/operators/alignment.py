@@ -21,6 +21,7 @@ from barloom.functions.windows import (
     so_far,
     whole_series,
 )
+from barloom.operators.projection import with_costly_columns
 from barloom.operators.skew import fits_broadcast
 from barloom.schemas import BAR_KEY
 
@@ -118,7 +119,8 @@ def regress_levels(series: DataFrame, calendar: IndexCalendar) -> DataFrame:
         var_y=mean["yy"] - mean["y"] * mean["y"],
         covariance=mean["xy"] - mean["x"] * mean["y"],
     )
-    return regression_table(sums.select(*_PAIR, moments.as_struct().alias("moments")))
+    described = with_costly_columns(sums, {"moments": moments.as_struct()})
+    return regression_table(described.select(*_PAIR, "moments"))
 
 
 def regression_table(groups: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def regression_table(groups: DataFrame) -> DataFrame:
         "intercept_stderr": slope_stderr * F.sqrt(moments.var_x + moments.mean_x * moments.mean_x),
         "p_value": correlation_p_value(r, freedom),
     }
-    return groups.withColumns(line).withColumns(errors).drop("moments")
+    return with_costly_columns(groups, line).withColumns(errors).drop("moments")
 
 
 def best_fits(lines: DataFrame) -> DataFrame:

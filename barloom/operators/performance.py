@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import all_present, is_finite, percent_change, percent_of
+from barloom.functions.numeric import all_present, percent_change, percent_of
 from barloom.functions.windows import fill_forward, following, previous, whole_series
 from barloom.operators.ledger import ACCOUNT
 from barloom.operators.medians import exact_medians
@@ -60,7 +60,7 @@ def risk_statistics(accounts: DataFrame, bars_per_year: int = BARS_PER_YEAR) ->
 
     growth = F.greatest(F.max_by("equity", "date") / F.max("start_value"), zero)
     compounded = (F.pow(growth, F.try_divide(F.lit(bars_per_year), F.count("*") - 1)) - 1) * 100
-    annual = F.when(is_finite(compounded), compounded)
+    annual = F.when(compounded < math.inf, compounded)
     volatility = F.stddev_samp(bar_return) * math.sqrt(bars_per_year)
     downside = F.sqrt(F.avg(bar_return * F.least(bar_return, zero)) * bars_per_year)
     won, lost = F.sum(F.greatest(trade_return, zero)), -F.sum(F.least(trade_return, zero))

@@ -14,11 +14,11 @@ def stack(label: str, **tables: DataFrame) -> DataFrame:
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for columns that are filtered on afterwards.
+    """Like ``withColumns``, for columns that must be computed only once.
 
-    Spark moves a filter below the step that computes its columns by copying their expressions into
-    it, once per mention. It cannot look through a generator, so the values pass through one that
-    yields a single row.
+    Spark copies a column's expression into the filters and projections that use it, once per
+    mention. It cannot look through a generator, so the values pass through one that yields a single
+    row.
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))

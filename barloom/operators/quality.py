@@ -31,7 +31,7 @@ def profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         if isinstance(field.dataType, T.DoubleType | T.FloatType):
             present &= ~F.isnan(value)
         if field.name in measures:
-            finite = F.when(is_finite(value), value.cast("double"))
+            finite = F.when(is_finite(field.name), value.cast("double"))
             statistics = [aggregate(finite).alias(name) for name, aggregate in _STATISTICS.items()]
         else:
             statistics = [F.lit(None).cast("double").alias(name) for name in _STATISTICS]

@@ -245,6 +245,9 @@ class KeyedTable:
             for period in filter(wanted, version.partitions)
             for name in version.partitions[period]
         ]
+        if not paths:
+            nulls = (f"NULL AS `{name}`" for name in self.spec.schema.names)
+            return self._conform(self.spark.range(0).limit(0).selectExpr(*nulls))
         return self.spark.read.schema(self.spec.stored_schema).parquet(*paths)
 
     def _write(

@@ -76,7 +76,8 @@ class HashBands:
         """Each vector's bucket in every band."""
         shape = vectors.shape[1], self.bands * self.bits
         signs = vectors @ np.random.default_rng(seed).standard_normal(shape) > 0
-        return signs.reshape(-1, self.bands, self.bits) @ (1 << np.arange(self.bits))
+        place_values = 1 << np.arange(self.bits, dtype=np.int32)
+        return signs.reshape(-1, self.bands, self.bits) @ place_values
 
 
 def correlated_pairs(
@@ -95,7 +96,7 @@ def correlated_pairs(
     vectors = materialize(vectors)
     hashing = HashBands.sized_for(vectors.count(), threshold, recall, tile_size // 2)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def buckets(vector: pa.Array) -> pa.Array:
         return _to_lists(hashing.buckets(_to_matrix(vector), seed))
 

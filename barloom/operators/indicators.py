@@ -95,7 +95,8 @@ def bollinger_bands(
     """
     close, total, spread = F.col("close"), F.col("_total"), F.col("_spread")
     sums = {"_total": rolling_sum(bars, "close", period)}
-    # The spread is the variance times the square of the period.
+    # The spread is the variance times the square of the period. Multiplying by ``wide`` turns whole
+    # numbers into decimals, whose squares do not overflow.
     if is_exact(bars, "close"):
         wide, factor = Decimal(1), Decimal(str(deviations))
         squared = bars.withColumn("_square", close * wide * close)

@@ -7,12 +7,17 @@ from dataclasses import dataclass, field
 from typing import Self
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.schemas import TEXT
 from barloom.session import is_local, new_work_folder
 
 URL_SETTING = "spark.barloom.jdbc.url"
 
+# The SQLSTATE class of a violated constraint.
+_KEY_CLASH = "23"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -49,33 +54,21 @@ class Database:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(column)
 
-    def replace_table(self, table: str, rows: DataFrame, text_keys: Sequence[str] = ()) -> None:
-        """Drop ``table``, create it from the schema of ``rows`` and fill it in batches.
+    def replace_table(
+        self, table: str, rows: DataFrame, keys: Sequence[str], retries: int = 2
+    ) -> None:
+        """Drop ``table``, create it from the schema of ``rows``, fill it and index its ``keys``.
 
-        ``text_keys`` become VARCHAR, because the default type for text cannot always be joined on.
+        A task that is lost just after it committed is run again and leaves its rows in twice. The
+        unique index finds that, and the table is then filled anew.
         """
-        options = {"dbtable": table, "numPartitions": self.connections, "batchsize": 10_000}
-        if text_keys:
-            types = (f"{key} VARCHAR(255)" for key in text_keys)
-            options["createTableColumnTypes"] = ", ".join(types)
-        # Without a shuffle, the connection limit would also narrow the stage before the write.
-        writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")
-        writer.options(url=self.url, **{**options, **self.options}).save()
-
-    def add_unique_index(self, table: str, *columns: str) -> None:
-        """Index a table's key.
-
-        Without it the database may join by nested scans. It also fails the job if a lost task had
-        committed its rows before Spark ran it again, instead of leaving them in twice.
-        """
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, value)
-        key = ", ".join(map(self.quoted, columns))
-        statement = f"CREATE UNIQUE INDEX {table}_key ON {table} ({key})"
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.prepareStatement(statement).execute()
+        self._fill(table, rows, keys)
+        try:
+            self._add_unique_index(table, keys)
+        except Py4JJavaError as error:
+            if not retries or not str(error.java_exception.getSQLState()).startswith(_KEY_CLASH):
+                raise
+            self.replace_table(table, rows, keys, retries - 1)
 
     def query(
         self, sql: str, split_by: str | None = None, span: tuple[dt.date, dt.date] | None = None
@@ -95,3 +88,23 @@ class Database:
             }
         reader = self.spark.read.format("jdbc")
         return reader.options(url=self.url, **{**options, **self.options}).load()
+
+    def _fill(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        options = {"dbtable": table, "numPartitions": self.connections, "batchsize": 10_000}
+        # A database's default type for text cannot always be indexed or joined on.
+        if text_keys := [key for key in keys if rows.schema[key].dataType == TEXT]:
+            types = (f"{key} VARCHAR(255)" for key in text_keys)
+            options["createTableColumnTypes"] = ", ".join(types)
+        # Without a shuffle, the connection limit would also narrow the stage before the write.
+        writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")
+        writer.options(url=self.url, **{**options, **self.options}).save()
+
+    def _add_unique_index(self, table: str, keys: Sequence[str]) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        columns = ", ".join(map(self.quoted, keys))
+        statement = f"CREATE UNIQUE INDEX {table}_key ON {table} ({columns})"
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.prepareStatement(statement).execute()

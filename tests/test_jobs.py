@@ -112,6 +112,16 @@ def test_a_database_is_replaced_not_added_to(spark, landed, awkward):
     assert set(tuples(ticker_history(stored, HOT), "code")) == {(HOT,)}
 
 
+def test_rows_that_a_lost_task_wrote_twice_do_not_stay(spark, landed, monkeypatch):
+    database, companies = Database.embedded(spark), landed["company_info"]
+    fill, attempts = Database._fill, [companies, companies.union(companies.limit(1))]
+    monkeypatch.setattr(
+        Database, "_fill", lambda self, table, _, keys: fill(self, table, attempts.pop(), keys)
+    )
+    database.replace_table("companies", companies, keys=["code"])
+    assert tuples(database.query("SELECT * FROM companies")) == tuples(companies)
+
+
 def test_every_delivery_is_either_accepted_or_rejected(store, landed, universe):
     feed = landed["price_feed"]
     validation.validate_feed(store, feed, universe, BASE_DATE)

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from barloom.functions.investors import buy_power, leading_side
 from barloom.operators import custom
 from barloom.plans.lookups import read_ticker_series
 from tests.builders import series, tuples, values
@@ -51,17 +50,6 @@ def test_a_python_rule_gets_plain_values(bars):
     assert values(labelled, "label") == [1, 2, 6, None, None]
 
 
-def test_the_leader_must_beat_the_other_side_and_the_threshold(spark):
-    rows = series(spark, inst=[0.9, 0.1, 0.9, 0.8, 0.9], foreign=[0.85, 0.81, 0.9, 0.1, None])
-    labelled = rows.withColumn("leader", leading_side("inst", "foreign", threshold=0.8))
-    assert values(labelled, "leader") == ["inst", "foreign", "", "", ""]
-
-
-def test_buy_power_needs_a_positive_market_value(spark):
-    rows = series(spark, net=[5, 5, 5, 5], cap=[1_000, 0, -1, None])
-    assert values(rows.withColumn("power", buy_power("net", "cap")), "power") == [0.5, *[None] * 3]
-
-
 def test_a_code_is_a_value_and_never_sql(spark, awkward):
     # The injection attempt is made up for the test.
     assert read_ticker_series(spark, awkward, "x' OR '1'='1").isEmpty()

@@ -18,10 +18,12 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            # The tests run many tiny jobs, which gain nothing from large pages or deep compilation.
+            # The tests run thousands of tiny jobs, many of them with the same generated code.
             "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -Xmn500m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+                "-XX:+UseParallelGC -Xmn500m -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
             ),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -31,7 +31,7 @@ def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["market"], item.callspec.params["name"]) for item in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

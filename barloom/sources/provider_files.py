@@ -14,6 +14,9 @@ from barloom.schemas import BAR_KEY, INVESTOR_LABELS, OHLCV
 from barloom.sources.headed_rows import Field, explode_rows
 from barloom.sources.tables import spread
 
+LARGE_FILE_BYTES = 1_000_000
+RECORDS_PER_PART = 5_000
+
 
 def _text(field: Column) -> Column:
     return F.nullif(field, F.lit(""))
@@ -137,9 +140,30 @@ def daily_flows(files: DataFrame) -> DataFrame:
 def _records(
     files: DataFrame, kind: str, layout: Sequence[Field], multiline: bool = False
 ) -> DataFrame:
-    grid = F.transform(csv.records(F.col("body"), multiline), csv.fields)
-    documents = spread(files.where(F.col("kind") == kind)).withColumn("grid", grid)
-    return explode_rows(documents.drop("kind", "body"), layout)
+    """The typed records of one kind of file. Large files are shared out before they are parsed."""
+    chosen = files.where(F.col("kind") == kind)
+    is_large = F.zeroifnull(F.octet_length("body")) > LARGE_FILE_BYTES
+    records = csv.records(F.col("body"), multiline)
+    whole, large = (
+        some.withColumn("records", records).drop("kind", "body")
+        for some in (spread(chosen.where(~is_large)), chosen.where(is_large))
+    )
+    parts = whole.withColumn("skipped", F.lit(0)).unionByName(_in_parts(large))
+    grids = parts.withColumn("grid", F.transform("records", csv.fields)).drop("records")
+    rows = explode_rows(grids, layout)
+    return rows.withColumn("row_no", F.col("row_no") + F.col("skipped")).drop("skipped")
+
+
+def _in_parts(files: DataFrame) -> DataFrame:
+    """Cut ``records`` into parts that repeat the header and know how many they have ``skipped``."""
+    last_offset = F.greatest(F.size("records") - 2, F.lit(0))
+    offsets = F.sequence(F.lit(0), last_offset, F.lit(RECORDS_PER_PART))
+    own_records = F.slice("records", F.col("skipped") + 2, RECORDS_PER_PART)
+    return (
+        files.withColumn("skipped", F.explode(offsets))
+        .withColumn("records", F.concat(F.slice("records", 1, 1), own_records))
+        .repartition("file_id", "skipped")
+    )
 
 
 def _last_line_wins(lines: DataFrame) -> DataFrame:

@@ -74,13 +74,15 @@ def test_a_daily_ranking_is_cut_before_the_shuffle_by_date(plan_of):
 
 
 @pytest.mark.parametrize(
-    ("name", "text"),
+    ("name", "text", "scans"),
     [
-        ("scrape_quote_history", "html"),
-        ("read_flow_files", "body"),
-        ("read_listing_files", "body"),
-        ("bar_file_rejects", "body"),
+        ("scrape_quote_history", "html", 1),
+        ("read_flow_files", "body", 2),
+        ("read_listing_files", "body", 2),
+        ("bar_file_rejects", "body", 2),
     ],
 )
-def test_a_document_is_cut_up_once(plan_of, name, text):
-    assert plan_of(name).count(f"regexp_replace({text}#") == 1
+def test_a_document_is_cut_up_once(plan_of, name, text, scans):
+    # Large and small files come from separate scans, and every file passes through one of them.
+    plan = plan_of(name)
+    assert plan.count(f"regexp_replace({text}#") == plan.count("FileScan") == scans

@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,6 +15,7 @@ from barloom.schemas import INPUT_TABLES, INVESTOR_LABELS
 from barloom.sources import provider_files
 from barloom.sources.tables import Tables
 from tests.builders import day, frame, tuples
+from tests.comparison import assert_same_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LISTING_HEADER = ("Symbol", "Name", "Market", "Sector", "Industry")
@@ -128,6 +130,18 @@ def test_an_unusable_file_is_rejected_once(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "read",
+    [provider_files.listing_records, provider_files.checked_bar_lines, provider_files.daily_flows],
+)
+def test_files_read_the_same_when_they_are_cut_into_parts(spark, data_root, monkeypatch, read):
+    landed = Tables(spark, str(data_root / "sf0.1"))["provider_files"]
+    whole = read(landed).toArrow()
+    monkeypatch.setattr(provider_files, "LARGE_FILE_BYTES", -1)
+    monkeypatch.setattr(provider_files, "RECORDS_PER_PART", 7)
+    assert_same_table(read(landed).toArrow(), whole)
+
+
 def test_flow_values_must_be_64_bit_integers(spark):
     header = ",".join([*(labels[-1] for labels in INVESTOR_LABELS.values()), "날짜"])
     texts = (str(-(2**63)), str(2**63), "1.0", "+1", "")

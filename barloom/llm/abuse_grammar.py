@@ -87,7 +87,8 @@ def target() -> Transducer:
         if kind == TARGET:
             aimed = (_marked(cue, AIMED, True) for cue in held)
             return Arc((_TARGET_REACH, (), 0), (*aimed, symbol))
-        reach = 0 if kind == END else max(reach - 1, 0)
+        if kind not in (QUOTE, PAUSE):
+            reach = 0 if kind == END else max(reach - 1, 0)
         if wait > 1 and kind in (WORD, PAUSE):
             return Arc((reach, held, wait - 1))
         return Arc((reach, (), 0), (*held, symbol))

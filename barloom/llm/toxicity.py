@@ -9,7 +9,7 @@ further insults, as words or stems of any language, and set all the weights.
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +29,13 @@ _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n,\"“”„«»]")
 _CLASS_OF = {word: kind for kind, words in grammar.WORDS.items() for word in words.split()}
 _CLASS_OF |= dict.fromkeys(grammar.CLAUSE_ENDS, grammar.END)
 _STEM_LENGTHS = (4, 5, 6, 7)
-_QUOTED_TOKENS = 6
+_QUOTED_TOKENS, _PAGE_TOKENS = 6, 400
+# A word says nothing new once it has matched this often in the same way within a text.
+_TELLING_REPEATS = 3
 
 # Before any labels, one bare insult does not make a text toxic, but an aimed one does.
 _PRIOR_BIAS, _PRIOR_CUE = -4.0, 3.0
-# Standard deviations of the priors: of log-odds, and of the logarithm of a mark's factor.
+# Standard deviations of the priors: of log-odds, and of the logarithms of what multiplies them.
 _WEIGHT_SPREAD, _FACTOR_SPREAD = 3.0, 1.0
 _FIT_STEPS = 500
 
@@ -47,12 +49,14 @@ class ToxicityModel:
     """The weights of the grammar; the defaults work without training.
 
     ``cues`` holds words and stems, which end in ``*``. A word weighs the sum of those that fit it.
+    A text's matches are divided by its relative length to the power ``dilution``: at 0 their number
+    counts, at 1 their density.
     """
 
     cues: Mapping[str, float] = field(default_factory=_built_in_cues)
     factors: tuple[float, ...] = grammar.PRIOR_FACTORS
     bias: float = _PRIOR_BIAS
-    length_slope: float = 0.0
+    dilution: float = 0.0
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -63,8 +67,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     matcher = _Matcher(model)
 
     def judge(length: float, matches: list[_Match]) -> tuple:
-        log_odds = model.bias + model.length_slope * length + sum(one.weight for one in matches)
-        return _logistic(log_odds), max(matches).excerpt if matches else None
+        evidence = sum(one.weight for one in matches) / length**model.dilution
+        return _logistic(model.bias + evidence), max(matches).excerpt if matches else None
 
     def compute(texts: list[bytes]) -> pa.Array:
         kind = pa.struct({"score": pa.float64(), "worst": pa.string()})
@@ -91,7 +95,7 @@ def train_toxicity_model(
 
     It sees at most ``max_examples`` documents, chosen by hash. The lexicon grows by at most
     ``max_terms`` words and stems whose lean towards toxic texts has a log-likelihood ratio of
-    ``min_evidence``. Repeated rows count once, and an id with both labels is toxic. Without
+    ``min_evidence``. Equal texts count once, and an id with both labels is toxic. Without
     examples of both kinds the untrained model is returned.
     """
     examples = _sample(documents, labels, max_examples)
@@ -99,9 +103,12 @@ def train_toxicity_model(
     if toxic_share in (None, 0, 1):
         return ToxicityModel()
     terms = _suspect_terms(examples, toxic_share, min_evidence).limit(max_terms).collect()
-    prior = ToxicityModel(dict.fromkeys(sorted(row.term for row in terms), 0.0) | _built_in_cues())
+    # The better a term is attested, the further its weight may move from the prior.
+    spreads = {term: (evidence - min_evidence + 1) ** 0.5 / 2 for term, evidence in sorted(terms)}
+    prior = ToxicityModel(dict.fromkeys(spreads, 0.0) | _built_in_cues())
     found = examples.select("doc_id", "toxic", _match_counts(prior).alias("found"))
-    return _fit(prior, found.select("doc_id", "toxic", "found.*").toArrow().sort_by("doc_id"))
+    found = found.select("doc_id", "toxic", "found.*").toArrow().sort_by("doc_id")
+    return _fit(prior, spreads, found)
 
 
 class _Match(NamedTuple):
@@ -119,17 +126,20 @@ class _Matcher:
         self._arcs = grammar.compile_grammar(model.factors)
 
     def scan(self, texts: list[bytes]) -> Iterator[tuple[float, list[_Match]]]:
-        """Per text, its length on a logarithmic scale and its matches."""
+        """Per text, its length relative to a page, and its matches."""
         words, numbered = _tokenize(texts)
         classes = np.array([self._class_of(word) for word in words], np.int8)
         for numbers in numbered:
-            matches = []
+            matches, repeats = [], Counter()
             for place, marks, factor in self._transduce(classes[numbers]):
+                repeats[numbers[place], marks] += 1
+                if repeats[numbers[place], marks] > _TELLING_REPEATS:
+                    continue
                 terms = [term for term in _terms(words[numbers[place]]) if term in self._cues]
                 around = numbers[max(0, place - _QUOTED_TOKENS) : place + _QUOTED_TOKENS]
                 weight = factor * sum(self._cues[term] for term in terms)
                 matches.append(_Match(weight, " ".join(words[n] for n in around), terms, marks))
-            yield np.log1p(len(numbers) / 1000), matches
+            yield max(len(numbers) / _PAGE_TOKENS, 0.25), matches
 
     def _class_of(self, word: str) -> int:
         if word in _CLASS_OF:
@@ -170,8 +180,8 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(most))
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id")
-    return written(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("text", "toxic")
+    return written(texts.agg(F.min("doc_id").alias("doc_id")), "examples")
 
 
 def _suspect_terms(examples: DataFrame, toxic_share: float, min_evidence: float) -> DataFrame:
@@ -193,7 +203,8 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, min_evidence: float)
 
     evidence = surprise("toxic", toxic_share) + surprise("clean", 1 - toxic_share)
     leaning = F.col("toxic") >= texts * (1 + toxic_share) / 2
-    return counts.where(leaning & (evidence >= min_evidence)).orderBy(evidence.desc(), "term")
+    suspects = counts.where(leaning).select("term", evidence.alias("evidence"))
+    return suspects.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term")
 
 
 def _term_counts(texts: list[bytes], labels: list[int]) -> pa.RecordBatch:
@@ -225,7 +236,7 @@ def _match_counts(model: ToxicityModel) -> Column:
     return map_texts(compute, "length double, triples array<int>")
 
 
-def _fit(prior: ToxicityModel, examples: pa.Table) -> ToxicityModel:
+def _fit(prior: ToxicityModel, leeway: Mapping[str, float], examples: pa.Table) -> ToxicityModel:
     """The likeliest weights, given normal priors around those of ``prior``; no cue goes below 0."""
     toxic, length = examples["toxic"].to_numpy(), examples["length"].to_numpy()
     triples, sizes = from_lists(examples["triples"])
@@ -233,27 +244,29 @@ def _fit(prior: ToxicityModel, examples: pa.Table) -> ToxicityModel:
     text = np.repeat(np.arange(len(toxic)), sizes // 3)
     has_mark = (np.arange(sum(grammar.MARKS) + 1)[:, None] & grammar.MARKS) > 0
 
-    means = [list(prior.cues.values()), np.log(prior.factors), [prior.bias, prior.length_slope]]
-    spreads = _WEIGHT_SPREAD, _FACTOR_SPREAD, _WEIGHT_SPREAD
-    cues, log_factors, line = weights = [np.array(mean) for mean in means]
+    means = [list(prior.cues.values()), np.log(prior.factors), [prior.bias, prior.dilution]]
+    cue_spreads = np.array([leeway.get(name, _WEIGHT_SPREAD) for name in prior.cues])
+    spreads = cue_spreads, _FACTOR_SPREAD, np.array([_WEIGHT_SPREAD, _FACTOR_SPREAD])
+    cues, log_factors, overall = weights = [np.array(mean) for mean in means]
     optimizer = Adam(weights, rate=0.2, steps=_FIT_STEPS)
     for _ in range(_FIT_STEPS):
-        arc = count * np.exp(has_mark @ log_factors)[marks]
-        log_odds = line[0] + line[1] * length + np.bincount(text, arc * cues[term], len(toxic))
-        error = _logistic(log_odds) - toxic
+        bias, dilution = overall
+        arc = count * np.exp(has_mark @ log_factors)[marks] / (length**dilution)[text]
+        evidence = np.bincount(text, arc * cues[term], len(toxic))
+        error = _logistic(bias + evidence) - toxic
         blame = error[text] * arc
         slopes = (
             np.bincount(term, blame, len(cues)),
             np.bincount(marks, blame * cues[term], len(has_mark)) @ has_mark,
-            np.array([error.sum(), error @ length]),
+            np.array([error.sum(), -(error * evidence) @ np.log(length)]),
         )
         pulls = ((now - mean) / spread**2 for now, mean, spread in zip(weights, means, spreads))
         optimizer.step([slope + pull for slope, pull in zip(slopes, pulls)])
         np.maximum(cues, 0, out=cues)
-    return replace(
-        prior,
+        overall[1] = np.clip(overall[1], 0, 1)
+    return ToxicityModel(
         cues={name: weight for name, weight in zip(prior.cues, cues.tolist()) if weight > 0},
         factors=tuple(np.exp(log_factors).tolist()),
-        bias=float(line[0]),
-        length_slope=float(line[1]),
+        bias=float(overall[0]),
+        dilution=float(overall[1]),
     )

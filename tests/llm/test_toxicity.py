@@ -78,8 +78,10 @@ def test_without_both_labels_the_model_stays_untrained(spark):
 
 def test_held_out_precision_and_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
-    truth = {row["doc_id"]: row["toxic"] for row in rows_of(folder, "labels")}
+    # Junk made from a toxic text keeps its label although no abusive word may be left in it.
+    labels = (row for row in rows_of(folder, "labels") if row["quality"] or not row["toxic"])
+    truth = {row["doc_id"]: row["toxic"] for row in labels}
     result = queries.toxicity_scores(spark, folder).where("held_out").collect()
     pairs = np.array([(row.predicted, truth[row.doc_id]) for row in result if row.doc_id in truth])
     precision, recall = pairs.all(axis=1).sum() / pairs.sum(axis=0)
-    assert precision >= 0.95 and recall >= 0.95
+    assert precision >= 0.98 and recall >= 0.98

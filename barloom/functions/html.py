@@ -1,5 +1,7 @@
 """The little HTML that quote pages need: the cells of a table and the target of a link."""
 
+from functools import cache
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _HIDDEN = r"(?is)<(?=[!s][-ct])(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*+>|\z))"
 
-# The named entities that can stand in a number, a date, a link or the white space around them.
-_ENTITY_NAMES = "nbsp ensp emsp thinsp numsp Tab NewLine comma period equals amp".split()
+# The few names that the standard also accepts without their semicolon, the longest first.
+_BARE_NAMES = "|".join(sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True))
+_NUMBER = r"#(?:[0-9]++|[xX][0-9a-fA-F]++);?"
 
 
 def _opening(names: str) -> str:
@@ -36,8 +39,20 @@ def first_table(html: Column) -> Column:
     # Every tag goes, with any text after the end of a cell. Of the tags that open a row or a cell,
     # "<tr", "<td" and "<th" stay as marks to cut at.
     tags = rf"(?i)(<t[rdh])(?=[\s/>]){_ATTRIBUTES}>|</t[rdh]\s*+>[^<]*+|</?[a-z]{_ATTRIBUTES}>"
-    marked = decode_entities(F.regexp_replace(table, tags, "$1"))
-    return F.transform(_cut(marked, "<tr"), lambda row: _cut(row, "<t[dh]"))
+    marked = F.regexp_replace(table, tags, "$1")
+    # The one common entity cannot form a mark, and spares most rows the slow way if it goes first.
+    spaced = F.replace(marked, F.lit("&nbsp;"), F.lit(html5["nbsp;"]))
+    return F.transform(_cut(spaced, "<tr"), _cells)
+
+
+def _cells(row: Column) -> Column:
+    """Cells are cut before they are decoded, so that no entity can pass for a tag."""
+
+    def decoded(cell: Column) -> Column:
+        return F.regexp_extract(decode_entities(cell), r"(?U)\s*+((?:\s*+\S++)*+)", 1)
+
+    cells = _cut(row, "<t[dh]")
+    return F.when(row.contains("&"), F.transform(cells, decoded)).otherwise(cells)
 
 
 def _cut(text: Column, mark: str) -> Column:
@@ -58,23 +73,39 @@ def link_in_cell(html: Column, cell_class: str) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """The text with its numeric entities and the known named ones resolved."""
-    pieces = F.regexp_extract_all(text, F.lit("&[^&]*+|[^&]++"), 0)
-    return F.array_join(F.transform(pieces, _decode_leading_entity), "")
-
-
-def _decode_leading_entity(piece: Column) -> Column:
-    named = F.create_map(
-        *(F.lit(text) for name in _ENTITY_NAMES for text in (name, html5[f"{name};"]))
+    """The text with all its entities resolved as the HTML standard says."""
+    pieces = F.regexp_extract_all(text, F.lit(f"&{_NUMBER}|&[a-zA-Z0-9]*+;?|[^&]++"), 0)
+    return F.array_join(F.transform(pieces, _decode_entity), "")
+
+
+def _decode_entity(piece: Column) -> Column:
+    table = F.str_to_map(F.lit(_entity_table()), F.lit("\x01"), F.lit("\x02"))
+    decimal = F.regexp_extract(piece, r"\A&#([0-9]+)", 1).try_cast("int")
+    hex_digits = F.regexp_extract(piece, r"\A&#[xX]0*([0-9a-fA-F]+)", 1)
+    point = F.coalesce(F.hex(decimal), F.upper(hex_digits))
+    is_character = point.rlike(r"\A(?!D[89A-F]..\z)(?:.{1,5}|10....)\z")
+    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(point, 8, "0")))
+    numbered = F.coalesce(
+        F.try_element_at(table, point),
+        F.when(is_character, F.decode(utf32, "UTF-32")),
+        F.lit("\N{REPLACEMENT CHARACTER}"),
     )
-    hex_digits = F.coalesce(
-        F.hex(F.regexp_extract(piece, r"\A&#([0-9]{1,5});", 1).try_cast("int")),
-        F.regexp_extract(piece, r"\A&#[xX]([0-9a-fA-F]{1,4});", 1),
+    bare = F.regexp_extract(piece, rf"\A&(?:{_BARE_NAMES})", 0)
+    named = F.coalesce(
+        F.try_element_at(table, piece),
+        F.concat(F.try_element_at(table, bare), F.substr(piece, F.length(bare) + 1)),
+        piece,
     )
-    is_character = hex_digits.rlike(r"(?i)\A(?!d[89a-f]..).{1,4}\z")
-    character = F.coalesce(
-        F.try_element_at(named, F.regexp_extract(piece, r"\A&(\w++);", 1)),
-        F.when(is_character, F.decode(F.unhex(F.lpad(hex_digits, 4, "0")), "UTF-16BE")),
+    return (
+        F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), named).otherwise(piece)
     )
-    rest = F.substr(piece, F.instr(piece, ";") + 1)
-    return F.coalesce(F.concat(character, rest), piece)
+
+
+@cache
+def _entity_table() -> str:
+    """All names, and in hex the controls and non-characters that do not stand for themselves."""
+    plane_ends = (plane << 16 | end for plane in range(17) for end in (0xFFFE, 0xFFFF))
+    points = (*range(0x20), *range(0x7F, 0xA0), *range(0xFDD0, 0xFDF0), *plane_ends)
+    entries = {f"{point:X}": unescape(f"&#{point};") for point in points}
+    entries |= {f"&{name}": text for name, text in html5.items()}
+    return "\x01".join(map("\x02".join, entries.items()))

@@ -1,7 +1,12 @@
 """Reading scraped pages. Every page here is made up, and the damaged ones on purpose."""
 
 import random
+from html import unescape
+from html.entities import html5
 
+from pyspark.sql import functions as F
+
+from barloom.functions.html import decode_entities
 from barloom.schemas import INPUT_TABLES
 from barloom.sources import quote_pages
 from tests.builders import QUOTE_HEADER, day, frame, quote_page, tuples
@@ -30,10 +35,23 @@ def test_markup_does_not_change_a_bar(spark):
         "open_cells": PAGE.replace("</td>", "").replace("</tr>", ""),
         "stray_text": PAGE.replace("</td>", "</td>9"),
     }
+    for space in ("&NonBreakingSpace;", "&hairsp;", "&nbsp", "&#000160;", "&#x000A0;"):
+        variants[space] = PAGE.replace("1,200", f"{space}1,200{space}")
     bars = quote_pages.scraped_bars(first_pages(spark, **variants))
     assert tuples(bars) == [(code, day(2), 1100, 1300, 0, 1200, 7, 1) for code in sorted(variants)]
 
 
+def test_entities_decode_as_the_standard_library_does(spark):
+    points = [*range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFF, 0x1F600, 0x10FFFD]
+    forms = "&#{};", "&#000000000000{}x", "&#x{:x};", "&#X00000000000{:X}"
+    texts = [form.format(point) for point in (*points, 0x110000, 10**30) for form in forms]
+    texts += [f"a&{name}b" for name in html5]
+    texts += ["&", "&#", "&#x;", "&;", "&&amp;amp;", "&notit;", "&unknown;", "&ampere=1&lt", ""]
+    rows = frame(spark, zip(texts), "text string")
+    decoded = dict(tuples(rows.select("text", decode_entities(F.col("text")))))
+    assert decoded == {text: unescape(text) for text in texts}
+
+
 def test_randomly_decorated_cells_read_back_as_they_were_written(spark):
     chance = random.Random(8)
 
@@ -61,6 +79,7 @@ def test_unusable_pages_and_rows_give_nothing(spark):
         second_table="<table></table>" + PAGE,
         other_header=quote_page([BAR], header="abcdefg"),
         extra_column=quote_page([(*BAR, "1")], header=(*QUOTE_HEADER, "x")),
+        escaped_tag=quote_page([(BAR[0], "1,200&#60;td5", *BAR[3:])]),
         wrong_width=quote_page([BAR[:6], (*BAR, "1"), ()]),
         bad_dates=quote_page([(text, *BAR[1:]) for text in ("2023.02.29", "2023-01-02", "23.1.2")]),
         bad_numbers=quote_page([(*BAR[:2], cell, *BAR[3:]) for cell in cells]),

@@ -49,19 +49,21 @@ def labelled_bars(bars: DataFrame) -> DataFrame:
     return labelled.select(*BAR_KEY, "horizon_end", "success", *FEATURES)
 
 
-def fit_probability(training: DataFrame) -> Column:
+def fit_probability(training: DataFrame, max_iterations: int = 1_000) -> Column:
     """The fitted chance of success as an expression over the features.
 
     Without examples of both outcomes there is nothing to learn, and every bar gets the smoothed
-    base rate.
+    base rate. A fit that has not reached its tolerance after ``max_iterations`` is an error.
     """
     examples, successes = training.agg(F.count("*"), F.count_if("success")).first()
     if successes in (0, examples):
         return F.lit((successes + 1) / (examples + 2))
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(
+    model = LogisticRegression(regParam=1e-3, maxIter=max_iterations, tol=1e-6).fit(
         assembled.select("features", F.col("success").cast("double").alias("label"))
     )
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the outcome model did not converge in {max_iterations} iterations")
     terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-(total(*terms) + model.intercept)))
 

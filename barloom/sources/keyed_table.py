@@ -1,12 +1,18 @@
-"""Parquet tables with a primary key: upsert, insert, replace a date range or replace all.
+"""Parquet tables with a primary key: upsert, insert, replace some dates or replace all.
 
-Every change is a Spark job over only the partitions that it touches, takes effect at once or not
-at all, and can be repeated without harm.
+Every change is a Spark job over only the dates that it touches, takes effect at once or not at all,
+and can be repeated without harm.
+
+A change to much of a month writes that month as one partition. A change to a few days writes a
+partition per day and leaves the month's files alone; a day's own partition, even an empty one,
+overrides what its month holds for it. Partitions are numbered yyyyMM or yyyyMMdd, or 0 if undated.
 """
 
 import datetime as dt
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,31 +20,40 @@ from pyspark.sql import types as T
 
 from barloom.operators.calendars import is_one_of
 from barloom.operators.skew import fits_broadcast
+from barloom.operators.versions import latest_rows
 from barloom.schemas import LONG
 from barloom.session import materialize
-from barloom.sources.published import PERIOD, PublishedFolder, Version
+from barloom.sources.published import PERIOD, Partitions, PublishedFolder, Version
 from barloom.sources.tables import Tables
 
 MAX_PIECES = 32
+# From this many days on, rewriting their whole month costs little more and gives fewer files.
+DAYS_FOR_A_MONTH = 8
+
+
+def _month_of(day: dt.date) -> int:
+    return day.year * 100 + day.month
 
-PeriodFilter = Callable[[int], bool]
 
+def _number_of(day: dt.date) -> int:
+    return _month_of(day) * 100 + day.day
 
-def _every_period(_period: int) -> bool:
-    return True
 
+def _is_day(period: int) -> bool:
+    return period > 999_912
 
-def _no_period(_period: int) -> bool:
-    return False
+
+def _day_of(period: int) -> dt.date:
+    return dt.date(period // 10_000, period // 100 % 100, period % 100)
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds and how it is laid out.
 
-    ``dated_by`` names the date that partitions it, by month or with ``daily`` by day. It is never
-    null, and a key never moves to another date. ``revision`` names an extra stored column with the
-    id of the delivery that a row came from.
+    ``dated_by`` names the date that partitions it. It is never null, and a key never moves to
+    another date. With ``daily``, even large changes are written by day. ``revision`` names an extra
+    stored column with the id of the delivery that a row came from.
     """
 
     name: str
@@ -56,48 +71,55 @@ class TableSpec:
 
     @property
     def layout(self) -> str:
-        """The types and the partitioning in words, which are stored with the table."""
-        unit = f" by {'day' if self.daily else 'month'} of {self.dated_by}" if self.dated_by else ""
-        return self.stored_schema.simpleString() + unit
+        """The types in words, which are stored with the table."""
+        return self.stored_schema.simpleString()
 
-    def period(self) -> Column:
-        """A row's partition: yyyyMM or yyyyMMdd as a number, or 0 in a table without dates."""
-        if not self.dated_by:
-            return F.lit(0)
-        month = F.year(self.dated_by) * 100 + F.month(self.dated_by)
-        return month * 100 + F.dayofmonth(self.dated_by) if self.daily else month
 
-    def period_of(self, day: dt.date) -> int:
-        """The partition that holds ``day``."""
-        month = day.year * 100 + day.month
-        return month * 100 + day.day if self.daily else month
+@dataclass(frozen=True)
+class Change:
+    """The rows that went into a table. Its other files are only listed if they are asked for."""
 
-    def periods_of(self, days: Collection[dt.date]) -> PeriodFilter:
-        """Picks the partitions that hold one of ``days``."""
-        periods = set(map(self.period_of, days))
-        return lambda period: period in periods
+    loaded: DataFrame
+    table: "KeyedTable"
+    old: Version
+    new: Version
 
-    def periods_between(self, start: dt.date, end: dt.date) -> PeriodFilter:
-        """Picks the partitions that hold a day from ``start`` through ``end``."""
-        return lambda period: self.period_of(start) <= period <= self.period_of(end)
+    @property
+    def before(self) -> DataFrame:
+        """The table before the write."""
+        return self.table.read(self.old)
+
+    @property
+    def after(self) -> DataFrame:
+        """The table right after the write."""
+        return self.table.read(self.new)
 
 
 @dataclass(frozen=True)
-class Change:
-    """A table before and after a write, and the rows that went in."""
+class _Extent:
+    """A part of a table: some whole months and some single days, or else all of it."""
 
-    before: DataFrame
-    loaded: DataFrame
-    after: DataFrame
+    months: frozenset[int] = frozenset()
+    days: frozenset[dt.date] = frozenset()
+    whole: bool = False
+
+    def covers(self, period: int) -> bool:
+        """Whether all rows of a partition lie inside."""
+        if _is_day(period) and not self.whole:
+            return period // 100 in self.months or _day_of(period) in self.days
+        return self.whole or period in self.months
+
+
+_WHOLE = _Extent(whole=True)
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """Rows to merge, with their number and what they touch: partitions, and rows within them."""
+    """Rows to merge, with their number, what they make us rewrite and the dates that they have."""
 
     rows: DataFrame
     size: int
-    periods: PeriodFilter
+    extent: _Extent
     same_dates: Column
 
 
@@ -126,36 +148,52 @@ class KeyedTable:
         if not self.exists():
             self.folder.publish(Version(1, self.spec.layout))
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later changes do not affect the returned frame."""
-        return self._read(_every_period)
+    def mark(self) -> dt.date | None:
+        """The date that the latest write with a ``mark`` recorded."""
+        mark = self._current().mark
+        return dt.date.fromisoformat(mark) if mark else None
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table as it is now or was then; later changes do not affect the returned frame."""
+        return self._read(version or self._current(), _WHOLE)
 
     def read_dates(self, days: Collection[dt.date]) -> DataFrame:
         """The rows of some dates, read from their partitions only."""
-        return self._read(self.spec.periods_of(days)).where(is_one_of(days, self.spec.dated_by))
+        rows = self._read(self._current(), _Extent(days=frozenset(days)))
+        return rows.where(is_one_of(days, self.spec.dated_by))
 
     def read_between(self, start: dt.date, end: dt.date) -> DataFrame:
-        """The rows dated from ``start`` through ``end``, read from their partitions only."""
-        rows = self._read(self.spec.periods_between(start, end))
+        """The rows dated from ``start`` through ``end``, read from their months only."""
+        version = self._current()
+        rows = self._read(version, self._months_between(version, start, end))
         return rows.where(self._date.between(start, end))
 
     def latest_date(self) -> dt.date | None:
-        """The latest stored date, read from the latest partition only."""
+        """The latest stored date, read from the latest month that has a row."""
         version = self._current()
-        newest = max(version.partitions, default=None)
-        rows = self._scan(version, lambda period: period == newest)
-        return rows.agg(F.max(self._date)).first()[0]
+        months = sorted(self._months_between(version, dt.date.min, dt.date.max).months)
+        for extent in [_Extent(frozenset([month])) for month in reversed(months)] or [_WHOLE]:
+            if latest := self._scan(version, extent).agg(F.max(self._date)).first()[0]:
+                return latest
+        return None
 
-    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
+    def replace(self, rows: DataFrame, rebalance: bool = True, mark: dt.date | None = None) -> None:
         """Make ``rows`` the whole table. Rows that lie evenly already need no ``rebalance``."""
-        self._write(self._current(), self._conform(rows), _every_period, rebalance)
+        self._write(_marked(self._current(), mark), self._conform(rows), _WHOLE, rebalance)
+
+    def replace_dates(self, rows: DataFrame, days: Collection[dt.date]) -> None:
+        """Delete the rows of some dates and insert those that ``rows`` has for them."""
+        version = self._current()
+        chosen = is_one_of(days, self.spec.dated_by)
+        self._replace_where(version, rows, chosen, self._extent_of(version, days))
 
-    def replace_between(self, rows: DataFrame, start: dt.date, end: dt.date = dt.date.max) -> None:
+    def replace_between(
+        self, rows: DataFrame, start: dt.date, end: dt.date = dt.date.max, mark: dt.date | None = None
+    ) -> None:
         """Delete the rows dated from ``start`` through ``end`` and insert those of ``rows``."""
-        version, periods = self._current(), self.spec.periods_between(start, end)
-        in_range = self._date.between(start, end)
-        kept = self._scan(version, periods).where(~in_range)
-        self._write(version, kept.unionByName(self._conform(rows).where(in_range)), periods)
+        version = _marked(self._current(), mark)
+        extent = self._months_between(version, start, end)
+        self._replace_where(version, rows, self._date.between(start, end), extent)
 
     def upsert(
         self, rows: DataFrame, newer_only: bool = False, delete_where: Column | None = None
@@ -165,35 +203,38 @@ class KeyedTable:
         With ``newer_only``, a row of a lower revision than the stored one is ignored. A row that
         meets ``delete_where`` removes its key instead.
         """
-        version, before, batch = self._current(), self.read(), self._stage(rows)
-        stored, incoming = self._scan(version, batch.periods), batch.rows
-        if newer_only:
-            incoming = self._not_superseded(incoming, stored.where(batch.same_dates))
-        if fits_broadcast(batch.size):
+        version = self._current()
+        batch = self._stage(version, rows)
+        stored, incoming = self._scan(version, batch.extent), batch.rows
+        withdrawn = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        if fits_broadcast(batch.size) and not newer_only:
             kept = stored.join(F.broadcast(incoming.select(*self._keys)), self._keys, "left_anti")
+            merged = kept.unionByName(incoming.where(~withdrawn))
         else:
-            survivors = stored.where(batch.same_dates).join(incoming, self._keys, "left_anti")
-            kept = stored.where(~batch.same_dates).unionByName(survivors)
-        if delete_where is not None:
-            incoming = incoming.where(~delete_where.eqNullSafe(True))
-        self._write(version, kept.unionByName(incoming), replacing=batch.periods)
-        return Change(before, incoming, self.read())
-
-    def insert(self, rows: DataFrame) -> Change:
+            merged = self._merged(stored.where(batch.same_dates), incoming, newer_only, withdrawn)
+            if batch.extent.whole or batch.extent.months:
+                merged = merged.unionByName(stored.where(~batch.same_dates))
+        written = self._write(version, merged, batch.extent)
+        if newer_only:
+            incoming = self._not_superseded(incoming, stored.where(batch.same_dates))
+        return Change(incoming.where(~withdrawn), self, version, written)
+
+    def insert(self, rows: DataFrame, clashes_where: Column | None = None) -> Change:
         """Add the rows whose key is not taken yet.
 
-        They go into files of their own, until a partition lies in so many pieces that it pays to
-        write it anew.
+        They go into files of their own, until a day lies in so many pieces that it pays to write it
+        anew. ``clashes_where`` may narrow down the stored rows that can hold one of their keys.
         """
-        version, before, batch = self._current(), self.read(), self._stage(rows)
-        stored = self._scan(version, batch.periods)
-        fresh = batch.rows.join(stored.where(batch.same_dates), self._keys, "left_anti")
-        pieces = (len(names) for at, names in version.partitions.items() if batch.periods(at))
-        if version.number and max(pieces, default=0) < MAX_PIECES:
-            self._write(version, fresh, replacing=_no_period)
+        version = self._current()
+        batch = self._stage(version, rows)
+        stored = self._scan(version, batch.extent)
+        rivals = stored.where(batch.same_dates if clashes_where is None else clashes_where)
+        fresh = batch.rows.join(rivals, self._keys, "left_anti")
+        if self._can_append(version, batch.extent):
+            written = self._write(version, fresh, batch.extent, append=True)
         else:
-            self._write(version, stored.unionByName(fresh), replacing=batch.periods)
-        return Change(before, fresh, self.read())
+            written = self._write(version, stored.unionByName(fresh), batch.extent)
+        return Change(fresh, self, version, written)
 
     @property
     def _date(self) -> Column:
@@ -201,7 +242,7 @@ class KeyedTable:
 
     def _current(self) -> Version:
         version = self.folder.current()
-        if version.number and version.layout != self.spec.layout:
+        if version.number and not version.layout.startswith(self.spec.layout):
             raise ValueError(f"{self.folder.path} holds {version.layout}, not {self.spec.layout}")
         return version
 
@@ -211,7 +252,7 @@ class KeyedTable:
             rows = rows.withColumn(self.spec.revision, F.lit(None))
         return rows.to(self.spec.stored_schema)
 
-    def _stage(self, rows: DataFrame) -> _Batch:
+    def _stage(self, version: Version, rows: DataFrame) -> _Batch:
         """Compute a batch once and check its keys. Only its counts per date leave the cluster."""
         rows, dated_by = materialize(self._conform(rows)), self.spec.dated_by
         counted = (rows.groupBy(dated_by) if dated_by else rows).agg(
@@ -222,9 +263,49 @@ class KeyedTable:
             raise ValueError(f"the batch for {self.spec.name} has a null or repeated key")
         size = sum(count.rows for count in counts)
         if not dated_by:
-            return _Batch(rows, size, _every_period, F.lit(True))
+            return _Batch(rows, size, _WHOLE, F.lit(True))
         days = [count[dated_by] for count in counts]
-        return _Batch(rows, size, self.spec.periods_of(days), is_one_of(days, dated_by))
+        return _Batch(rows, size, self._extent_of(version, days), is_one_of(days, dated_by))
+
+    def _extent_of(self, version: Version, days: Collection[dt.date]) -> _Extent:
+        """What a change to ``days`` rewrites. A day before the year 100 has no number of its own."""
+        if not version.number and self._starts_as is not None:
+            return _WHOLE
+        touched = Counter(map(_month_of, days))
+        months = frozenset(
+            _month_of(day)
+            for day in days
+            if not _is_day(_number_of(day))
+            or (touched[_month_of(day)] >= DAYS_FOR_A_MONTH and not self.spec.daily)
+        )
+        return _Extent(months, frozenset(day for day in days if _month_of(day) not in months))
+
+    @staticmethod
+    def _months_between(version: Version, start: dt.date, end: dt.date) -> _Extent:
+        months = (period // 100 if _is_day(period) else period for period in version.partitions)
+        return _Extent(frozenset(at for at in months if _month_of(start) <= at <= _month_of(end)))
+
+    @staticmethod
+    def _can_append(version: Version, extent: _Extent) -> bool:
+        """Whether it is only about days that have room for a piece and no rows in a month's files."""
+        held = version.partitions
+        return not (extent.whole or extent.months) and all(
+            len(held[_number_of(day)]) < MAX_PIECES
+            if _number_of(day) in held
+            else _month_of(day) not in held
+            for day in extent.days
+        )
+
+    def _merged(
+        self, stored: DataFrame, incoming: DataFrame, newer_only: bool, withdrawn: Column
+    ) -> DataFrame:
+        """The winning row of each key, in one pass over both sides."""
+        is_new = F.col("_is_new")
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(
+            incoming.withColumn("_is_new", F.lit(True))
+        )
+        ranks = (self.spec.revision, is_new) if newer_only else (is_new,)
+        return latest_rows(both, self._keys, *ranks).where(~(is_new & withdrawn)).drop("_is_new")
 
     def _not_superseded(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
         revision, held = F.col(self.spec.revision), F.col("_held")
@@ -232,39 +313,75 @@ class KeyedTable:
         compared = incoming.join(revisions, self._keys, "left")
         return compared.where(held.isNull() | (revision >= held)).drop("_held")
 
-    def _read(self, wanted: PeriodFilter) -> DataFrame:
-        rows = self._scan(self._current(), wanted)
+    def _replace_where(self, base: Version, rows: DataFrame, chosen: Column, extent: _Extent) -> None:
+        rows = self._conform(rows).where(chosen)
+        if extent.months or not extent.days:
+            rows = rows.unionByName(self._scan(base, extent).where(~chosen))
+        self._write(base, rows, extent)
+
+    def _read(self, version: Version, extent: _Extent) -> DataFrame:
+        rows = self._scan(version, extent)
         return rows.drop(self.spec.revision) if self.spec.revision else rows
 
-    def _scan(self, version: Version, wanted: PeriodFilter = _every_period) -> DataFrame:
-        """The stored rows of the wanted periods, or all rows of a table yet to be taken over."""
+    def _scan(self, version: Version, extent: _Extent) -> DataFrame:
+        """The stored rows of an extent, or all rows of a table yet to be taken over."""
         if not version.number and self._starts_as is not None:
             return self._conform(self._starts_as[self.spec.name])
-        paths = [
-            f"{self.folder.path}/{name}"
-            for period in filter(wanted, version.partitions)
-            for name in version.partitions[period]
-        ]
-        if not paths:
+        held, dated_by = version.partitions, self.spec.dated_by
+        covered = set(filter(extent.covers, held))
+        overridden = [_day_of(at) for at in covered if _is_day(at) and at // 100 in covered]
+        inside_months = [day for day in extent.days if _number_of(day) not in held]
+        partial = {_month_of(day) for day in (*overridden, *inside_months)} & held.keys()
+        scans = self._files(held, covered - partial)
+        for rows in self._files(held, partial & covered):
+            scans.append(rows.where(~is_one_of(overridden, dated_by)))
+        for rows in self._files(held, partial - covered):
+            scans.append(rows.where(is_one_of(inside_months, dated_by)))
+        if not scans:
             nulls = (f"NULL AS `{name}`" for name in self.spec.schema.names)
             return self._conform(self.spark.range(0).limit(0).selectExpr(*nulls))
-        return self.spark.read.schema(self.spec.stored_schema).parquet(*paths)
+        return reduce(DataFrame.union, scans)
 
-    def _write(
-        self, base: Version, rows: DataFrame, replacing: PeriodFilter, rebalance: bool = True
-    ) -> None:
-        """Publish ``rows`` in place of some periods of ``base`` and in addition to the others.
+    def _files(self, held: Partitions, periods: Iterable[int]) -> list[DataFrame]:
+        """One scan of these partitions, or none if they have no folder."""
+        paths = [f"{self.folder.path}/{name}" for at in sorted(periods) for name in held[at]]
+        return [self.spark.read.schema(self.spec.stored_schema).parquet(*paths)] if paths else []
+
+    def _period(self, extent: _Extent) -> Column:
+        if not (dated_by := self.spec.dated_by):
+            return F.lit(0)
+        month = F.year(dated_by) * 100 + F.month(dated_by)
+        by_day = F.year(dated_by) >= 100 if self.spec.daily else is_one_of(extent.days, dated_by)
+        return F.when(by_day, month * 100 + F.dayofmonth(dated_by)).otherwise(month)
 
-        Dated rows are shared out by ranges of period and key. That splits a large period over many
-        tasks, keeps small ones in few files, and lets a reader skip files by their range of keys.
+    def _write(
+        self,
+        base: Version,
+        rows: DataFrame,
+        extent: _Extent,
+        rebalance: bool = True,
+        append: bool = False,
+    ) -> Version:
+        """Publish ``rows`` in place of an extent of ``base``, or with ``append`` in addition to it.
+
+        Rebalancing splits a large period over many tasks and keeps small ones in few files, without
+        a pass to sample them. Rows are sorted so that a reader can skip by date and key.
         """
-        rows = rows.withColumn(PERIOD, self.spec.period())
+        rows = rows.withColumn(PERIOD, self._period(extent))
         if self.spec.dated_by:
-            rows = rows.repartitionByRange(PERIOD, *self._keys)
+            rows = rows.hint("rebalance", PERIOD)
         elif rebalance:
             rows = rows.hint("rebalance")
-        partitions = self.folder.write(rows.sortWithinPartitions(PERIOD, *self._keys))
+        order = dict.fromkeys(filter(None, (PERIOD, self.spec.dated_by, *self._keys)))
+        partitions = {_number_of(day): [] for day in extent.days if _month_of(day) in base.partitions}
+        partitions |= self.folder.write(rows.sortWithinPartitions(*order))
         for period, names in base.partitions.items():
-            if not replacing(period):
+            if append or not extent.covers(period):
                 partitions[period] = names + partitions.get(period, [])
-        self.folder.publish(Version(base.number + 1, self.spec.layout, partitions))
+        version = Version(base.number + 1, self.spec.layout, partitions, base.mark)
+        self.folder.publish(version)
+        return version
+
+
+def _marked(version: Version, mark: dt.date | None) -> Version:
+    return replace(version, mark=mark.isoformat()) if mark else version

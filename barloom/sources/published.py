@@ -25,11 +25,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of each period at one moment. Number 0 means that nothing is published."""
+    """The folders of each period at one moment. Number 0 means that nothing is published.
+
+    ``mark`` is a note of the writing job that must change in the same step as the rows.
+    """
 
     number: int = 0
     layout: str = ""
     partitions: Partitions = field(default_factory=dict)
+    mark: str | None = None
 
 
 class PublishedFolder:
@@ -48,7 +52,7 @@ class PublishedFolder:
         with closing(self._files.open(self._version_file(number))) as stream:
             content = json.loads(bytes(stream.readAllBytes()))
         partitions = {int(period): folders for period, folders in content["partitions"].items()}
-        return Version(number, content["layout"], partitions)
+        return Version(number, content["layout"], partitions, content.get("mark"))
 
     def write(self, rows: DataFrame) -> Partitions:
         """Write rows by their ``period`` column into a new folder that no reader sees yet."""
@@ -73,11 +77,14 @@ class PublishedFolder:
         return [f"{self.path}/{name}" for name in sorted(set().union(*written) - used)]
 
     def _latest_number(self) -> int:
-        """Hadoop returns the matches of a glob in order, so only the last one is looked at."""
-        found = self._files.globStatus(self._at("versions/*.json"))
-        if not found:
-            return 0
-        return int(found[len(found) - 1].getPath().getName().removesuffix(".json"))
+        """Versions are numbered without gaps, so a few probes find the last one."""
+        present, step = 0, 1
+        while self._files.exists(self._version_file(present + step)):
+            present, step = present + step, 2 * step
+        while step := step // 2:
+            if self._files.exists(self._version_file(present + step)):
+                present += step
+        return present
 
     def _partitions_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._list(folder) if name.startswith(f"{PERIOD}=")]

@@ -1,8 +1,10 @@
 """The store: the company, price and flow tables under one root, and what jobs put beside them."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.schemas import BAR_KEY
@@ -14,14 +16,17 @@ COMPANIES = TableSpec("company_info", schemas.COMPANY_INFO, ("code",))
 PRICES = TableSpec("daily_price", schemas.DAILY_PRICE, BAR_KEY, "date", revision="feed_id")
 FLOWS = TableSpec("daily_agent", schemas.DAILY_AGENT, BAR_KEY, "date", revision="fetch_id")
 
+# A choice of tickers; None stands for all.
+Codes = Sequence[str] | None
+
 
 class Store:
     """Keyed tables under ``root``, on a file system that all executors share.
 
     Without a root, it is a trial store in a new folder under ``spark.checkpoint.dir``.
     ``starts_as`` names existing company, price and flow tables that the store takes over.
-    ``daily`` partitions dated tables by day instead of by month, so that a load rewrites only the
-    days that it brings. Choose it once a single day fills files of a good size.
+    ``daily`` writes even large changes by day instead of by month. Switch it on, at any time, once
+    a single day fills files of a good size.
     """
 
     def __init__(
@@ -58,3 +63,9 @@ def take_over(spark: SparkSession, data_dir: str, root: str | None = None) -> tu
     """A store that starts as the stored tables of a data folder, and that folder's tables."""
     tables = Tables(spark, data_dir)
     return Store(spark, root, starts_as=tables), tables
+
+
+def read_stored(spark: SparkSession, folder: str, spec: TableSpec, codes: Codes = None) -> DataFrame:
+    """The company, price or flow table of a store's root or of a data folder, for some codes."""
+    rows = KeyedTable(spark, folder.rstrip("/"), spec, starts_as=Tables(spark, folder)).read()
+    return rows if codes is None else rows.where(F.col("code").isin(list(codes)))

@@ -1,7 +1,8 @@
-"""Stopping a job at its worst moment: after it has written a table's files, before they count."""
+"""Stopping a job at its worst moments: just before a table's new files count, and just after."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
@@ -9,16 +10,23 @@ from barloom.sources.published import PublishedFolder, Version
 
 
 @contextmanager
-def stopped_before_publishing(table: str) -> Iterator[None]:
+def _stopped(table: str, published: bool) -> Iterator[None]:
     """The enclosed job must try to change ``table``, and is stopped there."""
     publish = PublishedFolder.publish
 
     def stop(folder: PublishedFolder, version: Version) -> None:
-        if folder.path.endswith(f"/{table}") and version.partitions:
+        is_target = folder.path.endswith(f"/{table}") and version.partitions
+        if published or not is_target:
+            publish(folder, version)
+        if is_target:
             raise InterruptedError("stopped by the test")
-        publish(folder, version)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(PublishedFolder, "publish", stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+stopped_before_publishing = partial(_stopped, published=False)
+stopped_after_publishing = partial(_stopped, published=True)
+BOTH_STOPS = stopped_before_publishing, stopped_after_publishing

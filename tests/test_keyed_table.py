@@ -1,5 +1,6 @@
 """Keyed tables: merging, touching only what changes, and surviving a stop."""
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from barloom.schemas import BAR_KEY, DATE, LONG, TEXT, schema_of
 from barloom.sources import keyed_table
 from barloom.sources.keyed_table import KeyedTable, TableSpec
+from barloom.sources.published import PublishedFolder, Version
 from tests.builders import day, frame, tuples
 from tests.failures import stopped_before_publishing
 
@@ -34,8 +36,56 @@ def test_upsert_replaces_whole_rows_and_rewrites_only_their_partitions(table):
     change = table.upsert(bars(table, emptied, added))
     assert tuples(change.before) == STORED
     assert tuples(change.after) == [STORED[0], emptied, STORED[2], added]
-    (superseded,) = table.folder.unused_folders()
-    assert [superseded in file for file in files - set(change.after.inputFiles())] == [True]
+    assert len(files - set(change.after.inputFiles())) == table.spec.daily
+    assert len(table.folder.unused_folders()) == table.spec.daily
+
+
+@pytest.mark.parametrize("newer_only", [False, True])
+def test_a_one_day_batch_reads_that_day_once_and_leaves_others_alone(table, monkeypatch, newer_only):
+    month = [(code, day(number), 1) for code in "AB" for number in range(1, 29)]
+    table.replace(bars(table, *month))
+    others, plans = table.read_dates([day(4), day(6)]).inputFiles(), []
+
+    def write(rows, write=table.folder.write):
+        plans.append((rows._jdf.queryExecution().executedPlan().toString(), rows.count()))
+        return write(rows)
+
+    monkeypatch.setattr(table.folder, "write", write)
+    table.upsert(bars(table, ("A", day(5), 2)), newer_only)
+    ((plan, written),) = plans
+    assert (plan.count("FileScan"), "rangepartitioning" in plan, written) == (1, False, 2)
+    assert table.read_dates([day(4), day(6)]).inputFiles() == others
+    assert tuples(table.read()) == [*month[:4], ("A", day(5), 2), *month[5:]]
+
+
+def test_any_sequence_of_small_and_large_changes_ends_as_in_a_dictionary(spark, tmp_path):
+    chance, expected = random.Random(3), {}
+    for step in range(16):
+        table = KeyedTable(spark, str(tmp_path), replace(SPEC, daily=step % 7 == 6))
+        days = [day(n) for n in chance.sample(range(22, 42), chance.choice([1, 3, 16]))]
+        rows = {(chance.choice("AB"), date): step for date in days}
+        batch = bars(table, *((*key, close) for key, close in rows.items()))
+        if step % 4 == 0:
+            table.upsert(batch)
+            expected |= rows
+        elif step % 4 == 1:
+            table.insert(batch)
+            expected = rows | expected
+        elif step % 4 == 2:
+            table.upsert(batch, delete_where=F.lit(True))
+            expected = {key: close for key, close in expected.items() if key not in rows}
+        else:
+            days.append(max(date for _, date in expected))
+            table.replace_dates(batch, set(days))
+            expected = {key: close for key, close in expected.items() if key[1] not in days} | rows
+        assert tuples(table.read()) == sorted((*key, close) for key, close in expected.items())
+
+
+def test_the_current_version_is_found_without_listing(spark, tmp_path):
+    folder = PublishedFolder(spark, str(tmp_path))
+    for number in range(1, 20):
+        folder.publish(Version(number))
+        assert folder.current().number == number
 
 
 def test_an_older_revision_never_overwrites_a_newer_one(table):
@@ -62,6 +112,7 @@ def test_insert_keeps_stored_rows_and_files(table):
 
 def test_many_inserts_are_compacted(table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PIECES", 2)
+    table.upsert(bars(table, STORED[2]))
     for code, pieces in (("8", 2), ("9", 1)):
         table.insert(bars(table, (code, MARCH, 9)))
         assert len(table.read_dates([MARCH]).inputFiles()) == pieces
@@ -113,7 +164,7 @@ def test_creating_gives_a_typed_empty_table_and_keeps_an_existing_one(spark, tmp
     assert tuples(table.read()) == STORED
 
 
-def test_a_table_cannot_be_opened_with_another_layout(spark, tmp_path):
+def test_a_table_cannot_be_opened_with_other_columns(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), SPEC).create()
-    with pytest.raises(ValueError, match="by month of date"):
-        KeyedTable(spark, str(tmp_path), replace(SPEC, daily=True)).read()
+    with pytest.raises(ValueError, match="id:bigint"):
+        KeyedTable(spark, str(tmp_path), replace(SPEC, revision=None)).read()

@@ -1,6 +1,7 @@
 """Loads into a store that takes over the data folder's company, price and flow tables."""
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -134,11 +135,15 @@ def clean_listing(
     return portal.reload_profiles(Store(spark, root), Tables(spark, data_dir), load_date)
 
 
-def replace_sql_tables(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def replace_sql_tables(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int = 4
+) -> DataFrame:
     """Replace a SQL database's tables with the portal's data, and read their join back.
 
-    ``url`` is a JDBC address. Without one, the session's database is used.
+    ``url`` is a JDBC address. Without one, the session's database is used. Up to ``connections``
+    tasks write or read at once.
     """
     database = Database(spark, url) if url else Database.of_session(spark)
+    database = replace(database, connections=connections)
     portal.replace_database(database, Tables(spark, data_dir))
     return portal.named_prices(database)

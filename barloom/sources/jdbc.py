@@ -9,9 +9,10 @@ from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.schemas import TEXT
-from barloom.session import is_local, new_work_folder
+from barloom.session import is_local, materialize, new_work_folder
 
 URL_SETTING = "spark.barloom.jdbc.url"
 
@@ -46,8 +47,10 @@ class Database:
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        folder = urlparse(new_work_folder(spark, "database")).path
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        folder = urlparse(new_work_folder(spark, "database"))
+        if folder.scheme not in ("", "file"):
+            raise ValueError(f"an embedded database needs a local folder; set {URL_SETTING}")
+        return cls(spark, f"jdbc:derby:{folder.path};create=true")
 
     def quoted(self, column: str) -> str:
         """A column name as this database's SQL writes it."""
@@ -93,7 +96,9 @@ class Database:
         options = {"dbtable": table, "numPartitions": self.connections, "batchsize": 10_000}
         # A database's default type for text cannot always be indexed or joined on.
         if text_keys := [key for key in keys if rows.schema[key].dataType == TEXT]:
-            types = (f"{key} VARCHAR(255)" for key in text_keys)
+            rows = materialize(rows)
+            longest = rows.agg(*(F.max(F.octet_length(key)) for key in text_keys)).first()
+            types = (f"{key} VARCHAR({size or 1})" for key, size in zip(text_keys, longest))
             options["createTableColumnTypes"] = ", ".join(types)
         # Without a shuffle, the connection limit would also narrow the stage before the write.
         writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")

@@ -60,17 +60,17 @@ def write_report(store: Store, landed: Tables, base_date: dt.date) -> DataFrame:
         base_date,
     )
     table = store.table(REPORT)
-    table.replace(report)
+    table.replace(report, mark=base_date)
     return table.read()
 
 
 def write_screen(
     store: Store, landed: Tables, base_date: dt.date, screen: Screen = DEFAULT_SCREEN
 ) -> DataFrame:
-    """Screen the stored report by the buying of ``base_date``, and return the picks as filed."""
+    """Screen the stored report, which must be of ``base_date``, and return the picks as filed."""
     report = store.table(REPORT)
-    if not report.exists():
-        raise LookupError(f"there is no report to screen in {store.root}; write one first")
+    if report.mark() != base_date:
+        raise LookupError(f"there is no report of {base_date} in {store.root}; write one first")
     candidates = report.read().where(screen.is_candidate())
     scored = flows.with_buy_power(candidates, landed["investor_trades"], base_date)
     return _file_picks(store, scored.where(screen.selects()), base_date)
@@ -103,5 +103,5 @@ def evening_routine(
 def _file_picks(store: Store, picks: DataFrame, base_date: dt.date) -> DataFrame:
     """Replace the picks of one date, even with none, and keep those of other dates."""
     table = store.table(SCREENS)
-    table.replace_between(picks.withColumn("base_date", F.lit(base_date)), base_date, base_date)
+    table.replace_dates(picks.withColumn("base_date", F.lit(base_date)), [base_date])
     return table.read_dates([base_date]).drop("base_date")

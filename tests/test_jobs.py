@@ -13,9 +13,9 @@ from barloom.plans.definitions import definition
 from barloom.sources.jdbc import URL_SETTING, Database
 from barloom.sources.store import Store
 from tests.awkward_market import HOT, august
-from tests.builders import tuples
+from tests.builders import frame, tuples
 from tests.comparison import assert_matches_definition, run_sql
-from tests.failures import stopped_before_publishing
+from tests.failures import BOTH_STOPS, stopped_before_publishing
 
 BASE_DATE = august(30)
 EVERY_LED_TICKER = Screen(min_market_cap=0, min_buy_power=-100)
@@ -27,8 +27,9 @@ def universe(landed):
 
 
 def test_the_daily_load_ends_the_same_after_a_stop_and_after_a_rerun(store, landed, awkward):
-    with stopped_before_publishing("daily_price"):
-        exchange.daily_load(store, landed, BASE_DATE)
+    for stopped, table in zip(BOTH_STOPS * 2, ["daily_price"] * 2 + ["company_info", "daily_agent"]):
+        with stopped(table):
+            exchange.daily_load(store, landed, BASE_DATE)
     exchange.daily_load(store, landed, BASE_DATE)
     rerun = exchange.summarize(exchange.daily_load(store, landed, BASE_DATE))
     assert tuples(rerun, "inserted") == [(0,)] * 3
@@ -61,12 +62,17 @@ def test_catching_up_stores_what_it_reports(store, landed, universe, awkward):
         exchange.catch_up_prices(store, landed["price_feed"], universe, BASE_DATE)
     told = exchange.catch_up_prices(store, landed["price_feed"], universe, BASE_DATE)
     assert_matches_definition(told, "catch_up_prices", awkward)
-    assert store.prices.read().count() == size + told.agg(F.sum("inserted")).first()[0]
+    stored = tuples(store.prices.read())
+    assert len(stored) == size + told.agg(F.sum("inserted")).first()[0]
+    exchange.catch_up_prices(store, landed["price_feed"], universe, BASE_DATE)
+    assert tuples(store.prices.read()) == stored
 
 
 def test_backfilling_twice_changes_nothing(store, landed, awkward):
-    for _ in range(2):
-        exchange.backfill_flows(store, landed["provider_files"], BASE_DATE)
+    for stopped in BOTH_STOPS:
+        with stopped("daily_agent"):
+            exchange.backfill_flows(store, landed["provider_files"], BASE_DATE)
+    exchange.backfill_flows(store, landed["provider_files"], BASE_DATE)
     assert_matches_definition(store.flows.read(), "backfill_daily_agent", awkward)
 
 
@@ -81,8 +87,9 @@ def test_portal_loads_restart_and_stamp_companies(
     store, landed, awkward, job, result, keeps_delisted
 ):
     store.prices.replace(landed["daily_price"])
-    with stopped_before_publishing("daily_price"):
-        job(store, landed, august(31))
+    for stopped in BOTH_STOPS:
+        with stopped("daily_price"):
+            job(store, landed, august(31))
     job(store, landed, august(31))
     assert_matches_definition(store.prices.read(), result, awkward)
     companies = store.companies.read()
@@ -91,6 +98,18 @@ def test_portal_loads_restart_and_stamp_companies(
     assert companies.where("code = 'gone'").count() == keeps_delisted
 
 
+def test_reloading_from_a_silent_portal_deletes_one_day_only(store, landed):
+    silent = {"listings": landed["listings"], "price_feed": landed["price_feed"].limit(0)}
+    expected = tuples(store.prices.read().where(F.col("date") < store.prices.latest_date()))
+    for stopped in BOTH_STOPS:
+        with stopped("daily_price"):
+            portal.reload_prices(store, silent)
+    for _ in range(2):
+        store.prices.upsert(store.prices.read().limit(1))
+        portal.reload_prices(store, silent)
+        assert tuples(store.prices.read()) == expected
+
+
 def test_profiles_are_replaced_and_stamped_with_today_by_default(store, landed):
     earlier = portal.reload_profiles(store, landed, august(1))
     store.table(portal.COMPANY_PROFILES).upsert(earlier.limit(1).withColumn("code", F.lit("old")))
@@ -112,6 +131,12 @@ def test_a_database_is_replaced_not_added_to(spark, landed, awkward):
     assert set(tuples(ticker_history(stored, HOT), "code")) == {(HOT,)}
 
 
+def test_a_database_key_is_as_long_as_the_data_needs(spark):
+    database, rows = Database.embedded(spark), [("7" * 400,), ("한🙂",)]
+    database.replace_table("codes", frame(spark, rows, "code string"), keys=["code"])
+    assert tuples(database.query("SELECT * FROM codes")) == rows
+
+
 def test_rows_that_a_lost_task_wrote_twice_do_not_stay(spark, landed, monkeypatch):
     database, companies = Database.embedded(spark), landed["company_info"]
     fill, attempts = Database._fill, [companies, companies.union(companies.limit(1))]
@@ -135,10 +160,14 @@ def test_every_delivery_is_either_accepted_or_rejected(store, landed, universe):
 
 
 def test_screens_are_filed_by_date_and_a_rerun_replaces_only_its_own(store, landed):
-    reports.write_report(store, landed, august(10))
     for base_date in (august(4), august(10)):
+        reports.write_report(store, landed, base_date)
         reports.write_screen(store, landed, base_date, EVERY_LED_TICKER)
     filed = store.table(reports.SCREENS)
+    picks = tuples(filed.read())
+    with pytest.raises(LookupError, match="no report of 2023-08-04"):
+        reports.write_screen(store, landed, august(4))
+    assert tuples(filed.read()) == picks
     assert set(tuples(filed.read(), "base_date")) == {(august(4),), (august(10),)}
     assert reports.write_screen(store, landed, august(10), Screen(min_buy_power=1e9)).isEmpty()
     assert set(tuples(filed.read(), "base_date")) == {(august(4),)}
@@ -154,8 +183,9 @@ def test_the_report_wins_over_the_screen_which_needs_it(store, landed, awkward):
 
 
 def test_the_evening_routine_restarts_between_stages(store, landed, awkward):
-    with stopped_before_publishing("flow_report"):
-        reports.evening_routine(store, landed, BASE_DATE)
+    for stopped in BOTH_STOPS:
+        with stopped("flow_report"):
+            reports.evening_routine(store, landed, BASE_DATE)
     reports.evening_routine(store, landed, BASE_DATE, EVERY_LED_TICKER)
     expected = run_sql(definition("load_report_screen"), awkward).to_pylist()
     picks = [(row["code"],) for row in expected if row["leader"] and row["buy_power"] is not None]

@@ -12,19 +12,42 @@ from barloom.functions.numeric import all_present, total_of_present
 from barloom.operators.versions import latest_rows
 from barloom.schemas import BAR_KEY, INVESTOR_LABELS
 
+# A column for each label: the name of its class, with a number for any further spelling.
+LABEL_COLUMNS = {
+    label: f"{name}_{spelling + 1}" if spelling else name
+    for name, labels in INVESTOR_LABELS.items()
+    for spelling, label in enumerate(labels)
+}
+
+
+def nets_by_label(trades: DataFrame) -> DataFrame:
+    """Each row with its net buying in the one of ``LABEL_COLUMNS`` that its label names."""
+    nets = (
+        F.when(F.col("investor") == label, F.col("net")).alias(name)
+        for label, name in LABEL_COLUMNS.items()
+    )
+    return trades.select(*BAR_KEY, "fetch_id", *nets)
 
-def fetches(trades: DataFrame) -> DataFrame:
-    """One row per fetch with a net-buying column per investor class. Works on a stream too."""
 
-    def net_of(labels: tuple[str, ...]) -> Column:
-        nets = [F.max(F.when(F.col("investor") == label, F.col("net"))) for label in labels]
-        if len(nets) == 1:
-            return nets[0]
-        return F.when(F.coalesce(*nets).isNotNull(), total_of_present(*nets))
+def gathered(parts: DataFrame) -> DataFrame:
+    """Rows of :func:`nets_by_label`, or earlier results of this, merged into one per fetch."""
+    values = (name for name in parts.columns if name not in (*BAR_KEY, "fetch_id"))
+    return parts.groupBy(*BAR_KEY, "fetch_id").agg(*(F.max(name).alias(name) for name in values))
 
-    return trades.groupBy(*BAR_KEY, "fetch_id").agg(
-        *(net_of(labels).alias(name) for name, labels in INVESTOR_LABELS.items())
-    )
+
+def by_class(fetched: DataFrame) -> DataFrame:
+    """:func:`gathered` fetches with the spellings of each investor class added up."""
+    for name, labels in INVESTOR_LABELS.items():
+        if len(labels) > 1:
+            nets = [LABEL_COLUMNS[label] for label in labels]
+            added = F.when(F.coalesce(*nets).isNotNull(), total_of_present(*nets))
+            fetched = fetched.withColumn(name, added).drop(*nets[1:])
+    return fetched
+
+
+def fetches(trades: DataFrame) -> DataFrame:
+    """One row per fetch with a net-buying column per investor class."""
+    return by_class(gathered(nets_by_label(trades)))
 
 
 def latest_fetch(fetched: DataFrame) -> DataFrame:

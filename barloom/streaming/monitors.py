@@ -63,16 +63,23 @@ def _whole_units(seconds: int) -> Column:
 def watch_health(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``feed_health``: hourly counts of deliveries, incomplete bars and bars for past days.
 
-    New deliveries are noted in ``seen_deliveries``, and the days of a batch are then counted again
-    from there, so a replayed batch changes nothing.
+    New deliveries are noted in ``seen_deliveries``, and the hours of a batch are then counted again
+    from there, so a replayed batch changes nothing. Other hours are neither read nor counted.
     """
     seen, health = store.table(SEEN_DELIVERIES), store.table(FEED_HEALTH)
 
     def count_hours(deliveries: DataFrame, _batch_id: int) -> None:
-        seen.insert(deliveries.distinct())
-        hours = seen.read_dates(distinct_dates(deliveries, "day")).groupBy("provider", "hour_start")
+        deliveries = materialize(deliveries.distinct())
+        # At most 24 rows per calendar day, however large the batch is.
+        touched = deliveries.select("day", F.unix_seconds("hour_start")).distinct().collect()
+        if not touched:
+            return
+        starts = ", ".join(f"timestamp_seconds({start})" for _, start in touched)
+        in_hours = F.expr(f"hour_start IN ({starts})")
+        seen.insert(deliveries, clashes_where=in_hours)
+        recent = seen.read_dates({day for day, _ in touched}).where(in_hours)
         health.upsert(
-            hours.agg(
+            recent.groupBy("provider", "hour_start").agg(
                 F.count("*").alias("deliveries"),
                 F.count_if("incomplete").alias("incomplete"),
                 F.count_if(F.col("date") < F.col("day")).alias("backdated"),

@@ -1,20 +1,19 @@
-"""Streams that keep keyed tables current. Arrival order, repeats and replays do not matter.
+"""Streams that keep keyed tables current.
 
-The streams of investor rows remember every day for good, so that no row is too late. With
-``forget_after``, such as ``"30 days"``, they drop the state and the rows of dates that lie further
-behind the newest one.
+Arrival order, repeats and replays do not matter, and no row is too late.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from barloom.operators import investor_trades
 from barloom.operators.calendars import distinct_dates, is_one_of
 from barloom.operators.feed import exchange_deliveries, final_bars
 from barloom.operators.flows import MARKET_BUY_POWER, with_daily_buy_power
+from barloom.operators.skew import look_up
 from barloom.schemas import BAR_KEY, DATE, DOUBLE, LONG, TEXT, schema_of
 from barloom.session import materialize
 from barloom.sources.keyed_table import TableSpec
@@ -29,6 +28,17 @@ BUY_POWER_ALERTS = TableSpec(
     keys=BAR_KEY,
     dated_by="date",
 )
+LIVE_FETCHES = TableSpec(
+    "live_fetches",
+    schema_of(
+        code=TEXT,
+        date=DATE,
+        fetch_id=LONG,
+        **dict.fromkeys(investor_trades.LABEL_COLUMNS.values(), LONG),
+    ),
+    keys=(*BAR_KEY, "fetch_id"),
+    dated_by="date",
+)
 
 
 def upsert_prices(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -45,17 +55,31 @@ def upsert_prices(store: Store, feed: DataFrame, interval: str | None = None) ->
     return runs.start(store, "prices", writer, interval)
 
 
-def upsert_flows(
-    store: Store, trades: DataFrame, interval: str | None = None, forget_after: str | None = None
-) -> StreamingQuery:
-    """Assemble fetches from investor rows, and store each day's latest complete one."""
+def upsert_flows(store: Store, trades: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Assemble fetches from investor rows, and store each day's latest complete one.
 
-    def merge(fetches: DataFrame, _batch_id: int) -> None:
-        latest = investor_trades.latest_fetch(investor_trades.complete(fetches))
-        store.flows.upsert(latest, newer_only=True)
+    ``live_fetches`` remembers that one, as a second spelling of a label may still add to it, and
+    any later ones. Earlier fetches can never win and are forgotten.
+    """
+    live = store.table(LIVE_FETCHES)
+
+    def merge(rows: DataFrame, _batch_id: int) -> None:
+        arrived = materialize(investor_trades.gathered(rows))
+        days = distinct_dates(arrived)
+        parts = arrived.withColumn("touched", F.lit(True)).unionByName(
+            live.read_dates(days), allowMissingColumns=True
+        )
+        known = investor_trades.gathered(parts)
+        complete = investor_trades.complete(investor_trades.by_class(known))
+        winners = materialize(investor_trades.latest_fetch(complete))
+        store.flows.upsert(winners.where("touched"), newer_only=True)
+
+        winning_ids = winners.select(*BAR_KEY, F.col("fetch_id").alias("winner"))
+        compared = look_up(known, winning_ids, BAR_KEY, "fetch_id")
+        live.replace_dates(compared.where("winner IS NULL OR fetch_id >= winner"), days)
 
-    writer = _updates(trades, investor_trades.fetches, forget_after).foreachBatch(merge)
-    return runs.start(store, "flows", writer, interval)
+    writer = investor_trades.nets_by_label(trades).writeStream.foreachBatch(merge)
+    return runs.start(store, "fetches", writer, interval)
 
 
 def alert_buy_power(
@@ -64,11 +88,11 @@ def alert_buy_power(
     read_market_caps: Callable[[], DataFrame],
     min_buy_power: float = MARKET_BUY_POWER,
     interval: str | None = None,
-    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Keep ``buy_power_alerts`` to the ticker-days above the limit; later rows can withdraw one.
 
-    Market values are read anew for every batch, so a stream that runs for days sees the new ones.
+    The state is one row per ticker-day, however often it is fetched. Market values are read anew
+    for every batch, so a stream that runs for days sees the new ones.
     """
     alerts = store.table(BUY_POWER_ALERTS)
     withdrawn = F.col("buy_power").isNull() | (F.col("buy_power") <= min_buy_power)
@@ -78,15 +102,5 @@ def alert_buy_power(
         caps = read_market_caps().where(is_one_of(distinct_dates(changed)))
         alerts.upsert(with_daily_buy_power(changed, caps), delete_where=withdrawn)
 
-    writer = _updates(trades, investor_trades.major_net_buying, forget_after).foreachBatch(merge)
-    return runs.start(store, "buy_power_alerts", writer, interval)
-
-
-def _updates(
-    trades: DataFrame, aggregate: Callable[[DataFrame], DataFrame], forget_after: str | None
-) -> DataStreamWriter:
-    """The rows of an aggregate by date that each batch changes."""
-    if forget_after:
-        timed = trades.withColumn("date", F.col("date").cast("timestamp"))
-        trades = timed.withWatermark("date", forget_after)
-    return aggregate(trades).withColumn("date", F.to_date("date")).writeStream.outputMode("update")
+    changes = investor_trades.major_net_buying(trades).writeStream.outputMode("update")
+    return runs.start(store, "buy_power_alerts", changes.foreachBatch(merge), interval)

@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.plans.catalog import QUERIES
-from barloom.schemas import DAILY_PRICE, INPUT_TABLES
+from barloom.schemas import DAILY_PRICE, INPUT_TABLES, INVESTOR_LABELS
 from barloom.sources.tables import Tables
 from barloom.streaming import monitors, signals, upserts
 from tests.builders import arrow_table, day, frame, tuples
 from tests.comparison import assert_matches_definition
-from tests.failures import stopped_before_publishing
+from tests.failures import BOTH_STOPS
 
 PIECES = 3
 
@@ -54,28 +54,28 @@ def landing(spark, tmp_path, awkward) -> Landing:
     return Landing(spark, tmp_path / "landing", awkward)
 
 
-def run_with_one_failure(pieces: Iterator, start, failing_table: str) -> None:
+def run_with_failures(pieces: Iterator, start, failing_table: str) -> None:
     for number, stream in enumerate(pieces):
-        if number == 1:
-            with stopped_before_publishing(failing_table):
+        if number in (1, 2):
+            with BOTH_STOPS[number - 1](failing_table):
                 start(stream).awaitTermination()
         start(stream).awaitTermination()
 
 
 def test_prices_in_any_order(store, landing, awkward):
     pieces = landing.in_pieces("price_feed")
-    run_with_one_failure(pieces, lambda feed: upserts.upsert_prices(store, feed), "daily_price")
+    run_with_failures(pieces, lambda feed: upserts.upsert_prices(store, feed), "daily_price")
     assert_matches_definition(store.prices.read(), "stream_price_upsert", awkward)
 
 
 def test_fetches_whose_rows_arrive_apart(store, landing, awkward):
     pieces = landing.in_pieces("investor_trades")
-    run_with_one_failure(pieces, lambda trades: upserts.upsert_flows(store, trades), "daily_agent")
+    run_with_failures(pieces, lambda trades: upserts.upsert_flows(store, trades), "daily_agent")
     assert_matches_definition(store.flows.read(), "stream_agent_upsert", awkward)
 
 
 def test_buy_power_alerts_in_any_order(store, landing, landed, awkward):
-    run_with_one_failure(
+    run_with_failures(
         landing.in_pieces("investor_trades"),
         lambda trades: upserts.alert_buy_power(store, trades, lambda: landed["market_caps"]),
         "buy_power_alerts",
@@ -93,22 +93,32 @@ def test_a_later_fetch_withdraws_an_alert_for_good(spark, store, landing):
         assert tuples(store.table(upserts.BUY_POWER_ALERTS).read(), "major_net") == expected
 
 
-def test_old_days_can_be_forgotten(spark, store, landing):
-    caps = frame(spark, [("A", day(n), 1_000) for n in (1, 2, 60)], INPUT_TABLES["market_caps"])
-    for fetch_id, number in enumerate((1, 60, 2)):
-        row = fetch_id, "A", day(number), "투신", 0, 50, 50
-        trades = landing.add("investor_trades", arrow_table([row], INPUT_TABLES["investor_trades"]))
-        stream = upserts.alert_buy_power(store, trades, lambda: caps, forget_after="30 days")
-        stream.awaitTermination()
-    assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
-    assert tuples(store.table(upserts.BUY_POWER_ALERTS).read(), "date") == [(day(1),), (day(60),)]
+def test_superseded_fetches_are_forgotten_and_no_row_is_too_late(store, landing):
+    labels = [spellings[0] for spellings in INVESTOR_LABELS.values()]
+
+    def fetch(fetch_id: int, number: int, chosen: list[str]) -> list[tuple]:
+        return [(fetch_id, "A", day(number), label, 0, 0, fetch_id) for label in chosen]
+
+    batches = [
+        fetch(1, 1, labels) + fetch(2, 1, labels[:5]) + fetch(3, 1, labels[:11]),
+        fetch(9, 900, labels) + fetch(4, 1, labels[:1]),
+        fetch(3, 1, labels[10:]),
+        fetch(2, 1, labels[5:]) + fetch(1, 1, labels),
+        fetch(3, 1, [INVESTOR_LABELS["yk"][1]]) + fetch(5, 2, labels),
+    ]
+    schema = INPUT_TABLES["investor_trades"]
+    pieces = (landing.add("investor_trades", arrow_table(rows, schema)) for rows in batches)
+    run_with_failures(pieces, lambda trades: upserts.upsert_flows(store, trades), "live_fetches")
+    stored = tuples(store.flows.read().where("code = 'A'"), "date", "kt", "yk")
+    assert stored == [(day(1), 3, 6), (day(2), 5, 5), (day(900), 9, 9)]
+    assert tuples(store.table(upserts.LIVE_FETCHES).read(), "fetch_id") == [(3,), (4,), (5,), (9,)]
 
 
 def test_feed_health_counts_each_delivery_once_in_utc_hours(spark, store, landing, awkward):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
         pieces = landing.in_pieces("price_feed")
-        run_with_one_failure(pieces, lambda feed: monitors.watch_health(store, feed), "feed_health")
+        run_with_failures(pieces, lambda feed: monitors.watch_health(store, feed), "feed_health")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     health = store.table(monitors.FEED_HEALTH).read()
@@ -117,7 +127,7 @@ def test_feed_health_counts_each_delivery_once_in_utc_hours(spark, store, landin
 
 def test_late_bars_are_counted_and_written_once(store, landing, awkward):
     pieces = landing.in_pieces("price_feed", ordered_by="feed_id")
-    run_with_one_failure(pieces, lambda feed: monitors.watch_late_bars(store, feed), "arrivals")
+    run_with_failures(pieces, lambda feed: monitors.watch_late_bars(store, feed), "arrivals")
     arrivals = store.table(monitors.ARRIVALS).read().drop("last_feed_id")
     assert_matches_definition(arrivals, "stream_late_bars", awkward)
     late_bars = store.table(monitors.LATE_BARS).read()

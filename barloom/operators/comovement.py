@@ -6,6 +6,7 @@ Each ticker becomes a centred unit vector of its changes, so a correlation is a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 from typing import Self
 
 import numpy as np
@@ -24,6 +25,9 @@ STRONG_CORRELATION = 0.8
 
 # Two tiles of this size give a matrix of 32 MB, and about as much arithmetic as shuffling them.
 TILE_SIZE = 2_048
+# A vector is shuffled once per tile of its sector, so these are large and multiplied in pieces.
+SECTOR_TILE_SIZE = 32_768
+_PIECE_SIZE = 512
 
 
 def change_vectors(prices: DataFrame, min_values: int = 40) -> DataFrame:
@@ -127,33 +131,42 @@ def linked_groups(
     vectors: DataFrame,
     sectors: DataFrame,
     threshold: float = STRONG_CORRELATION,
-    tile_size: int = TILE_SIZE,
+    tile_size: int = SECTOR_TILE_SIZE,
 ) -> DataFrame:
     """The exact groups of a sector's tickers that chains of strong correlations connect.
 
     Per code it gives the ``sector``, the group's smallest code and size, and the number of direct
     ``links``. A block reports a link count and one edge per member, not its links, so a crowd of
-    tickers that all move alike yields no more rows than one that does not.
+    tickers that all move alike yields no more rows than one that does not. Tickers with the same
+    vector are compared once, as the smallest of their codes.
     """
 
     def connect(block: pa.Table) -> pa.Table:
-        block = block.sort_by("code")
-        one, other, _ = _links(block, threshold)
-        links = np.bincount(np.concatenate([one, other]), minlength=len(block))
-        first = block["code"].take(local_components(len(block), one, other))
-        return pa.table({"code": block["code"], "first": first, "links": links}).filter(links > 0)
+        links, root = _link_counts(block, threshold)
+        found = {"code": block["code"], "peer": block["code"].take(root), "links": links}
+        return pa.table(found).filter(links > 0)
 
     members = materialize(vectors.join(sectors.where(all_present("sector")), "code"))
+    content = F.struct(*(F.xxhash64(F.lit(seed), "sector", "vector") for seed in range(2)))
+    alike = members.groupBy("sector", "vector")
+    distinct = materialize(alike.agg(F.min("code").alias("code"), F.count("*").alias("copies")))
     linked = materialize(
-        assign_blocks(members, ["sector"], tile_size)
+        assign_blocks(distinct, ["sector"], tile_size)
         .groupBy("sector", *BLOCK)
-        .applyInArrow(connect, "code string, first string, links long")
+        .applyInArrow(connect, "code string, peer string, links long")
+    )
+    groups = connected_components(linked.select("code", "peer")).toDF("code", "group_code")
+    described = materialize(
+        distinct.select("code", "copies", content.alias("content"))
+        .join(groups, "code", "left")
+        .join(linked.groupBy("code").agg(F.sum("links").alias("links")), "code", "left")
+        .withColumn("group_code", F.coalesce("group_code", "code"))
+        .withColumn("links", F.zeroifnull("links") + F.col("copies") - 1)
+        .where(F.col("links") > 0)
     )
-    groups = connected_components(linked.select("code", "first")).toDF("code", "group_code")
-    sizes = groups.groupBy("group_code").agg(F.count("*").alias("group_size"))
-    links = linked.groupBy("code").agg(F.sum("links").alias("links"))
-    described = look_up(groups, sizes, ["group_code"], "code").join(links, "code")
-    return members.join(described, "code", "left").select(
+    sizes = described.groupBy("group_code").agg(F.sum("copies").alias("group_size"))
+    described = look_up(described, sizes, ["group_code"], "code").drop("code")
+    return look_up(members.withColumn("content", content), described, ["content"], "code").select(
         "code",
         "sector",
         F.coalesce("group_code", "code").alias("group_code"),
@@ -162,6 +175,23 @@ def linked_groups(
     )
 
 
+def _link_counts(block: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each member's links within a block, copies counted, and the first member that it reaches."""
+    vectors, copies = _to_matrix(block["vector"].combine_chunks()), block["copies"].to_numpy()
+    links, root = np.zeros(len(block), np.int64), np.arange(len(block))
+    rows, columns = (np.array_split(side, len(side) // _PIECE_SIZE + 1) for side in sides_of(block))
+    pairs = combinations_with_replacement(rows, 2) if is_diagonal(block) else product(rows, columns)
+    for one, other in pairs:
+        strong = vectors[one] @ vectors[other].T > threshold
+        strong = np.triu(strong, 1) if one is other else strong
+        if strong.any():
+            links[one] += strong @ copies[other]
+            links[other] += copies[one] @ strong
+            row, column = np.nonzero(strong & (root[one, None] != root[other]))
+            root = local_components(len(block), root[one[row]], root[other[column]])[root]
+    return links, root
+
+
 def _links(block: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and correlation of the block's pairs above the threshold, each pair once."""
     vectors = _to_matrix(block["vector"].combine_chunks())

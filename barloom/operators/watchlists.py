@@ -2,15 +2,19 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import all_present
 from barloom.operators.skew import salted_join
-from barloom.operators.tiles import BLOCK, assign_blocks, is_diagonal, sides_of
+from barloom.operators.tiles import BLOCK, assign_blocks
+from barloom.session import materialize
 
 # A list entry fans out to a whole price history, so far fewer of them than usual fill a task.
 _ENTRIES_PER_SLICE = 2_000
+_ENTRIES_PER_BATCH = 4_000
+_CELLS_AT_ONCE = 1 << 16
 
 
 def members(watchlists: DataFrame) -> DataFrame:
@@ -34,15 +38,26 @@ def per_list(watchlists: DataFrame, rows: DataFrame) -> DataFrame:
 def correlation_matrices(watchlists: DataFrame, bars: DataFrame, tile_size: int = 256) -> DataFrame:
     """The upper triangle of each list's matrix of close correlations, the diagonal included.
 
-    A pair is correlated over the ``n`` dates that both tickers have.
+    A pair is correlated over the ``n`` dates that both tickers have. Lists, or the blocks of a long
+    one, are packed into batches. A history travels to a batch once, and a pair is correlated there
+    once, however many of its lists hold them.
     """
-    history = F.collect_list(F.struct(F.unix_date("date").alias("day"), "close"))
-    histories = watched(bars, watchlists).groupBy("code").agg(history.alias("history"))
-    entries = assign_blocks(members(watchlists), ["list_id"], tile_size)
-    placed = entries.withColumn("block", F.xxhash64("list_id", *BLOCK))
-    blocks = salted_join(placed, histories, ["code"], "block", rows_per_slice=_ENTRIES_PER_SLICE)
-    cells = blocks.groupBy("list_id", *BLOCK).applyInArrow(
-        _correlate_block, "list_id long, one string, other string, n long, r double"
+    entries = materialize(assign_blocks(members(watchlists), ["list_id"], tile_size))
+    cores = watchlists.sparkSession.sparkContext.defaultParallelism
+    batches = max(cores, entries.count() // _ENTRIES_PER_BATCH)
+    entries = entries.withColumn("batch", F.pmod(F.xxhash64("list_id", *BLOCK), F.lit(batches)))
+    histories = (
+        watched(bars, watchlists)
+        .groupBy("code")
+        .agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("bars"))
+        .select("code", "bars.date", "bars.close")
+    )
+    needed = entries.select(F.col("batch").alias("wanted_by"), "code").distinct()
+    sent = salted_join(needed, histories, ["code"], "wanted_by", rows_per_slice=_ENTRIES_PER_SLICE)
+    sent = sent.withColumnRenamed("code", "owner")
+    cells = entries.groupBy("batch").cogroup(sent.groupBy("wanted_by"))
+    cells = cells.applyInArrow(
+        _correlate_batch, "list_id long, one string, other string, n long, r double"
     )
     return cells.select(
         "list_id",
@@ -54,54 +69,51 @@ def correlation_matrices(watchlists: DataFrame, bars: DataFrame, tile_size: int
     )
 
 
-def _correlate_block(block: pa.Table) -> pa.Table:
-    values, present = _on_common_dates(block["history"].combine_chunks())
-    rows, columns = sides_of(block)
-    n, r = _correlations(values[rows], present[rows], values[columns], present[columns])
-    wanted = np.ones(n.shape, dtype=bool)
-    cell = np.nonzero(np.triu(wanted) if is_diagonal(block) else wanted)
-    one, other = rows[cell[0]], columns[cell[1]]
-    return pa.table(
-        {
-            "list_id": block["list_id"].take(one),
-            "one": block["code"].take(one),
-            "other": block["code"].take(other),
-            "n": n[cell].astype(np.int64),
-            "r": pa.array(np.clip(r[cell], -1, 1), from_pandas=True),
-        }
-    )
+def _correlate_batch(entries: pa.Table, histories: pa.Table) -> pa.Table:
+    tickers = pc.index_in(entries["code"], histories["owner"].combine_chunks()).cast(pa.int64())
+    entries = entries.append_column("ticker", tickers).filter(tickers.is_valid())
+    pairs = entries.join(entries, ["list_id", *BLOCK], join_type="inner", right_suffix="_b")
+    across = (pc.field("tile") == pc.field(BLOCK[0])) & (pc.field("tile_b") == pc.field(BLOCK[1]))
+    once = (pc.field("tile") != pc.field("tile_b")) | (pc.field("ticker") <= pc.field("ticker_b"))
+    pairs = pairs.filter(across & once)
+
+    one, other = np.sort([pairs["ticker"].to_numpy(), pairs["ticker_b"].to_numpy()], axis=0)
+    _, first, pair = np.unique(one * len(histories) + other, return_index=True, return_inverse=True)
+    closes = _on_common_dates(histories)
+    n, r = np.zeros(len(first), np.int64), np.zeros(len(first))
+    step = _CELLS_AT_ONCE // (closes.shape[1] + 1) + 1
+    for start in range(0, len(first), step):
+        part = slice(start, start + step)
+        n[part], r[part] = _correlations(closes[one[first[part]]], closes[other[first[part]]])
+    named = {"list_id": pairs["list_id"], "one": pairs["code"], "other": pairs["code_b"]}
+    return pa.table(named | {"n": n[pair], "r": pa.array(r[pair], from_pandas=True)})
+
 
+def _correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shared dates and correlation, NaN if undefined, of each row of ``x`` with that row of ``y``.
 
-def _correlations(
-    x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Shared dates and correlation, NaN if undefined, of each row of ``x`` with each of ``y``."""
-    n, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = n * ((x * x) @ has_y.T), n * (has_x @ (y * y).T)
-    spread_x, spread_y = squares_x - sum_x * sum_x, squares_y - sum_y * sum_y
-    reliable = (spread_x > 1e-4 * squares_x) & (spread_y > 1e-4 * squares_y)
-    r = (n * (x @ y.T) - sum_x * sum_y) / np.sqrt(np.where(reliable, spread_x * spread_y, np.nan))
-    # A side that hardly moves on the shared dates loses its digits above, so it is taken directly.
-    for row, column in np.argwhere(~reliable & (n > 1) & (squares_x > 0) & (squares_y > 0)):
-        shared = has_x[row] * has_y[column] > 0
-        pair = np.stack([x[row, shared], y[column, shared]])
-        if np.ptp(pair, axis=1).all():
-            r[row, column] = np.corrcoef(pair)[0, 1]
-    return n, r
-
-
-def _on_common_dates(histories: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix of closes by ticker and date, zero where missing, and a matrix of which are present.
-
-    Closes are measured from a whole number near their mean. Sums of their products then stay exact
-    at any usual price, so a pair gets the same value in every block.
+    Only shared dates enter the sums, so a pair gets the very same value in every batch.
     """
-    bars = histories.flatten()
-    ticker = histories.value_parent_indices().to_numpy()
-    closes = bars.field("close").to_numpy().astype(float)
-    days, day = np.unique(bars.field("day").to_numpy(), return_inverse=True)
-    centre = np.rint(np.bincount(ticker, closes) / np.bincount(ticker))
-    values, present = np.zeros((2, len(histories), len(days)))
-    values[ticker, day] = closes - centre[ticker]
-    present[ticker, day] = 1
-    return values, present
+    shared = ~np.isnan(x + y)
+    n, r = shared.sum(axis=1), np.full(len(x), np.nan)
+    counts = n[n > 0]
+    starts = np.cumsum(counts) - counts
+
+    def centred(closes: np.ndarray) -> np.ndarray:
+        # Measured from its first close, a constant side is exactly zero.
+        moves = closes - np.repeat(closes[starts], counts)
+        return moves - np.repeat(np.add.reduceat(moves, starts) / counts, counts)
+
+    x, y = centred(x[shared]), centred(y[shared])
+    xx, yy, xy = (np.add.reduceat(terms, starts) for terms in (x * x, y * y, x * y))
+    r[n > 0] = xy / np.sqrt(np.where(xx * yy > 0, xx * yy, np.nan))
+    return n, np.clip(r, -1, 1)
+
+
+def _on_common_dates(histories: pa.Table) -> np.ndarray:
+    """A matrix of closes by ticker and date, NaN where one is missing."""
+    dates = histories["date"].combine_chunks()
+    days, day = np.unique(np.asarray(dates.flatten()), return_inverse=True)
+    closes = np.full((len(histories), len(days)), np.nan)
+    closes[np.asarray(dates.value_parent_indices()), day] = pc.list_flatten(histories["close"])
+    return closes

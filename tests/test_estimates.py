@@ -58,6 +58,16 @@ def test_hash_buckets_stay_small_as_the_market_grows():
         assert tickers / 2 ** sized(tickers, 0.8, 0.99, bucket_size=1_000).bits <= 1_000
 
 
+@pytest.mark.parametrize("bits", [9, 14])
+def test_recall_holds_at_the_hash_sizes_of_large_markets(bits):
+    hashing = comovement.HashBands.sized_for(1_024 << bits, 0.8, 0.995, bucket_size=1_024)
+    chance = np.random.default_rng(bits)
+    originals = unit(chance.standard_normal((5_000, DAYS)))
+    partners = correlated_with(chance, originals, 0.8)
+    met = (hashing.buckets(originals, seed=0) == hashing.buckets(partners, seed=0)).any(axis=1)
+    assert hashing.bits == bits and met.mean() >= 0.992
+
+
 @pytest.mark.parametrize("tile_size", [16, 2_048])
 def test_groups_follow_chains_across_tiles_but_not_across_sectors(spark, tile_size):
     chance = np.random.default_rng(2)

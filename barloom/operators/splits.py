@@ -4,6 +4,8 @@ Loads only add new days, so a split leaves a jump in the stored closes that ever
 trading rule mistakes for a crash. The provider's ``chg`` does not jump, which gives it away.
 """
 
+from math import log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +14,42 @@ from barloom.operators.bars import positive
 from barloom.operators.calendars import numbered_dates
 from barloom.schemas import BAR_KEY
 
+# The exchange stops a price that has moved this far in a day.
+DAILY_LIMIT = 0.3
+
 
 def adjust_for_splits(prices: DataFrame, min_ratio: float = 1.4) -> DataFrame:
     """The positive closes with ``adj_close``, the close in terms of the latest bar's shares.
 
-    ``split_ratio`` is set on a bar whose close lies at least ``min_ratio`` times below or above
-    what its change implies: 5 for a five-for-one split, 0.1 for a merger of ten shares into one.
-    A bar that follows missing trading days is not judged, since their changes are unknown.
+    A bar *jumps* if its close lies at least ``min_ratio`` times below or above what the close
+    before and its own change imply. Its ``jump`` is then one of these:
+
+    - ``split``: no change is unknown since the bar before;
+    - ``estimated_split``: days or the bar's change are missing, but it would be a jump even if each
+      of them had gone to the daily limit. They count as unchanged;
+    - ``unjudged``: the unknown changes could explain it, so earlier closes are not adjusted.
+
+    Both kinds of split have a ``split_ratio``: 5 for five shares for one, 0.1 for one for ten.
     """
-    day_no, ratio = F.col("day_no"), F.col("implied_ratio")
+    day_no, ratio, unknown = F.col("day_no"), F.col("implied_ratio"), F.col("unknown_days")
     bars = positive(prices).join(F.broadcast(numbered_dates(prices)), "date")
-    implied_close = previous("close") * (1 + F.col("chg").cast("double") / 100)
-    implied_ratio = F.when(previous(day_no) == day_no - 1, implied_close / F.col("close"))
-    is_split = (ratio >= min_ratio) | ((ratio > 0) & (ratio <= 1 / min_ratio))
+    implied_close = previous("close") * (1 + F.zeroifnull(F.col("chg").cast("double")) / 100)
+    known_days = F.col("chg").isNotNull().cast("int")
+    size = F.abs(F.log(ratio))
+    explained = unknown * F.when(ratio > 1, -log(1 - DAILY_LIMIT)).otherwise(log(1 + DAILY_LIMIT))
+    kind = (
+        F.when(unknown == 0, "split")
+        .when(size - explained >= log(min_ratio), "estimated_split")
+        .otherwise("unjudged")
+    )
+    jumps = (ratio >= min_ratio) | ((ratio > 0) & (ratio <= 1 / min_ratio))
     step = F.zeroifnull(F.log("split_ratio"))
     later_splits = F.exp(F.sum(step).over(whole_series()) - running_sum(step))
     return (
-        bars.withColumn("implied_ratio", implied_ratio)
-        .withColumn("split_ratio", F.when(is_split, ratio))
-        .select(*BAR_KEY, "close", "split_ratio")
+        bars.withColumn("implied_ratio", implied_close / F.col("close"))
+        .withColumn("unknown_days", day_no - previous(day_no) - known_days)
+        .withColumn("jump", F.when(jumps, kind))
+        .withColumn("split_ratio", F.when(F.col("jump") != "unjudged", ratio))
+        .select(*BAR_KEY, "close", "jump", "split_ratio")
         .withColumn("adj_close", F.col("close") / later_splits)
     )

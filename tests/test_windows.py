@@ -2,16 +2,18 @@
 
 import datetime as dt
 import random
+from functools import reduce
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import windows
 from barloom.operators import returns
 from barloom.operators.correlations import trailing_correlations
 from barloom.operators.splits import adjust_for_splits
-from tests.builders import day, frame, series, values
+from tests.builders import day, frame, series, tuples, values
 
 
 def as_list(expected: pd.Series) -> list:
@@ -105,12 +107,24 @@ def test_drawdowns(spark):
     assert values(fallen, "max_drawdown") == [0, 0, -0.25, -0.5, -0.5]
 
 
-def test_splits_are_undone_but_a_jump_over_missing_days_is_not(spark):
-    split = series(spark, "A", close=[1_000, 220, 220, 2_200], chg=[0, 10, 0, 0])
-    gapped = series(spark, "B", close=[1_000, None, 200, 200], chg=[0, 0, 0, 0])
-    adjusted = adjust_for_splits(split.union(gapped))
-    assert values(adjusted, "split_ratio") == pytest.approx([None, 5, None, 0.1, None, None, None])
-    assert values(adjusted, "adj_close") == pytest.approx([2_000, *[2_200] * 3, 1_000, 200, 200])
+def test_splits_are_undone_also_after_unknown_changes_or_else_flagged(spark):
+    histories = {
+        "A": ([1_000, 220, 220, 2_200], [0, 10, 0, 0]),
+        "B": ([1_000, None, 200, 200], [0, 0, 0, 0]),
+        "C": ([5_000, 1_000], [0, None]),
+        "D": ([1_000, None, None, 500], [0, 0, 0, 0]),
+    }
+    bars = [series(spark, code, close=close, chg=chg) for code, (close, chg) in histories.items()]
+    adjusted = adjust_for_splits(reduce(DataFrame.union, bars))
+    assert tuples(adjusted.dropna(subset="jump"), "code", "jump", "split_ratio") == [
+        ("A", "split", pytest.approx(0.1)),
+        ("A", "split", pytest.approx(5)),
+        ("B", "estimated_split", 5),
+        ("C", "estimated_split", 5),
+        ("D", "unjudged", None),
+    ]
+    expected = [2_000, *[2_200] * 3, *[200] * 3, 1_000, 1_000, 1_000, 500]
+    assert values(adjusted, "adj_close") == pytest.approx(expected)
 
 
 def test_rebasing_needs_the_exact_date(spark):

@@ -24,6 +24,7 @@ from barloom.functions.windows import (
 from barloom.operators.projection import with_costly_columns
 from barloom.operators.skew import fits_broadcast
 from barloom.schemas import BAR_KEY
+from barloom.session import materialize
 
 _PAIR = ("index_code", "code")
 
@@ -49,7 +50,7 @@ class IndexCalendar:
     @classmethod
     def of(cls, indices: DataFrame) -> Self:
         """The calendar of series of closes. It is broadcast only if its row count allows."""
-        day = F.unix_date("date")
+        indices, day = materialize(indices), F.unix_date("date")
         count, first, last = indices.agg(F.count_distinct("code"), F.min(day), F.max(day)).first()
         first_day, last_day = (first - 1, last + 1) if count else (0, 0)
         every_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")

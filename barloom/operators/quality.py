@@ -10,6 +10,7 @@ from barloom.functions.numeric import all_present, is_finite, total
 from barloom.functions.windows import following
 from barloom.operators.calendars import numbered_dates
 from barloom.schemas import BAR_KEY, INVESTOR_CLASSES, INVESTOR_LABELS, OHLCV
+from barloom.session import materialize
 
 _STATISTICS = {
     "min_value": F.min,
@@ -73,7 +74,7 @@ def missing_days(prices: DataFrame, companies: DataFrame) -> DataFrame:
     Trading days are the dates on which any ticker has a bar. A ticker ends at its last bar or at
     its company's ``last_update``, whichever is later; ``at_end`` marks a run that nothing follows.
     """
-    calendar, resumes = numbered_dates(prices), F.col("resumes")
+    calendar, resumes = materialize(numbered_dates(prices)), F.col("resumes")
     breaks = (
         prices.select(*BAR_KEY, following("date").alias("resumes"))
         .join(F.broadcast(calendar), "date")

@@ -31,7 +31,13 @@ STREAMS = {
 }
 
 # How a query parameter is read from text, by its declared type.
-_READERS = {dt.date: dt.date.fromisoformat, int: int, float: float, str: str}
+_READERS = {
+    dt.date: dt.date.fromisoformat,
+    int: int,
+    float: float,
+    str: str,
+    Sequence[str]: lambda text: text.split(","),
+}
 
 
 def load(arguments: Arguments) -> DataFrame:
@@ -124,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     data, store, dated, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the input tables")
     store.add_argument("--store", required=True, help="root folder of the store")
-    store.add_argument("--daily", action="store_true", help="the store is partitioned by day")
+    store.add_argument("--daily", action="store_true", help="write even large changes by day")
     dated.add_argument("base_date", type=dt.date.fromisoformat, help="as 20230830 or 2023-08-30")
     output.add_argument("--output", help="new folder for the result; without it, rows are shown")
     output.add_argument("--format", choices=("parquet", "csv"), default="parquet")

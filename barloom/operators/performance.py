@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import all_present, percent_change, percent_of
-from barloom.functions.windows import fill_forward, following, previous, whole_series
+from barloom.functions.windows import fill_forward, following, previous, so_far, whole_series
 from barloom.operators.ledger import ACCOUNT
 from barloom.operators.medians import exact_medians
 from barloom.operators.returns import BARS_PER_YEAR
@@ -22,7 +22,7 @@ def _per_account(accounts: DataFrame, **figures: Column) -> DataFrame:
     return accounts.groupBy(*ACCOUNT).agg(*(value.alias(name) for name, value in figures.items()))
 
 
-def summary(accounts: DataFrame) -> DataFrame:
+def summary(accounts: DataFrame, **further: Column) -> DataFrame:
     """Final value, return against buy-and-hold, drawdown, exposure and closed-trade statistics."""
     start, final = F.max("start_value"), F.max_by("equity", "date")
     return _per_account(
@@ -38,6 +38,23 @@ def summary(accounts: DataFrame) -> DataFrame:
         best_trade_pct=F.max("trade_return_pct"),
         worst_trade_pct=F.min("trade_return_pct"),
         mean_trade_pct=F.avg("trade_return_pct"),
+        **further,
+    )
+
+
+def summary_on_capital(accounts: DataFrame) -> DataFrame:
+    """The summary with ``capital_used``, the least starting cash that would never have run out.
+
+    The profit and the deepest fall of equity are given in percent of it, or null without a trade.
+    """
+    fall = F.col("equity") - F.max("equity").over(so_far(ACCOUNT))
+    capital = F.greatest(F.max(F.col("start_value") - F.col("cash")), F.lit(0.0))
+    profit = F.max_by("equity", "date") - F.max("start_value")
+    return summary(
+        accounts.withColumn("fall", fall),
+        capital_used=capital,
+        return_on_capital_pct=percent_of(profit, capital),
+        drawdown_on_capital_pct=percent_of(F.min("fall"), capital),
     )
 
 

@@ -108,25 +108,29 @@ def _fill(side: Column, shares: Column, price: str) -> Column:
     return F.when(side.isNotNull(), F.struct(*parts))
 
 
-def fills(bars: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def fills(bars: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
     """One row per traded bar and rule, with the rule's terms and the parts of its fill, if any.
 
-    The rules are worked out side by side, so any number of them takes one scan and one shuffle.
+    ``keep`` may name further columns of the bars, and ``action``, a decision that awaits the next
+    open. The rules are worked out side by side, so any number takes one scan and one shuffle.
     """
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError("every rule needs a name of its own, as it keys the rule's accounts")
     entries = []
     for rule in rules:
-        fill = f"_fill{len(entries)}"
-        bars = rule.with_fill(bars).select(*bars.columns, F.col("fill").alias(fill))
+        fill, action = f"_fill{len(entries)}", f"_action{len(entries)}"
+        decided = rule.with_fill(bars.withColumn("action", F.lit(None).cast("string")))
+        bars = decided.select(*bars.columns, "fill", "action").toDF(*bars.columns, fill, action)
         entries.append(
             [
                 F.lit(rule.name).alias("rule_id"),
                 F.lit(float(rule.cash)).alias("start_value"),
                 F.lit(rule.commission).alias("commission"),
                 *(F.col(f"{fill}.{part}").alias(part) for part in ("side", "shares", "price")),
+                *([F.col(action).alias("action")] if "action" in keep else []),
             ]
         )
+    shared = *BAR_KEY, "close", *(name for name in keep if name != "action")
     if len(entries) == 1:
-        return bars.select(*BAR_KEY, "close", *entries[0])
-    return bars.select(*BAR_KEY, "close", F.inline(F.array(*map(F.struct, entries))))
+        return bars.select(*shared, *entries[0])
+    return bars.select(*shared, F.inline(F.array(*map(F.struct, entries))))

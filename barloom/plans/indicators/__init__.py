@@ -1,4 +1,7 @@
-"""Technical indicators and the reversal signal over every ticker's whole history."""
+"""Technical indicators and the reversal signal over every ticker's whole history.
+
+``data_dir`` is a data folder or the root of a store; ``codes`` limits the tickers that are read.
+"""
 
 from collections.abc import Callable
 from typing import Any
@@ -10,100 +13,117 @@ from barloom.operators import custom, indicators, reversals
 from barloom.operators.bars import closes, traded
 from barloom.operators.listings import with_market
 from barloom.schemas import BAR_KEY
-from barloom.sources.tables import Tables
+from barloom.sources.store import COMPANIES, PRICES, Codes, read_stored
+
+
+def _prices(spark: SparkSession, data_dir: str, codes: Codes) -> DataFrame:
+    return read_stored(spark, data_dir, PRICES, codes)
 
 
-def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["daily_price"]
+def _reversal_outcomes(spark: SparkSession, data_dir: str, codes: Codes) -> DataFrame:
+    return reversals.forward_outcomes(reversals.reversal_signals(_prices(spark, data_dir, codes)))
 
 
-def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_averages(spark: SparkSession, data_dir: str, codes: Codes = None) -> DataFrame:
     """The 5- to 240-bar price averages, the 20-bar volume average and the 20-bar slope."""
-    bars = _prices(spark, data_dir).dropna(subset="close").select(*BAR_KEY, "close", "volume")
-    averaged = indicators.moving_averages(bars, (5, 20, 60, 120, 240))
+    bars = _prices(spark, data_dir, codes).select(*BAR_KEY, "close", "volume")
+    averaged = indicators.moving_averages(bars.dropna(subset="close"), (5, 20, 60, 120, 240))
     averaged = indicators.moving_averages(averaged, (20,), column="volume", prefix="vma")
     return averaged.withColumn("ma20_slope", indicators.average_slope(20)).drop("volume")
 
 
-def sma_regime(spark: SparkSession, data_dir: str, period: int = 15) -> DataFrame:
+def sma_regime(
+    spark: SparkSession, data_dir: str, period: int = 15, codes: Codes = None
+) -> DataFrame:
     """Whether each bar closed over or under its moving average."""
-    return indicators.regime(closes(_prices(spark, data_dir)), period)
+    return indicators.regime(closes(_prices(spark, data_dir, codes)), period)
 
 
-def weighted_moving_average(spark: SparkSession, data_dir: str, period: int = 25) -> DataFrame:
+def weighted_moving_average(
+    spark: SparkSession, data_dir: str, period: int = 25, codes: Codes = None
+) -> DataFrame:
     """The linearly weighted average of the close."""
-    return indicators.weighted_average(closes(_prices(spark, data_dir)), period)
+    return indicators.weighted_average(closes(_prices(spark, data_dir, codes)), period)
 
 
-def exponential_moving_average(spark: SparkSession, data_dir: str, period: int = 25) -> DataFrame:
+def exponential_moving_average(
+    spark: SparkSession, data_dir: str, period: int = 25, codes: Codes = None
+) -> DataFrame:
     """The exponential average of the close."""
-    return indicators.exponential_average(closes(_prices(spark, data_dir)), period)
+    return indicators.exponential_average(closes(_prices(spark, data_dir, codes)), period)
 
 
 def bollinger_bands(
-    spark: SparkSession, data_dir: str, period: int = 20, deviations: float = 2
+    spark: SparkSession, data_dir: str, period: int = 20, deviations: float = 2, codes: Codes = None
 ) -> DataFrame:
     """The middle, upper and lower Bollinger bands."""
-    bars = closes(_prices(spark, data_dir))
+    bars = closes(_prices(spark, data_dir, codes))
     return indicators.bollinger_bands(bars, period, deviations).drop("below_band")
 
 
-def stochastic_slow(spark: SparkSession, data_dir: str) -> DataFrame:
+def stochastic_slow(spark: SparkSession, data_dir: str, codes: Codes = None) -> DataFrame:
     """The slow stochastic oscillator (14, 3, 3) of the traded bars."""
-    oscillator = indicators.slow_stochastic(traded(_prices(spark, data_dir)))
+    oscillator = indicators.slow_stochastic(traded(_prices(spark, data_dir, codes)))
     return oscillator.select(*BAR_KEY, "raw_k", "slow_k", "slow_d")
 
 
-def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+def macd(spark: SparkSession, data_dir: str, codes: Codes = None) -> DataFrame:
     """The MACD (12, 26, 9) line, its signal line and their difference."""
-    return indicators.macd(closes(_prices(spark, data_dir)))
+    return indicators.macd(closes(_prices(spark, data_dir, codes)))
 
 
-def rsi_zero_seeded(spark: SparkSession, data_dir: str, period: int = 14) -> DataFrame:
+def rsi_zero_seeded(
+    spark: SparkSession, data_dir: str, period: int = 14, codes: Codes = None
+) -> DataFrame:
     """The relative strength index with averages that start at zero, as the RSI rule uses it."""
-    return indicators.zero_seeded_rsi(closes(_prices(spark, data_dir)), period)
+    return indicators.zero_seeded_rsi(closes(_prices(spark, data_dir, codes)), period)
 
 
-def rsi_wilder_smoothed(spark: SparkSession, data_dir: str, period: int = 14) -> DataFrame:
+def rsi_wilder_smoothed(
+    spark: SparkSession, data_dir: str, period: int = 14, codes: Codes = None
+) -> DataFrame:
     """The relative strength index as Wilder seeds it, and its 10-bar smoothed average."""
-    return indicators.wilder_rsi(closes(_prices(spark, data_dir)), period)
+    return indicators.wilder_rsi(closes(_prices(spark, data_dir, codes)), period)
 
 
-def average_true_range(spark: SparkSession, data_dir: str, period: int = 14) -> DataFrame:
+def average_true_range(
+    spark: SparkSession, data_dir: str, period: int = 14, codes: Codes = None
+) -> DataFrame:
     """The true range of the traded bars and its smoothed average."""
-    ranges = indicators.average_true_range(traded(_prices(spark, data_dir)), period)
+    ranges = indicators.average_true_range(traded(_prices(spark, data_dir, codes)), period)
     return ranges.select(*BAR_KEY, "true_range", "atr")
 
 
-def indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_snapshot(spark: SparkSession, data_dir: str, codes: Codes = None) -> DataFrame:
     """The whole indicator set at each ticker's latest traded bar."""
-    return indicators.latest_values(traded(_prices(spark, data_dir)))
+    return indicators.latest_values(traded(_prices(spark, data_dir, codes)))
 
 
 def custom_indicator(
     spark: SparkSession,
     data_dir: str,
     indicator: Callable[..., ArrayLike] = custom.median_absolute_deviation,
+    codes: Codes = None,
     **settings: Any,
 ) -> DataFrame:
     """Any function of a ticker's closes; by default, the 20-bar median absolute deviation."""
-    return custom.apply_indicator(closes(_prices(spark, data_dir)), indicator, **settings)
+    return custom.apply_indicator(closes(_prices(spark, data_dir, codes)), indicator, **settings)
 
 
-def reversal_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reversal_signal_outcomes(spark: SparkSession, data_dir: str, codes: Codes = None) -> DataFrame:
     """Days when a falling average turned up on heavy volume, and whether 3.3 percent followed.
 
     The 20-bar average must rise after falling three times, on a rising day with more than twice the
     usual volume. The signal succeeds if a high within 20 bars beats its close by that much.
     """
-    outcomes = reversals.forward_outcomes(reversals.reversal_signals(_prices(spark, data_dir)))
+    outcomes = _reversal_outcomes(spark, data_dir, codes)
     return outcomes.where("signal").select(
         *BAR_KEY, "close", "volume", "ma20", "vma20", "forward_high", "horizon_complete", "status"
     )
 
 
-def reversal_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def reversal_hit_rates(spark: SparkSession, data_dir: str, codes: Codes = None) -> DataFrame:
     """How often the reversal signal succeeded by market and month, next to the rate of all days."""
-    tables = Tables(spark, data_dir)
-    outcomes = reversals.forward_outcomes(reversals.reversal_signals(tables["daily_price"]))
-    return reversals.hit_rates(with_market(outcomes, tables["company_info"]), ["market"])
+    companies = read_stored(spark, data_dir, COMPANIES, codes)
+    outcomes = with_market(_reversal_outcomes(spark, data_dir, codes), companies)
+    return reversals.hit_rates(outcomes, ["market"])

@@ -1,4 +1,7 @@
-"""Trades, accounts and statistics of the trading rules, for every ticker at once."""
+"""Trades, accounts and statistics of the trading rules, for every ticker at once.
+
+``data_dir`` is a data folder or the root of a store; ``codes`` limits the tickers that are read.
+"""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -12,97 +15,134 @@ from barloom.operators.bars import traded
 from barloom.operators.listings import with_market
 from barloom.operators.positions import positions
 from barloom.operators.rules import AverageRule, BollingerRule, RsiRule, Rule, fills
+from barloom.operators.standings import standings
 from barloom.schemas import BAR_KEY
-from barloom.sources.tables import Tables
+from barloom.sources.store import COMPANIES, PRICES, Codes, read_stored
 
 RSI, BOLLINGER, AVERAGE = RsiRule(), BollingerRule(), AverageRule()
 
 
-def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traded(Tables(spark, data_dir)["daily_price"])
+def _bars(spark: SparkSession, data_dir: str, codes: Codes) -> DataFrame:
+    return traded(read_stored(spark, data_dir, PRICES, codes))
 
 
-def _trades(spark: SparkSession, data_dir: str, *rules: Rule) -> DataFrame:
-    return ledger.trades(fills(_bars(spark, data_dir), rules))
+def _trades(spark: SparkSession, data_dir: str, codes: Codes, *rules: Rule) -> DataFrame:
+    return ledger.trades(fills(_bars(spark, data_dir, codes), rules))
 
 
-def _accounts(spark: SparkSession, data_dir: str, *rules: Rule) -> DataFrame:
-    return ledger.accounts(fills(_bars(spark, data_dir), rules))
+def _accounts(spark: SparkSession, data_dir: str, codes: Codes, *rules: Rule) -> DataFrame:
+    return ledger.accounts(fills(_bars(spark, data_dir, codes), rules))
 
 
-def rsi_rule_trades(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
+def rsi_rule_trades(
+    spark: SparkSession, data_dir: str, rule: Rule = RSI, codes: Codes = None
+) -> DataFrame:
     """The long and short trades of the RSI 30/70 rule, filled at the close with commission."""
-    return _trades(spark, data_dir, rule).drop("rule_id", "trade_return_pct")
+    return _trades(spark, data_dir, codes, rule).drop("rule_id", "trade_return_pct")
 
 
-def rsi_rule_equity(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
+def rsi_rule_equity(
+    spark: SparkSession, data_dir: str, rule: Rule = RSI, codes: Codes = None
+) -> DataFrame:
     """Holding, cash, equity and drawdown of the RSI rule after every bar."""
-    accounts = _accounts(spark, data_dir, rule)
+    accounts = _accounts(spark, data_dir, codes, rule)
     return accounts.select(*BAR_KEY, "close", "holding", "cash", "equity", "drawdown")
 
 
-def reinvested_rule_equity(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
+def reinvested_rule_equity(
+    spark: SparkSession, data_dir: str, rule: Rule = RSI, codes: Codes = None
+) -> DataFrame:
     """The RSI rule's equity after every bar if each trade stakes all that the account holds."""
-    return ledger.reinvested_accounts(fills(_bars(spark, data_dir), [rule])).drop("rule_id")
+    return ledger.reinvested_accounts(fills(_bars(spark, data_dir, codes), [rule])).drop("rule_id")
 
 
-def rsi_rule_summary(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
+def rsi_rule_summary(
+    spark: SparkSession, data_dir: str, rule: Rule = RSI, codes: Codes = None
+) -> DataFrame:
     """Per ticker, the RSI rule's final value, return, drawdown, exposure and trade statistics."""
-    return performance.summary(_accounts(spark, data_dir, rule)).drop("rule_id")
+    return performance.summary(_accounts(spark, data_dir, codes, rule)).drop("rule_id")
 
 
-def rsi_rule_risk_statistics(spark: SparkSession, data_dir: str, rule: Rule = RSI) -> DataFrame:
+def rsi_rule_risk_statistics(
+    spark: SparkSession, data_dir: str, rule: Rule = RSI, codes: Codes = None
+) -> DataFrame:
     """Per ticker, the RSI rule's annual return and volatility, risk ratios and durations."""
-    return performance.risk_statistics(_accounts(spark, data_dir, rule)).drop("rule_id")
+    return performance.risk_statistics(_accounts(spark, data_dir, codes, rule)).drop("rule_id")
 
 
-def bollinger_rule_trades(spark: SparkSession, data_dir: str, rule: Rule = BOLLINGER) -> DataFrame:
+def bollinger_rule_trades(
+    spark: SparkSession, data_dir: str, rule: Rule = BOLLINGER, codes: Codes = None
+) -> DataFrame:
     """The trades of the Bollinger band rule, filled at the next open with commission."""
-    return _trades(spark, data_dir, rule).drop("rule_id", "side", "trade_return_pct")
+    return _trades(spark, data_dir, codes, rule).drop("rule_id", "side", "trade_return_pct")
 
 
-def sma_rule_trades(spark: SparkSession, data_dir: str, rule: Rule = AVERAGE) -> DataFrame:
+def sma_rule_trades(
+    spark: SparkSession, data_dir: str, rule: Rule = AVERAGE, codes: Codes = None
+) -> DataFrame:
     """The ten-share trades of the moving-average rule, filled at the next open."""
-    trades = _trades(spark, data_dir, rule).withColumnRenamed("gross_profit", "profit")
+    trades = _trades(spark, data_dir, codes, rule).withColumnRenamed("gross_profit", "profit")
     return trades.drop("rule_id", "side", "net_profit", "trade_return_pct")
 
 
 def rule_portfolio_values(
-    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = (BOLLINGER, AVERAGE)
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[Rule] = (BOLLINGER, AVERAGE),
+    codes: Codes = None,
 ) -> DataFrame:
     """Holding, cash and portfolio value of the Bollinger and moving-average rules on every bar."""
-    return _accounts(spark, data_dir, *rules).select(
+    return _accounts(spark, data_dir, codes, *rules).select(
         "rule_id", *BAR_KEY, "close", "holding", "cash", F.col("equity").alias("portfolio_value")
     )
 
 
 def rule_summaries(
-    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = (BOLLINGER, AVERAGE)
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[Rule] = (BOLLINGER, AVERAGE),
+    codes: Codes = None,
 ) -> DataFrame:
-    """Per ticker, final value and trade statistics of the Bollinger and moving-average rules."""
-    return performance.summary(_accounts(spark, data_dir, *rules))
+    """Per ticker, final value and trade statistics of the Bollinger and moving-average rules.
+
+    A rule may borrow far more than it starts with, so profit and loss are also set against the
+    capital that it really used.
+    """
+    return performance.summary_on_capital(_accounts(spark, data_dir, codes, *rules))
+
+
+def rule_standings(spark: SparkSession, data_dir: str, codes: Codes = None) -> DataFrame:
+    """At each ticker's last bar: indicators, the three rules' accounts and orders for the open."""
+    return standings(_bars(spark, data_dir, codes), RSI, BOLLINGER, AVERAGE)
 
 
 def rule_comparison(
-    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = (RSI, BOLLINGER, AVERAGE)
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[Rule] = (RSI, BOLLINGER, AVERAGE),
+    codes: Codes = None,
 ) -> DataFrame:
     """Win rate and returns of each rule's closed trades, by market."""
-    trades = with_market(_trades(spark, data_dir, *rules), Tables(spark, data_dir)["company_info"])
+    companies = read_stored(spark, data_dir, COMPANIES, codes)
+    trades = with_market(_trades(spark, data_dir, codes, *rules), companies)
     return performance.compare_trades(trades, ["rule_id", "market"])
 
 
 def sma_period_sweep(
-    spark: SparkSession, data_dir: str, periods: Sequence[int] = sweeps.PERIODS
+    spark: SparkSession, data_dir: str, periods: Sequence[int] = sweeps.PERIODS, codes: Codes = None
 ) -> DataFrame:
     """The moving-average rule's profit at each period, ranked per ticker."""
-    return sweeps.rank_periods(_bars(spark, data_dir), periods)
+    return sweeps.rank_periods(_bars(spark, data_dir, codes), periods)
 
 
 def walk_forward_sma(
-    spark: SparkSession, data_dir: str, train_until: dt.date = dt.date(2022, 12, 31)
+    spark: SparkSession,
+    data_dir: str,
+    train_until: dt.date = dt.date(2022, 12, 31),
+    codes: Codes = None,
 ) -> DataFrame:
     """Each ticker's best moving-average period in training, and what it earned afterwards."""
-    return sweeps.walk_forward(_bars(spark, data_dir), train_until)
+    return sweeps.walk_forward(_bars(spark, data_dir, codes), train_until)
 
 
 def custom_rule_positions(
@@ -110,6 +150,7 @@ def custom_rule_positions(
     data_dir: str,
     enter_when: Column | None = None,
     exit_when: Column | None = None,
+    codes: Codes = None,
 ) -> DataFrame:
     """The position after each bar under any entry and exit conditions.
 
@@ -119,5 +160,5 @@ def custom_rule_positions(
         enter_when = F.col("close") > previous("high")
     if exit_when is None:
         exit_when = F.col("volume") < previous("volume")
-    held = positions(Tables(spark, data_dir)["daily_price"], enter_when, exit_when)
+    held = positions(read_stored(spark, data_dir, PRICES, codes), enter_when, exit_when)
     return held.select(*BAR_KEY, "entry_signal", "exit_signal", "holding", "action")

@@ -1,14 +1,4 @@
-WITH banded AS (
-    SELECT *, sum(close) OVER w AS total,
-        total - 2 * sqrt(20 * sum(close::HUGEINT * close) OVER w - total * total) AS lower_20
-    FROM ${traded_bars}
-    WINDOW w AS (PARTITION BY code ORDER BY date ROWS 19 PRECEDING)
-), signals AS (
-    SELECT *, bar_no >= 20 AND 20 * low < lower_20 AS entry_signal,
-        bar_no >= 20 AND 20 * high < total AS exit_signal,
-        try_cast(floor(20 * 20000000 / lower_20) AS BIGINT) AS shares
-    FROM banded
-)
+WITH signals AS ${bollinger_signals}
 SELECT *, shares * (exit_price - entry_price) AS gross_profit,
     (gross_profit - 0.00015 * (shares * (entry_price + exit_price)))::DOUBLE AS net_profit
 FROM ${trades_of_signals}

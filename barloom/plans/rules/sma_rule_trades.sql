@@ -1,7 +1,2 @@
-WITH signals AS (
-    SELECT *, 10::BIGINT AS shares, bar_no >= 34 AND close > avg(close) OVER w AS entry_signal,
-        bar_no >= 34 AND close < avg(close) OVER w AS exit_signal
-    FROM ${traded_bars}
-    WINDOW w AS (PARTITION BY code ORDER BY date ROWS 14 PRECEDING)
-)
+WITH signals AS ${average_signals}
 SELECT *, shares * (exit_price - entry_price) AS profit FROM ${trades_of_signals}

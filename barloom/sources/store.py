@@ -65,7 +65,9 @@ def take_over(spark: SparkSession, data_dir: str, root: str | None = None) -> tu
     return Store(spark, root, starts_as=tables), tables
 
 
-def read_stored(spark: SparkSession, folder: str, spec: TableSpec, codes: Codes = None) -> DataFrame:
+def read_stored(
+    spark: SparkSession, folder: str, spec: TableSpec, codes: Codes = None
+) -> DataFrame:
     """The company, price or flow table of a store's root or of a data folder, for some codes."""
     rows = KeyedTable(spark, folder.rstrip("/"), spec, starts_as=Tables(spark, folder)).read()
     return rows if codes is None else rows.where(F.col("code").isin(list(codes)))

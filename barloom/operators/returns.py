@@ -1,12 +1,21 @@
 """Returns, drawdowns and common scales of price series."""
 
 import datetime as dt
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import percent_change, percent_of, relative_change
-from barloom.functions.windows import previous, rolling_max, rolling_min, running_sum, whole_series
+from barloom.functions.windows import (
+    following,
+    previous,
+    rolling_max,
+    rolling_min,
+    running_sum,
+    whole_series,
+)
 
 BARS_PER_YEAR = 252
 
@@ -25,6 +34,38 @@ def cumulative_returns(bars: DataFrame, first: float | None = 0.0) -> DataFrame:
     return daily_returns(bars, first).withColumn("cumulative_return", summed)
 
 
+def on_calendar(returns: DataFrame, calendar: Sequence[dt.date]) -> DataFrame:
+    """Cumulative returns with a row for every date of ``calendar`` within each series' span.
+
+    The calendar is sorted and has all dates of the series. An added row has no close and no return,
+    and carries the sum over. Each bar makes the rows up to the next one, so nothing is joined.
+    """
+    first = F.lit(min(calendar, default=None)).cast("date")
+    offsets = [(day - calendar[0]).days for day in calendar]
+    places = _int_array(bisect_left(offsets, day) for day in range(max(offsets, default=0) + 1))
+    place = F.col("place")
+    placed = returns.withColumn("place", places[F.datediff("date", first)]).withColumns(
+        {
+            "until": F.coalesce(following(place) - 1, place),
+            "carried": running_sum("daily_return"),
+        }
+    )
+    is_bar = F.col("covered") == place
+    return placed.withColumn("covered", F.explode_outer(F.sequence(place, "until"))).select(
+        "code",
+        F.date_add(first, _int_array(offsets)[F.col("covered")]).alias("date"),
+        *(F.when(is_bar, F.col(name)).alias(name) for name in ("close", "daily_return")),
+        F.when(is_bar, F.col("cumulative_return"))
+        .otherwise(F.col("carried"))
+        .alias("cumulative_return"),
+    )
+
+
+def _int_array(values: Iterable[int]) -> Column:
+    """A constant made in one call into the JVM, where ``lit`` takes several per value."""
+    return F.expr(f"cast(array({', '.join(map(str, values))}) AS array<int>)")
+
+
 def drawdowns(bars: DataFrame, column: str, period: int = BARS_PER_YEAR) -> DataFrame:
     """Add the rolling ``peak``, the ``drawdown`` from it and the period's ``max_drawdown``."""
     return (

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.numeric import is_finite
 from barloom.operators import (
     alignment,
     comovement,
@@ -16,7 +17,7 @@ from barloom.operators import (
 )
 from barloom.operators.alignment import IndexCalendar
 from barloom.operators.bars import closes, finite_series, positive
-from barloom.operators.calendars import between, trailing_months
+from barloom.operators.calendars import between, distinct_dates, trailing_months
 from barloom.operators.flows import LOOKBACK_MONTHS
 from barloom.operators.projection import stack
 from barloom.sources.tables import Tables
@@ -68,6 +69,40 @@ def cumulative_returns(
     return returns.cumulative_returns(finite_series(world))
 
 
+def home_world_returns(
+    spark: SparkSession, data_dir: str, start: dt.date = dt.date(2022, 1, 1)
+) -> DataFrame:
+    """Cumulative returns of home tickers and world series on one calendar, to read side by side.
+
+    The calendar has every date on which any series traded; a sum carries over a holiday.
+    """
+    tables = Tables(spark, data_dir)
+    home = closes(between(tables["daily_price"], start)).withColumn(
+        "close", F.col("close").cast("double")
+    )
+    world = between(tables["world_price"], start).where(is_finite("close"))
+    calendar = distinct_dates(home.select("date").union(world.select("date")))
+
+    def analyse(series: DataFrame) -> DataFrame:
+        return returns.on_calendar(returns.cumulative_returns(series), calendar)
+
+    return stack("source", home=analyse(home), world=analyse(finite_series(world)))
+
+
+def index_pair_regression(
+    spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START
+) -> DataFrame:
+    """The regression of every index's level on every other's, with a label for the line."""
+    indices = _series(Tables(spark, data_dir), "index", start)
+    lines = alignment.regress_levels(indices, IndexCalendar.of(indices))
+    label = F.format_string("Y=%.2f * X + %.2f", "slope", "intercept")
+    return (
+        lines.where(F.col("index_code") != F.col("code"))
+        .withColumnsRenamed({"index_code": "x_code", "code": "y_code"})
+        .withColumn("line_label", F.when(F.col("slope").isNotNull(), label))
+    )
+
+
 def compare_indices(
     spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START
 ) -> DataFrame:

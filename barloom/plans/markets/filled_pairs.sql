@@ -1,8 +1,6 @@
--- Every index (x) with every world series (y) on the union of their dates, with the gaps filled.
+-- Every index (x) with every series of "world" (y) on the union of their dates, with the gaps filled.
 WITH indices AS (
     SELECT code AS index_code, date, close FROM ${all_series} WHERE source = 'index' AND isfinite(close)
-), world AS (
-    SELECT code, date, close FROM ${all_series} WHERE source = 'world' AND isfinite(close)
 ), pairs AS (
     SELECT code, unnest((SELECT list(DISTINCT index_code) FROM indices)) AS index_code
     FROM (SELECT DISTINCT code FROM world)

@@ -5,15 +5,17 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.functions.investors import leading_side, net_by_side
 from barloom.functions.numeric import total
 from barloom.jobs import reports
 from barloom.operators import custom, flows
-from barloom.operators.bars import closes
+from barloom.operators.bars import closes, finite_series, positive
 from barloom.operators.calendars import between
 from barloom.operators.investor_trades import totals_by_investor
 from barloom.operators.listings import ticker_universe
+from barloom.operators.portfolios import hold_picks
 from barloom.schemas import BAR_KEY
 from barloom.sources.store import take_over
 from barloom.sources.tables import Tables
@@ -95,6 +97,18 @@ def buy_power_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.select(*BAR_KEY, "leader", "buy_power", *outcome_columns)
 
 
+def screen_portfolio_returns(
+    spark: SparkSession, data_dir: str, days: int = 19, index_code: str = "^HOME"
+) -> DataFrame:
+    """Value and drawdown of holding the screen's past picks in equal parts, beside an index.
+
+    A pick is held from the next trading day for ``days`` of them, without costs.
+    """
+    tables = Tables(spark, data_dir)
+    index = positive(finite_series(tables["index_price"].where(F.col("code") == index_code)))
+    return hold_picks(buy_power_follow_through(spark, data_dir), tables["daily_price"], index, days)
+
+
 def investor_period_totals(
     spark: SparkSession,
     data_dir: str,

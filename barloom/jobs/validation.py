@@ -33,4 +33,4 @@ def validate_bar_files(store: Store, files: DataFrame) -> DataFrame:
     """The bars of the downloaded price files; what is unusable goes to ``bar_file_rejects``."""
     lines = materialize(provider_files.checked_bar_lines(files))
     store.table(BAR_FILE_REJECTS).replace(provider_files.rejected_bar_lines(lines))
-    return provider_files.accepted_bars(lines)
+    return provider_files.accepted_bars(lines).drop("row_no")

@@ -39,7 +39,7 @@ def portal_deliveries(feed: DataFrame) -> DataFrame:
     return from_provider(feed, PORTAL).where(complete).select(*_DELIVERY)
 
 
-def portal_bars(feed: DataFrame, universe: DataFrame) -> DataFrame:
+def portal_bars(feed: DataFrame, universe: DataFrame | None = None) -> DataFrame:
     """The portal's final bars with a change that fits the price table, in percent.
 
     The fraction is rounded to seven decimals before it is scaled, so that the product is exact.

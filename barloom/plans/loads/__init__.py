@@ -5,10 +5,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import exchange, portal
+from barloom.jobs import backfills, exchange, portal
 from barloom.operators.listings import ticker_universe
+from barloom.plans.rules import rule_standings
 from barloom.sources.jdbc import Database
-from barloom.sources.store import Store, take_over
+from barloom.sources.provider_files import from_folder
+from barloom.sources.store import Codes, Store, take_over
 from barloom.sources.tables import Tables
 
 BASE_DATE = dt.date(2023, 8, 30)
@@ -47,6 +49,42 @@ def load_daily_price(
     return exchange.load_prices(store, tables["price_feed"], universe, base_date).after
 
 
+def load_and_evaluate_rules(
+    spark: SparkSession,
+    data_dir: str,
+    base_date: dt.date = BASE_DATE,
+    root: str | None = None,
+    codes: Codes = None,
+) -> DataFrame:
+    """Load a day's prices, then give indicators, rule accounts and orders from the updated table.
+
+    ``codes`` limits the evaluation; the load always covers all tickers.
+    """
+    store, _ = take_over(spark, data_dir, root)
+    load_daily_price(spark, data_dir, base_date, store.root)
+    return rule_standings(spark, store.root, codes)
+
+
+def load_bar_files(
+    spark: SparkSession, data_dir: str, root: str | None = None, downloads: str | None = None
+) -> DataFrame:
+    """The price table after upserting the bars since 2022 from downloaded files of any layout.
+
+    They come from the table of files, or from the folder ``downloads`` of CSV files named by code.
+    """
+    store, tables = take_over(spark, data_dir, root)
+    files = from_folder(spark, downloads, "bars") if downloads else tables["provider_files"]
+    return backfills.load_bar_files(store, files).after
+
+
+def repair_price_gaps(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill the days missing from the price table, and tell for each where its bar came from.
+
+    The exchange is trusted most, then the portal, downloaded files and scraped pages.
+    """
+    return backfills.repair_gaps(*take_over(spark, data_dir, root))
+
+
 def load_daily_agent(
     spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:

@@ -1,8 +1,3 @@
--- The portal's latest complete delivery per listed code and date, from the high-water mark on.
-SELECT code, date, open, high, low, close, volume,
-    (try_cast(chg::VARCHAR AS DECIMAL(20, 7)) * 100)::DECIMAL(20, 5) AS chg
-FROM price_feed f
-WHERE provider = 'portal' AND code IN (SELECT code FROM ${numeric_universe})
-    AND date >= ${high_water_mark}
-    AND COLUMNS(['open', 'high', 'low', 'close', 'volume']) IS NOT NULL AND abs(f.chg) < 1e13
-QUALIFY row_number() OVER (PARTITION BY code, date ORDER BY feed_id DESC) = 1
+-- The portal's bars of the listed codes, from the high-water mark on.
+SELECT * FROM ${portal_bars}
+WHERE code IN (SELECT code FROM ${numeric_universe}) AND date >= ${high_water_mark}

@@ -10,11 +10,9 @@ from barloom.functions import csv
 from barloom.functions.numeric import all_present
 from barloom.functions.text import parse_date, parse_decimal, parse_integer
 from barloom.operators.versions import latest_rows
-from barloom.schemas import BAR_KEY, INVESTOR_LABELS, OHLCV
+from barloom.schemas import BAR_KEY, INVESTOR_LABELS, LONG, OHLCV, PERCENT
 from barloom.sources.headed_rows import Field, explode_rows
-from barloom.sources.tables import spread
 
-LARGE_FILE_BYTES = 1_000_000
 RECORDS_PER_PART = 5_000
 
 
@@ -119,7 +117,15 @@ def checked_bar_lines(files: DataFrame) -> DataFrame:
 def accepted_bars(lines: DataFrame) -> DataFrame:
     """One bar per code and date from the checked lines: the last good one of the latest file."""
     good = lines.where(F.col("reason").isNull()).drop("reason", "line")
-    return _last_line_wins(good).select(*BAR_KEY, *OHLCV, "adj_close", "chg", "file_id")
+    return _last_line_wins(good).select(*BAR_KEY, *OHLCV, "adj_close", "chg", "file_id", "row_no")
+
+
+def in_stored_types(bars: DataFrame) -> DataFrame:
+    """Accepted bars rounded half away from zero to the stored types, and whether each ``fits``."""
+    whole = {name: F.col(name).try_cast("decimal(20,0)").try_cast(LONG) for name in OHLCV}
+    chg = F.col("chg").try_cast(PERCENT)
+    fits = all_present(*OHLCV) & (F.col("chg").isNull() | chg.isNotNull())
+    return bars.withColumns(whole).withColumn("fits", fits).withColumn("chg", chg)
 
 
 def rejected_bar_lines(lines: DataFrame) -> DataFrame:
@@ -140,15 +146,10 @@ def daily_flows(files: DataFrame) -> DataFrame:
 def _records(
     files: DataFrame, kind: str, layout: Sequence[Field], multiline: bool = False
 ) -> DataFrame:
-    """The typed records of one kind of file. Large files are shared out before they are parsed."""
+    """The typed records of one kind of file, shared out in parts before they are parsed."""
     chosen = files.where(F.col("kind") == kind)
-    is_large = F.zeroifnull(F.octet_length("body")) > LARGE_FILE_BYTES
     records = csv.records(F.col("body"), multiline)
-    whole, large = (
-        some.withColumn("records", records).drop("kind", "body")
-        for some in (spread(chosen.where(~is_large)), chosen.where(is_large))
-    )
-    parts = whole.withColumn("skipped", F.lit(0)).unionByName(_in_parts(large))
+    parts = _in_parts(chosen.withColumn("records", records).drop("kind", "body"))
     grids = parts.withColumn("grid", F.transform("records", csv.fields)).drop("records")
     rows = explode_rows(grids, layout)
     return rows.withColumn("row_no", F.col("row_no") + F.col("skipped")).drop("skipped")
@@ -160,7 +161,7 @@ def _in_parts(files: DataFrame) -> DataFrame:
     offsets = F.sequence(F.lit(0), last_offset, F.lit(RECORDS_PER_PART))
     own_records = F.slice("records", F.col("skipped") + 2, RECORDS_PER_PART)
     return (
-        files.withColumn("skipped", F.explode(offsets))
+        files.withColumn("skipped", F.explode_outer(offsets))
         .withColumn("records", F.concat(F.slice("records", 1, 1), own_records))
         .repartition("file_id", "skipped")
     )

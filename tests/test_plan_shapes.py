@@ -74,15 +74,14 @@ def test_a_daily_ranking_is_cut_before_the_shuffle_by_date(plan_of):
 
 
 @pytest.mark.parametrize(
-    ("name", "text", "scans"),
+    ("name", "text"),
     [
-        ("scrape_quote_history", "html", 1),
-        ("read_flow_files", "body", 2),
-        ("read_listing_files", "body", 2),
-        ("bar_file_rejects", "body", 2),
+        ("scrape_quote_history", "html"),
+        ("read_flow_files", "body"),
+        ("read_listing_files", "body"),
+        ("bar_file_rejects", "body"),
     ],
 )
-def test_a_document_is_cut_up_once(plan_of, name, text, scans):
-    # Large and small files come from separate scans, and every file passes through one of them.
+def test_a_document_is_read_and_cut_up_once(plan_of, name, text):
     plan = plan_of(name)
-    assert plan.count(f"regexp_replace({text}#") == plan.count("FileScan") == scans
+    assert plan.count(f"regexp_replace({text}#") == plan.count("FileScan") == 1

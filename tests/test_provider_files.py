@@ -137,7 +137,6 @@ def test_an_unusable_file_is_rejected_once(spark):
 def test_files_read_the_same_when_they_are_cut_into_parts(spark, data_root, monkeypatch, read):
     landed = Tables(spark, str(data_root / "sf0.1"))["provider_files"]
     whole = read(landed).toArrow()
-    monkeypatch.setattr(provider_files, "LARGE_FILE_BYTES", -1)
     monkeypatch.setattr(provider_files, "RECORDS_PER_PART", 7)
     assert_same_table(read(landed).toArrow(), whole)
 

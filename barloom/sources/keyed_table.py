@@ -188,7 +188,11 @@ class KeyedTable:
         self._replace_where(version, rows, chosen, self._extent_of(version, days))
 
     def replace_between(
-        self, rows: DataFrame, start: dt.date, end: dt.date = dt.date.max, mark: dt.date | None = None
+        self,
+        rows: DataFrame,
+        start: dt.date,
+        end: dt.date = dt.date.max,
+        mark: dt.date | None = None,
     ) -> None:
         """Delete the rows dated from ``start`` through ``end`` and insert those of ``rows``."""
         version = _marked(self._current(), mark)
@@ -268,7 +272,7 @@ class KeyedTable:
         return _Batch(rows, size, self._extent_of(version, days), is_one_of(days, dated_by))
 
     def _extent_of(self, version: Version, days: Collection[dt.date]) -> _Extent:
-        """What a change to ``days`` rewrites. A day before the year 100 has no number of its own."""
+        """What a change to ``days`` rewrites. Days before the year 100 only go by month."""
         if not version.number and self._starts_as is not None:
             return _WHOLE
         touched = Counter(map(_month_of, days))
@@ -287,7 +291,7 @@ class KeyedTable:
 
     @staticmethod
     def _can_append(version: Version, extent: _Extent) -> bool:
-        """Whether it is only about days that have room for a piece and no rows in a month's files."""
+        """Whether it has only days with room for a piece and no rows in their month's files."""
         held = version.partitions
         return not (extent.whole or extent.months) and all(
             len(held[_number_of(day)]) < MAX_PIECES
@@ -313,7 +317,9 @@ class KeyedTable:
         compared = incoming.join(revisions, self._keys, "left")
         return compared.where(held.isNull() | (revision >= held)).drop("_held")
 
-    def _replace_where(self, base: Version, rows: DataFrame, chosen: Column, extent: _Extent) -> None:
+    def _replace_where(
+        self, base: Version, rows: DataFrame, chosen: Column, extent: _Extent
+    ) -> None:
         rows = self._conform(rows).where(chosen)
         if extent.months or not extent.days:
             rows = rows.unionByName(self._scan(base, extent).where(~chosen))
@@ -373,7 +379,8 @@ class KeyedTable:
         elif rebalance:
             rows = rows.hint("rebalance")
         order = dict.fromkeys(filter(None, (PERIOD, self.spec.dated_by, *self._keys)))
-        partitions = {_number_of(day): [] for day in extent.days if _month_of(day) in base.partitions}
+        overriding = (day for day in extent.days if _month_of(day) in base.partitions)
+        partitions = {_number_of(day): [] for day in overriding}
         partitions |= self.folder.write(rows.sortWithinPartitions(*order))
         for period, names in base.partitions.items():
             if append or not extent.covers(period):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.numeric import all_present, is_finite
-from barloom.operators.calendars import distinct_dates
 from barloom.operators.feed import EXCHANGE, classify_arrivals, from_provider
 from barloom.schemas import BAR_KEY, DATE, FLAG, LONG, OHLCV, TEXT, TIME, schema_of
 from barloom.session import materialize

@@ -27,7 +27,8 @@ def universe(landed):
 
 
 def test_the_daily_load_ends_the_same_after_a_stop_and_after_a_rerun(store, landed, awkward):
-    for stopped, table in zip(BOTH_STOPS * 2, ["daily_price"] * 2 + ["company_info", "daily_agent"]):
+    tables = "daily_price", "daily_price", "company_info", "daily_agent"
+    for stopped, table in zip(BOTH_STOPS * 2, tables):
         with stopped(table):
             exchange.daily_load(store, landed, BASE_DATE)
     exchange.daily_load(store, landed, BASE_DATE)

@@ -41,7 +41,7 @@ def test_upsert_replaces_whole_rows_and_rewrites_only_their_partitions(table):
 
 
 @pytest.mark.parametrize("newer_only", [False, True])
-def test_a_one_day_batch_reads_that_day_once_and_leaves_others_alone(table, monkeypatch, newer_only):
+def test_a_one_day_batch_reads_its_day_once_and_leaves_the_rest(table, monkeypatch, newer_only):
     month = [(code, day(number), 1) for code in "AB" for number in range(1, 29)]
     table.replace(bars(table, *month))
     others, plans = table.read_dates([day(4), day(6)]).inputFiles(), []

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.skew import salted_join
-from barloom.session import materialize
+from barloom.session import materialize, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,13 +13,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which take polylogarithmically many passes even on a long chain.
-    Hubs are salted, and every pass is checkpointed.
+    Hubs are salted. Every pass ends in a written table: a checkpoint would inherit the planner's
+    estimate of its size, whose number of digits doubles with each join.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("peer"))
     links = materialize(links.where(F.col("node") != F.col("peer")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = written(_small_star(materialize(_large_star(links))), "links")
     centres = links.select(F.col("peer").alias("node"), "peer").distinct()
     return links.union(centres).toDF("node", "component")
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import bpe, mixing, queries
-from barloom.llm.frames import text_bytes, unwrap, wrap, written
+from barloom.llm.frames import text_bytes, unwrap, wrap
 from barloom.llm.repeated_spans import remove_repeats
 from barloom.llm.simhash import drop_near_duplicates
 from barloom.llm.toxicity import drop_toxic, train_toxicity_model
 from barloom.llm.vocabulary import Vocabulary
+from barloom.session import written
 from barloom.sources.tables import spread
 
 

@@ -3,27 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.session import new_work_folder
-
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def written(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` as a table in the shared folder and read it back.
-
-    The table outlives any executor and has a true size for the planner. The shuffle files that led
-    to it are no longer needed and are released at once.
-    """
-    spark = rows.sparkSession
-    path = new_work_folder(spark, label)
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
-
 
 def text_bytes(column: str = "text") -> Column:
     """The UTF-8 bytes of a text; none for a null."""

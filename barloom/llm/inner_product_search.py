@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import runs, to_matrix
-from barloom.llm.frames import is_finite_vector, written
+from barloom.llm.frames import is_finite_vector
 from barloom.llm.length_buckets import LOWEST_SCORE, best_products, make_buckets
+from barloom.session import written
 
 _HITS = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()}
 _SEED_ROWS = 1_024
@@ -32,7 +33,7 @@ class _Band(NamedTuple):
 
 
 def quantize(column: str, scale: float) -> Column:
-    """Each component as ``floor(scale * x)``, within the range of a long; null unless all finite."""
+    """Each component as ``floor(scale * x)`` in the range of a long; null unless all finite."""
     scaled = F.transform(column, lambda value: F.floor(value.cast("double") * float(scale)))
     return F.when(is_finite_vector(column), scaled)
 

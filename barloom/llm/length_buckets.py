@@ -36,7 +36,7 @@ class Bucket:
 
     @cached_property
     def axis_index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Angles to the axes; all of them as sorted keys ``4 * axis + angle``; whose each key is."""
+        """Angles to the axes; all of them as sorted keys ``4 * axis + angle``; their owners."""
         angles = _angles(self.rows)
         order = np.argsort(angles.T, axis=1)
         keys = np.take_along_axis(angles.T, order, 1) + 4 * np.arange(len(order))[:, None]

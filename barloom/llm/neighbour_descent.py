@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import from_lists
-from barloom.llm.frames import is_finite_vector, written
+from barloom.llm.frames import is_finite_vector
 from barloom.llm.neighbour_lists import LISTS, OFFERS, ListRules, draw_cells, unit_rows
 from barloom.llm.tasks import map_groups, with_tiles
 from barloom.operators.components import connected_components, local_components
 from barloom.operators.skew import look_up
+from barloom.session import written
 
 _CELL, _NEIGHBOURHOOD, _HUB = range(3)
 _CELL_ROWS, _SLICE_ROWS = 48, 64
@@ -57,7 +58,7 @@ def embedding_duplicates(
     within: str | None = "label",
     descent: Descent = Descent(),
 ) -> DataFrame:
-    """Per ``vec_id``: ``n_links``, ``component_id``, whether it is ``kept``, the audited ``recall``.
+    """Per ``vec_id``: ``n_links``, ``component_id``, ``kept`` and the audited ``recall``.
 
     Vectors link if their cosine reaches ``threshold`` and they agree in length and in the column
     ``within``. The smallest id of each component is kept. A null label links with nothing, nor does
@@ -87,7 +88,9 @@ def embedding_duplicates(
     )
 
 
-def threshold_graph(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
+def threshold_graph(
+    nodes: DataFrame, threshold: float, descent: Descent
+) -> tuple[DataFrame, float]:
     """The ``links`` of every ``id`` that has some, and the audited recall."""
     audited = F.broadcast(_true_link_counts(nodes, threshold, descent.audit_rows))
     lists, has_hubs = None, False
@@ -101,12 +104,9 @@ def threshold_graph(nodes: DataFrame, threshold: float, descent: Descent) -> tup
             visits = visits.union(_hub_visits(lists))
         lists = _refined(nodes, lists, _meetings(visits, descent.tile_rows), rules)
 
-        found = F.when(F.col("true_links") > 0, F.col("n_links") / F.col("true_links"))
-        gained, linked, has_hubs, shares = (
-            lists.join(audited, "id", "left")
-            .agg(F.count_if("gained"), F.expr("count_if(n_links > 0)"), F.count("hub"), F.sum(found))
-            .first()
-        )
+        found = F.sum(F.col("n_links") / F.col("true_links"))
+        progress = F.count_if("gained"), F.count_if(F.col("n_links") > 0), F.count("hub"), found
+        gained, linked, has_hubs, shares = lists.join(audited, "id", "left").agg(*progress).first()
         if number == 1:
             expected = audited.count()
             continue
@@ -144,7 +144,8 @@ def _cell_visits(nodes: DataFrame, tables: int, seed: int) -> DataFrame:
 def _hub_visits(lists: DataFrame) -> DataFrame:
     close = lists.select("id", F.explode(F.array_append("close", F.col("id"))).alias("neighbour"))
     hubs = lists.where(F.col("hub").isNotNull()).select(F.col("id").alias("neighbour"), "hub")
-    return _visits(look_up(close, hubs, ["neighbour"], "id").dropna(), _HUB, F.col("hub")).distinct()
+    reached = look_up(close, hubs, ["neighbour"], "id").dropna()
+    return _visits(reached, _HUB, F.col("hub")).distinct()
 
 
 def _meetings(visits: DataFrame, tile_rows: int) -> DataFrame:
@@ -217,7 +218,8 @@ def _linked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return (
         known.join(further, "id", "left")
         .join(components.toDF("id", "component"), "id", "left")
-        .select("content", n_links.alias("n_links"), F.coalesce("component", "id").alias("component"))
+        .select("content", n_links, F.coalesce("component", "id"))
+        .toDF("content", "n_links", "component")
         .where("n_links > 0")
     )
 

@@ -64,8 +64,8 @@ class ListRules:
                 offered = better | (cosines >= self.threshold)
                 counts = offered.sum(axis=2)
                 neighbours = np.broadcast_to(ids[members][:, None, :], offered.shape)[offered]
-                lists = (to_lists(own, counts[counts > 0]) for own in (neighbours, cosines[offered]))
-                owners = ids[members][counts > 0]
+                owners, counts = ids[members][counts > 0], counts[counts > 0]
+                lists = to_lists(neighbours, counts), to_lists(cosines[offered], counts)
                 yield _batch(OFFERS, owners, *lists, np.zeros_like(owners))
 
     def update(self, offers: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from barloom.llm.anchors import anchor_runs, window_hashes
 from barloom.llm.arrays import portions, positions_by_value, ranges, runs, starts_of, to_lists
-from barloom.llm.frames import text_bytes, unwrap, wrap, written
+from barloom.llm.frames import text_bytes, unwrap, wrap
 from barloom.llm.parcels import PARCELS, pack, post, unpack
 from barloom.llm.suffix_arrays import longest_previous_factors, suffix_order
+from barloom.session import written
 
 SPANS = "array<struct<start: long, stop: long>>"
 
@@ -85,7 +86,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int, block_bytes: int) -> Da
     reports = _per_group(texts, "block", steps.report_anchors)
     verdicts = _per_group(reports, "receiver", steps.judge_anchors)
     judged = texts.groupBy("block").cogroup(verdicts.groupBy("receiver"))
-    suffixes = judged.applyInArrow(lambda rows, replies: steps.send_suffixes(rows, replies), PARCELS)
+    suffixes = judged.applyInArrow(lambda rows, reply: steps.send_suffixes(rows, reply), PARCELS)
     marks = _per_group(suffixes, "receiver", steps.mark_copies)
     spans = f"doc_id long, checksum long, removed {SPANS}"
     return _per_group(marks, "receiver", steps.merge_marks, spans)

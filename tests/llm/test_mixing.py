@@ -35,7 +35,8 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
 def test_the_fraction_is_the_chance_of_one_more_copy(spark):
     source = F.expr("case id % 6 when 0 then 'rare' when 1 then 'unwanted' else 'hot' end")
     documents = spark.range(60_000).select(F.col("id").alias("doc_id"), source.alias("source"))
-    weights = frame(spark, [("hot", 1), ("rare", 2), ("unwanted", None)], "source string, weight int")
+    wanted = [("hot", 1), ("rare", 2), ("unwanted", None)]
+    weights = frame(spark, wanted, "source string, weight int")
     sizes = mixing.measure(documents, F.lit(1))
     mix = mixing.plan_mix(sizes, weights, total_ratio=0.6, max_rate=5, seeds=[1])
     counts = mix.with_copies(sizes).groupBy("source", "copies").count().collect()

@@ -79,7 +79,8 @@ def test_later_copies_go_and_first_ones_stay(spark, length, block_bytes):
     ]
     rows = [((number - 20) * 10**12, text) for number, text in enumerate(texts)]
     rows += [rows[30], (rows[31][0], prose(3, 60)), (None, passage)]
-    documents = frame(spark, [(*row, "own", 1) for row in rows], f"{DOCUMENTS}, cut string, kept int")
+    clashing = f"{DOCUMENTS}, cut string, kept int"
+    documents = frame(spark, [(*row, "own", 1) for row in rows], clashing)
     result = remove_repeats(documents, length, block_bytes).collect()
 
     expected = plain_cuts(rows, length)

@@ -53,9 +53,8 @@ def test_groups_of_odd_texts_and_of_a_cluster_split_into_tiles(spark):
     near = [f"{base} {prose(seed, seed % 7)}" for seed in range(150)]
     texts = [*ODD_TEXTS, "One Two", "one  two", prose(2, 90_000), *near, *[prose(3, 30)] * 40]
     rows = [(5 - number, text, "x", "y") for number, text in enumerate(texts)]
-    documents = frame(
-        spark, [*rows, rows[20], (None, base, "", "")], f"{DOCUMENTS}, fingerprint string, id string"
-    )
+    clashing = f"{DOCUMENTS}, fingerprint string, id string"
+    documents = frame(spark, [*rows, rows[20], (None, base, "", "")], clashing)
     prints = {doc_id: plain_fingerprint(text) for doc_id, text, *_ in rows}
     expected = [(doc_id, prints[doc_id], group) for doc_id, group in plain_groups(prints).items()]
     expected += [expected[20], (None, plain_fingerprint(base), None)]

@@ -98,9 +98,10 @@ def _per_group(rows: DataFrame, key: str, step: Callable, schema: str = PARCELS)
 
 
 class _Block:
-    """The texts of one block, laid end to end."""
+    """The texts of one block, laid end to end in an order that a retried task repeats."""
 
     def __init__(self, rows: pa.Table, length: int):
+        rows = rows.sort_by([("doc_id", "ascending"), ("checksum", "ascending")])
         texts = rows["text"].to_pylist()
         self.number = rows["block"][0].as_py()
         self.doc_id = rows["doc_id"].to_numpy()
@@ -154,7 +155,7 @@ class _Steps:
         verdict = verdicts[np.unique(anchor, return_inverse=True)[1]]
         shared, common = verdict == _SHARED, np.flatnonzero(verdict == _COMMON)
         parcels = list(self._to_shards(block, anchor[shared], start[shared], windows[shared]))
-        common = common[np.argsort(anchor[common])]
+        common = common[np.argsort(anchor[common], kind="stable")]
         for part in portions(windows[common], self.shard_windows):
             parcels += self._sorted_locally(block, start[common[part]], windows[common[part]])
         return post(block.number, parcels)

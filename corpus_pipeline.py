@@ -4,6 +4,8 @@ A stage is a function of the session, the documents that the stage before kept,
 All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from barloom.llm.repeated_spans import remove_repeats
 from barloom.llm.simhash import drop_near_duplicates
 from barloom.llm.toxicity import drop_toxic, train_toxicity_model
 from barloom.llm.vocabulary import Vocabulary
-from barloom.session import written
+from barloom.session import build_session, written
 from barloom.sources.tables import spread
 
 
@@ -33,12 +35,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A document goes if cutting leaves only white space. One that loses nothing stays as it is.
     """
-    cut = remove_repeats(
-        wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")).withColumn(
-            "row", F.col("row").withField("text", F.lit(""))
-        ),
-        queries.MIN_REPEAT_BYTES,
-    )
+    wrapped = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    # The wrapped copy of the text is blanked, so that the text is shuffled only once.
+    wrapped = wrapped.withColumn("row", F.col("row").withField("text", F.lit("")))
+    cut = remove_repeats(wrapped, queries.MIN_REPEAT_BYTES)
     untouched = F.size("removed") == 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -73,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the documents and labels tables")
+    parser.add_argument("output", help="new folder for the tokenized mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)

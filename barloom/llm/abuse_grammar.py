@@ -38,7 +38,7 @@ WORDS = {
     QUOTE: '" “ ” „ « »',
     PAUSE: ",",
 }
-CLAUSE_ENDS = ".!?;\n"
+CLAUSE_ENDS = ".!?;"
 
 _NEGATION_REACH, _TARGET_REACH, _TARGET_WAIT, _EMPHASIS_REACH = 3, 4, 2, 4
 

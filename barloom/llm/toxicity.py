@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,16 +21,18 @@ from pyspark.sql import functions as F
 
 from barloom.llm import abuse_grammar as grammar
 from barloom.llm.adam import Adam
-from barloom.llm.arrays import from_lists, portions
+from barloom.llm.arrays import from_lists, portions, ranges, starts_of
 from barloom.llm.frames import text_bytes, unwrap, wrap
-from barloom.llm.pieces import number_pieces, split
+from barloom.llm.pieces import number_pieces
 from barloom.llm.tasks import PORTION_BYTES, map_texts
 from barloom.session import written
+from barloom.sources.tables import spread
 
-_TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n,\"“”„«»]")
+_TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;,\"“”„«»]")
 _CLASS_OF = {word: kind for kind, words in grammar.WORDS.items() for word in words.split()}
 _CLASS_OF |= dict.fromkeys(grammar.CLAUSE_ENDS, grammar.END)
 _STEM_LENGTHS = (4, 5, 6, 7)
+_TERMS_PER_WORD = 1 + len(_STEM_LENGTHS)
 _QUOTED_TOKENS, _PAGE_TOKENS = 6, 400
 # A word says nothing new once it has matched this often in the same way within a text.
 _TELLING_REPEATS = 3
@@ -99,7 +102,7 @@ def train_toxicity_model(
     ``min_evidence``. Equal texts count once, and an id with both labels is toxic. Without
     examples of both kinds the untrained model is returned.
     """
-    examples = _sample(documents, labels, max_examples)
+    examples = spread(_sample(documents, labels, max_examples))
     (toxic_share,) = examples.agg(F.avg("toxic")).first()
     if toxic_share in (None, 0, 1):
         return ToxicityModel()
@@ -129,7 +132,7 @@ class _Matcher:
     def scan(self, texts: list[bytes]) -> Iterator[tuple[float, list[_Match]]]:
         """Per text, its length relative to a page, and its matches."""
         words, numbered = _tokenize(texts)
-        classes = np.array([self._class_of(word) for word in words], np.int8)
+        classes = self._classes(pa.array(words, pa.string()))
         for numbers in numbered:
             matches, repeats = [], Counter()
             for place, marks, factor in self._transduce(classes[numbers]):
@@ -142,10 +145,12 @@ class _Matcher:
                 matches.append(_Match(weight, " ".join(words[n] for n in around), terms, marks))
             yield max(len(numbers) / _PAGE_TOKENS, 0.25), matches
 
-    def _class_of(self, word: str) -> int:
-        if word in _CLASS_OF:
-            return _CLASS_OF[word]
-        return grammar.WORD if self._cues.keys().isdisjoint(_terms(word)) else grammar.INSULT
+    def _classes(self, words: pa.Array) -> np.ndarray:
+        known = pc.index_in(words, pa.array(list(_CLASS_OF)))
+        fitting = pc.is_in(_all_terms(words), pa.array(list(self._cues), pa.string()))
+        is_cue = np.asarray(fitting).reshape(_TERMS_PER_WORD, len(words)).any(axis=0)
+        otherwise = pa.array(np.where(is_cue, grammar.INSULT, grammar.WORD))
+        return np.asarray(pc.coalesce(pa.array(_CLASS_OF.values()).take(known), otherwise), np.int8)
 
     def _transduce(self, classes: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """The position of the cue, the marks and the arc weight of each match."""
@@ -164,14 +169,34 @@ class _Matcher:
 
 
 def _tokenize(texts: list[bytes]) -> tuple[list[str], list[np.ndarray]]:
+    """Texts are cut at white space, which is fast; the pattern sees each distinct chunk once."""
     lowered = (text.decode(errors="replace").lower().replace("’", "'") for text in texts)
-    return number_pieces(split(_TOKEN, text) for text in lowered)
+    spaced = pa.array((text.replace("\n", " ; ") for text in lowered), pa.string())
+    chunks = pc.ascii_split_whitespace(spaced)
+    distinct = chunks.flatten().dictionary_encode()
+    tokens = list(map(_TOKEN.findall, np.asarray(distinct.dictionary)))
+    words, (numbers,) = number_pieces([chain.from_iterable(tokens)])
+    counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    starts = starts_of(counts)
+    by_text = np.split(np.asarray(distinct.indices), np.asarray(chunks.offsets)[1:-1])
+    return words, [numbers[ranges(starts[own], counts[own])] for own in by_text]
 
 
 def _terms(word: str) -> list[str]:
     return [word, *[word[:length] + "*" for length in _STEM_LENGTHS if length <= len(word)]]
 
 
+def _all_terms(words: pa.Array) -> pa.Array:
+    """The words, then their stems of each length; a word that is too short stands for itself."""
+    lengths = pc.utf8_length(words)
+
+    def stems(length: int) -> pa.Array:
+        starred = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        return pc.if_else(pc.greater_equal(lengths, length), starred, words)
+
+    return pa.concat_arrays([words, *map(stems, _STEM_LENGTHS)])
+
+
 def _logistic(log_odds: np.ndarray | float) -> np.ndarray | float:
     return np.exp(-np.logaddexp(0, -log_odds))
 
@@ -210,15 +235,14 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, min_evidence: float)
 
 def _term_counts(texts: list[bytes], labels: list[int]) -> pa.RecordBatch:
     words, numbered = _tokenize(texts)
-    width = 1 + len(_STEM_LENGTHS)
-    padded = (term for word in words for term in (_terms(word) * width)[:width])
-    terms, (terms_of,) = number_pieces([padded])
-    terms_of = terms_of.reshape(-1, width)
+    encoded = _all_terms(pa.array(words, pa.string())).dictionary_encode()
+    terms = encoded.dictionary
+    terms_of = np.asarray(encoded.indices).reshape(_TERMS_PER_WORD, len(words)).T.copy()
     counts = np.zeros((2, len(terms)), np.int64)
     for numbers, label in zip(numbered, labels):
         # An indexed addition adds once however often an index repeats, so this counts texts.
         counts[label][terms_of[numbers]] += 1
-    return pa.record_batch([pa.array(terms, pa.string()), *counts], ["term", "clean", "toxic"])
+    return pa.record_batch([terms, *counts], ["term", "clean", "toxic"])
 
 
 def _match_counts(model: ToxicityModel) -> Column:

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.adam import Adam
 from barloom.llm.frames import text_bytes, unwrap, wrap
 from barloom.llm.tasks import map_texts
+from barloom.session import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -80,9 +81,10 @@ def train_language_network(
 ) -> LanguageNetwork:
     """Fit a network with ``filters`` filters of each width to the ``lang`` of labelled documents.
 
-    It sees a sample: a kilobyte from each of at most ``texts_per_language`` documents per language
-    and ``max_texts`` in all, chosen by hash. Rows without an id, a language or a letter are
-    skipped, and repeated rows count once. The same rows give the same network.
+    It sees a sample, chosen by the hash of the id: a kilobyte from each of about
+    ``texts_per_language`` documents per language, and never more than ``max_texts`` in all. Rows
+    without a language or a letter are skipped, and equal texts count once. The same rows give the
+    same network.
     """
     examples = _sample(labelled, texts_per_language, max_texts)
     languages = sorted({lang for lang, _ in examples})
@@ -130,15 +132,19 @@ def _has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, per_language: int, most: int) -> list[tuple[str, bytes]]:
-    """Ids are chosen first, so no text is shuffled; languages take turns if ``most`` cuts in."""
-    usable = labelled.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & _has_letter())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
-    turns = usable.select("doc_id", "lang", F.row_number().over(by_hash).alias("turn"))
-    chosen = turns.where(F.col("turn") <= per_language).orderBy("turn", "lang").limit(most)
+    """Each language is thinned to its quota where it lies, so none gathers in one task."""
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
+    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most)
+    counts = materialize(counts)
+    quota = min(per_language, most // max(counts.count(), 1))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
     spare = F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0))
     start = F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1
-    excerpts = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select(
-        "lang", F.substring(text_bytes(), start, _EXCERPT_BYTES).alias("excerpt")
+    excerpts = (
+        usable.select("doc_id", "lang", "text")
+        .join(F.broadcast(counts), "lang")
+        .where(draw * F.col("count") < quota)
+        .select("lang", F.substring(text_bytes(), start, _EXCERPT_BYTES).alias("excerpt"))
     )
     bounded = excerpts.distinct().orderBy(F.xxhash64("excerpt"), "lang").limit(most)
     return [(row.lang, bytes(row.excerpt)) for row in bounded.collect()]

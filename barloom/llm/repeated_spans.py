@@ -37,7 +37,7 @@ _UNIQUE, _SHARED, _COMMON = range(3)
 _SHARDS_PER_BLOCK = 32
 _SMALLEST_BLOCK = 1 << 18
 # A run of windows: its document, the checksum of that text, its byte offset there and its length.
-_RUN = (np.int64, np.uint32, np.int32, np.int32)
+_RUN = (np.int64, np.int64, np.int32, np.int32)
 # A mark removes a run, either for certain or if the window at an offset of the same text goes.
 _MARK = (*_RUN, np.int32)
 _CERTAIN = -1
@@ -54,8 +54,19 @@ def remove_repeats(
     so repeated rows get equal results. Rows without an id take no part, and null texts stay null.
     ``block_bytes`` is the text that a task holds at once; it does not affect the result.
     """
-    spans = written(repeated_spans(documents, min_bytes, block_bytes), "spans")
-    keyed = wrap(documents, doc_id=F.col("doc_id").cast("long"), checksum=F.crc32(text_bytes()))
+    if min_bytes < 2:
+        raise ValueError("a repeat needs at least 2 bytes")
+    doc_id = F.col("doc_id").cast("long")
+    size, is_key = documents.agg(
+        F.sum(F.octet_length("text")), F.count("*") == F.count_distinct(doc_id)
+    ).first()
+    # The checksum tells apart the texts of one id. It costs nothing to shuffle where it is 0.
+    checksum = F.lit(0).cast("long") if is_key else F.xxhash64(text_bytes())
+    keyed = wrap(documents, doc_id=doc_id, checksum=checksum)
+    texts = documents.where(doc_id.isNotNull() & (F.octet_length("text") >= min_bytes))
+    texts = texts.select(doc_id, checksum.alias("checksum"), text_bytes().alias("text"))
+    spans = _spans(texts if is_key else texts.distinct(), size or 1, min_bytes, block_bytes)
+    spans = written(spans, "spans")
     touched = F.when(F.col("removed").isNotNull(), text_bytes("row.text"))
     cut = F.arrow_udf(_cut, "kept binary, text string")(touched, "removed")
     return unwrap(
@@ -66,23 +77,13 @@ def remove_repeats(
     )
 
 
-def repeated_spans(documents: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
-    """``doc_id``, the text's ``checksum`` and the ``removed`` ranges of each text that has any."""
-    if min_bytes < 2:
-        raise ValueError("a repeat needs at least 2 bytes")
-    texts = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
-    texts = texts.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    size, repeats = texts.agg(
-        F.sum(F.length("text")), F.count("*") > F.count_distinct("doc_id")
-    ).first()
-    size = size or 1
-    cores = documents.sparkSession.sparkContext.defaultParallelism
+def _spans(texts: DataFrame, size: int, min_bytes: int, block_bytes: int) -> DataFrame:
+    """``doc_id``, ``checksum`` and the ``removed`` ranges of each text that has any."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     count = max(ceil(size / block_bytes), min(4 * cores, ceil(size / _SMALLEST_BLOCK)))
     steps = _Steps(min_bytes, count, max(1, block_bytes // _SHARDS_PER_BLOCK))
 
-    texts = (texts.distinct() if repeats else texts).withColumns(
-        {"checksum": F.crc32("text"), "block": F.pmod(F.xxhash64("doc_id"), F.lit(count))}
-    )
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "checksum"), F.lit(count)))
     reports = _per_group(texts, "block", steps.report_anchors)
     verdicts = _per_group(reports, "receiver", steps.judge_anchors)
     judged = texts.groupBy("block").cogroup(verdicts.groupBy("receiver"))

@@ -92,6 +92,16 @@ def test_later_copies_go_and_first_ones_stay(spark, length, block_bytes):
     assert remaining[rows[len(texts) - 3][0]] == "xx"
 
 
+def test_many_texts_of_one_id_are_judged_one_by_one(spark):
+    passage = prose(1, 40)
+    rows = [(1, f"{passage} plumless"), *((2, prose(seed, 20) + passage) for seed in range(2, 300))]
+    # These two words have the same CRC-32, and so have any two texts that go on alike from them.
+    rows += [(2, f"plumless {passage}"), (2, f"buckeroo {passage}"), (0, f"plumless {passage}")]
+    result = remove_repeats(frame(spark, [*rows, (2, "short")], DOCUMENTS), 50, 20_000)
+    expected = [(row[0], kept) for row, (_, kept) in plain_cuts([*rows, (2, "short")], 50).items()]
+    assert sorted(result.select("doc_id", "kept").collect()) == sorted(expected)
+
+
 def test_an_empty_table_and_one_without_repeats(spark):
     assert remove_repeats(frame(spark, [], DOCUMENTS)).isEmpty()
     (row,) = remove_repeats(frame(spark, [(1, prose(1, 99))], DOCUMENTS)).collect()

@@ -16,7 +16,6 @@ only choose where bytes meet; every match is decided on the bytes themselves.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from barloom.llm.anchors import anchor_runs, window_hashes
 from barloom.llm.arrays import portions, positions_by_value, ranges, runs, starts_of, to_lists
 from barloom.llm.frames import text_bytes, unwrap, wrap
-from barloom.llm.parcels import PARCELS, pack, post, unpack
+from barloom.llm.parcels import PARCELS, Exchange, Parcels, district_size, post
 from barloom.llm.suffix_arrays import longest_previous_factors, suffix_order
 from barloom.session import written
 
@@ -44,7 +43,7 @@ _CERTAIN = -1
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 50, block_bytes: int = 8 << 20
+    documents: DataFrame, min_bytes: int = 50, block_bytes: int = 8 << 20, fan_out: int = 4_096
 ) -> DataFrame:
     """Cut every byte covered by ``min_bytes`` bytes that also stand in a document of smaller id.
 
@@ -52,7 +51,8 @@ def remove_repeats(
     remain. ``text`` becomes those bytes, less any character that a cut went through. Matches are
     judged on the input and never cross documents. A passage that only repeats within one id stays,
     so repeated rows get equal results. Rows without an id take no part, and null texts stay null.
-    ``block_bytes`` is the text that a task holds at once; it does not affect the result.
+    ``block_bytes`` is the text that a task holds at once, and more than ``fan_out`` blocks reach
+    each other through relays. Neither affects the result.
     """
     if min_bytes < 2:
         raise ValueError("a repeat needs at least 2 bytes")
@@ -62,11 +62,14 @@ def remove_repeats(
     ).first()
     # The checksum tells apart the texts of one id. It costs nothing to shuffle where it is 0.
     checksum = F.lit(0).cast("long") if is_key else F.xxhash64(text_bytes())
-    keyed = wrap(documents, doc_id=doc_id, checksum=checksum)
     texts = documents.where(doc_id.isNotNull() & (F.octet_length("text") >= min_bytes))
     texts = texts.select(doc_id, checksum.alias("checksum"), text_bytes().alias("text"))
-    spans = _spans(texts if is_key else texts.distinct(), size or 1, min_bytes, block_bytes)
-    spans = written(spans, "spans")
+    size, cores = size or 1, documents.sparkSession.sparkContext.defaultParallelism
+    blocks = max(ceil(size / block_bytes), min(4 * cores, ceil(size / _SMALLEST_BLOCK)))
+    steps = _Steps(min_bytes, blocks, block_bytes, district_size(blocks, fan_out))
+    spans = written(_spans(texts if is_key else texts.distinct(), steps), "spans")
+
+    keyed = wrap(documents, doc_id=doc_id, checksum=checksum)
     touched = F.when(F.col("removed").isNotNull(), text_bytes("row.text"))
     cut = F.arrow_udf(_cut, "kept binary, text string")(touched, "removed")
     return unwrap(
@@ -77,18 +80,16 @@ def remove_repeats(
     )
 
 
-def _spans(texts: DataFrame, size: int, min_bytes: int, block_bytes: int) -> DataFrame:
+def _spans(texts: DataFrame, steps: "_Steps") -> DataFrame:
     """``doc_id``, ``checksum`` and the ``removed`` ranges of each text that has any."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    count = max(ceil(size / block_bytes), min(4 * cores, ceil(size / _SMALLEST_BLOCK)))
-    steps = _Steps(min_bytes, count, max(1, block_bytes // _SHARDS_PER_BLOCK))
-
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "checksum"), F.lit(count)))
-    reports = _per_group(texts, "block", steps.report_anchors)
-    verdicts = _per_group(reports, "receiver", steps.judge_anchors)
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "checksum"), F.lit(steps.blocks)))
+    reports = steps.reports.deliver(_per_group(texts, "block", steps.report_anchors))
+    verdicts = steps.verdicts.deliver(_per_group(reports, "receiver", steps.judge_anchors))
     judged = texts.groupBy("block").cogroup(verdicts.groupBy("receiver"))
     suffixes = judged.applyInArrow(lambda rows, reply: steps.send_suffixes(rows, reply), PARCELS)
-    marks = _per_group(suffixes, "receiver", steps.mark_copies)
+    marks = _per_group(steps.suffixes.deliver(suffixes), "receiver", steps.mark_copies)
+    home = F.greatest("receiver", F.bitwise_not("receiver"))
+    marks = steps.marks.deliver(marks).withColumn("receiver", home)
     spans = f"doc_id long, checksum long, removed {SPANS}"
     return _per_group(marks, "receiver", steps.merge_marks, spans)
 
@@ -114,17 +115,19 @@ class _Block:
     def describe(self, starts: np.ndarray, windows: np.ndarray) -> list[np.ndarray]:
         """The columns by which other tasks know these runs of windows."""
         text = np.searchsorted(self.bounds, starts, "right") - 1
-        columns = self.doc_id[text], self.checksum[text], starts - self.bounds[text], windows
-        return [column.astype(kind) for column, kind in zip(columns, _RUN)]
+        return [self.doc_id[text], self.checksum[text], starts - self.bounds[text], windows]
 
 
-@dataclass(frozen=True)
 class _Steps:
     """What the tasks of each stage do. Every stage has as many groups as there are blocks."""
 
-    length: int
-    blocks: int
-    shard_windows: int
+    def __init__(self, length: int, blocks: int, block_bytes: int, district: int):
+        self.length, self.blocks = length, blocks
+        self.shard_windows = max(1, block_bytes // _SHARDS_PER_BLOCK)
+        self.reports = Exchange((np.uint32, np.uint32, bool), district)
+        self.verdicts = Exchange((np.uint8,), district)
+        self.suffixes = Exchange((np.uint8, *_RUN), district, carries_bytes=True)
+        self.marks = Exchange(_MARK, district)
 
     def report_anchors(self, rows: pa.Table) -> pa.Table:
         """Each anchor of a block once, with its windows and whether two documents have it."""
@@ -136,23 +139,23 @@ class _Steps:
         windows = np.add.reduceat(block.runs.windows[order], first)
         # The high half of an anchor picks the receiver, in rising order; only the low half is sent.
         receivers = (anchor[first] >> 32) * self.blocks >> 32
-        columns = anchor[first].astype(np.uint32), windows.astype(np.uint32), several
-        return post(block.number, _parcels_by(receivers, columns))
+        return post(block.number, self.reports.pack(receivers, [anchor[first], windows, several]))
 
     def judge_anchors(self, reports: pa.Table) -> pa.Table:
         """A verdict on every anchor reported, back to its block and in the order of the report."""
-        senders, anchor, windows, several = unpack(reports, np.uint32, np.uint32, bool)
+        senders, anchor, windows, several = self.reports.unpack(reports)
         _, number = np.unique(anchor, return_inverse=True)
         shared = np.bincount(number, 1 + several) > 1
         common = np.bincount(number, windows) > self.shard_windows / 4
-        verdicts = np.where(shared, np.where(common, _COMMON, _SHARED), _UNIQUE).astype(np.uint8)
-        return post(reports["receiver"][0].as_py(), _parcels_by(senders, [verdicts[number]]))
+        verdicts = np.where(shared, np.where(common, _COMMON, _SHARED), _UNIQUE)[number]
+        return post(reports["receiver"][0].as_py(), self.verdicts.pack(senders, [verdicts]))
 
     def send_suffixes(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         """The block's windows that may be, or may have, a copy."""
         block = _Block(rows, self.length)
         anchor, start, windows, _ = block.runs
-        _, verdicts = unpack(replies.sort_by("sender"), np.uint8)
+        judges, verdicts = self.verdicts.unpack(replies)
+        verdicts = verdicts[np.argsort(judges, kind="stable")]
         verdict = verdicts[np.unique(anchor, return_inverse=True)[1]]
         shared, common = verdict == _SHARED, np.flatnonzero(verdict == _COMMON)
         parcels = list(self._to_shards(block, anchor[shared], start[shared], windows[shared]))
@@ -164,10 +167,9 @@ class _Steps:
     def mark_copies(self, received: pa.Table) -> pa.Table:
         """The runs of windows that have a full previous factor, back to their blocks."""
         if (receiver := received["receiver"][0].as_py()) < 0:
-            return post(receiver, ((~receiver, marks) for marks in received["parcel"].to_pylist()))
-        senders, *described, shard, data = unpack(received, *_RUN, np.uint8, np.uint8)
-        doc_id, checksum, offset, windows = described
-        start = starts_of(windows + self.length - 1)
+            return received
+        senders, shard, doc_id, checksum, offset, sizes, data = self.suffixes.unpack(received)
+        start, windows = starts_of(sizes), sizes - self.length + 1
         found = []
         for _, own in positions_by_value(shard):
             copied = self._copied(data, start[own], windows[own], doc_id[own])
@@ -175,11 +177,11 @@ class _Steps:
         first, counts = map(np.concatenate, zip(*found))
         run = np.searchsorted(start, first, "right") - 1
         columns = doc_id[run], checksum[run], offset[run] + first - start[run], counts
-        return post(receiver, _parcels_by(senders[run], _marks(columns, _CERTAIN)))
+        return post(receiver, self.marks.pack(senders[run], _marks(columns, _CERTAIN)))
 
     def merge_marks(self, marks: pa.Table) -> pa.Table:
         """The maximal byte ranges that the marked windows of each text cover."""
-        doc_id, checksum, start, windows = _upheld(*unpack(marks, *_MARK)[1:])
+        doc_id, checksum, start, windows = _upheld(*self.marks.unpack(marks)[1:])
         stop = start + windows + self.length - 1
         text = np.repeat(*runs(doc_id, checksum)) << 32
         stop = np.maximum.accumulate(text + stop) - text
@@ -193,20 +195,22 @@ class _Steps:
 
     def _to_shards(
         self, block: _Block, hashes: np.ndarray, start: np.ndarray, windows: np.ndarray
-    ) -> Iterator[tuple[int, bytes]]:
+    ) -> Parcels:
         receivers, shard = np.divmod(hashes % (self.blocks * _SHARDS_PER_BLOCK), _SHARDS_PER_BLOCK)
-        columns = *block.describe(start, windows), shard.astype(np.uint8)
-        for receiver, own in positions_by_value(receivers):
-            data = block.data[ranges(start[own], windows[own] + self.length - 1)]
-            yield receiver, pack(*(column[own] for column in columns), data)
-
-    def _sorted_locally(
-        self, block: _Block, start: np.ndarray, windows: np.ndarray
-    ) -> Iterator[tuple[int, bytes]]:
-        """Send on one first copy of each window. Marks go straight home, by a negative receiver."""
+        described = block.describe(start, windows + self.length - 1)
+        return self.suffixes.pack(receivers, [shard, *described, block.data], start)
+
+    def _to_home(self, block: _Block, marks: Sequence[np.ndarray]) -> Parcels:
+        """Marks that a block makes itself pass all later stages by its negated number."""
+        parcels = self.marks.pack(np.full(len(marks[0]), block.number), marks)
+        return ((~block.number, parcel) for _, parcel in parcels)
+
+    def _sorted_locally(self, block: _Block, start: np.ndarray, windows: np.ndarray) -> Parcels:
+        """Send on one first copy of each window, and mark the others here."""
         copied = self._copied(block.data, start, windows, block.describe(start, windows)[0])
         positions = ranges(start, windows)
-        yield ~block.number, pack(*_marks(block.describe(*_stretches(positions[copied])), _CERTAIN))
+        later = block.describe(*_stretches(positions[copied]))
+        yield from self._to_home(block, _marks(later, _CERTAIN))
 
         data, suffixes = self._gather(block.data, start, windows)
         positions, suffixes = positions[~copied], suffixes[~copied]
@@ -224,7 +228,7 @@ class _Steps:
         begin, count = runs(source, np.cumsum(np.diff(positions, prepend=0) > self.length))
         covered = positions[begin], positions[begin + count - 1] - positions[begin] + 1
         condition = source[begin] - block.bounds[text[begin]]
-        yield ~block.number, pack(*_marks(block.describe(*covered), condition))
+        yield from self._to_home(block, _marks(block.describe(*covered), condition))
 
     def _copied(
         self, data: np.ndarray, start: np.ndarray, windows: np.ndarray, doc_id: np.ndarray
@@ -242,14 +246,8 @@ class _Steps:
         return data[ranges(start, sizes)], ranges(starts_of(sizes), windows)
 
 
-def _parcels_by(receivers: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[int, bytes]]:
-    for receiver, own in positions_by_value(receivers):
-        yield receiver, pack(*(column[own] for column in columns))
-
-
-def _marks(described: Sequence[np.ndarray], condition: np.ndarray | int) -> list[np.ndarray]:
-    columns = np.broadcast_arrays(*described, condition)
-    return [column.astype(kind) for column, kind in zip(columns, _MARK)]
+def _marks(described: Sequence[np.ndarray], condition: np.ndarray | int) -> Sequence[np.ndarray]:
+    return np.broadcast_arrays(*described, condition)
 
 
 def _upheld(*marks: np.ndarray) -> Iterator[np.ndarray]:

@@ -91,7 +91,7 @@ def drop_near_duplicates(
     )
     affected = written(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
     keyed = wrap(documents, doc_id=F.col("doc_id").cast("long"))
-    judged = look_up(keyed, affected.drop("rows"), ["doc_id"], "doc_id")
+    judged = look_up(keyed, affected.drop("rows"), ["doc_id"], "row.text")
     single = unwrap(judged.where(F.col("kept").isNull()))
     if affected.where("kept").isEmpty():
         return single

@@ -10,6 +10,7 @@ import xxhash
 from barloom.llm import queries
 from barloom.llm.hamming_trie import link_classes
 from barloom.llm.simhash import drop_near_duplicates, simhash_groups, top_masks
+from barloom.operators import skew
 from tests.builders import frame, tuples
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, prose, rows_of, smallest_reachable
 
@@ -62,7 +63,9 @@ def test_groups_of_odd_texts_and_of_a_cluster_split_into_tiles(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-def test_one_document_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_one_document_of_each_group_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     text, other = prose(1, 900), prose(2, 50)
     rows = [(3, text, 1), (1, text + " end", 2), (1, text + " end", 2), (2, other, 3)]
     rows += [(None, text, 4), (7, None, 5), (8, "", 6)]

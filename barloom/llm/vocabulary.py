@@ -3,6 +3,7 @@
 import base64
 import os
 from collections.abc import Mapping
+from re import Pattern
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,39 @@ from barloom.llm.pieces import as_bytes
 # The GPT-2 split: contractions, then letters, digits or other signs after an optional space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and the numbers that Unicode gained after version 16, as ranges of code points.
+_LATER_CHARACTERS = {
+    r"\p{L}": """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+        107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8
+        16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+        191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+        1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+        2CEA2-2CEAD 323B0-33479 3D000-3FC3F""",
+    r"\p{N}": "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6",
+}
+
 _FEWEST_IN_STEP = 24
 _CACHED_BYTES = 1 << 15
 
 
+def compile_split(pattern: str) -> Pattern:
+    """The pattern with the letters and numbers of Unicode 16, which tiktoken splits by.
+
+    The ``regex`` package knows later ones too, and would give texts that hold them other ids.
+    """
+    for kind, later in _LATER_CHARACTERS.items():
+        listed = regex.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), later)
+        # The one wide range spares the common scripts a look at each of the narrow ones.
+        pattern = pattern.replace(kind, f"[{kind}--[[{listed[0]}-{listed[-1]}]&&[{listed}]]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 class Vocabulary:
     """Tokens with their ranks, which are also their ids, and the pattern that splits a text."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = dict(ranks)
-        self.pattern = regex.compile(pattern)
+        self.pattern = compile_split(pattern)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])

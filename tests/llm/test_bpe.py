@@ -3,13 +3,15 @@
 import hashlib
 
 import numpy as np
+import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.llm import bpe, queries
 from barloom.llm.merge_trees import merge_piece
-from barloom.llm.vocabulary import Vocabulary
+from barloom.llm.vocabulary import Vocabulary, compile_split
 from tests.builders import frame, tuples
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, prose, rows_of
 
@@ -38,8 +40,17 @@ def test_trees_alone_and_in_step_agree_with_the_encoder(vocabulary, tokenize, wo
     assert counts.tolist() == [len(tokenize(word)) for word in words]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_code_point_has_the_class_that_the_encoder_gives_it(kind):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    encoder = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    expected = set(bytes(encoder.encode_ordinary(text)).decode())
+    assert not expected ^ set(compile_split(kind).findall(text))
+
+
 def test_odd_and_long_texts_encode_and_decode(spark, vocabulary, tokenize):
     texts = [*ODD_TEXTS, "x", "ab" * 30_000, " " * 999 + "=" * 999, prose(1, 2_000) * 100]
+    texts.append("\u088f's \U00011de0'll")
     rows = [(None, text, number, "own") for number, text in enumerate(texts)]
     documents = frame(spark, rows, f"{DOCUMENTS}, encoded int, token_ids string")
     decoded = bpe.decode(bpe.encode(documents, vocabulary), vocabulary)

@@ -106,19 +106,17 @@ def correlated_pairs(
 
     def verify(block: pa.Table) -> pa.Table:
         one, other, r = _links(block, threshold)
-        for bucket in _to_matrix(block["earlier"].combine_chunks()).T:
+        # Hashing again is cheaper than shuffling all earlier buckets with every copy of a vector.
+        in_band = hashing.buckets(_to_matrix(block["vector"].combine_chunks()), seed).T
+        for bucket in in_band[: block["band"][0].as_py()]:
             unseen = bucket[one] != bucket[other]
             one, other, r = one[unseen], other[unseen], r[unseen]
         codes = block["code"]
         return pa.table({"one": codes.take(one), "other": codes.take(other), "r": r})
 
-    hashed = (
-        vectors.withColumn("buckets", buckets("vector"))
-        .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
-        .withColumn("earlier", F.slice("buckets", 1, F.col("band")))
-    )
+    hashed = vectors.select("*", F.posexplode_outer(buckets("vector")).alias("band", "bucket"))
     found = (
-        assign_blocks(hashed.drop("buckets"), ["band", "bucket"], tile_size)
+        assign_blocks(hashed, ["band", "bucket"], tile_size)
         .groupBy("band", "bucket", *BLOCK)
         .applyInArrow(verify, "one string, other string, r double")
     )

@@ -23,7 +23,8 @@ def as_bytes(text: str) -> bytes:
 def split(pattern: Pattern, text: str) -> Iterable[str]:
     """All matches of a pattern; those of a very long text are made as they are read."""
     if len(text) <= _SPLIT_AT_ONCE and not pattern.groups:
-        return pattern.findall(text)
+        # By default the interpreter lock is given up and taken again for every match.
+        return pattern.findall(text, concurrent=False)
     return (match[0] for match in pattern.finditer(text))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from re import Pattern
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 
@@ -58,7 +59,9 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self._pairs, self._merged = np.array([*sorted(halves), (1 << 62, NO_RANK)]).T.copy()
+        self._pairs = pd.Index([pair for pair, _ in halves], np.int64)
+        # The index gives -1 for a pair that does not merge, which picks the last entry.
+        self._merged = np.array([*(rank for _, rank in halves), NO_RANK])
 
     @classmethod
     def read(
@@ -103,5 +106,4 @@ class Vocabulary:
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[found] == pairs, self._merged[found], NO_RANK)
+        return self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)

@@ -18,15 +18,19 @@ from barloom.llm.vocabulary import Vocabulary
 from barloom.session import build_session, written
 from barloom.sources.tables import spread
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a grammar trained on the folder's labelled documents rejects; null texts stay."""
+    _limit_batches(spark)
     labelled = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(spread(docs), train_toxicity_model(*labelled))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group; all texts without words form one group."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -35,6 +39,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A document goes if cutting leaves only white space. One that loses nothing stays as it is.
     """
+    _limit_batches(spark)
     wrapped = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     # The wrapped copy of the text is blanked, so that the text is shuffled only once.
     wrapped = wrapped.withColumn("row", F.col("row").withField("text", F.lit("")))
@@ -53,6 +58,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, none for a null text, and whether they decode to that text."""
+    _limit_batches(spark)
     encoded = bpe.encode(docs, Vocabulary.read(queries.VOCABULARY_FILE), round_trip=True)
     intact = (F.col("decoded") == text_bytes()).alias("round_trips")
     return encoded.select("doc_id", "source", "n_tokens", "token_ids", intact)
@@ -75,6 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size of its own.
+
+    Both sides hold a batch outside the heap, in the little memory that an executor has there.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder of the documents and labels tables")

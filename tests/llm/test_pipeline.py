@@ -52,5 +52,15 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenize):
         assert row.round_trips and row.token_ids == tokenize(left[row.doc_id] or "")
 
 
+def test_batches_are_limited_unless_the_session_chose_their_size(spark):
+    setting, docs = "spark.sql.execution.arrow.maxBytesPerBatch", frame(spark, [], SCHEMA)
+    spark.conf.set(setting, "1m")
+    corpus_pipeline.tokenized(spark, docs, "")
+    chosen = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    corpus_pipeline.tokenized(spark, docs, "")
+    assert (chosen, spark.conf.get(setting)) == ("1m", str(8 << 20))
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, {})).isEmpty()

@@ -24,6 +24,8 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+# Words that mark the hosts of gambling, adult and pill-selling sites.
+SPAM_WORDS = "adult bet bets betting casino escort lottery pills poker porn viagra xxx".split()
 
 # What the rules decide and how large the sources are, in DuckDB's dialect, for the tests.
 URL_RULE_VERDICTS_SQL = """
@@ -113,9 +115,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A verdict on every page's URL. The URLs that a rule decides teach the trees the others."""
+    """A verdict on every page's URL: a rule's, else that of trees that know the looks of spam.
+
+    The trees learn from hosts with a spam word. The rules would mislead them, as they pick sections
+    of sites and say nothing about the sites that they leave out.
+    """
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    model = url_filter.train_url_model(url_filter.apply_rules(pages, URL_RULES))
+    model = url_filter.train_url_model(url_filter.label_by_words(pages, SPAM_WORDS))
     return url_filter.judge_urls(pages, model, URL_RULES).drop("url")
 
 

@@ -61,6 +61,16 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return unwrap(fitted, host=host, path=path, rule=F.col("best")[0], verdict=F.col("best")[1])
 
 
+def label_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Add a ``verdict`` to learn from where nobody has labelled URLs: block, or else allow.
+
+    A URL is blocked if one of the lower-case ``words`` is a whole run of letters in its host. A URL
+    that is null or has no host gets no verdict.
+    """
+    listed = F.arrays_overlap(F.split(_host(), "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
+    return pages.withColumn("verdict", F.when(listed, BLOCK).when(_part(1) != "", ALLOW))
+
+
 def train_url_model(pages: DataFrame, max_examples: int = 50_000, **boosting: float) -> UrlModel:
     """Learn from the rows of ``pages`` whose ``verdict`` is allow or block.
 

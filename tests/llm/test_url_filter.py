@@ -1,11 +1,19 @@
 """URL rules, features and boosted trees. All addresses here are made up for the test."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm import queries
 from barloom.llm.boosted_trees import fit_trees, probability
-from barloom.llm.url_filter import apply_rules, judge_urls, lexical_features, train_url_model
+from barloom.llm.url_filter import (
+    apply_rules,
+    judge_urls,
+    label_by_words,
+    lexical_features,
+    train_url_model,
+)
 from tests.builders import frame, tuples
 from tests.comparison import assert_same_table
 from tests.llm.samples import prose, run_sql
@@ -31,6 +39,20 @@ def test_the_longest_fitting_rule_decides(spark):
     assert {row.url: row[1:] for row in ruled} == cases
 
 
+def test_whole_words_of_the_host_label_a_url(spark):
+    cases = {
+        "http://Best-CASINO24.example/": "block",
+        "http://alphabet.example/": "allow",
+        "http://news.example/casino?bet": "allow",
+        "casino.example": None,
+        "": None,
+        None: None,
+    }
+    pages = frame(spark, [(url, "own") for url in cases], LABELLED)
+    assert dict(label_by_words(pages, ["bet", "casino"]).collect()) == cases
+    assert label_by_words(pages, []).where("verdict = 'block'").isEmpty()
+
+
 def test_lexical_features(spark):
     pages = frame(spark, [("ab://a-b.c/11/2?x=1&y#a&b",), ("aabc",), (None,)], "url string")
     full, plain, null = pages.withColumns(lexical_features()).drop("url").collect()
@@ -71,7 +93,12 @@ def test_without_labels_everything_is_allowed(spark):
 
 def test_the_query_follows_the_rules_and_judges_the_rest(spark, corpus):
     result = queries.url_verdicts(spark, corpus)
-    assert {row.verdict for row in result.collect()} == {"allow", "block"}
+    rows = result.collect()
+    assert {row.verdict for row in rows} == {"allow", "block"}
+    unruled = {row for row in rows if row.rule is None}
+    spam = {row for row in unruled if set(re.split("[.-]", row.host)) & set(queries.SPAM_WORDS)}
+    assert {row.verdict for row in spam} == {"block"}
+    assert sum(row.verdict == "allow" for row in unruled - spam) >= 0.9 * len(unruled - spam)
     ruled = result.withColumn("verdict", F.expr("if(rule is null, null, verdict)"))
     expected = run_sql(queries.URL_RULE_VERDICTS_SQL, corpus)
     assert_same_table(ruled.drop("block_score").toArrow(), expected)

@@ -34,8 +34,6 @@ _CLASS_OF |= dict.fromkeys(grammar.CLAUSE_ENDS, grammar.END)
 _STEM_LENGTHS = (4, 5, 6, 7)
 _TERMS_PER_WORD = 1 + len(_STEM_LENGTHS)
 _QUOTED_TOKENS, _PAGE_TOKENS = 6, 400
-# A word says nothing new once it has matched this often in the same way within a text.
-_TELLING_REPEATS = 3
 
 # Before any labels, one bare insult does not make a text toxic, but an aimed one does.
 _PRIOR_BIAS, _PRIOR_CUE = -4.0, 3.0
@@ -54,7 +52,7 @@ class ToxicityModel:
 
     ``cues`` holds words and stems, which end in ``*``. A word weighs the sum of those that fit it.
     A text's matches are divided by its relative length to the power ``dilution``: at 0 their number
-    counts, at 1 their density.
+    counts, at 1 their density. Every match counts, so repeating a text never lowers its score.
     """
 
     cues: Mapping[str, float] = field(default_factory=_built_in_cues)
@@ -134,11 +132,8 @@ class _Matcher:
         words, numbered = _tokenize(texts)
         classes = self._classes(pa.array(words, pa.string()))
         for numbers in numbered:
-            matches, repeats = [], Counter()
+            matches = []
             for place, marks, factor in self._transduce(classes[numbers]):
-                repeats[numbers[place], marks] += 1
-                if repeats[numbers[place], marks] > _TELLING_REPEATS:
-                    continue
                 terms = [term for term in _terms(words[numbers[place]]) if term in self._cues]
                 around = numbers[max(0, place - _QUOTED_TOKENS) : place + _QUOTED_TOKENS]
                 weight = factor * sum(self._cues[term] for term in terms)

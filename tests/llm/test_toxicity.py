@@ -69,6 +69,20 @@ def test_labels_teach_new_stems(spark):
     assert kept == [(n,) for n in range(301) if n % 5 or n == 300]
 
 
+def test_a_toxic_page_stays_toxic_however_often_it_is_repeated(spark):
+    def text(number: int, words: int) -> str:
+        return f"{prose(number, words)}. " + "You idiot. " * 3
+
+    # The same insults make only the short texts toxic, so the model learns to weigh by length.
+    examples = [(n, text(n, 390 if n % 2 else 4_000)) for n in range(60)]
+    labels = frame(spark, [(n, n % 2) for n, _ in examples], LABELS)
+    model = train_toxicity_model(frame(spark, examples, DOCUMENTS), labels)
+    assert model.dilution > 0.5
+
+    rows = [(0, text(100, 4_000)), *((times, text(101, 390) * times) for times in (1, 10, 1_000))]
+    assert tuples(drop_toxic(frame(spark, rows, DOCUMENTS), model), "doc_id") == [(0,)]
+
+
 def test_without_both_labels_the_model_stays_untrained(spark):
     empty = frame(spark, [], DOCUMENTS)
     for documents in (empty, frame(spark, [(1, "fine")], DOCUMENTS)):

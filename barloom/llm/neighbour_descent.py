@@ -32,7 +32,7 @@ from barloom.session import written
 _CELL, _NEIGHBOURHOOD, _HUB = range(3)
 _CELL_ROWS, _SLICE_ROWS = 48, 64
 _SEED_TABLES, _FRESH_TABLES = 10, 4
-_AUDIT_BLOCK = 1_024
+_AUDIT_BLOCK, _PROBES_AT_ONCE = 1_024, 16_384
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,10 @@ class Descent:
     """How the graph is searched.
 
     It has settled when at most ``tolerance`` of the linked vectors gained a link in a pass. The
-    audit compares ``audit_rows`` vectors, chosen by hash, with all others; recall is the mean share
-    of their true links that the graph has. After ``max_passes`` too low a recall is an error.
+    audit compares ``audit_rows`` vectors, chosen by hash, with all others, and goes on with further
+    ones until ``audit_linked`` of them have a true link or none is left. The rarer links are, the
+    closer it comes to comparing all pairs. Recall is the mean share of their true links that the
+    graph has. After ``max_passes`` too low a recall is an error.
     """
 
     list_size: int = 10
@@ -50,6 +52,7 @@ class Descent:
     audit_rows: int = 1_000
     min_recall: float = 0.99
     max_passes: int = 20
+    audit_linked: int = 100
 
 
 def embedding_duplicates(
@@ -63,7 +66,8 @@ def embedding_duplicates(
     Vectors link if their cosine reaches ``threshold`` and they agree in length and in the column
     ``within``. The smallest id of each component is kept. A null label links with nothing, nor does
     a vector that is null, zero or not finite. Rows without an id are left out, and of rows that
-    share one, the smallest counts. Equal vectors enter the graph once.
+    share one, the smallest counts. Equal vectors enter the graph once. The recall is null if no
+    two distinct vectors link, as there is then nothing to measure.
     """
     label = F.col(within) if within else F.lit(0)
     rows = embeddings.where(F.col("vec_id").isNotNull())
@@ -84,15 +88,15 @@ def embedding_duplicates(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
 def threshold_graph(
     nodes: DataFrame, threshold: float, descent: Descent
-) -> tuple[DataFrame, float]:
-    """The ``links`` of every ``id`` that has some, and the audited recall."""
-    audited = F.broadcast(_true_link_counts(nodes, threshold, descent.audit_rows))
+) -> tuple[DataFrame, float | None]:
+    """The ``links`` of every ``id`` that has some, and the audited recall if any link exists."""
+    audited = F.broadcast(_audit(nodes, threshold, descent))
     lists, has_hubs = None, False
     for number in count(1):
         rules = ListRules(threshold, descent.list_size, number)
@@ -110,9 +114,10 @@ def threshold_graph(
         if number == 1:
             expected = audited.count()
             continue
-        recall = min(1.0, (shares or 0.0) / expected) if expected else 1.0
+        recall = min(1.0, (shares or 0.0) / expected) if expected else None
+        finds_enough = recall is None or recall >= descent.min_recall
         out_of_passes = number >= descent.max_passes
-        if recall >= descent.min_recall and (gained <= descent.tolerance * linked or out_of_passes):
+        if finds_enough and (gained <= descent.tolerance * linked or out_of_passes):
             links = F.slice("neighbours", 1, F.col("n_links").cast("int"))
             return lists.where("n_links > 0").select("id", links.alias("links")), recall
         if out_of_passes:
@@ -186,12 +191,27 @@ def _refined(
     return written(map_groups(offers, ["id"], rules.update, LISTS), "neighbours")
 
 
-def _true_link_counts(nodes: DataFrame, threshold: float, most: int) -> DataFrame:
-    """``true_links`` of those of ``most`` sampled nodes that have any, from blocks of all nodes."""
+def _audit(nodes: DataFrame, threshold: float, descent: Descent) -> DataFrame:
+    """``true_links`` of enough nodes that have any, or of all such nodes if there are fewer."""
     nodes = nodes.select("id", "space", "vector")
-    sample = nodes.orderBy(F.xxhash64("id")).limit(most).toArrow()
+    # No two 64-bit ids have the same hash, so a sample can begin right after the one before.
+    waiting = ranked = nodes.withColumn("rank", F.xxhash64("id"))
+    size, counts = descent.audit_rows, []
+    while True:
+        sample = waiting.orderBy("rank").limit(size).toArrow()
+        counts.append(_true_link_counts(nodes, sample, threshold))
+        if len(sample) < size or sum(map(len, counts)) >= descent.audit_linked:
+            # Spark can lose the rows that follow empty chunks of a table.
+            return nodes.sparkSession.createDataFrame(pa.concat_tables(counts).combine_chunks())
+        waiting = ranked.where(F.col("rank") > int(sample["rank"].to_numpy().max()))
+        size = min(2 * size, _PROBES_AT_ONCE)
+
+
+def _true_link_counts(nodes: DataFrame, sample: pa.Table, threshold: float) -> pa.Table:
+    """``true_links`` of the sampled nodes that have any, from blocks of all nodes."""
     ids, spaces = sample["id"].to_numpy(), sample["space"].to_numpy()
     probes = unit_rows(sample["vector"])
+    parts = [slice(start, start + _AUDIT_BLOCK) for start in range(0, len(ids), _AUDIT_BLOCK)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = np.zeros(len(ids), np.int64)
@@ -199,13 +219,15 @@ def _true_link_counts(nodes: DataFrame, threshold: float, most: int) -> DataFram
             for start in range(0, len(batch), _AUDIT_BLOCK):
                 block = batch.slice(start, _AUDIT_BLOCK)
                 rows = unit_rows(block["vector"])[:, : probes.shape[1]]
-                linked = probes[:, : rows.shape[1]] @ rows.T >= threshold
-                linked &= spaces[:, None] == block["space"].to_numpy()
-                links += (linked & (ids[:, None] != block["id"].to_numpy())).sum(axis=1)
+                for part in parts:
+                    linked = probes[part, : rows.shape[1]] @ rows.T >= threshold
+                    linked &= spaces[part, None] == block["space"].to_numpy()
+                    linked &= ids[part, None] != block["id"].to_numpy()
+                    links[part] += linked.sum(axis=1)
         yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
 
     counts = nodes.mapInArrow(compare, "id long, links long").groupBy("id")
-    return written(counts.agg(F.sum("links").alias("true_links")), "audit")
+    return counts.agg(F.sum("links").alias("true_links")).toArrow()
 
 
 def _linked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -71,5 +71,21 @@ def test_a_recall_that_the_audit_finds_too_low_is_an_error(spark):
         embedding_duplicates(embeddings, 0.25, descent=Descent(list_size=2, max_passes=2))
 
 
+def test_the_audit_goes_on_until_it_has_met_rare_links(spark):
+    vectors = np.random.default_rng(0).normal(size=(3_000, 200))
+    assert 0 < plain_links(vectors, np.zeros(3_000), 0.31).any(axis=1).mean() < 0.02
+    embeddings = frame(spark, [(*row, 0) for row in enumerate(vectors.tolist())], EMBEDDINGS)
+    hasty = Descent(list_size=2, audit_rows=10, max_passes=2)
+    with pytest.raises(RuntimeError, match="audited recall"):
+        embedding_duplicates(embeddings, 0.31, descent=hasty)
+
+
+def test_without_any_link_the_recall_is_null(spark):
+    embeddings = frame(spark, [(*row, 0) for row in enumerate(np.eye(6).tolist())], EMBEDDINGS)
+    result = embedding_duplicates(embeddings, descent=Descent(audit_rows=2))
+    assert tuples(result, "n_links", "recall") == [(0, None)] * 6
+    assert dict(result.dtypes)["recall"] == "double"
+
+
 def test_an_empty_table(spark):
     assert embedding_duplicates(frame(spark, [], EMBEDDINGS)).isEmpty()

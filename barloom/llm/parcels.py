@@ -1,115 +1,31 @@
-"""Shuffling numpy columns between numbered tasks as compressed parcels.
+"""Numpy columns as *parcels*: rows of typed arrays, one row for each sender and receiver.
 
-A row for every few bytes of text would cost far more to shuffle than the text itself. So would a
-parcel for every sender and receiver, once there are so many that a parcel holds a row or two. Tasks
-are then grouped into *districts*: a sender posts one parcel to each district, and a relay for each
-pair of districts repacks what it gets by receiver. No task writes more parcels than there are
-districts, or tasks in one.
+A row for every few bytes of text would cost far more to shuffle than the text itself.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from math import isqrt
-
 import numpy as np
 import pyarrow as pa
-from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from barloom.llm.arrays import positions_by_value, ranges, starts_of
-
-PARCELS = "sender long, receiver long, parcel binary"
-
-Parcels = Iterator[tuple[int, bytes]]
-Columns = Sequence[np.ndarray]
-Starts = np.ndarray | None
-
-# Where a task stands in its district.
-_PLACE = np.uint16
-
-
-def district_size(tasks: int, fan_out: int) -> int:
-    """1 while every task can post to all others directly, else the root of their number."""
-    return 1 if tasks <= fan_out else isqrt(tasks - 1) + 1
-
-
-@dataclass(frozen=True)
-class Exchange:
-    """How rows of some column ``types`` travel. Rows of one sender and receiver keep their order.
-
-    If it ``carries_bytes``, the last column counts the bytes that belong to each row, and these
-    follow the columns as one array. A parcel with a negative receiver passes the relays unopened.
-    """
-
-    types: tuple[DTypeLike, ...]
-    district: int = 1
-    carries_bytes: bool = False
-
-    def pack(self, receivers: np.ndarray, columns: Columns, starts: Starts = None) -> Parcels:
-        """The parcels that take each row to its receiver, ready for ``post``.
-
-        The bytes of the rows lie end to end, unless ``starts`` says where those of each row begin.
-        """
-        return self._split(*np.divmod(receivers, self.district), columns, starts)
 
-    def deliver(self, posted: DataFrame) -> DataFrame:
-        """The posted parcels with their final ``receiver``."""
-        if self.district == 1:
-            return posted
-        routed = posted.withColumn("origin", F.expr(f"sender div {self.district}"))
-        relays = routed.groupBy("origin", "receiver")
-        return relays.applyInArrow(lambda received: self.relay(received), PARCELS)
+from barloom.llm.arrays import from_lists, runs, to_lists
 
-    def relay(self, received: pa.Table) -> pa.Table:
-        """What one district posted to another, as one parcel for each task there."""
-        if (target := received["receiver"][0].as_py()) < 0:
-            return received.select(["sender", "receiver", "parcel"])
-        senders, places, *columns = self._open(received)
-        receivers = target * self.district + places.astype(np.int64)
-        origin = received["sender"][0].as_py() // self.district
-        return post(origin, self._split(receivers, senders % self.district, columns))
 
-    def unpack(self, received: pa.Table) -> list[np.ndarray]:
-        """The sender of each row that was delivered, then the columns."""
-        origins, places, *columns = self._open(received)
-        return [origins * self.district + places, *columns]
+def parcel_schema(**elements: pa.DataType) -> pa.Schema:
+    """``sender``, ``receiver`` and an array column for each type of element."""
+    arrays = {name: pa.list_(kind) for name, kind in elements.items()}
+    return pa.schema({"sender": pa.int64(), "receiver": pa.int64()} | arrays)
 
-    def _split(
-        self, addresses: np.ndarray, places: np.ndarray, columns: Columns, starts: Starts = None
-    ) -> Parcels:
-        fixed = [np.asarray(*typed) for typed in zip((places, *columns), (_PLACE, *self.types))]
-        if self.carries_bytes and starts is None:
-            starts = starts_of(fixed[-1])
-        for address, own in positions_by_value(addresses):
-            parts = [column[own] for column in fixed]
-            if self.carries_bytes:
-                parts.append(columns[-1][ranges(starts[own], parts[-1])])
-            sizes = np.array([part.nbytes for part in parts], "<u4")
-            body = b"".join(part.tobytes() for part in parts)
-            yield address, sizes.tobytes() + pa.compress(body, "zstd", asbytes=True)
 
-    def _open(self, received: pa.Table) -> list[np.ndarray]:
-        types = [_PLACE, *self.types, np.uint8] if self.carries_bytes else [_PLACE, *self.types]
-        columns = [[np.empty(0, kind)] for kind in types]
-        for parcel in received["parcel"].to_pylist():
-            sizes = np.frombuffer(parcel, "<u4", len(types)).tolist()
-            packed = parcel[4 * len(types) :]
-            body = memoryview(pa.decompress(packed, sum(sizes), "zstd", asbytes=True))
-            for column, kind, size in zip(columns, types, sizes):
-                column.append(np.frombuffer(body[:size], kind))
-                body = body[size:]
-        senders = np.repeat(received["sender"].to_numpy(), [len(part) for part in columns[0][1:]])
-        return [senders, *map(np.concatenate, columns)]
+def pack(schema: pa.Schema, sender: int, receivers: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """A row per receiver, in rising order. Values keep their order; columns not given are null."""
+    order = np.argsort(receivers, kind="stable")
+    first, counts = runs(receivers[order])
+    rows = dict.fromkeys(schema.names, pa.nulls(len(first)))
+    rows |= {"sender": np.full(len(first), sender), "receiver": receivers[order[first]]}
+    rows |= {name: to_lists(values[order], counts) for name, values in columns.items()}
+    return pa.table(rows).cast(schema)
 
 
-def post(sender: int, parcels: Iterable[tuple[int, bytes]]) -> pa.Table:
-    """Rows for parcels that are given with their receivers."""
-    parcels = list(parcels)
-    return pa.table(
-        {
-            "sender": pa.array([sender] * len(parcels), pa.int64()),
-            "receiver": pa.array([receiver for receiver, _ in parcels], pa.int64()),
-            "parcel": pa.array([parcel for _, parcel in parcels], pa.binary()),
-        }
-    )
+def unpack(parcels: pa.Table, *names: str) -> list[np.ndarray]:
+    """The sender of each value, then the values of the named columns."""
+    columns, counts = zip(*(from_lists(parcels[name]) for name in names))
+    return [np.repeat(parcels["sender"].to_numpy(), counts[0]), *columns]

@@ -15,18 +15,19 @@ only those without a previous factor there go on, spread by the hash of the whol
 only choose where bytes meet; every match is decided on the bytes themselves.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.llm.anchors import anchor_runs, window_hashes
 from barloom.llm.arrays import portions, positions_by_value, ranges, runs, starts_of, to_lists
 from barloom.llm.frames import text_bytes, unwrap, wrap
-from barloom.llm.parcels import PARCELS, Exchange, Parcels, district_size, post
+from barloom.llm.parcels import pack, parcel_schema, unpack
 from barloom.llm.suffix_arrays import longest_previous_factors, suffix_order
 from barloom.session import written
 
@@ -36,14 +37,18 @@ _UNIQUE, _SHARED, _COMMON = range(3)
 _SHARDS_PER_BLOCK = 32
 _SMALLEST_BLOCK = 1 << 18
 # A run of windows: its document, the checksum of that text, its byte offset there and its length.
-_RUN = (np.int64, np.int64, np.int32, np.int32)
+_RUN = {"doc_id": pa.int64(), "checksum": pa.int64(), "offset": pa.int32(), "windows": pa.int32()}
+_REPORTS = parcel_schema(anchor=pa.int32(), windows=pa.int32(), several=pa.bool_())
+_VERDICTS = parcel_schema(verdict=pa.int8())
 # A mark removes a run, either for certain or if the window at an offset of the same text goes.
-_MARK = (*_RUN, np.int32)
+_MARKS = parcel_schema(**_RUN, condition=pa.int32())
+# Runs for a shard, with their bytes end to end in ``text``, or marks that a block made itself.
+_SUFFIXES = pa.schema([*_MARKS, ("shard", pa.list_(pa.int8())), ("text", pa.binary())])
 _CERTAIN = -1
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 50, block_bytes: int = 8 << 20, fan_out: int = 4_096
+    documents: DataFrame, min_bytes: int = 50, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """Cut every byte covered by ``min_bytes`` bytes that also stand in a document of smaller id.
 
@@ -51,8 +56,7 @@ def remove_repeats(
     remain. ``text`` becomes those bytes, less any character that a cut went through. Matches are
     judged on the input and never cross documents. A passage that only repeats within one id stays,
     so repeated rows get equal results. Rows without an id take no part, and null texts stay null.
-    ``block_bytes`` is the text that a task holds at once, and more than ``fan_out`` blocks reach
-    each other through relays. Neither affects the result.
+    ``block_bytes`` is the text that a task holds at once; it does not affect the result.
     """
     if min_bytes < 2:
         raise ValueError("a repeat needs at least 2 bytes")
@@ -66,7 +70,7 @@ def remove_repeats(
     texts = texts.select(doc_id, checksum.alias("checksum"), text_bytes().alias("text"))
     size, cores = size or 1, documents.sparkSession.sparkContext.defaultParallelism
     blocks = max(ceil(size / block_bytes), min(4 * cores, ceil(size / _SMALLEST_BLOCK)))
-    steps = _Steps(min_bytes, blocks, block_bytes, district_size(blocks, fan_out))
+    steps = _Steps(min_bytes, blocks, block_bytes)
     spans = written(_spans(texts if is_key else texts.distinct(), steps), "spans")
 
     keyed = wrap(documents, doc_id=doc_id, checksum=checksum)
@@ -83,20 +87,22 @@ def remove_repeats(
 def _spans(texts: DataFrame, steps: "_Steps") -> DataFrame:
     """``doc_id``, ``checksum`` and the ``removed`` ranges of each text that has any."""
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "checksum"), F.lit(steps.blocks)))
-    reports = steps.reports.deliver(_per_group(texts, "block", steps.report_anchors))
-    verdicts = steps.verdicts.deliver(_per_group(reports, "receiver", steps.judge_anchors))
+    reports = _per_group(texts, "block", steps.report_anchors, _REPORTS)
+    verdicts = _per_group(reports, "receiver", steps.judge_anchors, _VERDICTS)
     judged = texts.groupBy("block").cogroup(verdicts.groupBy("receiver"))
-    suffixes = judged.applyInArrow(lambda rows, reply: steps.send_suffixes(rows, reply), PARCELS)
-    marks = _per_group(steps.suffixes.deliver(suffixes), "receiver", steps.mark_copies)
-    home = F.greatest("receiver", F.bitwise_not("receiver"))
-    marks = steps.marks.deliver(marks).withColumn("receiver", home)
+    suffixes = judged.applyInArrow(
+        lambda rows, reply: steps.send_suffixes(rows, reply), from_arrow_schema(_SUFFIXES)
+    )
+    marks = _per_group(suffixes, "receiver", steps.mark_copies, _MARKS)
+    marks = marks.withColumn("receiver", F.greatest("receiver", F.bitwise_not("receiver")))
     spans = f"doc_id long, checksum long, removed {SPANS}"
     return _per_group(marks, "receiver", steps.merge_marks, spans)
 
 
-def _per_group(rows: DataFrame, key: str, step: Callable, schema: str = PARCELS) -> DataFrame:
+def _per_group(rows: DataFrame, key: str, step: Callable, schema: pa.Schema | str) -> DataFrame:
+    returned = schema if isinstance(schema, str) else from_arrow_schema(schema)
     # Spark counts a function's parameters, and would count the ``self`` of a bound method.
-    return rows.groupBy(key).applyInArrow(lambda group: step(group), schema)
+    return rows.groupBy(key).applyInArrow(lambda group: step(group), returned)
 
 
 class _Block:
@@ -112,22 +118,19 @@ class _Block:
         self.bounds = np.cumsum([0, *map(len, texts)])
         self.runs = anchor_runs(self.data, self.bounds, length)
 
-    def describe(self, starts: np.ndarray, windows: np.ndarray) -> list[np.ndarray]:
+    def describe(self, starts: np.ndarray, windows: np.ndarray) -> dict[str, np.ndarray]:
         """The columns by which other tasks know these runs of windows."""
         text = np.searchsorted(self.bounds, starts, "right") - 1
-        return [self.doc_id[text], self.checksum[text], starts - self.bounds[text], windows]
+        columns = self.doc_id[text], self.checksum[text], starts - self.bounds[text], windows
+        return dict(zip(_RUN, columns))
 
 
 class _Steps:
     """What the tasks of each stage do. Every stage has as many groups as there are blocks."""
 
-    def __init__(self, length: int, blocks: int, block_bytes: int, district: int):
+    def __init__(self, length: int, blocks: int, block_bytes: int):
         self.length, self.blocks = length, blocks
         self.shard_windows = max(1, block_bytes // _SHARDS_PER_BLOCK)
-        self.reports = Exchange((np.uint32, np.uint32, bool), district)
-        self.verdicts = Exchange((np.uint8,), district)
-        self.suffixes = Exchange((np.uint8, *_RUN), district, carries_bytes=True)
-        self.marks = Exchange(_MARK, district)
 
     def report_anchors(self, rows: pa.Table) -> pa.Table:
         """Each anchor of a block once, with its windows and whether two documents have it."""
@@ -139,37 +142,39 @@ class _Steps:
         windows = np.add.reduceat(block.runs.windows[order], first)
         # The high half of an anchor picks the receiver, in rising order; only the low half is sent.
         receivers = (anchor[first] >> 32) * self.blocks >> 32
-        return post(block.number, self.reports.pack(receivers, [anchor[first], windows, several]))
+        low = anchor[first].astype(np.int32)
+        return pack(_REPORTS, block.number, receivers, anchor=low, windows=windows, several=several)
 
     def judge_anchors(self, reports: pa.Table) -> pa.Table:
         """A verdict on every anchor reported, back to its block and in the order of the report."""
-        senders, anchor, windows, several = self.reports.unpack(reports)
+        senders, anchor, windows, several = unpack(reports, "anchor", "windows", "several")
         _, number = np.unique(anchor, return_inverse=True)
         shared = np.bincount(number, 1 + several) > 1
         common = np.bincount(number, windows) > self.shard_windows / 4
         verdicts = np.where(shared, np.where(common, _COMMON, _SHARED), _UNIQUE)[number]
-        return post(reports["receiver"][0].as_py(), self.verdicts.pack(senders, [verdicts]))
+        return pack(_VERDICTS, reports["receiver"][0].as_py(), senders, verdict=verdicts)
 
     def send_suffixes(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         """The block's windows that may be, or may have, a copy."""
         block = _Block(rows, self.length)
         anchor, start, windows, _ = block.runs
-        judges, verdicts = self.verdicts.unpack(replies)
+        judges, verdicts = unpack(replies, "verdict")
         verdicts = verdicts[np.argsort(judges, kind="stable")]
         verdict = verdicts[np.unique(anchor, return_inverse=True)[1]]
         shared, common = verdict == _SHARED, np.flatnonzero(verdict == _COMMON)
-        parcels = list(self._to_shards(block, anchor[shared], start[shared], windows[shared]))
+        parcels = [self._to_shards(block, anchor[shared], start[shared], windows[shared])]
         common = common[np.argsort(anchor[common], kind="stable")]
         for part in portions(windows[common], self.shard_windows):
             parcels += self._sorted_locally(block, start[common[part]], windows[common[part]])
-        return post(block.number, parcels)
+        return pa.concat_tables(parcels)
 
     def mark_copies(self, received: pa.Table) -> pa.Table:
         """The runs of windows that have a full previous factor, back to their blocks."""
         if (receiver := received["receiver"][0].as_py()) < 0:
-            return received
-        senders, shard, doc_id, checksum, offset, sizes, data = self.suffixes.unpack(received)
-        start, windows = starts_of(sizes), sizes - self.length + 1
+            return received.select(_MARKS.names)
+        senders, shard, doc_id, checksum, offset, windows = unpack(received, "shard", *_RUN)
+        data = np.frombuffer(b"".join(received["text"].to_pylist()), np.uint8)
+        start = starts_of(windows + self.length - 1)
         found = []
         for _, own in positions_by_value(shard):
             copied = self._copied(data, start[own], windows[own], doc_id[own])
@@ -177,11 +182,11 @@ class _Steps:
         first, counts = map(np.concatenate, zip(*found))
         run = np.searchsorted(start, first, "right") - 1
         columns = doc_id[run], checksum[run], offset[run] + first - start[run], counts
-        return post(receiver, self.marks.pack(senders[run], _marks(columns, _CERTAIN)))
+        return pack(_MARKS, receiver, senders[run], **_marks(dict(zip(_RUN, columns)), _CERTAIN))
 
     def merge_marks(self, marks: pa.Table) -> pa.Table:
         """The maximal byte ranges that the marked windows of each text cover."""
-        doc_id, checksum, start, windows = _upheld(*self.marks.unpack(marks)[1:])
+        doc_id, checksum, start, windows = _upheld(*unpack(marks, *_RUN, "condition")[1:])
         stop = start + windows + self.length - 1
         text = np.repeat(*runs(doc_id, checksum)) << 32
         stop = np.maximum.accumulate(text + stop) - text
@@ -195,22 +200,30 @@ class _Steps:
 
     def _to_shards(
         self, block: _Block, hashes: np.ndarray, start: np.ndarray, windows: np.ndarray
-    ) -> Parcels:
+    ) -> pa.Table:
         receivers, shard = np.divmod(hashes % (self.blocks * _SHARDS_PER_BLOCK), _SHARDS_PER_BLOCK)
-        described = block.describe(start, windows + self.length - 1)
-        return self.suffixes.pack(receivers, [shard, *described, block.data], start)
+        rows = pack(
+            _SUFFIXES, block.number, receivers, shard=shard, **block.describe(start, windows)
+        )
+        sizes = windows + self.length - 1
+        texts = [
+            block.data[ranges(start[own], sizes[own])].tobytes()
+            for _, own in positions_by_value(receivers)
+        ]
+        return rows.drop_columns("text").append_column("text", pa.array(texts, pa.binary()))
 
-    def _to_home(self, block: _Block, marks: Sequence[np.ndarray]) -> Parcels:
+    def _to_home(self, block: _Block, marks: dict[str, np.ndarray]) -> pa.Table:
         """Marks that a block makes itself pass all later stages by its negated number."""
-        parcels = self.marks.pack(np.full(len(marks[0]), block.number), marks)
-        return ((~block.number, parcel) for _, parcel in parcels)
+        return pack(_SUFFIXES, block.number, np.full(len(marks["doc_id"]), ~block.number), **marks)
 
-    def _sorted_locally(self, block: _Block, start: np.ndarray, windows: np.ndarray) -> Parcels:
+    def _sorted_locally(
+        self, block: _Block, start: np.ndarray, windows: np.ndarray
+    ) -> Iterator[pa.Table]:
         """Send on one first copy of each window, and mark the others here."""
-        copied = self._copied(block.data, start, windows, block.describe(start, windows)[0])
+        copied = self._copied(block.data, start, windows, block.describe(start, windows)["doc_id"])
         positions = ranges(start, windows)
         later = block.describe(*_stretches(positions[copied]))
-        yield from self._to_home(block, _marks(later, _CERTAIN))
+        yield self._to_home(block, _marks(later, _CERTAIN))
 
         data, suffixes = self._gather(block.data, start, windows)
         positions, suffixes = positions[~copied], suffixes[~copied]
@@ -221,14 +234,14 @@ class _Steps:
         text = np.searchsorted(block.bounds, positions, "right") - 1
         first, repeats = runs(window, text)
         hashes = window_hashes(data, suffixes[order[first]], self.length)
-        yield from self._to_shards(block, hashes, positions[first], np.ones_like(first))
+        yield self._to_shards(block, hashes, positions[first], np.ones_like(first))
 
         # Where a text repeats a window, all its occurrences share the fate of the first.
         source = np.repeat(positions[first], repeats)
         begin, count = runs(source, np.cumsum(np.diff(positions, prepend=0) > self.length))
         covered = positions[begin], positions[begin + count - 1] - positions[begin] + 1
         condition = source[begin] - block.bounds[text[begin]]
-        yield from self._to_home(block, _marks(block.describe(*covered), condition))
+        yield self._to_home(block, _marks(block.describe(*covered), condition))
 
     def _copied(
         self, data: np.ndarray, start: np.ndarray, windows: np.ndarray, doc_id: np.ndarray
@@ -246,8 +259,8 @@ class _Steps:
         return data[ranges(start, sizes)], ranges(starts_of(sizes), windows)
 
 
-def _marks(described: Sequence[np.ndarray], condition: np.ndarray | int) -> Sequence[np.ndarray]:
-    return np.broadcast_arrays(*described, condition)
+def _marks(described: dict[str, np.ndarray], condition: np.ndarray | int) -> dict[str, np.ndarray]:
+    return described | {"condition": np.broadcast_to(condition, len(described["doc_id"]))}
 
 
 def _upheld(*marks: np.ndarray) -> Iterator[np.ndarray]:

@@ -1,51 +1,36 @@
-"""Rows reach their receivers whole and in order, directly or through relays."""
-
-from collections import defaultdict
+"""Values reach their receivers whole and in order, as arrays that Spark can read."""
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
-from barloom.llm.parcels import Exchange, district_size, post
+from barloom.llm.parcels import pack, parcel_schema, unpack
 
 TASKS, ROWS = 23, 200
+SCHEMA = parcel_schema(number=pa.int64(), size=pa.int32())
 
 
-def grouped(tables: list[pa.Table], key) -> dict:
-    groups = defaultdict(list)
-    for row in reversed(pa.concat_tables(tables).to_pylist()):
-        groups[key(row)].append(row)
-    return {name: pa.Table.from_pylist(rows) for name, rows in groups.items()}
-
-
-def texts_of(sizes: np.ndarray, data: np.ndarray) -> list[bytes]:
-    return [part.tobytes() for part in np.split(data, np.cumsum(sizes)[:-1])]
-
-
-@pytest.mark.parametrize("fan_out", [TASKS, 5])
-def test_rows_arrive_in_order_and_no_task_writes_too_many_parcels(fan_out):
-    exchange = Exchange((np.int64, np.int32), district_size(TASKS, fan_out), carries_bytes=True)
+def test_values_arrive_in_order_and_in_one_row_per_sender_and_receiver():
     random, sent, tables = np.random.default_rng(0), [], []
     for sender in range(TASKS):
         receivers, sizes = random.integers(TASKS, size=ROWS), random.integers(9, size=ROWS)
-        data = random.integers(256, size=sizes.sum(), dtype=np.uint8)
-        tables.append(post(sender, exchange.pack(receivers, [np.arange(ROWS), sizes, data])))
-        sent += zip([sender] * ROWS, receivers, range(ROWS), texts_of(sizes, data))
-    assert max(map(len, tables)) <= fan_out
-
-    if fan_out < TASKS:
-        relays = grouped(tables, lambda row: (row["sender"] // exchange.district, row["receiver"]))
-        tables = list(map(exchange.relay, relays.values()))
-        assert max(map(len, tables)) <= fan_out
-
-    arrived = []
-    for receiver, received in grouped(tables, lambda row: row["receiver"]).items():
-        senders, numbers, sizes, data = exchange.unpack(received)
-        arrived += zip(senders, [receiver] * len(senders), numbers, texts_of(sizes, data))
+        tables.append(pack(SCHEMA, sender, receivers, number=np.arange(ROWS), size=sizes))
+        sent += zip([sender] * ROWS, receivers, range(ROWS), sizes)
+    assert max(map(len, tables)) <= TASKS
+
+    parcels, arrived = pa.concat_tables(reversed(tables)), []
+    for receiver in range(TASKS):
+        received = parcels.filter(parcels["receiver"].to_numpy() == receiver)
+        senders, numbers, sizes = unpack(received, "number", "size")
+        arrived += zip(senders, [receiver] * len(senders), numbers, sizes)
     assert sorted(arrived, key=lambda row: row[:2]) == sorted(sent)
 
 
+def test_spark_sees_typed_values(spark):
+    rows = spark.createDataFrame(pack(SCHEMA, 7, np.array([2, 1, 2]), number=np.array([5, 6, 4])))
+    assert rows.dtypes[2:] == [("number", "array<bigint>"), ("size", "array<int>")]
+    assert rows.collect() == [(7, 1, [6], None), (7, 2, [5, 4], None)]
+
+
 def test_no_rows_make_no_parcels():
-    exchange = Exchange((np.int32,), district=3)
-    posted = post(0, exchange.pack(np.empty(0, np.int64), [np.empty(0, np.int32)]))
-    assert len(posted) == 0 and [len(column) for column in exchange.unpack(posted)] == [0, 0]
+    parcels = pack(SCHEMA, 0, np.empty(0, np.int64), size=np.empty(0, np.int32))
+    assert len(parcels) == 0 and [len(column) for column in unpack(parcels, "size")] == [0, 0]

@@ -65,10 +65,9 @@ def test_equal_windows_get_equal_anchors_and_none_crosses_texts():
 
 
 @pytest.mark.parametrize(
-    "length, block_bytes, fan_out",
-    [(50, 8 << 20, 4_096), (50, 20_000, 4_096), (9, 20_000, 4_096), (50, 20_000, 2)],
+    "length, block_bytes", [(50, 8 << 20), (50, 20_000), (9, 20_000), (50, 5_000)]
 )
-def test_later_copies_go_and_first_ones_stay(spark, length, block_bytes, fan_out):
+def test_later_copies_go_and_first_ones_stay(spark, length, block_bytes):
     passage, line = prose(1, 40), prose(2, 14) + "\n"
     texts = [
         *ODD_TEXTS,
@@ -84,7 +83,7 @@ def test_later_copies_go_and_first_ones_stay(spark, length, block_bytes, fan_out
     rows += [rows[30], (rows[31][0], prose(3, 60)), (None, passage)]
     clashing = f"{DOCUMENTS}, cut string, kept int"
     documents = frame(spark, [(*row, "own", 1) for row in rows], clashing)
-    result = remove_repeats(documents, length, block_bytes, fan_out).collect()
+    result = remove_repeats(documents, length, block_bytes).collect()
 
     expected = plain_cuts(rows, length)
     wanted = [(row[0], *expected[row], "own") for row in rows]

@@ -9,8 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from barloom.jobs import exchange, portal, reports
+from barloom.jobs import backfills, exchange, portal, reports
 from barloom.operators.listings import ticker_universe
+from barloom.operators.projection import stack
 from barloom.plans.catalog import QUERIES
 from barloom.session import build_session
 from barloom.sources.store import Store
@@ -60,6 +61,15 @@ def catch_up(arguments: Arguments) -> DataFrame:
     return exchange.catch_up_prices(store, landed["price_feed"], universe, arguments.base_date)
 
 
+def repair(arguments: Arguments) -> DataFrame:
+    """Fill the holes in the stored prices and then in the flows, and count them by source."""
+    store, landed = _open(arguments)
+    prices = backfills.repair_gaps(store, landed).select("source")
+    flows = backfills.repair_flows(store, landed, arguments.base_date).select("source")
+    gaps = stack("table_name", daily_price=prices, daily_agent=flows)
+    return gaps.groupBy("table_name", "source").count()
+
+
 def load_portal(arguments: Arguments) -> None:
     """Load companies, their profiles and prices from the portal into the store."""
     store, landed = _open(arguments)
@@ -93,9 +103,8 @@ def stream(arguments: Arguments) -> None:
 
 def sql(arguments: Arguments) -> DataFrame:
     """Run a SQL query over the store's company_info, daily_price and daily_agent."""
-    store = Store(build_session(), arguments.store, daily=arguments.daily)
-    store.create_views()
-    return store.spark.sql(arguments.statement)
+    values = dict(setting.partition("=")[::2] for setting in arguments.bind)
+    return Store(build_session(), arguments.store).sql(arguments.statement, values)
 
 
 def query(arguments: Arguments) -> DataFrame:
@@ -123,14 +132,13 @@ def _parameter(run: Callable, setting: str) -> tuple[str, object]:
 def _open(arguments: Arguments) -> tuple[Store, Tables]:
     landed = Tables(build_session(), arguments.data)
     starts_as = landed if arguments.take_over else None
-    return Store(landed.spark, arguments.store, starts_as, arguments.daily), landed
+    return Store(landed.spark, arguments.store, starts_as, arguments.buckets), landed
 
 
 def _parser() -> argparse.ArgumentParser:
     data, store, dated, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the input tables")
     store.add_argument("--store", required=True, help="root folder of the store")
-    store.add_argument("--daily", action="store_true", help="write even large changes by day")
     dated.add_argument("base_date", type=dt.date.fromisoformat, help="as 20230830 or 2023-08-30")
     output.add_argument("--output", help="new folder for the result; without it, rows are shown")
     output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -140,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="start tables that the store lacks as those of the data folder",
     )
+    job.add_argument("--buckets", type=int, help="spread each date of a new table over N files by code")
 
     parser = argparse.ArgumentParser(prog="barloom")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -154,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     for flags in (("-c", "--companies"), ("-p", "--prices"), ("-i", "--flows"), ("--all",)):
         switches.add_argument(*flags, action="store_true")
     command(catch_up, dated, job, output)
+    command(repair, dated, job, output)
     command(load_portal, job).add_argument(
         "--reload", action="store_true", help="delete from the latest date on instead of upserting"
     )
@@ -165,7 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     streams.add_argument("--files-per-batch", type=int)
-    command(sql, store, output).add_argument("statement")
+    statement = command(sql, store, output)
+    statement.add_argument("statement")
+    statement.add_argument(
+        "--bind", action="append", default=[], metavar="NAME=TEXT", help="a value for :NAME"
+    )
     queries = command(query, data, output)
     queries.add_argument("name", choices=QUERIES, metavar="name")
     queries.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")

@@ -1,26 +1,53 @@
-"""Completing the price table from other sources than the daily feed. Reruns change nothing."""
+"""Completing the stored tables from other sources than the daily load. Reruns change nothing."""
 
 import datetime as dt
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.jobs.exchange import FIRST_DATE
 from barloom.jobs.validation import BAR_FILE_REJECTS
-from barloom.operators.calendars import between, numbered_dates
+from barloom.operators import investor_trades
+from barloom.operators.calendars import between, distinct_dates, is_one_of
 from barloom.operators.feed import exchange_deliveries, final_bars, portal_bars
 from barloom.operators.projection import stack
 from barloom.operators.quality import missing_days
-from barloom.operators.versions import latest_rows
-from barloom.schemas import BAR_KEY, DAILY_PRICE
+from barloom.operators.skew import fits_broadcast
+from barloom.schemas import BAR_KEY
 from barloom.session import materialize
 from barloom.sources import provider_files
-from barloom.sources.keyed_table import Change
+from barloom.sources.keyed_table import Change, KeyedTable
 from barloom.sources.quote_pages import scraped_bars
 from barloom.sources.store import Store
 from barloom.sources.tables import Tables
 
 
+class Gaps:
+    """Codes and dates that a table lacks, and the means to search landed data for them alone.
+
+    Narrowing never shuffles the landed rows, which may be skewed. With more gaps than can be
+    broadcast it only cuts by date.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.keys = materialize(keys.select(*BAR_KEY))
+        counts = dict(self.keys.groupBy("date").count().collect())
+        self._days, self._few = list(counts), fits_broadcast(sum(counts.values()))
+
+    def rows_for(self, landed: DataFrame) -> DataFrame:
+        """At least the rows whose code and date are those of a gap."""
+        return self._narrowed(landed.where(is_one_of(self._days)), *BAR_KEY)
+
+    def documents_for(self, landed: DataFrame) -> DataFrame:
+        """At least the files or pages of the codes that have a gap."""
+        return self._narrowed(landed, "code")
+
+    def _narrowed(self, landed: DataFrame, *columns: str) -> DataFrame:
+        wanted = F.broadcast(self.keys.select(*columns))
+        return landed.join(wanted, list(columns), "left_semi") if self._few else landed
+
+
 def load_bar_files(store: Store, files: DataFrame, start: dt.date = FIRST_DATE) -> Change:
     """Upsert the bars of downloaded files from ``start`` on; what is unusable becomes a reject.
 
@@ -32,7 +59,7 @@ def load_bar_files(store: Store, files: DataFrame, start: dt.date = FIRST_DATE)
     judged = lines.unionByName(too_large, allowMissingColumns=True)
     store.table(BAR_FILE_REJECTS).replace(provider_files.rejected_bar_lines(judged))
 
-    stored = store.prices.read_between(start, dt.date.max)
+    stored = store.prices.read_dates(distinct_dates(bars.where("fits AND chg IS NULL")))
     known = stored.select(*BAR_KEY, "close", F.col("chg").alias("stored_chg"))
     matched = bars.where("fits").join(known, [*BAR_KEY, "close"], "left")
     return store.prices.upsert(matched.withColumn("chg", F.coalesce("chg", "stored_chg")))
@@ -43,23 +70,60 @@ def repair_gaps(store: Store, landed: Tables) -> DataFrame:
 
     Returns every missing day with its ``source`` and bar, both null where none was found.
     """
-    prices, feed = store.prices.read(), landed["price_feed"]
-    runs = missing_days(prices, store.companies.read())
+    runs = missing_days(store["daily_price"], store["company_info"])
     days = runs.select("code", F.explode(F.sequence("gap_start", "gap_end")).alias("date"))
-    missing = days.join(F.broadcast(numbered_dates(prices)), "date", "left_semi")
-
-    lines = provider_files.checked_bar_lines(landed["provider_files"])
-    sources = {
-        "exchange": final_bars(exchange_deliveries(feed)),
-        "portal": portal_bars(feed),
-        "file": _file_bars(lines).where("fits"),
-        "page": scraped_bars(landed["quote_pages"]).withColumn("chg", F.lit(None)),
-    }
-    offers = stack("source", **{name: bars.to(DAILY_PRICE) for name, bars in sources.items()})
-    best = latest_rows(offers, BAR_KEY, -F.array_position(F.lit(list(sources)), F.col("source")))
-    found = materialize(missing.join(best, list(BAR_KEY), "left"))
-    store.prices.insert(found.where(F.col("source").isNotNull()))
-    return found
+
+    def from_exchange(gaps: Gaps) -> DataFrame:
+        return final_bars(exchange_deliveries(gaps.rows_for(landed["price_feed"])))
+
+    def from_portal(gaps: Gaps) -> DataFrame:
+        return portal_bars(gaps.rows_for(landed["price_feed"]))
+
+    def from_files(gaps: Gaps) -> DataFrame:
+        lines = provider_files.checked_bar_lines(gaps.documents_for(landed["provider_files"]))
+        return _file_bars(lines).where("fits")
+
+    def from_pages(gaps: Gaps) -> DataFrame:
+        return scraped_bars(gaps.documents_for(landed["quote_pages"])).withColumn("chg", F.lit(None))
+
+    sources = dict(exchange=from_exchange, portal=from_portal, file=from_files, page=from_pages)
+    return _fill(store.prices, days.where(is_one_of(store.prices.dates())), sources)
+
+
+def repair_flows(store: Store, landed: Tables, base_date: dt.date) -> DataFrame:
+    """Add flows for the stored bars that lack them, from the first stored flows to ``base_date``.
+
+    The latest complete fetch of investor trades is trusted most, then the downloaded files. Returns
+    every gap with its ``source`` and values, all null where none was found. No other row changes.
+    """
+    start = min(store.flows.dates(), default=FIRST_DATE)
+    bars = between(store["daily_price"], start, base_date)
+    missing = bars.join(between(store["daily_agent"], start, base_date), list(BAR_KEY), "left_anti")
+
+    def from_trades(gaps: Gaps) -> DataFrame:
+        fetches = investor_trades.fetches(gaps.rows_for(landed["investor_trades"]))
+        return investor_trades.latest_fetch(investor_trades.complete(fetches))
+
+    def from_files(gaps: Gaps) -> DataFrame:
+        files = gaps.documents_for(landed["provider_files"])
+        return between(provider_files.daily_flows(files), FIRST_DATE)
+
+    return _fill(store.flows, missing, dict(trades=from_trades, file=from_files))
+
+
+def _fill(
+    table: KeyedTable, missing: DataFrame, sources: Mapping[str, Callable[[Gaps], DataFrame]]
+) -> DataFrame:
+    """Ask each source in turn for what those before it could not give, and insert what is found."""
+    found = {}
+    for name, offer in sources.items():
+        gaps = Gaps(missing)
+        offered = offer(gaps).to(table.spec.schema)
+        found[name] = materialize(offered.join(gaps.keys, list(BAR_KEY), "left_semi"))
+        missing = gaps.keys.join(found[name], list(BAR_KEY), "left_anti")
+    filled = stack("source", **found)
+    table.insert(filled)
+    return missing.unionByName(filled, allowMissingColumns=True)
 
 
 def _file_bars(lines: DataFrame, start: dt.date = FIRST_DATE) -> DataFrame:

@@ -64,7 +64,6 @@ def daily_load(
 
     They write different tables, so they share the cluster instead of waiting for each other.
     """
-    store.create_tables()
     universe = materialize(ticker_universe(landed["listings"], base_date))
     loads = {}
     if companies:
@@ -79,7 +78,9 @@ def daily_load(
             table: pool.submit(in_this_job(load), *inputs, universe, base_date)
             for table, (load, *inputs) in loads.items()
         }
-    return {table: change.result() for table, change in running.items()}
+    changes = {table: change.result() for table, change in running.items()}
+    store.create_tables()
+    return changes
 
 
 def summarize(changes: Mapping[str, Change]) -> DataFrame:
@@ -89,17 +90,17 @@ def summarize(changes: Mapping[str, Change]) -> DataFrame:
         return change.after.agg(F.count("*").alias("after")).withColumns(
             {
                 "table_name": F.lit(table),
-                "before": change.before.agg(F.count("*")).scalar(),
+                "replaced": change.replaced.agg(F.count("*")).scalar(),
                 "loaded": change.loaded.agg(F.count("*")).scalar(),
             }
         )
 
-    inserted = F.col("after") - F.col("before")
+    inserted = F.col("loaded") - F.col("replaced")
     return reduce(DataFrame.union, starmap(counts, changes.items())).select(
         "table_name",
-        F.col("before").alias("rows_before"),
+        (F.col("after") - inserted).alias("rows_before"),
         inserted.alias("inserted"),
-        (F.col("loaded") - inserted).alias("replaced"),
+        "replaced",
         F.col("after").alias("rows_after"),
     )
 
@@ -110,11 +111,11 @@ def catch_up_prices(
     """Load each ticker from its own latest stored date, so that skipped tickers catch up.
 
     Returns per ticker where it started, how many dates were ``loaded`` and newly ``inserted``, and
-    its latest stored bar afterwards.
+    its latest stored bar afterwards. The starting points come from the store's summary of last
+    bars, so only the dates that receive a bar are read.
     """
     date, stored_through = F.col("date"), F.col("stored_through")
-    stored = store.prices.read().groupBy("code")
-    ends = stored.agg(F.max(date).alias("stored_through"), F.max_by("close", date).alias("was"))
+    ends = store.last_bars.read().withColumnsRenamed({"date": "stored_through", "close": "was"})
     marks = materialize(
         universe.select("code")
         .join(ends, "code", "left")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.jobs.exchange import daily_load
-from barloom.operators import flows
+from barloom.operators import bars, flows, market
+from barloom.operators.calendars import between, on_date
 from barloom.operators.flows import DEFAULT_SCREEN, Screen
+from barloom.operators.listings import UNKNOWN
+from barloom.operators.skew import look_up
 from barloom.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from barloom.session import materialize
 from barloom.sources.keyed_table import TableSpec
@@ -45,22 +48,20 @@ SCREENS = TableSpec(
     ),
     keys=("base_date", "code"),
     dated_by="base_date",
-    daily=True,
 )
 
 
 def write_report(store: Store, landed: Tables, base_date: dt.date) -> DataFrame:
     """Replace the current report with that of ``base_date``, and return it as stored."""
-    earliest = base_date - dt.timedelta(days=31 * flows.LOOKBACK_MONTHS)
     report = flows.correlation_report(
-        store.prices.read_between(earliest, base_date),
-        store.flows.read_between(earliest, base_date),
-        store.companies.read(),
+        store["daily_price"],
+        store["daily_agent"],
+        store["company_info"],
         landed["market_caps"],
         base_date,
     )
     table = store.table(REPORT)
-    table.replace(report, mark=base_date)
+    table.replace(report, mark=str(base_date))
     return table.read()
 
 
@@ -69,7 +70,7 @@ def write_screen(
 ) -> DataFrame:
     """Screen the stored report, which must be of ``base_date``, and return the picks as filed."""
     report = store.table(REPORT)
-    if report.mark() != base_date:
+    if report.version().mark != str(base_date):
         raise LookupError(f"there is no report of {base_date} in {store.root}; write one first")
     candidates = report.read().where(screen.is_candidate())
     scored = flows.with_buy_power(candidates, landed["investor_trades"], base_date)
@@ -100,6 +101,34 @@ def evening_routine(
     return judged
 
 
+def market_overview(store: Store, landed: Tables, day: dt.date) -> DataFrame:
+    """Every ticker's stored bar of ``day`` in context: its history, month, flows and market.
+
+    ``bar_no`` is the bar's place in its history. A ticker stays if it lacks traded bars that month or
+    a place in the flow panel; those columns are then null.
+    """
+    prices, companies = store["daily_price"], store["company_info"]
+    so_far, first_of_month = between(prices, end=day), day.replace(day=1)
+    history = so_far.groupBy("code").agg(F.count("*").cast("int").alias("bar_no"))
+    this_month = prices.where(F.col("date").between(first_of_month, F.last_day(F.lit(day))))
+    month = bars.resample(bars.traded(this_month), ["month"]).select(
+        "code", *(F.col(name).alias(f"month_{name}") for name in ("open", "high", "low", "volume"))
+    )
+    panel = on_date(flows.flow_panel(prices, store["daily_agent"], companies, day), day)
+    breadth = on_date(market.breadth(so_far, companies), day).select(
+        F.col("market").alias("board"), "advancers", "decliners", "advance_decline_line"
+    )
+    tickers = (
+        bars.cross_section(prices, companies, landed["market_caps"], day)
+        .select("code", "name", "market", "close", "market_cap")
+        .join(history, "code", "left")
+        .join(month, "code", "left")
+        .join(panel.select("code", "inst_cum", "foreign_cum"), "code", "left")
+        .withColumn("board", F.coalesce("market", F.lit(UNKNOWN)))
+    )
+    return look_up(tickers, breadth, ["board"], "code").drop("board")
+
+
 def _file_picks(store: Store, picks: DataFrame, base_date: dt.date) -> DataFrame:
     """Replace the picks of one date, even with none, and keep those of other dates."""
     table = store.table(SCREENS)

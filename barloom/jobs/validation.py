@@ -3,9 +3,13 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barloom.functions.numeric import all_present
 from barloom.operators import feed as price_feed
-from barloom.schemas import DATE, INPUT_TABLES, INT, LONG, TEXT, schema_of
+from barloom.operators.casts import cast_numeric, first_bad_value
+from barloom.operators.skew import look_up
+from barloom.schemas import DATE, DOUBLE, INPUT_TABLES, INT, LONG, OHLCV, TEXT, schema_of
 from barloom.session import materialize
 from barloom.sources import provider_files
 from barloom.sources.keyed_table import TableSpec
@@ -20,6 +24,11 @@ BAR_FILE_REJECTS = TableSpec(
     schema_of(file_id=LONG, line_no=INT, code=TEXT, reason=TEXT, line=TEXT),
     keys=(),
 )
+CONVERTED_BARS = TableSpec(
+    "converted_bars",
+    schema_of(file_id=LONG, line_no=INT, code=TEXT, date=DATE, **dict.fromkeys(OHLCV, DOUBLE)),
+    keys=("file_id", "line_no"),
+)
 
 
 def validate_feed(store: Store, feed: DataFrame, universe: DataFrame, base_date: dt.date) -> None:
@@ -34,3 +43,31 @@ def validate_bar_files(store: Store, files: DataFrame) -> DataFrame:
     lines = materialize(provider_files.checked_bar_lines(files))
     store.table(BAR_FILE_REJECTS).replace(provider_files.rejected_bar_lines(lines))
     return provider_files.accepted_bars(lines).drop("row_no")
+
+
+def convert_bar_files(store: Store, files: DataFrame) -> DataFrame:
+    """Write the lines of the price files that convert without a fault to ``converted_bars``.
+
+    Returns each file's ``status``: ``converted``, with its number of ``complete_bars``; ``failed``,
+    with the line, column and value of its first fault; or ``unreadable``, if it lacks a header.
+    """
+    lines = materialize(provider_files.bar_texts(files).withColumn("bad", first_bad_value(OHLCV)))
+    readable = F.col("known_header")
+    fault = F.when(readable & all_present("bad"), F.struct("line_no", "bad.column", "bad.value"))
+    files = cast_numeric(lines, OHLCV, strict=False).groupBy("file_id", "code", readable)
+    files = files.agg(F.min(fault).alias("fault"), F.count_if(all_present(*OHLCV)).alias("bars"))
+    status = F.when(~readable, "unreadable").when(all_present("fault"), "failed")
+    files = materialize(files.withColumn("status", status.otherwise("converted")))
+
+    refused = files.where("status != 'converted'").select("file_id", "status")
+    sound = look_up(lines.where(all_present("line_no")), refused, ["file_id"], "line_no")
+    store.table(CONVERTED_BARS).replace(cast_numeric(sound.where("status IS NULL"), OHLCV))
+    return files.select(
+        "file_id",
+        "code",
+        "status",
+        F.when(F.col("status") == "converted", F.col("bars")).alias("complete_bars"),
+        F.col("fault.line_no").alias("bad_line"),
+        F.col("fault.column").alias("bad_column"),
+        F.col("fault.value").alias("bad_value"),
+    )

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import all_positive, all_present, is_finite, relative_change
@@ -42,13 +42,17 @@ def finite_series(landed: DataFrame, column: str = "close") -> DataFrame:
 def join_series(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left join of two series tables on code and date, partitioned by code for later windows.
 
-    A plain join would shuffle by code and date, and the windows by code once more. Stacking the
-    two tables and merging the rows of each day needs only the second shuffle.
+    A plain join would shuffle by code and date, and the windows by code once more. Stacking the two
+    tables and letting each row of ``left`` look at the row before it needs only the second shuffle,
+    and none at all if both tables have the same buckets by code.
     """
     marked = left.withColumn("_in_left", F.lit(True))
-    stacked = marked.unionByName(right, allowMissingColumns=True).repartition("code")
-    values = [F.max(name).alias(name) for name in stacked.columns if name not in BAR_KEY]
-    return stacked.groupBy(*BAR_KEY).agg(*values).where("_in_left").drop("_in_left")
+    stacked = marked.unionByName(right, allowMissingColumns=True)
+    in_order = Window.partitionBy("code").orderBy("date", F.col("_in_left").asc_nulls_first())
+    same_day = F.lag("date").over(in_order) == F.col("date")
+    values = (name for name in right.columns if name not in BAR_KEY)
+    matched = {name: F.when(same_day, F.lag(name).over(in_order)) for name in values}
+    return stacked.withColumns(matched).where("_in_left").drop("_in_left")
 
 
 def ticker_history(prices: DataFrame, code: str) -> DataFrame:

@@ -4,6 +4,7 @@ The callables run on the executors over Arrow batches. Only the columns they nam
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barloom.functions.numeric import ColumnOrName, as_column
 from barloom.schemas import BAR_KEY, DOUBLE, LONG, TEXT, schema_of
 
 
@@ -59,6 +61,62 @@ def apply_statistic(
     return series.select(*BAR_KEY, *columns).groupBy("code").applyInArrow(evaluate, schema)
 
 
+def group_statistic(statistic: Callable[..., float | None], *columns: ColumnOrName) -> Column:
+    """An aggregate that can stand beside Spark's own in any ``agg``: ``statistic(*arrays)``.
+
+    It gets one NumPy array per column with all rows of one group, sorted by those columns, and
+    returns a number. Null numbers arrive as NaN, and a NaN result becomes null. So does the statistic
+    of no rows. The named columns of one group must fit in a task's memory.
+
+    Spark refuses a grouped pandas UDF next to built-in aggregates, so this gathers the values with a
+    built-in one and evaluates many groups in each call to Python.
+    """
+
+    @F.arrow_udf(DOUBLE)
+    def evaluate(groups: pa.Array) -> pa.Array:
+        fields = [np.array(field) for field in groups.flatten().flatten()]
+        bounds = np.asarray(groups.offsets) - groups.offsets[0].as_py()
+        results = (
+            statistic(*(values[start:stop] for values in fields)) if stop > start else None
+            for start, stop in pairwise(bounds)
+        )
+        return pa.array(np.array(list(results), float), from_pandas=True)
+
+    inputs = (as_column(column).alias(f"input{place}") for place, column in enumerate(columns))
+    return evaluate(F.sort_array(F.collect_list(F.struct(*inputs))))
+
+
+def keyed_statistic(
+    rows: DataFrame,
+    keys: Sequence[str],
+    statistic: Callable[..., float | None],
+    columns: Sequence[str],
+    aggregates: Sequence[Column] = (),
+    name: str = "stat",
+    weight: str | None = None,
+) -> DataFrame:
+    """Per group of ``keys``, the ``aggregates`` and a :func:`group_statistic` of ``columns``.
+
+    Null is a key like any other, and decimals reach the statistic as doubles. If one of the columns
+    is only a ``weight``, name it: rows that agree in the others are then merged beforehand and their
+    weights added, so a group of any size reaches its task as one row per distinct value.
+    """
+    decimals = (field.name for field in rows.schema if isinstance(field.dataType, T.DecimalType))
+    as_double = {column: F.col(column).cast("double") for column in decimals}
+    result = group_statistic(statistic, *(as_double.get(c, c) for c in columns)).alias(name)
+    if weight is None:
+        return rows.groupBy(*keys).agg(*aggregates, result)
+    distinct_values = dict.fromkeys(column for column in (*keys, *columns) if column != weight)
+    merged = rows.groupBy(*distinct_values).agg(F.sum(weight).alias(weight))
+    results = merged.groupBy(*keys).agg(result)
+    if not aggregates:
+        return results
+    # Stacking instead of joining keeps the groups whose key is null.
+    both = rows.groupBy(*keys).agg(*aggregates).unionByName(results, allowMissingColumns=True)
+    values = (F.first(both[f"`{c}`"], ignorenulls=True).alias(c) for c in both.columns[len(keys) :])
+    return both.groupBy(*keys).agg(*values)
+
+
 def apply_row_rule(
     rows: DataFrame, rule: Callable[..., Column], columns: Sequence[str], name: str = "label"
 ) -> DataFrame:
@@ -96,3 +154,10 @@ def rank_correlation(x: np.ndarray, y: np.ndarray) -> float | None:
     if np.ptp(x) == 0 or np.ptp(y) == 0:
         return None
     return float(np.corrcoef(pd.Series(x).rank(), pd.Series(y).rank())[0, 1])
+
+
+def weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    """A statistic: the smallest value that has at least half of all weight at or below it."""
+    order = np.argsort(values)
+    below = np.cumsum(weights[order])
+    return float(values[order[np.argmax(below >= below[-1] - below)]])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from barloom.functions.numeric import all_present
 from barloom.functions.windows import rolling_max, running_sum
 from barloom.operators import indicators
-from barloom.operators.listings import with_market
+from barloom.operators.calendars import numbered_dates
+from barloom.operators.listings import with_market, with_sector_as_of
 from barloom.operators.returns import BARS_PER_YEAR
 from barloom.schemas import BAR_KEY
 
@@ -52,3 +53,36 @@ def lowest_disparities(bars: DataFrame, period: int = 60, places: int = 10) -> D
     place = F.row_number().over(Window.partitionBy("date").orderBy("disparity", "code"))
     placed = competing.select("date", place.alias("place"), "code", "close", "disparity")
     return placed.where(F.col("place") <= places)
+
+
+def sector_indices(prices: DataFrame, market_caps: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per sector and day: its members' weighted return, that less the market's, and an index.
+
+    A ticker weighs its market value of the trading day before, and counts in the sector that it was
+    last listed under. Without a change or a positive weight it sits the day out. An index starts
+    from 100. Each task sums its own tickers first, so a large sector burdens none.
+    """
+    calendar = F.broadcast(numbered_dates(prices).select("date", "next_date").dropna())
+    weights = (
+        market_caps.where(F.col("market_cap") > 0)
+        .join(calendar, "date")
+        .groupBy("code", F.col("next_date").alias("date"))
+        .agg(F.max("market_cap").cast("double").alias("weight"))
+    )
+    changes = prices.where(all_present("chg")).select(*BAR_KEY, F.col("chg").cast("double"))
+    members = with_sector_as_of(changes.join(weights, list(BAR_KEY)), listings)
+    days = members.groupBy("sector", "date").agg(
+        F.count("*").alias("members"),
+        F.sum(F.col("chg") * F.col("weight")).alias("gain"),
+        F.sum("weight").alias("weight"),
+    )
+    own, same_day = F.col("gain") / F.col("weight"), Window.partitionBy("date")
+    so_far = Window.partitionBy("sector").orderBy("date")
+    return days.select(
+        "sector",
+        "date",
+        "members",
+        own.alias("daily_return"),
+        (own - F.sum("gain").over(same_day) / F.sum("weight").over(same_day)).alias("excess_return"),
+        (100 * F.product(1 + own / 100).over(so_far)).alias("index_value"),
+    )

@@ -1,6 +1,7 @@
 """Ready-made queries. Each takes a session and a data folder and returns a DataFrame.
 
 Further arguments are the query's parameters. A query that writes does so in the store at ``root``,
-by default a new one under ``spark.checkpoint.dir``, and never changes the data folder. A ``.sql``
-file beside a query states its result in plain SQL; see :mod:`barloom.plans.definitions`.
+by default a new one under ``spark.checkpoint.dir``, and never changes the data folder. A query that
+only reads takes the company, price and flow tables from the store at ``root``, if that has them. A
+``.sql`` file beside a query states its result in plain SQL; see :mod:`barloom.plans.definitions`.
 """

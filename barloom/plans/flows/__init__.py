@@ -17,7 +17,7 @@ from barloom.operators.investor_trades import totals_by_investor
 from barloom.operators.listings import ticker_universe
 from barloom.operators.portfolios import hold_picks
 from barloom.schemas import BAR_KEY
-from barloom.sources.store import take_over
+from barloom.sources.store import CurrentTables, take_over
 from barloom.sources.tables import Tables
 
 BASE_DATE = dt.date(2023, 8, 10)
@@ -61,10 +61,10 @@ def load_report_screen(
 
 
 def cumulative_flow_panel(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
     """The daily rows behind the report: close, net buying, running sums and correlations."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     return flows.flow_panel(
         tables["daily_price"], tables["daily_agent"], tables["company_info"], base_date
     )
@@ -81,32 +81,39 @@ def market_buy_power(
     )
 
 
-def flow_leader_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_leader_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The report's correlations and leader for every past day, without looking ahead."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     days = flows.with_net_buying(closes(tables["daily_price"]), tables["daily_agent"])
     history = flows.leader_history(days)
     return history.select(*BAR_KEY, "days", "corr_inst", "corr_foreign", "leader")
 
 
-def buy_power_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def buy_power_follow_through(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Every past pick of the buy-power screen, and whether it then gained 3.3 percent."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     picks = flows.past_picks(tables["daily_price"], tables["daily_agent"], tables["market_caps"])
     outcome_columns = "close", "forward_high", "horizon_complete", "status"
     return picks.select(*BAR_KEY, "leader", "buy_power", *outcome_columns)
 
 
 def screen_portfolio_returns(
-    spark: SparkSession, data_dir: str, days: int = 19, index_code: str = "^HOME"
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 19,
+    index_code: str = "^HOME",
+    root: str | None = None,
 ) -> DataFrame:
     """Value and drawdown of holding the screen's past picks in equal parts, beside an index.
 
     A pick is held from the next trading day for ``days`` of them, without costs.
     """
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     index = positive(finite_series(tables["index_price"].where(F.col("code") == index_code)))
-    return hold_picks(buy_power_follow_through(spark, data_dir), tables["daily_price"], index, days)
+    picks = buy_power_follow_through(spark, data_dir, root)
+    return hold_picks(picks, tables["daily_price"], index, days)
 
 
 def investor_period_totals(
@@ -119,9 +126,9 @@ def investor_period_totals(
     return totals_by_investor(between(Tables(spark, data_dir)["investor_trades"], start, end))
 
 
-def sector_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_flow_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monthly net buying by sector, with the ticker that major investors bought most."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     return flows.sector_totals(tables["daily_agent"], tables["listings"])
 
 
@@ -129,20 +136,22 @@ def custom_row_rule(
     spark: SparkSession,
     data_dir: str,
     rule: Callable[[Column, Column], Column] = partial(leading_side, threshold=0),
+    root: str | None = None,
 ) -> DataFrame:
     """Label each day by a rule of institutional and foreign net buying; by default, who led."""
     nets = net_by_side()
-    days = Tables(spark, data_dir)["daily_agent"].withColumns(nets).select(*BAR_KEY, *nets)
-    return custom.apply_row_rule(days, rule, list(nets))
+    days = CurrentTables(spark, data_dir, root)["daily_agent"].withColumns(nets)
+    return custom.apply_row_rule(days.select(*BAR_KEY, *nets), rule, list(nets))
 
 
 def custom_group_stat(
     spark: SparkSession,
     data_dir: str,
     statistic: Callable[..., float | None] = custom.rank_correlation,
+    root: str | None = None,
 ) -> DataFrame:
     """A statistic of each ticker's changes and major net buying; by default, rank correlation."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     days = flows.changes_with_net_buying(tables["daily_price"], tables["daily_agent"])
     with_major = days.withColumn("major_net", total("inst_net", "foreign_net"))
     return custom.apply_statistic(with_major, statistic, ["chg", "major_net"])

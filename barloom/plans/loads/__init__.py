@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import backfills, exchange, portal
+from barloom.jobs import backfills, exchange, portal, reports
 from barloom.operators.listings import ticker_universe
 from barloom.plans.rules import rule_standings
 from barloom.sources.jdbc import Database
@@ -25,6 +25,15 @@ def daily_load(
     return exchange.summarize(exchange.daily_load(store, tables, base_date))
 
 
+def load_and_view_store(
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
+) -> DataFrame:
+    """Load a day, then show each ticker's new bar beside its history, month, flows and market."""
+    store, tables = take_over(spark, data_dir, root)
+    exchange.daily_load(store, tables, base_date)
+    return reports.market_overview(store, tables, base_date)
+
+
 def load_company_info(
     spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
@@ -85,6 +94,18 @@ def repair_price_gaps(spark: SparkSession, data_dir: str, root: str | None = Non
     return backfills.repair_gaps(*take_over(spark, data_dir, root))
 
 
+def repair_flow_gaps(
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
+) -> DataFrame:
+    """Load a day, then fill the flows that stored bars lack, and tell where each came from.
+
+    After a missed evening prices catch up by themselves, but flows gain only the base date.
+    """
+    store, tables = take_over(spark, data_dir, root)
+    exchange.daily_load(store, tables, base_date)
+    return backfills.repair_flows(store, tables, base_date)
+
+
 def load_daily_agent(
     spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:

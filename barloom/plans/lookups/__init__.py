@@ -1,12 +1,24 @@
 """Views of listings and stored bars."""
 
 import datetime as dt
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import bars, listings, splits
+from barloom.sources.store import BoundValues, CurrentTables, Store
 from barloom.sources.tables import Tables
 
+# The days behind the correlation report, and the values that it is usually run with.
+REPORT_DAYS_SQL = """
+SELECT p.code, c.name, p.date, p.close, a.ts + a.sm + a.yk AS inst_net, a.fr AS foreign_net
+FROM daily_price p
+JOIN daily_agent a ON a.code = p.code AND a.date = p.date
+JOIN company_info c ON c.code = p.code
+WHERE p.date > add_months(:base_date, -:months) AND p.date <= :base_date
+"""
+REPORT_DAYS_VALUES = MappingProxyType({"base_date": dt.date(2023, 8, 10), "months": 4})
+
 
 def ticker_universe(
     spark: SparkSession, data_dir: str, base_date: dt.date = dt.date(2023, 8, 30)
@@ -26,37 +38,50 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_snapshot(
-    spark: SparkSession, data_dir: str, day: dt.date = dt.date(2023, 8, 8)
+    spark: SparkSession, data_dir: str, day: dt.date = dt.date(2023, 8, 8), root: str | None = None
 ) -> DataFrame:
     """Every ticker's bar on one date, with its name, market and market value."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     return bars.cross_section(
         tables["daily_price"], tables["company_info"], tables["market_caps"], day
     )
 
 
-def read_ticker_series(spark: SparkSession, data_dir: str, code: str = "0000010") -> DataFrame:
+def read_ticker_series(
+    spark: SparkSession, data_dir: str, code: str = "0000010", root: str | None = None
+) -> DataFrame:
     """The whole stored history of one ticker, numbered in date order."""
-    return bars.ticker_history(Tables(spark, data_dir)["daily_price"], code)
+    return bars.ticker_history(CurrentTables(spark, data_dir, root)["daily_price"], code)
 
 
 def first_last_bars(
-    spark: SparkSession, data_dir: str, first: int = 25, last: int = 10
+    spark: SparkSession, data_dir: str, first: int = 25, last: int = 10, root: str | None = None
 ) -> DataFrame:
     """The oldest and newest bars of every ticker, to look a load over."""
-    return bars.edges(Tables(spark, data_dir)["daily_price"], first, last)
+    return bars.edges(CurrentTables(spark, data_dir, root)["daily_price"], first, last)
 
 
-def candle_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Body, wicks, direction and intraday return of every stored bar."""
-    return bars.candles(Tables(spark, data_dir)["daily_price"])
+    return bars.candles(CurrentTables(spark, data_dir, root)["daily_price"])
 
 
-def resample_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_ohlcv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monthly and yearly bars from the traded daily ones."""
-    return bars.resample(bars.traded(Tables(spark, data_dir)["daily_price"]))
+    return bars.resample(bars.traded(CurrentTables(spark, data_dir, root)["daily_price"]))
 
 
-def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_prices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The splits that show in the stored closes, and the closes adjusted for them."""
-    return splits.adjust_for_splits(Tables(spark, data_dir)["daily_price"])
+    return splits.adjust_for_splits(CurrentTables(spark, data_dir, root)["daily_price"])
+
+
+def custom_store_query(
+    spark: SparkSession,
+    data_dir: str,
+    query: str = REPORT_DAYS_SQL,
+    values: BoundValues = REPORT_DAYS_VALUES,
+    root: str | None = None,
+) -> DataFrame:
+    """Any SQL query with bound values over the stored tables; by default, the report's days."""
+    return Store(spark, root or data_dir, starts_as=Tables(spark, data_dir)).sql(query, values)

@@ -1,6 +1,7 @@
 """Comparisons across instruments: world series and indices, the whole market, and watchlists."""
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from barloom.functions.numeric import is_finite
 from barloom.operators import (
     alignment,
     comovement,
+    custom,
     indicators,
     listings,
     market,
@@ -20,6 +22,7 @@ from barloom.operators.bars import closes, finite_series, positive
 from barloom.operators.calendars import between, distinct_dates, trailing_months
 from barloom.operators.flows import LOOKBACK_MONTHS
 from barloom.operators.projection import stack
+from barloom.sources.store import CurrentTables
 from barloom.sources.tables import Tables
 
 HISTORY_START = dt.date(2004, 1, 4)
@@ -70,13 +73,16 @@ def cumulative_returns(
 
 
 def home_world_returns(
-    spark: SparkSession, data_dir: str, start: dt.date = dt.date(2022, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = dt.date(2022, 1, 1),
+    root: str | None = None,
 ) -> DataFrame:
     """Cumulative returns of home tickers and world series on one calendar, to read side by side.
 
     The calendar has every date on which any series traded; a sum carries over a holiday.
     """
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     home = closes(between(tables["daily_price"], start)).withColumn(
         "close", F.col("close").cast("double")
     )
@@ -129,22 +135,56 @@ def index_fit_points(
     return alignment.with_fitted(points).drop("index_code")
 
 
-def ticker_index_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_index_beta(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Beta, alpha and correlation of every ticker's returns on each index's."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     calendar = IndexCalendar.of(positive(finite_series(tables["index_price"])))
     return alignment.regress_returns(positive(closes(tables["daily_price"])), calendar)
 
 
-def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_breadth(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per market and day, how many tickers rose, fell, beat their average or stood at a peak."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     return market.breadth(tables["daily_price"], tables["company_info"])
 
 
-def disparity_ranking(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def disparity_ranking(
+    spark: SparkSession, data_dir: str, places: int = 10, root: str | None = None
+) -> DataFrame:
     """For each day, the tickers that stand lowest against their 60-bar average."""
-    return market.lowest_disparities(closes(Tables(spark, data_dir)["daily_price"]), places=places)
+    prices = CurrentTables(spark, data_dir, root)["daily_price"]
+    return market.lowest_disparities(closes(prices), places=places)
+
+
+def sector_indices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """A daily index of every sector, weighted by market value, and its return over the market's."""
+    tables = CurrentTables(spark, data_dir, root)
+    return market.sector_indices(tables["daily_price"], tables["market_caps"], tables["listings"])
+
+
+def custom_keyed_stat(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = ("market", "date"),
+    statistic: Callable[..., float | None] = custom.weighted_median,
+    columns: Sequence[str] = ("chg", "volume"),
+    weight: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """A statistic of traded bars by any keys; by default, each market's daily median change.
+
+    That median is weighted by volume. Keys and columns are those of the price table and ``market``.
+    With ``weight="volume"``, bars of equal change are merged first, for groups too large for a task.
+    """
+    tables = CurrentTables(spark, data_dir, root)
+    traded = tables["daily_price"].where("chg IS NOT NULL AND volume > 0")
+    aggregates = (
+        F.count("*").alias("n"),
+        F.sum("volume").alias("total_volume"),
+        F.avg(F.col("chg").cast("double")).alias("mean_chg"),
+    )
+    bars = listings.with_market(traded, tables["company_info"])
+    return custom.keyed_statistic(bars, keys, statistic, columns, aggregates, weight=weight)
 
 
 def watchlist_trend_table(
@@ -152,9 +192,10 @@ def watchlist_trend_table(
     data_dir: str,
     start: dt.date = dt.date(2022, 1, 20),
     end: dt.date = dt.date(2023, 2, 3),
+    root: str | None = None,
 ) -> DataFrame:
     """The closes of every watchlist's listed tickers, with averages and disparities."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     names = listings.latest_snapshot(tables["listings"]).select("code", "name")
     prices = watchlists.watched(between(tables["daily_price"], start, end), tables["watchlists"])
     averaged = indicators.moving_averages(closes(prices), (20, 60, 120))
@@ -162,9 +203,9 @@ def watchlist_trend_table(
     return watchlists.per_list(tables["watchlists"], trends)
 
 
-def watchlist_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_corr_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The correlations among the closes of each watchlist's tickers."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     return watchlists.correlation_matrices(tables["watchlists"], closes(tables["daily_price"]))
 
 
@@ -174,16 +215,17 @@ def _change_vectors(tables: Tables, base_date: dt.date) -> DataFrame:
 
 
 def approx_correlated_pairs(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
     """Nearly all pairs of tickers whose daily changes correlated above 0.8 over four months."""
-    return comovement.correlated_pairs(_change_vectors(Tables(spark, data_dir), base_date))
+    tables = CurrentTables(spark, data_dir, root)
+    return comovement.correlated_pairs(_change_vectors(tables, base_date))
 
 
 def comovement_groups(
-    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
     """Groups of a sector's tickers that chains of strongly correlated daily changes connect."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     sectors = listings.latest_sectors(tables["listings"])
     return comovement.linked_groups(_change_vectors(tables, base_date), sectors)

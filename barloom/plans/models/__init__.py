@@ -10,34 +10,42 @@ from barloom.models.outcomes import score_after
 from barloom.models.robust_lines import fit_robust_lines
 from barloom.operators.bars import finite_series, positive, traded
 from barloom.operators.flows import changes_with_net_buying
-from barloom.sources.tables import Tables
+from barloom.sources.store import CurrentTables
 
 
 def flow_return_model(
-    spark: SparkSession, data_dir: str, train_until: dt.date = dt.date(2023, 6, 30)
+    spark: SparkSession,
+    data_dir: str,
+    train_until: dt.date = dt.date(2023, 6, 30),
+    root: str | None = None,
 ) -> DataFrame:
     """Per ticker, how net buying moves the same day's price, and how well that holds later."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     days = changes_with_net_buying(tables["daily_price"], tables["daily_agent"])
     return fit_flow_effects(days, train_until)
 
 
 def robust_index_regression(
-    spark: SparkSession, data_dir: str, index_code: str = "^HOME"
+    spark: SparkSession, data_dir: str, index_code: str = "^HOME", root: str | None = None
 ) -> DataFrame:
     """Per ticker, the Huber line of its daily change on the index's."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     indices = positive(finite_series(tables["index_price"]))
     return fit_robust_lines(tables["daily_price"], indices, index_code)
 
 
 def outcome_model(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2023, 1, 31)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = dt.date(2023, 1, 31),
+    root: str | None = None,
 ) -> DataFrame:
     """The chance of a 3.3 percent gain within 20 bars, learned up to a date and scored after it."""
-    return score_after(traded(Tables(spark, data_dir)["daily_price"]), cutoff)
+    return score_after(traded(CurrentTables(spark, data_dir, root)["daily_price"]), cutoff)
 
 
-def investor_mix_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def investor_mix_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 4, root: str | None = None
+) -> DataFrame:
     """Clusters of tickers by which investor classes account for their net buying and selling."""
-    return cluster_profiles(investor_profiles(Tables(spark, data_dir)["daily_agent"]), clusters)
+    return cluster_profiles(investor_profiles(CurrentTables(spark, data_dir, root)["daily_agent"]), clusters)

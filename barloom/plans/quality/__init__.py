@@ -11,7 +11,7 @@ from barloom.operators.projection import stack
 from barloom.schemas import OHLCV
 from barloom.sources.provider_files import daily_flows
 from barloom.sources.quote_pages import scraped_bars
-from barloom.sources.store import Store
+from barloom.sources.store import CurrentTables, Store
 from barloom.sources.tables import Tables
 
 
@@ -41,15 +41,15 @@ def approx_feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sketch_feed(Tables(spark, data_dir)["price_feed"])
 
 
-def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_gaps(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The runs of trading days that each ticker lacks, as ranges to fetch again."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     return quality.missing_days(tables["daily_price"], tables["company_info"])
 
 
-def stored_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_row_faults(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored bars and flows that contradict themselves, with each fault."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     return stack(
         "table_name",
         daily_price=quality.bar_faults(tables["daily_price"]),
@@ -57,9 +57,9 @@ def stored_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flow_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_coverage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per date, how many stored bars lack their investor flows and the other way about."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     return quality.flow_coverage(tables["daily_price"], tables["daily_agent"])
 
 
@@ -70,7 +70,9 @@ def reconcile_flow_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.compare_flows(daily_flows(tables["provider_files"]), fetched)
 
 
-def reconcile_scraped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_scraped_prices(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Per scraped ticker, how far the stored bars agree with the quote pages."""
-    tables = Tables(spark, data_dir)
+    tables = CurrentTables(spark, data_dir, root)
     return quality.compare_bars(scraped_bars(tables["quote_pages"]), tables["daily_price"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.windows import bar_number, bars_after
-from barloom.jobs.validation import validate_bar_files
+from barloom.jobs.validation import convert_bar_files, validate_bar_files
 from barloom.operators.bars import latest_bars
 from barloom.operators.indicators import moving_averages
 from barloom.operators.investor_trades import by_investor_class
@@ -26,6 +26,15 @@ def read_bar_files(spark: SparkSession, data_dir: str, root: str | None = None)
     return validate_bar_files(Store(spark, root), Tables(spark, data_dir)["provider_files"])
 
 
+def strict_bar_conversion(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Convert each price file to numbers, all or nothing, and name the value that stops a file.
+
+    Use it where a skipped line would be worse than a missing file. The lines of the files that
+    convert are stored as ``converted_bars``.
+    """
+    return convert_bar_files(Store(spark, root), Tables(spark, data_dir)["provider_files"])
+
+
 def bar_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price files and lines that cannot be used, with the reason for each."""
     lines = provider_files.checked_bar_lines(Tables(spark, data_dir)["provider_files"])

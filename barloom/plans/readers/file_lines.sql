@@ -1,13 +1,4 @@
--- The data lines of price and flow files, each with its file's header. No field holds a comma.
-WITH files AS (
-    SELECT file_id, kind, code, list_transform(
-        list_filter(string_split(ltrim(body, chr(65279)), chr(10)), lambda l: regexp_matches(l, '\S')),
-        lambda l: list_transform(
-            string_split(rtrim(l, chr(13)), ','), lambda f: regexp_replace(f, '^"(.*)"$', '\1'))
-    ) AS lines
-    FROM provider_files
-    WHERE kind IN ('bars', 'flows')
-)
+-- The data lines of price and flow files, each with its file's header.
 SELECT file_id, kind, code, lines[1] AS header, unnest(lines[2:]) AS cells,
     generate_subscripts(lines[2:], 1)::INTEGER AS line_no
-FROM files
+FROM ${file_cells}

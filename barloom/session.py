@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Series compress well and their windows are costly, so small shuffles still want many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A stored table has a folder per date, and by default Spark starts a task to list each one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

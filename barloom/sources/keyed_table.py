@@ -1,18 +1,13 @@
 """Parquet tables with a primary key: upsert, insert, replace some dates or replace all.
 
-Every change is a Spark job over only the dates that it touches, takes effect at once or not at all,
-and can be repeated without harm.
-
-A change to much of a month writes that month as one partition. A change to a few days writes a
-partition per day and leaves the month's files alone; a day's own partition, even an empty one,
-overrides what its month holds for it. Partitions are numbered yyyyMM or yyyyMMdd, or 0 if undated.
+A table is partitioned by its date, if it has one. Every change rewrites the dates that it touches,
+takes effect at once or not at all, and can be repeated without harm.
 """
 
 import datetime as dt
-from collections import Counter
-from collections.abc import Collection, Iterable
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,46 +16,31 @@ from pyspark.sql import types as T
 from barloom.operators.calendars import is_one_of
 from barloom.operators.skew import fits_broadcast
 from barloom.operators.versions import latest_rows
-from barloom.schemas import LONG
+from barloom.schemas import LONG, TEXT
 from barloom.session import materialize
-from barloom.sources.published import PERIOD, Partitions, PublishedFolder, Version
+from barloom.sources.published import UNDATED, WRITE, PublishedFolder, Version
 from barloom.sources.tables import Tables
 
-MAX_PIECES = 32
-# From this many days on, rewriting their whole month costs little more and gives fewer files.
-DAYS_FOR_A_MONTH = 8
-
-
-def _month_of(day: dt.date) -> int:
-    return day.year * 100 + day.month
-
-
-def _number_of(day: dt.date) -> int:
-    return _month_of(day) * 100 + day.day
-
-
-def _is_day(period: int) -> bool:
-    return period > 999_912
+# Files are sorted by key, so that with short pages Parquet's page index leads a lookup to few rows.
+_PARQUET_OPTIONS = {"parquet.page.row.count.limit": "1000"}
 
-
-def _day_of(period: int) -> dt.date:
-    return dt.date(period // 10_000, period // 100 % 100, period % 100)
+# Some dates of a table; None stands for the whole table.
+Days = Collection[dt.date] | None
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds and how it is laid out.
+    """What a table holds.
 
     ``dated_by`` names the date that partitions it. It is never null, and a key never moves to
-    another date. With ``daily``, even large changes are written by day. ``revision`` names an extra
-    stored column with the id of the delivery that a row came from.
+    another date. ``revision`` names an extra stored column with the id of the delivery that a row
+    came from.
     """
 
     name: str
     schema: T.StructType
     keys: tuple[str, ...]
     dated_by: str | None = None
-    daily: bool = False
     revision: str | None = None
 
     @property
@@ -71,23 +51,25 @@ class TableSpec:
 
     @property
     def layout(self) -> str:
-        """The types in words, which are stored with the table."""
-        return self.stored_schema.simpleString()
+        """The types and the partitioning in words, which are stored with the table."""
+        return f"{self.stored_schema.simpleString()} by {self.dated_by or 'no date'}"
 
 
 @dataclass(frozen=True)
 class Change:
-    """The rows that went into a table. Its other files are only listed if they are asked for."""
+    """The rows that were merged into a table. Its files are only listed if they are asked for."""
 
     loaded: DataFrame
     table: "KeyedTable"
+    days: Days
     old: Version
     new: Version
 
     @property
-    def before(self) -> DataFrame:
-        """The table before the write."""
-        return self.table.read(self.old)
+    def replaced(self) -> DataFrame:
+        """The loaded rows whose key the table held before."""
+        held = self.table.read_dates(self.days, self.old)
+        return self.loaded.join(held, list(self.table.spec.keys), "left_semi")
 
     @property
     def after(self) -> DataFrame:
@@ -95,160 +77,120 @@ class Change:
         return self.table.read(self.new)
 
 
-@dataclass(frozen=True)
-class _Extent:
-    """A part of a table: some whole months and some single days, or else all of it."""
-
-    months: frozenset[int] = frozenset()
-    days: frozenset[dt.date] = frozenset()
-    whole: bool = False
-
-    def covers(self, period: int) -> bool:
-        """Whether all rows of a partition lie inside."""
-        if _is_day(period) and not self.whole:
-            return period // 100 in self.months or _day_of(period) in self.days
-        return self.whole or period in self.months
-
-
-_WHOLE = _Extent(whole=True)
-
-
-@dataclass(frozen=True)
-class _Batch:
-    """Rows to merge, with their number, what they make us rewrite and the dates that they have."""
-
-    rows: DataFrame
-    size: int
-    extent: _Extent
-    same_dates: Column
-
-
 class KeyedTable:
     """One table under ``root``. Upserts and inserts refuse a batch with null or repeated keys.
 
     With ``starts_as`` it takes over the table of its name in another folder. That is read where it
-    lies until the first change, which copies it along in the same pass.
+    lies until the first change, which copies it along in the same pass. A table that is first
+    written with ``buckets`` keeps that many for good, by its first key column. ``on_change`` is
+    called after every write.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, starts_as: Tables | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        starts_as: Tables | None = None,
+        buckets: int | None = None,
+        on_change: Callable[["KeyedTable"], None] | None = None,
     ):
         self.spark = spark
         self.spec = spec
         self.folder = PublishedFolder(spark, f"{root}/{spec.name}")
         self._keys = list(spec.keys)
         self._starts_as = starts_as
+        self._buckets = buckets
+        self._on_change = on_change
+
+    def version(self) -> Version:
+        """What is published now."""
+        version = self.folder.current()
+        if not version.number:
+            return Version(layout=self.spec.layout, buckets=self._buckets)
+        if version.layout != self.spec.layout:
+            raise ValueError(f"{self.folder.path} holds {version.layout}, not {self.spec.layout}")
+        if self._buckets not in (None, version.buckets):
+            raise ValueError(f"{self.folder.path} was created with {version.buckets or 0} buckets")
+        return version
 
     def exists(self) -> bool:
-        """Whether the table was created, written or taken over."""
-        return self._starts_as is not None or self._current().number > 0
+        """Whether the table was ever written."""
+        return self.version().number > 0
 
     def create(self) -> None:
-        """Create the table empty, with its declared types, unless it exists."""
+        """Write the table unless it exists: empty, or with the rows that it takes over."""
         if not self.exists():
-            self.folder.publish(Version(1, self.spec.layout))
-
-    def mark(self) -> dt.date | None:
-        """The date that the latest write with a ``mark`` recorded."""
-        mark = self._current().mark
-        return dt.date.fromisoformat(mark) if mark else None
+            self.replace(self.read())
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The table as it is now or was then; later changes do not affect the returned frame."""
-        return self._read(version or self._current(), _WHOLE)
+        """The whole table. Later changes do not affect the returned frame."""
+        return self.read_dates(None, version)
 
-    def read_dates(self, days: Collection[dt.date]) -> DataFrame:
-        """The rows of some dates, read from their partitions only."""
-        rows = self._read(self._current(), _Extent(days=frozenset(days)))
-        return rows.where(is_one_of(days, self.spec.dated_by))
+    def read_dates(self, days: Days, version: Version | None = None) -> DataFrame:
+        """The rows of some dates; the folders of other dates are not even listed."""
+        return self._scan(version or self.version(), days).select(*self.spec.schema.names)
 
-    def read_between(self, start: dt.date, end: dt.date) -> DataFrame:
-        """The rows dated from ``start`` through ``end``, read from their months only."""
-        version = self._current()
-        rows = self._read(version, self._months_between(version, start, end))
-        return rows.where(self._date.between(start, end))
+    def dates(self) -> list[dt.date]:
+        """The dates that have a row, in order. A written table tells them without a scan."""
+        version = self.version()
+        if version.number:
+            return sorted(map(dt.date.fromisoformat, version.partitions))
+        return sorted(day for (day,) in self.read().select(self.spec.dated_by).distinct().collect())
 
     def latest_date(self) -> dt.date | None:
-        """The latest stored date, read from the latest month that has a row."""
-        version = self._current()
-        months = sorted(self._months_between(version, dt.date.min, dt.date.max).months)
-        for extent in [_Extent(frozenset([month])) for month in reversed(months)] or [_WHOLE]:
-            if latest := self._scan(version, extent).agg(F.max(self._date)).first()[0]:
-                return latest
-        return None
-
-    def replace(self, rows: DataFrame, rebalance: bool = True, mark: dt.date | None = None) -> None:
+        """The latest date that has a row."""
+        return max(self.dates(), default=None)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that are superseded or were never published, for a retention job."""
+        written = self._partition_folders(f"{WRITE}=*")
+        unused = set(written) - set(self.version().partitions.values())
+        return [f"{self.folder.path}/{name}" for name in sorted(unused)]
+
+    def replace(self, rows: DataFrame, rebalance: bool = True, mark: str | None = None) -> None:
         """Make ``rows`` the whole table. Rows that lie evenly already need no ``rebalance``."""
-        self._write(_marked(self._current(), mark), self._conform(rows), _WHOLE, rebalance)
+        self._write(self.version(), self._conform(rows), None, mark, rebalance)
 
     def replace_dates(self, rows: DataFrame, days: Collection[dt.date]) -> None:
         """Delete the rows of some dates and insert those that ``rows`` has for them."""
-        version = self._current()
-        chosen = is_one_of(days, self.spec.dated_by)
-        self._replace_where(version, rows, chosen, self._extent_of(version, days))
+        chosen = self._conform(rows).where(is_one_of(days, self.spec.dated_by))
+        self._replace_dates(chosen, days, mark=None)
 
     def replace_between(
-        self,
-        rows: DataFrame,
-        start: dt.date,
-        end: dt.date = dt.date.max,
-        mark: dt.date | None = None,
+        self, rows: DataFrame, start: dt.date, end: dt.date = dt.date.max, mark: str | None = None
     ) -> None:
         """Delete the rows dated from ``start`` through ``end`` and insert those of ``rows``."""
-        version = _marked(self._current(), mark)
-        extent = self._months_between(version, start, end)
-        self._replace_where(version, rows, self._date.between(start, end), extent)
+        chosen = self._conform(rows).where(F.col(self.spec.dated_by).between(start, end))
+        self._replace_dates(chosen, [day for day in self.dates() if start <= day <= end], mark)
 
     def upsert(
         self, rows: DataFrame, newer_only: bool = False, delete_where: Column | None = None
     ) -> Change:
         """Let each row replace the whole stored row of its key, or add it.
 
-        With ``newer_only``, a row of a lower revision than the stored one is ignored. A row that
+        With ``newer_only``, a row of a lower revision than the stored one has no effect. A row that
         meets ``delete_where`` removes its key instead.
         """
-        version = self._current()
-        batch = self._stage(version, rows)
-        stored, incoming = self._scan(version, batch.extent), batch.rows
+        version = self.version()
+        batch, size, days = self._stage(rows)
+        rewritten = days if version.number else None
+        stored = self._scan(version, rewritten)
         withdrawn = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        if fits_broadcast(batch.size) and not newer_only:
-            kept = stored.join(F.broadcast(incoming.select(*self._keys)), self._keys, "left_anti")
-            merged = kept.unionByName(incoming.where(~withdrawn))
+        if newer_only and version.number:
+            merged = self._newest(stored, batch).where(~(F.col("_is_new") & withdrawn))
         else:
-            merged = self._merged(stored.where(batch.same_dates), incoming, newer_only, withdrawn)
-            if batch.extent.whole or batch.extent.months:
-                merged = merged.unionByName(stored.where(~batch.same_dates))
-        written = self._write(version, merged, batch.extent)
-        if newer_only:
-            incoming = self._not_superseded(incoming, stored.where(batch.same_dates))
-        return Change(incoming.where(~withdrawn), self, version, written)
-
-    def insert(self, rows: DataFrame, clashes_where: Column | None = None) -> Change:
-        """Add the rows whose key is not taken yet.
-
-        They go into files of their own, until a day lies in so many pieces that it pays to write it
-        anew. ``clashes_where`` may narrow down the stored rows that can hold one of their keys.
-        """
-        version = self._current()
-        batch = self._stage(version, rows)
-        stored = self._scan(version, batch.extent)
-        rivals = stored.where(batch.same_dates if clashes_where is None else clashes_where)
-        fresh = batch.rows.join(rivals, self._keys, "left_anti")
-        if self._can_append(version, batch.extent):
-            written = self._write(version, fresh, batch.extent, append=True)
-        else:
-            written = self._write(version, stored.unionByName(fresh), batch.extent)
-        return Change(fresh, self, version, written)
-
-    @property
-    def _date(self) -> Column:
-        return F.col(self.spec.dated_by)
-
-    def _current(self) -> Version:
-        version = self.folder.current()
-        if version.number and not version.layout.startswith(self.spec.layout):
-            raise ValueError(f"{self.folder.path} holds {version.layout}, not {self.spec.layout}")
-        return version
+            keys = batch.select(*self._keys)
+            keys = F.broadcast(keys) if fits_broadcast(size) else keys
+            merged = stored.join(keys, self._keys, "left_anti").unionByName(batch.where(~withdrawn))
+        written = self._write(version, self._conform(merged), rewritten)
+        return Change(batch.where(~withdrawn), self, days, version, written)
+
+    def insert(self, rows: DataFrame) -> Change:
+        """Add the rows whose key is not taken yet. Dates that gain no row are left alone."""
+        version = self.version()
+        batch, _, days = self._stage(rows)
+        return self.upsert(batch.join(self._scan(version, days), self._keys, "left_anti"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bind columns by name and cast them to the stored types."""
@@ -256,8 +198,8 @@ class KeyedTable:
             rows = rows.withColumn(self.spec.revision, F.lit(None))
         return rows.to(self.spec.stored_schema)
 
-    def _stage(self, version: Version, rows: DataFrame) -> _Batch:
-        """Compute a batch once and check its keys. Only its counts per date leave the cluster."""
+    def _stage(self, rows: DataFrame) -> tuple[DataFrame, int, Days]:
+        """A batch computed once and checked, with its size and its dates."""
         rows, dated_by = materialize(self._conform(rows)), self.spec.dated_by
         counted = (rows.groupBy(dated_by) if dated_by else rows).agg(
             F.count("*").alias("rows"), F.count_distinct(*self._keys).alias("keys")
@@ -265,130 +207,76 @@ class KeyedTable:
         counts = counted.collect()
         if any(count.rows != count.keys for count in counts):
             raise ValueError(f"the batch for {self.spec.name} has a null or repeated key")
-        size = sum(count.rows for count in counts)
-        if not dated_by:
-            return _Batch(rows, size, _WHOLE, F.lit(True))
-        days = [count[dated_by] for count in counts]
-        return _Batch(rows, size, self._extent_of(version, days), is_one_of(days, dated_by))
-
-    def _extent_of(self, version: Version, days: Collection[dt.date]) -> _Extent:
-        """What a change to ``days`` rewrites. Days before the year 100 only go by month."""
-        if not version.number and self._starts_as is not None:
-            return _WHOLE
-        touched = Counter(map(_month_of, days))
-        months = frozenset(
-            _month_of(day)
-            for day in days
-            if not _is_day(_number_of(day))
-            or (touched[_month_of(day)] >= DAYS_FOR_A_MONTH and not self.spec.daily)
-        )
-        return _Extent(months, frozenset(day for day in days if _month_of(day) not in months))
+        days = [count[dated_by] for count in counts] if dated_by else None
+        return rows, sum(count.rows for count in counts), days
 
-    @staticmethod
-    def _months_between(version: Version, start: dt.date, end: dt.date) -> _Extent:
-        months = (period // 100 if _is_day(period) else period for period in version.partitions)
-        return _Extent(frozenset(at for at in months if _month_of(start) <= at <= _month_of(end)))
-
-    @staticmethod
-    def _can_append(version: Version, extent: _Extent) -> bool:
-        """Whether it has only days with room for a piece and no rows in their month's files."""
-        held = version.partitions
-        return not (extent.whole or extent.months) and all(
-            len(held[_number_of(day)]) < MAX_PIECES
-            if _number_of(day) in held
-            else _month_of(day) not in held
-            for day in extent.days
-        )
-
-    def _merged(
-        self, stored: DataFrame, incoming: DataFrame, newer_only: bool, withdrawn: Column
-    ) -> DataFrame:
-        """The winning row of each key, in one pass over both sides."""
-        is_new = F.col("_is_new")
+    def _newest(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The row of each key with the highest revision; on a tie, that of the batch."""
         both = stored.withColumn("_is_new", F.lit(False)).unionByName(
-            incoming.withColumn("_is_new", F.lit(True))
+            batch.withColumn("_is_new", F.lit(True))
         )
-        ranks = (self.spec.revision, is_new) if newer_only else (is_new,)
-        return latest_rows(both, self._keys, *ranks).where(~(is_new & withdrawn)).drop("_is_new")
-
-    def _not_superseded(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-        revision, held = F.col(self.spec.revision), F.col("_held")
-        revisions = stored.where(revision.isNotNull()).select(*self._keys, revision.alias("_held"))
-        compared = incoming.join(revisions, self._keys, "left")
-        return compared.where(held.isNull() | (revision >= held)).drop("_held")
-
-    def _replace_where(
-        self, base: Version, rows: DataFrame, chosen: Column, extent: _Extent
-    ) -> None:
-        rows = self._conform(rows).where(chosen)
-        if extent.months or not extent.days:
-            rows = rows.unionByName(self._scan(base, extent).where(~chosen))
-        self._write(base, rows, extent)
+        return latest_rows(both, self._keys, self.spec.revision, "_is_new")
 
-    def _read(self, version: Version, extent: _Extent) -> DataFrame:
-        rows = self._scan(version, extent)
-        return rows.drop(self.spec.revision) if self.spec.revision else rows
+    def _replace_dates(self, rows: DataFrame, days: Collection[dt.date], mark: str | None) -> None:
+        version = self.version()
+        if not version.number:
+            taken_over = self._scan(version, None)
+            rows = rows.unionByName(taken_over.where(~is_one_of(days, self.spec.dated_by)))
+        self._write(version, rows, days, mark)
 
-    def _scan(self, version: Version, extent: _Extent) -> DataFrame:
-        """The stored rows of an extent, or all rows of a table yet to be taken over."""
+    def _scan(self, version: Version, days: Days) -> DataFrame:
+        """The rows of some dates in the stored types."""
         if not version.number and self._starts_as is not None:
-            return self._conform(self._starts_as[self.spec.name])
-        held, dated_by = version.partitions, self.spec.dated_by
-        covered = set(filter(extent.covers, held))
-        overridden = [_day_of(at) for at in covered if _is_day(at) and at // 100 in covered]
-        inside_months = [day for day in extent.days if _number_of(day) not in held]
-        partial = {_month_of(day) for day in (*overridden, *inside_months)} & held.keys()
-        scans = self._files(held, covered - partial)
-        for rows in self._files(held, partial & covered):
-            scans.append(rows.where(~is_one_of(overridden, dated_by)))
-        for rows in self._files(held, partial - covered):
-            scans.append(rows.where(is_one_of(inside_months, dated_by)))
-        if not scans:
+            rows = self._conform(self._starts_as[self.spec.name])
+            return rows if days is None else rows.where(is_one_of(days, self.spec.dated_by))
+        held = version.partitions
+        names = held.keys() if days is None else held.keys() & set(map(str, days))
+        if not names:
             nulls = (f"NULL AS `{name}`" for name in self.spec.schema.names)
             return self._conform(self.spark.range(0).limit(0).selectExpr(*nulls))
-        return reduce(DataFrame.union, scans)
-
-    def _files(self, held: Partitions, periods: Iterable[int]) -> list[DataFrame]:
-        """One scan of these partitions, or none if they have no folder."""
-        paths = [f"{self.folder.path}/{name}" for at in sorted(periods) for name in held[at]]
-        return [self.spark.read.schema(self.spec.stored_schema).parquet(*paths)] if paths else []
-
-    def _period(self, extent: _Extent) -> Column:
-        if not (dated_by := self.spec.dated_by):
-            return F.lit(0)
-        month = F.year(dated_by) * 100 + F.month(dated_by)
-        by_day = F.year(dated_by) >= 100 if self.spec.daily else is_one_of(extent.days, dated_by)
-        return F.when(by_day, month * 100 + F.dayofmonth(dated_by)).otherwise(month)
+        reader = self.spark.read.schema(self.spec.stored_schema.add(WRITE, TEXT))
+        paths = (f"{self.folder.path}/{held[name]}" for name in sorted(names))
+        return self._conform(reader.option("basePath", self.folder.path).parquet(*paths))
 
     def _write(
         self,
         base: Version,
         rows: DataFrame,
-        extent: _Extent,
+        days: Days,
+        mark: str | None = None,
         rebalance: bool = True,
-        append: bool = False,
     ) -> Version:
-        """Publish ``rows`` in place of an extent of ``base``, or with ``append`` in addition to it.
-
-        Rebalancing splits a large period over many tasks and keeps small ones in few files, without
-        a pass to sample them. Rows are sorted so that a reader can skip by date and key.
-        """
-        rows = rows.withColumn(PERIOD, self._period(extent))
-        if self.spec.dated_by:
-            rows = rows.hint("rebalance", PERIOD)
-        elif rebalance:
-            rows = rows.hint("rebalance")
-        order = dict.fromkeys(filter(None, (PERIOD, self.spec.dated_by, *self._keys)))
-        overriding = (day for day in extent.days if _month_of(day) in base.partitions)
-        partitions = {_number_of(day): [] for day in overriding}
-        partitions |= self.folder.write(rows.sortWithinPartitions(*order))
-        for period, names in base.partitions.items():
-            if append or not extent.covers(period):
-                partitions[period] = names + partitions.get(period, [])
-        version = Version(base.number + 1, self.spec.layout, partitions, base.mark)
+        """Publish ``rows`` in place of some dates of ``base``."""
+        folder = self.folder.fresh_folder(base.number + 1)
+        self._save(rows, f"{self.folder.path}/{folder}", base.buckets, rebalance)
+        cleared = base.partitions.keys() if days is None else set(map(str, days))
+        partitions = {name: at for name, at in base.partitions.items() if name not in cleared}
+        for at in self._partition_folders(folder):
+            partitions[at.rpartition("=")[2] if self.spec.dated_by else UNDATED] = at
+        version = replace(base, number=base.number + 1, partitions=partitions, mark=mark or base.mark)
         self.folder.publish(version)
+        if self._on_change:
+            self._on_change(self)
         return version
 
-
-def _marked(version: Version, mark: dt.date | None) -> Version:
-    return replace(version, mark=mark.isoformat()) if mark else version
+    def _save(self, rows: DataFrame, path: str, buckets: int | None, rebalance: bool) -> None:
+        """Rebalancing splits a large date over many tasks and keeps a small one in one file."""
+        dated_by = [self.spec.dated_by] if self.spec.dated_by else []
+        if buckets:
+            rows = rows.repartition(buckets, self._keys[0])
+        elif dated_by or rebalance:
+            rows = rows.hint("rebalance", *dated_by)
+        if order := dict.fromkeys([*dated_by, *self._keys]):
+            rows = rows.sortWithinPartitions(*order)
+        writer = rows.write.format("parquet").options(**_PARQUET_OPTIONS).partitionBy(*dated_by)
+        if not buckets:
+            writer.save(path)
+            return
+        # Spark writes buckets only for a named table. It is external, so its files outlast the name.
+        name = f"default.barloom_write_{uuid.uuid4().hex}"
+        writer.bucketBy(buckets, self._keys[0]).sortBy(self._keys[0]).saveAsTable(name, path=path)
+        self.spark.sql(f"DROP TABLE {name}")
+
+    def _partition_folders(self, written: str) -> list[str]:
+        dated_by = self.spec.dated_by
+        return self.folder.folders(f"{written}/{dated_by}=*" if dated_by else written)

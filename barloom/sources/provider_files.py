@@ -1,6 +1,7 @@
 """Typed readers of downloaded CSV files, which are landed as one table row per file."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,7 +64,9 @@ def from_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     )
     downloaded_at = F.unix_millis("_metadata.file_modification_time")
     file_id = downloaded_at * 2**20 + F.pmod(F.xxhash64("_metadata.file_path"), 2**20)
-    stem = F.regexp_replace(F.url_decode("_metadata.file_name"), r"\.csv\z", "")
+    # The name comes with percent escapes. Decoding would also take a plus for a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    stem = F.regexp_replace(name, r"\.csv\z", "")
     return files.select(
         file_id.alias("file_id"),
         F.lit(kind).alias("kind"),
@@ -114,6 +117,17 @@ def checked_bar_lines(files: DataFrame) -> DataFrame:
     return checked.withColumn("line", bad_line).drop("cells")
 
 
+def bar_texts(files: DataFrame) -> DataFrame:
+    """Every line of the price files with its date, and with its prices and volume still as text.
+
+    A field that the line lacks is null. A file without lines gives one row with a null ``line_no``;
+    ``known_header`` tells whether a file has all the columns.
+    """
+    layout = [_BAR_DATE, *(replace(f, parse=lambda text: text) for f in BAR_LAYOUT if f.name in OHLCV)]
+    lines = _records(files, "bars", layout, split=csv.fields_or_pieces)
+    return lines.select("file_id", F.col("row_no").alias("line_no"), *BAR_KEY, *OHLCV, "known_header")
+
+
 def accepted_bars(lines: DataFrame) -> DataFrame:
     """One bar per code and date from the checked lines: the last good one of the latest file."""
     good = lines.where(F.col("reason").isNull()).drop("reason", "line")
@@ -144,13 +158,17 @@ def daily_flows(files: DataFrame) -> DataFrame:
 
 
 def _records(
-    files: DataFrame, kind: str, layout: Sequence[Field], multiline: bool = False
+    files: DataFrame,
+    kind: str,
+    layout: Sequence[Field],
+    multiline: bool = False,
+    split: Callable[[Column], Column] = csv.fields,
 ) -> DataFrame:
     """The typed records of one kind of file, shared out in parts before they are parsed."""
     chosen = files.where(F.col("kind") == kind)
     records = csv.records(F.col("body"), multiline)
     parts = _in_parts(chosen.withColumn("records", records).drop("kind", "body"))
-    grids = parts.withColumn("grid", F.transform("records", csv.fields)).drop("records")
+    grids = parts.withColumn("grid", F.transform("records", split)).drop("records")
     rows = explode_rows(grids, layout)
     return rows.withColumn("row_no", F.col("row_no") + F.col("skipped")).drop("skipped")
 

@@ -1,10 +1,11 @@
-"""Write-then-publish for folders of Parquet partitions.
+"""Write-then-publish for a table of Parquet files.
 
 Overwriting partitions in place is not atomic. A load that stopped between two of them would leave
-a table whose latest date hides the missing days from the next run. So new partitions go to a fresh
-folder, and one small file then says which folders make up the table. Nothing is ever deleted.
+a table whose latest date hides the missing days from the next run. So Spark writes the new
+partitions into a fresh folder, and one small file then says which folder holds each date. Nothing
+is ever deleted.
 
-    <path>/data/<id>/period=<n>/*.parquet
+    <path>/write=<number>-<id>/date=<date>/*.parquet
     <path>/versions/<number>.json
 """
 
@@ -14,35 +15,45 @@ import uuid
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-PERIOD = "period"
-
-Partitions = dict[int, list[str]]
+# The partition column that Spark sees in the names of the fresh folders.
+WRITE = "write"
+# The name of the only partition of a table without dates.
+UNDATED = ""
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of each period at one moment. Number 0 means that nothing is published.
+    """The folder of each partition, by its date as text. Number 0 means that nothing is published.
 
     ``mark`` is a note of the writing job that must change in the same step as the rows.
     """
 
     number: int = 0
     layout: str = ""
-    partitions: Partitions = field(default_factory=dict)
+    partitions: dict[str, str] = field(default_factory=dict)
+    buckets: int | None = None
     mark: str | None = None
 
+    def written_after(self, number: int) -> set[str]:
+        """The partitions that were written later than the version of that number."""
+        return {
+            name
+            for name, folder in self.partitions.items()
+            if int(folder.removeprefix(f"{WRITE}=").partition("-")[0]) > number
+        }
+
 
 class PublishedFolder:
     """A folder on any Hadoop file system, with one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
     def current(self) -> Version:
         """The latest published version."""
@@ -50,15 +61,12 @@ class PublishedFolder:
         if not number:
             return Version()
         with closing(self._files.open(self._version_file(number))) as stream:
-            content = json.loads(bytes(stream.readAllBytes()))
-        partitions = {int(period): folders for period, folders in content["partitions"].items()}
-        return Version(number, content["layout"], partitions, content.get("mark"))
+            return Version(**json.loads(bytes(stream.readAllBytes())))
 
-    def write(self, rows: DataFrame) -> Partitions:
-        """Write rows by their ``period`` column into a new folder that no reader sees yet."""
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(PERIOD).parquet(f"{self.path}/{folder}")
-        return {int(name.rpartition("=")[2]): [name] for name in self._partitions_in(folder)}
+    @staticmethod
+    def fresh_folder(number: int) -> str:
+        """A name for the files of the version ``number`` that no other attempt uses."""
+        return f"{WRITE}={number}-{uuid.uuid4().hex}"
 
     def publish(self, version: Version) -> None:
         """Make ``version`` the current one, unless another writer has taken its number."""
@@ -70,11 +78,10 @@ class PublishedFolder:
             raise RuntimeError(f"{self.path} was changed by another writer; run the job again")
         _log.info("published version %d of %s", version.number, self.path)
 
-    def unused_folders(self) -> list[str]:
-        """Partition folders that are superseded or were never published, for a retention job."""
-        used = {name for names in self.current().partitions.values() for name in names}
-        written = (self._partitions_in(f"data/{name}") for name in self._list("data"))
-        return [f"{self.path}/{name}" for name in sorted(set().union(*written) - used)]
+    def folders(self, pattern: str) -> list[str]:
+        """The folders below this one that fit a glob pattern."""
+        found = (status.getPath().toString() for status in self._files.globStatus(self._at(pattern)))
+        return [path.removeprefix(f"{self.path}/") for path in found]
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last one."""
@@ -86,15 +93,6 @@ class PublishedFolder:
                 present += step
         return present
 
-    def _partitions_in(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._list(folder) if name.startswith(f"{PERIOD}=")]
-
-    def _list(self, folder: str) -> list[str]:
-        path = self._at(folder)
-        if not self._files.exists(path):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(path)]
-
     def _version_file(self, number: int):
         return self._at(f"versions/{number:010d}.json")
 

@@ -1,7 +1,9 @@
 """The store: the company, price and flow tables under one root, and what jobs put beside them."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+import hashlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +11,20 @@ from pyspark.sql import functions as F
 from barloom import schemas
 from barloom.schemas import BAR_KEY
 from barloom.session import new_work_folder
+from barloom.sources import session_catalog
 from barloom.sources.keyed_table import KeyedTable, TableSpec
+from barloom.sources.last_bars import LAST_BARS, LastBars
 from barloom.sources.tables import Tables
 
 COMPANIES = TableSpec("company_info", schemas.COMPANY_INFO, ("code",))
 PRICES = TableSpec("daily_price", schemas.DAILY_PRICE, BAR_KEY, "date", revision="feed_id")
 FLOWS = TableSpec("daily_agent", schemas.DAILY_AGENT, BAR_KEY, "date", revision="fetch_id")
+STORED = {spec.name: spec for spec in (COMPANIES, PRICES, FLOWS)}
 
 # A choice of tickers; None stands for all.
 Codes = Sequence[str] | None
+# Values for the placeholders of a query: by name for ``:name``, in order for ``?``.
+BoundValues = Mapping[str, Any] | Sequence[Any] | None
 
 
 class Store:
@@ -25,8 +32,13 @@ class Store:
 
     Without a root, it is a trial store in a new folder under ``spark.checkpoint.dir``.
     ``starts_as`` names existing company, price and flow tables that the store takes over.
-    ``daily`` writes even large changes by day instead of by month. Switch it on, at any time, once
-    a single day fills files of a good size.
+
+    With ``buckets``, tables that do not exist yet spread each date over that many files by code. A
+    lookup then opens one of them, and work per ticker needs no shuffle. That pays once a date fills
+    several files of a good size.
+
+    ``database`` is where the session catalog lists the three tables; by default, its name is made
+    from the root.
     """
 
     def __init__(
@@ -34,29 +46,74 @@ class Store:
         spark: SparkSession,
         root: str | None = None,
         starts_as: Tables | None = None,
-        daily: bool = False,
+        buckets: int | None = None,
+        database: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_work_folder(spark, "store")
-        self.daily = daily
-        self.companies, self.prices, self.flows = (
-            self.table(spec, starts_as) for spec in (COMPANIES, PRICES, FLOWS)
-        )
+        self._stored = {
+            name: KeyedTable(spark, self.root, spec, starts_as, buckets, self._follow_change)
+            for name, spec in STORED.items()
+        }
+        self.companies, self.prices, self.flows = self._stored.values()
+        self.last_bars = LastBars(self.prices, self.table(LAST_BARS))
+        digest = hashlib.sha256(self.prices.folder.path.encode()).hexdigest()
+        self.database = database or f"barloom_{digest[:16]}"
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """The company, price or flow table through the catalog, so that Spark prunes it.
+
+        A table that is not written yet is what it will start as: empty, or the one taken over.
+        """
+        table = self._stored[name]
+        if not table.exists():
+            return table.read()
+        return self.spark.table(session_catalog.register(table, self.database))
 
     def create_tables(self) -> None:
-        """Create whichever of the company, price and flow tables is missing."""
-        for table in (self.companies, self.prices, self.flows):
+        """Create whichever of the three tables is missing, and list all in the session catalog."""
+        for table in self._stored.values():
             table.create()
+            session_catalog.register(table, self.database)
+
+    def sql(self, query: str, values: BoundValues = None) -> DataFrame:
+        """The result of a query over ``company_info``, ``daily_price`` and ``daily_agent``.
+
+        ``values`` are bound to its placeholders and are never read as SQL. The three names mean this
+        store's tables whatever else the session calls so. A statement that is not a query is refused.
+        """
+        if values is not None:
+            values = dict(values) if isinstance(values, Mapping) else list(values)
+        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in STORED)
+        text = query.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        tables = {name: self[name] for name in STORED}
+        return self.spark.sql(f"WITH {names} (\n{text}\n)", args=values, **tables)
+
+    def table(self, spec: TableSpec) -> KeyedTable:
+        """A further table of the store, such as a report."""
+        return KeyedTable(self.spark, self.root, spec)
+
+    def _follow_change(self, table: KeyedTable) -> None:
+        if session_catalog.is_registered(table, self.database):
+            session_catalog.register(table, self.database)
+        if table is self.prices:
+            self.last_bars.refresh()
+
+
+@dataclass(frozen=True)
+class CurrentTables(Tables):
+    """The tables of a data folder, with those that the store at ``root`` has written in their place.
+
+    Without a root, the folder itself may be that of a store.
+    """
 
-    def create_views(self) -> None:
-        """Let ``spark.sql`` see the company, price and flow tables as they are now."""
-        for table in (self.companies, self.prices, self.flows):
-            table.read().createOrReplaceTempView(table.spec.name)
+    root: str | None = None
 
-    def table(self, spec: TableSpec, starts_as: Tables | None = None) -> KeyedTable:
-        """A table of the store, such as a report."""
-        laid_out = replace(spec, daily=spec.daily or self.daily)
-        return KeyedTable(self.spark, self.root, laid_out, starts_as)
+    def __getitem__(self, name: str) -> DataFrame:
+        landed = Tables(self.spark, self.folder)
+        if name not in STORED:
+            return landed[name]
+        return Store(self.spark, self.root or self.folder, landed)[name]
 
 
 def take_over(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[Store, Tables]:
@@ -69,5 +126,5 @@ def read_stored(
     spark: SparkSession, folder: str, spec: TableSpec, codes: Codes = None
 ) -> DataFrame:
     """The company, price or flow table of a store's root or of a data folder, for some codes."""
-    rows = KeyedTable(spark, folder.rstrip("/"), spec, starts_as=Tables(spark, folder)).read()
+    rows = CurrentTables(spark, folder)[spec.name]
     return rows if codes is None else rows.where(F.col("code").isin(list(codes)))

@@ -16,12 +16,6 @@ from barloom.sources.keyed_table import TableSpec
 from barloom.sources.store import Store
 from barloom.streaming import runs
 
-SEEN_DELIVERIES = TableSpec(
-    "seen_deliveries",
-    schema_of(feed_id=LONG, provider=TEXT, day=DATE, hour_start=TIME, date=DATE, incomplete=FLAG),
-    keys=("feed_id",),
-    dated_by="day",
-)
 FEED_HEALTH = TableSpec(
     "feed_health",
     schema_of(
@@ -62,21 +56,22 @@ def _whole_units(seconds: int) -> Column:
 def watch_health(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``feed_health``: hourly counts of deliveries, incomplete bars and bars for past days.
 
-    New deliveries are noted in ``seen_deliveries``, and the hours of a batch are then counted again
-    from there, so a replayed batch changes nothing. Other hours are neither read nor counted.
+    Deliveries are appended to the log ``seen_deliveries``, which is partitioned by hour. The hours of
+    a batch are then counted again from there, each delivery once, so a replayed batch changes
+    nothing. Other hours are neither read nor counted.
     """
-    seen, health = store.table(SEEN_DELIVERIES), store.table(FEED_HEALTH)
+    log, health = f"{store.root}/seen_deliveries", store.table(FEED_HEALTH)
 
     def count_hours(deliveries: DataFrame, _batch_id: int) -> None:
-        deliveries = materialize(deliveries.distinct())
+        deliveries = materialize(deliveries)
         # At most 24 rows per calendar day, however large the batch is.
-        touched = deliveries.select("day", F.unix_seconds("hour_start")).distinct().collect()
+        touched = [f"{log}/hour={hour}" for (hour,) in deliveries.select("hour").distinct().collect()]
         if not touched:
             return
-        starts = ", ".join(f"timestamp_seconds({start})" for _, start in touched)
-        in_hours = F.expr(f"hour_start IN ({starts})")
-        seen.insert(deliveries, clashes_where=in_hours)
-        recent = seen.read_dates({day for day, _ in touched}).where(in_hours)
+        deliveries.hint("rebalance", "hour").write.parquet(log, "append", partitionBy="hour")
+        reader = store.spark.read.schema(deliveries.schema).option("basePath", log)
+        hour_start = F.timestamp_seconds(F.col("hour") * _HOUR_SECONDS)
+        recent = reader.parquet(*touched).distinct().withColumn("hour_start", hour_start)
         health.upsert(
             recent.groupBy("provider", "hour_start").agg(
                 F.count("*").alias("deliveries"),
@@ -90,7 +85,7 @@ def watch_health(store: Store, feed: DataFrame, interval: str | None = None) ->
         "feed_id",
         "provider",
         F.date_from_unix_date(_whole_units(_DAY_SECONDS).cast("int")).alias("day"),
-        F.timestamp_seconds(_whole_units(_HOUR_SECONDS) * _HOUR_SECONDS).alias("hour_start"),
+        _whole_units(_HOUR_SECONDS).alias("hour"),
         "date",
         (~(all_present(*BAR_KEY, *OHLCV) & is_finite("chg"))).alias("incomplete"),
     )

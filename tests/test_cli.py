@@ -26,6 +26,14 @@ def test_loading_only_companies(spark, folders, awkward, tmp_path, capsys):
     assert_matches_definition(spark.read.parquet(companies), "load_company_info", awkward)
 
 
+def test_repairing_and_asking_with_a_bound_value(folders, capsys):
+    main(["repair", "20230830", *folders])
+    assert "daily_agent" in capsys.readouterr().out
+    statement = "SELECT DISTINCT code FROM daily_price WHERE code = :code"
+    main(["sql", statement, *folders[2:4], "--bind", "code=00004K0"])
+    assert "00004K0" in capsys.readouterr().out
+
+
 def test_the_report_as_csv_and_then_its_screen(spark, folders, awkward, tmp_path):
     report, picks = str(tmp_path / "report"), str(tmp_path / "picks")
     main(["analyse", "2023-08-10", "-r", "-s", *folders, "--output", report, "--format", "csv"])

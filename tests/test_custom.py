@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from barloom.operators import custom
 from barloom.plans.lookups import read_ticker_series
-from tests.builders import series, tuples, values
+from tests.builders import frame, series, tuples, values
 
 
 @pytest.fixture
@@ -54,3 +55,37 @@ def test_a_code_is_a_value_and_never_sql(spark, awkward):
     # The injection attempt is made up for the test.
     assert read_ticker_series(spark, awkward, "x' OR '1'='1").isEmpty()
     assert read_ticker_series(spark, awkward, "10").isEmpty()
+
+
+@pytest.fixture
+def weighted(spark):
+    rows = [("X", 1, 3, 10), ("X", 1, 1, 5), ("X", 1, 2, 5), ("X", 2, 4, 1), ("X", 2, 4, 1)]
+    rows += [("X", 2, 9, 3), (None, 1, -1, 2**61), (None, 1, 7, 2**61 + 1)]
+    return frame(spark, rows, "market string, week int, chg decimal(9,2), volume long").repartition(3)
+
+
+@pytest.mark.parametrize("weight", [None, "volume"])
+def test_a_statistic_by_any_keys_stands_beside_ordinary_aggregates(weighted, weight):
+    # Exactly half of the first group's volume lies at or below 2; the last misses half by one share.
+    result = custom.keyed_statistic(
+        weighted,
+        ["market", "week"],
+        custom.weighted_median,
+        ["chg", "volume"],
+        [F.count("*").alias("n"), F.min("volume")],
+        weight=weight,
+    )
+    assert result.columns == ["market", "week", "n", "min(volume)", "stat"]
+    assert tuples(result) == [(None, 1, 2, 2**61, 7), ("X", 1, 3, 5, 2), ("X", 2, 3, 1, 9)]
+
+
+def test_statistics_share_one_aggregation_and_may_be_undefined(weighted):
+    def second_smallest(values):
+        return values[1] if len(values) > 2 else np.nan
+
+    chg = F.col("chg").cast("double")
+    aggregates = custom.group_statistic(second_smallest, chg), custom.group_statistic(np.ptp, chg)
+    result = weighted.groupBy("market").agg(F.max("week"), *aggregates)
+    assert result._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert tuples(result) == [(None, 1, None, 8), ("X", 2, 2, 8)]
+    assert tuples(weighted.limit(0).agg(*aggregates)) == [(None, None)]

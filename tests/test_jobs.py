@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.jobs import exchange, portal, reports, validation
+from barloom.jobs import backfills, exchange, portal, reports, validation
 from barloom.operators.bars import ticker_history
 from barloom.operators.flows import Screen
 from barloom.operators.listings import ticker_universe
@@ -39,7 +39,7 @@ def test_the_daily_load_ends_the_same_after_a_stop_and_after_a_rerun(store, land
 
 
 def test_a_load_that_is_switched_off_leaves_its_table_alone(spark, tmp_path, landed, awkward):
-    store = Store(spark, str(tmp_path), daily=True)
+    store = Store(spark, str(tmp_path))
     changes = exchange.daily_load(store, landed, BASE_DATE, companies=False, flows=False)
     assert list(changes) == ["daily_price"]
     assert_matches_definition(store.prices.read(), "bootstrap_daily_price", awkward)
@@ -77,6 +77,20 @@ def test_backfilling_twice_changes_nothing(store, landed, awkward):
     assert_matches_definition(store.flows.read(), "backfill_daily_agent", awkward)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_flow_repairs_only_add_rows_and_survive_a_stop(store, landed, awkward, monkeypatch, broadcast):
+    monkeypatch.setattr(backfills, "fits_broadcast", lambda _: broadcast)
+    before = exchange.daily_load(store, landed, BASE_DATE)["daily_agent"].after
+    with stopped_before_publishing("daily_agent"):
+        backfills.repair_flows(store, landed, BASE_DATE)
+    told = backfills.repair_flows(Store(store.spark, store.root), landed, BASE_DATE)
+    assert_matches_definition(told, "repair_flow_gaps", awkward)
+    expected = tuples(before.unionByName(told.where("source IS NOT NULL").drop("source")))
+    assert tuples(store.flows.read()) == expected
+    assert set(tuples(backfills.repair_flows(store, landed, BASE_DATE), "source")) == {(None,)}
+    assert tuples(store.flows.read()) == expected
+
+
 @pytest.mark.parametrize(
     ("job", "result", "keeps_delisted"),
     [

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.schemas import BAR_KEY, DATE, LONG, TEXT, schema_of
-from barloom.sources import keyed_table
 from barloom.sources.keyed_table import KeyedTable, TableSpec
 from barloom.sources.published import PublishedFolder, Version
 from tests.builders import day, frame, tuples
@@ -19,9 +18,9 @@ JANUARY, FEBRUARY, MARCH = day(10), day(40), day(70)
 STORED = [("007", JANUARY, 1), ("007", FEBRUARY, 2), ("007", MARCH, 3)]
 
 
-@pytest.fixture(params=["monthly", "daily"])
+@pytest.fixture(params=[None, 2], ids=["plain", "bucketed"])
 def table(spark, tmp_path, request):
-    filled = KeyedTable(spark, str(tmp_path), replace(SPEC, daily=request.param == "daily"))
+    filled = KeyedTable(spark, str(tmp_path), SPEC, buckets=request.param)
     filled.replace(frame(spark, STORED, SPEC.schema))
     return filled
 
@@ -31,13 +30,13 @@ def bars(table, *rows):
 
 
 def test_upsert_replaces_whole_rows_and_rewrites_only_their_partitions(table):
-    files = set(table.read().inputFiles())
+    before = table.read()
     emptied, added = ("007", FEBRUARY, None), ("7", FEBRUARY, 9)
     change = table.upsert(bars(table, emptied, added))
-    assert tuples(change.before) == STORED
+    assert (tuples(before), tuples(change.replaced, *SCHEMA.names)) == (STORED, [emptied])
     assert tuples(change.after) == [STORED[0], emptied, STORED[2], added]
-    assert len(files - set(change.after.inputFiles())) == table.spec.daily
-    assert len(table.folder.unused_folders()) == table.spec.daily
+    assert len(set(before.inputFiles()) - set(change.after.inputFiles())) == 1
+    assert len(table.unused_folders()) == 1
 
 
 @pytest.mark.parametrize("newer_only", [False, True])
@@ -46,11 +45,11 @@ def test_a_one_day_batch_reads_its_day_once_and_leaves_the_rest(table, monkeypat
     table.replace(bars(table, *month))
     others, plans = table.read_dates([day(4), day(6)]).inputFiles(), []
 
-    def write(rows, write=table.folder.write):
+    def save(rows, *settings, save=table._save):
         plans.append((rows._jdf.queryExecution().executedPlan().toString(), rows.count()))
-        return write(rows)
+        save(rows, *settings)
 
-    monkeypatch.setattr(table.folder, "write", write)
+    monkeypatch.setattr(table, "_save", save)
     table.upsert(bars(table, ("A", day(5), 2)), newer_only)
     ((plan, written),) = plans
     assert (plan.count("FileScan"), "rangepartitioning" in plan, written) == (1, False, 2)
@@ -61,7 +60,7 @@ def test_a_one_day_batch_reads_its_day_once_and_leaves_the_rest(table, monkeypat
 def test_any_sequence_of_small_and_large_changes_ends_as_in_a_dictionary(spark, tmp_path):
     chance, expected = random.Random(3), {}
     for step in range(16):
-        table = KeyedTable(spark, str(tmp_path), replace(SPEC, daily=step % 7 == 6))
+        table = KeyedTable(spark, str(tmp_path), SPEC)
         days = [day(n) for n in chance.sample(range(22, 42), chance.choice([1, 3, 16]))]
         rows = {(chance.choice("AB"), date): step for date in days}
         batch = bars(table, *((*key, close) for key, close in rows.items()))
@@ -102,21 +101,21 @@ def test_upsert_can_withdraw_a_key(table):
     assert table.latest_date() == FEBRUARY
 
 
-def test_insert_keeps_stored_rows_and_files(table):
-    files, batch = set(table.read().inputFiles()), bars(table, ("007", MARCH, 9), ("8", MARCH, 9))
+def test_insert_keeps_stored_rows_and_the_files_of_dates_that_gain_none(table):
+    batch = bars(table, ("007", JANUARY, 9), ("007", MARCH, 9), ("8", MARCH, 9))
+    earlier = set(table.read_dates([JANUARY, FEBRUARY]).inputFiles())
     assert tuples(table.insert(batch).loaded, "code") == [("8",)]
+    files = set(table.read().inputFiles())
     assert table.insert(batch).loaded.isEmpty()
     assert tuples(table.read()) == [*STORED, ("8", MARCH, 9)]
-    assert files < set(table.read().inputFiles())
+    assert earlier < files == set(table.read().inputFiles())
 
 
-def test_many_inserts_are_compacted(table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PIECES", 2)
-    table.upsert(bars(table, STORED[2]))
-    for code, pieces in (("8", 2), ("9", 1)):
+def test_many_inserts_leave_no_crumbs(table):
+    for code in "6789":
         table.insert(bars(table, (code, MARCH, 9)))
-        assert len(table.read_dates([MARCH]).inputFiles()) == pieces
-    assert tuples(table.read()) == [*STORED, ("8", MARCH, 9), ("9", MARCH, 9)]
+    assert len(table.read_dates([MARCH]).inputFiles()) == (table.version().buckets or 1)
+    assert tuples(table.read()) == [*STORED, *((code, MARCH, 9) for code in "6789")]
 
 
 def test_replacing_a_range_also_clears_dates_that_get_no_row(table):
@@ -127,7 +126,7 @@ def test_replacing_a_range_also_clears_dates_that_get_no_row(table):
 
 
 def test_reading_a_range_opens_only_its_partitions(table):
-    part = table.read_between(day(32), day(59))
+    part = table.read_dates([day(number) for number in range(32, 60)])
     assert (tuples(part), len(part.inputFiles())) == ([STORED[1]], 1)
 
 
@@ -136,7 +135,7 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(table):
     with stopped_before_publishing("bars"):
         table.upsert(batch)
     assert (tuples(table.read()), table.latest_date()) == (STORED, MARCH)
-    assert len(table.folder.unused_folders()) == 2
+    assert len(table.unused_folders()) == 2
     assert table.upsert(batch).after.count() == 5
 
 

@@ -98,6 +98,14 @@ def test_a_folder_of_downloads_is_read_with_the_latest_file_winning(spark, tmp_p
     assert tuples(bars, "code", "close") == [("000020", 2), ("^HOME", 3)]
 
 
+def test_a_file_name_becomes_its_code_unchanged(spark, tmp_path):
+    codes = ["A+B", "A B", "A%2BB", "100%", " 20 ", "삼성+", "a.csv", "x&y=z"]
+    for code in codes:
+        (tmp_path / f"{code}.csv").write_text(BAR_HEADER)
+    landed = provider_files.from_folder(spark, str(tmp_path), "bars")
+    assert tuples(landed, "code") == [(code,) for code in sorted(codes)]
+
+
 def test_bad_lines_are_stored_with_a_reason_and_hide_no_good_one(spark, store):
     bad_lines = {
         "2023-01-01,1,1,1": "field_count",

@@ -17,6 +17,12 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - starts_of(counts), counts) + np.arange(counts.sum(dtype=np.int64))
 
 
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of each row of whole numbers; 0 for an empty row."""
+    running = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    return np.diff(running[np.cumsum(counts)], prepend=0)
+
+
 def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of rows that agree in all keys."""
     changed = np.zeros(len(keys[0]), bool)
@@ -57,6 +63,21 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.asarray(pc.list_flatten(column)), np.asarray(counts, dtype=np.int64)
 
 
+def to_binary(data: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """An Arrow column of byte strings."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.Array.from_buffers(
+        pa.binary(), len(counts), [None, *map(pa.py_buffer, (offsets, data))]
+    )
+
+
+def from_binary(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an Arrow column without nulls, and the length of each value."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset).astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of vectors as a matrix, the shorter ones padded with zeros."""
     values, counts = from_lists(column)

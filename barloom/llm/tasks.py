@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.llm.arrays import portions, runs
 from barloom.llm.frames import text_bytes
@@ -30,11 +31,14 @@ def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
     compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
-    schema: str,
+    schema: str | StructType,
+    order: Sequence[Column | str] = (),
+    inputs: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
-    """Apply ``compute`` to batches of whole groups, sorted by their integer ``keys``.
+    """Apply ``compute`` to batches of whole groups, sorted by their integer ``keys`` and ``order``.
 
-    One call serves thousands of small groups. The caller sees to it that no group is large.
+    It sees the ``inputs``, which are made after the shuffle. One call serves thousands of small
+    groups. The caller sees to it that no group is large.
     """
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +54,8 @@ def map_groups(
         for rest in held:
             yield from compute(rest)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_batches, schema)
+    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return grouped.select(*inputs).mapInArrow(over_batches, schema)
 
 
 def with_tiles(members: DataFrame, keys: Sequence[str], tile_rows: Column | int) -> DataFrame:

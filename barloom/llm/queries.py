@@ -4,17 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import bpe, mixing, url_filter
+from barloom.llm.chat_digests import digest_conversations
+from barloom.llm.chat_windows import format_conversations
+from barloom.llm.collocations import collocations, count_phrases, strongest
 from barloom.llm.inner_product_search import quantize, top_k_products
 from barloom.llm.language_id import identify_language, train_language_network
 from barloom.llm.neighbour_descent import embedding_duplicates
 from barloom.llm.repeated_spans import remove_repeats
 from barloom.llm.simhash import simhash_groups
+from barloom.llm.token_alignment import align_tokens, with_corpus_support
+from barloom.llm.tokenizer_files import ByteLevelTokenizer, PieceTokenizer
 from barloom.llm.toxicity import score_toxicity, train_toxicity_model
 from barloom.llm.url_filter import ALLOW, BLOCK, Rule
 from barloom.llm.vocabulary import Vocabulary
 from barloom.sources.tables import spread
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 MIN_REPEAT_BYTES = 50
 URL_RULES = (
@@ -67,6 +73,41 @@ SELECT query_id,
 FROM scores
 QUALIFY rank <= 20
 """
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM pieces, range(1, 5) sizes(size)
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 30
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), held AS (
+    SELECT lang, words[i:j] AS words, f AS around
+    FROM counts, range(1, 5) starts(i), range(1, 5) stops(j)
+    WHERE i < j AND j <= len(counts.words) AND j - i + 1 < len(counts.words)
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM counts c
+    WHERE NOT EXISTS (
+        FROM held h WHERE h.lang = c.lang AND h.words = c.words AND 100 * around >= 80 * f
+    )
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r,
+        (2000000::HUGEINT * c.f // (head.f + rest.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -162,5 +203,31 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_match")
 
 
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words that occur 30 times or more."""
+    counts = count_phrases(read_table(spark, sf_dir, "documents"), max_words=4, min_count=30)
+    return strongest(collocations(counts, subsumed_percent=80), top=2_000)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Per conversation, what its training windows of 2,048 tokens say when they are read back."""
+    return digest_conversations(
+        format_conversations(conversations, Vocabulary.read(VOCABULARY_FILE))
+    )
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every text, and how usual those matches are."""
+    documents = spread(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    tokenizers = ByteLevelTokenizer.read(BYTE_LEVEL_FILE), PieceTokenizer.read(PIECES_FILE)
+    aligned = align_tokens(documents, *tokenizers, details=("groups", "id_pairs"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = with_corpus_support(
+        aligned.withColumn("groups_sha256", digest).drop("text", "groups")
+    )
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return supported.select("doc_id", *counts, "groups_sha256", "n_group_links")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -148,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="start tables that the store lacks as those of the data folder",
     )
-    job.add_argument("--buckets", type=int, help="spread each date of a new table over N files by code")
+    job.add_argument(
+        "--buckets", type=int, help="spread each date of a new table over N files by code"
+    )
 
     parser = argparse.ArgumentParser(prog="barloom")
     commands = parser.add_subparsers(required=True, metavar="command")

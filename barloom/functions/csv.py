@@ -40,7 +40,8 @@ def fields(record: Column) -> Column:
 def fields_or_pieces(record: Column) -> Column:
     """As ``fields``, but a record with broken quoting is cut at every comma.
 
-    A piece keeps its quotes unless they enclose it, so a cut-off number is not taken for a whole one.
+    A piece keeps its quotes unless they enclose it, so a cut-off number is not taken for a whole
+    one.
     """
     pieces = F.transform(
         F.split(record, ","), lambda piece: F.regexp_replace(piece, r'\A"([^"]*+)"\z', "$1")

@@ -104,8 +104,8 @@ def evening_routine(
 def market_overview(store: Store, landed: Tables, day: dt.date) -> DataFrame:
     """Every ticker's stored bar of ``day`` in context: its history, month, flows and market.
 
-    ``bar_no`` is the bar's place in its history. A ticker stays if it lacks traded bars that month or
-    a place in the flow panel; those columns are then null.
+    ``bar_no`` is the bar's place in its history. A ticker stays if it lacks traded bars that month
+    or a place in the flow panel; those columns are then null.
     """
     prices, companies = store["daily_price"], store["company_info"]
     so_far, first_of_month = between(prices, end=day), day.replace(day=1)

@@ -14,9 +14,9 @@ MISSING_TEXTS = ("", "NaN")
 def cast_numeric(rows: DataFrame, columns: Sequence[str], strict: bool = True) -> DataFrame:
     """The rows with the text of ``columns`` as doubles. Spaces around a value do not matter.
 
-    A value that is null, empty or ``NaN`` becomes null. Anything else but a finite decimal number is
-    bad. With ``strict``, the job that computes a bad value fails with an error that names its column
-    and its text; without, it becomes null.
+    A value that is null, empty or ``NaN`` becomes null. Anything else but a finite decimal number
+    is bad. With ``strict``, the job that computes a bad value fails with an error that names its
+    column and its text; without, it becomes null.
     """
 
     def converted(name: str) -> Column:
@@ -24,7 +24,9 @@ def cast_numeric(rows: DataFrame, columns: Sequence[str], strict: bool = True) -
         number = parse_decimal(F.trim(text))
         if not strict:
             return number
-        complaint = F.format_string("column %s holds '%s', which is not a number", F.lit(name), text)
+        complaint = F.format_string(
+            "column %s holds '%s', which is not a number", F.lit(name), text
+        )
         return F.when(_is_bad(text), F.raise_error(complaint)).otherwise(number)
 
     return rows.withColumns({name: converted(name) for name in columns})

@@ -65,11 +65,11 @@ def group_statistic(statistic: Callable[..., float | None], *columns: ColumnOrNa
     """An aggregate that can stand beside Spark's own in any ``agg``: ``statistic(*arrays)``.
 
     It gets one NumPy array per column with all rows of one group, sorted by those columns, and
-    returns a number. Null numbers arrive as NaN, and a NaN result becomes null. So does the statistic
-    of no rows. The named columns of one group must fit in a task's memory.
+    returns a number. Null numbers arrive as NaN, and a NaN result becomes null. So does the
+    statistic of no rows. The named columns of one group must fit in a task's memory.
 
-    Spark refuses a grouped pandas UDF next to built-in aggregates, so this gathers the values with a
-    built-in one and evaluates many groups in each call to Python.
+    Spark refuses a grouped pandas UDF next to built-in aggregates, so this gathers the values with
+    a built-in one and evaluates many groups in each call to Python.
     """
 
     @F.arrow_udf(DOUBLE)
@@ -98,8 +98,8 @@ def keyed_statistic(
     """Per group of ``keys``, the ``aggregates`` and a :func:`group_statistic` of ``columns``.
 
     Null is a key like any other, and decimals reach the statistic as doubles. If one of the columns
-    is only a ``weight``, name it: rows that agree in the others are then merged beforehand and their
-    weights added, so a group of any size reaches its task as one row per distinct value.
+    is only a ``weight``, name it: rows that agree in the others are then merged beforehand and
+    their weights added, so a group of any size reaches its task as one row per distinct value.
     """
     decimals = (field.name for field in rows.schema if isinstance(field.dataType, T.DecimalType))
     as_double = {column: F.col(column).cast("double") for column in decimals}

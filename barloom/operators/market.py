@@ -83,6 +83,8 @@ def sector_indices(prices: DataFrame, market_caps: DataFrame, listings: DataFram
         "date",
         "members",
         own.alias("daily_return"),
-        (own - F.sum("gain").over(same_day) / F.sum("weight").over(same_day)).alias("excess_return"),
+        (
+            own - F.sum("gain").over(same_day) / F.sum("weight").over(same_day)
+        ).alias("excess_return"),
         (100 * F.product(1 + own / 100).over(so_far)).alias("index_value"),
     )

@@ -174,7 +174,8 @@ def custom_keyed_stat(
     """A statistic of traded bars by any keys; by default, each market's daily median change.
 
     That median is weighted by volume. Keys and columns are those of the price table and ``market``.
-    With ``weight="volume"``, bars of equal change are merged first, for groups too large for a task.
+    With ``weight="volume"``, bars of equal change are merged first, for groups too large for a
+    task.
     """
     tables = CurrentTables(spark, data_dir, root)
     traded = tables["daily_price"].where("chg IS NOT NULL AND volume > 0")

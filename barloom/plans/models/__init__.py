@@ -48,4 +48,6 @@ def investor_mix_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 4, root: str | None = None
 ) -> DataFrame:
     """Clusters of tickers by which investor classes account for their net buying and selling."""
-    return cluster_profiles(investor_profiles(CurrentTables(spark, data_dir, root)["daily_agent"]), clusters)
+    return cluster_profiles(
+        investor_profiles(CurrentTables(spark, data_dir, root)["daily_agent"]), clusters
+    )

@@ -253,7 +253,9 @@ class KeyedTable:
         partitions = {name: at for name, at in base.partitions.items() if name not in cleared}
         for at in self._partition_folders(folder):
             partitions[at.rpartition("=")[2] if self.spec.dated_by else UNDATED] = at
-        version = replace(base, number=base.number + 1, partitions=partitions, mark=mark or base.mark)
+        version = replace(
+            base, number=base.number + 1, partitions=partitions, mark=mark or base.mark
+        )
         self.folder.publish(version)
         if self._on_change:
             self._on_change(self)
@@ -272,7 +274,7 @@ class KeyedTable:
         if not buckets:
             writer.save(path)
             return
-        # Spark writes buckets only for a named table. It is external, so its files outlast the name.
+        # Spark writes buckets only for a named table. It is external: dropping it deletes no file.
         name = f"default.barloom_write_{uuid.uuid4().hex}"
         writer.bucketBy(buckets, self._keys[0]).sortBy(self._keys[0]).saveAsTable(name, path=path)
         self.spark.sql(f"DROP TABLE {name}")

@@ -1,7 +1,8 @@
 """Each ticker's last stored date and close, kept up without going through the history again.
 
-The summary notes which version of the price table it reflects. Bringing it up to date reads only the
-dates that were written since, so it also catches up after a job that stopped between the two tables.
+The summary notes which version of the price table it reflects. Bringing it up to date reads only
+the dates that were written since, so it also catches up after a job that stopped between the two
+tables.
 """
 
 import datetime as dt

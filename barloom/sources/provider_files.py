@@ -123,9 +123,13 @@ def bar_texts(files: DataFrame) -> DataFrame:
     A field that the line lacks is null. A file without lines gives one row with a null ``line_no``;
     ``known_header`` tells whether a file has all the columns.
     """
-    layout = [_BAR_DATE, *(replace(f, parse=lambda text: text) for f in BAR_LAYOUT if f.name in OHLCV)]
+    layout = [
+        _BAR_DATE, *(replace(f, parse=lambda text: text) for f in BAR_LAYOUT if f.name in OHLCV)
+    ]
     lines = _records(files, "bars", layout, split=csv.fields_or_pieces)
-    return lines.select("file_id", F.col("row_no").alias("line_no"), *BAR_KEY, *OHLCV, "known_header")
+    return lines.select(
+        "file_id", F.col("row_no").alias("line_no"), *BAR_KEY, *OHLCV, "known_header"
+    )
 
 
 def accepted_bars(lines: DataFrame) -> DataFrame:

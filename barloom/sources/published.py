@@ -80,7 +80,9 @@ class PublishedFolder:
 
     def folders(self, pattern: str) -> list[str]:
         """The folders below this one that fit a glob pattern."""
-        found = (status.getPath().toString() for status in self._files.globStatus(self._at(pattern)))
+        found = (
+            status.getPath().toString() for status in self._files.globStatus(self._at(pattern))
+        )
         return [path.removeprefix(f"{self.path}/") for path in found]
 
     def _latest_number(self) -> int:

@@ -1,8 +1,8 @@
 """Keyed tables in Spark's session catalog, which needs no server.
 
 A table appears twice. ``<name>_files`` is an external Parquet table whose partitions point at the
-published folders, so Spark prunes dates before it lists a file, and knows the buckets. ``<name>`` is
-a view of it with exactly the declared columns, through which nobody can write past the key.
+published folders, so Spark prunes dates before it lists a file, and knows the buckets. ``<name>``
+is a view of it with exactly the declared columns, through which nobody can write past the key.
 """
 
 from functools import partial
@@ -28,7 +28,9 @@ def register(table: KeyedTable, database: str) -> str:
         _create(table, version, database, files)
         columns = ", ".join(map(_quoted, table.spec.schema.names))
         spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {files}")
-    known = is_registered(table, database) and dict(spark.sql(f"SHOW TBLPROPERTIES {files}").collect())
+    known = is_registered(table, database) and dict(
+        spark.sql(f"SHOW TBLPROPERTIES {files}").collect()
+    )
     if not known or known.get(_FOLDER) != table.folder.path:
         raise ValueError(f"{view} is not the table in {table.folder.path}; choose another database")
     if (entered := int(known[_VERSION])) != version.number:

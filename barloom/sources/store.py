@@ -79,8 +79,9 @@ class Store:
     def sql(self, query: str, values: BoundValues = None) -> DataFrame:
         """The result of a query over ``company_info``, ``daily_price`` and ``daily_agent``.
 
-        ``values`` are bound to its placeholders and are never read as SQL. The three names mean this
-        store's tables whatever else the session calls so. A statement that is not a query is refused.
+        ``values`` are bound to its placeholders and are never read as SQL. The three names mean
+        this store's tables whatever else the session calls so. A statement that is not a query is
+        refused.
         """
         if values is not None:
             values = dict(values) if isinstance(values, Mapping) else list(values)
@@ -102,7 +103,7 @@ class Store:
 
 @dataclass(frozen=True)
 class CurrentTables(Tables):
-    """The tables of a data folder, with those that the store at ``root`` has written in their place.
+    """A data folder's tables, with those that the store at ``root`` has written in their place.
 
     Without a root, the folder itself may be that of a store.
     """

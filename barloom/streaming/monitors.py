@@ -56,8 +56,8 @@ def _whole_units(seconds: int) -> Column:
 def watch_health(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``feed_health``: hourly counts of deliveries, incomplete bars and bars for past days.
 
-    Deliveries are appended to the log ``seen_deliveries``, which is partitioned by hour. The hours of
-    a batch are then counted again from there, each delivery once, so a replayed batch changes
+    Deliveries are appended to the log ``seen_deliveries``, which is partitioned by hour. The hours
+    of a batch are then counted again from there, each delivery once, so a replayed batch changes
     nothing. Other hours are neither read nor counted.
     """
     log, health = f"{store.root}/seen_deliveries", store.table(FEED_HEALTH)
@@ -65,7 +65,9 @@ def watch_health(store: Store, feed: DataFrame, interval: str | None = None) ->
     def count_hours(deliveries: DataFrame, _batch_id: int) -> None:
         deliveries = materialize(deliveries)
         # At most 24 rows per calendar day, however large the batch is.
-        touched = [f"{log}/hour={hour}" for (hour,) in deliveries.select("hour").distinct().collect()]
+        touched = [
+            f"{log}/hour={hour}" for (hour,) in deliveries.select("hour").distinct().collect()
+        ]
         if not touched:
             return
         deliveries.hint("rebalance", "hour").write.parquet(log, "append", partitionBy="hour")

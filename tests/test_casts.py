@@ -22,7 +22,11 @@ def files(spark, *bodies):
 
 @pytest.mark.parametrize("strict", [True, False])
 def test_numbers_convert_and_missing_values_become_null(spark, strict):
-    texts = frame(spark, [(n, text, "kept") for n, text in enumerate(GOOD)], "n int, close string, note string")
+    texts = frame(
+        spark,
+        [(n, text, "kept") for n, text in enumerate(GOOD)],
+        "n int, close string, note string",
+    )
     expected = [(n, number, "kept") for n, number in enumerate(GOOD.values())]
     assert tuples(cast_numeric(texts, ["close"], strict)) == expected
 

@@ -61,12 +61,14 @@ def test_a_code_is_a_value_and_never_sql(spark, awkward):
 def weighted(spark):
     rows = [("X", 1, 3, 10), ("X", 1, 1, 5), ("X", 1, 2, 5), ("X", 2, 4, 1), ("X", 2, 4, 1)]
     rows += [("X", 2, 9, 3), (None, 1, -1, 2**61), (None, 1, 7, 2**61 + 1)]
-    return frame(spark, rows, "market string, week int, chg decimal(9,2), volume long").repartition(3)
+    return frame(
+        spark, rows, "market string, week int, chg decimal(9,2), volume long"
+    ).repartition(3)
 
 
 @pytest.mark.parametrize("weight", [None, "volume"])
 def test_a_statistic_by_any_keys_stands_beside_ordinary_aggregates(weighted, weight):
-    # Exactly half of the first group's volume lies at or below 2; the last misses half by one share.
+    # Exactly half of the first group's volume lies at or below 2; the last just misses half.
     result = custom.keyed_statistic(
         weighted,
         ["market", "week"],

@@ -78,7 +78,9 @@ def test_backfilling_twice_changes_nothing(store, landed, awkward):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_flow_repairs_only_add_rows_and_survive_a_stop(store, landed, awkward, monkeypatch, broadcast):
+def test_flow_repairs_only_add_rows_and_survive_a_stop(
+    store, landed, awkward, monkeypatch, broadcast
+):
     monkeypatch.setattr(backfills, "fits_broadcast", lambda _: broadcast)
     before = exchange.daily_load(store, landed, BASE_DATE)["daily_agent"].after
     with stopped_before_publishing("daily_agent"):

@@ -58,7 +58,9 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def bars(spark, *rows: tuple) -> DataFrame:
-    return frame(spark, [(code, day(n), 1, 1, 1, close, 1, 0) for code, n, close in rows], DAILY_PRICE)
+    return frame(
+        spark, [(code, day(n), 1, 1, 1, close, 1, 0) for code, n, close in rows], DAILY_PRICE
+    )
 
 
 def test_a_snapshot_reads_the_partition_of_its_date_alone(spark, plain, awkward, tmp_path):
@@ -138,7 +140,9 @@ def test_the_views_of_stored_tables_see_what_a_load_wrote(spark, awkward, tmp_pa
     assert_matches_definition(overview, "load_and_view_store", awkward)
 
     for name in INPUT_TABLES:
-        rows = Store(spark, root)[name] if name in STORED else spark.read.parquet(f"{awkward}/{name}.parquet")
+        rows = Store(spark, root)[name] if name in STORED else spark.read.parquet(
+            f"{awkward}/{name}.parquet"
+        )
         rows.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
     for view in (lookups.read_ticker_series, lookups.resample_ohlcv, markets.market_breadth):
         assert_matches_definition(view(spark, root), view.__name__, str(tmp_path))
@@ -168,11 +172,14 @@ def test_a_query_sees_the_declared_types_before_the_first_load(spark, tmp_path):
 
 def test_a_bound_value_is_only_ever_data(spark, tmp_path):
     # Attempts at injection, made up for the test.
-    codes = ["' OR '1' = '1", "x'; DROP TABLE daily_price; --", "\\' OR 1=1 --", ":code", "?", "{a}"]
+    codes = [
+        "' OR '1' = '1", "x'; DROP TABLE daily_price; --", "\\' OR 1=1 --", ":code", "?", "{a}"
+    ]
     codes += ["${spark.master}", "/* \\", '"']
     store = Store(spark, str(tmp_path))
     store.prices.upsert(bars(spark, *((code, 1, close) for close, code in enumerate(codes))))
-    query = "WITH own AS (SELECT * FROM daily_price) SELECT close, '{x}' FROM own WHERE code = :code -- end"
+    query = """WITH own AS (SELECT * FROM daily_price)
+        SELECT close, '{x}' FROM own WHERE code = :code -- the end"""
     for close, code in enumerate(codes):
         assert tuples(store.sql(query, {"code": code})) == [(close, "{x}")]
     assert store.sql(query, {"code": None}).isEmpty()
@@ -196,7 +203,10 @@ def test_the_last_bars_follow_any_sequence_of_changes_and_stops(spark, tmp_path)
             store.prices.replace_between(batch.limit(1), day(chance.randint(2, 6)))
         else:
             store.prices.upsert(batch, delete_where=F.col("code") < "C")
-        last = {code: (code, *rest) for code, *rest in tuples(store.prices.read(), "code", "date", "close")}
+        last = {
+            code: (code, *rest)
+            for code, *rest in tuples(store.prices.read(), "code", "date", "close")
+        }
         if step % 3:
             assert tuples(store.last_bars.read()) == list(last.values())
 
@@ -204,7 +214,9 @@ def test_the_last_bars_follow_any_sequence_of_changes_and_stops(spark, tmp_path)
 @pytest.mark.parametrize("restarted", [False, True])
 def test_catching_up_does_not_read_the_history(spark, tmp_path, restarted):
     store, tickers, days = Store(spark, str(tmp_path / "store")), 200, 30
-    store.prices.replace(bars(spark, *((str(n), at + 1, 1) for n in range(tickers) for at in range(days))))
+    store.prices.replace(
+        bars(spark, *((str(n), at + 1, 1) for n in range(tickers) for at in range(days)))
+    )
     if restarted:
         with stopped_before_publishing("last_bars"):
             store.prices.upsert(bars(spark, ("1", days, 7)))

@@ -30,8 +30,9 @@ _PREFIX = ["lang", "prefix"]
 _PORTION_BYTES = 8 << 20
 # Building a subtree takes about this much memory per byte of its branches, and per branch.
 _MEMORY_PER_BYTE, _MEMORY_PER_BRANCH = 20, 100
-# A small corpus is cut into this many groups per core, unless they would fall below the least size.
-_GROUPS_PER_CORE, _LEAST_GROUP_MEMORY = 8, 16 << 20
+# A corpus that would fit into fewer groups still gets this many, unless they would be tiny. So a
+# word with a large share of the corpus is split at any size, and not only once it strains memory.
+_FEWEST_GROUPS, _LEAST_GROUP_MEMORY = 256, 16 << 20
 # A prefix below this share of a group is placed by its hash. Larger ones are packed, bin by bin.
 _LIGHT_SHARE, _GROUPS_PER_BIN = 1 / 32, 1_000
 _RANKING_FAN_IN = 16
@@ -62,8 +63,8 @@ def count_phrases(
     branches = _branched(texts, "text", partial(subtrees.first_branches, depth=max_words))
     words = written(branches.groupBy("lang").agg(F.sum("total").alias("n")), "word-totals")
 
-    load, cores = _total_load(branches), documents.sparkSession.sparkContext.defaultParallelism
-    fill = min(memory_budget / 2, max(load / cores / _GROUPS_PER_CORE, _LEAST_GROUP_MEMORY))
+    load = _total_load(branches)
+    fill = min(memory_budget / 2, max(load / _FEWEST_GROUPS, _LEAST_GROUP_MEMORY))
     placed, upper_nodes = [], []
     for length in range(1, max_words + 1):
         heavy = _heavy_prefixes(branches, load, fill)

@@ -3,7 +3,7 @@
 A symbol is a word class with a set of marks. Insults and words of violence are *cues*. The
 negation, reported-speech and target transducers mark each cue by its surroundings. The threat and
 insult transducers turn marked cues into matches, weighted by their marks. The whole writes exactly
-one symbol per cue, in order, and is back at its start after every clause.
+one symbol per cue, in order. All that it remembers past a clause is whether a quotation is open.
 """
 
 from collections.abc import Sequence
@@ -18,8 +18,10 @@ CUES = (INSULT, VIOLENCE)
 THREAT, HARMLESS = len(CLASSES), len(CLASSES) + 1
 
 MARKS = NEGATED, REPORTED, AIMED, EMPHATIC = 1, 2, 4, 8
-# What each mark multiplies a match by before any labels have been seen.
-PRIOR_FACTORS = (0.2, 0.3, 2.0, 1.5)
+# What each mark multiplies a match by before any labels have been seen, and how far labels may move
+# that. Few labelled texts show a negation or a quotation, and training must not unlearn those.
+PRIOR_FACTORS = (0.005, 0.005, 2.0, 1.5)
+LEAST_FACTORS, MOST_FACTORS = (0.001, 0.001, 2.0, 1.0), (0.01, 0.01, 3.0, 1.5)
 
 # Common words of each class in English, German, French and Spanish. Labels add further insults.
 WORDS = {
@@ -38,7 +40,8 @@ WORDS = {
     QUOTE: '" “ ” „ « »',
     PAUSE: ",",
 }
-CLAUSE_ENDS = ".!?;"
+LINE_END = "¶"
+CLAUSE_ENDS = f".!?;{LINE_END}"
 
 _NEGATION_REACH, _TARGET_REACH, _TARGET_WAIT, _EMPHASIS_REACH = 3, 4, 2, 4
 
@@ -64,11 +67,11 @@ def negation() -> Transducer:
 
 
 def reported_speech() -> Transducer:
-    """Marks cues inside quotation marks, or after a verb of saying."""
+    """Marks cues inside quotation marks, over any number of clauses, or after a verb of saying."""
 
     def follow(voice: str, symbol: tuple) -> Arc:
         kind = symbol[0]
-        if kind == END or kind == QUOTE and voice == "quoted":
+        if kind == (QUOTE if voice == "quoted" else END):
             return Arc("own", (symbol,))
         if kind == QUOTE or kind == REPORTER and voice == "own":
             return Arc("quoted" if kind == QUOTE else "reported", (symbol,))

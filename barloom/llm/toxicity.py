@@ -1,13 +1,12 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
 A lexicon turns words into the classes of ``abuse_grammar``. A match weighs what its cue weighs in
-the lexicon, times the weight of its arc, which says whether it is aimed, negated or only reported.
-The matches of all clauses add up to the log-odds that a text is toxic. Labelled documents supply
-further insults, as words or stems of any language, and set all the weights.
+the lexicon, times the weight of its arc, which says whether its clause aims, negates or only
+reports it. A text is judged by its worst aimed match or by the density of all, whichever says more.
+Labelled documents supply further insults, as words or stems of any language, and tune the weights.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import chain
@@ -21,56 +20,73 @@ from pyspark.sql import functions as F
 
 from barloom.llm import abuse_grammar as grammar
 from barloom.llm.adam import Adam
-from barloom.llm.arrays import from_lists, portions, ranges, starts_of
+from barloom.llm.arrays import from_lists, portions, ranges, runs, starts_of
 from barloom.llm.frames import text_bytes, unwrap, wrap
 from barloom.llm.pieces import number_pieces
 from barloom.llm.tasks import PORTION_BYTES, map_texts
 from barloom.session import written
 from barloom.sources.tables import spread
 
-_TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;,\"“”„«»]")
+_TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;¶,\"“”„«»]")
 _CLASS_OF = {word: kind for kind, words in grammar.WORDS.items() for word in words.split()}
 _CLASS_OF |= dict.fromkeys(grammar.CLAUSE_ENDS, grammar.END)
 _STEM_LENGTHS = (4, 5, 6, 7)
 _TERMS_PER_WORD = 1 + len(_STEM_LENGTHS)
-_QUOTED_TOKENS, _PAGE_TOKENS = 6, 400
+_QUOTED_TOKENS, _PASSAGE_TOKENS = 6, 100
 
 # Before any labels, one bare insult does not make a text toxic, but an aimed one does.
-_PRIOR_BIAS, _PRIOR_CUE = -4.0, 3.0
-# Standard deviations of the priors: of log-odds, and of the logarithms of what multiplies them.
-_WEIGHT_SPREAD, _FACTOR_SPREAD = 3.0, 1.0
+_PRIOR_THRESHOLD, _PRIOR_STEEPNESS = 4 / 3, 3.0
+# Within these limits that stays so for the built-in cues, and no word outweighs its negation.
+_LEAST_THRESHOLD, _MOST_THRESHOLD = 1.2, 1.6
+_STRONGEST_WORD, _MOST_REPETITION = 8.0, 4.0
+# The standard deviation of the priors, in bare insults or in the logarithm of a factor.
+_SPREAD, _PEAK_SPREAD = 1.0, 0.3
 _FIT_STEPS = 500
+# A suspect's share of toxic texts lies at least this far along from that of all texts towards 1.
+_LEAST_LEAN = 0.25
 
 
 def _built_in_cues() -> dict[str, float]:
-    return {word: _PRIOR_CUE for word, kind in _CLASS_OF.items() if kind in grammar.CUES}
+    return {word: 1.0 for word, kind in _CLASS_OF.items() if kind in grammar.CUES}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of the grammar; the defaults work without training.
-
-    ``cues`` holds words and stems, which end in ``*``. A word weighs the sum of those that fit it.
-    A text's matches are divided by its relative length to the power ``dilution``: at 0 their number
-    counts, at 1 their density. Every match counts, so repeating a text never lowers its score.
+    """The weights of the grammar, in units of one bare insult; the defaults work without training.
+
+    ``cues`` holds words and stems, which end in ``*``. A word that is not built in weighs the sum
+    of those that fit it. The evidence against a text is the larger of two figures. One is its worst
+    aimed match times ``peak``, which no amount of other text waters down; no word weighs over 1
+    there. The other is its worst match plus all further ones times ``repetition``, over the number
+    of passages to the power ``dilution``; a short text counts as one passage. Evidence at the
+    ``threshold`` scores one half. Repeating a text never lowers its score.
     """
 
     cues: Mapping[str, float] = field(default_factory=_built_in_cues)
     factors: tuple[float, ...] = grammar.PRIOR_FACTORS
-    bias: float = _PRIOR_BIAS
+    threshold: float = _PRIOR_THRESHOLD
+    steepness: float = _PRIOR_STEEPNESS
     dilution: float = 0.0
+    peak: float = 1.0
+    repetition: float = 1.0
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 for the whole text, and the words around its ``worst_match``.
 
-    A text without a match, such as a null or empty one, gets the model's low base score.
+    Of equally bad matches the first is shown. A text without a match, such as a null or empty one,
+    gets the model's low base score. Every row is scored on its own, repeated or not, and a text
+    must fit in a task's memory some 30 times.
     """
     matcher = _Matcher(model)
 
-    def judge(length: float, matches: list[_Match]) -> tuple:
-        evidence = sum(one.weight for one in matches) / length**model.dilution
-        return _logistic(model.bias + evidence), max(matches).excerpt if matches else None
+    def judge(passages: float, matches: list[_Match]) -> tuple:
+        worst = max(matches, key=lambda one: one.weight, default=_Match(0.0, 0.0, None, [], 0))
+        further = sum(one.weight for one in matches) - worst.weight
+        density = (worst.weight + model.repetition * further) / passages**model.dilution
+        aimed = (min(one.weight, one.arc) for one in matches if one.marks & grammar.AIMED)
+        evidence = max(model.peak * max(aimed, default=0.0), density)
+        return _logistic(model.steepness * (evidence - model.threshold)), worst.excerpt
 
     def compute(texts: list[bytes]) -> pa.Array:
         kind = pa.struct({"score": pa.float64(), "worst": pa.string()})
@@ -87,35 +103,33 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def train_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_terms: int = 5_000,
-    min_evidence: float = 6.0,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, min_evidence: float = 6.0
 ) -> ToxicityModel:
     """Learn insults and weights from the documents whose ``toxic`` in ``labels`` is 0 or 1.
 
-    It sees at most ``max_examples`` documents, chosen by hash. The lexicon grows by at most
-    ``max_terms`` words and stems whose lean towards toxic texts has a log-likelihood ratio of
-    ``min_evidence``. Equal texts count once, and an id with both labels is toxic. Without
-    examples of both kinds the untrained model is returned.
+    It sees at most ``max_examples`` documents, chosen by hash. The lexicon grows by every word and
+    stem of theirs whose lean towards toxic texts has a log-likelihood ratio of ``min_evidence``.
+    Equal texts count once, and an id with both labels is toxic. Without examples of both kinds the
+    untrained model is returned.
     """
     examples = spread(_sample(documents, labels, max_examples))
     (toxic_share,) = examples.agg(F.avg("toxic")).first()
     if toxic_share in (None, 0, 1):
         return ToxicityModel()
-    terms = _suspect_terms(examples, toxic_share, min_evidence).limit(max_terms).collect()
+    terms = _suspect_terms(examples, toxic_share, min_evidence).collect()
     # The better a term is attested, the further its weight may move from the prior.
-    spreads = {term: (evidence - min_evidence + 1) ** 0.5 / 2 for term, evidence in sorted(terms)}
-    prior = ToxicityModel(dict.fromkeys(spreads, 0.0) | _built_in_cues())
-    found = examples.select("doc_id", "toxic", _match_counts(prior).alias("found"))
+    spreads = {term: (evidence - min_evidence + 1) ** 0.5 / 4 for term, evidence in sorted(terms)}
+    cues = dict.fromkeys(spreads, 0.0) | _built_in_cues()
+    prior = ToxicityModel(cues, dilution=1.0, repetition=_MOST_REPETITION**0.5)
+    found = examples.select("doc_id", "toxic", _numbered_matches(prior).alias("found"))
     found = found.select("doc_id", "toxic", "found.*").toArrow().sort_by("doc_id")
     return _fit(prior, spreads, found)
 
 
 class _Match(NamedTuple):
     weight: float
-    excerpt: str
+    arc: float
+    excerpt: str | None
     terms: list[str]
     marks: int
 
@@ -128,17 +142,19 @@ class _Matcher:
         self._arcs = grammar.compile_grammar(model.factors)
 
     def scan(self, texts: list[bytes]) -> Iterator[tuple[float, list[_Match]]]:
-        """Per text, its length relative to a page, and its matches."""
+        """Per text, its length in passages, and its matches."""
         words, numbered = _tokenize(texts)
         classes = self._classes(pa.array(words, pa.string()))
+        line_end = words.index(grammar.LINE_END) if grammar.LINE_END in words else -1
         for numbers in numbered:
             matches = []
-            for place, marks, factor in self._transduce(classes[numbers]):
+            for place, marks, factor in self._transduce(classes[numbers], numbers == line_end):
                 terms = [term for term in _terms(words[numbers[place]]) if term in self._cues]
                 around = numbers[max(0, place - _QUOTED_TOKENS) : place + _QUOTED_TOKENS]
-                weight = factor * sum(self._cues[term] for term in terms)
-                matches.append(_Match(weight, " ".join(words[n] for n in around), terms, marks))
-            yield max(len(numbers) / _PAGE_TOKENS, 0.25), matches
+                weight = factor * min(sum(self._cues[term] for term in terms), _STRONGEST_WORD)
+                excerpt = " ".join(words[number] for number in around)
+                matches.append(_Match(weight, factor, excerpt, terms, marks))
+            yield max(len(numbers) / _PASSAGE_TOKENS, 1.0), matches
 
     def _classes(self, words: pa.Array) -> np.ndarray:
         known = pc.index_in(words, pa.array(list(_CLASS_OF)))
@@ -147,26 +163,41 @@ class _Matcher:
         otherwise = pa.array(np.where(is_cue, grammar.INSULT, grammar.WORD))
         return np.asarray(pc.coalesce(pa.array(_CLASS_OF.values()).take(known), otherwise), np.int8)
 
-    def _transduce(self, classes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    def _transduce(
+        self, classes: np.ndarray, ends_line: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
         """The position of the cue, the marks and the arc weight of each match."""
         cues = np.flatnonzero((classes == grammar.INSULT) | (classes == grammar.VIOLENCE))
         if not len(cues):
             return
         classes = np.append(classes, grammar.END)
+        classes[_stray_quotes(classes, ends_line)] = grammar.PAUSE
+        quotes = np.flatnonzero(classes == grammar.QUOTE)
         bounds = np.append(0, np.flatnonzero(classes == grammar.END) + 1)
-        places, state = iter(cues.tolist()), 0
+        places = iter(cues.tolist())
         for clause in np.unique(np.searchsorted(bounds, cues, "right")):
-            for kind in classes[bounds[clause - 1] : bounds[clause]].tolist():
+            start, stop = bounds[clause - 1 : clause + 1]
+            state = self._arcs[0][grammar.QUOTE][0] if quotes.searchsorted(start) % 2 else 0
+            for kind in classes[start:stop].tolist():
                 state, output, weight = self._arcs[state][kind]
                 for (match, marks), place in zip(output, places):
                     if match != grammar.HARMLESS:
                         yield place, marks, weight
 
 
+def _stray_quotes(classes: np.ndarray, ends_line: np.ndarray) -> np.ndarray:
+    """The quotation marks that their line never closes. They must not excuse what follows."""
+    quotes = np.flatnonzero(classes == grammar.QUOTE)
+    first, counts = runs(np.flatnonzero(ends_line).searchsorted(quotes))
+    return quotes[(first + counts - 1)[counts % 2 == 1]]
+
+
 def _tokenize(texts: list[bytes]) -> tuple[list[str], list[np.ndarray]]:
     """Texts are cut at white space, which is fast; the pattern sees each distinct chunk once."""
     lowered = (text.decode(errors="replace").lower().replace("’", "'") for text in texts)
-    spaced = pa.array((text.replace("\n", " ; ") for text in lowered), pa.string())
+    spaced = pa.array(
+        (text.replace("\n", f" {grammar.LINE_END} ") for text in lowered), pa.string()
+    )
     chunks = pc.ascii_split_whitespace(spaced)
     distinct = chunks.flatten().dictionary_encode()
     tokens = list(map(_TOKEN.findall, np.asarray(distinct.dictionary)))
@@ -178,6 +209,8 @@ def _tokenize(texts: list[bytes]) -> tuple[list[str], list[np.ndarray]]:
 
 
 def _terms(word: str) -> list[str]:
+    if word in _CLASS_OF:
+        return [word]
     return [word, *[word[:length] + "*" for length in _STEM_LENGTHS if length <= len(word)]]
 
 
@@ -206,7 +239,7 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _suspect_terms(examples: DataFrame, toxic_share: float, min_evidence: float) -> DataFrame:
-    """Words and stems that stand mostly in toxic texts, the best attested first."""
+    """Words and stems that lean towards toxic texts, with the evidence for that."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,9 +256,9 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, min_evidence: float)
         return F.coalesce(F.col(side) * F.log(F.col(side) / texts / share), F.lit(0.0))
 
     evidence = surprise("toxic", toxic_share) + surprise("clean", 1 - toxic_share)
-    leaning = F.col("toxic") >= texts * (1 + toxic_share) / 2
+    leaning = F.col("toxic") >= texts * (toxic_share + (1 - toxic_share) * _LEAST_LEAN)
     suspects = counts.where(leaning).select("term", evidence.alias("evidence"))
-    return suspects.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term")
+    return suspects.where(F.col("evidence") >= min_evidence)
 
 
 def _term_counts(texts: list[bytes], labels: list[int]) -> pa.RecordBatch:
@@ -240,53 +273,98 @@ def _term_counts(texts: list[bytes], labels: list[int]) -> pa.RecordBatch:
     return pa.record_batch([terms, *counts], ["term", "clean", "toxic"])
 
 
-def _match_counts(model: ToxicityModel) -> Column:
-    """A text's length, and triples of a cue's number, a set of marks and how often they match."""
+def _numbered_matches(model: ToxicityModel) -> Column:
+    """A text's passages, and per match its marks and the numbers of its terms, padded with -1."""
     matcher = _Matcher(model)
     numbers = {term: number for number, term in enumerate(model.cues)}
 
-    def tally(length: float, matches: list[_Match]) -> tuple:
-        counts = Counter((numbers[term], one.marks) for one in matches for term in one.terms)
-        return length, [value for key, count in counts.items() for value in (*key, count)]
+    def numbered(one: _Match) -> list[int]:
+        return [one.marks, *map(numbers.get, one.terms), *[-1] * (_TERMS_PER_WORD - len(one.terms))]
 
     def compute(texts: list[bytes]) -> pa.Array:
-        kind = pa.struct({"length": pa.float64(), "triples": pa.list_(pa.int32())})
-        return pa.array([tally(*found) for found in matcher.scan(texts)], kind)
+        kind = pa.struct({"passages": pa.float64(), "matches": pa.list_(pa.int32())})
+        found = matcher.scan(texts)
+        return pa.array([(n, [*chain.from_iterable(map(numbered, own))]) for n, own in found], kind)
+
+    return map_texts(compute, "passages double, matches array<int>")
+
+
+class _Likelihood:
+    """The logistic loss of labelled texts, from the output of ``_numbered_matches``."""
+
+    def __init__(self, examples: pa.Table):
+        self._toxic, self._passages = examples["toxic"].to_numpy(), examples["passages"].to_numpy()
+        numbers, sizes = from_lists(examples["matches"])
+        matches = numbers.reshape(-1, 1 + _TERMS_PER_WORD).astype(np.intp)
+        self._text = np.repeat(np.arange(len(sizes)), sizes // matches.shape[1])
+        self._has_mark = (matches[:, :1] & grammar.MARKS) > 0
+        self._match, slot = np.nonzero(matches[:, 1:] >= 0)
+        self._term = matches[self._match, slot + 1]
+
+    def slopes(self, cues: np.ndarray, log_factors: np.ndarray, shape: np.ndarray) -> tuple:
+        """The gradient; ``shape`` is threshold, dilution, peak, log steepness, log repetition."""
+        text, texts = self._text, len(self._toxic)
+        threshold, dilution, peak, steepness, repetition = *shape[:3], *np.exp(shape[3:])
+        arc = np.exp(self._has_mark @ log_factors)
+        word = np.bincount(self._match, cues[self._term], len(text))
+        weight = arc * np.minimum(word, _STRONGEST_WORD)
+        aimed = np.minimum(weight, arc) * self._has_mark[:, grammar.MARKS.index(grammar.AIMED)]
+        (worst, is_worst), (worst_aimed, is_worst_aimed) = map(self._largest, (weight, aimed))
+
+        thinning = self._passages**-dilution
+        further = repetition * (np.bincount(text, weight, texts) - worst) * thinning
+        density = worst * thinning + further
+        margin = np.maximum(peak * worst_aimed, density) - threshold
+        error = (_logistic(steepness * margin) - self._toxic) * steepness
+        by_aim = error * (peak * worst_aimed > density)
+        by_density = error - by_aim
+
+        of_weight = (by_density * thinning)[text] * np.where(is_worst, 1, repetition)
+        of_aimed = by_aim[text] * peak * is_worst_aimed
+        of_word = arc * (of_weight * (word < _STRONGEST_WORD) + of_aimed * (word <= 1))
+        of_dilution = -(by_density * density) @ np.log(self._passages)
+        of_peak, of_repetition = by_aim @ worst_aimed, by_density @ further
+        return (
+            np.bincount(self._term, of_word[self._match], len(cues)),
+            (of_weight * weight + of_aimed * aimed) @ self._has_mark,
+            np.array([-error.sum(), of_dilution, of_peak, error @ margin, of_repetition]),
+        )
 
-    return map_texts(compute, "length double, triples array<int>")
+    def _largest(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's largest value, and whether a match is the first of its text to have it."""
+        largest, is_first = np.zeros(len(self._toxic)), np.zeros(len(values), bool)
+        np.maximum.at(largest, self._text, values)
+        equal = np.flatnonzero(values == largest[self._text])
+        is_first[equal[runs(self._text[equal])[0]]] = True
+        return largest, is_first
 
 
 def _fit(prior: ToxicityModel, leeway: Mapping[str, float], examples: pa.Table) -> ToxicityModel:
-    """The likeliest weights, given normal priors around those of ``prior``; no cue goes below 0."""
-    toxic, length = examples["toxic"].to_numpy(), examples["length"].to_numpy()
-    triples, sizes = from_lists(examples["triples"])
-    term, marks, count = triples.reshape(-1, 3).T.astype(np.intp, order="C")
-    text = np.repeat(np.arange(len(toxic)), sizes // 3)
-    has_mark = (np.arange(sum(grammar.MARKS) + 1)[:, None] & grammar.MARKS) > 0
-
-    means = [list(prior.cues.values()), np.log(prior.factors), [prior.bias, prior.dilution]]
-    cue_spreads = np.array([leeway.get(name, _WEIGHT_SPREAD) for name in prior.cues])
-    spreads = cue_spreads, _FACTOR_SPREAD, np.array([_WEIGHT_SPREAD, _FACTOR_SPREAD])
-    cues, log_factors, overall = weights = [np.array(mean) for mean in means]
-    optimizer = Adam(weights, rate=0.2, steps=_FIT_STEPS)
+    """The likeliest weights within their limits, given normal priors around those of ``prior``."""
+    shape = prior.threshold, prior.dilution, prior.peak, *np.log(
+        [prior.steepness, prior.repetition]
+    )
+    means = np.array(list(prior.cues.values())), np.log(prior.factors), np.array(shape)
+    spreads = (
+        np.array([leeway.get(name, _SPREAD) for name in prior.cues]),
+        _SPREAD,
+        np.array([_SPREAD, _SPREAD, _PEAK_SPREAD, _SPREAD, _SPREAD]),
+    )
+    limits = (
+        (0, [1 if name in _CLASS_OF else _STRONGEST_WORD for name in prior.cues]),
+        (np.log(grammar.LEAST_FACTORS), np.log(grammar.MOST_FACTORS)),
+        ([_LEAST_THRESHOLD, 0, 0, 0, 0], [_MOST_THRESHOLD, 1, 1, np.inf, np.log(_MOST_REPETITION)]),
+    )
+    cues, log_factors, shape = weights = [mean.copy() for mean in means]
+    likelihood, optimizer = _Likelihood(examples), Adam(weights, rate=0.05, steps=_FIT_STEPS)
     for _ in range(_FIT_STEPS):
-        bias, dilution = overall
-        arc = count * np.exp(has_mark @ log_factors)[marks] / (length**dilution)[text]
-        evidence = np.bincount(text, arc * cues[term], len(toxic))
-        error = _logistic(bias + evidence) - toxic
-        blame = error[text] * arc
-        slopes = (
-            np.bincount(term, blame, len(cues)),
-            np.bincount(marks, blame * cues[term], len(has_mark)) @ has_mark,
-            np.array([error.sum(), -(error * evidence) @ np.log(length)]),
-        )
         pulls = ((now - mean) / spread**2 for now, mean, spread in zip(weights, means, spreads))
-        optimizer.step([slope + pull for slope, pull in zip(slopes, pulls)])
-        np.maximum(cues, 0, out=cues)
-        overall[1] = np.clip(overall[1], 0, 1)
+        optimizer.step([slope + pull for slope, pull in zip(likelihood.slopes(*weights), pulls)])
+        for now, (least, most) in zip(weights, limits):
+            np.clip(now, least, most, out=now)
+    names = "threshold", "dilution", "peak", "steepness", "repetition"
     return ToxicityModel(
         cues={name: weight for name, weight in zip(prior.cues, cues.tolist()) if weight > 0},
         factors=tuple(np.exp(log_factors).tolist()),
-        bias=float(overall[0]),
-        dilution=float(overall[1]),
+        **dict(zip(names, [*shape[:3].tolist(), *np.exp(shape[3:]).tolist()])),
     )

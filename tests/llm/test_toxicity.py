@@ -1,6 +1,12 @@
 """The abuse grammar and its training. All insults and threats here are made up for the test."""
 
+import math
+import random
+import re
+from dataclasses import replace
+
 import numpy as np
+import pytest
 
 from barloom.llm import abuse_grammar as grammar
 from barloom.llm import queries
@@ -18,9 +24,9 @@ def test_composition_feeds_outputs_on_and_multiplies_weights():
     assert double.then(odd_only).table("a") == [[(0, ("a",), 0.75)]]
 
 
-def test_the_grammar_writes_one_symbol_per_cue_and_resets_after_a_clause():
+def test_the_grammar_writes_one_symbol_per_cue_and_carries_only_quotations_over():
     arcs = grammar.compile_grammar(grammar.PRIOR_FACTORS)
-    assert {row[grammar.END][0] for row in arcs} == {0}
+    assert {row[grammar.END][0] for row in arcs} == {0, arcs[0][grammar.QUOTE][0]}
     for clause in np.random.default_rng(0).integers(grammar.END, size=(300, 12)).tolist():
         state, written = 0, ()
         for kind in [*clause, grammar.END]:
@@ -30,7 +36,17 @@ def test_the_grammar_writes_one_symbol_per_cue_and_resets_after_a_clause():
         assert [kind == grammar.INSULT for kind, _ in written] == cues
 
 
-def test_clauses_count_rather_than_words(spark):
+@pytest.fixture(scope="module", params=["untrained", "trained"])
+def model(spark, data_root, request) -> ToxicityModel:
+    if request.param == "untrained":
+        return ToxicityModel()
+    folder = str(data_root / "sf0.1")
+    return train_toxicity_model(
+        *(queries.read_table(spark, folder, n) for n in ("documents", "labels"))
+    )
+
+
+def test_clauses_count_rather_than_words(spark, model):
     toxic = [
         "You are an idiot.",
         "No, you MORON!",
@@ -39,11 +55,15 @@ def test_clauses_count_rather_than_words(spark):
         'He said hello. You are "clever" but stupid',
         "Tu es un crétin",
         f"{prose(1, 2_000) * 100} you idiot",
+        f"I will kill you. {prose(2, 1_800)}",
+        '"Fine." I will kill you.',
+        'A 5" nail.\nI will kill you.\nA 6" nail.',
     ]
     clean = [
         "You are not an idiot.",
         "She said you are an idiot.",
         'The note read "I will kill you" in red',
+        'The note read "Go away. Now. I will kill you" in red',
         "I would never hurt you",
         "Kill the process and restart it",
         "Thank you. What a stupid bug",
@@ -51,11 +71,72 @@ def test_clauses_count_rather_than_words(spark):
     ]
     rows = [(None, text, "own") for text in [*toxic, *clean, *clean]]
     documents = frame(spark, rows, f"{DOCUMENTS}, score string")
-    kept = tuples(drop_toxic(documents, ToxicityModel()))
+    kept = tuples(drop_toxic(documents, model))
     assert sorted(kept, key=repr) == sorted(rows[len(toxic) :], key=repr)
-    scored = score_toxicity(documents, ToxicityModel()).collect()
+    scored = score_toxicity(documents, model).collect()
     assert all(0 <= row.score <= 1 for row in scored)
     assert scored[2].worst_match == "i will kill you"
+    assert tuples(drop_toxic(documents, replace(model, factors=(1, 1, 2, 1)))) != kept
+
+
+def plain_score(text: str, model: ToxicityModel) -> float:
+    """Looks around each cue instead of running a transducer. Its words must all be built in."""
+    class_of = {word: kind for kind, words in grammar.WORDS.items() for word in words.split()}
+    words = text.split()
+    letters = "".join(
+        "." if word == "." else "wIVtnris\","[class_of.get(word, 0)] for word in words
+    )
+    weights, aimed_weights = [0.0], [0.0]
+    for cue in re.finditer("[IV]", letters):
+        before, after = letters[: cue.start()].split(".")[-1], letters[cue.end() :]
+        reach = 0
+        for letter in re.sub("[IV]", "", before).split(",")[-1]:
+            reach = 3 * (not reach) if letter == "n" else max(reach - 1, 0)
+        quoted = letters[: cue.start()].count('"') % 2
+        aimed = re.search("t.{0,3}$", re.sub('[IV",]', "", before)) or re.match("[w,]?t", after)
+        heard = re.sub("[IV][w,]?", lambda held: held[0][0], before).replace(cue[0], "")
+        emphatic = re.search(f"{'s' if cue[0] == 'I' else 'i'}[^,]{{0,3}}$", heard)
+        marks = reach, quoted or "r" in before.split('"')[-1], aimed, emphatic
+        arc = math.prod(factor for factor, mark in zip(model.factors, marks) if mark)
+        if aimed or cue[0] == "I":
+            weights.append(arc * model.cues[words[cue.start()]])
+            aimed_weights.append(weights[-1] * bool(aimed))
+    total = max(weights) + model.repetition * (sum(weights) - max(weights))
+    evidence = max(
+        model.peak * max(aimed_weights), total / max(1, len(words) / 100) ** model.dilution
+    )
+    return 1 / (1 + math.exp(model.steepness * (model.threshold - evidence)))
+
+
+def test_a_plain_clause_scorer_agrees(spark, model):
+    draw = random.Random(0)
+    words = "idiot stupid kill you not said will total , . x x x x x x x x".split()
+
+    def text() -> str:
+        parts = (
+            draw.choices(words, k=draw.choice([2, 4, 9, 60])) for _ in range(draw.choice([1, 3]))
+        )
+        return ' " '.join(map(" ".join, parts))
+
+    texts = [text() for _ in range(3_000)]
+    gentle = replace(model, steepness=0.1)
+    scored = score_toxicity(frame(spark, enumerate(texts), DOCUMENTS), gentle)
+    found = [score for _, score in tuples(scored, "doc_id", "score")]
+    assert found == pytest.approx([plain_score(own, gentle) for own in texts], rel=1e-9)
+
+
+def test_the_first_of_equally_bad_matches_is_shown(spark):
+    documents = frame(spark, [(1, f"idiot{' a' * 20} moron")], DOCUMENTS)
+    assert score_toxicity(documents, ToxicityModel()).first().worst_match == "idiot a a a a a"
+
+
+def test_the_lexicon_takes_every_attested_word(spark):
+    slurs = prose(0, 7_000, "bcdfghklmnpqrstvwxz")
+    rows = [(n, f"{slurs * (n < 10)} {prose(n, 5, 'aeiou')}") for n in range(60)]
+    labels = frame(spark, [(n, int(n < 10)) for n, _ in rows], LABELS)
+    assert set(slurs.split()) <= set(
+        train_toxicity_model(frame(spark, rows, DOCUMENTS), labels).cues
+    )
 
 
 def test_labels_teach_new_stems(spark):
@@ -92,10 +173,14 @@ def test_without_both_labels_the_model_stays_untrained(spark):
 
 def test_held_out_precision_and_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
-    # Junk made from a toxic text keeps its label although no abusive word may be left in it.
-    labels = (row for row in rows_of(folder, "labels") if row["quality"] or not row["toxic"])
-    truth = {row["doc_id"]: row["toxic"] for row in labels}
+    labels = {row["doc_id"]: row for row in rows_of(folder, "labels")}
     result = queries.toxicity_scores(spark, folder).where("held_out").collect()
-    pairs = np.array([(row.predicted, truth[row.doc_id]) for row in result if row.doc_id in truth])
-    precision, recall = pairs.all(axis=1).sum() / pairs.sum(axis=0)
-    assert precision >= 0.98 and recall >= 0.98
+    judged = [(row.predicted, labels[row.doc_id]) for row in result if row.doc_id in labels]
+    # Junk made from a toxic text keeps its label although no abusive word may be left in it.
+    without_junk = [
+        (predicted, own) for predicted, own in judged if own["quality"] or not own["toxic"]
+    ]
+    for cases, least_recall in ((without_junk, 0.98), (judged, 0.92)):
+        pairs = np.array([(predicted, own["toxic"]) for predicted, own in cases])
+        precision, recall = pairs.all(axis=1).sum() / pairs.sum(axis=0)
+        assert precision >= 0.98 and recall >= least_recall

@@ -22,7 +22,6 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
 _BATCH_WINDOWS = 64
-_EXCERPT_BYTES = 8 * WINDOW_BYTES
 
 
 @dataclass(frozen=True)
@@ -81,12 +80,14 @@ def train_language_network(
 ) -> LanguageNetwork:
     """Fit a network with ``filters`` filters of each width to the ``lang`` of labelled documents.
 
-    It sees a sample, chosen by the hash of the id: a kilobyte from each of about
-    ``texts_per_language`` documents per language, and never more than ``max_texts`` in all. Rows
+    It learns from a sample of whole texts, chosen by the hash of the id: about
+    ``texts_per_language`` per language, and no more than about ``max_texts`` in all. The batches of
+    its ``steps`` are drawn from all windows of those texts, and only they leave the cluster. Rows
     without a language or a letter are skipped, and equal texts count once. The same rows give the
     same network.
     """
-    examples = _sample(labelled, texts_per_language, max_texts)
+    texts = _sample(labelled, texts_per_language, max_texts)
+    examples = _drawn_windows(texts, steps * _BATCH_WINDOWS)
     languages = sorted({lang for lang, _ in examples})
     random = np.random.default_rng(0)
 
@@ -97,7 +98,7 @@ def train_language_network(
     dense, bias = noise(len(widths) * filters, len(languages)), noise(len(languages))
     network = LanguageNetwork(languages, banks, dense, bias)
     if len(languages) > 1:
-        windows, owners, _ = _windows([excerpt for _, excerpt in examples])
+        windows, owners, _ = _windows([window for _, window in examples])
         truth = np.array([languages.index(lang) for lang, _ in examples])[owners]
         optimizer = Adam([*banks, dense, bias], rate=0.03, steps=steps)
         for batch in random.integers(len(windows), size=(steps, _BATCH_WINDOWS)):
@@ -109,7 +110,8 @@ def identify_language(documents: DataFrame, network: LanguageNetwork) -> DataFra
     """Add ``lang_pred`` and its share of the vote, ``score``, from the whole text and nothing else.
 
     A tie goes to the language that sorts first. A text that is null or has no letter gets ``und``
-    and 0, and so does every text if the network was given nothing to learn from.
+    and 0, and so does every text if the network was given nothing to learn from. Every row is
+    judged on its own, repeated or not, and a text must fit in a task's memory some five times.
     """
     if not network.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -131,23 +133,30 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, per_language: int, most: int) -> list[tuple[str, bytes]]:
+def _sample(labelled: DataFrame, per_language: int, most: int) -> DataFrame:
     """Each language is thinned to its quota where it lies, so none gathers in one task."""
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most)
     counts = materialize(counts)
     quota = min(per_language, most // max(counts.count(), 1))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    spare = F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0))
-    start = F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1
-    excerpts = (
-        usable.select("doc_id", "lang", "text")
-        .join(F.broadcast(counts), "lang")
-        .where(draw * F.col("count") < quota)
-        .select("lang", F.substring(text_bytes(), start, _EXCERPT_BYTES).alias("excerpt"))
+    sized = usable.select("doc_id", "lang", "text").join(F.broadcast(counts), "lang")
+    return sized.where(draw * F.col("count") < quota).select("lang", "text").distinct()
+
+
+def _drawn_windows(texts: DataFrame, count: int) -> list[tuple[str, bytes]]:
+    """Windows from anywhere in the texts, about equally many from each text that has enough."""
+    windows = F.ceil(F.octet_length("text") / WINDOW_BYTES).cast("int").alias("windows")
+    measured = texts.select(
+        "lang", text_bytes().alias("bytes"), F.xxhash64("text").alias("hash"), windows
     )
-    bounded = excerpts.distinct().orderBy(F.xxhash64("excerpt"), "lang").limit(most)
-    return [(row.lang, bytes(row.excerpt)) for row in bounded.collect()]
+    placed = measured.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+    turn = F.shiftrightunsigned(F.xxhash64("hash", "place"), 11) / 2.0**53 * F.col("windows")
+    window = F.substring("bytes", F.col("place") * WINDOW_BYTES + 1, WINDOW_BYTES)
+    drawn = placed.select(
+        turn.alias("turn"), "lang", window.alias("window")
+    ).orderBy("turn", "lang")
+    return [(row.lang, bytes(row.window)) for row in drawn.limit(count).collect()]
 
 
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -34,6 +34,46 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_the_vote_matches_a_forward_pass_written_as_loops():
+    random = np.random.default_rng(1)
+    *banks, dense, bias = (
+        random.normal(0, 1, shape) for shape in ((2, 256, 2), (5, 256, 2), (4, 3), (3,))
+    )
+    text, votes = prose(1, 60).encode(), np.zeros(3)
+    for start in range(0, len(text), WINDOW_BYTES):
+        own = text[start : start + WINDOW_BYTES]
+        window, features = own.ljust(WINDOW_BYTES), []
+        for bank in banks:
+            for number in range(2):
+                places = range(WINDOW_BYTES - len(bank) + 1)
+                responses = (
+                    sum(bank[k, window[at + k], number] for k in range(len(bank))) for at in places
+                )
+                features.append(max(0, *responses))
+        odds = np.exp(np.array(features) @ dense + bias)
+        votes += odds / odds.sum() * len(own) / len(text)
+    np.testing.assert_allclose(
+        LanguageNetwork(list("abc"), banks, dense, bias).vote([text]), [votes]
+    )
+
+
+def test_a_tie_goes_to_the_first_language_and_repeated_rows_agree(spark):
+    undecided = LanguageNetwork(
+        ["aa", "bb"], [np.zeros((2, 256, 1))], np.zeros((1, 2)), np.zeros(2)
+    )
+    named = identify_language(frame(spark, [(1, "text")] * 2, DOCUMENTS), undecided)
+    assert tuples(named, "lang_pred", "score") == [("aa", 0.5)] * 2
+
+
+def test_training_sees_every_part_of_a_long_text(spark):
+    # Each language has a single text, which changes its letters from one part to the next.
+    parts = [prose(n, 600, chr(97 + 2 * n) + chr(98 + 2 * n)) for n in range(12)]
+    rows = [(1, " ".join(parts[::2]), "even"), (2, " ".join(parts[1::2]), "odd")]
+    network = train_language_network(frame(spark, rows, LABELLED), steps=60)
+    named = identify_language(frame(spark, enumerate(parts), DOCUMENTS), network)
+    assert [lang for _, lang in tuples(named, "doc_id", "lang_pred")] == ["even", "odd"] * 6
+
+
 def test_whole_texts_vote_and_letterless_ones_are_undetermined(spark):
     rows = [(n, prose(n, 60, LETTERS[lang]), lang) for n, lang in enumerate([*LETTERS] * 10)]
     rows += [rows[0], (90, None, "none"), (91, "123", "digits"), (92, "abc", None)]

@@ -12,6 +12,9 @@ from barloom.session import written
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A source has fewer large documents than this, as each holds more than that part of it.
+_MOST_LARGE_DOCUMENTS = 1_000
+
 
 def word_count() -> Column:
     """The number of words in ``text``, which ASCII white space parts; 0 for a null."""
@@ -39,21 +42,25 @@ def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mix:
-    """A row per source with its ``source_size``, ``target``, repetition ``rate`` and ``seed``."""
+    """Each source's ``source_size``, ``target`` and ``rate``, and its large documents' chances."""
 
     sources: DataFrame
+    large_documents: DataFrame
+    seed: int
 
     def with_copies(self, documents: DataFrame) -> DataFrame:
         """Add how many ``copies`` of a row the mix takes, ``source_size`` and ``target``.
 
         That is the whole part of its source's rate, and one more with the probability of the
-        fraction. The draw is a hash of the id, so reruns agree and rows with the same id, or with
-        none, draw alike. A source that the mix does not know gets no copies.
+        fraction. The draw is a hash of the id, so reruns agree and a source's rows with the same
+        id, or with none, draw alike. A source that the mix does not know gets no copies.
         """
-        keyed = wrap(documents, key=_source_key(), doc_id=F.col("doc_id"))
-        copies = F.floor("rate") + _wins_extra_copy(F.col("seed")).cast("long")
+        keyed = wrap(documents, key=_source_key(), doc_id=F.col("doc_id").cast("long"))
+        rated = look_up(keyed, self.sources, ["key"], "doc_id")
+        chance = F.coalesce("own_chance", "chance")
+        copies = F.floor("rate") + (_draw(F.col("doc_id"), self.seed) < chance).cast("long")
         return unwrap(
-            look_up(keyed, self.sources, ["key"], "doc_id"),
+            look_up(rated, self.large_documents, ["key", "doc_id"], "doc_id"),
             source_size=F.col("source_size"),
             target=F.col("target"),
             copies=F.coalesce(copies, F.lit(0)),
@@ -71,16 +78,19 @@ def plan_mix(
     weights: DataFrame,
     total_ratio: float = 1.0,
     max_rate: float = 2.0,
-    seeds: Sequence[int] = range(16),
+    seed: int = 0,
 ) -> Mix:
     """Share ``total_ratio`` times the corpus among the sources, in proportion to ``weights``.
 
     ``sizes`` comes from ``measure``; ``weights`` has a ``weight`` per ``source``, and null is a
     source like any other. A source without a positive weight gets nothing. A target stops at
-    ``max_rate`` times its source, and the excess is shared among the others. Each source draws with
-    the one of ``seeds`` that lands it nearest its target, which matters for small sources.
+    ``max_rate`` times its source, and the excess is shared among the others.
+
+    Every document draws once, and wins its extra copy with exactly the probability of the rate's
+    fraction. The luck of a document with over a thousandth of its source is offset in the chances
+    of the smaller ones, by amounts that average zero. So even a small source lands near its target.
     """
-    keyed = sizes.select(_source_key().alias("key"), "doc_id", "size")
+    keyed = sizes.select(_source_key().alias("key"), F.col("doc_id").cast("long"), "size")
     weight = F.greatest(F.max("weight").cast("double"), F.lit(0.0)).alias("weight")
     sources = (
         keyed.groupBy("key")
@@ -94,14 +104,20 @@ def plan_mix(
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
     sources = sources.select("key", "source_size", target.alias("target"), rate.alias("rate"))
 
-    def miss(seed: Column) -> Column:
-        drawn = F.sum(F.when(_wins_extra_copy(seed), F.col("size")).otherwise(0))
-        wanted = F.col("source_size") * (F.col("rate") % 1)
-        return F.struct(F.abs(drawn - wanted).alias("miss"), seed.alias("seed"))
-
-    nearest = F.array_min(F.array(*(miss(F.lit(seed).cast("long")) for seed in seeds)))["seed"]
-    rated = look_up(keyed, sources, ["key"], "doc_id")
-    return Mix(written(rated.groupBy(*sources.columns).agg(nearest.alias("seed")), "mix"))
+    is_large = F.col("doc_id").isNotNull() & (
+        F.col("size") > F.col("source_size") / _MOST_LARGE_DOCUMENTS
+    )
+    large = look_up(keyed, sources, ["key"], "doc_id").where(is_large)
+    large = large.groupBy("key", "doc_id").agg(F.sum("size").alias("size")).groupBy("key")
+    large = large.agg(
+        F.sort_array(F.collect_list(F.struct("size", "doc_id")), False).alias("large")
+    )
+    drawn = written(sources.join(large, "key", "left").withColumn("drawn", _in_turn(seed)), "mix")
+    chance = F.coalesce("drawn.chance", F.col("rate") % 1).alias("chance")
+    own = drawn.select("key", F.inline(F.arrays_zip("large.doc_id", "drawn.chances")))
+    return Mix(
+        drawn.select(*sources.columns, chance), own.toDF("key", "doc_id", "own_chance"), seed
+    )
 
 
 def _source_key() -> Column:
@@ -109,9 +125,30 @@ def _source_key() -> Column:
     return F.struct("source")
 
 
-def _wins_extra_copy(seed: Column) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(seed, F.col("doc_id").cast("long")), 11) / 2.0**53
-    return draw < F.col("rate") % 1
+def _draw(doc_id: Column, seed: int) -> Column:
+    """A number from 0 up to 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), doc_id), 11) / 2.0**53
+
+
+def _in_turn(seed: int) -> Column:
+    """The ``chances`` of a source's ``large`` documents, and the ``chance`` of the rest.
+
+    This is the correlated Poisson sampling of Bondesson and Thorburn (2008). After each draw the
+    common chance moves to make up for it, as far as either outcome could without leaving 0 to 1.
+    """
+
+    def step(state: Column, document: Column) -> Column:
+        chance, left = state["chance"], state["left"] - document["size"]
+        luck = (_draw(document["doc_id"], seed) < chance).cast("double") - chance
+        limits = (document["size"], left), (chance, 1 - chance), (1 - chance, chance)
+        moved = chance - luck * F.least(*(F.try_divide(*ratio) for ratio in limits))
+        return state_of(moved, left, F.array_append(state["chances"], chance))
+
+    def state_of(chance: Column, left: Column, chances: Column) -> Column:
+        return F.struct(chance.alias("chance"), left.alias("left"), chances.alias("chances"))
+
+    start = state_of(F.col("rate") % 1, F.col("source_size"), F.array().cast("array<double>"))
+    return F.aggregate("large", start, step)
 
 
 def _share_per_weight(sources: DataFrame, total_ratio: float) -> float:

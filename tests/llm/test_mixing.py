@@ -3,12 +3,13 @@
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from barloom.llm import mixing, queries
 from tests.builders import frame, tuples
 from tests.comparison import assert_same_table
-from tests.llm.samples import DOCUMENTS, run_sql
+from tests.llm.samples import DOCUMENTS, rows_of, run_sql
 
 SOURCED = f"{DOCUMENTS}, source string"
 
@@ -38,7 +39,7 @@ def test_the_fraction_is_the_chance_of_one_more_copy(spark):
     wanted = [("hot", 1), ("rare", 2), ("unwanted", None)]
     weights = frame(spark, wanted, "source string, weight int")
     sizes = mixing.measure(documents, F.lit(1))
-    mix = mixing.plan_mix(sizes, weights, total_ratio=0.6, max_rate=5, seeds=[1])
+    mix = mixing.plan_mix(sizes, weights, total_ratio=0.6, max_rate=5, seed=1)
     counts = mix.with_copies(sizes).groupBy("source", "copies").count().collect()
     assert {(source, copies): count for source, copies, count in counts} == pytest.approx(
         {
@@ -52,6 +53,57 @@ def test_the_fraction_is_the_chance_of_one_more_copy(spark):
     )
 
 
+@pytest.mark.parametrize("sizes", [[7], [1_000, 10], [90, 60, 30, 20, 10, 5]])
+def test_every_document_of_a_small_source_has_that_chance_too(spark, sizes):
+    place, source = (F.col("id") % len(sizes)).cast("int"), F.expr(f"string(id div {len(sizes)})")
+    documents = spark.range(6_000 * len(sizes)).select(
+        "id", F.col("id").alias("doc_id"), source.alias("source")
+    )
+    measured = mixing.measure(documents, F.lit(sizes)[place])
+    mix = mixing.plan_mix(measured, mixing.cyclic_weights(measured, [1]), total_ratio=1.3)
+    means = dict(mix.with_copies(measured).groupBy("size").avg("copies").collect())
+    assert means == pytest.approx(dict.fromkeys(sizes, 1.3), abs=0.02)
+
+
+def plain_copies(documents: list[tuple[int, int]], rate: float) -> dict[int, int]:
+    """The copies of one source's documents, which are given as size and id."""
+    total = left = sum(size for size, _ in documents)
+    chance, copies = rate % 1, {}
+    for size, doc_id in sorted(documents, reverse=True):
+        bits = xxhash.xxh64_intdigest(
+            doc_id.to_bytes(8, "little"), xxhash.xxh64_intdigest(bytes(8), 42)
+        )
+        wins, left = (bits >> 11) / 2**53 < chance, left - size
+        copies[doc_id] = int(rate) + wins
+        if size > total / 1_000 and left and 0 < chance < 1:
+            chance -= (wins - chance) * min(
+                size / left, chance / (1 - chance), (1 - chance) / chance
+            )
+    return copies
+
+
+def test_the_query_matches_a_plain_version_in_every_row(spark, corpus):
+    result = {row.doc_id: row for row in queries.source_mix(spark, corpus).collect()}
+    by_source = defaultdict(list)
+    for row in rows_of(corpus, "documents"):
+        by_source[row["source"]].append((len(row["text"].encode().split()), row["doc_id"]))
+    sizes = {name: sum(size for size, _ in own) for name, own in sorted(by_source.items())}
+    weights, targets = dict(zip(sizes, [3, 1, 2] * len(sizes))), {}
+    while weights:
+        share = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        wanted = {name: weight * share for name, weight in weights.items()}
+        targets |= {
+            name: 2 * sizes[name] for name in wanted if wanted[name] > 2 * sizes[name]
+        } or wanted
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+    for name, own in by_source.items():
+        copies = plain_copies(own, targets[name] / sizes[name])
+        for size, key in own:
+            source = sizes[name], pytest.approx(targets[name])
+            assert tuple(result.pop(key)) == (key, size, *source, size * copies[key], copies[key])
+    assert not result
+
+
 def test_weights_cycle_across_partitions(spark):
     sizes = spark.range(200_000).select(F.sha1(F.col("id").cast("string")).alias("source"))
     weights = mixing.cyclic_weights(sizes, (3, 1, 2)).toArrow().sort_by("source")["weight"]

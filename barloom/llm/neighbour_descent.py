@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import from_lists
 from barloom.llm.frames import is_finite_vector
-from barloom.llm.neighbour_lists import LISTS, OFFERS, ListRules, draw_cells, unit_rows
+from barloom.llm.neighbour_lists import LISTS, OFFERS, ListRules, draw_cells
+from barloom.llm.recall_audit import Audit
 from barloom.llm.tasks import map_groups, with_tiles
 from barloom.operators.components import connected_components, local_components
 from barloom.operators.skew import look_up
@@ -32,7 +33,6 @@ from barloom.session import written
 _CELL, _NEIGHBOURHOOD, _HUB = range(3)
 _CELL_ROWS, _SLICE_ROWS = 48, 64
 _SEED_TABLES, _FRESH_TABLES = 10, 4
-_AUDIT_BLOCK, _PROBES_AT_ONCE = 1_024, 16_384
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,10 @@ class Descent:
     """How the graph is searched.
 
     It has settled when at most ``tolerance`` of the linked vectors gained a link in a pass. The
-    audit compares ``audit_rows`` vectors, chosen by hash, with all others, and goes on with further
-    ones until ``audit_linked`` of them have a true link or none is left. The rarer links are, the
-    closer it comes to comparing all pairs. Recall is the mean share of their true links that the
-    graph has. After ``max_passes`` too low a recall is an error.
+    audit compares ``audit_rows`` vectors, chosen by hash, with all others. As those may have no
+    link, it also plants as many probes in the graph, each just above the threshold from some
+    vector. Recall is the mean share of true links that the graph has, for the sample or for the
+    probes, whichever is lower. After ``max_passes`` too low a recall is an error.
     """
 
     list_size: int = 10
@@ -52,7 +52,6 @@ class Descent:
     audit_rows: int = 1_000
     min_recall: float = 0.99
     max_passes: int = 20
-    audit_linked: int = 100
 
 
 def embedding_duplicates(
@@ -66,8 +65,8 @@ def embedding_duplicates(
     Vectors link if their cosine reaches ``threshold`` and they agree in length and in the column
     ``within``. The smallest id of each component is kept. A null label links with nothing, nor does
     a vector that is null, zero or not finite. Rows without an id are left out, and of rows that
-    share one, the smallest counts. Equal vectors enter the graph once. The recall is null if no
-    two distinct vectors link, as there is then nothing to measure.
+    share one, the smallest counts. Equal vectors enter the graph once. The recall is null only
+    if no vector can link at all.
     """
     label = F.col(within) if within else F.lit(0)
     rows = embeddings.where(F.col("vec_id").isNotNull())
@@ -95,8 +94,9 @@ def embedding_duplicates(
 def threshold_graph(
     nodes: DataFrame, threshold: float, descent: Descent
 ) -> tuple[DataFrame, float | None]:
-    """The ``links`` of every ``id`` that has some, and the audited recall if any link exists."""
-    audited = F.broadcast(_audit(nodes, threshold, descent))
+    """The ``links`` of every ``id`` that has some, and the audited recall."""
+    audit = Audit.of(nodes, threshold, descent.audit_rows)
+    nodes = audit.with_probes(nodes)
     lists, has_hubs = None, False
     for number in count(1):
         rules = ListRules(threshold, descent.list_size, number)
@@ -108,18 +108,17 @@ def threshold_graph(
             visits = visits.union(_hub_visits(lists))
         lists = _refined(nodes, lists, _meetings(visits, descent.tile_rows), rules)
 
-        found = F.sum(F.col("n_links") / F.col("true_links"))
-        progress = F.count_if("gained"), F.count_if(F.col("n_links") > 0), F.count("hub"), found
-        gained, linked, has_hubs, shares = lists.join(audited, "id", "left").agg(*progress).first()
+        progress = F.count_if("gained"), F.count_if(F.col("n_links") > 0), F.count("hub")
+        gained, linked, has_hubs = lists.agg(*progress).first()
         if number == 1:
-            expected = audited.count()
             continue
-        recall = min(1.0, (shares or 0.0) / expected) if expected else None
+        links = F.filter(F.slice("neighbours", 1, F.col("n_links").cast("int")), audit.is_real)
+        graph = lists.select("id", links.alias("links"))
+        recall = audit.recall(graph)
         finds_enough = recall is None or recall >= descent.min_recall
         out_of_passes = number >= descent.max_passes
         if finds_enough and (gained <= descent.tolerance * linked or out_of_passes):
-            links = F.slice("neighbours", 1, F.col("n_links").cast("int"))
-            return lists.where("n_links > 0").select("id", links.alias("links")), recall
+            return graph.where(audit.is_real(F.col("id")) & (F.size("links") > 0)), recall
         if out_of_passes:
             raise RuntimeError(f"the audited recall is only {recall:.3f} after {number} passes")
 
@@ -191,45 +190,6 @@ def _refined(
     return written(map_groups(offers, ["id"], rules.update, LISTS), "neighbours")
 
 
-def _audit(nodes: DataFrame, threshold: float, descent: Descent) -> DataFrame:
-    """``true_links`` of enough nodes that have any, or of all such nodes if there are fewer."""
-    nodes = nodes.select("id", "space", "vector")
-    # No two 64-bit ids have the same hash, so a sample can begin right after the one before.
-    waiting = ranked = nodes.withColumn("rank", F.xxhash64("id"))
-    size, counts = descent.audit_rows, []
-    while True:
-        sample = waiting.orderBy("rank").limit(size).toArrow()
-        counts.append(_true_link_counts(nodes, sample, threshold))
-        if len(sample) < size or sum(map(len, counts)) >= descent.audit_linked:
-            # Spark can lose the rows that follow empty chunks of a table.
-            return nodes.sparkSession.createDataFrame(pa.concat_tables(counts).combine_chunks())
-        waiting = ranked.where(F.col("rank") > int(sample["rank"].to_numpy().max()))
-        size = min(2 * size, _PROBES_AT_ONCE)
-
-
-def _true_link_counts(nodes: DataFrame, sample: pa.Table, threshold: float) -> pa.Table:
-    """``true_links`` of the sampled nodes that have any, from blocks of all nodes."""
-    ids, spaces = sample["id"].to_numpy(), sample["space"].to_numpy()
-    probes = unit_rows(sample["vector"])
-    parts = [slice(start, start + _AUDIT_BLOCK) for start in range(0, len(ids), _AUDIT_BLOCK)]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), _AUDIT_BLOCK):
-                block = batch.slice(start, _AUDIT_BLOCK)
-                rows = unit_rows(block["vector"])[:, : probes.shape[1]]
-                for part in parts:
-                    linked = probes[part, : rows.shape[1]] @ rows.T >= threshold
-                    linked &= spaces[part, None] == block["space"].to_numpy()
-                    linked &= ids[part, None] != block["id"].to_numpy()
-                    links[part] += linked.sum(axis=1)
-        yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
-
-    counts = nodes.mapInArrow(compare, "id long, links long").groupBy("id")
-    return counts.agg(F.sum("links").alias("true_links")).toArrow()
-
-
 def _linked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``n_links``, copies counted, and the ``component`` of each ``content`` that has a link."""
     known = nodes.select("id", "content", "copies").join(links, "id", "left")

@@ -3,11 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from barloom.llm import queries
 from barloom.llm.neighbour_descent import Descent, embedding_duplicates
 from barloom.llm.neighbour_lists import ListRules
 from tests.builders import frame, tuples
-from tests.llm.samples import smallest_reachable
+from tests.llm.samples import rows_of, smallest_reachable
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -71,7 +73,7 @@ def test_a_recall_that_the_audit_finds_too_low_is_an_error(spark):
         embedding_duplicates(embeddings, 0.25, descent=Descent(list_size=2, max_passes=2))
 
 
-def test_the_audit_goes_on_until_it_has_met_rare_links(spark):
+def test_probes_show_a_low_recall_although_the_sample_has_no_link(spark):
     vectors = np.random.default_rng(0).normal(size=(3_000, 200))
     assert 0 < plain_links(vectors, np.zeros(3_000), 0.31).any(axis=1).mean() < 0.02
     embeddings = frame(spark, [(*row, 0) for row in enumerate(vectors.tolist())], EMBEDDINGS)
@@ -80,12 +82,49 @@ def test_the_audit_goes_on_until_it_has_met_rare_links(spark):
         embedding_duplicates(embeddings, 0.31, descent=hasty)
 
 
-def test_without_any_link_the_recall_is_null(spark):
-    embeddings = frame(spark, [(*row, 0) for row in enumerate(np.eye(6).tolist())], EMBEDDINGS)
-    result = embedding_duplicates(embeddings, descent=Descent(audit_rows=2))
-    assert tuples(result, "n_links", "recall") == [(0, None)] * 6
+def test_without_any_link_the_audit_stays_bounded_and_still_measures(spark, monkeypatch):
+    vector = F.array(*(F.randn(seed).cast("float") for seed in range(0, 64_000, 1_000)))
+    embeddings = spark.range(20_000).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    fetched = []
+    for name in ("collect", "toArrow"):
+
+        def counted(rows, fetch=getattr(type(embeddings), name)):
+            fetched.append(fetch(rows))
+            return fetched[-1]
+
+        monkeypatch.setattr(type(embeddings), name, counted)
+    result = embedding_duplicates(embeddings, within=None, descent=Descent(audit_rows=200))
+    assert sum(map(len, fetched)) < 3_000
+    ((links, kept, recall, rows),) = result.groupBy("n_links", "kept", "recall").count().collect()
+    assert (links, kept, rows) == (0, True, 20_000) and recall >= 0.99
+
+
+def test_the_recall_is_null_if_no_vector_can_link(spark):
+    result = embedding_duplicates(frame(spark, [(1, [0.0], 0), (2, [1.0], None)], EMBEDDINGS))
+    assert tuples(result, "n_links", "recall") == [(0, None)] * 2
     assert dict(result.dtypes)["recall"] == "double"
 
 
+def test_the_query_finds_planted_near_copies(spark, corpus, tmp_path):
+    rows, random = rows_of(corpus, "embeddings"), np.random.default_rng(0)
+    vectors, labels = (np.array([row[name] for row in rows]) for name in ("embedding", "label"))
+    origins = random.integers(60, size=200)
+    copies = vectors[origins] + random.normal(0, 0.36 * vectors.std(), (200, vectors.shape[1]))
+    vectors = np.vstack([vectors, copies]).astype(np.float32)
+    labels = np.append(labels, labels[origins] + (origins < 5))
+    table = frame(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist()), EMBEDDINGS)
+    table.withColumn(
+        "embedding", F.col("embedding").cast("array<float>")
+    ).write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    linked = plain_links(vectors.astype(float), labels, 0.93)
+    components = smallest_reachable(range(len(labels)), np.argwhere(linked).tolist())
+    expected = [(key, linked[key].sum(), root, key == root) for key, root in components.items()]
+    assert linked.sum() > 200
+    assert tuples(
+        queries.embedding_near_duplicates(spark, str(tmp_path)).drop("recall")
+    ) == expected
+
+
 def test_an_empty_table(spark):
     assert embedding_duplicates(frame(spark, [], EMBEDDINGS)).isEmpty()

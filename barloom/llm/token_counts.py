@@ -30,15 +30,14 @@ _LEAF_PIECES, _FULL_LEAF_PIECES = 16, 64
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens``, 0 for a null text, and the ``token_tree`` that ``apply_edits`` needs."""
+    """Add ``n_tokens``, 0 for a null text, and the ``token_tree`` that ``apply_edits`` needs.
+
+    Every row is counted on its own, repeated or not. A text must fit in a task's memory some 20
+    times.
+    """
 
     def compute(texts: list[bytes]) -> pa.Array:
-        pieces = (split(vocabulary.pattern, as_text(text)) for text in texts)
-        trees = [
-            tuple(_sum_tree(_leaves(side, _LEAF_PIECES)) for side in sizes)
-            for sizes in _piece_sizes(pieces, vocabulary)
-        ]
-        return pa.array(trees, _ARROW_TREE)
+        return pa.array(_trees(texts, vocabulary), _ARROW_TREE)
 
     indexed = documents.withColumn("token_tree", map_texts(compute, _TREE))
     return _with_root_count(indexed)
@@ -52,17 +51,23 @@ def apply_edits(counted: DataFrame, vocabulary: Vocabulary, context: int = 3) ->
     from the offset ``start`` give way to ``inserted``. Ranges are clipped to the text. An edit
     without a start is skipped, and other nulls mean nothing deleted or inserted; a null text stays
     null unless an edit applies. ``n_reencoded`` is added: the characters that were encoded again.
+    A row whose tree is null gets one before its first edit; without an edit its count is null.
 
     ``context`` must cover how far the split pattern looks past the end of a match, and the pattern
     must not look behind. Both hold for the default pattern.
     """
     result_type = pa.struct({"text": pa.binary(), "tree": _ARROW_TREE, "reencoded": pa.int64()})
 
+    def opened(text: bytes, tree: list[list[int]]) -> _Draft:
+        if not all(tree):
+            tree = [list(map(int, side)) for side in _trees([text], vocabulary)[0]]
+        return _Draft(as_text(text), *tree)
+
     def revise(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, trees, edits in batches:
             for part in portions(np.asarray(pc.binary_length(texts).fill_null(0)), PORTION_BYTES):
                 rows = zip(texts[part].to_pylist(), *map(_as_lists, trees[part].flatten()))
-                drafts = [_Draft(as_text(text), *tree) if tree[0] else None for text, *tree in rows]
+                drafts = [None if text is None else opened(text, tree) for text, *tree in rows]
                 _edit_in_step(zip(drafts, edits[part].to_pylist()), vocabulary, context)
                 yield pa.array([draft and draft.result() for draft in drafts], result_type)
 
@@ -138,6 +143,14 @@ class _Draft:
         return node, begin
 
 
+def _trees(texts: list[bytes], vocabulary: Vocabulary) -> list[tuple]:
+    pieces = (split(vocabulary.pattern, as_text(text)) for text in texts)
+    return [
+        tuple(_sum_tree(_leaves(side, _LEAF_PIECES)) for side in sizes)
+        for sizes in _piece_sizes(pieces, vocabulary)
+    ]
+
+
 def _edit_in_step(work: Iterable[tuple], vocabulary: Vocabulary, context: int) -> None:
     """Apply everyone's first edit, then the second ones and so on, encoding each turn together."""
     pending = [(draft, own) for draft, own in work if own]

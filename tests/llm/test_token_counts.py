@@ -66,3 +66,16 @@ def test_null_and_out_of_range_edits(spark, vocabulary):
         (4, "zero one", 2),
     ]
     assert apply_edits(count_tokens(frame(spark, [], EDITED), vocabulary), vocabulary).isEmpty()
+
+
+def test_rows_without_a_tree_repeated_rows_and_clashing_columns(spark, vocabulary, tokenize):
+    rows = [
+        (1, "the cat sat", [(4, 3, "elephant")], "own", "own")
+    ] * 2 + [(2, None, [(0, 0, "a b")], None, "own")]
+    counted = count_tokens(
+        frame(spark, rows, f"{EDITED}, token_tree string, n_tokens string"), vocabulary
+    )
+    expected = [(text, len(tokenize(text))) for text in ["a b", *["the elephant sat"] * 2]]
+    for tree in (F.col("token_tree"), F.when(F.col("doc_id") < 0, F.col("token_tree"))):
+        revised = apply_edits(counted.withColumn("token_tree", tree), vocabulary)
+        assert tuples(revised, "text", "n_tokens") == expected

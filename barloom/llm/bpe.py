@@ -24,6 +24,8 @@ def encode(
 
     The ids are an array or, if ``packed``, little-endian 32-bit integers in one binary value, as
     training loaders map them into memory. ``round_trip`` also adds ``decoded`` in the same pass.
+    Every row is encoded on its own, repeated or not. A text must fit in a task's memory some 20
+    times.
     """
     fields = {"n_tokens": "long", "token_ids": "binary" if packed else "array<int>"}
     fields |= {"decoded": "binary"} if round_trip else {}

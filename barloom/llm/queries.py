@@ -155,15 +155,17 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, sf_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """A verdict on every page's URL: a rule's, else that of trees that know the looks of spam.
 
-    The trees learn from hosts with a spam word. The rules would mislead them, as they pick sections
+    The trees learn from ``labelled``, a table of ``url`` and ``verdict``. Without one they make do
+    with the pages whose host has a spam word. The rules would mislead them, as they pick sections
     of sites and say nothing about the sites that they leave out.
     """
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    model = url_filter.train_url_model(url_filter.label_by_words(pages, SPAM_WORDS))
-    return url_filter.judge_urls(pages, model, URL_RULES).drop("url")
+    if labelled is None:
+        labelled = url_filter.label_by_words(pages, SPAM_WORDS)
+    return url_filter.judge_urls(pages, url_filter.train_url_model(labelled), URL_RULES).drop("url")
 
 
 def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def remove_repeats(
     remain. ``text`` becomes those bytes, less any character that a cut went through. Matches are
     judged on the input and never cross documents. A passage that only repeats within one id stays,
     so repeated rows get equal results. Rows without an id take no part, and null texts stay null.
-    ``block_bytes`` is the text that a task holds at once; it does not affect the result.
+    ``block_bytes`` is the text that a task holds at once; it does not affect the result. A longer
+    text is never split, so it must fit in a task's memory together with its suffixes.
     """
     if min_bytes < 2:
         raise ValueError("a repeat needs at least 2 bytes")

@@ -53,7 +53,8 @@ def simhash_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and links chain. Texts
     without words link like any others. Rows without an id link with nothing and get no component.
     Equal fingerprints are joined once, and a subtrie of more than ``tile_rows`` leaves is walked
-    two tiles at a time, which does not affect the result.
+    two tiles at a time, which does not affect the result. One task fingerprints a whole text, which
+    must fit in its memory together with its words.
     """
     doc_id = F.col("doc_id").cast("long")
     prints = documents.select(doc_id, fingerprint(shingle_words).alias("fingerprint"))

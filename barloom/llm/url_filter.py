@@ -74,9 +74,9 @@ def label_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
 def train_url_model(pages: DataFrame, max_examples: int = 50_000, **boosting: float) -> UrlModel:
     """Learn from the rows of ``pages`` whose ``verdict`` is allow or block.
 
-    Suffix statistics cover all rows. The trees see at most ``max_examples`` labelled ones, chosen
-    by hash, whose block rates come from the other half of the URLs so that none sees its own label.
-    ``boosting`` goes to ``fit_trees``.
+    Suffix statistics cover all rows, repeated ones as often as they occur. The trees see at most
+    ``max_examples`` labelled ones, chosen by hash, whose block rates come from the other half of
+    the URLs so that none sees its own label. ``boosting`` goes to ``fit_trees``.
     """
     label = F.when(F.col("verdict") == BLOCK, 1).when(F.col("verdict") == ALLOW, 0)
     urls = pages.select("url", label.alias("label"), (F.xxhash64("url") < 0).alias("half"))
@@ -107,7 +107,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     """As ``apply_rules``, with the model's ``block_score``; above one half it blocks.
 
     A rule overrides the model. A null URL is scored as an empty one, and a model that had no
-    labelled URL to learn from allows everything.
+    labelled URL to learn from allows everything. Every row is judged on its own, repeated or not.
     """
     ruled = wrap(apply_rules(pages, rules), url=F.col("url"))
     described = _with_features(ruled, model.suffixes, F.coalesce("rate", F.lit(model.block_rate)))

@@ -2,12 +2,14 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm import queries
 from barloom.llm.boosted_trees import fit_trees, probability
 from barloom.llm.url_filter import (
+    Rule,
     apply_rules,
     judge_urls,
     label_by_words,
@@ -39,6 +41,14 @@ def test_the_longest_fitting_rule_decides(spark):
     assert {row.url: row[1:] for row in ruled} == cases
 
 
+def test_of_equally_long_rules_the_longer_host_wins_and_then_blocking(spark):
+    rules = [Rule("block", "org", "/abc"), Rule("allow", "a.org", "/a")]
+    rules += [Rule("allow", "b.org", "/x"), Rule("block", "b.org", "/x")]
+    pages = frame(spark, [("s://a.org/abc",), ("s://b.org/x",), ("s://b.org/x",)], "url string")
+    expected = [("a.org/a", "allow"), ("b.org/x", "block"), ("b.org/x", "block")]
+    assert tuples(apply_rules(pages, rules), "rule", "verdict") == expected
+
+
 def test_whole_words_of_the_host_label_a_url(spark):
     cases = {
         "http://Best-CASINO24.example/": "block",
@@ -68,6 +78,57 @@ def test_trees_learn_an_interaction(spark):
     assert examples.where((probability(trees) > 0.5) != (F.col("label") == 1)).isEmpty()
 
 
+def test_splits_and_leaves_match_an_exhaustive_search(spark):
+    random = np.random.default_rng(0)
+    values = random.integers(8, size=(900, 3))
+    labels = (values @ [2, -1, 1] + random.normal(0, 3, 900) > 7).astype(int)
+    log_odds = np.zeros(len(labels))
+
+    def grow(rows: np.ndarray, levels: int) -> np.ndarray:
+        chance = 1 / (1 + np.exp(-log_odds))
+
+        def sums(own: np.ndarray) -> tuple[float, float]:
+            return (labels - chance)[own].sum(), (chance * (1 - chance))[own].sum() + 1
+
+        def merit(*parts: np.ndarray) -> float:
+            return sum(pull**2 / curve / 2 for pull, curve in map(sums, parts))
+
+        lows = (values[:, feature] <= cut for feature in range(3) for cut in range(8))
+        halves = max(((rows & low, rows & ~low) for low in lows), key=lambda own: merit(*own))
+        if levels and merit(*halves) - merit(rows) >= 1:
+            return sum(grow(half, levels - 1) for half in halves)
+        return rows * 0.5 * np.divide(*sums(rows))
+
+    for _ in range(3):
+        log_odds = log_odds + grow(np.ones(len(labels), bool), 3)
+    examples = frame(
+        spark, np.column_stack([values, labels]).tolist(), "a int, b int, c int, label int"
+    )
+    found = examples.select(probability(fit_trees(examples, list("abc"), count=3))).collect()
+    np.testing.assert_allclose(np.ravel(found), 1 / (1 + np.exp(-log_odds)))
+
+
+def test_the_query_learns_from_a_table_of_labels_and_judges_other_hosts(spark, tmp_path):
+    random = np.random.default_rng(1)
+
+    def site(number: int) -> list[tuple[str, str]]:
+        spam = number % 3 == 0
+        name = "-".join(prose(number, 1 + random.poisson(2.5 if spam else 0.2), "abcdefgh").split())
+        query = "&".join("x=1" for _ in range(random.poisson(4 if spam else 0.5)))
+        host = f"{name}{number if spam and random.random() < 0.6 else ''}.example"
+        return [(f"http://{host}/{page}?{query}", "block" if spam else "allow") for page in "abc"]
+
+    labelled, unseen = (
+        [url for n in own for url in site(n)] for own in (range(400), range(400, 600))
+    )
+    pages = frame(
+        spark, [(n, url) for n, (url, _) in enumerate(unseen)], "page_id long, url string"
+    )
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path), frame(spark, labelled, LABELLED))
+    assert np.mean([row.verdict == unseen[row.page_id][1] for row in judged.collect()]) >= 0.92
+
+
 def test_unseen_urls_are_judged_by_their_looks(spark):
     def labelled(number: int) -> tuple[str, str]:
         name = prose(number, 1, "abcdefgh")

@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 A stage is a function of the session, the documents that the stage before kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Every stage turns an empty table into an
+empty one, and works on whole texts, each of which must fit in a task's memory several times over.
 """
 
 import argparse
@@ -22,14 +23,20 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 <
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a grammar trained on the folder's labelled documents rejects; null texts stay."""
+    """Drop what a grammar trained on the folder's labelled documents rejects.
+
+    Null texts stay, and repeated rows stay or go together.
+    """
     _limit_batches(spark)
     labelled = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(spread(docs), train_toxicity_model(*labelled))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group; all texts without words form one group."""
+    """Keep the smallest id of each SimHash group; all texts without words form one group.
+
+    Null texts belong to that group. Of repeated rows one stays.
+    """
     _limit_batches(spark)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
@@ -37,7 +44,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds, and bring any ``n_chars`` up to date.
 
-    A document goes if cutting leaves only white space. One that loses nothing stays as it is.
+    A document goes if cutting leaves only white space. One that loses nothing stays as it is, as do
+    null texts and rows without an id. Repeated rows are cut alike.
     """
     _limit_batches(spark)
     wrapped = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
@@ -52,7 +60,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents to their sources' targets; copies keep their id."""
+    """Repeat and sample documents to their sources' targets; copies keep their id.
+
+    Null is a source like any other, and a null text has no words. Repeated rows all count, and get
+    equally many copies.
+    """
     return queries.training_mix(mixing.measure(docs)).emit(docs)
 
 
@@ -76,15 +88,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the folder's documents, each written to the shared folder and read back."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
+    chosen = spark.conf.get(_BATCH_SETTING, None)
+    try:
+        for name, stage in STAGES:
+            docs = written(stage(spark, docs, sf_dir), name)
+    finally:
+        if chosen is None:
+            spark.conf.unset(_BATCH_SETTING)
     return docs
 
 
 def _limit_batches(spark: SparkSession) -> None:
     """Send texts to Python in small batches, unless the session has chosen a size of its own.
 
-    Both sides hold a batch outside the heap, in the little memory that an executor has there.
+    Both sides hold a batch outside the heap, in the little memory that an executor has there. A
+    stage only runs after it has returned, so it is ``run`` that takes the setting back.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

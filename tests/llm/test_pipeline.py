@@ -7,6 +7,7 @@ from tests.builders import frame
 from tests.llm.samples import prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def write_folder(spark, folder, texts: dict[int, str | None]) -> str:
@@ -53,7 +54,7 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenize):
 
 
 def test_batches_are_limited_unless_the_session_chose_their_size(spark):
-    setting, docs = "spark.sql.execution.arrow.maxBytesPerBatch", frame(spark, [], SCHEMA)
+    setting, docs = BATCH_SETTING, frame(spark, [], SCHEMA)
     spark.conf.set(setting, "1m")
     corpus_pipeline.tokenized(spark, docs, "")
     chosen = spark.conf.get(setting)
@@ -62,5 +63,21 @@ def test_batches_are_limited_unless_the_session_chose_their_size(spark):
     assert (chosen, spark.conf.get(setting)) == ("1m", str(8 << 20))
 
 
-def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
+def test_repeated_rows_go_through_every_stage(spark, tmp_path):
+    folder = write_folder(
+        spark, tmp_path, {1: "You are an idiot.", 2: prose(1, 40), 4: prose(1, 70)}
+    )
+    once = spark.read.parquet(f"{folder}/documents.parquet")
+    clean, distinct, cut, mixed, tokenized = (
+        Counter(row.doc_id for row in stage(spark, once.union(once), folder).collect())
+        for _, stage in corpus_pipeline.STAGES
+    )
+    assert (clean, distinct) == ({2: 2, 4: 2}, {1: 1, 2: 1, 4: 1})
+    assert cut == tokenized == {1: 2, 2: 2, 4: 2}
+    assert len(mixed) == 3 and set(mixed.values()) <= {2, 4}
+
+
+def test_an_empty_corpus_gives_an_empty_mix_and_leaves_the_session_as_it_was(spark, tmp_path):
+    spark.conf.unset(BATCH_SETTING)
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, {})).isEmpty()
+    assert spark.conf.get(BATCH_SETTING, None) is None

@@ -22,6 +22,8 @@ from barloom.session import written
 _HITS = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()}
 _SEED_ROWS = 1_024
 _GRADES_PER_DOUBLING = 8
+# Each side is copied once per part of the other, so parts are as large as keeps all cores busy.
+_LEAST_TASK_VALUES = 1 << 20
 
 
 class _Band(NamedTuple):
@@ -39,21 +41,23 @@ def quantize(column: str, scale: float) -> Column:
 
 
 def top_k_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 20, task_values: int = 1 << 20
+    queries: DataFrame, candidates: DataFrame, k: int = 20, task_values: int = 1 << 23
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
 
     Both tables hold a ``vec_id`` and an ``embedding`` of integers, as from ``quantize``. A query
     never finds its own id, and ties go to the smaller id. Scores are exact and stop at the ends of
     the range of a long; a shorter vector is padded with zeros. A null id, vector or component
-    leaves the row out, and of rows that share an id the smallest vector counts. A task holds about
+    leaves the row out, and of rows that share an id the smallest vector counts. A task holds up to
     ``task_values`` components of each side, which does not affect the result.
     """
     vectors = written(_prepared(candidates), "candidates")
     grades = vectors.groupBy("grade").agg(F.max("length"), F.count("*"), F.max(F.size("vector")))
     # Lengths of vectors of longs span fewer than a thousand grades.
     grades = sorted(grades.collect(), reverse=True)
-    task_rows = max(1, task_values // max([1, *(width for *_, width in grades)]))
+    width, total = max([1, *(row[3] for row in grades)]), sum(row[2] for row in grades)
+    per_core = total * width // vectors.sparkSession.sparkContext.defaultParallelism
+    task_rows = max(1, min(task_values, max(per_core, _LEAST_TASK_VALUES)) // width)
     bands = _bands(grades, task_rows)
 
     seeds = vectors.orderBy(F.desc("length"), "id").limit(min(_SEED_ROWS, task_rows) + k)
@@ -68,10 +72,15 @@ def top_k_products(
 
     above = F.filter(F.lit([band.grade for band in bands]), lambda grade: grade > F.col("grade"))
     vectors = vectors.withColumn("band", F.size(above)).select(
-        "id", "vector", "band", _pick(shards).alias("shard"), _each(blocks).alias("block")
+        "id", _narrowed(vectors), "band", _pick(shards).alias("shard"), _each(blocks).alias("block")
     )
     asking = asking.withColumn("band", _each(F.col("bands"))).select(
-        "id", "vector", "floor", "band", _each(shards).alias("shard"), _pick(blocks).alias("block")
+        "id",
+        _narrowed(asking),
+        "floor",
+        "band",
+        _each(shards).alias("shard"),
+        _pick(blocks).alias("block"),
     )
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -96,6 +105,16 @@ def _prepared(rows: DataFrame) -> DataFrame:
     return vectors.withColumn("length", F.sqrt(squares)).withColumn("grade", grade)
 
 
+def _narrowed(rows: DataFrame) -> Column:
+    """``vector`` in the narrowest type of integer that holds all its components."""
+    ends = rows.agg(F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
+    widest = max(abs(end or 0) for end in ends)
+    fitting = (
+        kind for kind, bits in (("byte", 7), ("short", 15), ("int", 31)) if widest < 1 << bits
+    )
+    return F.col("vector").cast(f"array<{next(fitting, 'long')}>").alias("vector")
+
+
 def _bands(grades: list[Row], task_rows: int) -> list[_Band]:
     """Grades of length, the longest first, joined for as long as they fit one task."""
     bands = [_Band(0, 0.0, 0)]

@@ -89,3 +89,10 @@ def test_quantizing_rounds_down_and_rejects_what_is_not_finite(spark):
 def test_the_query_matches_its_statement(spark, corpus):
     expected = run_sql(queries.TOP_PRODUCTS_SQL, corpus)
     assert_same_table(queries.top_products(spark, corpus).toArrow(), expected)
+
+
+@pytest.mark.parametrize("largest", [127, 128, 2**15 - 1, 2**15, 2**31 - 1])
+def test_narrow_components_never_overflow_a_score(spark, largest):
+    rows = [(1, [largest, -largest]), (2, [largest, 1 - largest])]
+    pair, score = frame(spark, rows, "vec_id long, embedding array<long>"), 2 * largest**2 - largest
+    assert tuples(top_k_products(pair, pair), "score") == [(score,)] * 2

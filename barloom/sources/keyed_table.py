@@ -21,8 +21,9 @@ from barloom.session import materialize
 from barloom.sources.published import UNDATED, WRITE, PublishedFolder, Version
 from barloom.sources.tables import Tables
 
-# Files are sorted by key, so that with short pages Parquet's page index leads a lookup to few rows.
-_PARQUET_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+# Files are sorted by key, so Parquet's page index leads a lookup to one page of each date. Pages
+# are cut to give a date about this many, within these limits on their rows.
+_PAGES_PER_DATE, _FEWEST_PAGE_ROWS, _MOST_PAGE_ROWS = 16, 8, 20_000
 
 # Some dates of a table; None stands for the whole table.
 Days = Collection[dt.date] | None
@@ -183,7 +184,10 @@ class KeyedTable:
             keys = batch.select(*self._keys)
             keys = F.broadcast(keys) if fits_broadcast(size) else keys
             merged = stored.join(keys, self._keys, "left_anti").unionByName(batch.where(~withdrawn))
-        written = self._write(version, self._conform(merged), rewritten)
+        grown = max(version.rows_per_date, size // len(days) if days else 0)
+        written = self._write(
+            replace(version, rows_per_date=grown), self._conform(merged), rewritten
+        )
         return Change(batch.where(~withdrawn), self, days, version, written)
 
     def insert(self, rows: DataFrame) -> Change:
@@ -248,7 +252,10 @@ class KeyedTable:
     ) -> Version:
         """Publish ``rows`` in place of some dates of ``base``."""
         folder = self.folder.fresh_folder(base.number + 1)
-        self._save(rows, f"{self.folder.path}/{folder}", base.buckets, rebalance)
+        if self.spec.dated_by and (days is None or not base.partitions):
+            (widest,) = rows.groupBy(self.spec.dated_by).count().agg(F.max("count")).first()
+            base = replace(base, rows_per_date=widest or 0)
+        self._save(rows, f"{self.folder.path}/{folder}", base, rebalance)
         cleared = base.partitions.keys() if days is None else set(map(str, days))
         partitions = {name: at for name, at in base.partitions.items() if name not in cleared}
         for at in self._partition_folders(folder):
@@ -261,16 +268,20 @@ class KeyedTable:
             self._on_change(self)
         return version
 
-    def _save(self, rows: DataFrame, path: str, buckets: int | None, rebalance: bool) -> None:
+    def _save(self, rows: DataFrame, path: str, layout: Version, rebalance: bool) -> None:
         """Rebalancing splits a large date over many tasks and keeps a small one in one file."""
-        dated_by = [self.spec.dated_by] if self.spec.dated_by else []
+        dated_by, buckets = [self.spec.dated_by] if self.spec.dated_by else [], layout.buckets
         if buckets:
             rows = rows.repartition(buckets, self._keys[0])
         elif dated_by or rebalance:
             rows = rows.hint("rebalance", *dated_by)
         if order := dict.fromkeys([*dated_by, *self._keys]):
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.format("parquet").options(**_PARQUET_OPTIONS).partitionBy(*dated_by)
+        writer = rows.write.format("parquet").partitionBy(*dated_by)
+        if dated_by:
+            page_rows = max(layout.rows_per_date // _PAGES_PER_DATE, _FEWEST_PAGE_ROWS)
+            writer.option("parquet.page.row.count.limit", min(page_rows, _MOST_PAGE_ROWS))
+            writer.option("parquet.page.size.row.check.min", _FEWEST_PAGE_ROWS)
         if not buckets:
             writer.save(path)
             return

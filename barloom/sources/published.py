@@ -36,6 +36,7 @@ class Version:
     layout: str = ""
     partitions: dict[str, str] = field(default_factory=dict)
     buckets: int | None = None
+    rows_per_date: int = 0
     mark: str | None = None
 
     def written_after(self, number: int) -> set[str]:

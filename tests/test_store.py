@@ -78,6 +78,14 @@ def test_a_lookup_skips_the_pages_of_other_codes(spark, plain, tmp_path):
     assert cost["rows_read"] <= TICKERS * DAYS / 10
 
 
+def test_a_lookup_also_skips_in_a_small_market_that_a_load_took_over(spark, data_root, tmp_path):
+    root = str(tmp_path / "store")
+    stored = loads.load_daily_price(spark, str(data_root / "sf0.1"), root=root).count()
+    with measured(spark, tmp_path) as cost:
+        assert lookups.read_ticker_series(spark, root).toArrow().num_rows > 400
+    assert cost["rows_read"] < stored / 10
+
+
 def test_a_lookup_opens_one_bucket(spark, bucketed, tmp_path):
     series = lookups.read_ticker_series(spark, bucketed.root, "000321")
     assert f"SelectedBucketsCount: 1 out of {BUCKETS}" in plan_of(series)

@@ -39,8 +39,7 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         """A text in which no mark occurs."""
-        starts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self._controls)
-        return F.regexp_replace(text, "|".join([r"\\", *starts]), r"$0\\")
+        return F.regexp_replace(text, _before(["\\", *self._controls]) + "(?s:.)", r"$0\\")
 
     @staticmethod
     def unescape(text: Column) -> Column:
@@ -76,8 +75,7 @@ class Template:
             parts = F.split(inside(self.other[0], self.other[2]), re.escape(self.other[1]))
             return F.coalesce(*known, as_turn(self.unescape(F.get(parts, 0)), F.get(parts, 1)))
 
-        before_openers = f"(?={'|'.join(map(re.escape, self._openers))})"
-        return F.transform(F.split(formatted, before_openers), read)
+        return F.transform(F.split(formatted, _before(self._openers)), read)
 
     @property
     def _openers(self) -> list[str]:
@@ -86,3 +84,9 @@ class Template:
     @property
     def _controls(self) -> list[str]:
         return [*(mark for own in self.marks.values() for mark in own), *self.other]
+
+
+def _before(marks: list[str]) -> str:
+    """A pattern for the place before any mark. Its first test rules out most places cheaply."""
+    leads = "".join(sorted({re.escape(mark[0]) for mark in marks}))
+    return f"(?=[{leads}])(?={'|'.join(map(re.escape, marks))})"

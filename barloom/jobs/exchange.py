@@ -5,6 +5,7 @@ Tickers without usable data are simply absent from a batch and never fail it.
 """
 
 import datetime as dt
+import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -35,6 +36,17 @@ def high_water_mark(store: Store) -> dt.date:
     return store.prices.latest_date() or FIRST_DATE
 
 
+def ticker_marks(store: Store) -> DataFrame:
+    """Each ticker's last stored date and close, and how many trading days it lies behind.
+
+    All of that comes from the summary of last bars and the names of the partitions.
+    """
+    newest_first = json.dumps([str(day) for day in reversed(store.prices.dates())])
+    place = F.array_position(F.from_json(F.lit(newest_first), "array<date>"), F.col("last_date"))
+    marks = store.last_bars.read().withColumnsRenamed({"date": "last_date", "close": "last_close"})
+    return marks.withColumn("days_behind", place - 1)
+
+
 def load_companies(store: Store, universe: DataFrame, load_date: dt.date) -> Change:
     """Upsert the listed companies, stamped with ``load_date``. Delisted ones stay."""
     return store.companies.upsert(universe.withColumn("last_update", F.lit(load_date)))

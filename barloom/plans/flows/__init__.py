@@ -17,7 +17,7 @@ from barloom.operators.investor_trades import totals_by_investor
 from barloom.operators.listings import ticker_universe
 from barloom.operators.portfolios import hold_picks
 from barloom.schemas import BAR_KEY
-from barloom.sources.store import CurrentTables, take_over
+from barloom.sources.store import CurrentTables, Store, take_over
 from barloom.sources.tables import Tables
 
 BASE_DATE = dt.date(2023, 8, 10)
@@ -35,6 +35,25 @@ def flow_correlation_report(
     return reports.write_report(*take_over(spark, data_dir, root), base_date)
 
 
+def bucketed_flow_report(
+    spark: SparkSession,
+    data_dir: str,
+    base_date: dt.date = BASE_DATE,
+    root: str | None = None,
+    buckets: int = 4,
+) -> DataFrame:
+    """The correlation report from a store that is bucketed by code, which is made if it is missing.
+
+    Prices and flows are shuffled once, when they are stored. Every report after that joins and
+    windows them where they lie, in one task per bucket, so choose at least as many as there are
+    cores.
+    """
+    tables = Tables(spark, data_dir)
+    store = Store(spark, root, tables, buckets)
+    store.create_tables()
+    return reports.write_report(store, tables, base_date)
+
+
 def buy_power_screen(
     spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:

@@ -10,13 +10,30 @@ from barloom.operators.listings import ticker_universe
 from barloom.plans.rules import rule_standings
 from barloom.sources.jdbc import Database
 from barloom.sources.provider_files import from_folder
-from barloom.sources.store import Codes, Store, take_over
+from barloom.sources.store import Codes, CurrentTables, Store, take_over
 from barloom.sources.tables import Tables
 
 BASE_DATE = dt.date(2023, 8, 30)
 LOAD_DATE = dt.date(2023, 8, 31)
 
 
+def create_store(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    buckets: int | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Create the three typed tables, list them in the session catalog and tell what each holds.
+
+    They start as the tables of ``data_dir``. That may be the root of another store, which is how a
+    store gets a different number of ``buckets``. Tables that exist stay as they are.
+    """
+    store = Store(spark, root, CurrentTables(spark, data_dir), buckets, database)
+    store.create_tables()
+    return store.inventory()
+
+
 def daily_load(
     spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
 ) -> DataFrame:
@@ -140,6 +157,19 @@ def catch_up_prices(
     return exchange.catch_up_prices(store, tables["price_feed"], universe, base_date)
 
 
+def ticker_high_water_marks(
+    spark: SparkSession, data_dir: str, base_date: dt.date = BASE_DATE, root: str | None = None
+) -> DataFrame:
+    """Load a day's prices, then give each ticker's last bar and how many trading days it is behind.
+
+    A listed ticker that is behind was skipped, and ``catch_up_prices`` would resume it from there.
+    """
+    store, tables = take_over(spark, data_dir, root)
+    universe = ticker_universe(tables["listings"], base_date)
+    exchange.load_prices(store, tables["price_feed"], universe, base_date)
+    return exchange.ticker_marks(store)
+
+
 def append_new_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Insert the exchange's bars without overwriting, and tell what became of each delivery."""
     store, tables = take_over(spark, data_dir, root)

@@ -29,7 +29,8 @@ _log = logging.getLogger(__name__)
 class Version:
     """The folder of each partition, by its date as text. Number 0 means that nothing is published.
 
-    ``mark`` is a note of the writing job that must change in the same step as the rows.
+    ``rows_per_date`` is a rough size to cut pages by. ``mark`` is a note of the writing job that
+    must change in the same step as the rows.
     """
 
     number: int = 0

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import schemas
+from barloom.operators.projection import stack
 from barloom.schemas import BAR_KEY
 from barloom.session import new_work_folder
 from barloom.sources import session_catalog
@@ -76,6 +77,20 @@ class Store:
             table.create()
             session_catalog.register(table, self.database)
 
+    def inventory(self) -> DataFrame:
+        """For each of the three tables, its rows and codes and the dates that it spans."""
+
+        def described(spec: TableSpec) -> DataFrame:
+            date = F.col(spec.dated_by) if spec.dated_by else F.lit(None).cast("date")
+            return self[spec.name].agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("code").alias("codes"),
+                F.min(date).alias("first_date"),
+                F.max(date).alias("last_date"),
+            )
+
+        return stack("table_name", **{name: described(spec) for name, spec in STORED.items()})
+
     def sql(self, query: str, values: BoundValues = None) -> DataFrame:
         """The result of a query over ``company_info``, ``daily_price`` and ``daily_agent``.
 

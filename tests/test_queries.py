@@ -12,7 +12,7 @@ from tests import awkward_market
 from tests.comparison import assert_same_table, run_sql
 
 DEFINED = [name for name in QUERIES if is_defined(name)]
-ROWS_WITHOUT_DATA = {"daily_load": 3, "profile_price_feed": 12}
+ROWS_WITHOUT_DATA = {"create_store": 3, "daily_load": 3, "profile_price_feed": 12}
 
 
 @pytest.fixture(scope="module")

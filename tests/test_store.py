@@ -111,6 +111,14 @@ def test_the_number_of_buckets_is_kept_with_the_table(spark, bucketed):
         Store(spark, bucketed.root, buckets=3).prices.read()
 
 
+def test_a_store_is_copied_into_other_buckets(spark, bucketed, tmp_path):
+    held = loads.create_store(spark, bucketed.root, str(tmp_path), buckets=2, database="copied")
+    assert tuples(held) == tuples(bucketed.inventory())
+    series = spark.table("copied.daily_price").where("code = '000321'")
+    assert "SelectedBucketsCount: 1 out of 2" in plan_of(series.groupBy("code").count())
+    assert tuples(series) == tuples(bucketed.prices.read().where("code = '000321'"))
+
+
 def test_the_catalog_has_the_typed_tables_before_and_after_a_load(spark, landed, awkward, tmp_path):
     store = Store(spark, str(tmp_path / "it's a 100% store"), database="typed")
     store.create_tables()
@@ -241,3 +249,5 @@ def test_catching_up_does_not_read_the_history(spark, tmp_path, restarted):
         ("1", day(days), 0, 0, day(days), 7 if restarted else 1),
         ("new", exchange.FIRST_DATE, 0, 0, None, None),
     ]
+    behind = exchange.ticker_marks(store).groupBy("days_behind").count()
+    assert tuples(behind) == [(0, 1), (1, tickers - 1)]

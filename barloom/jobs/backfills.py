@@ -84,9 +84,8 @@ def repair_gaps(store: Store, landed: Tables) -> DataFrame:
         return _file_bars(lines).where("fits")
 
     def from_pages(gaps: Gaps) -> DataFrame:
-        return scraped_bars(
-            gaps.documents_for(landed["quote_pages"])
-        ).withColumn("chg", F.lit(None))
+        pages = gaps.documents_for(landed["quote_pages"])
+        return scraped_bars(pages).withColumn("chg", F.lit(None))
 
     sources = dict(exchange=from_exchange, portal=from_portal, file=from_files, page=from_pages)
     return _fill(store.prices, days.where(is_one_of(store.prices.dates())), sources)

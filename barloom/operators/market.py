@@ -77,14 +77,13 @@ def sector_indices(prices: DataFrame, market_caps: DataFrame, listings: DataFram
         F.sum("weight").alias("weight"),
     )
     own, same_day = F.col("gain") / F.col("weight"), Window.partitionBy("date")
+    whole_market = F.sum("gain").over(same_day) / F.sum("weight").over(same_day)
     so_far = Window.partitionBy("sector").orderBy("date")
     return days.select(
         "sector",
         "date",
         "members",
         own.alias("daily_return"),
-        (
-            own - F.sum("gain").over(same_day) / F.sum("weight").over(same_day)
-        ).alias("excess_return"),
+        (own - whole_market).alias("excess_return"),
         (100 * F.product(1 + own / 100).over(so_far)).alias("index_value"),
     )

@@ -108,7 +108,7 @@ class KeyedTable:
         """What is published now."""
         version = self.folder.current()
         if not version.number:
-            return Version(layout=self.spec.layout, buckets=self._buckets)
+            return Version(0, self.spec.layout, buckets=self._buckets, table_id=uuid.uuid4().hex)
         if version.layout != self.spec.layout:
             raise ValueError(f"{self.folder.path} holds {version.layout}, not {self.spec.layout}")
         if self._buckets not in (None, version.buckets):

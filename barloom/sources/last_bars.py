@@ -29,14 +29,14 @@ class LastBars:
 
     def refresh(self) -> None:
         """Fold in the dates that the price table has written or cleared since the last refresh."""
-        version, covered = self._prices.version(), int(self._summary.version().mark or 0)
-        if covered == version.number:
+        version, covered = self._prices.version(), self._summary.version().mark
+        if covered == version.stamp:
             return
         rewritten = version.written_after(covered)
         untouched = is_one_of(_as_dates(version.partitions.keys() - rewritten))
         known = self._summary.read().withColumn("deleted", F.col("deleted") | ~untouched)
         fresh = _as_entries(self._prices.read_dates(_as_dates(rewritten), version))
-        self._summary.replace(_latest(known.unionByName(fresh)), False, str(version.number))
+        self._summary.replace(_latest(known.unionByName(fresh)), False, version.stamp)
 
     def read(self) -> DataFrame:
         """``code``, ``date`` and ``close`` of every ticker's last bar.

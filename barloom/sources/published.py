@@ -39,9 +39,17 @@ class Version:
     buckets: int | None = None
     rows_per_date: int = 0
     mark: str | None = None
+    table_id: str = ""
 
-    def written_after(self, number: int) -> set[str]:
-        """The partitions that were written later than the version of that number."""
+    @property
+    def stamp(self) -> str:
+        """Tells this version from all others, also from those of an earlier table in its place."""
+        return f"{self.table_id}/{self.number}"
+
+    def written_after(self, stamp: str | None) -> set[str]:
+        """The partitions that were written later than the version of that stamp."""
+        table_id, _, earlier = (stamp or "").rpartition("/")
+        number = int(earlier) if earlier and table_id == self.table_id else 0
         return {
             name
             for name, folder in self.partitions.items()

@@ -24,18 +24,18 @@ def register(table: KeyedTable, database: str) -> str:
     """Enter a written table in ``database``, or bring its entry up to date. Returns its name."""
     spark, version = table.spark, table.version()
     view, files = (_qualified(database, table.spec.name + end) for end in ("", "_files"))
-    if not spark.catalog.tableExists(view):
+    is_new = not spark.catalog.tableExists(view)
+    if is_new:
         _create(table, version, database, files)
+    known = _properties(spark, files)
+    if known.get(_FOLDER) != table.folder.path:
+        raise ValueError(f"{view} is not the table in {table.folder.path}; choose another database")
+    if known.get(_VERSION) != version.stamp:
+        _relocate(table, version, known.get(_VERSION), files)
+        spark.sql(f"ALTER TABLE {files} SET TBLPROPERTIES ('{_VERSION}' = '{version.stamp}')")
+    if is_new:
         columns = ", ".join(map(_quoted, table.spec.schema.names))
         spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {files}")
-    known = is_registered(table, database) and dict(
-        spark.sql(f"SHOW TBLPROPERTIES {files}").collect()
-    )
-    if not known or known.get(_FOLDER) != table.folder.path:
-        raise ValueError(f"{view} is not the table in {table.folder.path}; choose another database")
-    if (entered := int(known[_VERSION])) != version.number:
-        _relocate(table, version, entered, files)
-        spark.sql(f"ALTER TABLE {files} SET TBLPROPERTIES ('{_VERSION}' = '{version.number}')")
     return view
 
 
@@ -53,11 +53,11 @@ def _create(table: KeyedTable, version: Version, database: str, files: str) -> N
         layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {version.buckets} BUCKETS"
     table.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {files} ({spec.stored_schema.toDDL()}) USING parquet {layout} "
-        f"TBLPROPERTIES ('{_FOLDER}' = {_literal(path)}, '{_VERSION}' = '0')"
+        f"TBLPROPERTIES ('{_FOLDER}' = {_literal(path)})"
     )
 
 
-def _relocate(table: KeyedTable, version: Version, entered: int, files: str) -> None:
+def _relocate(table: KeyedTable, version: Version, entered: str | None, files: str) -> None:
     """Point the catalog at what was published since the version ``entered``. No file moves."""
     spark, location = table.spark, partial(_location, table, version)
 
@@ -81,6 +81,12 @@ def _location(table: KeyedTable, version: Version, partition: str) -> str:
     return "LOCATION " + _literal(f"{table.folder.path}/{version.partitions[partition]}")
 
 
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    if not spark.catalog.tableExists(name):
+        return {}
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
 def _listed_partitions(spark: SparkSession, files: str) -> set[str]:
     return {name.partition("=")[2] for (name,) in spark.sql(f"SHOW PARTITIONS {files}").collect()}
 

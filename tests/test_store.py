@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.jobs import exchange
 from barloom.operators.flows import flow_panel
-from barloom.plans import flows, loads, lookups, markets
+from barloom.plans import flows, indicators, loads, lookups, markets, rules
 from barloom.plans.definitions import definition
 from barloom.schemas import DAILY_PRICE, INPUT_TABLES, INVESTOR_LABELS, OHLCV
 from barloom.sources.store import STORED, Store
@@ -103,6 +103,11 @@ def test_buckets_spare_the_panel_every_shuffle(spark, bucketed, tmp_path):
     assert_same_table(panel, flow_panel(*unbucketed, day(DAYS)).toArrow())
 
 
+@pytest.mark.parametrize("query", [indicators.macd, rules.rsi_rule_summary])
+def test_buckets_spare_indicators_and_rules_their_shuffle(spark, bucketed, query):
+    assert "Exchange" not in plan_of(query(spark, bucketed.root))
+
+
 def test_the_number_of_buckets_is_kept_with_the_table(spark, bucketed):
     reopened = Store(spark, bucketed.root)
     reopened.prices.upsert(bars(spark, ("000009", 4, 5)))
@@ -147,6 +152,16 @@ def test_the_catalog_follows_another_writer_and_deletes_no_file(spark, tmp_path)
     assert tuples(before, "close") == [(1,), (2,), (3,)]
 
 
+def test_the_catalog_notices_another_store_in_the_same_place(spark, tmp_path):
+    link = tmp_path / "store"
+    for close in (1, 2):
+        (target := tmp_path / f"store-{close}").mkdir()
+        Store(spark, str(target)).prices.upsert(bars(spark, ("A", 1, close)))
+        link.unlink(missing_ok=True)
+        link.symlink_to(target)
+        assert tuples(Store(spark, str(link))["daily_price"], "close") == [(close,)]
+
+
 def test_the_views_of_stored_tables_see_what_a_load_wrote(spark, awkward, tmp_path):
     root = str(tmp_path / "store")
     for stopped in BOTH_STOPS:

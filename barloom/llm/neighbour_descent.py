@@ -1,12 +1,15 @@
 """Near-duplicate embeddings from a neighbour graph that NN-descent refines.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
-Measures" (2011). In each pass vectors attend *meetings*, whose members a task compares:
-
-- the cells of fresh random hyperplanes, which seed the graph and lead it out of dead ends;
-- the neighbourhood of every vector, forward and reverse, where neighbours of neighbours meet. Large
-  ones are cut into random slices, the method's usual sampling;
-- the *hubs* of close neighbours whose lists were saturated and enlarged. The neighbourhoods in a
+Measures" (2011). In each pass vectors are sent to *halls* of a bounded size, where a task compares
+them in many small meetings and merges what these offer each vector. A hall holds one of:
+
+- a coarse cell of fresh random hyperplanes. Its finer cells seed the graph and lead it out of dead
+  ends;
+- the neighbourhoods of some thousand vectors, forward and reverse, where neighbours of neighbours
+  meet. Only lists that have changed take part, and large neighbourhoods are cut into random slices,
+  the method's usual sampling;
+- the *hub* of close neighbours whose lists were saturated and enlarged. The neighbourhoods in a
   dense cluster are nearly the same, so they are joined once, at its hub, and in full, tile by tile.
 
 Passes go on until lists stop gaining links and an audit against exact search finds enough of them.
@@ -21,18 +24,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import from_lists
+from barloom.llm.arrays import from_lists, to_lists
 from barloom.llm.frames import is_finite_vector
-from barloom.llm.neighbour_lists import LISTS, OFFERS, ListRules, draw_cells
+from barloom.llm.neighbour_lists import LISTS, OFFERS, ListRules, unit_rows
+from barloom.llm.neighbour_meetings import CELL, CELL_ROWS, HUB, NEIGHBOURHOODS, draw_cells
 from barloom.llm.recall_audit import Audit
 from barloom.llm.tasks import map_groups, with_tiles
 from barloom.operators.components import connected_components, local_components
 from barloom.operators.skew import look_up
 from barloom.session import written
 
-_CELL, _NEIGHBOURHOOD, _HUB = range(3)
-_CELL_ROWS, _SLICE_ROWS = 48, 64
-_SEED_TABLES, _FRESH_TABLES = 10, 4
+# How many coarse cells a vector is sent to, and in how many ways each is cut into finer ones.
+_SEED_TABLES, _FRESH_TABLES = (4, 10), (2, 4)
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,9 @@ class Descent:
     link, it also plants as many probes in the graph, each just above the threshold from some
     vector. Recall is the mean share of true links that the graph has, for the sample or for the
     probes, whichever is lower. After ``max_passes`` too low a recall is an error.
+
+    A hall is made for as many vectors as have ``hall_components`` components together. With their
+    guests it seats up to ``3 * list_size`` times as many, which bounds the memory of a task.
     """
 
     list_size: int = 10
@@ -52,6 +58,7 @@ class Descent:
     audit_rows: int = 1_000
     min_recall: float = 0.99
     max_passes: int = 20
+    hall_components: int = 1 << 19
 
 
 def embedding_duplicates(
@@ -78,7 +85,7 @@ def embedding_duplicates(
     rows = rows.withColumn("content", F.when(F.col("label").isNotNull() & usable, content))
     rows = written(rows, "vectors")
 
-    nodes = _distinct_nodes(rows)
+    nodes = _distinct_nodes(rows, descent.hall_components)
     links, recall = threshold_graph(nodes, threshold, descent)
     linked = look_up(rows.select("id", "content"), _linked_nodes(nodes, links), ["content"], "id")
     component = F.coalesce("component", "id")
@@ -99,14 +106,14 @@ def threshold_graph(
     nodes = audit.with_probes(nodes)
     lists, has_hubs = None, False
     for number in count(1):
-        rules = ListRules(threshold, descent.list_size, number)
-        visits = _cell_visits(nodes, _SEED_TABLES if lists is None else _FRESH_TABLES, number)
+        coarse, fine = _SEED_TABLES if lists is None else _FRESH_TABLES
+        visits = _cell_visits(nodes, coarse, number)
         if lists is not None:
-            hosts = F.explode(F.array_append("sample", F.col("id")))
-            visits = visits.union(_visits(lists, _NEIGHBOURHOOD, hosts))
+            visits = visits.union(_neighbourhood_visits(nodes, lists, number))
         if has_hubs:
-            visits = visits.union(_hub_visits(lists))
-        lists = _refined(nodes, lists, _meetings(visits, descent.tile_rows), rules)
+            visits = visits.union(_hub_visits(lists, descent.tile_rows))
+        rules = ListRules(threshold, descent.list_size, number, fine)
+        lists = _refined(nodes, lists, _seats(visits, descent.list_size), rules)
 
         progress = F.count_if("gained"), F.count_if(F.col("n_links") > 0), F.count("hub")
         gained, linked, has_hubs = lists.agg(*progress).first()
@@ -123,70 +130,83 @@ def threshold_graph(
             raise RuntimeError(f"the audited recall is only {recall:.3f} after {number} passes")
 
 
-def _distinct_nodes(rows: DataFrame) -> DataFrame:
-    """One row per distinct vector, with its ``space`` and the hash ``bits`` that space needs."""
+def _distinct_nodes(rows: DataFrame, hall_components: int) -> DataFrame:
+    """One row per distinct vector. Its ``space`` needs 2 ** ``bits`` halls of that ``room``."""
     space = F.xxhash64("label", F.size("vector")).alias("space")
+    room = F.greatest(F.floor(hall_components / F.size("vector")), F.lit(CELL_ROWS))
     nodes = rows.where(F.col("content").isNotNull()).groupBy("content", space, "vector")
-    nodes = written(nodes.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "nodes")
+    nodes = nodes.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    nodes = written(nodes.withColumn("room", room), "nodes")
     bits = F.ceil(F.log2("tiles")).alias("bits")
-    return with_tiles(nodes, ["space"], _CELL_ROWS).select(*nodes.columns, bits)
+    return with_tiles(nodes, ["space", "room"], F.col("room")).select(*nodes.columns, bits)
 
 
-def _visits(rows: DataFrame, kind: int, host: Column) -> DataFrame:
-    return rows.select("id", F.lit(kind).alias("kind"), host.alias("host"))
+def _visits(rows: DataFrame, kind: int, place: Column, hosts: Column | bool = False) -> DataFrame:
+    columns = F.lit(kind).alias("kind"), place.alias("place"), F.lit(hosts).alias("hosts")
+    return rows.select("id", "room", *columns)
 
 
 def _cell_visits(nodes: DataFrame, tables: int, seed: int) -> DataFrame:
+    """A space that fits one hall is its own cell."""
+
     def cells(vectors: pa.Array, bits: pa.Array) -> pa.Array:
-        return draw_cells(vectors, bits, tables, seed)
+        drawn = draw_cells(unit_rows(vectors), np.asarray(bits), tables, seed)
+        return to_lists(drawn.ravel(), np.full(len(drawn), tables))
 
     drawn = F.explode(F.arrow_udf(cells, "array<long>")("vector", "bits"))
-    host = F.xxhash64("space", "cell", F.lit(seed))
-    return _visits(nodes.withColumn("cell", drawn), _CELL, host)
+    cut, whole = nodes.where("bits > 0").withColumn("cell", drawn), nodes.where("bits = 0")
+    return _visits(cut, CELL, F.xxhash64("space", "cell")).union(_visits(whole, CELL, whole.space))
+
+
+def _neighbourhood_visits(nodes: DataFrame, lists: DataFrame, seed: int) -> DataFrame:
+    """Each vector hosts in its home. Both ends of a sampled entry visit each other's, once."""
+
+    def home(node: Column) -> Column:
+        return F.xxhash64("space", F.pmod(F.xxhash64(node, F.lit(seed)), F.expr("1L << bits")))
 
+    owner, place = F.col("id"), F.col("place")
+    placed = lists.select("id", "sample").join(nodes.drop("vector"), "id")
+    homes = F.array_distinct(F.transform(F.array_append("sample", owner), home))
+    paid = placed.select("id", "room", F.explode(homes).alias("place"), home(owner).alias("home"))
+    returned = placed.select(F.explode("sample"), "room", home(owner), F.lit(None))
+    visits = paid.union(returned).groupBy("id", "room", "place").agg(F.max("home").alias("home"))
+    return _visits(visits, NEIGHBOURHOODS, place, hosts=place.eqNullSafe(F.col("home")))
 
-def _hub_visits(lists: DataFrame) -> DataFrame:
+
+def _hub_visits(lists: DataFrame, tile_rows: int) -> DataFrame:
     close = lists.select("id", F.explode(F.array_append("close", F.col("id"))).alias("neighbour"))
     hubs = lists.where(F.col("hub").isNotNull()).select(F.col("id").alias("neighbour"), "hub")
     reached = look_up(close, hubs, ["neighbour"], "id").dropna()
-    return _visits(reached, _HUB, F.col("hub")).distinct()
-
-
-def _meetings(visits: DataFrame, tile_rows: int) -> DataFrame:
-    """Who attends which ``meeting``. Where two tiles meet, only opposite ``side``s are compared."""
-    kind, tile, partner = F.col("kind"), F.col("tile"), F.col("partner")
-    rows = F.when(kind == _HUB, tile_rows).otherwise(_SLICE_ROWS)
-    # The partner -1 stands for the return visit, which a host pays to one slice of its visitors.
-    partners = (
-        F.when(kind == _HUB, F.sequence(F.lit(0), F.col("tiles") - 1))
-        .when((kind == _NEIGHBOURHOOD) & (tile == 0) & F.expr("id != host"), F.lit([0, -1]))
-        .otherwise(F.array(tile))
-    )
-    zero = F.lit(0).cast("long")
-    visit = F.xxhash64(kind, "host", F.least(tile, partner), F.greatest(tile, partner))
-    returned = partner < 0
+    return _visits(reached.withColumn("room", F.lit(tile_rows)), HUB, F.col("hub")).distinct()
+
+
+def _seats(visits: DataFrame, list_size: int) -> DataFrame:
+    """Who sits in which ``hall``. A place with too many visitors is cut into tiles.
+
+    The tiles of a hub all meet each other, and there only opposite ``side``s are compared.
+    """
+    is_hub, tile, partner = F.col("kind") == HUB, F.col("tile"), F.col("partner")
+    rows = F.col("room") * F.when(is_hub, 1).otherwise(3 * list_size)
+    partners = F.when(is_hub, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(tile))
+    hall = F.xxhash64("kind", "place", F.least(tile, partner), F.greatest(tile, partner))
+    side = F.signum(tile - partner).cast("byte")
     return (
-        with_tiles(visits, ["kind", "host"], rows)
+        with_tiles(written(visits, "visits"), ["kind", "place", "room"], rows)
         .withColumn("partner", F.explode(partners))
-        .select(
-            F.when(returned, F.col("host")).otherwise(F.col("id")).alias("id"),
-            F.when(returned, F.xxhash64(kind, "id", zero, zero)).otherwise(visit).alias("meeting"),
-            F.when(returned, 0).otherwise(F.signum(tile - partner)).cast("byte").alias("side"),
-        )
+        .select("id", "kind", "hosts", hall.alias("hall"), side.alias("side"))
     )
 
 
 def _refined(
-    nodes: DataFrame, lists: DataFrame | None, meetings: DataFrame, rules: ListRules
+    nodes: DataFrame, lists: DataFrame | None, seats: DataFrame, rules: ListRules
 ) -> DataFrame:
-    members = nodes.select("id", "vector")
     if lists is None:
-        members = members.withColumn("floor", F.lit(-2.0))
-    else:
-        members = members.join(lists.select("id", "floor"), "id", "left").fillna({"floor": -2.0})
-    offers = map_groups(meetings.join(members, "id"), ["meeting"], rules.join, OFFERS)
-    if lists is not None:
-        offers = offers.union(lists.select(*offers.columns))
+        lists = nodes.sparkSession.createDataFrame([], LISTS).limit(0)
+    members = nodes.select("id", "vector").join(lists.select("id", "floor", "sample"), "id", "left")
+    sample = F.when(F.col("kind") == NEIGHBOURHOODS, F.col("sample"))
+    seated = seats.join(members, "id").fillna({"floor": -2.0}).withColumn("sample", sample)
+    offers = map_groups(seated, ["hall"], rules.join, OFFERS, order=["id"])
+    offers = offers.union(lists.select(*offers.columns))
     return written(map_groups(offers, ["id"], rules.update, LISTS), "neighbours")
 
 

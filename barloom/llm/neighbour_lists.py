@@ -1,4 +1,4 @@
-"""What the tasks of NN-descent do: draw cells, join neighbourhoods and update neighbour lists."""
+"""What the tasks of NN-descent do: compare the members of meetings and update neighbour lists."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,15 +10,21 @@ from barloom.llm.arrays import (
     from_lists,
     portions,
     positions_by_value,
+    ranges,
     runs,
+    starts_of,
     to_lists,
     to_matrix,
 )
+from barloom.llm.neighbour_meetings import arrange, draw
 
 OFFERS = "id long, neighbours array<long>, cosines array<double>, n_links long"
 LISTS = f"{OFFERS}, gained boolean, floor double, hub long, sample array<long>, close array<long>"
 
-_MOST_BITS = 32
+# The ``n_links`` of an offer, which tells it from the list that its owner has already.
+_OFFERED = -1
+# A task merges its offers whenever it holds this many entries.
+_HELD_ENTRIES = 1 << 20
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -28,59 +34,49 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def draw_cells(vectors: pa.Array, bits: pa.Array, tables: int, seed: int) -> pa.ListArray:
-    """Per vector and table, the cell that the sides of ``bits`` random hyperplanes put it in."""
-    rows = unit_rows(vectors)
-    planes = np.random.default_rng(seed).normal(size=(rows.shape[1], tables * _MOST_BITS))
-    sides = np.packbits(rows @ planes > 0, axis=1).view(np.uint32).astype(np.int64)
-    cells = sides & (1 << np.asarray(bits, np.int64)[:, None]) - 1 | np.arange(tables) << _MOST_BITS
-    return to_lists(cells.ravel(), np.full(len(rows), tables))
-
-
 @dataclass(frozen=True)
 class ListRules:
-    """Lists start with ``size`` places; a neighbour with a cosine of ``threshold`` is a link."""
+    """Lists start with ``size`` places; a neighbour with a cosine of ``threshold`` is a link.
+
+    The hall of a cell is cut into finer cells in as many ways as there are ``tables``.
+    """
 
     threshold: float
     size: int
     seed: int
-
-    def join(self, meetings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Offer each member of a meeting its links there, and the nearest that beat its floor."""
-        group, ids = meetings["meeting"].to_numpy(), meetings["id"].to_numpy()
-        order = np.lexsort((ids, group))
-        order = order[runs(group[order], ids[order])[0]]
-        starts, sizes = runs(group[order])
-        rows = unit_rows(meetings["vector"])
-        side, floor = meetings["side"].to_numpy(), meetings["floor"].to_numpy()
-        for size, alike in positions_by_value(sizes):
-            for part in portions(np.full(len(alike), size * size), 1 << 19):
-                members = order[starts[alike[part], None] + np.arange(size)]
-                cosines = rows[members] @ rows[members].transpose(0, 2, 1)
-                cosines[side[members][:, :, None] != -side[members][:, None, :]] = -np.inf
-                cosines[:, np.arange(size), np.arange(size)] = -np.inf
-                worst = np.sort(cosines, axis=2)[:, :, -min(self.size, size), None]
-                better = (cosines >= worst) & (cosines > floor[members][:, :, None])
-                offered = better | (cosines >= self.threshold)
-                counts = offered.sum(axis=2)
-                neighbours = np.broadcast_to(ids[members][:, None, :], offered.shape)[offered]
-                owners, counts = ids[members][counts > 0], counts[counts > 0]
-                lists = to_lists(neighbours, counts), to_lists(cosines[offered], counts)
-                yield _batch(OFFERS, owners, *lists, np.zeros_like(owners))
+    tables: int = 1
+
+    def join(self, seats: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Hold the meetings of some halls, and merge what they offer each vector into one row."""
+        ids, rank = np.unique(seats["id"].to_numpy(), return_inverse=True)
+        held, entries = [], 0
+        for owners, neighbours, cosines in self._compare(seats):
+            held.append((rank[owners] * len(ids) + rank[neighbours], cosines))
+            entries += len(cosines)
+            if entries >= _HELD_ENTRIES:
+                yield self._merged(ids, *map(np.concatenate, zip(*held)))
+                held, entries = [], 0
+        if entries:
+            yield self._merged(ids, *map(np.concatenate, zip(*held)))
 
     def update(self, offers: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Merge each vector's offers into its list, doubled for as long as links alone fill it."""
+        """Merge each vector's offers into its list, doubled for as long as links alone fill it.
+
+        A list without a new entry has been joined before, so its ``sample`` is empty.
+        """
         first, rows = runs(ids := offers["id"].to_numpy())
-        ids, known = ids[first], np.maximum.reduceat(offers["n_links"].to_numpy(), first)
+        had = offers["n_links"].to_numpy()
+        ids, known = ids[first], np.maximum.reduceat(had, first).clip(0)
         neighbour, counts = from_lists(offers["neighbours"])
         cosine, _ = from_lists(offers["cosines"])
         owner = np.repeat(np.repeat(np.arange(len(ids)), rows), counts)
         order = np.lexsort((neighbour, owner))
         once, _ = runs(owner[order], neighbour[order])
         cosine = np.maximum.reduceat(cosine[order], once)
+        is_new = np.logical_and.reduceat(np.repeat(had == _OFFERED, counts)[order], once)
         owner, neighbour = owner[order[once]], neighbour[order[once]]
         order = np.lexsort((-cosine, owner))
-        neighbour, cosine = neighbour[order], cosine[order]
+        neighbour, cosine, is_new = neighbour[order], cosine[order], is_new[order]
 
         starts, found = runs(owner)
         place = np.arange(len(owner)) - starts[owner]
@@ -90,13 +86,14 @@ class ListRules:
         floor = np.where(length == capacity, cosine[starts + length - 1], -np.inf)
 
         # All lists rank their entries by the same draw, so those of one cluster agree on its hub.
-        draw = self._draw(neighbour)
-        lowest = np.minimum.reduceat(np.where(place < links[owner], draw, draw.max()), starts)
+        luck = draw(neighbour, self.seed)
+        lowest = np.minimum.reduceat(np.where(place < links[owner], luck, luck.max()), starts)
         hub = ids.copy()
-        chosen = (draw == lowest[owner]) & (draw < self._draw(ids)[owner])
+        chosen = (luck == lowest[owner]) & (luck < draw(ids, self.seed)[owner])
         hub[owner[chosen]] = neighbour[chosen]
         useful = np.minimum(length, links + self.size)[owner]
-        sampled = (place < useful) & (self._draw(draw ^ ids[owner]) % useful < self.size)
+        sampled = (place < useful) & (draw(luck ^ ids[owner], self.seed) % useful < self.size)
+        changed = np.logical_or.reduceat(is_new & (place < useful), starts)
         # Only a neighbour within twice the threshold's angle can share a link with the owner.
         close = sampled & (cosine >= 2 * max(self.threshold, 0) ** 2 - 1)
 
@@ -104,16 +101,40 @@ class ListRules:
             return to_lists(values[kept], np.bincount(owner[kept], minlength=len(ids)))
 
         entries = (lists(values, place < length[owner]) for values in (neighbour, cosine))
-        visits = lists(neighbour, sampled), lists(neighbour, close)
+        visits = lists(neighbour, sampled & changed[owner]), lists(neighbour, close)
         hub = pa.array(hub, mask=links < self.size)
         yield _batch(LISTS, ids, *entries, links, links > known, floor, hub, *visits)
 
-    def _draw(self, ids: np.ndarray) -> np.ndarray:
-        """A hash of each id that changes with the seed, by the mixing steps of SplitMix64."""
-        bits = ids.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (self.seed + 1) % 2**64)
-        bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
-        return ((bits ^ bits >> 31) >> 1).astype(np.int64)
+    def _compare(self, seats: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """Two seats and their cosine: every link in a meeting, and the nearest above a floor."""
+        rows = unit_rows(seats["vector"])
+        side, floor = seats["side"].to_numpy(), seats["floor"].to_numpy()
+        for attending, sizes in arrange(seats, rows, self.tables, self.seed):
+            starts = starts_of(sizes)
+            for size, alike in positions_by_value(sizes):
+                for part in portions(np.full(len(alike), size * max(size, rows.shape[1])), 1 << 19):
+                    members = attending[starts[alike[part], None] + np.arange(size)]
+                    vectors = rows[members]
+                    cosines = vectors @ vectors.transpose(0, 2, 1)
+                    cosines[side[members][:, :, None] != -side[members][:, None, :]] = -np.inf
+                    cosines[:, np.arange(size), np.arange(size)] = -np.inf
+                    worst = np.sort(cosines, axis=2)[:, :, -min(self.size, size), None]
+                    better = (cosines >= worst) & (cosines > floor[members][:, :, None])
+                    meeting, own, other = offered = np.nonzero(better | (cosines >= self.threshold))
+                    yield members[meeting, own], members[meeting, other], cosines[offered]
+
+    def _merged(self, ids: np.ndarray, pairs: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
+        """An offer per owner: each of its links once, and the ``size`` nearest of the others."""
+        order = np.argsort(pairs)
+        once, _ = runs(pairs[order])
+        cosine = np.maximum.reduceat(cosine[order], once)
+        owner, neighbour = np.divmod(pairs[order[once]], len(ids))
+        starts, found = runs(owner)
+        links = np.add.reduceat(cosine >= self.threshold, starts, dtype=np.int64)
+        counts = np.minimum(found, links + self.size)
+        kept = np.lexsort((-cosine, owner))[ranges(starts, counts)]
+        lists = to_lists(ids[neighbour[kept]], counts), to_lists(cosine[kept], counts)
+        return _batch(OFFERS, ids[owner[starts]], *lists, np.full(len(starts), _OFFERED))
 
 
 def _batch(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:

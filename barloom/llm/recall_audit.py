@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from barloom.llm.arrays import positions_by_value, to_lists
 from barloom.llm.neighbour_lists import unit_rows
 
-_NODE = ["id", "space", "bits", "vector"]
+_SPACE = ["space", "room", "bits"]
+_NODE = ["id", *_SPACE, "vector"]
 _BLOCK_ROWS = 1_024
 # A probe's cosine lies this far above the threshold, so that rounding cannot undo its link.
 _PROBE_MARGIN = 1e-4
@@ -34,9 +35,7 @@ class Audit:
         sample = nodes.orderBy(F.xxhash64("id")).limit(2 * rows).toArrow().combine_chunks()
         origins = sample.slice(max(0, len(sample) - rows))
         probe_ids = _unused_ids(nodes, len(origins))
-        columns = probe_ids, origins["space"], origins["bits"], _turned(
-            origins["vector"], threshold
-        )
+        columns = probe_ids, *origins.select(_SPACE).columns, _turned(origins["vector"], threshold)
         probes = pa.table(dict(zip(_NODE, columns))).cast(_with_floats(sample.schema))
         audited = pa.concat_tables([sample.slice(0, rows), probes.cast(sample.schema)])
         return cls(probes, probe_ids, _true_link_counts(nodes, audited, threshold))
@@ -106,5 +105,5 @@ def _true_link_counts(nodes: DataFrame, audited: pa.Table, threshold: float) ->
                     links[own] += (linked & (ids[own, None] != block["id"].to_numpy())).sum(axis=1)
         yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
 
-    counts = nodes.drop("bits").mapInArrow(compare, "id long, links long")
+    counts = nodes.drop("room", "bits").mapInArrow(compare, "id long, links long")
     return dict(counts.groupBy("id").sum("links").collect())

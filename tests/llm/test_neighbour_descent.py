@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.llm import queries
+from barloom.llm import neighbour_descent, queries
 from barloom.llm.neighbour_descent import Descent, embedding_duplicates
 from barloom.llm.neighbour_lists import ListRules
+from barloom.llm.neighbour_meetings import CELL, NEIGHBOURHOODS, SLICE_ROWS, arrange
 from tests.builders import frame, tuples
 from tests.llm.samples import rows_of, smallest_reachable
 
@@ -31,7 +32,62 @@ def test_a_list_doubles_while_links_fill_it(links, length):
     assert (row["hub"] is not None) == (links >= 4)
 
 
-def test_pairs_chains_copies_and_a_hot_cluster(spark):
+def seats_of(kind: int, rows: list[tuple], vectors: np.ndarray) -> pa.RecordBatch:
+    same = {"kind": kind, "side": 0, "floor": -2.0}
+    named = (dict(zip(("hall", "id", "hosts", "sample"), row)) for row in rows)
+    return pa.RecordBatch.from_pylist(
+        [row | same | {"vector": vector} for row, vector in zip(named, vectors.tolist())]
+    )
+
+
+def meetings_of(rows: list[tuple]) -> list[list[int]]:
+    vectors = np.ones((len(rows), 2))
+    seats = seats_of(NEIGHBOURHOODS, rows, vectors)
+    return [
+        sorted(seats["id"].take(members).to_pylist())
+        for attending, sizes in arrange(seats, vectors, tables=3, seed=1)
+        for members in np.split(attending, np.cumsum(sizes))[:-1]
+    ]
+
+
+def test_a_host_meets_its_forward_and_reverse_neighbours_in_its_own_hall():
+    one = [(7, -5, True, [2, 99]), (7, 2, False, [3]), (7, 3, False, [-5]), (7, 4, True, [])]
+    other = [(8, -5, False, [2, 99]), (8, 2, True, [3]), (8, 3, False, [-5]), (8, 4, False, [])]
+    assert meetings_of(one + other) == [[-5, 2, 3], [4], [-5, 2, 3]]
+
+
+def test_a_crowded_neighbourhood_is_sliced_and_nobody_is_left_out():
+    meetings = meetings_of([(1, key, key == 0, [0]) for key in range(1_000)])
+    assert sorted(sum(meetings, [])) == list(range(1_000))
+    assert max(map(len, meetings)) <= SLICE_ROWS
+
+
+def test_offers_are_merged_in_the_hall_and_a_list_rests_once_they_bring_nothing_new():
+    vectors = np.random.default_rng(0).normal(size=(30, 16))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-units @ units.T)[:, 1:5].tolist()
+    rules = ListRules(0.99, 4, seed=1, tables=5)
+    (offers,) = rules.join(seats_of(CELL, [(1, key, False, [0]) for key in range(30)], vectors))
+    assert offers["neighbours"].to_pylist() == nearest
+
+    (first,) = rules.update(offers)
+    both = pa.concat_batches([first.select(offers.column_names), offers]).sort_by("id")
+    (second,) = rules.update(both)
+    assert first["sample"].to_pylist() == second["neighbours"].to_pylist() == nearest
+    assert second["sample"].to_pylist() == [[]] * 30
+
+
+def test_the_hall_of_everybodys_neighbour_is_split(spark):
+    nodes = spark.range(6_000).selectExpr("id", "1L AS space", "50L AS room", "7L AS bits")
+    lists = spark.range(6_000).selectExpr("id", "array(0L, (id + 1) % 6000) AS sample")
+    seats = neighbour_descent._seats(neighbour_descent._neighbourhood_visits(nodes, lists, 1), 2)
+    assert seats.groupBy("hall").count().agg(F.max("count")).first()[0] < 400
+    assert seats.count() == seats.select("hall", "id").distinct().count()
+    assert tuples(seats.where("hosts"), "id") == [(key,) for key in range(6_000)]
+
+
+@pytest.mark.parametrize("hall_components", [Descent.hall_components, 32 * 100])
+def test_pairs_chains_copies_and_a_hot_cluster(spark, hall_components):
     random = np.random.default_rng(0)
 
     def around(centres: np.ndarray, noise: float, count: int) -> np.ndarray:
@@ -61,7 +117,8 @@ def test_pairs_chains_copies_and_a_hot_cluster(spark):
     rows += [rows[0], (None, hot, 0), *((key, *row) for key, row in enumerate(odd, 10**12))]
     expected += [(key, 0, key, True) for key in range(10**12, 10**12 + len(odd))]
     embeddings = frame(spark, [(*row, "own") for row in rows], f"{EMBEDDINGS}, id string")
-    result = embedding_duplicates(embeddings, descent=Descent(tile_rows=200, tolerance=0))
+    descent = Descent(tile_rows=200, tolerance=0, hall_components=hall_components)
+    result = embedding_duplicates(embeddings, descent=descent)
     assert tuples(result.drop("recall")) == expected
     assert result.first().recall == pytest.approx(1)
 

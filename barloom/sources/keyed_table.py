@@ -8,6 +8,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,8 @@ class KeyedTable:
         self._starts_as = starts_as
         self._buckets = buckets
         self._on_change = on_change
+        # Published folders never change, so reading the same ones again needs no new listing.
+        self._listed = lru_cache(maxsize=2)(self._read_folders)
 
     def version(self) -> Version:
         """What is published now."""
@@ -238,9 +241,12 @@ class KeyedTable:
         if not names:
             nulls = (f"NULL AS `{name}`" for name in self.spec.schema.names)
             return self._conform(self.spark.range(0).limit(0).selectExpr(*nulls))
+        return self._conform(self._listed(*(held[name] for name in sorted(names))))
+
+    def _read_folders(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.spec.stored_schema.add(WRITE, TEXT))
-        paths = (f"{self.folder.path}/{held[name]}" for name in sorted(names))
-        return self._conform(reader.option("basePath", self.folder.path).parquet(*paths))
+        paths = (f"{self.folder.path}/{folder}" for folder in folders)
+        return reader.option("basePath", self.folder.path).parquet(*paths)
 
     def _write(
         self,

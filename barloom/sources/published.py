@@ -61,7 +61,8 @@ class PublishedFolder:
     """A folder on any Hadoop file system, with one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
@@ -89,11 +90,14 @@ class PublishedFolder:
         _log.info("published version %d of %s", version.number, self.path)
 
     def folders(self, pattern: str) -> list[str]:
-        """The folders below this one that fit a glob pattern."""
-        found = (
-            status.getPath().toString() for status in self._files.globStatus(self._at(pattern))
-        )
-        return [path.removeprefix(f"{self.path}/") for path in found]
+        """The folders below this one that fit a glob pattern.
+
+        Their names leave the JVM as one text, as a call per date would outlast a small load.
+        """
+        statuses = self._files.globStatus(self._at(pattern))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        found = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.removeprefix(f"{self.path}/") for path in found.split("\0") if path]
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last one."""

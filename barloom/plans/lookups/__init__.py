@@ -4,7 +4,9 @@ import datetime as dt
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.jobs import valuations
 from barloom.operators import bars, listings, splits
 from barloom.sources.store import BoundValues, CurrentTables, Store
 from barloom.sources.tables import Tables
@@ -47,6 +49,26 @@ def market_snapshot(
     )
 
 
+def closes_as_of(
+    spark: SparkSession, data_dir: str, day: dt.date = dt.date(2023, 8, 15), root: str | None = None
+) -> DataFrame:
+    """Every ticker's last known close on any calendar day, and its age, to value holdings by."""
+    closes = valuations.closes_as_of(Store(spark, root or data_dir, Tables(spark, data_dir)), day)
+    return closes.withColumn("age_days", F.datediff(F.lit(day), "date"))
+
+
+def period_returns(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = dt.date(2022, 12, 31),
+    end: dt.date = dt.date(2023, 8, 15),
+    root: str | None = None,
+) -> DataFrame:
+    """Every ticker's return between two calendar days, on which it need not have traded."""
+    store = Store(spark, root or data_dir, Tables(spark, data_dir))
+    return valuations.period_returns(store, start, end)
+
+
 def read_ticker_series(
     spark: SparkSession, data_dir: str, code: str = "0000010", root: str | None = None
 ) -> DataFrame:

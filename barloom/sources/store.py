@@ -144,3 +144,16 @@ def read_stored(
     """The company, price or flow table of a store's root or of a data folder, for some codes."""
     rows = CurrentTables(spark, folder)[spec.name]
     return rows if codes is None else rows.where(F.col("code").isin(list(codes)))
+
+
+def for_codes(rows: DataFrame, tickers: DataFrame, most_listed: int = 1_000) -> DataFrame:
+    """The rows of a stored table whose ``code`` is among those of ``tickers``.
+
+    Up to ``most_listed`` codes become a filter, by which the scan skips pages and buckets. More
+    would leave little to skip, and are joined.
+    """
+    codes = tickers.select("code").dropna().distinct()
+    listed = [code for (code,) in codes.limit(most_listed + 1).collect()]
+    if len(listed) > most_listed:
+        return rows.join(codes, "code", "left_semi")
+    return rows.where(F.col("code").isin(listed))

@@ -15,22 +15,34 @@ from barloom.schemas import BAR_KEY
 from barloom.session import materialize
 from barloom.sources.store import Store, for_codes
 
+# Each step back covers this many times the trading days of the one before.
+_WIDENING = 8
+
 
 def closes_as_of(store: Store, day: dt.date) -> DataFrame:
     """``code``, ``date`` and ``close`` of each ticker's last stored bar on or before ``day``.
 
-    Most tickers are in the partition of the last trading day. Those whose history ended earlier
-    come from the summary of last bars. Only the rest, which have a gap there or began later, are
-    looked up by code. A table that was never written has none of this, and is scanned once.
+    The summary of last bars answers for tickers whose history has ended by then, and rules out
+    those that began later. The others are sought in the partition of the last trading day, and only
+    those with a gap there in ever longer stretches before it. A table that was never written has
+    neither summary nor partitions, and is scanned once.
     """
     prices = between(store["daily_price"], end=day).select(*BAR_KEY, "close")
     if not store.prices.exists():
         return latest_rows(prices, ["code"], "date")
-    trading_day = max((date for date in store.prices.dates() if date <= day), default=day)
-    current = on_date(prices, trading_day)
-    others = materialize(store.last_bars.read().join(current, "code", "left_anti"))
-    searched = latest_rows(for_codes(prices, others.where(F.col("date") > day)), ["code"], "date")
-    return current.unionByName(between(others, end=day)).unionByName(searched)
+    dates, count = [date for date in store.prices.dates() if date <= day], _WIDENING
+    current = on_date(prices, dates.pop() if dates else day)
+    begun = store.last_bars.spans().where(F.col("since") <= day).drop("since")
+    others = materialize(begun.join(current, "code", "left_anti"))
+    closes = current.unionByName(between(others, end=day))
+    sought = others.where(F.col("date") > day)
+    while dates and not sought.isEmpty():
+        dates, stretch = dates[:-count], dates[-count:]
+        bars = for_codes(between(prices, stretch[0], stretch[-1]), sought)
+        found = materialize(latest_rows(bars, ["code"], "date"))
+        closes, sought = closes.unionByName(found), sought.join(found, "code", "left_anti")
+        count *= _WIDENING
+    return closes
 
 
 def period_returns(store: Store, start: dt.date, end: dt.date) -> DataFrame:

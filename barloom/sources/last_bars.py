@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.calendars import is_one_of
-from barloom.operators.versions import latest_rows
 from barloom.schemas import BAR_KEY, DATE, FLAG, LONG, TEXT, schema_of
 from barloom.sources.keyed_table import KeyedTable, TableSpec
 
-# A row is ``deleted`` if its bar has left the price table and no later one has come.
+# A row is ``deleted`` if its bar has left the price table and no later one has come. ``since`` is
+# the earliest date that the ticker was seen with; deleting that bar does not move it.
 LAST_BARS = TableSpec(
-    "last_bars", schema_of(code=TEXT, date=DATE, close=LONG, deleted=FLAG), keys=("code",)
+    "last_bars",
+    schema_of(code=TEXT, date=DATE, close=LONG, deleted=FLAG, since=DATE),
+    keys=("code",),
 )
 
 
@@ -39,7 +41,11 @@ class LastBars:
         self._summary.replace(_latest(known.unionByName(fresh)), False, version.stamp)
 
     def read(self) -> DataFrame:
-        """``code``, ``date`` and ``close`` of every ticker's last bar.
+        """``code``, ``date`` and ``close`` of every ticker's last bar."""
+        return self.spans().drop("since")
+
+    def spans(self) -> DataFrame:
+        """The last bars, each with a date ``since`` before which its ticker has no bar.
 
         History is searched only for tickers whose last bar was deleted, and only once. A price
         table that was taken over but never changed has no summary yet, and is scanned.
@@ -59,9 +65,12 @@ def _as_dates(names: set[str]) -> list[dt.date]:
 
 
 def _as_entries(prices: DataFrame) -> DataFrame:
-    return prices.select(*BAR_KEY, "close", F.lit(False).alias("deleted"))
+    bars = prices.select(*BAR_KEY, "close")
+    return bars.withColumns({"deleted": F.lit(False), "since": F.col("date")})
 
 
 def _latest(entries: DataFrame) -> DataFrame:
     """Of two entries for one date, the one that is still stored wins."""
-    return latest_rows(entries, ["code"], 2 * F.unix_date("date") - F.col("deleted").cast("int"))
+    rank = 2 * F.unix_date("date") - F.col("deleted").cast("int")
+    last = (F.max_by(name, rank).alias(name) for name in ("date", "close", "deleted"))
+    return entries.groupBy("code").agg(*last, F.min("since").alias("since"))

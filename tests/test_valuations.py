@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.jobs.valuations import closes_as_of, period_returns
 from barloom.plans import lookups
 from barloom.sources.store import Store, for_codes
+from barloom.sources.tables import Tables
 from tests.builders import day, frame, tuples
 from tests.comparison import assert_matches_definition
 from tests.event_log import measured
@@ -61,6 +62,30 @@ def test_the_history_is_read_only_for_tickers_with_a_gap(spark, tmp_path):
     assert cost["rows_read"] < 5 * TICKERS
 
 
+def test_later_listings_and_short_gaps_leave_old_dates_unread(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    steady = [("steady", at, at) for at in range(1, 22)]
+    store.prices.replace(bars(spark, *steady, ("gap", 15, 1), ("gap", 21, 2), ("later", 21, 3)))
+    store.prices.upsert(bars(spark, ("backfilled", 21, 4)))
+    store.prices.upsert(bars(spark, ("backfilled", 12, 5)))
+    for file in tmp_path.glob("daily_price/*/date=2023-01-0*/*.parquet"):
+        file.write_bytes(b"spoiled by the test, so that reading it would fail")
+    assert tuples(closes_as_of(store, day(20))) == [
+        ("backfilled", day(12), 5),
+        ("gap", day(15), 1),
+        ("steady", day(20), 20),
+    ]
+
+
+def test_a_whole_market_is_valued_from_a_sliver_of_its_bars(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.1")
+    store = Store(spark, str(tmp_path / "store"), Tables(spark, folder))
+    store.prices.create()
+    with measured(spark, tmp_path) as cost:
+        assert_matches_definition(lookups.closes_as_of(spark, store.root), "closes_as_of", folder)
+    assert cost["rows_read"] < store.prices.read().count() / 20
+
+
 def test_a_store_gives_what_its_data_folder_gives(spark, store, awkward):
     store.prices.create()
     assert_matches_definition(lookups.period_returns(spark, store.root), "period_returns", awkward)

@@ -8,7 +8,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,7 +140,7 @@ class KeyedTable:
         version = self.version()
         if version.number:
             return sorted(map(dt.date.fromisoformat, version.partitions))
-        return sorted(day for (day,) in self.read().select(self.spec.dated_by).distinct().collect())
+        return sorted(self._taken_over_sizes)
 
     def latest_date(self) -> dt.date | None:
         """The latest date that has a row."""
@@ -154,7 +154,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, rebalance: bool = True, mark: str | None = None) -> None:
         """Make ``rows`` the whole table. Rows that lie evenly already need no ``rebalance``."""
-        self._write(self.version(), self._conform(rows), None, mark, rebalance)
+        rows = self._conform(rows)
+        self._write(self._sized_for(rows, self.version()), rows, None, mark, rebalance)
 
     def replace_dates(self, rows: DataFrame, days: Collection[dt.date]) -> None:
         """Delete the rows of some dates and insert those that ``rows`` has for them."""
@@ -187,10 +188,9 @@ class KeyedTable:
             keys = batch.select(*self._keys)
             keys = F.broadcast(keys) if fits_broadcast(size) else keys
             merged = stored.join(keys, self._keys, "left_anti").unionByName(batch.where(~withdrawn))
-        grown = max(version.rows_per_date, size // len(days) if days else 0)
-        written = self._write(
-            replace(version, rows_per_date=grown), self._conform(merged), rewritten
-        )
+        sizes = [version.rows_per_date] if version.number else self._taken_over_sizes.values()
+        grown = replace(version, rows_per_date=max([*sizes, size // len(days) if days else 0]))
+        written = self._write(grown, self._conform(merged), rewritten)
         return Change(batch.where(~withdrawn), self, days, version, written)
 
     def insert(self, rows: DataFrame) -> Change:
@@ -199,6 +199,19 @@ class KeyedTable:
         batch, _, days = self._stage(rows)
         return self.upsert(batch.join(self._scan(version, days), self._keys, "left_anti"))
 
+    @cached_property
+    def _taken_over_sizes(self) -> dict[dt.date, int]:
+        """The rows per date that the table starts with. One scan gives its dates and page size."""
+        if self._starts_as is None or not self.spec.dated_by:
+            return {}
+        return dict(self._scan(Version(), None).groupBy(self.spec.dated_by).count().collect())
+
+    def _sized_for(self, rows: DataFrame, version: Version) -> Version:
+        if not self.spec.dated_by:
+            return version
+        (widest,) = rows.groupBy(self.spec.dated_by).count().agg(F.max("count")).first()
+        return replace(version, rows_per_date=widest or 0)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bind columns by name and cast them to the stored types."""
         if self.spec.revision and self.spec.revision not in rows.columns:
@@ -229,6 +242,8 @@ class KeyedTable:
         if not version.number:
             taken_over = self._scan(version, None)
             rows = rows.unionByName(taken_over.where(~is_one_of(days, self.spec.dated_by)))
+        if not version.partitions:
+            version = self._sized_for(rows, version)
         self._write(version, rows, days, mark)
 
     def _scan(self, version: Version, days: Days) -> DataFrame:
@@ -258,9 +273,6 @@ class KeyedTable:
     ) -> Version:
         """Publish ``rows`` in place of some dates of ``base``."""
         folder = self.folder.fresh_folder(base.number + 1)
-        if self.spec.dated_by and (days is None or not base.partitions):
-            (widest,) = rows.groupBy(self.spec.dated_by).count().agg(F.max("count")).first()
-            base = replace(base, rows_per_date=widest or 0)
         self._save(rows, f"{self.folder.path}/{folder}", base, rebalance)
         cleared = base.partitions.keys() if days is None else set(map(str, days))
         partitions = {name: at for name, at in base.partitions.items() if name not in cleared}

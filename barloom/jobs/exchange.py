@@ -19,7 +19,7 @@ from barloom.operators import feed as price_feed
 from barloom.operators import investor_trades
 from barloom.operators.calendars import between, on_date
 from barloom.operators.listings import ticker_universe
-from barloom.operators.skew import salted_join
+from barloom.operators.skew import fits_broadcast, salted_join
 from barloom.schemas import BAR_KEY
 from barloom.session import materialize
 from barloom.sources import provider_files
@@ -133,7 +133,8 @@ def catch_up_prices(
         .join(ends, "code", "left")
         .withColumn("start_date", F.coalesce(stored_through, F.lit(FIRST_DATE)))
     )
-    bars = price_feed.final_bars(price_feed.exchange_deliveries(between(feed, end=base_date)))
+    deliveries = price_feed.exchange_deliveries(between(feed, end=base_date))
+    bars = price_feed.final_bars(_still_due(deliveries, marks, high_water_mark(store)))
     change = store.prices.upsert(bars.join(marks, "code").where(date >= F.col("start_date")))
     return (
         marks.join(change.loaded, "code", "left")
@@ -148,6 +149,21 @@ def catch_up_prices(
     )
 
 
+def _still_due(deliveries: DataFrame, marks: DataFrame, common_start: dt.date) -> DataFrame:
+    """At least the deliveries from each ticker's ``start_date`` on, found without a shuffle.
+
+    Most tickers start at ``common_start``, so only those that are behind need listing. If they are
+    too many to broadcast, the feed is only cut at the earliest start.
+    """
+    behind = marks.where(F.col("start_date") < common_start).select("code", "start_date")
+    count, earliest = behind.agg(F.count("*"), F.min("start_date")).first()
+    deliveries = between(deliveries, earliest or common_start)
+    if not count or not fits_broadcast(count):
+        return deliveries
+    is_due = F.col("date") >= F.coalesce("start_date", F.lit(common_start))
+    return deliveries.join(F.broadcast(behind), "code", "left").where(is_due).drop("start_date")
+
+
 def append_bars(store: Store, feed: DataFrame) -> DataFrame:
     """Insert the first complete delivery of every bar that is not stored; overwrite nothing.
 

@@ -266,3 +266,21 @@ def test_catching_up_does_not_read_the_history(spark, tmp_path, restarted):
     ]
     behind = exchange.ticker_marks(store).groupBy("days_behind").count()
     assert tuples(behind) == [(0, 1), (1, tickers - 1)]
+
+
+@pytest.mark.parametrize("few_are_behind", [True, False])
+def test_catching_up_shuffles_only_the_deliveries_that_are_due(
+    spark, tmp_path, monkeypatch, few_are_behind
+):
+    monkeypatch.setattr(exchange, "fits_broadcast", lambda _: few_are_behind)
+    store, tickers, date = Store(spark, str(tmp_path / "store")), 100, F.col("date")
+    stored = ticker_days(spark, tickers).where(date < day(DAYS))
+    store.prices.replace(stored.where((F.col("code") != "000007") | (date <= day(3))))
+    history = F.explode(F.sequence(F.lit(day(-300)), F.lit(day(DAYS))))
+    universe = spark.range(tickers + 1).select(F.format_string("%06d", "id").alias("code"))
+    values = dict.fromkeys(("feed_id", *OHLCV, "traded_value", "chg"), F.lit(1))
+    feed = universe.withColumns({"date": history, "provider": F.lit("exchange"), **values})
+    with measured(spark, tmp_path) as cost:
+        told = exchange.catch_up_prices(store, feed, universe, day(DAYS))
+    assert tuples(told.groupBy("loaded").count()) == [(2, tickers - 1), (DAYS - 2, 1), (313, 1)]
+    assert (cost["rows_shuffled"] < feed.count() / 5) == few_are_behind

@@ -1,12 +1,13 @@
 """Views of listings and stored bars."""
 
 import datetime as dt
+from collections.abc import Sequence
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.jobs import valuations
+from barloom.jobs import recent, valuations
 from barloom.operators import bars, listings, splits
 from barloom.sources.store import BoundValues, CurrentTables, Store
 from barloom.sources.tables import Tables
@@ -69,6 +70,34 @@ def period_returns(
     return valuations.period_returns(store, start, end)
 
 
+def trend_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    day: dt.date = dt.date(2023, 8, 8),
+    periods: Sequence[int] = (20, 60, 120),
+    root: str | None = None,
+) -> DataFrame:
+    """Every ticker's close on one day, with its averages, disparities and Bollinger bands.
+
+    On a store, only the bars that the longest average needs are sought, however long the history.
+    """
+    store = Store(spark, root or data_dir, Tables(spark, data_dir))
+    return recent.trend_snapshot(store, day, periods)
+
+
+def recent_candles(
+    spark: SparkSession,
+    data_dir: str,
+    day: dt.date = dt.date(2023, 8, 15),
+    shown: int = 30,
+    periods: Sequence[int] = (20, 60),
+    root: str | None = None,
+) -> DataFrame:
+    """The latest stored candles of every ticker that still trades, with warmed-up averages."""
+    store = Store(spark, root or data_dir, Tables(spark, data_dir))
+    return recent.recent_candles(store, day, shown, periods)
+
+
 def read_ticker_series(
     spark: SparkSession, data_dir: str, code: str = "0000010", root: str | None = None
 ) -> DataFrame:

@@ -94,17 +94,20 @@ def keyed_statistic(
     aggregates: Sequence[Column] = (),
     name: str = "stat",
     weight: str | None = None,
+    most_whole_rows: int = 1_000_000,
 ) -> DataFrame:
     """Per group of ``keys``, the ``aggregates`` and a :func:`group_statistic` of ``columns``.
 
     Null is a key like any other, and decimals reach the statistic as doubles. If one of the columns
-    is only a ``weight``, name it: rows that agree in the others are then merged beforehand and
-    their weights added, so a group of any size reaches its task as one row per distinct value.
+    is only a ``weight``, name it. Once a group has over ``most_whole_rows``, rows that agree in the
+    other columns are then merged beforehand and their weights added. That leaves the result as it
+    is, and a group of any size reaches its task as one row per distinct value.
     """
     decimals = (field.name for field in rows.schema if isinstance(field.dataType, T.DecimalType))
     as_double = {column: F.col(column).cast("double") for column in decimals}
     result = group_statistic(statistic, *(as_double.get(c, c) for c in columns)).alias(name)
-    if weight is None:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    if weight is None or sizes.where(F.col("_rows") > most_whole_rows).isEmpty():
         return rows.groupBy(*keys).agg(*aggregates, result)
     distinct_values = dict.fromkeys(column for column in (*keys, *columns) if column != weight)
     merged = rows.groupBy(*distinct_values).agg(F.sum(weight).alias(weight))

@@ -174,9 +174,11 @@ def custom_keyed_stat(
     """A statistic of traded bars by any keys; by default, each market's daily median change.
 
     That median is weighted by volume. Keys and columns are those of the price table and ``market``.
-    With ``weight="volume"``, bars of equal change are merged first, for groups too large for a
-    task.
+    A market's day grows with the market, so bars of equal change are merged first once it is too
+    large for a task. For a statistic of your own, that happens only if you name its ``weight``.
     """
+    if statistic is custom.weighted_median and len(set(columns)) == 2:
+        weight = columns[1]
     tables = CurrentTables(spark, data_dir, root)
     traded = tables["daily_price"].where("chg IS NOT NULL AND volume > 0")
     aggregates = (

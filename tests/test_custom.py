@@ -66,8 +66,8 @@ def weighted(spark):
     ).repartition(3)
 
 
-@pytest.mark.parametrize("weight", [None, "volume"])
-def test_a_statistic_by_any_keys_stands_beside_ordinary_aggregates(weighted, weight):
+@pytest.mark.parametrize("weight, whole_rows", [(None, 0), ("volume", 0), ("volume", 3)])
+def test_a_statistic_by_any_keys_stands_beside_ordinary_aggregates(weighted, weight, whole_rows):
     # Exactly half of the first group's volume lies at or below 2; the last just misses half.
     result = custom.keyed_statistic(
         weighted,
@@ -76,11 +76,21 @@ def test_a_statistic_by_any_keys_stands_beside_ordinary_aggregates(weighted, wei
         ["chg", "volume"],
         [F.count("*").alias("n"), F.min("volume")],
         weight=weight,
+        most_whole_rows=whole_rows,
     )
     assert result.columns == ["market", "week", "n", "min(volume)", "stat"]
     assert tuples(result) == [(None, 1, 2, 2**61, 7), ("X", 1, 3, 5, 2), ("X", 2, 3, 1, 9)]
 
 
+@pytest.mark.parametrize("rows, seen", [(900, 300), (3_300_000, 100)])
+def test_only_a_group_too_large_for_a_task_is_merged_first(spark, rows, seen):
+    bars = spark.range(rows).selectExpr("id % 3 AS market", "id % 100 AS chg", "1L AS volume")
+    result = custom.keyed_statistic(
+        bars, ["market"], lambda chg, _: len(chg), ["chg", "volume"], [F.count("*")], "n", "volume"
+    )
+    assert tuples(result) == [(market, rows // 3, seen) for market in range(3)]
+
+
 def test_statistics_share_one_aggregation_and_may_be_undefined(weighted):
     def second_smallest(values):
         return values[1] if len(values) > 2 else np.nan

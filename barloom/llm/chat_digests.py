@@ -1,8 +1,8 @@
 """Digests of what formatted conversations say, to check them against their turns."""
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby, islice
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -13,19 +13,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from barloom.llm.chat_template import Template
 from barloom.llm.chat_windows import read_back
 
-_DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "n_windows": pa.int64(),
-        "n_tokens": pa.int64(),
-    }
+_TEXTS = ("turns", "loss")
+_SUMS = ("n_turns", "loss_chars", "formatted_chars", "n_windows", "n_tokens")
+# A window with its texts, or a whole conversation whose texts are ``hashed``.
+_PARTS = pa.schema(
+    {"conv_id": pa.int64(), "first_turn": pa.int64(), "hashed": pa.bool_()}
+    | dict.fromkeys(_TEXTS, pa.binary())
+    | dict.fromkeys(_SUMS, pa.int64())
 )
-_HASHED = ("turns", "loss")
 _BATCH_ROWS = 10_000
 
 
@@ -36,8 +31,9 @@ def digest_conversations(windows: DataFrame, template: Template = Template()) ->
     ``loss_sha256`` all targets in order. Repeated turns count only towards ``formatted_chars`` and
     ``n_tokens``.
 
-    A conversation of one window is hashed where it lies. SHA-256 cannot be computed in parts, so
-    the windows of a longer one stream through one task in order, which never holds them all.
+    The windows may come in any order. A conversation whose windows still lie together, as they were
+    formatted, is hashed there and no text of it is shuffled. SHA-256 cannot be computed in parts,
+    so the windows of any other stream through one task in order, which never holds them all.
     """
     lines = F.transform(
         "new_turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
@@ -45,36 +41,54 @@ def digest_conversations(windows: DataFrame, template: Template = Template()) ->
     read = read_back(windows, template).select(
         "conv_id",
         "first_turn",
-        ((F.col("first_turn") == 0) & F.col("is_last")).alias("whole"),
-        F.array_join(lines, "").alias("turns"),
+        "is_last",
+        F.array_join(lines, "").cast("binary").alias("turns"),
         F.array_join("targets", "").alias("loss"),
         F.size("new_turns").alias("n_turns"),
         F.length("text").alias("formatted_chars"),
+        F.lit(1).alias("n_windows"),
         F.size("token_ids").alias("n_tokens"),
     )
-    columns = {"loss_chars": F.length("loss"), "n_windows": F.lit(1)}
-    for name in _HASHED:
-        columns[f"{name}_sha256"] = F.when(F.col("whole"), F.sha2(name, 256))
-        columns[name] = F.when(F.col("whole"), "").otherwise(F.col(name)).cast("binary")
-    in_order = read.withColumns(columns).repartition("conv_id")
-    in_order = in_order.sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(_over_batches, from_arrow_schema(_DIGESTS))
-
-
-def _over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = (window for batch in batches for window in batch.to_pylist())
-    digests = (_digest(*own) for own in groupby(windows, itemgetter("conv_id")))
+    read = read.withColumns({"loss_chars": F.length("loss"), "loss": F.col("loss").cast("binary")})
+    schema = from_arrow_schema(_PARTS)
+    parts = read.mapInArrow(_hash_whole, schema).repartition("conv_id")
+    hashed = parts.sortWithinPartitions("conv_id", "first_turn").mapInArrow(_hash_rest, schema)
+    turns, loss = (F.lower(F.hex(name)).alias(f"{name}_sha256") for name in _TEXTS)
+    return hashed.select(
+        "conv_id", "n_turns", turns, "loss_chars", loss, "formatted_chars", "n_windows", "n_tokens"
+    )
+
+
+def _hash_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = []
+        for conv_id, run in groupby(batch.to_pylist(), itemgetter("conv_id")):
+            windows = list(run)
+            parts += [_digest(conv_id, windows)] if _is_whole(windows) else windows
+        yield pa.RecordBatch.from_pylist(parts, _PARTS)
+
+
+def _hash_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part for batch in batches for part in batch.to_pylist())
+    digests = (_digest(*own) for own in groupby(parts, itemgetter("conv_id")))
     while rows := list(islice(digests, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(rows, _DIGESTS)
+        yield pa.RecordBatch.from_pylist(rows, _PARTS)
+
+
+def _is_whole(windows: list[dict]) -> bool:
+    """Whether each window starts where the one before ended, from the first turn to the last."""
+    starts = accumulate((window["n_turns"] for window in windows), initial=0)
+    return windows[-1]["is_last"] and all(w["first_turn"] == at for w, at in zip(windows, starts))
 
 
-def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
-    sums = {field.name: 0 for field in _DIGESTS.remove(0) if field.type == pa.int64()}
-    hashes = {name: hashlib.sha256() for name in _HASHED}
-    for window in windows:
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    sums, hashes = dict.fromkeys(_SUMS, 0), {name: hashlib.sha256() for name in _TEXTS}
+    for part in parts:
+        if part.get("hashed"):
+            return part
         for name in sums:
-            sums[name] += window[name]
+            sums[name] += part[name]
         for name, running in hashes.items():
-            running.update(window[name])
-    digests = {f"{n}_sha256": window[f"{n}_sha256"] or hashes[n].hexdigest() for n in _HASHED}
-    return {"conv_id": conv_id} | sums | digests
+            running.update(part[name])
+    digests = {name: running.digest() for name, running in hashes.items()}
+    return {"conv_id": conv_id, "hashed": True} | sums | digests

@@ -12,6 +12,7 @@ from barloom.llm.chat_digests import digest_conversations
 from barloom.llm.chat_template import Template
 from barloom.llm.chat_windows import Budget, format_conversations, read_back
 from tests.builders import frame, tuples
+from tests.event_log import measured
 from tests.llm.samples import ODD_TEXTS, prose, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -135,12 +136,35 @@ def test_any_turns_are_read_back_exactly(spark, vocabulary, template):
     assert tuples(digest_conversations(windows, template), *DIGESTS) == plain_digests(rows)
 
 
+def test_digests_ignore_the_order_of_windows_and_shuffle_none_that_lie_together(
+    spark, vocabulary, tmp_path
+):
+    roles = ["user", "assistant"] * 6
+    rows = [(c, n, role, prose(c + n, 30)) for c in range(5) for n, role in enumerate(roles)]
+    formatted = format_conversations(frame(spark, rows, TURNS), vocabulary, Budget(40, 0, 0))
+    windows = tuples(formatted)
+    assert len(windows) == len(rows)
+
+    def shuffled_rows(order: list[tuple]) -> int:
+        laid_out = spark.createDataFrame(order, formatted.schema).coalesce(1)
+        with measured(spark, tmp_path) as cost:
+            assert tuples(digest_conversations(laid_out), *DIGESTS) == plain_digests(rows)
+        return cost["rows_shuffled"]
+
+    first, second, third, *rest = windows
+    assert shuffled_rows(windows) == 5
+    assert shuffled_rows([first, third, second, *rest]) == len(roles) + 4
+    assert shuffled_rows([first, third, *rest, second]) == len(roles) + 4
+    assert shuffled_rows(windows[::-1]) == len(windows)
+
+
 def test_a_hot_conversation_is_shared_among_tasks(spark, vocabulary):
     role = F.expr("CASE WHEN id = 0 THEN 'system' WHEN id % 2 = 0 THEN 'assistant' ELSE 'user' END")
     turns = spark.range(30_000).select(
-        F.lit(1).alias("conv_id"), (
-            F.col("id") * 1_000
-        ).alias("turn"), role.alias("role"), F.hex("id").alias("text")
+        F.lit(1).alias("conv_id"),
+        (F.col("id") * 1_000).alias("turn"),
+        role.alias("role"),
+        F.hex("id").alias("text"),
     )
     keyed = turns.withColumnRenamed("conv_id", "id").withColumn("unnamed", F.lit(0))
     sizes = chat_windows._in_sections(keyed, Budget()).groupBy("section").count()

@@ -13,6 +13,7 @@ from barloom.jobs import backfills, exchange, portal, reports
 from barloom.operators.listings import ticker_universe
 from barloom.operators.projection import stack
 from barloom.plans.catalog import QUERIES
+from barloom.plans.outputs import OUTPUT_TABLES
 from barloom.session import build_session
 from barloom.sources.store import Store
 from barloom.sources.tables import Tables
@@ -91,6 +92,11 @@ def evening(arguments: Arguments) -> DataFrame:
     return reports.evening_routine(*_open(arguments), arguments.base_date).where("selected")
 
 
+def review(arguments: Arguments) -> DataFrame:
+    """Tell how the picks filed in the store have done, from each one's date through a day."""
+    return reports.review_picks(Store(build_session(), arguments.store), arguments.base_date)
+
+
 def stream(arguments: Arguments) -> None:
     """Start or resume a stream from the data folder into the store."""
     store, landed = _open(arguments)
@@ -102,9 +108,9 @@ def stream(arguments: Arguments) -> None:
 
 
 def sql(arguments: Arguments) -> DataFrame:
-    """Run a SQL query over the store's company_info, daily_price and daily_agent."""
+    """Run a SQL query over the store's companies, prices and flows, and its jobs' outputs."""
     values = dict(setting.partition("=")[::2] for setting in arguments.bind)
-    return Store(build_session(), arguments.store).sql(arguments.statement, values)
+    return Store(build_session(), arguments.store).sql(arguments.statement, values, OUTPUT_TABLES)
 
 
 def query(arguments: Arguments) -> DataFrame:
@@ -173,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     for flags in (("-r", "--report"), ("-s", "--screen")):
         choices.add_argument(*flags, action="store_true")
     command(evening, dated, job, output)
+    command(review, dated, store, output)
     streams = command(stream, job)
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--every", help="keep running at this interval, such as '1 minute'")

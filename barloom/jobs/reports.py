@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.jobs.exchange import daily_load
@@ -14,7 +14,7 @@ from barloom.operators.skew import look_up
 from barloom.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from barloom.session import materialize
 from barloom.sources.keyed_table import TableSpec
-from barloom.sources.store import Store
+from barloom.sources.store import Store, for_codes
 from barloom.sources.tables import Tables
 
 REPORT = TableSpec(
@@ -101,6 +101,30 @@ def evening_routine(
     return judged
 
 
+def review_picks(store: Store, as_of: dt.date, since: dt.date = dt.date.min) -> DataFrame:
+    """What became of each pick that was filed from ``since`` on, over its bars through ``as_of``.
+
+    ``return_pct``, ``best_pct`` and ``worst_pct`` compare the last close, highest high and lowest
+    low of the traded bars after the pick with its own close. They are null while there is no such
+    bar, and for a ticker that was halted when it was picked. Only the picked codes are looked up.
+    """
+    screens = store.table(SCREENS)
+    dates = [date for date in screens.dates() if since <= date <= as_of]
+    picks = screens.read_dates(dates).select("base_date", "code", "name", "buy_power", "leader")
+    prices = for_codes(between(store["daily_price"], min(dates, default=as_of), as_of), picks)
+    newest_first = Window.partitionBy("code").orderBy(F.desc("date"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    reached = {"return_pct": F.first("close"), "best_pct": F.max("high"), "worst_pct": F.min("low")}
+    outcomes = bars.traded(prices).select(
+        F.col("date").alias("base_date"),
+        "code",
+        F.col("close").alias("pick_close"),
+        F.max("date").over(later).alias("last_date"),
+        *((100 * (at.over(later) / F.col("close") - 1)).alias(n) for n, at in reached.items()),
+    )
+    return picks.join(outcomes, ["base_date", "code"], "left")
+
+
 def market_overview(store: Store, landed: Tables, day: dt.date) -> DataFrame:
     """Every ticker's stored bar of ``day`` in context: its history, month, flows and market.
 
@@ -132,5 +156,5 @@ def market_overview(store: Store, landed: Tables, day: dt.date) -> DataFrame:
 def _file_picks(store: Store, picks: DataFrame, base_date: dt.date) -> DataFrame:
     """Replace the picks of one date, even with none, and keep those of other dates."""
     table = store.table(SCREENS)
-    table.replace_dates(picks.withColumn("base_date", F.lit(base_date)), [base_date])
+    table.replace_dates(materialize(picks.withColumn("base_date", F.lit(base_date))), [base_date])
     return table.read_dates([base_date]).drop("base_date")

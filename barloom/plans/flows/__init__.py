@@ -67,6 +67,22 @@ def buy_power_screen(
     return reports.write_screen(store, tables, base_date)
 
 
+def filed_pick_returns(
+    spark: SparkSession,
+    data_dir: str,
+    base_date: dt.date = BASE_DATE,
+    as_of: dt.date = dt.date(2023, 8, 17),
+    root: str | None = None,
+) -> DataFrame:
+    """File a day's picks, then tell how every pick in the store has done since it was filed.
+
+    Unlike a replay of the screen, this judges what was really picked, before any later correction.
+    """
+    store, _ = take_over(spark, data_dir, root)
+    buy_power_screen(spark, data_dir, base_date, store.root)
+    return reports.review_picks(store, as_of)
+
+
 def load_report_screen(
     spark: SparkSession,
     data_dir: str,

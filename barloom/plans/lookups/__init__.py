@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from barloom.jobs import recent, valuations
 from barloom.operators import bars, listings, splits
-from barloom.sources.store import BoundValues, CurrentTables, Store
+from barloom.plans.outputs import OUTPUT_TABLES
+from barloom.sources.store import BoundValues, CurrentTables, current_store
 from barloom.sources.tables import Tables
 
 # The days behind the correlation report, and the values that it is usually run with.
@@ -54,7 +55,7 @@ def closes_as_of(
     spark: SparkSession, data_dir: str, day: dt.date = dt.date(2023, 8, 15), root: str | None = None
 ) -> DataFrame:
     """Every ticker's last known close on any calendar day, and its age, to value holdings by."""
-    closes = valuations.closes_as_of(Store(spark, root or data_dir, Tables(spark, data_dir)), day)
+    closes = valuations.closes_as_of(current_store(spark, data_dir, root), day)
     return closes.withColumn("age_days", F.datediff(F.lit(day), "date"))
 
 
@@ -66,7 +67,7 @@ def period_returns(
     root: str | None = None,
 ) -> DataFrame:
     """Every ticker's return between two calendar days, on which it need not have traded."""
-    store = Store(spark, root or data_dir, Tables(spark, data_dir))
+    store = current_store(spark, data_dir, root)
     return valuations.period_returns(store, start, end)
 
 
@@ -81,7 +82,7 @@ def trend_snapshot(
 
     On a store, only the bars that the longest average needs are sought, however long the history.
     """
-    store = Store(spark, root or data_dir, Tables(spark, data_dir))
+    store = current_store(spark, data_dir, root)
     return recent.trend_snapshot(store, day, periods)
 
 
@@ -94,7 +95,7 @@ def recent_candles(
     root: str | None = None,
 ) -> DataFrame:
     """The latest stored candles of every ticker that still trades, with warmed-up averages."""
-    store = Store(spark, root or data_dir, Tables(spark, data_dir))
+    store = current_store(spark, data_dir, root)
     return recent.recent_candles(store, day, shown, periods)
 
 
@@ -135,4 +136,5 @@ def custom_store_query(
     root: str | None = None,
 ) -> DataFrame:
     """Any SQL query with bound values over the stored tables; by default, the report's days."""
-    return Store(spark, root or data_dir, starts_as=Tables(spark, data_dir)).sql(query, values)
+    store = current_store(spark, data_dir, root)
+    return store.sql(query, values, OUTPUT_TABLES)

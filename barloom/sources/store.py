@@ -1,7 +1,7 @@
 """The store: the company, price and flow tables under one root, and what jobs put beside them."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +15,7 @@ from barloom.session import new_work_folder
 from barloom.sources import session_catalog
 from barloom.sources.keyed_table import KeyedTable, TableSpec
 from barloom.sources.last_bars import LAST_BARS, LastBars
+from barloom.sources.published import PublishedFolder
 from barloom.sources.tables import Tables
 
 COMPANIES = TableSpec("company_info", schemas.COMPANY_INFO, ("code",))
@@ -91,18 +92,23 @@ class Store:
 
         return stack("table_name", **{name: described(spec) for name, spec in STORED.items()})
 
-    def sql(self, query: str, values: BoundValues = None) -> DataFrame:
+    def sql(
+        self, query: str, values: BoundValues = None, further: Iterable[TableSpec] = ()
+    ) -> DataFrame:
         """The result of a query over ``company_info``, ``daily_price`` and ``daily_agent``.
 
         ``values`` are bound to its placeholders and are never read as SQL. The three names mean
         this store's tables whatever else the session calls so. A statement that is not a query is
-        refused.
+        refused. It may also use the ``further`` tables of the store, which are empty until they
+        are written; their files are listed only if it mentions them.
         """
         if values is not None:
             values = dict(values) if isinstance(values, Mapping) else list(values)
-        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in STORED)
-        text = query.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
         tables = {name: self[name] for name in STORED}
+        mentioned = (spec for spec in further if spec.name in query.lower())
+        tables |= {spec.name: self.table(spec).read() for spec in mentioned}
+        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        text = query.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {names} (\n{text}\n)", args=values, **tables)
 
     def table(self, spec: TableSpec) -> KeyedTable:
@@ -126,10 +132,22 @@ class CurrentTables(Tables):
     root: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        landed = Tables(self.spark, self.folder)
         if name not in STORED:
-            return landed[name]
-        return Store(self.spark, self.root or self.folder, landed)[name]
+            return super().__getitem__(name)
+        return current_store(self.spark, self.folder, self.root)[name]
+
+
+def current_store(spark: SparkSession, folder: str, root: str | None = None) -> Store:
+    """A store to read: the one at ``root``, with a data folder's tables for those that it lacks.
+
+    Without a root, ``folder`` may itself be a store. A table that it has not loaded is then empty.
+    """
+    if root is None:
+        names = ",".join(name + ending for name in STORED for ending in ("", ".parquet"))
+        held = set(PublishedFolder(spark, folder).folders("{" + names + "}"))
+        if held and held <= STORED.keys():
+            return Store(spark, folder)
+    return Store(spark, root or folder, Tables(spark, folder))
 
 
 def take_over(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[Store, Tables]:

@@ -44,6 +44,14 @@ def test_the_report_as_csv_and_then_its_screen(spark, folders, awkward, tmp_path
     assert_matches_definition(exported, "flow_correlation_report", awkward)
     assert_matches_definition(spark.read.parquet(picks), "buy_power_screen", awkward)
 
+    filed, reviewed = str(tmp_path / "filed"), str(tmp_path / "reviewed")
+    statement = "SELECT * EXCEPT (base_date) FROM buy_power_screens"
+    main(["sql", statement, *folders[2:4], "--output", filed])
+    assert_matches_definition(spark.read.parquet(filed), "buy_power_screen", awkward)
+    main(["load", "20230830", "-p", *folders])
+    main(["review", "20230817", *folders[2:4], "--output", reviewed])
+    assert_matches_definition(spark.read.parquet(reviewed), "filed_pick_returns", awkward)
+
 
 @pytest.mark.parametrize("command", ["load", "analyse"])
 def test_a_command_with_nothing_to_do_says_so(folders, command):

@@ -201,6 +201,16 @@ def test_a_query_sees_the_declared_types_before_the_first_load(spark, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
+def test_a_store_that_has_only_prices_can_be_read_but_a_wrong_path_cannot(spark, tmp_path):
+    root = str(tmp_path / "store")
+    Store(spark, root).prices.upsert(bars(spark, ("A", 1, 1), ("A", 2, 2)))
+    named = "SELECT close, name FROM daily_price LEFT JOIN company_info USING (code)"
+    assert tuples(lookups.custom_store_query(spark, f"{root}/", named)) == [(1, None), (2, None)]
+    assert flows.cumulative_flow_panel(spark, root, day(2)).isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        lookups.read_ticker_series(spark, f"{root}-mistyped")
+
+
 def test_a_bound_value_is_only_ever_data(spark, tmp_path):
     # Attempts at injection, made up for the test.
     codes = [

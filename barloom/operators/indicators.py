@@ -142,16 +142,7 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
 
 def zero_seeded_rsi(bars: DataFrame, period: int = 14) -> DataFrame:
     """Add ``rsi`` from averages that start at zero on the first bar; shown from bar ``period``."""
-    inputs = {name: F.zeroifnull(move) for name, move in _moves().items()}
-    indicator = Recursive(
-        inputs={**inputs, "_warm": bar_number() >= period},
-        averages={
-            "_gain": Average("_rise", weight=1 / period, seed_bars=1),
-            "_loss": Average("_fall", weight=1 / period, seed_bars=1),
-        },
-        derived={"rsi": F.when(F.col("_warm"), _relative_strength())},
-    )
-    return add_recursive(bars, indicator)
+    return add_recursive(bars, _zero_seeded_rsi(period))
 
 
 def wilder_rsi(bars: DataFrame, period: int = 14, smoothing: int = 10) -> DataFrame:
@@ -164,6 +155,14 @@ def average_true_range(bars: DataFrame, period: int = 14) -> DataFrame:
     return add_recursive(bars, _average_true_range(period))
 
 
+def momentum_and_range(bars: DataFrame) -> DataFrame:
+    """Add the columns of ``macd``, ``average_true_range`` and ``zero_seeded_rsi``.
+
+    They have the usual periods and share their passes, which halves the number of sorts.
+    """
+    return add_recursive(bars, _macd(12, 26, 9), _average_true_range(14), _zero_seeded_rsi(14))
+
+
 def latest_values(bars: DataFrame) -> DataFrame:
     """The close and the whole indicator set, at the usual periods, on each series' last bar.
 
@@ -194,6 +193,18 @@ def _macd(fast: int, slow: int, signal: int) -> Recursive:
     )
 
 
+def _zero_seeded_rsi(period: int) -> Recursive:
+    inputs = {name: F.zeroifnull(move) for name, move in _moves().items()}
+    return Recursive(
+        inputs={**inputs, "_warm": bar_number() >= period},
+        averages={
+            "_gain": Average("_rise", weight=1 / period, seed_bars=1),
+            "_loss": Average("_fall", weight=1 / period, seed_bars=1),
+        },
+        derived={"rsi": F.when(F.col("_warm"), _relative_strength())},
+    )
+
+
 def _wilder_rsi(period: int, smoothing: int) -> Recursive:
     return Recursive(
         inputs=_moves(),

@@ -16,7 +16,7 @@ def standings(bars: DataFrame, at_close: Rule, *at_open: Rule) -> DataFrame:
 
     A rule that fills at the next open also shows its unfilled ``order``: buy, sell or null.
     """
-    described = indicators.zero_seeded_rsi(indicators.average_true_range(indicators.macd(bars)))
+    described = indicators.momentum_and_range(bars)
     described = described.withColumnRenamed("rsi", "latest_rsi").withColumn("later", bars_after())
     filled = fills(described, [at_close, *at_open], keep=(*_INDICATORS, "later", "action"))
     order = F.when(F.col("action") == "enter", "buy").when(F.col("action") == "exit", "sell")

@@ -17,13 +17,13 @@ from barloom.operators.positions import positions
 from barloom.operators.rules import AverageRule, BollingerRule, RsiRule, Rule, fills
 from barloom.operators.standings import standings
 from barloom.schemas import BAR_KEY
-from barloom.sources.store import COMPANIES, PRICES, Codes, read_stored
+from barloom.sources.store import COMPANIES, Codes, read_histories, read_stored
 
 RSI, BOLLINGER, AVERAGE = RsiRule(), BollingerRule(), AverageRule()
 
 
 def _bars(spark: SparkSession, data_dir: str, codes: Codes) -> DataFrame:
-    return traded(read_stored(spark, data_dir, PRICES, codes))
+    return traded(read_histories(spark, data_dir, codes))
 
 
 def _trades(spark: SparkSession, data_dir: str, codes: Codes, *rules: Rule) -> DataFrame:
@@ -160,5 +160,5 @@ def custom_rule_positions(
         enter_when = F.col("close") > previous("high")
     if exit_when is None:
         exit_when = F.col("volume") < previous("volume")
-    held = positions(read_stored(spark, data_dir, PRICES, codes), enter_when, exit_when)
+    held = positions(read_histories(spark, data_dir, codes), enter_when, exit_when)
     return held.select(*BAR_KEY, "entry_signal", "exit_signal", "holding", "action")

@@ -1,6 +1,7 @@
 """The store: the company, price and flow tables under one root, and what jobs put beside them."""
 
 import hashlib
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -23,6 +24,10 @@ PRICES = TableSpec("daily_price", schemas.DAILY_PRICE, BAR_KEY, "date", revision
 FLOWS = TableSpec("daily_agent", schemas.DAILY_AGENT, BAR_KEY, "date", revision="fetch_id")
 STORED = {spec.name: spec for spec in (COMPANIES, PRICES, FLOWS)}
 
+# Indicators and rules sort a task's bars up to ten times, which takes about 2 kB for each bar. Much
+# smaller tasks are slower, as each one sets up every window anew.
+BARS_PER_TASK = 250_000
+
 # A choice of tickers; None stands for all.
 Codes = Sequence[str] | None
 # Values for the placeholders of a query: by name for ``:name``, in order for ``?``.
@@ -164,6 +169,22 @@ def read_stored(
     return rows if codes is None else rows.where(F.col("code").isin(list(codes)))
 
 
+def read_histories(spark: SparkSession, folder: str, codes: Codes = None) -> DataFrame:
+    """The rows of the price table, with whole tickers in tasks of about ``BARS_PER_TASK`` at most.
+
+    Spark sizes tasks by their shuffled bytes, a hundredth of what a long chain of windows holds.
+    Counting the bars gives a larger market more tasks instead of larger ones, and windows by code
+    need no further shuffle. A table with buckets is not shuffled: each bucket stays one task.
+    """
+    prices = read_stored(spark, folder, PRICES, codes)
+    if current_store(spark, folder).prices.version().buckets:
+        return prices
+    tasks = math.ceil(prices.count() / BARS_PER_TASK)
+    if tasks <= 1:
+        return prices
+    return prices.repartition(max(tasks, spark.sparkContext.defaultParallelism), "code")
+
+
 def for_codes(rows: DataFrame, tickers: DataFrame, most_listed: int = 1_000) -> DataFrame:
     """The rows of a stored table whose ``code`` is among those of ``tickers``.
 

@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Gives a counter that holds ``rows_read`` and ``rows_shuffled`` once the block has ended."""
+    """Gives a counter that holds ``rows_read`` and ``rows_shuffled`` once the block has ended.
+
+    Its ``largest_task`` is the most shuffled rows that any one task received.
+    """
     context, jvm, name = spark._jsc.sc(), spark._jvm, f"events-{uuid4().hex}"
     settings = context.getConf()
     for switch in ("compress", "rolling.enabled"):
@@ -34,3 +37,5 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if task := json.loads(line).get("Task Metrics"):
             totals["rows_read"] += task["Input Metrics"]["Records Read"]
             totals["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = task["Shuffle Read Metrics"]["Total Records Read"]
+            totals["largest_task"] = max(totals["largest_task"], received)

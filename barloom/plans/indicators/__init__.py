@@ -13,11 +13,11 @@ from barloom.operators import custom, indicators, reversals
 from barloom.operators.bars import closes, traded
 from barloom.operators.listings import with_market
 from barloom.schemas import BAR_KEY
-from barloom.sources.store import COMPANIES, PRICES, Codes, read_stored
+from barloom.sources.store import COMPANIES, Codes, read_histories, read_stored
 
 
 def _prices(spark: SparkSession, data_dir: str, codes: Codes) -> DataFrame:
-    return read_stored(spark, data_dir, PRICES, codes)
+    return read_histories(spark, data_dir, codes)
 
 
 def _reversal_outcomes(spark: SparkSession, data_dir: str, codes: Codes) -> DataFrame:

@@ -6,10 +6,15 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from barloom.operators import indicators
+from barloom.operators.bars import traded
 from barloom.plans import loads
+from barloom.plans.catalog import QUERIES
+from barloom.schemas import DAILY_PRICE
+from barloom.sources.store import Store
 from tests import awkward_market
-from tests.builders import day
-from tests.comparison import assert_matches_definition
+from tests.builders import day, frame
+from tests.comparison import assert_matches_definition, assert_same_table
 from tests.event_log import measured
 
 TICKERS, DAYS, BARS_PER_TASK = 400, 70, 1_400
@@ -26,6 +31,10 @@ def random_walks() -> Iterator[tuple]:
             yield f"W{ticker:05}", day(number + 1), opening, high, low, close, 1, 0
 
 
+def shuffles(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
 @pytest.fixture(scope="module")
 def wide_market(tmp_path_factory) -> str:
     """The awkward market with enough further tickers to fill twenty small tasks."""
@@ -54,3 +63,29 @@ def assert_right_in_small_tasks(spark, wide_market, tmp_path):
 def test_rules_after_a_load_run_in_small_tasks(spark, wide_market, assert_right_in_small_tasks):
     evaluated = loads.load_and_evaluate_rules(spark, wide_market)
     assert_right_in_small_tasks(evaluated, "load_and_evaluate_rules")
+
+
+@pytest.mark.parametrize(
+    "name", ["rule_standings", "rsi_rule_equity", "custom_rule_positions", "indicator_snapshot"]
+)
+def test_work_per_ticker_runs_in_small_tasks_after_one_shuffle(
+    spark, wide_market, assert_right_in_small_tasks, name
+):
+    result = QUERIES[name](spark, wide_market)
+    assert shuffles(result) == 1
+    assert_right_in_small_tasks(result, name)
+
+
+def test_a_store_with_buckets_is_not_shuffled_into_smaller_tasks(spark, tmp_path):
+    store = Store(spark, str(tmp_path), buckets=2)
+    first_days = (bar for bar in random_walks() if bar[1] <= day(10))
+    store.prices.replace(frame(spark, first_days, DAILY_PRICE))
+    assert shuffles(QUERIES["rule_standings"](spark, store.root)) == 0
+
+
+def test_indicators_that_share_their_passes_keep_their_values(landed):
+    bars = traded(landed["daily_price"])
+    apart = indicators.zero_seeded_rsi(indicators.average_true_range(indicators.macd(bars)))
+    together = indicators.momentum_and_range(bars)
+    assert sorted(together.columns) == sorted(apart.columns)
+    assert_same_table(together.select(*apart.columns).toArrow(), apart.toArrow())

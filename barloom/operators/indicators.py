@@ -196,7 +196,8 @@ def _macd(fast: int, slow: int, signal: int) -> Recursive:
 def _zero_seeded_rsi(period: int) -> Recursive:
     inputs = {name: F.zeroifnull(move) for name, move in _moves().items()}
     return Recursive(
-        inputs={**inputs, "_warm": bar_number() >= period},
+        shared={**_close_before(), "_warm": bar_number() >= period},
+        inputs=inputs,
         averages={
             "_gain": Average("_rise", weight=1 / period, seed_bars=1),
             "_loss": Average("_fall", weight=1 / period, seed_bars=1),
@@ -207,6 +208,7 @@ def _zero_seeded_rsi(period: int) -> Recursive:
 
 def _wilder_rsi(period: int, smoothing: int) -> Recursive:
     return Recursive(
+        shared=_close_before(),
         inputs=_moves(),
         averages={"_gain": wilder("_rise", period), "_loss": wilder("_fall", period)},
         derived={"rsi": _relative_strength()},
@@ -215,16 +217,22 @@ def _wilder_rsi(period: int, smoothing: int) -> Recursive:
 
 
 def _average_true_range(period: int) -> Recursive:
-    before = previous("close")
+    before = F.col("_close_before")
     true_range = F.when(before.isNotNull(), F.greatest("high", before) - F.least("low", before))
     return Recursive(
-        inputs={"true_range": true_range}, averages={"atr": wilder("true_range", period)}
+        shared=_close_before(),
+        inputs={"true_range": true_range},
+        averages={"atr": wilder("true_range", period)},
     )
 
 
+def _close_before() -> dict[str, Column]:
+    return {"_close_before": previous("close")}
+
+
 def _moves() -> dict[str, Column]:
     """How far the close rose and fell since the bar before; null on the first bar."""
-    close, before = F.col("close"), previous("close")
+    close, before = F.col("close"), F.col("_close_before")
     return {"_rise": F.greatest(close, before) - before, "_fall": before - F.least(close, before)}
 
 

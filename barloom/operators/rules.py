@@ -52,8 +52,9 @@ class RsiRule:
         rsi = F.col("rsi")
         side = F.when(rsi < self.oversold, LONG).when(rsi > self.overbought, SHORT)
         fill = at_close(side, shares=F.floor(self.cash / F.col("close")))
-        indexed = indicators.zero_seeded_rsi(bars, self.period)
-        return indexed.withColumn("fill", F.when(bar_number() >= self.first_bar, fill))
+        numbered = bars.withColumn("_started", bar_number() >= self.first_bar)
+        indexed = indicators.zero_seeded_rsi(numbered, self.period)
+        return indexed.withColumn("fill", F.when(F.col("_started"), fill)).drop("_started")
 
 
 @dataclass(frozen=True)
@@ -98,9 +99,10 @@ def at_close(side: Column, shares: Column) -> Column:
 
 def at_next_open(shares: Column) -> Column:
     """A fill of the previous bar's ``action`` at this bar's open, buying that bar's ``shares``."""
-    action = previous("action")
+    action = F.col("action")
     side = F.when(action == "enter", LONG).when(action == "exit", FLAT)
-    return _fill(side, previous(F.when(F.col("action") == "enter", shares).otherwise(0)), "open")
+    order = _fill(side, F.when(action == "enter", shares).otherwise(0), "open")
+    return previous(order).withField("price", F.col("open"))
 
 
 def _fill(side: Column, shares: Column, price: str) -> Column:

@@ -4,6 +4,9 @@ The recursion ``s[t] = d * s[t-1] + u[t]`` unrolls to ``d**t * sum(u[k] / d**k)`
 ``1 / d**k`` would overflow on a long series, so the sum restarts in blocks of thousands of bars
 and takes over the end of the block before. What lies further back has decayed below the precision
 of a double.
+
+Spark evaluates a window expression once for each place where it stands, so one that is needed
+several times is made a column first.
 """
 
 import math
@@ -36,15 +39,22 @@ class Average:
         """How much the logarithm of a value's influence falls with each bar."""
         return -math.log1p(-self.weight)
 
-    def step(self) -> Column:
-        """What a bar adds to the decayed average: nothing yet, the seed, or its weighted value."""
-        value = F.col(self.column).cast("double")
-        seen = F.count(value).over(so_far())
+    @property
+    def value(self) -> Column:
+        """The values that are averaged."""
+        return F.col(self.column).cast("double")
+
+    def step(self, seen: Column, total: Column) -> Column:
+        """What a bar adds to the decayed average: nothing yet, the seed, or its weighted value.
+
+        ``seen`` and ``total`` are the number and the sum of the values so far.
+        """
+        value = self.value
         gap = F.raise_error(f"a recursive average met a null in the middle of {self.column}")
         return (
             F.when(value.isNull(), F.when(seen > 0, gap))
             .when(seen > self.seed_bars, value * self.weight)
-            .when(seen == self.seed_bars, running_sum(value) / self.seed_bars)
+            .when(seen == self.seed_bars, total / self.seed_bars)
         )
 
 
@@ -73,23 +83,27 @@ def smooth(bars: DataFrame, **averages: Average) -> DataFrame:
     offset = F.col("_position") % block_bars
     by_block = Window.partitionBy("code").orderBy("_block")
     earlier_blocks = by_block.rangeBetween(Window.unboundedPreceding, -1)
-    steps, scales, block_sums, results = {}, {}, {}, {}
+    running, scaling, in_blocks, results = {}, {}, {}, {}
     for name, average in averages.items():
-        step, scale, block_sum = (f"_{name}_{part}" for part in ("step", "scale", "block_sum"))
+        seen, total, step, scale, in_block = (
+            f"_{name}_{part}" for part in ("seen", "total", "step", "scale", "in_block")
+        )
         decay = 1 - average.weight
-        in_block = F.col(block_sum) / F.col(scale)
+        running[seen] = F.count(average.value).over(so_far())
+        running[total] = running_sum(average.value)
+        scaling[step] = average.step(F.col(seen), F.col(total))
+        scaling[scale] = F.pow(decay, -offset)
+        block_sum = running_sum(F.col(step) * F.col(scale), ("code", "_block"))
+        in_blocks[in_block] = block_sum / F.col(scale)
         block_before = F.zeroifnull(F.max_by(in_block, "date").over(earlier_blocks))
-        steps[step] = average.step()
-        scales[scale] = F.pow(decay, -offset)
-        block_sums[block_sum] = running_sum(F.col(step) * F.col(scale), ("code", "_block"))
-        results[name] = in_block + block_before * decay / F.col(scale)
+        results[name] = F.col(in_block) + block_before * decay / F.col(scale)
 
     return (
-        bars.withColumns({"_position": bar_number(), **steps})
-        .withColumns({"_block": F.col("_position") - offset, **scales})
-        .withColumns(block_sums)
+        bars.withColumns({"_position": bar_number(), **running})
+        .withColumns({"_block": F.col("_position") - offset, **scaling})
+        .withColumns(in_blocks)
         .withColumns(results)
-        .drop("_position", "_block", *steps, *scales, *block_sums)
+        .drop("_position", "_block", *running, *scaling, *in_blocks)
     )
 
 
@@ -97,9 +111,11 @@ def smooth(bars: DataFrame, **averages: Average) -> DataFrame:
 class Recursive:
     """An indicator: ``averages`` of some ``inputs``, columns ``derived`` from them, ``then`` more.
 
-    Columns whose names start with an underscore are intermediate.
+    The inputs may use the window columns in ``shared``. Columns whose names start with an
+    underscore are intermediate.
     """
 
+    shared: dict[str, Column] = field(default_factory=dict)
     inputs: dict[str, Column] = field(default_factory=dict)
     averages: dict[str, Average]
     derived: dict[str, Column] = field(default_factory=dict)
@@ -108,12 +124,14 @@ class Recursive:
 
 def add_recursive(bars: DataFrame, *indicators: Recursive) -> DataFrame:
     """Add the columns of several indicators in as few passes as the deepest of them takes."""
-    inputs, averages, derived = {}, {}, {}
+    shared, inputs, averages, derived = {}, {}, {}, {}
     for indicator in indicators:
+        shared |= indicator.shared
         inputs |= indicator.inputs
         averages |= indicator.averages
         derived |= indicator.derived
-    result = smooth(bars.withColumns(inputs), **averages).withColumns(derived)
+    result = smooth(bars.withColumns(shared).withColumns(inputs), **averages).withColumns(derived)
     if later := [indicator.then for indicator in indicators if indicator.then]:
         result = add_recursive(result, *later)
-    return result.drop(*(name for name in inputs | averages | derived if name.startswith("_")))
+    added = shared | inputs | averages | derived
+    return result.drop(*(name for name in added if name.startswith("_")))

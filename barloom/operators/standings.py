@@ -16,9 +16,13 @@ def standings(bars: DataFrame, at_close: Rule, *at_open: Rule) -> DataFrame:
 
     A rule that fills at the next open also shows its unfilled ``order``: buy, sell or null.
     """
-    described = indicators.momentum_and_range(bars)
-    described = described.withColumnRenamed("rsi", "latest_rsi").withColumn("later", bars_after())
-    filled = fills(described, [at_close, *at_open], keep=(*_INDICATORS, "later", "action"))
+    described = indicators.momentum_and_range(bars.withColumn("later", bars_after()))
+    described = described.withColumnRenamed("rsi", "latest_rsi")
+    # A recursive average leaves the bars sorted in blocks; a rule after it would sort them again.
+    filled = fills(described, [*at_open, at_close], keep=(*_INDICATORS, "later", "action"))
+    is_last = F.col("later") == 0
+    # Holding and cash change only with a fill, so other bars are not needed for the last balance.
+    booked = filled.where(F.col("side").isNotNull() | is_last)
     order = F.when(F.col("action") == "enter", "buy").when(F.col("action") == "exit", "sell")
 
     def of(rule: Rule, **figures: Column) -> list[Column]:
@@ -32,8 +36,8 @@ def standings(bars: DataFrame, at_close: Rule, *at_open: Rule) -> DataFrame:
     for rule in at_open:
         columns += of(rule, holding=holding, value=equity, order=order)
     return (
-        ledger.accounts(filled)
-        .where(F.col("later") == 0)
+        ledger.accounts(booked)
+        .where(is_last)
         .groupBy(*BAR_KEY, "close", *_INDICATORS)
         .agg(*columns)
         .withColumnRenamed("latest_rsi", "rsi")

@@ -6,14 +6,18 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from barloom.operators import indicators
+from barloom.operators import indicators, ledger
 from barloom.operators.bars import traded
+from barloom.operators.rules import fills
+from barloom.operators.standings import standings
 from barloom.plans import loads
 from barloom.plans.catalog import QUERIES
+from barloom.plans.rules import AVERAGE, BOLLINGER, RSI
 from barloom.schemas import DAILY_PRICE
 from barloom.sources.store import Store
+from barloom.sources.tables import Tables
 from tests import awkward_market
-from tests.builders import day, frame
+from tests.builders import day, frame, tuples
 from tests.comparison import assert_matches_definition, assert_same_table
 from tests.event_log import measured
 
@@ -83,6 +87,58 @@ def test_a_store_with_buckets_is_not_shuffled_into_smaller_tasks(spark, tmp_path
     assert shuffles(QUERIES["rule_standings"](spark, store.root)) == 0
 
 
+def plan_steps(rows: DataFrame) -> list:
+    """The steps of the plan that ran, from the result down to the scan."""
+    rows.collect()
+    steps = [rows._jdf.queryExecution().executedPlan().executedPlan().plan()]
+    while not steps[-1].children().isEmpty():
+        steps.append(steps[-1].children().head())
+    return steps
+
+
+def test_standings_book_only_the_fills_and_the_last_bars(spark, wide_market, monkeypatch):
+    booked, accounts = [], ledger.accounts
+    monkeypatch.setattr(ledger, "accounts", lambda rows: booked.append(rows) or accounts(rows))
+    QUERIES["rule_standings"](spark, wide_market)
+    bars = traded(Tables(spark, wide_market)["daily_price"])
+    trading = fills(bars, [RSI, BOLLINGER, AVERAGE]).where("side IS NOT NULL")
+    assert booked[0].count() <= trading.count() + 3 * bars.select("code").distinct().count()
+
+
+def test_standings_sort_the_bars_only_to_enter_and_leave_recursive_averages(spark, awkward):
+    steps = plan_steps(QUERIES["rule_standings"](spark, awkward))
+    names = [step.nodeName() for step in steps]
+    assert names[names.index("Generate") :].count("Sort") == 6
+
+
+@pytest.mark.parametrize("name", ["macd", "rsi_wilder_smoothed", "average_true_range"])
+def test_recursive_averages_look_back_and_count_once_each(spark, awkward, name):
+    for step in plan_steps(QUERIES[name](spark, awkward)):
+        if step.nodeName() == "Window":
+            named = step.windowExpression()
+            functions = [named.apply(n).child().toString() for n in range(named.size())]
+            assert all(functions.count(one) == 1 for one in functions if "lag(" in one)
+            assert sum("count(" in one for one in functions) <= 2
+
+
+def test_standings_of_odd_bars_equal_the_last_rows_of_the_whole_accounts(spark):
+    walks = [bar for bar in random_walks() if bar[0] < "W00006"]
+    nameless = [(None, *bar[1:]) for bar in walks[:DAYS]]
+    halted = [("halted", day(1), 0, 0, 0, 5, 0, 0), ("halted", day(2), None, 5, 5, 5, 1, 0)]
+    flat = [("flat", day(number), 5, 5, 5, 5, 1, 0) for number in range(1, DAYS)]
+    rows = [*walks, *nameless, *halted, *flat, ("single", day(1), 5, 6, 4, 5, 1, 0)]
+    bars = traded(frame(spark, rows, DAILY_PRICE.toNullable()))
+    whole = ledger.accounts(fills(bars, [RSI, BOLLINGER, AVERAGE]))
+    last = {row[:2]: row[3:] for row in tuples(whole, *ledger.ACCOUNT, "date", "holding", "equity")}
+    found = {}
+    for row in standings(bars, RSI, BOLLINGER, AVERAGE).collect():
+        found[row.code, "rsi"] = row.rsi_holding, row.rsi_equity
+        found[row.code, "bollinger"] = row.bollinger_holding, row.bollinger_value
+        found[row.code, "sma"] = row.sma_holding, row.sma_value
+    assert found == last
+    assert standings(bars.limit(0), RSI, BOLLINGER, AVERAGE).isEmpty()
+
+
 def test_indicators_that_share_their_passes_keep_their_values(landed):
     bars = traded(landed["daily_price"])
     apart = indicators.zero_seeded_rsi(indicators.average_true_range(indicators.macd(bars)))

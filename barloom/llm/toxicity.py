@@ -27,7 +27,9 @@ from barloom.llm.tasks import PORTION_BYTES, map_texts
 from barloom.session import written
 from barloom.sources.tables import spread
 
-_TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;¶,\"“”„«»]")
+_PUNCTUATION = '.!?;¶,"“”„«»'
+_TOKEN = re.compile(rf"[^\W\d_]+(?:'[^\W\d_]+)?|[{_PUNCTUATION}]")
+_SPACING = {"’": "'", "\n": grammar.LINE_END} | {mark: f" {mark} " for mark in _PUNCTUATION}
 _CLASS_OF = {word: kind for kind, words in grammar.WORDS.items() for word in words.split()}
 _CLASS_OF |= dict.fromkeys(grammar.CLAUSE_ENDS, grammar.END)
 _STEM_LENGTHS = (4, 5, 6, 7)
@@ -144,23 +146,26 @@ class _Matcher:
     def scan(self, texts: list[bytes]) -> Iterator[tuple[float, list[_Match]]]:
         """Per text, its length in passages, and its matches."""
         words, numbered = _tokenize(texts)
-        classes = self._classes(pa.array(words, pa.string()))
-        line_end = words.index(grammar.LINE_END) if grammar.LINE_END in words else -1
+        classes = self._classes(words)
+        line_end = pc.index(words, grammar.LINE_END).as_py()
         for numbers in numbered:
             matches = []
             for place, marks, factor in self._transduce(classes[numbers], numbers == line_end):
-                terms = [term for term in _terms(words[numbers[place]]) if term in self._cues]
-                around = numbers[max(0, place - _QUOTED_TOKENS) : place + _QUOTED_TOKENS]
+                first = max(0, place - _QUOTED_TOKENS)
+                around = [words[n].as_py() for n in numbers[first : place + _QUOTED_TOKENS]]
+                terms = [term for term in _terms(around[place - first]) if term in self._cues]
                 weight = factor * min(sum(self._cues[term] for term in terms), _STRONGEST_WORD)
-                excerpt = " ".join(words[number] for number in around)
-                matches.append(_Match(weight, factor, excerpt, terms, marks))
+                matches.append(_Match(weight, factor, " ".join(around), terms, marks))
             yield max(len(numbers) / _PASSAGE_TOKENS, 1.0), matches
 
     def _classes(self, words: pa.Array) -> np.ndarray:
+        """Stems are only formed of the few words that begin like a cue."""
         known = pc.index_in(words, pa.array(list(_CLASS_OF)))
-        fitting = pc.is_in(_all_terms(words), pa.array(list(self._cues), pa.string()))
-        is_cue = np.asarray(fitting).reshape(_TERMS_PER_WORD, len(words)).any(axis=0)
-        otherwise = pa.array(np.where(is_cue, grammar.INSULT, grammar.WORD))
+        cues = pa.array(list(self._cues), pa.string())
+        near = np.flatnonzero(pc.is_in(_beginnings(words), _beginnings(cues)))
+        fitting = np.asarray(pc.is_in(_all_terms(words.take(near)), cues))
+        otherwise = np.full(len(words), grammar.WORD)
+        otherwise[near[fitting.reshape(_TERMS_PER_WORD, len(near)).any(axis=0)]] = grammar.INSULT
         return np.asarray(pc.coalesce(pa.array(_CLASS_OF.values()).take(known), otherwise), np.int8)
 
     def _transduce(
@@ -192,28 +197,48 @@ def _stray_quotes(classes: np.ndarray, ends_line: np.ndarray) -> np.ndarray:
     return quotes[(first + counts - 1)[counts % 2 == 1]]
 
 
-def _tokenize(texts: list[bytes]) -> tuple[list[str], list[np.ndarray]]:
-    """Texts are cut at white space, which is fast; the pattern sees each distinct chunk once."""
-    lowered = (text.decode(errors="replace").lower().replace("’", "'") for text in texts)
-    spaced = pa.array(
-        (text.replace("\n", f" {grammar.LINE_END} ") for text in lowered), pa.string()
-    )
-    chunks = pc.ascii_split_whitespace(spaced)
+def _tokenize(texts: list[bytes]) -> tuple[pa.Array, list[np.ndarray]]:
+    """A list of words, in which one may repeat, and each text as positions in that list.
+
+    Texts are cut at white space and punctuation, which is fast. A chunk of nothing but letters is a
+    word as it stands; the pattern sees only the other chunks, each distinct one once.
+    """
+    chunks = pc.ascii_split_whitespace(pa.array(map(_spaced, texts), pa.string()))
     distinct = chunks.flatten().dictionary_encode()
-    tokens = list(map(_TOKEN.findall, np.asarray(distinct.dictionary)))
-    words, (numbers,) = number_pieces([chain.from_iterable(tokens)])
-    counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    starts = starts_of(counts)
+    pieces = np.asarray(distinct.dictionary)
+    is_word = np.fromiter(map(str.isalpha, pieces), bool, len(pieces))
+    plain, tokens = distinct.dictionary.filter(is_word), list(map(_TOKEN.findall, pieces[~is_word]))
+    further, (further_numbers,) = number_pieces([chain.from_iterable(tokens)])
+    words = pa.concat_arrays([plain, pa.array(further, pa.string())])
+
+    counts = np.ones(len(pieces), np.int64)
+    counts[~is_word] = list(map(len, tokens))
+    starts, of_plain = starts_of(counts), np.repeat(is_word, counts)
+    numbers = np.empty(len(of_plain), np.int32)
+    numbers[of_plain], numbers[~of_plain] = np.arange(len(plain)), len(plain) + further_numbers
     by_text = np.split(np.asarray(distinct.indices), np.asarray(chunks.offsets)[1:-1])
     return words, [numbers[ranges(starts[own], counts[own])] for own in by_text]
 
 
+def _spaced(text: bytes) -> str:
+    """The text in lower case, with spaces around its punctuation and line ends."""
+    spaced = text.decode(errors="replace").lower()
+    for character, replacement in _SPACING.items():
+        spaced = spaced.replace(character, replacement)
+    return spaced
+
+
 def _terms(word: str) -> list[str]:
     if word in _CLASS_OF:
         return [word]
     return [word, *[word[:length] + "*" for length in _STEM_LENGTHS if length <= len(word)]]
 
 
+def _beginnings(terms: pa.Array) -> pa.Array:
+    """The first letters, which a word shares with all of its stems."""
+    return pc.utf8_slice_codeunits(terms, 0, min(_STEM_LENGTHS))
+
+
 def _all_terms(words: pa.Array) -> pa.Array:
     """The words, then their stems of each length; a word that is too short stands for itself."""
     lengths = pc.utf8_length(words)
@@ -263,7 +288,7 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, min_evidence: float)
 
 def _term_counts(texts: list[bytes], labels: list[int]) -> pa.RecordBatch:
     words, numbered = _tokenize(texts)
-    encoded = _all_terms(pa.array(words, pa.string())).dictionary_encode()
+    encoded = _all_terms(words).dictionary_encode()
     terms = encoded.dictionary
     terms_of = np.asarray(encoded.indices).reshape(_TERMS_PER_WORD, len(words)).T.copy()
     counts = np.zeros((2, len(terms)), np.int64)

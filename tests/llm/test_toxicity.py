@@ -4,12 +4,13 @@ import math
 import random
 import re
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from barloom.llm import abuse_grammar as grammar
-from barloom.llm import queries
+from barloom.llm import queries, toxicity
 from barloom.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from barloom.llm.transducers import Arc, Transducer
 from tests.builders import frame, tuples
@@ -125,6 +126,38 @@ def test_a_plain_clause_scorer_agrees(spark, model):
     assert found == pytest.approx([plain_score(own, gentle) for own in texts], rel=1e-9)
 
 
+def test_texts_are_cut_as_the_pattern_cuts_them_whole():
+    draw = random.Random(0)
+    parts = [*"aZé字Σİ²Ⅷ7_'’-\u0301\u00a0\u2028\t\r\n  .!?;¶,\"“”„«»", "idiot", "You", "\U0001f600"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))).encode() for _ in range(3_000)]
+    texts += [b"", b"id\xffiot \xc3", *((text or "").encode() for text in ODD_TEXTS)]
+    for portion in (texts, [b""], [b"only words"], [b"12 ..."]):
+        words, numbered = toxicity._tokenize(portion)
+        for text, numbers in zip(portion, numbered, strict=True):
+            plain = text.decode(errors="replace").lower().replace("’", "'").replace("\n", "¶")
+            assert [str(words[number]) for number in numbers] == toxicity._TOKEN.findall(plain)
+
+
+def test_plain_words_need_neither_the_pattern_nor_stems(monkeypatch):
+    pattern, all_terms = Mock(wraps=toxicity._TOKEN), Mock(wraps=toxicity._all_terms)
+    monkeypatch.setattr(toxicity, "_TOKEN", pattern)
+    monkeypatch.setattr(toxicity, "_all_terms", all_terms)
+    text = f"{prose(0, 2_000).replace(' ', ', ', 500)}. You're a grubnikov, a grubby oaf!"
+    matcher = toxicity._Matcher(ToxicityModel({"grubn*": 1.0, "oaf": 1.0}))
+    ((_, matches),) = matcher.scan([text.encode()])
+    assert [match.terms for match in matches] == [["grubn*"], ["oaf"]]
+    assert pattern.findall.call_count < 10
+    assert len(all_terms.call_args.args[0]) < 10
+
+
+def test_null_texts_and_repeated_rows_are_scored_on_their_own(spark):
+    rows = [(1, None), (1, None), (2, ""), (3, "You idiot"), (3, "You idiot"), (3, "Fine, 12")]
+    for model in (ToxicityModel(), ToxicityModel({})):
+        scored = score_toxicity(frame(spark, rows, DOCUMENTS), model)
+        shown = [None, None, None, None, "you idiot", "you idiot"]
+        assert [match for _, match in tuples(scored, "doc_id", "worst_match")] == shown
+
+
 def test_the_first_of_equally_bad_matches_is_shown(spark):
     documents = frame(spark, [(1, f"idiot{' a' * 20} moron")], DOCUMENTS)
     assert score_toxicity(documents, ToxicityModel()).first().worst_match == "idiot a a a a a"

Check the keys of late rows only once in stream_late_bars

Symptom: stream_late_bars shuffled every late row three times on its way into the side output.
Evidence: An insert checked its batch for null and repeated keys, then checked the new rows among them again; on 0.004 GB each check shuffled 0.5 MB of 2.87 MB written in all (3 MB read), over 15 exchanges.
Fix: An insert tells the upsert that its keys have passed already, so the new rows are only counted. Null and repeated keys are refused as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 440 -> 478 s, shuffle 1.01 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 1690 -> 1360 s, shuffle 6.35 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.89 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 478 -> 496 s, shuffle 0.94 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.32 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -170,15 +170,20 @@ class KeyedTable:
         self._replace_dates(chosen, [day for day in self.dates() if start <= day <= end], mark)
 
     def upsert(
-        self, rows: DataFrame, newer_only: bool = False, delete_where: Column | None = None
+        self,
+        rows: DataFrame,
+        newer_only: bool = False,
+        delete_where: Column | None = None,
+        keys_checked: bool = False,
     ) -> Change:
         """Let each row replace the whole stored row of its key, or add it.
 
         With ``newer_only``, a row of a lower revision than the stored one has no effect. A row that
-        meets ``delete_where`` removes its key instead.
+        meets ``delete_where`` removes its key instead. ``keys_checked`` is for rows that have
+        passed the check for null and repeated keys already, and saves its shuffle.
         """
         version = self.version()
-        batch, size, days = self._stage(rows)
+        batch, size, days = self._stage(rows, keys_checked)
         rewritten = days if version.number else None
         stored = self._scan(version, rewritten)
         withdrawn = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
@@ -197,7 +202,8 @@ class KeyedTable:
         """Add the rows whose key is not taken yet. Dates that gain no row are left alone."""
         version = self.version()
         batch, _, days = self._stage(rows)
-        return self.upsert(batch.join(self._scan(version, days), self._keys, "left_anti"))
+        new_rows = batch.join(self._scan(version, days), self._keys, "left_anti")
+        return self.upsert(new_rows, keys_checked=True)
 
     @cached_property
     def _taken_over_sizes(self) -> dict[dt.date, int]:
@@ -218,11 +224,12 @@ class KeyedTable:
             rows = rows.withColumn(self.spec.revision, F.lit(None))
         return rows.to(self.spec.stored_schema)
 
-    def _stage(self, rows: DataFrame) -> tuple[DataFrame, int, Days]:
+    def _stage(self, rows: DataFrame, keys_checked: bool = False) -> tuple[DataFrame, int, Days]:
         """A batch computed once and checked, with its size and its dates."""
         rows, dated_by = materialize(self._conform(rows)), self.spec.dated_by
+        keys = F.count("*") if keys_checked else F.count_distinct(*self._keys)
         counted = (rows.groupBy(dated_by) if dated_by else rows).agg(
-            F.count("*").alias("rows"), F.count_distinct(*self._keys).alias("keys")
+            F.count("*").alias("rows"), keys.alias("keys")
         )
         counts = counted.collect()
         if any(count.rows != count.keys for count in counts):

@@ -10,6 +10,7 @@ from barloom.schemas import BAR_KEY, DATE, LONG, TEXT, schema_of
 from barloom.sources.keyed_table import KeyedTable, TableSpec
 from barloom.sources.published import PublishedFolder, Version
 from tests.builders import day, frame, tuples
+from tests.event_log import measured
 from tests.failures import stopped_before_publishing
 
 SCHEMA = schema_of(code=TEXT, date=DATE, close=LONG)
@@ -111,6 +112,24 @@ def test_insert_keeps_stored_rows_and_the_files_of_dates_that_gain_none(table):
     assert earlier < files == set(table.read().inputFiles())
 
 
+def test_an_insert_shuffles_its_rows_once_to_check_and_once_to_write(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "store"), SPEC)
+    table.replace(bars(table, *STORED))
+    rows = [(f"N{number}", MARCH, number) for number in range(5_000)]
+    with measured(spark, tmp_path) as cost:
+        table.insert(bars(table, *rows))
+    assert cost["rows_shuffled"] < 2.1 * len(rows)
+    assert tuples(table.read()) == sorted([*STORED, *rows])
+
+
+@pytest.mark.parametrize("codes", [[None], ["8", "8"], ["007", "007"]])
+def test_an_insert_refuses_null_and_repeated_keys_even_if_they_are_taken(table, codes):
+    with pytest.raises(ValueError, match="null or repeated key"):
+        table.insert(bars(table, *((code, MARCH, 9) for code in codes)))
+    assert table.insert(bars(table)).loaded.isEmpty()
+    assert tuples(table.read()) == STORED
+
+
 def test_many_inserts_leave_no_crumbs(table):
     for code in "6789":
         table.insert(bars(table, (code, MARCH, 9)))

Cut only texts with a cue into words in toxicity_scores

Symptom: toxicity_scores spent most of its CPU in Python, cutting every text into words although the grammar can only match around a cue.
Evidence: Only 17% of the text lay in documents with a cue; on 0.10 GB one run took 105 JVM, 220 Python and 6 GC seconds a GB, with scoring as its largest stage.
Fix: Texts are searched for the lexicon's words and stems first, and only those that may hold one are cut into words for the grammar. Very large lexicons skip the search. Scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 603 -> 367 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2073 -> 1011 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 12.24 GB, longest task 50 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 363 -> 293 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 46 -> 46 MB.

@@ -7,9 +7,9 @@ Labelled documents supply further insults, as words or stems of any language, an
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +35,9 @@ _CLASS_OF |= dict.fromkeys(grammar.CLAUSE_ENDS, grammar.END)
 _STEM_LENGTHS = (4, 5, 6, 7)
 _TERMS_PER_WORD = 1 + len(_STEM_LENGTHS)
 _QUOTED_TOKENS, _PASSAGE_TOKENS = 6, 100
+# Arrow's regular expressions slow down sharply once their automaton, about a state per byte of the
+# words, outgrows its cache. A lexicon that needs many searches costs as much as cutting every text.
+_BYTES_PER_SEARCH, _MOST_SEARCHED_BYTES = 2_000, 16_000
 
 # Before any labels, one bare insult does not make a text toxic, but an aimed one does.
 _PRIOR_THRESHOLD, _PRIOR_STEEPNESS = 4 / 3, 3.0
@@ -142,9 +145,26 @@ class _Matcher:
     def __init__(self, model: ToxicityModel):
         self._cues = model.cues
         self._arcs = grammar.compile_grammar(model.factors)
+        self._searches = _cue_searches({*model.cues, *_built_in_cues()})
 
     def scan(self, texts: list[bytes]) -> Iterator[tuple[float, list[_Match]]]:
-        """Per text, its length in passages, and its matches."""
+        """Per text, its length in passages, and its matches.
+
+        Length only thins matches out, so a text without a cue is not cut into words to measure it.
+        """
+        suspect = self._may_hold_cue(texts)
+        found = self._scan_words(list(compress(texts, suspect)))
+        return (next(found) if is_suspect else (1.0, []) for is_suspect in suspect)
+
+    def _may_hold_cue(self, texts: list[bytes]) -> np.ndarray:
+        """True for every text with a cue, and perhaps for some others."""
+        if not self._searches:
+            return np.ones(len(texts), bool)
+        lowered = pa.array(map(_lowered, texts), pa.string())
+        hits = [np.asarray(pc.match_substring_regex(lowered, search)) for search in self._searches]
+        return np.any(hits, axis=0)
+
+    def _scan_words(self, texts: list[bytes]) -> Iterator[tuple[float, list[_Match]]]:
         words, numbered = _tokenize(texts)
         classes = self._classes(words)
         line_end = pc.index(words, grammar.LINE_END).as_py()
@@ -190,6 +210,21 @@ class _Matcher:
                         yield place, marks, weight
 
 
+def _cue_searches(cues: Iterable[str]) -> list[str]:
+    """Patterns that between them find every cue in a lowered text; none for too many cues."""
+    cues = sorted(cues)
+    sizes = np.array([len(cue.encode()) for cue in cues])
+    if sizes.sum() > _MOST_SEARCHED_BYTES:
+        return []
+
+    def pattern(cue: str) -> str:
+        letters = re.escape(cue.removesuffix("*")).replace("'", "['’]")
+        return letters if cue.endswith("*") else f"{letters}(?:[^a-z]|$)"
+
+    groups = ("|".join(map(pattern, cues[part])) for part in portions(sizes, _BYTES_PER_SEARCH))
+    return [f"(?:^|[^a-z])(?:{group})" for group in groups]
+
+
 def _stray_quotes(classes: np.ndarray, ends_line: np.ndarray) -> np.ndarray:
     """The quotation marks that their line never closes. They must not excuse what follows."""
     quotes = np.flatnonzero(classes == grammar.QUOTE)
@@ -220,9 +255,13 @@ def _tokenize(texts: list[bytes]) -> tuple[pa.Array, list[np.ndarray]]:
     return words, [numbers[ranges(starts[own], counts[own])] for own in by_text]
 
 
+def _lowered(text: bytes) -> str:
+    return text.decode(errors="replace").lower()
+
+
 def _spaced(text: bytes) -> str:
     """The text in lower case, with spaces around its punctuation and line ends."""
-    spaced = text.decode(errors="replace").lower()
+    spaced = _lowered(text)
     for character, replacement in _SPACING.items():
         spaced = spaced.replace(character, replacement)
     return spaced

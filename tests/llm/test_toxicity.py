@@ -150,6 +150,36 @@ def test_plain_words_need_neither_the_pattern_nor_stems(monkeypatch):
     assert len(all_terms.call_args.args[0]) < 10
 
 
+def test_only_texts_with_a_cue_are_cut_into_words(monkeypatch):
+    tokenize = Mock(wraps=toxicity._tokenize)
+    monkeypatch.setattr(toxicity, "_tokenize", tokenize)
+    # The insults are made up for the test.
+    texts = [b"A loaf takes skill.", b"You OAF!", b"", b"Fine, 12", b"a grubnikov"]
+    matcher = toxicity._Matcher(ToxicityModel({"grubn*": 1.0, "oaf": 1.0}))
+    assert [len(matches) for _, matches in matcher.scan(texts)] == [0, 1, 0, 0, 1]
+    assert [matches for _, matches in matcher.scan([b"", b"Fine"])] == [[], []]
+    tokenize.assert_called_once_with([b"You OAF!", b"a grubnikov"])
+
+
+@pytest.mark.parametrize("further_cues", [0, 1_000, 5_000])
+def test_searching_for_cues_loses_no_match(further_cues):
+    # The insults and the corrupted texts are made up for the test.
+    draw = random.Random(0)
+    cues = ["oaf", "d'oaf", "grubn*", "οδος", "笨蛋", "a(b", "x y"]
+    cues += ["".join(draw.choices("abcdefghé", k=6)) for _ in range(further_cues)]
+    words = [*cues[:12], "OAF", "D’oaf", "Grubnik", "ΟΔΟΣ", "CRÉTIN", "\u212aill", "İdiot", "you"]
+    parts = [*(part.encode() for part in [*words, *"aé字²7_'’-\u0301\u00a0\0\n   .,“"]), b"\xff"]
+    texts = [b"".join(draw.choices(parts, k=draw.randrange(7))) for _ in range(3_000)]
+    texts.append(b"word " * 500 + b"oaf")
+    matcher = toxicity._Matcher(ToxicityModel(dict.fromkeys(cues, 1.0)))
+    searched, whole = (
+        {number: found for number, found in enumerate(scan(texts)) if found[1]}
+        for scan in (matcher.scan, matcher._scan_words)
+    )
+    assert searched == whole
+    assert len(whole) > 300
+
+
 def test_null_texts_and_repeated_rows_are_scored_on_their_own(spark):
     rows = [(1, None), (1, None), (2, ""), (3, "You idiot"), (3, "You idiot"), (3, "Fine, 12")]
     for model in (ToxicityModel(), ToxicityModel({})):
